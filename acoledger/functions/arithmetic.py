@@ -3,6 +3,7 @@
 All of it is in doubles: Spark would cut a quotient of two DECIMAL(38,24) cells to six places.
 """
 
+from acoledger.functions.parsing import MONEY_TYPE
 from acoledger.functions.text import literal
 
 
@@ -21,6 +22,11 @@ def monthly(annual: str) -> str:
     return f"({as_double(annual)} / 12D)"
 
 
+def money_total(amount: str) -> str:
+    """The exact sum of amounts, and zero without any."""
+    return f"coalesce(sum({amount}), CAST(0 AS {MONEY_TYPE}))"
+
+
 def savings_rate(benchmark: str, spending: str) -> str:
     """The fraction of the benchmark that was not spent."""
     return ratio(f"{as_double(benchmark)} - {as_double(spending)}", benchmark)

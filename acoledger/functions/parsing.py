@@ -55,8 +55,9 @@ def to_money(text: str) -> str:
 
 
 def to_double(text: str) -> str:
-    """A number as a double; unlike a cast, never NaN or infinite."""
-    return f"CAST({to_number(text)} AS DOUBLE)"
+    """``to_number`` as a double. Text that needs no rounding skips the slow decimal step."""
+    fits = matches(text, r"-?\d{1,14}+(?:\.\d{1,24}+)?")
+    return f"if({fits}, try_cast({text} AS DOUBLE), CAST({to_number(text)} AS DOUBLE))"
 
 
 def to_year(text: str) -> str:

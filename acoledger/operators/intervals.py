@@ -3,42 +3,57 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from acoledger.operators.frames import aggregate, derive
-from acoledger.operators.joins import attach
-from acoledger.operators.ranking import first_per_group, over
+from acoledger.operators.frames import aggregate, derive, project
+from acoledger.operators.ranking import descending, first_per_group
 
+_END_OF_TIME = 2**31 - 2
 
-def attach_covering_interval(
-    rows: DataFrame,
+
+def timeline(
     intervals: DataFrame,
     keys: Sequence[str],
-    point: str,
-    order: Sequence[str],
+    precedence: Sequence[str],
+    tie_breaks: Sequence[str],
     carry: Sequence[str],
 ) -> DataFrame:
-    """Add ``covering``, a struct of the ``carry`` columns of the interval that governs a row.
+    """Flatten each key's overlapping intervals into segments that do not overlap.
 
-    ``intervals`` has inclusive bounds ``first_point`` and ``last_point`` (null is open) on
-    a coarse scale such as months. Of those with the row's keys that contain ``point``, the
-    first by ``order`` governs; ``covering`` is null without one.
+    ``intervals`` has inclusive integer bounds ``first_point`` and ``last_point`` (null is
+    open) on a coarse scale such as months. Where several cover a point, the one with the
+    greatest ``precedence`` governs; ``tie_breaks`` order those that also have equal bounds.
+    A segment runs from ``_from`` to just before ``_until``, and ``covering`` is a struct of
+    the governing interval's ``carry`` columns.
 
-    Rows are never multiplied. Among intervals with equal bounds only the first can win,
-    so a key keeps at most one per pair of points: a list bounded by the calendar, not by
-    the data. Each row is joined to its key's list and takes the first entry that fits.
+    Among intervals with equal bounds only one can govern, so a key keeps at most one per
+    pair of points. Its list is bounded by the calendar, however many rows the key has.
     """
-    bounds = ["first_point", "last_point"]
-    usable = intervals.where("first_point <= coalesce(last_point, first_point)")
-    contenders = first_per_group(usable, [*keys, *bounds], order)
-    entry = f"struct(_priority, first_point, last_point, struct({', '.join(carry)}) AS carried)"
-    lists = aggregate(
-        derive(contenders, _priority=over("row_number()", keys, order)),
-        keys,
-        _intervals=f"sort_array(collect_list({entry}))",
+    closed = derive(intervals, _end=f"coalesce(last_point, {_END_OF_TIME}) + 1")
+    contenders = first_per_group(
+        closed.where("first_point < _end"),
+        [*keys, "first_point", "_end"],
+        [*descending(*precedence), *tie_breaks],
+    )
+    entry = f"struct({', '.join(precedence)}, first_point, _end, struct({', '.join(carry)}) AS kept)"
+    lists = aggregate(contenders, keys, _ranked=f"sort_array(collect_list({entry}), false)")
+    cut = derive(lists, _cuts="sort_array(array_union(_ranked.first_point, _ranked._end))")
+    segments = project(
+        project(cut, "*", "posexplode(_cuts) AS (_cut_number, _from)"),
+        *keys,
+        "_from",
+        _until="get(_cuts, _cut_number + 1)",
+        covering="get(filter(_ranked, it -> it.first_point <= _from AND _from < it._end), 0).kept",
     )
-    contains = "it -> _point >= it.first_point AND _point <= coalesce(it.last_point, _point)"
-    return derive(
-        attach(rows, lists, keys, salts=1),
-        _point=point,
-        covering=f"get(filter(_intervals, {contains}), 0).carried",
-    ).drop("_intervals", "_point")
+    return segments.where("_until IS NOT NULL")
+
+
+def attach_covering(rows: DataFrame, segments: DataFrame, keys: Sequence[str], point: str) -> DataFrame:
+    """Add ``covering`` from the ``timeline`` segment that holds ``point``, or null.
+
+    At most one segment matches, so the rows are neither multiplied nor sorted afterwards.
+    """
+    same_key = " AND ".join(f"rows.{key} <=> segments.{key}" for key in keys)
+    within = F.expr(f"{same_key} AND _point >= _from AND _point < _until")
+    joined = derive(rows, _point=point).alias("rows").join(segments.alias("segments"), within, "left")
+    return project(joined, "rows.* EXCEPT (_point)", "covering")

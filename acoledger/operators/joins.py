@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acoledger.operators.frames import derive
+from acoledger.operators.sizing import fits_broadcast
 from acoledger.sources.scratch import materialize
 
 DEFAULT_SALTS = 32
@@ -27,13 +28,6 @@ def join_null_safe(
     return joined.selectExpr("lhs.*", *added)
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark sizes ``frame`` within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-    size = frame._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    return int(str(size)) <= limit
-
-
 def attach(
     facts: DataFrame,
     lookup: DataFrame,

@@ -37,6 +37,18 @@ class Ledger(TableSet):
     the published tables; the others are steps on the way.
     """
 
+    # Steps that several published tables build on. Store them before building several.
+    SHARED_STEPS = (
+        "person_directory",
+        "cohort_projections",
+        "current_projections",
+        "settled_figures",
+        "settlement_risk",
+        "settlement_risk_ratio",
+        "member_cohorts",
+        "risk_adjusted_quarters",
+    )
+
     def __init__(
         self,
         raw: RawTables,
@@ -55,6 +67,10 @@ class Ledger(TableSet):
         """The ledger of a folder of raw Parquet tables."""
         return Ledger(RawTables(spark, data_dir), cap)
 
+    def replacing(self, **given: DataFrame) -> "Ledger":
+        """A fresh ledger with the same settings, in which the given tables are taken as they are."""
+        return Ledger(self.raw, self.cap, self.lookups, given)
+
     def publish(self, name: str, output_dir: str | None = None) -> DataFrame:
         """Replace a published table under ``output_dir`` and return what was written.
 
@@ -65,9 +81,13 @@ class Ledger(TableSet):
 
     # Inputs
 
+    @table
+    def workbook_cells(self):
+        return self.raw.read("workbook_cells")
+
     @table
     def stage_workbook_cells(self):
-        return feeds.stage_workbook_cells(self.raw.read("workbook_cells"))
+        return feeds.stage_workbook_cells(self.workbook_cells)
 
     @table
     def stage_settlement_cells(self):
@@ -170,30 +190,32 @@ class Ledger(TableSet):
 
     # Projection
 
+    @table
+    def workbook_register(self):
+        return pairing.workbook_register(self.workbook_cells)
+
     @table
     def latest_quarters(self):
-        return pairing.latest_quarters(self.stage_workbook_cells, self.aco_agreements)
+        return pairing.latest_quarters(self.workbook_register, self.aco_agreements)
 
     @table
-    def pairings(self):
-        deliveries = pairing.benchmark_deliveries(self.stage_workbook_cells)
-        return pairing.pair_deliveries(self.latest_quarters, deliveries)
+    def benchmark_deliveries(self):
+        return pairing.benchmark_deliveries(self.workbook_register)
 
     @table
-    def workbook_figures(self):
-        return figures.workbook_figures(
-            self.historical_cells,
-            self.acpt_cells,
-            self.annual_cells,
-            self.quarterly_cells,
-            self.regional_cells,
-        )
+    def pairings(self):
+        return pairing.pair_deliveries(self.latest_quarters, self.benchmark_deliveries)
 
     @table
     def cohort_projections(self):
-        inputs = figures.attach_benchmark_inputs(self.pairings, self.workbook_figures)
+        staged = self.stage_workbook_cells
+        inputs = figures.attach_benchmark_inputs(self.pairings, staged, self.labels)
         return savings.blend_update_factors(inputs, self.labels)
 
+    @table
+    def current_cohort_projections(self):
+        return savings.current_rows(self.cohort_projections, savings.BY_TYPE_ANNUAL_FIGURES)
+
     @table
     def savings_projections(self):
         benchmarks = savings.mean_benchmark(self.cohort_projections)
@@ -234,9 +256,8 @@ class Ledger(TableSet):
 
     @table
     def governing_rows(self):
-        lists = assignment.pin_lists(assignment.identified_rows(self.assignment_months))
         candidates = assignment.candidate_rows(self.assignment_months, self.person_directory)
-        return assignment.governing_rows(candidates, lists)
+        return assignment.governing_rows(candidates, assignment.dated_lists(self.assignment_months))
 
     @table
     def resolved_months(self):
@@ -310,13 +331,17 @@ class Ledger(TableSet):
         years = ratios.by3_calendar_years(self.stage_workbook_cells)
         return ratios.baseline_risk_scores(self.risk_score_grid, years)
 
+    @table
+    def member_scores(self):
+        return ratios.member_scores(self.member_cohorts)
+
     @table
     def quarter_risk_ratios(self):
-        return ratios.attach_risk_ratios(
-            savings.flag_current_projection(self.current_projections),
-            ratios.member_scores(self.member_cohorts),
-            self.baseline_risk_scores,
+        # Three long branches end in small tables; apart, they are planned and run side by side.
+        current, scores, baselines = self.store(
+            "current_projections", "member_scores", "baseline_risk_scores"
         )
+        return ratios.attach_risk_ratios(savings.flag_current_projection(current), scores, baselines)
 
     @table
     def risk_adjusted_quarters(self):
@@ -339,9 +364,9 @@ class Ledger(TableSet):
     @table
     def member_rates(self):
         # Member scores set the ACO's cap factor, which then returns to every member.
-        self.store("member_cohorts", "current_projections", "baseline_risk_scores")
-        (quarters,) = self.store("risk_adjusted_quarters")
-        return projected.member_rates(self.paid_month_risk, projected.rate_cards(quarters))
+        self.plan_storing("member_cohorts", "risk_adjusted_quarters")
+        cards = projected.rate_cards(self.risk_adjusted_quarters)
+        return projected.member_rates(self.paid_month_risk, cards)
 
     @table
     def best_settlement_months(self):

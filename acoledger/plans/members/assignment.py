@@ -13,6 +13,7 @@ from acoledger.functions.text import first_match
 from acoledger.operators.frames import aggregate, derive, project
 from acoledger.operators.joins import attach
 from acoledger.operators.ranking import ascending, descending, first_per_group, over
+from acoledger.operators.sizing import spread
 from acoledger.plans.keys import PERSON_MONTH
 from acoledger.plans.members.identity import CROSSWALK_SOURCE, DIRECT, attach_person
 from acoledger.sources.schemas import COHORT_SCORE_COLUMNS, MONTHLY_SCORE_COLUMNS
@@ -21,9 +22,10 @@ TYPE_SCORE = "assignment_list_type_score"
 MONTHLY_SCORE = "assignment_list_monthly_score"
 
 LIST_FILE = ("aco_id", "file_name")
+REPORT_YEAR_DIGITS = "lpad(CAST(report_year AS STRING), 4, '0')"
 
-_GOVERNING_ROW_FIRST = [
-    *descending("is_assigned", "file_date", f"route = {DIRECT}", "file_name", "bene_mbi_id"),
+_NEWEST_ROW_FIRST = [
+    *descending("file_date", f"route = {DIRECT}", "file_name", "bene_mbi_id"),
     *descending("enroll_flag", "risk_score", "assignment_type", "new_enrollee", "hcc_version"),
     *ascending("score_column"),
 ]
@@ -45,36 +47,39 @@ def report_year(name: str) -> str:
 
 
 def _is_own_year(month: str) -> str:
-    return f"startswith({month}, lpad(CAST(report_year AS STRING), 4, '0'))"
+    return f"startswith({month}, {REPORT_YEAR_DIGITS})"
 
 
-def identified_rows(assignments: DataFrame) -> DataFrame:
+def _identified(assignments: DataFrame) -> DataFrame:
     """The list rows that name a beneficiary. No other row has any effect."""
     return assignments.where("current_bene_mbi_id IS NOT NULL")
 
 
-def _pinned(files: DataFrame) -> DataFrame:
-    dated = derive(
-        files, package_year=package_year("file_name"), report_year=report_year("file_name")
-    )
-    earliest = over("min(package_year)", ["aco_id", "report_year"])
-    return derive(dated, is_pinned=f"coalesce(package_year = {earliest}, false)")
+def _dated(lists: DataFrame) -> DataFrame:
+    name = "file_name"
+    return derive(lists, package_year=package_year(name), report_year=report_year(name))
+
 
+def dated_lists(assignments: DataFrame) -> DataFrame:
+    """One row per ACO and list, with its ``package_year`` and ``report_year``."""
+    return _dated(aggregate(_identified(assignments), LIST_FILE))
 
-def pin_lists(rows: DataFrame) -> DataFrame:
-    """One row per list in ``rows``, dated, and pinned if no earlier package reports its year."""
-    return _pinned(aggregate(rows, LIST_FILE))
+
+def pin_lists(lists: DataFrame) -> DataFrame:
+    """Flag the dated lists whose year no earlier package of the same ACO reports."""
+    earliest = over("min(package_year)", ["aco_id", "report_year"])
+    return derive(lists, is_pinned=f"coalesce(package_year = {earliest}, false)")
 
 
 def assignment_packages(assignments: DataFrame) -> DataFrame:
-    """The rows of ``pin_lists``, with how many rows each list holds, and for its own year."""
+    """Each list, dated and pinned, with how many rows it holds in all and for its own year."""
     per_year = aggregate(
-        identified_rows(assignments),
+        _identified(assignments),
         (*LIST_FILE, "left(bene_member_month, 4) AS calendar_year"),
         listed="count(*)",
     )
     return aggregate(
-        _pinned(per_year),
+        pin_lists(_dated(per_year)),
         (*LIST_FILE, "package_year", "report_year", "is_pinned"),
         row_count="sum(listed)",
         own_year_rows=f"sum(if({_is_own_year('calendar_year')}, listed, 0))",
@@ -94,7 +99,7 @@ def candidate_rows(assignments: DataFrame, directory: DataFrame) -> DataFrame:
     months = " ".join(f"WHEN '{column[-2:]}' THEN {column}" for column in MONTHLY_SCORE_COLUMNS)
     own_month_score = f"CASE substr(bene_member_month, 5, 2) {months} END"
     rows = project(
-        identified_rows(assignments).where("bene_member_month IS NOT NULL"),
+        _identified(assignments).where("bene_member_month IS NOT NULL"),
         *LIST_FILE,
         "file_date",
         "enroll_flag",
@@ -106,22 +111,36 @@ def candidate_rows(assignments: DataFrame, directory: DataFrame) -> DataFrame:
         score_column=f"CASE {filled} END",
         risk_score=f"coalesce({', '.join(COHORT_SCORE_COLUMNS)}, {own_month_score})",
     )
-    return attach_person(rows, directory, "inner")
+    return attach_person(spread(rows, "bene_mbi_id", "year_month"), directory, "inner")
+
+
+def contending_rows(candidates: DataFrame, lists: DataFrame) -> DataFrame:
+    """The candidates that could govern their month, whichever lists are still to come.
+
+    Rows that claim a month for the same package are assigned or unassigned together, so
+    only the first of them can ever win.
+    """
+    claims = derive(
+        attach(candidates, lists, LIST_FILE),
+        claim=f"if({_is_own_year('year_month')}, package_year, NULL)",
+    )
+    first = first_per_group(claims, (*PERSON_MONTH, "claim"), _NEWEST_ROW_FIRST)
+    return project(first, *candidates.columns)
 
 
 def governing_rows(candidates: DataFrame, lists: DataFrame) -> DataFrame:
-    """The candidate that governs each ACO, person and month, given the pinned ``lists``.
+    """The candidate that governs each ACO, person and month, given all the dated ``lists``.
 
     An assigned row comes first, then the newest list, then a direct match. The remaining
     tie-breaks only make the choice independent of row order.
     """
     judged = derive(
-        attach(candidates, lists, LIST_FILE),
+        attach(candidates, pin_lists(lists), LIST_FILE),
         is_assigned=f"is_pinned AND {_is_own_year('year_month')}",
     )
     source = first_match({TYPE_SCORE: "score_column > 0", MONTHLY_SCORE: "risk_score IS NOT NULL"})
     return project(
-        first_per_group(judged, PERSON_MONTH, _GOVERNING_ROW_FIRST),
+        first_per_group(judged, PERSON_MONTH, [*descending("is_assigned"), *_NEWEST_ROW_FIRST]),
         "aco_id",
         "person_id",
         "year_month",

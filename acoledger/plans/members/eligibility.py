@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from acoledger.functions.parsing import month_index, to_month_index, to_number
 from acoledger.functions.text import one_of, translated
 from acoledger.operators.frames import aggregate, derive, project
-from acoledger.operators.intervals import attach_covering_interval
-from acoledger.operators.ranking import ascending, descending
+from acoledger.operators.intervals import attach_covering, timeline
+from acoledger.operators.ranking import ascending
 
 # Medicare status codes, original entitlement codes, and the dual status codes that the
 # program counts as dual eligibility.
@@ -42,10 +42,8 @@ def attach_covering_span(months: DataFrame, spans: DataFrame, carry: Sequence[st
     bounded = derive(
         type_from_eligibility(spans), first_point=month_index(start), last_point=month_index(end)
     )
-    order = [*descending(*_DATES), *ascending(*_CODES)]
-    return attach_covering_interval(
-        months, bounded, _COVERAGE, to_month_index("year_month"), order, carry
-    )
+    segments = timeline(bounded, _COVERAGE, _DATES, ascending(*_CODES), carry)
+    return attach_covering(months, segments, _COVERAGE, to_month_index("year_month"))
 
 
 def eligibility_cohorts(member_months: DataFrame, spans: DataFrame) -> DataFrame:

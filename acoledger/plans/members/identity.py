@@ -27,7 +27,7 @@ _DIRECTORY_SALTS = 4
 
 def known_persons(member_months: DataFrame) -> DataFrame:
     """The distinct ``person_id`` values of all ACOs."""
-    return aggregate(member_months, ["person_id"])
+    return aggregate(member_months.where("person_id IS NOT NULL"), ["person_id"])
 
 
 def crosswalk_links(claims_xref: DataFrame, staged_exclusion_xref: DataFrame) -> DataFrame:

@@ -1,127 +1,164 @@
 """The printed figures that a projection starts from.
 
-A projection reads ten figures per cohort from five sheets of three workbooks. Instead of
-one join per figure, each workbook is reduced to a single row holding a map of its
-figures, keyed ``<metric>/<cohort>/<column>``, and a pairing joins to its three workbooks.
+Each function reduces some sheets of the staged cells to one row per workbook, or per
+workbook and cohort. Of several cells for one figure the greatest counts, so a workbook
+that was loaded twice changes nothing.
 """
 
 from pyspark.sql import DataFrame
 
-from acoledger.functions.arithmetic import as_double
-from acoledger.functions.cohorts import COHORTS
+from acoledger.functions.cohorts import COHORTS, for_cohort
+from acoledger.functions.parsing import to_double
 from acoledger.functions.text import literals, one_of
-from acoledger.operators.frames import aggregate, derive, project, stack
-from acoledger.plans.workbooks.labels import NATIONAL_VARIANT, UNMAPPED
-from acoledger.plans.workbooks.tables import LATEST_REPORTED_QUARTER
+from acoledger.operators.frames import aggregate, derive, project
+from acoledger.operators.ranking import over
+from acoledger.plans.workbooks import labels as sheets
+from acoledger.plans.workbooks.labels import AGREEMENT_YEARS, QUARTERS, Labels
+
+COHORT_INPUTS = (
+    "national_base_expenditure_per_capita",
+    "national_current_expenditure_per_capita",
+    "regional_base_expenditure_per_capita",
+    "regional_current_expenditure_per_capita",
+    "national_weight",
+    "regional_weight",
+    "accountable_care_prospective_trend",
+    "historical_benchmark_expenditure",
+    "person_years",
+    "total_person_years",
+)
+QUARTER_INPUTS = ("aco_expenditure_per_capita", "assigned_beneficiaries")
 
 _PER_CAPITA = "total_expenditures_per_capita"
-_OWN_METRICS = (_PER_CAPITA, "person_years", "total_assigned_beneficiaries")
-_OWN, _NATIONAL = "'aco_specific'", f"'{NATIONAL_VARIANT}'"
-_LATEST_QUARTER = "CAST(quarterly.latest_quarter AS STRING)"
-
-
-def _figure(workbook: str, metric: str, column: str, cohort: str = "enrollment_type") -> str:
-    return f"{workbook}.figures[concat('{metric}/', {cohort}, '/', {column})]"
-
-
-COHORT_INPUTS = {
-    "national_base_expenditure_per_capita": _figure("annual", _PER_CAPITA, _NATIONAL),
-    "national_current_expenditure_per_capita": _figure("quarterly", _PER_CAPITA, _NATIONAL),
-    "regional_base_expenditure_per_capita": _figure(
-        "quarterly", "regional_expenditure", "'benchmark_year_3'"
-    ),
-    "regional_current_expenditure_per_capita": _figure(
-        "quarterly", "regional_expenditure", _LATEST_QUARTER
-    ),
-    "national_weight": _figure("quarterly", "national_weight", _LATEST_QUARTER),
-    "regional_weight": _figure("quarterly", "regional_weight", _LATEST_QUARTER),
-    "accountable_care_prospective_trend": _figure(
-        "benchmark", "prospective_trend", "acpt_performance_year_label"
-    ),
-    "historical_benchmark_expenditure": _figure("benchmark", "historical", "'Benchmark'"),
-    "person_years": _figure("quarterly", "person_years", _OWN),
-    "total_person_years": _figure("quarterly", "person_years", _OWN, "'total'"),
-}
-QUARTER_INPUTS = {
-    "aco_expenditure_per_capita": _figure("quarterly", _PER_CAPITA, _OWN, "'total'"),
-    "assigned_beneficiaries": _figure("quarterly", "total_assigned_beneficiaries", _OWN, "'total'"),
-}
-
-
-def _candidates(cells: DataFrame, metric: str, column: str, preference: str = "''") -> DataFrame:
+_IS_NATIONAL = f"metric = '{_PER_CAPITA}' AND startswith(heading, '{sheets.NATIONAL_COLUMN_PREFIX}')"
+_IN_COHORT = "enrollment_type = '{cohort}'"
+
+# Some reports print the national column under two headings. The 12-month one is read,
+# even if it is blank, and otherwise the lowest heading.
+_NATIONAL_ORDER = (
+    "struct(NOT contains(heading, '12-MONTH'), column_label, figure IS NULL, -figure)"
+)
+
+
+def _read(staged: DataFrame, labels: Labels, selection: str, **columns: str) -> DataFrame:
     return project(
-        cells,
+        staged.where(selection),
         "file_path",
-        metric=metric,
-        cohort="coalesce(enrollment_type, 'total')",
-        column_key=column,
-        preference=preference,
-        value_numeric=as_double("value_numeric"),
+        "column_label",
+        heading=sheets.HEADING,
+        enrollment_type=sheets.listed_cohort(labels),
+        figure=to_double("value_text"),
+        **columns,
     )
 
 
-def workbook_figures(
-    historical: DataFrame,
-    acpt: DataFrame,
-    annual: DataFrame,
-    quarterly: DataFrame,
-    regional: DataFrame,
-) -> DataFrame:
-    """One row per ``file_path``, with a struct ``workbook`` of its figures and latest quarter.
+def _greatest(*conditions: str) -> str:
+    return f"max(figure) FILTER (WHERE {' AND '.join(conditions)})"
 
-    Of several cells for one figure the greatest counts. But some reports print the national
-    column under two headings; there the 12-month one is read, even if blank, and otherwise
-    the lowest heading. The map's keys come from fixed vocabularies, which bounds its size.
-    """
-    is_national = f"column_variant = {_NATIONAL} AND metric = '{_PER_CAPITA}'"
-    is_own = f"column_variant = {_OWN} AND {one_of('metric', _OWN_METRICS)}"
-    heading_order = (
-        f"if(column_variant = {_NATIONAL}, "
-        "concat(if(contains(upper(column_label), '12-MONTH'), '0', '1'), column_label), '')"
-    )
-    expenditure = ("metric", "column_variant", heading_order)
-    final_benchmark = historical.where("section_code = 'L' AND by_label = 'Benchmark'")
-    final_trend = acpt.where("section_code = 'F' AND py_label IS NOT NULL")
-    blend = regional.where(f"metric != '{UNMAPPED}' AND period_type != '{UNMAPPED}'")
-    candidates = stack(
-        [
-            _candidates(final_benchmark, "'historical'", "by_label"),
-            _candidates(final_trend, "'prospective_trend'", "py_label"),
-            _candidates(annual.where(is_national), *expenditure),
-            _candidates(quarterly.where(f"({is_national}) OR ({is_own})"), *expenditure),
-            _candidates(blend, "metric", "coalesce(CAST(quarter_num AS STRING), period_type)"),
-        ]
-    )
-    address = ("file_path", "metric", "cohort", "column_key")
-    per_heading = aggregate(candidates, (*address, "preference"), greatest="max(value_numeric)")
-    chosen = aggregate(
-        per_heading.repartition("file_path"), address, value_numeric="min_by(greatest, preference)"
+
+def _own(metric: str, *conditions: str) -> str:
+    return _greatest(f"metric = '{metric}'", f"heading = '{sheets.OWN_COLUMN}'", *conditions)
+
+
+def _by_cohort(template: str) -> str:
+    return f"array({', '.join(for_cohort(template, cohort) for cohort in COHORTS)})"
+
+
+def quarterly_figures(staged: DataFrame, labels: Labels) -> DataFrame:
+    """Per quarterly report: the ACO's totals, and arrays of figures in cohort order."""
+    cells = _read(staged, labels, sheets.IS_QUARTERLY, metric=sheets.EXPENDITURE_METRIC)
+    wanted = (_PER_CAPITA, "person_years", "total_assigned_beneficiaries")
+    is_total = for_cohort(_IN_COHORT, "total")
+    return aggregate(
+        cells.where(one_of("metric", wanted)),
+        ["file_path AS quarterly_file_path"],
+        assigned_beneficiaries=_own("total_assigned_beneficiaries"),
+        aco_expenditure_per_capita=_own(_PER_CAPITA, is_total),
+        total_person_years=_own("person_years", is_total),
+        cohort_person_years=_by_cohort(_own("person_years", _IN_COHORT)),
+        cohort_national=_by_cohort(
+            f"min_by(figure, {_NATIONAL_ORDER}) FILTER (WHERE {_IN_COHORT} AND {_IS_NATIONAL})"
+        ),
     )
-    entries = "collect_list(struct(concat_ws('/', metric, cohort, column_key), value_numeric))"
+
+
+def annual_figures(staged: DataFrame, labels: Labels) -> DataFrame:
+    """Per annual workbook and cohort: national spending per capita."""
+    cells = _read(staged, labels, sheets.IS_ANNUAL, metric=sheets.EXPENDITURE_METRIC)
     return aggregate(
-        derive(chosen, quarter_num="if(length(column_key) = 1, CAST(column_key AS INT), NULL)"),
-        ["file_path"],
-        workbook=(
-            f"struct(map_from_entries({entries}) AS figures, "
-            f"{LATEST_REPORTED_QUARTER} AS latest_quarter)"
+        cells.where(_IS_NATIONAL),
+        ["file_path AS annual_file_path", "enrollment_type"],
+        national_base_expenditure_per_capita=f"min_by(figure, {_NATIONAL_ORDER})",
+    )
+
+
+def regional_figures(staged: DataFrame, labels: Labels) -> DataFrame:
+    """Per quarterly report and cohort: regional spending then and now, and the blend's weights."""
+    cells = _read(staged, labels, sheets.IS_REGIONAL, metric=sheets.REGIONAL_METRIC)
+    is_spending = "metric = 'regional_expenditure'"
+
+    def by_quarter(metric: str) -> str:
+        quarters = (_greatest(f"metric = '{metric}'", f"heading = '{q}'") for q in QUARTERS)
+        return f"array({', '.join(quarters)})"
+
+    cohorts = aggregate(
+        cells,
+        ["file_path AS quarterly_file_path", "enrollment_type"],
+        base=_greatest(is_spending, f"heading = '{sheets.BASE_YEAR_COLUMN}'"),
+        reported=(
+            f"max(array_position(array({literals(QUARTERS)}), heading)) "
+            f"FILTER (WHERE {is_spending} AND figure IS NOT NULL)"
         ),
+        **{metric: by_quarter(metric) for metric in sheets.REGIONAL_METRICS.values()},
+    )
+    latest = f"CAST({over('max(reported)', ['quarterly_file_path'])} - 1 AS INT)"
+    return project(
+        derive(cohorts, latest=latest),
+        "quarterly_file_path",
+        "enrollment_type",
+        regional_base_expenditure_per_capita="base",
+        regional_current_expenditure_per_capita="get(regional_expenditure, latest)",
+        national_weight="get(national_weight, latest)",
+        regional_weight="get(regional_weight, latest)",
     )
 
 
-def _with_workbook(rows: DataFrame, figures: DataFrame, role: str) -> DataFrame:
-    path = f"{role}_file_path"
-    return rows.join(project(figures, **{path: "file_path", role: "workbook"}), path, "left")
+def benchmark_figures(staged: DataFrame, labels: Labels) -> DataFrame:
+    """Per benchmark workbook and cohort: the historical benchmark and each year's trend.
 
+    They are the final lines of their sheets: section L of Table 1 and section F of Table 6.
+    """
+    is_historical = f"{sheets.IS_HISTORICAL} AND section_code = 'L' AND column_label = 'Benchmark'"
+    is_trend = f"{sheets.IS_ACPT} AND section_code = 'F'"
+    cells = _read(staged, labels, f"({is_historical}) OR ({is_trend})", is_trend=sheets.IS_ACPT)
+    trends = (f"'{year}', " + _greatest("is_trend", f"heading = '{year}'") for year in AGREEMENT_YEARS)
+    return aggregate(
+        cells,
+        ["file_path AS benchmark_file_path", "enrollment_type"],
+        historical_benchmark_expenditure=_greatest("NOT is_trend"),
+        trends=f"map({', '.join(trends)})",
+    )
 
-def attach_quarter_inputs(quarters: DataFrame, figures: DataFrame) -> DataFrame:
-    """Add the ACO's own spending per capita and its head count to rows that name a report."""
-    return derive(_with_workbook(quarters, figures, "quarterly"), **QUARTER_INPUTS)
 
+def attach_quarter_inputs(quarters: DataFrame, staged: DataFrame, labels: Labels) -> DataFrame:
+    """Add the ``QUARTER_INPUTS`` to rows that name a quarterly report."""
+    return quarters.join(quarterly_figures(staged, labels), "quarterly_file_path", "left")
 
-def attach_benchmark_inputs(pairings: DataFrame, figures: DataFrame) -> DataFrame:
-    """Four rows per pairing, one per cohort, with the ``COHORT_INPUTS``; absent ones are null."""
-    rows = attach_quarter_inputs(pairings, figures)
-    for role in ("benchmark", "annual"):
-        rows = _with_workbook(rows, figures, role)
-    by_cohort = derive(rows, enrollment_type=f"explode(array({literals(COHORTS)}))")
-    return derive(by_cohort, **COHORT_INPUTS).drop("quarterly", "benchmark", "annual")
+
+def attach_benchmark_inputs(pairings: DataFrame, staged: DataFrame, labels: Labels) -> DataFrame:
+    """Four rows per pairing with the ``COHORT_INPUTS``, read only from the files that it names."""
+    rows = project(
+        attach_quarter_inputs(pairings, staged, labels),
+        "*",
+        f"posexplode(array({literals(COHORTS)})) AS (cohort_number, enrollment_type)",
+    )
+    for figures in (regional_figures, benchmark_figures, annual_figures):
+        per_cohort = figures(staged, labels)
+        rows = rows.join(per_cohort, per_cohort.columns[:2], "left")
+    return project(
+        rows,
+        "* EXCEPT (cohort_number, cohort_national, cohort_person_years, trends)",
+        national_current_expenditure_per_capita="cohort_national[cohort_number]",
+        person_years="cohort_person_years[cohort_number]",
+        accountable_care_prospective_trend="trends[acpt_performance_year_label]",
+    )

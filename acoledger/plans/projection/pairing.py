@@ -3,10 +3,17 @@
 from pyspark.sql import DataFrame
 
 from acoledger.functions.arithmetic import as_double
+from acoledger.operators.casting import type_columns
 from acoledger.operators.frames import aggregate, derive, project
 from acoledger.operators.ranking import descending, first_per_group, over
 from acoledger.plans.keys import ACO_YEAR, DELIVERY, QUARTER
-from acoledger.plans.workbooks.labels import IS_IN_SETTLEMENT_BUNDLE, quarter_of_period
+from acoledger.plans.staging.feeds import WORKBOOK_DELIVERY_TYPES
+from acoledger.plans.workbooks.labels import (
+    IS_ANNUAL,
+    IS_HISTORICAL,
+    IS_QUARTERLY,
+    quarter_of_period,
+)
 
 DEFAULT_AGREEMENT_YEAR = "PY1"
 DEFAULT_MSR_TYPE = "Variable"
@@ -27,15 +34,15 @@ PROVENANCE_COLUMNS = (
 PATH_COLUMNS = ("benchmark_file_path", "quarterly_file_path", "annual_file_path")
 
 
-def _workbooks(cells: DataFrame, *columns: str) -> DataFrame:
-    """One row per workbook, partitioned so that the steps that pair them need no more shuffles."""
-    dated = cells.where("performance_year IS NOT NULL")
-    return aggregate(dated, (*ACO_YEAR, *DELIVERY, *columns)).repartition(*ACO_YEAR)
+def workbook_register(raw_cells: DataFrame) -> DataFrame:
+    """One row per sheet of each delivered workbook, typed once rather than for every cell."""
+    sheets = aggregate(raw_cells, ("sheet", *QUARTER, "benchmark_year", *DELIVERY))
+    return type_columns(sheets, WORKBOOK_DELIVERY_TYPES)
 
 
-def latest_quarters(staged: DataFrame, agreements: DataFrame) -> DataFrame:
+def latest_quarters(register: DataFrame, agreements: DataFrame) -> DataFrame:
     """Each quarter's newest report, with the terms of the ACO's agreement or their defaults."""
-    reports = _workbooks(staged.where("sheet = 'qexpu_table_1' AND period IS NOT NULL"), "period")
+    reports = register.where(f"{IS_QUARTERLY} AND period IS NOT NULL")
     newest = first_per_group(reports, QUARTER, descending(*DELIVERY))
     return project(
         newest.join(derive(agreements, has_agreement="true"), list(ACO_YEAR), "left"),
@@ -53,22 +60,19 @@ def latest_quarters(staged: DataFrame, agreements: DataFrame) -> DataFrame:
     )
 
 
-def benchmark_deliveries(staged: DataFrame) -> DataFrame:
+def benchmark_deliveries(register: DataFrame) -> DataFrame:
     """Each benchmark delivery, with the BY3 annual workbook that came under its stamp.
 
     Where two workbooks share a stamp the newer stands for the delivery, so they never blend.
     ``benchmark_recency`` numbers the deliveries of an ACO and year from the newest.
     """
-    is_benchmark = "sheet = 'bnmrk_table_1'"
-    is_annual = f"benchmark_year IS NOT NULL AND NOT {IS_IN_SETTLEMENT_BUNDLE}"
-    sheets = staged.where("sheet IN ('bnmrk_table_1', 'aexpu_table_1')")
     deliveries = aggregate(
-        _workbooks(sheets, "sheet", "benchmark_year"),
+        register.where(f"({IS_HISTORICAL}) OR ({IS_ANNUAL})").repartition(*ACO_YEAR),
         (*ACO_YEAR, "submission_id"),
-        benchmark=f"max(struct(file_date, file_path)) FILTER (WHERE {is_benchmark})",
+        benchmark=f"max(struct(file_date, file_path)) FILTER (WHERE {IS_HISTORICAL})",
         annual=(
             "max(struct(benchmark_year, file_date, file_path)) "
-            f"FILTER (WHERE NOT {is_benchmark} AND {is_annual})"
+            f"FILTER (WHERE {IS_ANNUAL} AND benchmark_year IS NOT NULL)"
         ),
     )
     newest_first = descending("benchmark.file_date", "submission_id")

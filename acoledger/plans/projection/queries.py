@@ -24,7 +24,8 @@ def benchmark_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 def minimum_savings_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The savings rate that each quarter's head count, or the ACO's election, requires."""
     ledger = Ledger.over(spark, data_dir)
-    quarters = figures.attach_quarter_inputs(ledger.latest_quarters, ledger.workbook_figures)
+    dated = ledger.latest_quarters.where("performance_year IS NOT NULL")
+    quarters = figures.attach_quarter_inputs(dated, ledger.stage_workbook_cells, ledger.labels)
     rates = savings.estimate_msr(quarters, ledger.lookups.msr_bands)
     return project(rates, *QUARTER, *savings.MSR_COLUMNS)
 

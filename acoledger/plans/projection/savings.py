@@ -16,8 +16,7 @@ from acoledger.operators.ranking import descending, over
 from acoledger.plans.keys import ACO_YEAR
 from acoledger.plans.projection.figures import COHORT_INPUTS, QUARTER_INPUTS
 from acoledger.plans.projection.pairing import PAIRING_COLUMNS, PROVENANCE_COLUMNS
-from acoledger.plans.workbooks.labels import Labels, cohort_display
-from acoledger.plans.workbooks.tables import COHORT_COLUMNS
+from acoledger.plans.workbooks.labels import COHORT_COLUMNS, Labels, cohort_display
 from acoledger.sources.lookups import MsrBand
 
 # A fixed minimum savings rate applies only from this many beneficiaries.

@@ -185,7 +185,7 @@ FIELD_COLUMNS = ("fact", "field_name", "field_kind")
 
 
 def field_map(spark: SparkSession) -> DataFrame:
-    """The map as a table of the ``ADDRESS`` and ``FIELD_COLUMNS``, names in upper case."""
-    columns = ("fact", "field_name", *ADDRESS, "field_kind")
-    rows = (field._replace(name=field.name.upper()) for field in FIELDS)
-    return constant_table(spark, rows, ", ".join(f"{column} STRING" for column in columns))
+    """The map as a table: ``field_number``, the ``ADDRESS`` and the ``FIELD_COLUMNS``."""
+    texts = (f"{column} STRING" for column in ("fact", "field_name", *ADDRESS, "field_kind"))
+    rows = ((at, *field._replace(name=field.name.upper())) for at, field in enumerate(FIELDS))
+    return constant_table(spark, rows, f"field_number INT, {', '.join(texts)}")

@@ -48,9 +48,10 @@ class Staging:
 
 _DATED = {"file_date": Typed(ISO_DATE)}
 _DELIVERED = {**_DATED, "performance_year": Typed("year")}
+WORKBOOK_DELIVERY_TYPES = {**_DELIVERED, "benchmark_year": Typed("year")}
 
 stage_workbook_cells = Staging(
-    {**_DELIVERED, "benchmark_year": Typed("year"), "value_numeric": Typed("number", "value_text")},
+    {**WORKBOOK_DELIVERY_TYPES, "value_numeric": Typed("number", "value_text")},
     sheets=WORKBOOK_SHEETS,
 )
 stage_settlement_cells = Staging(

@@ -15,6 +15,7 @@ from acoledger.sources.lookups import CohortLabel
 
 Labels = Sequence[CohortLabel]
 
+COHORT_COLUMNS = ("enrollment_type", "enrollment_type_label", "enrollment_type_sort")
 UNMAPPED = "unmapped"
 BENCHMARK_YEARS = ("BY1", "BY2", "BY3")
 AGREEMENT_YEARS = {f"PY{number}": number for number in range(1, 6)}
@@ -23,6 +24,12 @@ QUARTERS = {f"Q{number}": number for number in range(1, 5)}
 # The settlement bundle carries an annual workbook too, but for the performance year.
 IS_IN_SETTLEMENT_BUNDLE = "startswith(submission_id, 'STLMT.')"
 
+IS_HISTORICAL = "sheet = 'bnmrk_table_1'"
+IS_ACPT = "sheet = 'bnmrk_table_6'"
+IS_ANNUAL = f"sheet = 'aexpu_table_1' AND NOT {IS_IN_SETTLEMENT_BUNDLE}"
+IS_QUARTERLY = "sheet = 'qexpu_table_1'"
+IS_REGIONAL = "sheet = 'qexpu_table_2'"
+
 # Labels of the annual and quarterly expenditure sheets: section titles, the rows that
 # stand above the first section, and column headings.
 SECTION_METRICS = {
@@ -39,7 +46,8 @@ HEADLINE_METRICS = {
     "TOTAL ASSIGNED BENEFICIARIES": "total_assigned_beneficiaries",
     "NUMBER OF ACOS": "number_of_acos",
 }
-COLUMN_VARIANTS = {"ACO-SPECIFIC": "aco_specific", "ALL MSSP ACOS": "all_mssp_acos"}
+OWN_COLUMN = "ACO-SPECIFIC"
+COLUMN_VARIANTS = {OWN_COLUMN: "aco_specific", "ALL MSSP ACOS": "all_mssp_acos"}
 NATIONAL_COLUMN_PREFIX = "NATIONAL ASSIGNABLE FFS"
 NATIONAL_VARIANT = "national_assignable_ffs"
 
@@ -49,10 +57,17 @@ REGIONAL_METRICS = {
     "NATIONAL WEIGHT": "national_weight",
     "REGIONAL WEIGHT": "regional_weight",
 }
-PERIOD_TYPES = {"BENCHMARK YEAR 3": "benchmark_year_3", **dict.fromkeys(QUARTERS, "quarter")}
+BASE_YEAR_COLUMN = "BENCHMARK YEAR 3"
+PERIOD_TYPES = {BASE_YEAR_COLUMN: "benchmark_year_3", **dict.fromkeys(QUARTERS, "quarter")}
 
 _FALLBACK_LABELS = (CohortLabel("", "total", "Total", 9), CohortLabel("", UNMAPPED, "Unmapped", 99))
-_SECTION, _ROW, _COLUMN = map(normalized, ("section_label", "row_label", "column_label"))
+_SECTION, _ROW, HEADING = map(normalized, ("section_label", "row_label", "column_label"))
+
+REGIONAL_METRIC = translated(_SECTION, REGIONAL_METRICS, UNMAPPED)
+EXPENDITURE_METRIC = (
+    f"if(trim(section_label) != '', {translated(_SECTION, SECTION_METRICS, UNMAPPED)}, "
+    f"{translated(_ROW, HEADLINE_METRICS, UNMAPPED)})"
+)
 
 
 def quarter_of_period(period: str = "period") -> str:
@@ -81,12 +96,10 @@ def _cohort_or_total(labels: Labels) -> str:
 
 
 def _expenditure_columns(labels: Labels) -> dict[str, str]:
-    headline = translated(_ROW, HEADLINE_METRICS, UNMAPPED)
-    sectioned = translated(_SECTION, SECTION_METRICS, UNMAPPED)
-    is_national = f"startswith({_COLUMN}, '{NATIONAL_COLUMN_PREFIX}')"
-    other_variant = translated(_COLUMN, COLUMN_VARIANTS, UNMAPPED)
+    is_national = f"startswith({HEADING}, '{NATIONAL_COLUMN_PREFIX}')"
+    other_variant = translated(HEADING, COLUMN_VARIANTS, UNMAPPED)
     return {
-        "metric": f"if(trim(section_label) != '', {sectioned}, {headline})",
+        "metric": EXPENDITURE_METRIC,
         "column_variant": f"if({is_national}, '{NATIONAL_VARIANT}', {other_variant})",
         "enrollment_type": (
             f"CASE WHEN contains({_SECTION}, 'ENROLLMENT TYPE') THEN {listed_cohort(labels)} END"
@@ -96,7 +109,7 @@ def _expenditure_columns(labels: Labels) -> dict[str, str]:
 
 def historical_cells(staged: DataFrame, labels: Labels) -> DataFrame:
     """Benchmark Table 1: the derivation of the historical benchmark."""
-    sheet = staged.where("sheet = 'bnmrk_table_1'")
+    sheet = staged.where(IS_HISTORICAL)
     return derive(sheet, enrollment_type=_cohort_or_total(labels), by_label="column_label")
 
 
@@ -115,31 +128,31 @@ def national_risk_cells(staged: DataFrame, labels: Labels) -> DataFrame:
 def acpt_cells(staged: DataFrame, labels: Labels) -> DataFrame:
     """Benchmark Table 6: the prospective trend (ACPT) for each year of the agreement."""
     return derive(
-        staged.where("sheet = 'bnmrk_table_6'"),
+        staged.where(IS_ACPT),
         enrollment_type=_cohort_or_total(labels),
-        py_label=translated(_COLUMN, {label: label for label in AGREEMENT_YEARS}),
-        py_number=translated(_COLUMN, AGREEMENT_YEARS),
+        py_label=translated(HEADING, {label: label for label in AGREEMENT_YEARS}),
+        py_number=translated(HEADING, AGREEMENT_YEARS),
     )
 
 
 def annual_cells(staged: DataFrame, labels: Labels) -> DataFrame:
     """Annual Table 1: expenditures of the benchmark years."""
-    sheet = staged.where(f"sheet = 'aexpu_table_1' AND NOT {IS_IN_SETTLEMENT_BUNDLE}")
+    sheet = staged.where(IS_ANNUAL)
     return derive(sheet, **_expenditure_columns(labels))
 
 
 def quarterly_cells(staged: DataFrame, labels: Labels) -> DataFrame:
     """Quarterly Table 1: expenditures of the performance year so far."""
-    sheet = staged.where("sheet = 'qexpu_table_1'")
+    sheet = staged.where(IS_QUARTERLY)
     return derive(sheet, quarter_num=quarter_of_period(), **_expenditure_columns(labels))
 
 
 def regional_cells(staged: DataFrame, labels: Labels) -> DataFrame:
     """Quarterly Table 2: regional expenditures and the weights of the blend."""
     return derive(
-        staged.where("sheet = 'qexpu_table_2'"),
+        staged.where(IS_REGIONAL),
         enrollment_type=_cohort_or_total(labels),
-        metric=translated(_SECTION, REGIONAL_METRICS, UNMAPPED),
-        period_type=translated(_COLUMN, PERIOD_TYPES, UNMAPPED),
-        quarter_num=translated(_COLUMN, QUARTERS),
+        metric=REGIONAL_METRIC,
+        period_type=translated(HEADING, PERIOD_TYPES, UNMAPPED),
+        quarter_num=translated(HEADING, QUARTERS),
     )

@@ -11,15 +11,13 @@ from acoledger.operators.frames import aggregate, derive, project, stack
 from acoledger.operators.joins import attach
 from acoledger.operators.ranking import descending, list_versions, over, rank_versions
 from acoledger.plans.keys import ACO_YEAR, DELIVERY, QUARTER
-from acoledger.plans.workbooks.labels import BENCHMARK_YEARS, Labels, cohort_display
-
-COHORT_COLUMNS = ("enrollment_type", "enrollment_type_label", "enrollment_type_sort")
+from acoledger.plans.workbooks.labels import BENCHMARK_YEARS, COHORT_COLUMNS, Labels, cohort_display
 
 # Table 1 prints the ACO's risk scores in section C and their ratios to BY3 in section D.
 IS_RISK_SECTION = "section_code IN ('C', 'D')"
 
 # Over a regional sheet's cells: the last quarter for which it reports an expenditure.
-LATEST_REPORTED_QUARTER = (
+_LATEST_REPORTED_QUARTER = (
     "max(quarter_num) FILTER (WHERE metric = 'regional_expenditure' AND value_numeric IS NOT NULL)"
 )
 
@@ -81,7 +79,7 @@ def expenditures_annual(cells: DataFrame, labels: Labels) -> DataFrame:
 def expenditures_regional(cells: DataFrame, labels: Labels) -> DataFrame:
     """Rank the regional sheets and flag, in every section, the last quarter each reports."""
     workbooks = derive(
-        list_versions(cells, QUARTER, DELIVERY, reported_quarter=LATEST_REPORTED_QUARTER),
+        list_versions(cells, QUARTER, DELIVERY, reported_quarter=_LATEST_REPORTED_QUARTER),
         latest_quarter=over("max(reported_quarter)", ["file_path"]),
     )
     return _laid_out(

@@ -15,9 +15,16 @@ MAX_CONCURRENT_JOBS = 8
 
 # Results do not depend on any of these.
 RECOMMENDED_SETTINGS = {
+    # Split the partition of a hot key, even where that takes another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A build generates far more classes than the default cache holds, and reuses many.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Without these, compiling a class asks the session for artifacts that it does not have,
+    # and building a column records a Python stack trace.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
