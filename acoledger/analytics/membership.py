@@ -6,7 +6,9 @@ from acoledger.functions.arithmetic import money_total, ratio
 from acoledger.functions.parsing import to_month_index
 from acoledger.functions.text import first_match
 from acoledger.operators.frames import aggregate, aggregate_grains, derive, project, stack
+from acoledger.operators.month_runs import MONTH_COUNT, unpack
 from acoledger.operators.ranking import over
+from acoledger.plans.keys import MEMBER
 from acoledger.plans.members.identity import attach_person
 from acoledger.plans.staging.feeds import type_payments
 
@@ -14,36 +16,40 @@ from acoledger.plans.staging.feeds import type_payments
 SKETCH_BITS = 15
 
 
-def source_coverage(resolved_months: DataFrame) -> DataFrame:
+def source_coverage(member_runs: DataFrame) -> DataFrame:
     """The share of each ACO-year's months by list status and by source of cohort, score and id.
 
     'off_year' months are on a list of another year only, as when their own list is missing.
     """
     year = ("aco_id", "calendar_year")
     sources = ("enrollment_type_source", "risk_score_source", "mbi_crosswalk_source")
-    months = derive(
-        resolved_months,
-        calendar_year="left(year_month, 4)",
+    runs = derive(
+        member_runs,
+        calendar_year="left(base_month, 4)",
         list_status=first_match({"assigned": "is_assigned", "off_year": "is_listed"}, "unlisted"),
     )
     groups = aggregate(
-        months,
+        runs,
         (*year, "list_status", *sources),
-        member_month_count="count(*)",
+        member_month_count=f"sum({MONTH_COUNT})",
         person_count="count(DISTINCT person_id)",
     )
     return derive(groups, share=ratio("member_month_count", over("sum(member_month_count)", year)))
 
 
-def assignment_spells(member_risk: DataFrame) -> DataFrame:
+def assignment_spells(member_runs: DataFrame) -> DataFrame:
     """Unbroken runs of assigned months in one cohort, and why each began.
 
     The windows hold one row per month, so the calendar bounds their size.
     """
-    member, in_order = ("person_id", "aco_id", "data_source"), ["month_number"]
-    months = derive(member_risk.where("is_assigned"), month_number=to_month_index("year_month"))
-    previous_month = over("lag(month_number)", member, in_order)
-    previous_cohort = over("lag(enrollment_type)", member, in_order)
+    in_order = ["month_number"]
+    assigned = member_runs.where("is_assigned").repartition(*MEMBER)
+    months = derive(
+        unpack(assigned, *MEMBER, "year_month", "enrollment_type", "risk_score"),
+        month_number=to_month_index("year_month"),
+    )
+    previous_month = over("lag(month_number)", MEMBER, in_order)
+    previous_cohort = over("lag(enrollment_type)", MEMBER, in_order)
     starts = derive(
         months.where("month_number IS NOT NULL"),
         reason=first_match(
@@ -62,8 +68,8 @@ def assignment_spells(member_risk: DataFrame) -> DataFrame:
         "mean_risk_score": "avg(risk_score)",
         "start_reason": "max(reason)",
     }
-    numbered = derive(starts, spell=over("count(reason)", member, in_order))
-    spells = aggregate(numbered, (*member, "spell"), **measures)
+    numbered = derive(starts, spell=over("count(reason)", MEMBER, in_order))
+    spells = aggregate(numbered, (*MEMBER, "spell"), **measures)
     return project(spells, "aco_id", "person_id", "data_source", *measures)
 
 

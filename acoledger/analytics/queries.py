@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from acoledger.analytics import high_cost, identifiers, membership, outlook, revisions, spending
 from acoledger.plans.ledger import Ledger
+from acoledger.plans.workbooks.series import series_workbooks
 from acoledger.sources.scratch import materialize, scratch_path
 
 
@@ -30,12 +31,12 @@ def spend_risk_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each ACO's membership rests on a fallback, a crosswalk or an off-year list."""
-    return membership.source_coverage(Ledger.over(spark, data_dir).resolved_months)
+    return membership.source_coverage(Ledger.over(spark, data_dir).member_runs)
 
 
 def assignment_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's unbroken spells of assignment, which show turnover and cohort changes."""
-    return membership.assignment_spells(Ledger.over(spark, data_dir).member_month_risk)
+    return membership.assignment_spells(Ledger.over(spark, data_dir).member_runs)
 
 
 def member_year_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +73,7 @@ def benchmark_delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def redelivery_cell_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells in which each sheet's newest issue differs from the one before."""
     ledger = Ledger.over(spark, data_dir)
-    return revisions.cell_changes(ledger.stage_workbook_cells, ledger.workbook_register)
+    return revisions.cell_changes(ledger.stage_workbook_cells, series_workbooks(ledger.workbook_cells))
 
 
 def risk_cap_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:

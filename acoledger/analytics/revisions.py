@@ -35,13 +35,13 @@ def delivery_drift(savings_projections: DataFrame) -> DataFrame:
     )
 
 
-def cell_changes(staged: DataFrame, register: DataFrame) -> DataFrame:
+def cell_changes(staged: DataFrame, workbooks: DataFrame) -> DataFrame:
     """The cells that each sheet's newest issue added, removed or gave another number.
 
     Cells are matched by their labels, since a reissue may move rows.
     """
     issues = derive(
-        list_versions(series_cells(register), SERIES, DELIVERY), issues=over("count(*)", SERIES)
+        list_versions(workbooks, SERIES, DELIVERY), issues=over("count(*)", SERIES)
     )
     last_two = issues.where("issues > 1 AND submission_rank <= 2")
     compared = attach(

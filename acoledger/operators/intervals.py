@@ -1,59 +1,59 @@
-"""An interval join that picks one covering interval per row."""
+"""An interval join that picks one covering interval per month."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from acoledger.functions.parsing import month_index, to_month_index
 from acoledger.operators.frames import aggregate, derive, project
+from acoledger.operators.joins import join_null_safe
+from acoledger.operators.month_runs import months_between, restrict
 from acoledger.operators.ranking import descending, first_per_group
 
-_END_OF_TIME = 2**31 - 2
+# A month index beyond that of any date.
+_NEVER = 100_000_000
 
 
 def timeline(
     intervals: DataFrame,
     keys: Sequence[str],
-    precedence: Sequence[str],
+    dates: tuple[str, str],
     tie_breaks: Sequence[str],
     carry: Sequence[str],
 ) -> DataFrame:
-    """Flatten each key's overlapping intervals into segments that do not overlap.
+    """Cut all time into segments of months, per key, over which one interval governs, or none.
 
-    ``intervals`` has inclusive integer bounds ``first_point`` and ``last_point`` (null is
-    open) on a coarse scale such as months. Where several cover a point, the one with the
-    greatest ``precedence`` governs; ``tie_breaks`` order those that also have equal bounds.
+    ``dates`` names an interval's first and last day; a null last day is open. Of those that
+    touch a month, the latest start governs, then the latest stated end, then ``tie_breaks``.
     A segment runs from ``_from`` to just before ``_until``, and ``covering`` is a struct of
     the governing interval's ``carry`` columns.
 
-    Among intervals with equal bounds only one can govern, so a key keeps at most one per
-    pair of points. Its list is bounded by the calendar, however many rows the key has.
+    Among intervals over the same months only one can govern, so a key keeps at most one per
+    pair of months. Its list is bounded by the calendar, however many rows the key has.
     """
-    closed = derive(intervals, _end=f"coalesce(last_point, {_END_OF_TIME}) + 1")
+    start, end = map(month_index, dates)
+    bounded = derive(intervals, _start=start, _stop=f"coalesce({end} + 1, {_NEVER})")
     contenders = first_per_group(
-        closed.where("first_point < _end"),
-        [*keys, "first_point", "_end"],
-        [*descending(*precedence), *tie_breaks],
+        bounded.where("_start < _stop"), [*keys, "_start", "_stop"], [*descending(*dates), *tie_breaks]
+    )
+    entry = f"struct({', '.join(dates)}, _start, _stop, struct({', '.join(carry)}) AS kept)"
+    lists = derive(
+        aggregate(contenders, keys, _ranked=f"sort_array(collect_list({entry}), false)"),
+        _cuts=f"sort_array(concat(array(-{_NEVER}, {_NEVER}), _ranked._start, _ranked._stop))",
     )
-    entry = f"struct({', '.join(precedence)}, first_point, _end, struct({', '.join(carry)}) AS kept)"
-    lists = aggregate(contenders, keys, _ranked=f"sort_array(collect_list({entry}), false)")
-    cut = derive(lists, _cuts="sort_array(array_union(_ranked.first_point, _ranked._end))")
     segments = project(
-        project(cut, "*", "posexplode(_cuts) AS (_cut_number, _from)"),
+        project(lists, "*", "posexplode(_cuts) AS (_cut_number, _from)"),
         *keys,
         "_from",
         _until="get(_cuts, _cut_number + 1)",
-        covering="get(filter(_ranked, it -> it.first_point <= _from AND _from < it._end), 0).kept",
+        covering="get(filter(_ranked, it -> it._start <= _from AND _from < it._stop), 0).kept",
     )
-    return segments.where("_until IS NOT NULL")
-
+    return segments.where("_from < _until")
 
-def attach_covering(rows: DataFrame, segments: DataFrame, keys: Sequence[str], point: str) -> DataFrame:
-    """Add ``covering`` from the ``timeline`` segment that holds ``point``, or null.
 
-    At most one segment matches, so the rows are neither multiplied nor sorted afterwards.
-    """
-    same_key = " AND ".join(f"rows.{key} <=> segments.{key}" for key in keys)
-    within = F.expr(f"{same_key} AND _point >= _from AND _point < _until")
-    joined = derive(rows, _point=point).alias("rows").join(segments.alias("segments"), within, "left")
-    return project(joined, "rows.* EXCEPT (_point)", "covering")
+def attach_covering(runs: DataFrame, segments: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Split month runs along their key's ``timeline``, adding each part's ``covering``."""
+    placed = derive(runs, _january=to_month_index("base_month"))
+    joined = join_null_safe(placed, segments, keys, also="_from < _january + 12 AND _january < _until")
+    inside = months_between("_from - _january", "_until - _january")
+    return restrict(joined, f"if(_from IS NULL, NULL, {inside})").drop("_january", "_from", "_until")

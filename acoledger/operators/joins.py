@@ -13,15 +13,15 @@ DEFAULT_SALTS = 32
 
 
 def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left"
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left", also: str = "true"
 ) -> DataFrame:
-    """An inner, left, semi or anti join on same-named keys, with nulls equal.
+    """An inner, left, semi or anti join on same-named keys, nulls being equal, and ``also``.
 
     When it shuffles, both sides get an exchange of their own and no later step relies on
     the partitioning. That is the shape in which adaptive execution splits a skewed partition.
     """
     condition = " AND ".join(f"lhs.{key} <=> rhs.{key}" for key in keys)
-    joined = left.alias("lhs").join(right.alias("rhs"), F.expr(condition), how)
+    joined = left.alias("lhs").join(right.alias("rhs"), F.expr(f"{condition} AND ({also})"), how)
     if how in ("left_semi", "left_anti"):
         return joined
     added = (f"rhs.{column}" for column in right.columns if column not in keys)

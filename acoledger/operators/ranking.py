@@ -18,10 +18,10 @@ def ascending(*columns: str) -> list[str]:
     return [f"{column} ASC NULLS LAST" for column in columns]
 
 
-def over(function: str, keys: Sequence[str], order: Sequence[str] = ()) -> str:
+def over(function: str, keys: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
     """A window expression over the groups of ``keys``."""
     ordering = f" ORDER BY {', '.join(order)}" if order else ""
-    return f"{function} OVER (PARTITION BY {', '.join(keys)}{ordering})"
+    return f"{function} OVER (PARTITION BY {', '.join(keys)}{ordering} {frame})"
 
 
 def top_per_group(

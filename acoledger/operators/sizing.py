@@ -2,13 +2,17 @@
 
 from pyspark.sql import DataFrame
 
-_WORTH_SPREADING_BYTES = 256 * 1024
+_WORTH_SPREADING_BYTES = 1024 * 1024
 _BYTES_PER_CORE = 2 * 1024 * 1024
 
 
+def _size(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))
+
+
 def estimated_bytes(frame: DataFrame) -> int:
     """Spark's estimate from file sizes. It assumes that filters and groupings remove nothing."""
-    return int(str(frame._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    return _size(frame._jdf.queryExecution().analyzed())
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -23,6 +27,7 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     million rows. Anything larger is returned as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if _WORTH_SPREADING_BYTES <= estimated_bytes(scan) < cores * _BYTES_PER_CORE:
+    files = scan._jdf.queryExecution().analyzed().collectLeaves().head()
+    if _WORTH_SPREADING_BYTES <= _size(files) < cores * _BYTES_PER_CORE:
         return scan.repartition(cores, *keys)
     return scan

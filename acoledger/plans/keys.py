@@ -10,5 +10,6 @@ PAIRING = (*QUARTER, "benchmark_submission_id")
 DELIVERY = ("file_date", "submission_id", "file_path")
 
 # The person comes first because Spark sorts fastest when the leading key is the most varied.
-PERSON_MONTH = ("person_id", "year_month", "aco_id")
-MEMBER_MONTH = (*PERSON_MONTH, "data_source")
+ACO_PERSON = ("person_id", "aco_id")
+MEMBER = (*ACO_PERSON, "data_source")
+MEMBER_MONTH = (*MEMBER, "year_month")

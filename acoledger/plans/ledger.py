@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from acoledger.operators.frames import project
 from acoledger.plans.catalog import table_path
-from acoledger.plans.keys import MEMBER_MONTH, PERSON_MONTH
 from acoledger.plans.members import assignment, identity, months
 from acoledger.plans.projection import figures, pairing, savings
 from acoledger.plans.rates import projected, settled
@@ -45,7 +44,7 @@ class Ledger(TableSet):
         "settled_figures",
         "settlement_risk",
         "settlement_risk_ratio",
-        "member_cohorts",
+        "member_runs",
         "risk_adjusted_quarters",
     )
 
@@ -141,8 +140,8 @@ class Ledger(TableSet):
         return labels.trend_cells(self.stage_workbook_cells, self.labels)
 
     @table
-    def national_risk_cells(self):
-        return labels.national_risk_cells(self.stage_workbook_cells, self.labels)
+    def risk_cells(self):
+        return labels.risk_cells(self.stage_workbook_cells, self.labels)
 
     @table
     def annual_cells(self):
@@ -158,7 +157,7 @@ class Ledger(TableSet):
 
     @table
     def risk_score_grid(self):
-        return tables.risk_score_grid(self.historical_cells, self.national_risk_cells)
+        return tables.risk_score_grid(self.risk_cells)
 
     @table
     def benchmark_historical(self):
@@ -208,8 +207,8 @@ class Ledger(TableSet):
 
     @table
     def cohort_projections(self):
-        staged = self.stage_workbook_cells
-        inputs = figures.attach_benchmark_inputs(self.pairings, staged, self.labels)
+        workbooks = figures.workbook_figures(self.stage_workbook_cells, self.labels)
+        inputs = figures.attach_benchmark_inputs(self.pairings, workbooks)
         return savings.blend_update_factors(inputs, self.labels)
 
     @table
@@ -255,26 +254,22 @@ class Ledger(TableSet):
         return identity.person_directory(self.known_persons, self.crosswalk_links)
 
     @table
-    def governing_rows(self):
-        candidates = assignment.candidate_rows(self.assignment_months, self.person_directory)
-        return assignment.governing_rows(candidates, assignment.dated_lists(self.assignment_months))
+    def governing_runs(self):
+        candidates = assignment.candidate_runs(self.assignment_months, self.person_directory)
+        return assignment.governing_runs(candidates, assignment.dated_lists(self.assignment_months))
 
     @table
-    def resolved_months(self):
+    def member_runs(self):
         spine = months.member_spine(self.member_months)
-        return months.resolve_member_months(spine, self.governing_rows, self.eligibility_spans)
+        return months.resolve_member_runs(spine, self.governing_runs, self.eligibility_spans)
 
     @table
     def member_month_risk(self):
-        return self.resolved_months.drop("is_listed")
-
-    @table
-    def member_cohorts(self):
-        return project(self.member_month_risk, *MEMBER_MONTH, *months.RISK_COLUMNS)
+        return months.member_month_risk(self.member_runs)
 
     @table
     def paid_month_risk(self):
-        return months.attach_member_risk(self.member_months, self.member_cohorts)
+        return months.attach_member_risk(self.member_months, self.member_runs)
 
     # Settlement
 
@@ -333,7 +328,7 @@ class Ledger(TableSet):
 
     @table
     def member_scores(self):
-        return ratios.member_scores(self.member_cohorts)
+        return ratios.member_scores(self.member_runs)
 
     @table
     def quarter_risk_ratios(self):
@@ -362,17 +357,19 @@ class Ledger(TableSet):
     # Member rates
 
     @table
-    def member_rates(self):
+    def rate_cards(self):
         # Member scores set the ACO's cap factor, which then returns to every member.
-        self.plan_storing("member_cohorts", "risk_adjusted_quarters")
-        cards = projected.rate_cards(self.risk_adjusted_quarters)
+        self.plan_storing("member_runs", "risk_adjusted_quarters")
+        return projected.rate_cards(self.risk_adjusted_quarters)
+
+    @table
+    def member_rates(self):
+        cards = self.rate_cards
         return projected.member_rates(self.paid_month_risk, cards)
 
     @table
-    def best_settlement_months(self):
-        return settled.best_settlement_months(
-            self.settlement_member_month_risk, self.settlement_risk_ratio
-        )
+    def settled_runs(self):
+        return settled.settled_runs(self.settlement_member_month_risk, self.settlement_risk_ratio)
 
     @table
     def settled_rate_cards(self):
@@ -380,12 +377,11 @@ class Ledger(TableSet):
 
     @table
     def member_settlement(self):
-        keys = project(self.member_months, "member_month_id", *PERSON_MONTH, "performance_year")
-        cards, _ = self.store("settled_rate_cards", "settlement_risk_ratio")
-        return settled.attach_member_settlement(keys, self.best_settlement_months, cards)
+        runs, cards = self.store("settled_runs", "settled_rate_cards")
+        return settled.member_settlement(self.member_months, runs, cards)
 
     @table
     def member_month_benchmark(self):
-        self.plan_storing("current_projections", "settled_rate_cards")
-        parts = self.prepare("member_rates", "best_settlement_months", "settled_rate_cards")
-        return settled.attach_member_settlement(*parts)
+        self.plan_storing("member_runs", "current_projections", "settled_runs", "settled_rate_cards")
+        parts = self.prepare("member_runs", "rate_cards", "settled_runs", "settled_rate_cards")
+        return settled.member_month_benchmark(self.member_months, *parts)

@@ -12,9 +12,9 @@ from acoledger.functions.parsing import to_year
 from acoledger.functions.text import first_match
 from acoledger.operators.frames import aggregate, derive, project
 from acoledger.operators.joins import attach
-from acoledger.operators.ranking import ascending, descending, first_per_group, over
-from acoledger.operators.sizing import spread
-from acoledger.plans.keys import PERSON_MONTH
+from acoledger.operators.month_runs import RUN, claim_months, pack, unpack
+from acoledger.operators.ranking import ascending, descending, over
+from acoledger.plans.keys import ACO_PERSON
 from acoledger.plans.members.identity import CROSSWALK_SOURCE, DIRECT, attach_person
 from acoledger.sources.schemas import COHORT_SCORE_COLUMNS, MONTHLY_SCORE_COLUMNS
 
@@ -24,11 +24,27 @@ MONTHLY_SCORE = "assignment_list_monthly_score"
 LIST_FILE = ("aco_id", "file_name")
 REPORT_YEAR_DIGITS = "lpad(CAST(report_year AS STRING), 4, '0')"
 
-_NEWEST_ROW_FIRST = [
-    *descending("file_date", f"route = {DIRECT}", "file_name", "bene_mbi_id"),
+_GOVERNING_ROW_FIRST = [
+    *descending("is_assigned", "file_date", "is_direct", "file_name", "bene_mbi_id"),
     *descending("enroll_flag", "risk_score", "assignment_type", "new_enrollee", "hcc_version"),
     *ascending("score_column"),
 ]
+_GOVERNING_ROW = {
+    "alr_bene_mbi_id": "bene_mbi_id",
+    "mbi_crosswalk_source": CROSSWALK_SOURCE,
+    "alr_file_name": "file_name",
+    "alr_file_date": "file_date",
+    "is_assigned": "is_assigned",
+    "enroll_flag": "enroll_flag",
+    "score_column_type": cohort_of_flag("score_column"),
+    "risk_score": "risk_score",
+    "risk_score_source": first_match(
+        {TYPE_SCORE: "score_column > 0", MONTHLY_SCORE: "risk_score IS NOT NULL"}
+    ),
+    "new_enrollee": "new_enrollee",
+    "assignment_type": "assignment_type",
+    "hcc_version": "hcc_version",
+}
 
 
 def _text_after(name: str, token: str, length: int) -> str:
@@ -86,8 +102,8 @@ def assignment_packages(assignments: DataFrame) -> DataFrame:
     )
 
 
-def candidate_rows(assignments: DataFrame, directory: DataFrame) -> DataFrame:
-    """List rows of known people, with the sixteen score columns reduced to one score.
+def candidate_runs(assignments: DataFrame, directory: DataFrame) -> DataFrame:
+    """List rows of known people as month runs, the sixteen score columns reduced to one.
 
     Newer lists have a column per cohort, and ``score_column`` is the flag of the first that
     is filled. Older lists have a column per month.
@@ -111,24 +127,10 @@ def candidate_rows(assignments: DataFrame, directory: DataFrame) -> DataFrame:
         score_column=f"CASE {filled} END",
         risk_score=f"coalesce({', '.join(COHORT_SCORE_COLUMNS)}, {own_month_score})",
     )
-    return attach_person(spread(rows, "bene_mbi_id", "year_month"), directory, "inner")
+    return attach_person(pack(rows), directory, "inner")
 
 
-def contending_rows(candidates: DataFrame, lists: DataFrame) -> DataFrame:
-    """The candidates that could govern their month, whichever lists are still to come.
-
-    Rows that claim a month for the same package are assigned or unassigned together, so
-    only the first of them can ever win.
-    """
-    claims = derive(
-        attach(candidates, lists, LIST_FILE),
-        claim=f"if({_is_own_year('year_month')}, package_year, NULL)",
-    )
-    first = first_per_group(claims, (*PERSON_MONTH, "claim"), _NEWEST_ROW_FIRST)
-    return project(first, *candidates.columns)
-
-
-def governing_rows(candidates: DataFrame, lists: DataFrame) -> DataFrame:
+def governing_runs(candidates: DataFrame, lists: DataFrame) -> DataFrame:
     """The candidate that governs each ACO, person and month, given all the dated ``lists``.
 
     An assigned row comes first, then the newest list, then a direct match. The remaining
@@ -136,31 +138,13 @@ def governing_rows(candidates: DataFrame, lists: DataFrame) -> DataFrame:
     """
     judged = derive(
         attach(candidates, pin_lists(lists), LIST_FILE),
-        is_assigned=f"is_pinned AND {_is_own_year('year_month')}",
-    )
-    source = first_match({TYPE_SCORE: "score_column > 0", MONTHLY_SCORE: "risk_score IS NOT NULL"})
-    return project(
-        first_per_group(judged, PERSON_MONTH, [*descending("is_assigned"), *_NEWEST_ROW_FIRST]),
-        "aco_id",
-        "person_id",
-        "year_month",
-        "bene_mbi_id AS alr_bene_mbi_id",
-        f"{CROSSWALK_SOURCE} AS mbi_crosswalk_source",
-        "file_name AS alr_file_name",
-        "file_date AS alr_file_date",
-        "is_assigned",
-        "enroll_flag",
-        f"{cohort_of_flag('score_column')} AS score_column_type",
-        "risk_score",
-        f"{source} AS risk_score_source",
-        "new_enrollee",
-        "assignment_type",
-        "hcc_version",
-        "package_year",
-        "report_year",
+        is_assigned=f"is_pinned AND {_is_own_year('base_month')}",
+        is_direct=f"route = {DIRECT}",
     )
+    claims = claim_months(judged, ACO_PERSON, _GOVERNING_ROW_FIRST)
+    return project(claims, *ACO_PERSON, *RUN, "package_year", "report_year", **_GOVERNING_ROW)
 
 
 def best_assignment_rows(governing: DataFrame) -> DataFrame:
-    """Governing rows as they are reported, without their list's years."""
-    return governing.drop("package_year", "report_year")
+    """Governing runs as one row per ACO, person and month."""
+    return unpack(governing, "aco_id", "person_id", "year_month", *_GOVERNING_ROW)

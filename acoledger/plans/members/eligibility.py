@@ -4,10 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from acoledger.functions.parsing import month_index, to_month_index, to_number
+from acoledger.functions.parsing import to_number
 from acoledger.functions.text import one_of, translated
-from acoledger.operators.frames import aggregate, derive, project
+from acoledger.operators.frames import derive, project
 from acoledger.operators.intervals import attach_covering, timeline
+from acoledger.operators.month_runs import pack, unpack
 from acoledger.operators.ranking import ascending
 
 # Medicare status codes, original entitlement codes, and the dual status codes that the
@@ -36,20 +37,16 @@ def type_from_eligibility(spans: DataFrame) -> DataFrame:
     ).drop("basis")
 
 
-def attach_covering_span(months: DataFrame, spans: DataFrame, carry: Sequence[str]) -> DataFrame:
-    """Add ``covering``: the ``carry`` columns of the latest span that touches the row's month."""
-    start, end = _DATES
-    bounded = derive(
-        type_from_eligibility(spans), first_point=month_index(start), last_point=month_index(end)
-    )
-    segments = timeline(bounded, _COVERAGE, _DATES, ascending(*_CODES), carry)
-    return attach_covering(months, segments, _COVERAGE, to_month_index("year_month"))
+def attach_covering_span(runs: DataFrame, spans: DataFrame, carry: Sequence[str]) -> DataFrame:
+    """Add ``covering`` to month runs: the ``carry`` columns of the span that governs them."""
+    segments = timeline(type_from_eligibility(spans), _COVERAGE, _DATES, ascending(*_CODES), carry)
+    return attach_covering(runs, segments, _COVERAGE)
 
 
 def eligibility_cohorts(member_months: DataFrame, spans: DataFrame) -> DataFrame:
     """Each covered person, source and month, with its governing span and that span's cohort."""
     keys = (*_COVERAGE, "year_month")
-    months = attach_covering_span(
-        aggregate(member_months, keys), spans, (*_DATES, *_CODES, "enrollment_type")
+    runs = attach_covering_span(
+        pack(project(member_months, *keys)), spans, (*_DATES, *_CODES, "enrollment_type")
     )
-    return project(months.where("covering IS NOT NULL"), *keys, "covering.*")
+    return unpack(runs.where("covering IS NOT NULL"), *keys, "covering.*")

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 
 from acoledger.functions.cohorts import cohort_of_flag
 from acoledger.functions.text import first_match
-from acoledger.operators.frames import aggregate, project
-from acoledger.operators.joins import join_null_safe
-from acoledger.plans.keys import MEMBER_MONTH, PERSON_MONTH
+from acoledger.operators.frames import project
+from acoledger.operators.month_runs import RUN, attach_runs, overlay, pack, unpack
+from acoledger.operators.sizing import spread
+from acoledger.plans.keys import ACO_PERSON, MEMBER, MEMBER_MONTH
 from acoledger.plans.members.eligibility import attach_covering_span
 
 FLAG_SOURCE = "assignment_list_enroll_flag"
@@ -19,53 +20,47 @@ COHORT_SOURCES = {
     "eligibility_codes": "covering.enrollment_type",
 }
 
-RISK_COLUMNS = (
-    "is_assigned",
-    "enrollment_type",
-    "enrollment_type_source",
-    "risk_score",
-    "risk_score_source",
-)
-
 
 def _if_assigned(*columns: str, **expressions: str) -> dict[str, str]:
     values = {**{column: column for column in columns}, **expressions}
     return {name: f"if(is_assigned, {value}, NULL)" for name, value in values.items()}
 
 
+_RESOLVED = {
+    **_if_assigned("alr_bene_mbi_id", "mbi_crosswalk_source"),
+    "is_assigned": "coalesce(is_assigned, false)",
+    **_if_assigned(is_new_enrollee="CASE new_enrollee WHEN 1 THEN true WHEN 0 THEN false END"),
+    **_if_assigned("assignment_type"),
+    "enrollment_type": f"coalesce({', '.join(COHORT_SOURCES.values())})",
+    "enrollment_type_source": first_match(
+        {source: f"{cohort} IS NOT NULL" for source, cohort in COHORT_SOURCES.items()}
+    ),
+    **_if_assigned("risk_score", "risk_score_source", "hcc_version"),
+    **_if_assigned(alr_delivery_performance_year="package_year", alr_report_year="report_year"),
+    **_if_assigned("alr_file_name", "alr_file_date"),
+}
+
+
 def member_spine(member_months: DataFrame) -> DataFrame:
-    """The distinct ACOs, people, sources and months; a second plan adds no row."""
-    return aggregate(member_months, MEMBER_MONTH)
+    """The months of each ACO, person and source, as runs. A second plan adds nothing."""
+    return pack(project(member_months, *MEMBER_MONTH))
 
 
-def resolve_member_months(spine: DataFrame, governing: DataFrame, spans: DataFrame) -> DataFrame:
-    """Resolve every row of the spine; none is dropped, and nothing is defaulted.
+def resolve_member_runs(spine: DataFrame, governing: DataFrame, spans: DataFrame) -> DataFrame:
+    """Resolve every month of the spine; none is dropped, and nothing is defaulted.
 
-    The last column, ``is_listed``, says that some list covers the month, assigned or not.
+    ``is_listed`` says that some list covers the months, whether or not it assigns them.
     """
     covered = attach_covering_span(spine, spans, ["enrollment_type"])
-    return project(
-        covered.join(governing, list(PERSON_MONTH), "left"),
-        "aco_id",
-        "person_id",
-        "data_source",
-        "year_month",
-        **_if_assigned("alr_bene_mbi_id", "mbi_crosswalk_source"),
-        is_assigned="coalesce(is_assigned, false)",
-        **_if_assigned(is_new_enrollee="CASE new_enrollee WHEN 1 THEN true WHEN 0 THEN false END"),
-        **_if_assigned("assignment_type"),
-        enrollment_type=f"coalesce({', '.join(COHORT_SOURCES.values())})",
-        enrollment_type_source=first_match(
-            {source: f"{cohort} IS NOT NULL" for source, cohort in COHORT_SOURCES.items()}
-        ),
-        **_if_assigned("risk_score", "risk_score_source", "hcc_version"),
-        **_if_assigned(alr_delivery_performance_year="package_year", alr_report_year="report_year"),
-        **_if_assigned("alr_file_name", "alr_file_date"),
-        is_listed="is_assigned IS NOT NULL",
-    )
-
-
-def attach_member_risk(member_months: DataFrame, member_risk: DataFrame) -> DataFrame:
-    """Add the ``RISK_COLUMNS`` to paid member-months, of which several may share one."""
-    risk = project(member_risk, *MEMBER_MONTH, *RISK_COLUMNS)
-    return join_null_safe(member_months, risk.hint("merge"), MEMBER_MONTH)
+    listed = overlay(covered, governing, ACO_PERSON)
+    return project(listed, *MEMBER, *RUN, **_RESOLVED, is_listed="is_assigned IS NOT NULL")
+
+
+def member_month_risk(member_runs: DataFrame) -> DataFrame:
+    """Resolved runs as one row per ACO, person, source and month."""
+    return unpack(member_runs, "aco_id", "person_id", "data_source", "year_month", *_RESOLVED)
+
+
+def attach_member_risk(member_months: DataFrame, member_runs: DataFrame) -> DataFrame:
+    """Give each paid member-month the columns of its resolved run."""
+    return attach_runs(spread(member_months, "person_id"), member_runs, MEMBER)

@@ -21,7 +21,7 @@ def assignment_packages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_assignment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one list row that governs each ACO, person and month, with its risk score."""
-    return assignment.best_assignment_rows(Ledger.over(spark, data_dir).governing_rows)
+    return assignment.best_assignment_rows(Ledger.over(spark, data_dir).governing_runs)
 
 
 def eligibility_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,164 +1,156 @@
 """The printed figures that a projection starts from.
 
-Each function reduces some sheets of the staged cells to one row per workbook, or per
-workbook and cohort. Of several cells for one figure the greatest counts, so a workbook
-that was loaded twice changes nothing.
+A projection reads ten figures per cohort from five sheets of three workbooks. One scan of
+the cells reduces every workbook to a single row, and one join brings a pairing its three.
+Of several cells for one figure the greatest counts, so loading a workbook twice is harmless.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
-from acoledger.functions.cohorts import COHORTS, for_cohort
+from acoledger.functions.cohorts import COHORTS
 from acoledger.functions.parsing import to_double
-from acoledger.functions.text import literals, one_of
+from acoledger.functions.text import literals, one_of, translated
 from acoledger.operators.frames import aggregate, derive, project
-from acoledger.operators.ranking import over
+from acoledger.plans.projection.pairing import PATH_COLUMNS
 from acoledger.plans.workbooks import labels as sheets
 from acoledger.plans.workbooks.labels import AGREEMENT_YEARS, QUARTERS, Labels
 
-COHORT_INPUTS = (
-    "national_base_expenditure_per_capita",
-    "national_current_expenditure_per_capita",
-    "regional_base_expenditure_per_capita",
-    "regional_current_expenditure_per_capita",
-    "national_weight",
-    "regional_weight",
-    "accountable_care_prospective_trend",
-    "historical_benchmark_expenditure",
-    "person_years",
-    "total_person_years",
-)
-QUARTER_INPUTS = ("aco_expenditure_per_capita", "assigned_beneficiaries")
-
 _PER_CAPITA = "total_expenditures_per_capita"
-_IS_NATIONAL = f"metric = '{_PER_CAPITA}' AND startswith(heading, '{sheets.NATIONAL_COLUMN_PREFIX}')"
-_IN_COHORT = "enrollment_type = '{cohort}'"
-
-# Some reports print the national column under two headings. The 12-month one is read,
-# even if it is blank, and otherwise the lowest heading.
-_NATIONAL_ORDER = (
-    "struct(NOT contains(heading, '12-MONTH'), column_label, figure IS NULL, -figure)"
-)
-
-
-def _read(staged: DataFrame, labels: Labels, selection: str, **columns: str) -> DataFrame:
-    return project(
-        staged.where(selection),
+_HEAD_COUNT = "total_assigned_beneficiaries"
+_AGREEMENT_YEAR = translated("acpt_performance_year_label", AGREEMENT_YEARS)
+
+
+def _latest(metric: str) -> str:
+    return f"get(quarterly.cohorts[enrollment_type].{metric}, quarterly.latest_quarter - 1)"
+
+
+COHORT_INPUTS = {
+    "national_base_expenditure_per_capita": "annual.annual_national[enrollment_type]",
+    "national_current_expenditure_per_capita": "quarterly.quarterly_national[enrollment_type]",
+    "regional_base_expenditure_per_capita": "quarterly.cohorts[enrollment_type].regional_base",
+    "regional_current_expenditure_per_capita": _latest("regional_expenditure"),
+    "national_weight": _latest("national_weight"),
+    "regional_weight": _latest("regional_weight"),
+    "accountable_care_prospective_trend": (
+        f"get(benchmark.cohorts[enrollment_type].trend, {_AGREEMENT_YEAR} - 1)"
+    ),
+    "historical_benchmark_expenditure": "benchmark.cohorts[enrollment_type].historical",
+    "person_years": "quarterly.cohorts[enrollment_type].person_years",
+    "total_person_years": "quarterly.cohorts['total'].person_years",
+}
+QUARTER_INPUTS = {
+    "aco_expenditure_per_capita": "quarterly.cohorts['total'].spending",
+    "assigned_beneficiaries": "quarterly.head_count",
+}
+
+
+def _figure_cells(staged: DataFrame, labels: Labels) -> DataFrame:
+    """The cells that can hold a figure. Of the benchmark, these are its sheets' final lines."""
+    is_historical = f"{sheets.IS_HISTORICAL} AND section_code = 'L' AND column_label = 'Benchmark'"
+    is_trend = f"{sheets.IS_ACPT} AND section_code = 'F'"
+    read = (is_historical, is_trend, sheets.IS_ANNUAL, sheets.IS_QUARTERLY, sheets.IS_REGIONAL)
+    cells = project(
+        staged.where(" OR ".join(f"({selection})" for selection in read)),
         "file_path",
-        "column_label",
+        metric=(
+            f"CASE WHEN {sheets.IS_REGIONAL} THEN {sheets.REGIONAL_METRIC}"
+            f" WHEN {sheets.IS_HISTORICAL} THEN 'historical' WHEN {sheets.IS_ACPT} THEN 'trend'"
+            f" ELSE {sheets.EXPENDITURE_METRIC} END"
+        ),
+        is_annual=sheets.IS_ANNUAL,
         heading=sheets.HEADING,
         enrollment_type=sheets.listed_cohort(labels),
+        national_label=(
+            f"if(metric = '{_PER_CAPITA}' AND startswith(heading, '{sheets.NATIONAL_COLUMN_PREFIX}'),"
+            " column_label, NULL)"
+        ),
         figure=to_double("value_text"),
-        **columns,
     )
+    regional = sheets.REGIONAL_METRICS.values()
+    wanted = (*regional, _PER_CAPITA, "person_years", _HEAD_COUNT, "historical", "trend")
+    return cells.where(f"if(is_annual, national_label IS NOT NULL, {one_of('metric', wanted)})")
 
 
-def _greatest(*conditions: str) -> str:
-    return f"max(figure) FILTER (WHERE {' AND '.join(conditions)})"
+def _greatest(metric: str, heading: str | None = None) -> str:
+    in_column = f" AND heading = '{heading}'" if heading else ""
+    return f"max(figure) FILTER (WHERE metric = '{metric}'{in_column})"
 
 
-def _own(metric: str, *conditions: str) -> str:
-    return _greatest(f"metric = '{metric}'", f"heading = '{sheets.OWN_COLUMN}'", *conditions)
+def _across(metric: str, headings: Iterable[str]) -> str:
+    return f"array({', '.join(_greatest(metric, heading) for heading in headings)})"
 
 
-def _by_cohort(template: str) -> str:
-    return f"array({', '.join(for_cohort(template, cohort) for cohort in COHORTS)})"
+def _national(in_sheet: str) -> str:
+    """A map from cohort to national spending per capita.
 
-
-def quarterly_figures(staged: DataFrame, labels: Labels) -> DataFrame:
-    """Per quarterly report: the ACO's totals, and arrays of figures in cohort order."""
-    cells = _read(staged, labels, sheets.IS_QUARTERLY, metric=sheets.EXPENDITURE_METRIC)
-    wanted = (_PER_CAPITA, "person_years", "total_assigned_beneficiaries")
-    is_total = for_cohort(_IN_COHORT, "total")
-    return aggregate(
-        cells.where(one_of("metric", wanted)),
-        ["file_path AS quarterly_file_path"],
-        assigned_beneficiaries=_own("total_assigned_beneficiaries"),
-        aco_expenditure_per_capita=_own(_PER_CAPITA, is_total),
-        total_person_years=_own("person_years", is_total),
-        cohort_person_years=_by_cohort(_own("person_years", _IN_COHORT)),
-        cohort_national=_by_cohort(
-            f"min_by(figure, {_NATIONAL_ORDER}) FILTER (WHERE {_IN_COHORT} AND {_IS_NATIONAL})"
-        ),
-    )
-
-
-def annual_figures(staged: DataFrame, labels: Labels) -> DataFrame:
-    """Per annual workbook and cohort: national spending per capita."""
-    cells = _read(staged, labels, sheets.IS_ANNUAL, metric=sheets.EXPENDITURE_METRIC)
-    return aggregate(
-        cells.where(_IS_NATIONAL),
-        ["file_path AS annual_file_path", "enrollment_type"],
-        national_base_expenditure_per_capita=f"min_by(figure, {_NATIONAL_ORDER})",
+    Some reports print the column under two headings. The 12-month one is read, even if it
+    is blank, and otherwise the lowest heading.
+    """
+    entries = (
+        f"'{cohort}', min_by(national, preference) "
+        f"FILTER (WHERE {in_sheet} AND enrollment_type = '{cohort}')"
+        for cohort in COHORTS
     )
-
-
-def regional_figures(staged: DataFrame, labels: Labels) -> DataFrame:
-    """Per quarterly report and cohort: regional spending then and now, and the blend's weights."""
-    cells = _read(staged, labels, sheets.IS_REGIONAL, metric=sheets.REGIONAL_METRIC)
-    is_spending = "metric = 'regional_expenditure'"
-
-    def by_quarter(metric: str) -> str:
-        quarters = (_greatest(f"metric = '{metric}'", f"heading = '{q}'") for q in QUARTERS)
-        return f"array({', '.join(quarters)})"
-
-    cohorts = aggregate(
-        cells,
-        ["file_path AS quarterly_file_path", "enrollment_type"],
-        base=_greatest(is_spending, f"heading = '{sheets.BASE_YEAR_COLUMN}'"),
+    return f"map({', '.join(entries)})"
+
+
+def workbook_figures(staged: DataFrame, labels: Labels) -> DataFrame:
+    """One row per ``file_path``, with all of its figures in a struct ``workbook`` of fixed size."""
+    of_cohort = {
+        "historical": _greatest("historical"),
+        "trend": _across("trend", AGREEMENT_YEARS),
+        "spending": _greatest(_PER_CAPITA, sheets.OWN_COLUMN),
+        "person_years": _greatest("person_years", sheets.OWN_COLUMN),
+        "regional_base": _greatest("regional_expenditure", sheets.BASE_YEAR_COLUMN),
+        **{metric: _across(metric, QUARTERS) for metric in sheets.REGIONAL_METRICS.values()},
+    }
+    lines = aggregate(
+        _figure_cells(staged, labels),
+        ["file_path", "enrollment_type", "is_annual", "national_label"],
+        line=f"struct({', '.join(f'{value} AS {name}' for name, value in of_cohort.items())})",
+        national="max(figure)",
+        preference="concat(if(contains(upper(national_label), '12-MONTH'), '0', '1'), national_label)",
+        heads=_greatest(_HEAD_COUNT, sheets.OWN_COLUMN),
         reported=(
-            f"max(array_position(array({literals(QUARTERS)}), heading)) "
-            f"FILTER (WHERE {is_spending} AND figure IS NOT NULL)"
+            f"max({translated('heading', QUARTERS)}) "
+            "FILTER (WHERE metric = 'regional_expenditure' AND figure IS NOT NULL)"
         ),
-        **{metric: by_quarter(metric) for metric in sheets.REGIONAL_METRICS.values()},
-    )
-    latest = f"CAST({over('max(reported)', ['quarterly_file_path'])} - 1 AS INT)"
-    return project(
-        derive(cohorts, latest=latest),
-        "quarterly_file_path",
-        "enrollment_type",
-        regional_base_expenditure_per_capita="base",
-        regional_current_expenditure_per_capita="get(regional_expenditure, latest)",
-        national_weight="get(national_weight, latest)",
-        regional_weight="get(regional_weight, latest)",
     )
-
-
-def benchmark_figures(staged: DataFrame, labels: Labels) -> DataFrame:
-    """Per benchmark workbook and cohort: the historical benchmark and each year's trend.
-
-    They are the final lines of their sheets: section L of Table 1 and section F of Table 6.
-    """
-    is_historical = f"{sheets.IS_HISTORICAL} AND section_code = 'L' AND column_label = 'Benchmark'"
-    is_trend = f"{sheets.IS_ACPT} AND section_code = 'F'"
-    cells = _read(staged, labels, f"({is_historical}) OR ({is_trend})", is_trend=sheets.IS_ACPT)
-    trends = (f"'{year}', " + _greatest("is_trend", f"heading = '{year}'") for year in AGREEMENT_YEARS)
+    cohorts = "collect_list(if(national_label IS NULL, struct(enrollment_type, line), NULL))"
     return aggregate(
-        cells,
-        ["file_path AS benchmark_file_path", "enrollment_type"],
-        historical_benchmark_expenditure=_greatest("NOT is_trend"),
-        trends=f"map({', '.join(trends)})",
+        lines,
+        ["file_path"],
+        workbook=(
+            f"struct(map_from_entries({cohorts}) AS cohorts,"
+            f" {_national('is_annual')} AS annual_national,"
+            f" {_national('NOT is_annual')} AS quarterly_national,"
+            " max(heads) AS head_count, max(reported) AS latest_quarter)"
+        ),
     )
 
 
-def attach_quarter_inputs(quarters: DataFrame, staged: DataFrame, labels: Labels) -> DataFrame:
-    """Add the ``QUARTER_INPUTS`` to rows that name a quarterly report."""
-    return quarters.join(quarterly_figures(staged, labels), "quarterly_file_path", "left")
+def attach_head_counts(quarters: DataFrame, quarterly_cells: DataFrame) -> DataFrame:
+    """Add ``assigned_beneficiaries`` alone to rows that name a quarterly report."""
+    counts = aggregate(
+        quarterly_cells.where(f"metric = '{_HEAD_COUNT}' AND column_variant = 'aco_specific'"),
+        ["file_path AS quarterly_file_path"],
+        assigned_beneficiaries=f"max({to_double('value_text')})",
+    )
+    return quarters.join(counts, "quarterly_file_path", "left")
 
 
-def attach_benchmark_inputs(pairings: DataFrame, staged: DataFrame, labels: Labels) -> DataFrame:
+def attach_benchmark_inputs(pairings: DataFrame, figures: DataFrame) -> DataFrame:
     """Four rows per pairing with the ``COHORT_INPUTS``, read only from the files that it names."""
-    rows = project(
-        attach_quarter_inputs(pairings, staged, labels),
-        "*",
-        f"posexplode(array({literals(COHORTS)})) AS (cohort_number, enrollment_type)",
-    )
-    for figures in (regional_figures, benchmark_figures, annual_figures):
-        per_cohort = figures(staged, labels)
-        rows = rows.join(per_cohort, per_cohort.columns[:2], "left")
-    return project(
-        rows,
-        "* EXCEPT (cohort_number, cohort_national, cohort_person_years, trends)",
-        national_current_expenditure_per_capita="cohort_national[cohort_number]",
-        person_years="cohort_person_years[cohort_number]",
-        accountable_care_prospective_trend="trends[acpt_performance_year_label]",
+    kept = [column for column in pairings.columns if column not in PATH_COLUMNS]
+    paths = f"posexplode(array({', '.join(PATH_COLUMNS)})) AS (role, file_path)"
+    workbooks = {
+        path.removesuffix("_file_path"): f"first(workbook) FILTER (WHERE role = {role})"
+        for role, path in enumerate(PATH_COLUMNS)
+    }
+    named = project(pairings, *kept, paths).join(figures, "file_path", "left")
+    by_cohort = derive(
+        aggregate(named, kept, **workbooks), enrollment_type=f"explode(array({literals(COHORTS)}))"
     )
+    return project(by_cohort, *kept, "enrollment_type", **COHORT_INPUTS, **QUARTER_INPUTS)

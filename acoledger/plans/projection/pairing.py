@@ -33,16 +33,36 @@ PROVENANCE_COLUMNS = (
 )
 PATH_COLUMNS = ("benchmark_file_path", "quarterly_file_path", "annual_file_path")
 
+# The sheets that make a workbook a quarterly report, a benchmark or an annual report.
+_KINDS = {
+    "quarterly": f"{IS_QUARTERLY} AND period IS NOT NULL",
+    "benchmark": IS_HISTORICAL,
+    "annual": IS_ANNUAL,
+}
+
+
+def _is(kind: str) -> str:
+    return f"getbit(kinds, {list(_KINDS).index(kind)}) = 1"
+
 
 def workbook_register(raw_cells: DataFrame) -> DataFrame:
-    """One row per sheet of each delivered workbook, typed once rather than for every cell."""
-    sheets = aggregate(raw_cells, ("sheet", *QUARTER, "benchmark_year", *DELIVERY))
-    return type_columns(sheets, WORKBOOK_DELIVERY_TYPES)
+    """One row per workbook that a pairing can name, typed once rather than for every cell.
+
+    Its kinds are bits of one measure. Filters on them stay above the aggregation, so the
+    quarters and the deliveries share a single scan of the cells.
+    """
+    bits = " ".join(f"WHEN {test} THEN {1 << at}" for at, test in enumerate(_KINDS.values()))
+    workbooks = aggregate(
+        raw_cells.where(" OR ".join(f"({test})" for test in _KINDS.values())),
+        (*QUARTER, "benchmark_year", *DELIVERY),
+        kinds=f"bit_or(CASE {bits} END)",
+    )
+    return type_columns(workbooks, WORKBOOK_DELIVERY_TYPES)
 
 
 def latest_quarters(register: DataFrame, agreements: DataFrame) -> DataFrame:
     """Each quarter's newest report, with the terms of the ACO's agreement or their defaults."""
-    reports = register.where(f"{IS_QUARTERLY} AND period IS NOT NULL")
+    reports = register.where(_is("quarterly")).repartition(*ACO_YEAR)
     newest = first_per_group(reports, QUARTER, descending(*DELIVERY))
     return project(
         newest.join(derive(agreements, has_agreement="true"), list(ACO_YEAR), "left"),
@@ -67,12 +87,12 @@ def benchmark_deliveries(register: DataFrame) -> DataFrame:
     ``benchmark_recency`` numbers the deliveries of an ACO and year from the newest.
     """
     deliveries = aggregate(
-        register.where(f"({IS_HISTORICAL}) OR ({IS_ANNUAL})").repartition(*ACO_YEAR),
+        register.where(f"{_is('benchmark')} OR {_is('annual')}").repartition(*ACO_YEAR),
         (*ACO_YEAR, "submission_id"),
-        benchmark=f"max(struct(file_date, file_path)) FILTER (WHERE {IS_HISTORICAL})",
+        benchmark=f"max(struct(file_date, file_path)) FILTER (WHERE {_is('benchmark')})",
         annual=(
             "max(struct(benchmark_year, file_date, file_path)) "
-            f"FILTER (WHERE {IS_ANNUAL} AND benchmark_year IS NOT NULL)"
+            f"FILTER (WHERE {_is('annual')} AND benchmark_year IS NOT NULL)"
         ),
     )
     newest_first = descending("benchmark.file_date", "submission_id")

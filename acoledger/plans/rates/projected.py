@@ -8,7 +8,6 @@ from acoledger.functions.parsing import to_year
 from acoledger.operators.frames import derive, project
 from acoledger.operators.joins import attach
 from acoledger.plans.keys import ACO_YEAR
-from acoledger.plans.members.months import RISK_COLUMNS
 
 # Each variance and the rate that it is measured from.
 VARIANCES = {
@@ -27,7 +26,11 @@ RATE_COLUMNS = (
     "patient_source_key",
     "year_month",
     "performance_year",
-    *RISK_COLUMNS,
+    "is_assigned",
+    "enrollment_type",
+    "enrollment_type_source",
+    "risk_score",
+    "risk_score_source",
     "by3_enrollment_type_risk_score",
     "risk_ratio",
     "flat_benchmark_pmpm",
@@ -74,7 +77,7 @@ def member_rates(paid_months: DataFrame, cards: DataFrame) -> DataFrame:
     The benchmark leaves drugs out, so variances start from medical and not total spending.
     A month without a projection, cohort or score keeps its row and lacks only those rates.
     """
-    rated = derive(
+    return derive(
         attach(paid_months, cards, ACO_YEAR),
         has_benchmark="benchmark_period IS NOT NULL",
         by3_enrollment_type_risk_score=at_cohort("by3_risk_score_{cohort}"),
@@ -84,4 +87,3 @@ def member_rates(paid_months: DataFrame, cards: DataFrame) -> DataFrame:
         risk_adjusted_benchmark_pmpm_capped="risk_adjusted_benchmark_pmpm * cap_factor",
         **{name: f"{as_double('medical_paid')} - {rate}" for name, rate in VARIANCES.items()},
     )
-    return project(rated, *RATE_COLUMNS)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from acoledger.plans.keys import PERSON_MONTH
+from acoledger.plans.keys import ACO_YEAR
 from acoledger.plans.ledger import DEFAULT_RISK_SCORE_CAP, Ledger
 
 
@@ -20,5 +20,4 @@ def member_month_settlement(
     spark: SparkSession, data_dir: str, cap: float = DEFAULT_RISK_SCORE_CAP
 ) -> DataFrame:
     """The settled view alone: cohort, score, risk ratios and monthly rates."""
-    months = Ledger.over(spark, data_dir, cap).member_settlement
-    return months.drop(*PERSON_MONTH, "performance_year")
+    return Ledger.over(spark, data_dir, cap).member_settlement.drop(*ACO_YEAR)

@@ -1,30 +1,42 @@
 """The settlement's view of each member-month. It never changes the projected view."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from acoledger.functions.arithmetic import monthly, ratio
 from acoledger.functions.cohorts import at_cohort, per_cohort
 from acoledger.operators.frames import project
-from acoledger.operators.joins import attach, join_null_safe
-from acoledger.operators.ranking import ascending, descending, first_per_group
-from acoledger.plans.keys import ACO_YEAR, PERSON_MONTH
+from acoledger.operators.joins import attach
+from acoledger.operators.month_runs import RUN, attach_runs, claim_months, overlay, pack
+from acoledger.operators.ranking import ascending, descending
+from acoledger.operators.sizing import spread
+from acoledger.plans.keys import ACO_PERSON, ACO_YEAR
 from acoledger.plans.members.identity import DIRECT, ROUTE_NAMES
+from acoledger.plans.members.months import attach_member_risk
+from acoledger.plans.rates.projected import RATE_COLUMNS, member_rates
 from acoledger.plans.settlement.population import COHORT_YEAR
 
 _SETTLED_ROW_FIRST = [
-    *descending(f"mbi_crosswalk_source = '{ROUTE_NAMES[DIRECT]}'"),
+    *descending("is_direct"),
     *ascending("bene_mbi_id"),
     *descending("enroll_flag", "risk_score"),
 ]
 
 
-def best_settlement_months(settled_months: DataFrame, risk_ratios: DataFrame) -> DataFrame:
-    """One settled row per ACO, known person and month, with its own and its cohort's ratio."""
+def settled_runs(settled_months: DataFrame, risk_ratios: DataFrame) -> DataFrame:
+    """Each known person's settled months as runs, with their own and their cohort's ratio."""
+    known = project(
+        settled_months.where("person_id IS NOT NULL AND performance_year IS NOT NULL"),
+        *COHORT_YEAR,
+        *("person_id", "year_month", "bene_mbi_id", "enroll_flag", "risk_score"),
+        is_direct=f"mbi_crosswalk_source = '{ROUTE_NAMES[DIRECT]}'",
+    )
     cohorts = project(risk_ratios, *COHORT_YEAR, "by3_cms_hcc_risk_score", "final_risk_ratio")
-    known = attach(settled_months.where("person_id IS NOT NULL"), cohorts, COHORT_YEAR)
     return project(
-        first_per_group(known, PERSON_MONTH, _SETTLED_ROW_FIRST),
-        *PERSON_MONTH,
+        claim_months(attach(pack(known), cohorts, COHORT_YEAR), ACO_PERSON, _SETTLED_ROW_FIRST),
+        *ACO_PERSON,
+        *RUN,
         settlement_enrollment_type="enrollment_type",
         settlement_risk_score="risk_score",
         settlement_risk_ratio=ratio("risk_score", "by3_cms_hcc_risk_score"),
@@ -44,17 +56,11 @@ def settled_rate_cards(settled: DataFrame, current_projections: DataFrame) -> Da
     )
 
 
-def attach_member_settlement(
-    months: DataFrame, best_months: DataFrame, cards: DataFrame
-) -> DataFrame:
-    """Add ``is_settled`` and the settled cohort, score, ratios and rates to member-months.
-
-    The cohort rate is read at the settled cohort, which may differ from the in-year one.
-    """
-    with_person = join_null_safe(months, best_months.hint("merge"), PERSON_MONTH)
+def _with_settled_view(months: DataFrame, cards: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The cohort rate is read at the settled cohort, which may differ from the in-year one."""
     return project(
-        attach(with_person, cards, ACO_YEAR),
-        *months.columns,
+        attach(months, cards, ACO_YEAR),
+        *keep,
         "has_settlement IS NOT NULL AS is_settled",
         "settlement_submission_id",
         "settlement_enrollment_type",
@@ -66,3 +72,24 @@ def attach_member_settlement(
             "settled_rate_{cohort}", "settlement_enrollment_type"
         ),
     )
+
+
+def member_settlement(member_months: DataFrame, runs: DataFrame, cards: DataFrame) -> DataFrame:
+    """Each paid member-month's id, ACO and year with its settled cohort, score and rates."""
+    months = attach_runs(spread(member_months, "person_id"), runs, ACO_PERSON)
+    return _with_settled_view(months, cards, ("member_month_id", *ACO_YEAR))
+
+
+def member_month_benchmark(
+    member_months: DataFrame,
+    member_runs: DataFrame,
+    rate_cards: DataFrame,
+    settled_runs: DataFrame,
+    settled_cards: DataFrame,
+) -> DataFrame:
+    """The projected and the settled view side by side.
+
+    The two sets of runs are combined first, so the paid months take part in one large join.
+    """
+    months = attach_member_risk(member_months, overlay(member_runs, settled_runs, ACO_PERSON))
+    return _with_settled_view(member_rates(months, rate_cards), settled_cards, RATE_COLUMNS)

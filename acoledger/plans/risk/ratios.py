@@ -7,6 +7,7 @@ from acoledger.functions.cohorts import COHORTS, cohort_value, per_cohort, sum_o
 from acoledger.functions.parsing import to_year
 from acoledger.functions.text import first_match, normalized
 from acoledger.operators.frames import aggregate, derive, unfold
+from acoledger.operators.month_runs import MONTH_COUNT
 from acoledger.plans.keys import ACO_YEAR, QUARTER
 from acoledger.plans.members.assignment import MONTHLY_SCORE, TYPE_SCORE
 
@@ -57,22 +58,23 @@ def baseline_risk_scores(grid: DataFrame, calendar_years: DataFrame) -> DataFram
     return baselines.join(calendar_years, list(SUBMISSION), "left")
 
 
-def member_scores(member_risk: DataFrame) -> DataFrame:
+def member_scores(member_runs: DataFrame) -> DataFrame:
     """Count and mean score of assigned months per cohort, as one row per ACO and year."""
-    scored = member_risk.where(
+    scored = member_runs.where(
         "is_assigned AND risk_score IS NOT NULL AND enrollment_type IS NOT NULL"
     )
     in_cohort = "FILTER (WHERE enrollment_type = '{cohort}')"
+    months = f"sum({MONTH_COUNT}) {in_cohort}"
     years = aggregate(
         scored,
-        ["aco_id", "left(year_month, 4) AS calendar_year"],
+        ["aco_id", "left(base_month, 4) AS calendar_year"],
         py_risk_score_basis=first_match(
             {name: f"bool_and(risk_score_source = '{s}')" for name, s in SCORE_BASES.items()},
             MIXED_BASIS,
         ),
         **per_cohort(
-            assigned_scored_member_months=f"nullif(count(*) {in_cohort}, 0)",
-            py_mean_risk_score=f"avg(risk_score) {in_cohort}",
+            assigned_scored_member_months=months,
+            py_mean_risk_score=f"sum(risk_score * {MONTH_COUNT}) {in_cohort} / {months}",
         ),
     )
     return derive(years, performance_year=to_year("calendar_year")).drop("calendar_year")

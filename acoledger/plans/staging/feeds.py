@@ -47,15 +47,15 @@ class Staging:
 
 
 _DATED = {"file_date": Typed(ISO_DATE)}
-_DELIVERED = {**_DATED, "performance_year": Typed("year")}
-WORKBOOK_DELIVERY_TYPES = {**_DELIVERED, "benchmark_year": Typed("year")}
+DELIVERY_TYPES = {**_DATED, "performance_year": Typed("year")}
+WORKBOOK_DELIVERY_TYPES = {**DELIVERY_TYPES, "benchmark_year": Typed("year")}
 
 stage_workbook_cells = Staging(
     {**WORKBOOK_DELIVERY_TYPES, "value_numeric": Typed("number", "value_text")},
     sheets=WORKBOOK_SHEETS,
 )
 stage_settlement_cells = Staging(
-    {**_DELIVERED, "value_numeric": Typed("grouped_number", "value_text")},
+    {**DELIVERY_TYPES, "value_numeric": Typed("grouped_number", "value_text")},
     sheets=tuple(SETTLEMENT_SHEETS),
     table_codes=SETTLEMENT_SHEETS,
 )

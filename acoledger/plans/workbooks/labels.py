@@ -119,10 +119,15 @@ def trend_cells(staged: DataFrame, labels: Labels) -> DataFrame:
     return derive(sheet, enrollment_type=_cohort_or_total(labels), by_label="column_label")
 
 
-def national_risk_cells(staged: DataFrame, labels: Labels) -> DataFrame:
-    """Benchmark Table 4: the national mean risk scores."""
-    sheet = staged.where("sheet = 'bnmrk_table_4'")
-    return derive(sheet, enrollment_type=listed_cohort(labels), by_label="column_label")
+def risk_cells(staged: DataFrame, labels: Labels) -> DataFrame:
+    """The ACO's risk scores and their ratios to BY3 (Table 1, C and D), and Table 4's means."""
+    is_own = f"{IS_HISTORICAL} AND section_code IN ('C', 'D')"
+    return derive(
+        staged.where(f"({is_own}) OR sheet = 'bnmrk_table_4'"),
+        is_own=IS_HISTORICAL,
+        enrollment_type=f"if({IS_HISTORICAL}, {_cohort_or_total(labels)}, {listed_cohort(labels)})",
+        by_label="column_label",
+    )
 
 
 def acpt_cells(staged: DataFrame, labels: Labels) -> DataFrame:

@@ -2,24 +2,27 @@
 
 from pyspark.sql import DataFrame
 
+from acoledger.operators.casting import type_columns
 from acoledger.operators.frames import aggregate, derive
 from acoledger.plans.keys import ACO_YEAR, DELIVERY
+from acoledger.plans.staging.feeds import DELIVERY_TYPES
 from acoledger.plans.workbooks.labels import IS_IN_SETTLEMENT_BUNDLE
 
 SERIES = (*ACO_YEAR, "sheet", "series_period")
 
 
-def series_cells(staged: DataFrame) -> DataFrame:
-    """Staged cells with their series. A benchmark's period is only its stamp, so it has none."""
+def series_cells(cells: DataFrame) -> DataFrame:
+    """Cells with their series. A benchmark's period is only its stamp, so it has none."""
     return derive(
-        staged.where(f"NOT {IS_IN_SETTLEMENT_BUNDLE}"),
+        cells.where(f"NOT {IS_IN_SETTLEMENT_BUNDLE}"),
         series_period="if(startswith(sheet, 'bnmrk'), NULL, period)",
     )
 
 
-def series_workbooks(staged: DataFrame) -> DataFrame:
-    """The distinct workbooks of each series."""
-    return aggregate(series_cells(staged), (*SERIES, *DELIVERY))
+def series_workbooks(raw_cells: DataFrame) -> DataFrame:
+    """The workbooks of each series, typed once rather than for every cell."""
+    sheets = aggregate(series_cells(raw_cells), (*SERIES, *DELIVERY))
+    return type_columns(sheets, DELIVERY_TYPES)
 
 
 def latest_deliveries(workbooks: DataFrame) -> DataFrame:

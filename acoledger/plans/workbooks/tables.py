@@ -13,9 +13,6 @@ from acoledger.operators.ranking import descending, list_versions, over, rank_ve
 from acoledger.plans.keys import ACO_YEAR, DELIVERY, QUARTER
 from acoledger.plans.workbooks.labels import BENCHMARK_YEARS, COHORT_COLUMNS, Labels, cohort_display
 
-# Table 1 prints the ACO's risk scores in section C and their ratios to BY3 in section D.
-IS_RISK_SECTION = "section_code IN ('C', 'D')"
-
 # Over a regional sheet's cells: the last quarter for which it reports an expenditure.
 _LATEST_REPORTED_QUARTER = (
     "max(quarter_num) FILTER (WHERE metric = 'regional_expenditure' AND value_numeric IS NOT NULL)"
@@ -96,27 +93,24 @@ def expenditures_regional(cells: DataFrame, labels: Labels) -> DataFrame:
     )
 
 
-def risk_score_grid(historical: DataFrame, national: DataFrame) -> DataFrame:
+def risk_score_grid(risk_cells: DataFrame) -> DataFrame:
     """The ACO's and the national risk scores per workbook, cohort and benchmark year.
 
-    The two sheets are stacked and grouped rather than joined, so a position that only one
-    of them fills keeps its row.
+    The cells of both sheets are grouped rather than joined, so a position that only one of
+    them fills keeps its row.
     """
-    position = (*ACO_YEAR, *DELIVERY, "enrollment_type", "by_label")
-    shared = (*position, "directory_name", "file_name")
-    own_side = project(
-        historical.where(f"{IS_RISK_SECTION} AND {one_of('by_label', BENCHMARK_YEARS)}"),
-        *shared,
-        aco_row_label="row_label",
-        aco_risk_score="if(section_code = 'C', value_numeric, NULL)",
-        risk_ratio_to_by3="if(section_code = 'D', value_numeric, NULL)",
-    )
-    national_side = project(
-        national, *shared, national_row_label="row_label", national_mean_risk_score="value_numeric"
+    own, national = "FILTER (WHERE is_own)", "FILTER (WHERE NOT is_own)"
+    return aggregate(
+        risk_cells.where(f"NOT is_own OR {one_of('by_label', BENCHMARK_YEARS)}"),
+        (*ACO_YEAR, *DELIVERY, "enrollment_type", "by_label"),
+        directory_name="max(directory_name)",
+        file_name="max(file_name)",
+        aco_row_label=f"max(row_label) {own}",
+        aco_risk_score=f"max(if(section_code = 'C', value_numeric, NULL)) {own}",
+        risk_ratio_to_by3=f"max(if(section_code = 'D', value_numeric, NULL)) {own}",
+        national_row_label=f"max(row_label) {national}",
+        national_mean_risk_score=f"max(value_numeric) {national}",
     )
-    both = stack([own_side, national_side])
-    greatest = {column: f"max({column})" for column in both.columns if column not in position}
-    return aggregate(both, position, **greatest)
 
 
 def benchmark_risk_scores(grid: DataFrame, labels: Labels) -> DataFrame:

@@ -11,40 +11,39 @@ from acoledger.sources.scratch import materialize
 from acoledger.streaming.landing import BatchLog, Landing
 
 _ACO_CALENDAR_YEAR = ("aco_id", "calendar_year")
-_YEAR_OF_MONTH = "left(year_month, 4)"
+_YEAR_OF_RUN = "left(base_month, 4)"
 
 
 def upsert_assignments(landing: Landing, directory: DataFrame, table: MergedTable) -> StreamingQuery:
     """Keep the governing list row of every ACO, person and month in ``table``.
 
     A late list from an earlier package takes a whole year over, even for people it does not
-    name, and a row that had lost may then govern. So the rows that could still win are
-    logged, and after each batch the ACO-years that it listed or reported are decided again.
+    name, and a row that had lost may then govern. So the candidates are logged, packed
+    into month runs, and the ACO-years that a batch listed or reported are decided again.
     ``directory`` maps ids to people and is fixed for the life of the table.
     """
     directory = materialize(directory, "directory")
     list_log = BatchLog(landing, "lists", table)
-    row_log = BatchLog(landing, "contenders", table)
+    run_log = BatchLog(landing, "candidates", table)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         new_lists = list_log.record(batch_id, assignment.dated_lists(batch))
-        candidates = assignment.candidate_rows(batch, directory)
-        new_rows = row_log.record(batch_id, assignment.contending_rows(candidates, new_lists))
+        new_runs = run_log.record(batch_id, assignment.candidate_runs(batch, directory))
         reported = project(new_lists, "aco_id", calendar_year=assignment.REPORT_YEAR_DIGITS)
-        listed = project(new_rows, "aco_id", calendar_year=_YEAR_OF_MONTH)
+        listed = project(new_runs, "aco_id", calendar_year=_YEAR_OF_RUN)
         touched = aggregate(stack([reported, listed]), _ACO_CALENDAR_YEAR)
         if buckets := table.touched_buckets(touched):
-            history = derive(row_log.history(buckets), calendar_year=_YEAR_OF_MONTH)
+            history = derive(run_log.history(buckets), calendar_year=_YEAR_OF_RUN)
             contenders = attach(history, touched, _ACO_CALENDAR_YEAR, "left_semi")
             rows = _decide(contenders, list_log.history(buckets).distinct())
-            table.merge(rows, touched, calendar_year=_YEAR_OF_MONTH)
+            table.merge(rows, touched, calendar_year="left(year_month, 4)")
 
     nothing = landing.empty_batch("assignment_months")
     table.create_if_absent(
-        _decide(assignment.candidate_rows(nothing, directory), assignment.dated_lists(nothing))
+        _decide(assignment.candidate_runs(nothing, directory), assignment.dated_lists(nothing))
     )
     return landing.start(landing.read("assignment_months").writeStream.foreachBatch(upsert))
 
 
 def _decide(candidates: DataFrame, lists: DataFrame) -> DataFrame:
-    return assignment.best_assignment_rows(assignment.governing_rows(candidates, lists))
+    return assignment.best_assignment_rows(assignment.governing_runs(candidates, lists))

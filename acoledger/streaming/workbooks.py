@@ -26,14 +26,12 @@ def track_latest_deliveries(landing: Landing, register: MergedTable) -> Streamin
     """Keep one row per sheet series in ``register``: its newest workbook, and how many it has."""
     log = BatchLog(landing, "workbooks", register)
 
-    def workbooks_in(batch: DataFrame) -> DataFrame:
-        return series_workbooks(stage_workbook_cells(batch))
-
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        touched = aggregate(log.record(batch_id, workbooks_in(batch)), SERIES)
+        touched = aggregate(log.record(batch_id, series_workbooks(batch)), SERIES)
         if buckets := register.touched_buckets(touched):
             known = join_null_safe(log.history(buckets), touched, SERIES, "left_semi")
             register.merge(latest_deliveries(known), touched)
 
-    register.create_if_absent(latest_deliveries(workbooks_in(landing.empty_batch("workbook_cells"))))
+    no_workbooks = series_workbooks(landing.empty_batch("workbook_cells"))
+    register.create_if_absent(latest_deliveries(no_workbooks))
     return landing.start(landing.read("workbook_cells").writeStream.foreachBatch(upsert))
