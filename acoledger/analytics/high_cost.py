@@ -1,21 +1,21 @@
 """Predicting which members will be high-cost next year."""
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 
 from acoledger.functions.arithmetic import as_double, ratio
 from acoledger.functions.cohorts import COHORTS
+from acoledger.functions.text import literal
 from acoledger.operators.frames import aggregate, derive, project, stack
 from acoledger.operators.ranking import over
+from acoledger.plans.keys import ACO_PERSON
 from acoledger.sources.tables import constant_table
 
 # A member is high-cost in a year when their mean monthly medical spending is above this.
 HIGH_COST_PMPM = 2500
 
-_MEMBER = ("person_id", "aco_id")
 _RIDGE_PENALTY = 0.003
 
 _YEAR_FEATURES = {
@@ -36,13 +36,13 @@ def member_years(paid_months: DataFrame) -> DataFrame:
     """
     years = aggregate(
         paid_months.where("performance_year IS NOT NULL"),
-        (*_MEMBER, "performance_year"),
+        (*ACO_PERSON, "performance_year"),
         was_high_cost=f"sum(medical_paid) > {HIGH_COST_PMPM} * count(medical_paid)",
         **_YEAR_FEATURES,
     )
 
     def in_order(function: str) -> str:
-        return over(function, _MEMBER, ["performance_year"])
+        return over(function, ACO_PERSON, ["performance_year"])
 
     follows = f"{in_order('lead(performance_year)')} = performance_year + 1"
     return derive(
@@ -66,11 +66,16 @@ def fit(years: DataFrame) -> PipelineModel:
         ", ".join(f"{column} DOUBLE" for column in observed.columns),
     )
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    regression = LogisticRegression(weightCol="weight", regParam=_RIDGE_PENALTY, tol=1e-4)
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="weight", regParam=_RIDGE_PENALTY, tol=1e-3
+    )
     return PipelineModel([assembler, regression.fit(assembler.transform(stack([observed, prior])))])
 
 
 def score(model: PipelineModel, years: DataFrame) -> DataFrame:
     """Each member-year's ``probability`` of being high-cost next year, beside what happened."""
-    probability = vector_to_array("probability")[1].alias("probability")
-    return model.transform(years).select("aco_id", "person_id", probability, "is_high_cost")
+    assembler, regression = model.stages
+    weights = zip(assembler.getInputCols(), regression.coefficients, strict=True)
+    terms = " + ".join(f"{literal(float(weight))} * {feature}" for feature, weight in weights)
+    probability = f"1 / (1 + exp(-({literal(float(regression.intercept))} + {terms})))"
+    return project(years, "aco_id", "person_id", f"{probability} AS probability", "is_high_cost")

@@ -1,6 +1,5 @@
 """Each report and model as a job on a folder of raw tables."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from acoledger.analytics import high_cost, identifiers, membership, outlook, revisions, spending
@@ -100,6 +99,6 @@ def high_cost_member_model(
     in scratch space, for ``PipelineModel.load`` and ``high_cost.score``.
     """
     years = materialize(high_cost.member_years(Ledger.over(spark, data_dir).paid_month_risk))
-    model_path = model_path or scratch_path(spark, "high_cost_model")
-    high_cost.fit(years.where(f"performance_year = {year - 1}")).write().overwrite().save(model_path)
-    return high_cost.score(PipelineModel.load(model_path), years.where(f"performance_year = {year}"))
+    model = high_cost.fit(years.where(f"performance_year = {year - 1}"))
+    model.write().overwrite().save(model_path or scratch_path(spark, "high_cost_model"))
+    return high_cost.score(model, years.where(f"performance_year = {year}"))

@@ -75,8 +75,8 @@ class Ledger(TableSet):
 
         Without ``output_dir`` it goes to scratch space, for the life of the application.
         """
-        self.plan_writes({name: table_path(output_dir or scratch_path(self.spark, "tables"), name)})
-        return self[name]
+        path = table_path(output_dir or scratch_path(self.spark, "tables"), name)
+        return self.write({name: path})[name]
 
     # Inputs
 
@@ -342,24 +342,28 @@ class Ledger(TableSet):
     def risk_adjusted_quarters(self):
         return caps.apply_caps(self.quarter_risk_ratios, self.cap)
 
+    @table
+    def settled_risk_years(self):
+        return beside.settled_risk_years(self.settlement_risk_ratio, self.settlement_risk)
+
     @table
     def quarters_beside_settlement(self):
-        return beside.attach_settled_risk(
-            self.risk_adjusted_quarters, self.settlement_risk_ratio, self.settlement_risk
-        )
+        self.plan_storing("settled_risk_years")
+        parts = self.prepare("risk_adjusted_quarters", "settled_risk_years")
+        return beside.attach_settled_risk(*parts)
 
     @table
     def benchmark_aco_quarter(self):
-        return aco_quarter.benchmark_aco_quarter(
-            self.quarters_beside_settlement, self.settled_figures
-        )
+        self.plan_storing("settled_figures")
+        parts = self.prepare("quarters_beside_settlement", "settled_figures")
+        return aco_quarter.benchmark_aco_quarter(*parts)
 
     # Member rates
 
     @table
     def rate_cards(self):
         # Member scores set the ACO's cap factor, which then returns to every member.
-        self.plan_storing("member_runs", "risk_adjusted_quarters")
+        self.plan_storing("member_runs")
         return projected.rate_cards(self.risk_adjusted_quarters)
 
     @table

@@ -10,7 +10,7 @@ from acoledger.functions.cohorts import (
     per_cohort,
     sum_over_cohorts,
 )
-from acoledger.operators.frames import aggregate, derive, project
+from acoledger.operators.frames import aggregate, derive, project, stack
 from acoledger.plans.keys import ACO_YEAR
 
 # The settled figures that the ACO-level facts carry, each as ``settlement_<name>``.
@@ -104,28 +104,35 @@ def attach_settlement_by_type(by_type: DataFrame, settled: DataFrame) -> DataFra
     )
 
 
-def attach_settled_risk(
-    quarters: DataFrame, recomputed: DataFrame, printed: DataFrame
-) -> DataFrame:
-    """Add the year's risk table, both recomputed and as printed, to risk-adjusted quarters.
-
-    Only uncapped ratios are subtracted: the settlement caps at a different level, so a
-    capped difference would measure the cap and not the projection.
-    """
-    printed_ratio = cohort_value(as_double("uncapped_risk_ratio"))
-    printed_weight = cohort_value(as_double("risk_score_weight"))
-    as_printed = aggregate(
+def settled_risk_years(recomputed: DataFrame, printed: DataFrame) -> DataFrame:
+    """The risk table, both recomputed and as printed, as one wide row per ACO and year."""
+    printed_ratio = cohort_value("printed_ratio")
+    as_printed = project(
         printed,
+        *ACO_YEAR,
+        "enrollment_type",
+        printed_weight=as_double("risk_score_weight"),
+        printed_ratio=as_double("uncapped_risk_ratio"),
+    )
+    return aggregate(
+        stack([recomputed, as_printed]),
         ACO_YEAR,
+        **_RECOMPUTED_RISK,
         **per_cohort(settlement_uncapped_risk_ratio=printed_ratio),
         settlement_weighted_uncapped_risk_ratio=sum_over_cohorts(
-            f"{printed_weight} * {printed_ratio}"
+            f"{cohort_value('printed_weight')} * {printed_ratio}"
         ),
     )
-    for year in (aggregate(recomputed, ACO_YEAR, **_RECOMPUTED_RISK), as_printed):
-        quarters = quarters.join(year, list(ACO_YEAR), "left")
+
+
+def attach_settled_risk(quarters: DataFrame, risk_years: DataFrame) -> DataFrame:
+    """Add the year's settled risk to risk-adjusted quarters, and how far they were from it.
+
+    Only uncapped ratios are subtracted: the settlement caps at a different level, so a
+    capped difference would measure the cap and not the projection.
+    """
     return derive(
-        quarters,
+        quarters.join(risk_years, list(ACO_YEAR), "left"),
         **per_cohort(
             settlement_uncapped_risk_ratio_difference=(
                 "settlement_uncapped_risk_ratio_{cohort} - risk_ratio_{cohort}"

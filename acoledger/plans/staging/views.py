@@ -6,26 +6,26 @@ from acoledger.plans.staging.feeds import STAGINGS
 from acoledger.sources.raw import RawTables
 
 
-def _view_bodies(feed: str, relation: str, columns: list[str]) -> dict[str, str]:
+def _view_filters(feed: str) -> dict[str, str]:
     staging = STAGINGS[feed]
-    body = f"SELECT {', '.join(staging.select_list(columns))} FROM {relation}"
-    if not staging.sheets:
-        return {f"stg_{feed}": body}
-    return {f"stg_{sheet}": f"{body} WHERE sheet = '{sheet}'" for sheet in staging.sheets}
+    if staging.table_codes:
+        return {f"stg_{s}": f"table_code = '{code}'" for s, code in staging.table_codes.items()}
+    return {f"stg_{s}": f"sheet = '{s}'" for s in staging.sheets} or {f"stg_{feed}": "true"}
 
 
 def expose_in_session(raw: RawTables, feed: str) -> DataFrame:
     """Create a feed's temporary views, and return the whole staged feed."""
-    rows = raw.read(feed)
-    rows.createOrReplaceTempView(f"raw_{feed}")
-    for view, body in _view_bodies(feed, f"raw_{feed}", rows.columns).items():
-        raw.spark.sql(body).createOrReplaceTempView(view)
-    return STAGINGS[feed](rows)
+    staged = STAGINGS[feed](raw.read(feed))
+    for view, condition in _view_filters(feed).items():
+        staged.where(condition).createOrReplaceTempView(view)
+    return staged
 
 
 def expose_in_catalog(raw: RawTables, feed: str, database: str) -> None:
     """Create a feed's views in ``database``, where other sessions can read them."""
     relation = raw.register(feed, database)
-    columns = raw.spark.table(relation).columns
-    for view, body in _view_bodies(feed, relation, columns).items():
+    select_list = STAGINGS[feed].select_list(raw.spark.table(relation).columns)
+    staged = f"SELECT {', '.join(select_list)} FROM {relation}"
+    for view, condition in _view_filters(feed).items():
+        body = f"SELECT * FROM ({staged}) WHERE {condition}"
         raw.spark.sql(f"CREATE OR REPLACE VIEW {database}.{view} AS {body}")

@@ -24,14 +24,30 @@ class TableSet:
         self._final = set(self._tables)
         self._destinations: dict[str, str] = {}
         self._locks: dict[str, threading.Lock] = {}
+        self._failure: Exception | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
 
-    def plan_writes(self, paths: Mapping[str, str]) -> None:
-        """Have each named table written to its path when it is next used."""
+    def write(self, paths: Mapping[str, str]) -> dict[str, DataFrame]:
+        """Replace the table at each path with the one named, side by side where independent.
+
+        After the first failure, running jobs are cancelled and no other table is started.
+        """
+        self._final -= {name for name in paths if self._destinations.get(name) != paths[name]}
         self._destinations.update(paths)
-        self._final.difference_update(paths)
+
+        def written(name: str) -> DataFrame:
+            try:
+                return self[name]
+            except Exception as error:
+                self._failure = self._failure or error
+                raise
+
+        try:
+            return dict(zip(paths, map_concurrently(self.spark, written, paths), strict=True))
+        finally:
+            self._failure = None
 
     def plan_storing(self, *names: str) -> None:
         """Have tables written to scratch space when next used, unless they are written anyway."""
@@ -52,6 +68,8 @@ class TableSet:
             if name not in self._tables:
                 self._tables[name] = define()
             if name in self._destinations and name not in self._final:
+                if self._failure:
+                    raise self._failure
                 self._tables[name] = replace_table(self._tables[name], self._destinations[name])
                 self._final.add(name)
             return self._tables[name]

@@ -10,7 +10,7 @@ from acoledger.operators.frames import aggregate, derive, stack
 from acoledger.operators.joins import join_null_safe
 from acoledger.sources.folders import Folder, OwnFolder
 
-DEFAULT_BUCKETS = 8
+DEFAULT_BUCKETS = 64
 _READY, _APPLIED = "_READY", "_APPLIED"
 
 

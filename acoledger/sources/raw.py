@@ -8,6 +8,7 @@ from acoledger.functions.text import literal
 from acoledger.sources import csv_files
 from acoledger.sources.folders import Folder
 from acoledger.sources.schemas import SCHEMAS, ddl
+from acoledger.sources.tables import register_table
 
 FORMATS = ("parquet", "orc", "csv", "catalog")
 
@@ -53,10 +54,8 @@ class RawTables:
         if self.format == "catalog":
             return self._address(name)
         external = f"{database}.raw_{name}"
-        self.spark.sql(f"DROP TABLE IF EXISTS {external}")
-        path = Folder(self.spark, self._address(name)).uri
-        schema = self.read(name).schema
-        self.spark.catalog.createTable(external, path, self.format, schema, **self._options)
+        path, schema = self._address(name), self.read(name).schema
+        register_table(self.spark, external, path, schema, self.format, **self._options)
         return external
 
     @property

@@ -1,4 +1,4 @@
-"""Writing Parquet tables, and making constant ones."""
+"""Writing tables, naming them in the catalog, and making constant ones."""
 
 from collections.abc import Iterable, Sequence
 
@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from acoledger.sources.folders import Folder
+
 
 def replace_table(frame: DataFrame, path: str) -> DataFrame:
     """Write ``frame`` in place of the table at ``path`` and return a scan of what was written."""
@@ -14,6 +16,17 @@ def replace_table(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def register_table(
+    spark: SparkSession, name: str, path: str, schema: StructType, source: str = "parquet", **options
+) -> None:
+    """Point the catalog name at files that exist. No data is ever removed to make way."""
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists and is not an external table")
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, Folder(spark, path).uri, source, schema, **options)
+
+
 def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of configuration as a local relation, which needs no Python worker to scan."""
     struct = StructType.fromDDL(schema)

@@ -1,7 +1,5 @@
 """What the streaming jobs share: their source, their trigger and a log of past batches."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from acoledger.functions.text import one_of
 from acoledger.operators.frames import derive
+from acoledger.session import settings_applied
 from acoledger.sources.merged_table import MergedTable
 from acoledger.sources.schemas import SCHEMAS, ddl
 from acoledger.sources.tables import constant_table
@@ -57,27 +56,12 @@ class Landing:
         settings = dict(_STATE_SETTINGS)
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        with _settings_applied(self.spark, settings):
+        # A stream copies the settings as it starts, so the session gets its own back at once.
+        with settings_applied(self.spark, settings):
             progress = f"{self.checkpoint_dir}/progress"
             return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 
-@contextmanager
-def _settings_applied(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they can be put back at once."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 class BatchLog:
     """What each batch contributed to a table, reduced, and bucketed like that table.
 
