@@ -24,7 +24,7 @@ _YEAR_FEATURES = {
     "costly_month_share": f"count_if(medical_paid > {HIGH_COST_PMPM}) / count(*)",
     "log_risk_score": "log1p(greatest(avg(risk_score), 0))",
     "is_unscored": "CAST(count(risk_score) = 0 AS DOUBLE)",
-    **{f"{name}_share": f"count_if(enrollment_type = '{name}') / count(*)" for name in COHORTS[:-1]},
+    **{f"{c}_share": f"count_if(enrollment_type = '{c}') / count(*)" for c in COHORTS[:-1]},
 }
 FEATURES = (*_YEAR_FEATURES, "long_run_log_paid")
 

@@ -134,7 +134,8 @@ def listed_beneficiaries(assignments: DataFrame) -> DataFrame:
         calendar_year="left(bene_member_month, 4)",
         id_hash="xxhash64(current_bene_mbi_id)",
     )
-    sketches = aggregate(rows, key, listed="count(*)", ids=f"hll_sketch_agg(id_hash, {SKETCH_BITS})")
+    sketch = f"hll_sketch_agg(id_hash, {SKETCH_BITS})"
+    sketches = aggregate(rows, key, listed="count(*)", ids=sketch)
     measures = {
         "row_count": "sum(listed)",
         "approx_beneficiaries": "hll_sketch_estimate(hll_union_agg(ids))",

@@ -72,7 +72,8 @@ def benchmark_delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def redelivery_cell_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells in which each sheet's newest issue differs from the one before."""
     ledger = Ledger.over(spark, data_dir)
-    return revisions.cell_changes(ledger.stage_workbook_cells, series_workbooks(ledger.workbook_cells))
+    workbooks = series_workbooks(ledger.workbook_cells)
+    return revisions.cell_changes(ledger.stage_workbook_cells, workbooks)
 
 
 def risk_cap_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:

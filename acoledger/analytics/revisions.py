@@ -6,8 +6,7 @@ from acoledger.functions.text import first_match, normalized
 from acoledger.operators.frames import aggregate, derive, project
 from acoledger.operators.joins import attach
 from acoledger.operators.ranking import descending, list_versions, over
-from acoledger.operators.sizing import spread
-from acoledger.plans.keys import DELIVERY, PAIRING, QUARTER
+from acoledger.plans.keys import BY_SHEET_ROW, DELIVERY, PAIRING, QUARTER
 from acoledger.plans.workbooks.series import SERIES, series_cells
 
 _CELL_LABELS = ("section_code", "section_label", "row_label", "column_group_label", "column_label")
@@ -44,9 +43,7 @@ def cell_changes(staged: DataFrame, workbooks: DataFrame) -> DataFrame:
         list_versions(workbooks, SERIES, DELIVERY), issues=over("count(*)", SERIES)
     )
     last_two = issues.where("issues > 1 AND submission_rank <= 2")
-    compared = attach(
-        series_cells(spread(staged, "aco_id", "sheet")), last_two, (*SERIES, *DELIVERY), "inner"
-    )
+    compared = attach(series_cells(staged), last_two, (*SERIES, *DELIVERY), "inner", BY_SHEET_ROW)
     cells = aggregate(
         compared,
         (*SERIES, *(f"{normalized(label)} AS {label}" for label in _CELL_LABELS)),

@@ -177,7 +177,10 @@ DECLARED: dict[str, list[Constraint]] = {
         ONLY_COHORTS,
     ],
     "projected_savings": [*_keyed(PAIRING, *CURRENT_FLAGS, *_PROJECTED), *_VERDICT],
-    "projected_savings_current": [*_current(QUARTER, "mean_projected_updated_benchmark"), *_VERDICT],
+    "projected_savings_current": [
+        *_current(QUARTER, "mean_projected_updated_benchmark"),
+        *_VERDICT,
+    ],
     "settlement_outcome": _printed(ACO_YEAR, "settlement_delivery_count"),
     "settlement_risk": [
         *_printed(COHORT_YEAR),
@@ -204,7 +207,9 @@ DECLARED: dict[str, list[Constraint]] = {
         *(PERSON_MONTH_KEY, ONLY_COHORTS, _SCORE_SOURCE),
         holds("a benchmark has a flat rate", "has_benchmark = (flat_benchmark_pmpm IS NOT NULL)"),
         holds("a risk ratio needs a score", "risk_ratio IS NULL", where="risk_score IS NULL"),
-        _null_together("risk_adjusted_benchmark_pmpm", "enrollment_type_benchmark_pmpm", "risk_ratio"),
+        _null_together(
+            "risk_adjusted_benchmark_pmpm", "enrollment_type_benchmark_pmpm", "risk_ratio"
+        ),
         _null_together(
             "risk_adjusted_benchmark_pmpm_capped", "risk_adjusted_benchmark_pmpm", "cap_factor"
         ),

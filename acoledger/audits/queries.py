@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from acoledger.audits import constraints, copies, members, projections, settlement, sheets, workbooks
+from acoledger.audits import (
+    constraints,
+    copies,
+    members,
+    projections,
+    settlement,
+    sheets,
+    workbooks,
+)
 from acoledger.audits.suite import run_checks
 from acoledger.plans.build import publish_all
 from acoledger.plans.ledger import Ledger
@@ -12,7 +20,7 @@ from acoledger.sources.scratch import scratch_path
 
 
 def audit_run(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
-    """Run the standard checks on the tables in ``published_dir``, or on a build in scratch space."""
+    """Run the standard checks on the tables in ``published_dir``, else on a scratch build."""
     raw = RawTables(spark, data_dir)
     if published_dir is None:
         published_dir = scratch_path(spark, "build")

@@ -5,7 +5,15 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
-from acoledger.audits import constraints, copies, members, projections, settlement, sheets, workbooks
+from acoledger.audits import (
+    constraints,
+    copies,
+    members,
+    projections,
+    settlement,
+    sheets,
+    workbooks,
+)
 from acoledger.audits.findings import ERROR, WARN
 from acoledger.operators.frames import aggregate
 from acoledger.plans.ledger import Ledger

@@ -70,11 +70,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     original = materialize(ordered, "links")
     edges = original.where("node != neighbour")
     while not _is_star_forest(edges):
-        both_ways = unfold(
-            edges,
-            [],
-            [{"node": "node", "neighbour": "neighbour"}, {"node": "neighbour", "neighbour": "node"}],
-        )
+        both_ways = stack([edges, project(edges, node="neighbour", neighbour="node")])
         large_star = project(
             _with_lowest_neighbour(both_ways).where("neighbour > node"),
             node="neighbour",

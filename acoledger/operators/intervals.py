@@ -33,9 +33,8 @@ def timeline(
     """
     start, end = map(month_index, dates)
     bounded = derive(intervals, _start=start, _stop=f"coalesce({end} + 1, {_NEVER})")
-    contenders = first_per_group(
-        bounded.where("_start < _stop"), [*keys, "_start", "_stop"], [*descending(*dates), *tie_breaks]
-    )
+    order = [*descending(*dates), *tie_breaks]
+    contenders = first_per_group(bounded.where("_start < _stop"), [*keys, "_start", "_stop"], order)
     entry = f"struct({', '.join(dates)}, _start, _stop, struct({', '.join(carry)}) AS kept)"
     lists = derive(
         aggregate(contenders, keys, _ranked=f"sort_array(collect_list({entry}), false)"),
@@ -54,6 +53,8 @@ def timeline(
 def attach_covering(runs: DataFrame, segments: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Split month runs along their key's ``timeline``, adding each part's ``covering``."""
     placed = derive(runs, _january=to_month_index("base_month"))
-    joined = join_null_safe(placed, segments, keys, also="_from < _january + 12 AND _january < _until")
+    overlaps = "_from < _january + 12 AND _january < _until"
+    joined = join_null_safe(placed, segments, keys, also=overlaps)
     inside = months_between("_from - _january", "_until - _january")
-    return restrict(joined, f"if(_from IS NULL, NULL, {inside})").drop("_january", "_from", "_until")
+    parts = restrict(joined, f"if(_from IS NULL, NULL, {inside})")
+    return parts.drop("_january", "_from", "_until")

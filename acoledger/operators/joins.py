@@ -1,6 +1,7 @@
 """Joins that keep working when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,12 @@ from acoledger.operators.frames import derive
 from acoledger.operators.sizing import fits_broadcast
 from acoledger.sources.scratch import materialize
 
-DEFAULT_SALTS = 32
+
+class Salt(NamedTuple):
+    """How to spread one key's facts: over ``ways`` tasks, by a hash of the ``columns``."""
+
+    columns: str = "*"
+    ways: int = 8
 
 
 def join_null_safe(
@@ -33,21 +39,19 @@ def attach(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    salts: int = DEFAULT_SALTS,
+    salt: Salt = Salt(),
 ) -> DataFrame:
     """Join many facts to a much smaller lookup with one row per key; nulls are equal.
 
     The lookup grows with the data, so its size is checked. One that is not known to be
     small is written out, which gives its true size. If it fits it is broadcast and the
-    facts stay where they are. Otherwise each key's facts are spread over ``salts`` copies
-    of its lookup row. The salt is a hash of the row, so a retried task repeats it exactly.
+    facts stay where they are. Otherwise each key's facts are spread over several copies of
+    its lookup row. The salt is a hash, so a retried task repeats it exactly.
     """
     if not fits_broadcast(lookup):
-        lookup = materialize(lookup)
+        lookup = materialize(lookup, "lookup")
     if fits_broadcast(lookup):
         return join_null_safe(facts, F.broadcast(lookup), keys, how)
-    if salts == 1:
-        return join_null_safe(facts, lookup, keys, how)
-    spread = derive(facts, _salt=f"pmod(hash(*), {salts})")
-    copies = derive(lookup, _salt=f"explode(sequence(0, {salts - 1}))")
-    return join_null_safe(spread, copies, [*keys, "_salt"], how).drop("_salt")
+    salted = derive(facts, _salt=f"pmod(hash({salt.columns}), {salt.ways})")
+    copies = derive(lookup, _salt=f"explode(sequence(0, {salt.ways - 1}))")
+    return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")

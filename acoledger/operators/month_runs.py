@@ -20,8 +20,10 @@ MONTH_COUNT = "bit_count(months)"
 
 _WHOLE_YEAR = (1 << 12) - 1
 _SUFFIXES = [f"{month:02d}" for month in range(1, 13)]
+_AFTER_JANUARY = f"array({literals(_SUFFIXES[1:])})"
+_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _POSITION = {
-    "_offset": f"CAST(array_position(array({literals(_SUFFIXES[1:])}), substr(year_month, 5)) AS INT)",
+    "_offset": f"CAST(array_position({_AFTER_JANUARY}, substr(year_month, 5)) AS INT)",
     "base_month": "if(_offset = 0, year_month, concat(left(year_month, 4), '01'))",
 }
 
@@ -56,7 +58,7 @@ def claim_months(runs: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     """
     year = (*keys, "base_month")
     contenders = first_per_group(runs, (*year, "months"), order)
-    earlier = over("bit_or(months)", year, order, "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    earlier = over("bit_or(months)", year, order, _EARLIER_ROWS)
     claims = project(contenders, "* EXCEPT (months)", months=f"months & ~coalesce({earlier}, 0)")
     return claims.where("months != 0")
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from acoledger.operators.frames import aggregate, derive
-from acoledger.operators.joins import attach
+from acoledger.operators.joins import Salt, attach
 
 
 def descending(*columns: str) -> list[str]:
@@ -49,10 +49,12 @@ def list_versions(
     return derive(versions, submission_rank=over("row_number()", series, descending(*version)))
 
 
-def rank_versions(rows: DataFrame, series: Sequence[str], version: Sequence[str]) -> DataFrame:
+def rank_versions(
+    rows: DataFrame, series: Sequence[str], version: Sequence[str], salt: Salt = Salt()
+) -> DataFrame:
     """Give every row the ``submission_rank`` of its version within its series.
 
     This equals a dense rank, but only the distinct versions are sorted: the rows of a
     large series are never gathered in one task.
     """
-    return attach(rows, list_versions(rows, series, version), [*series, *version])
+    return attach(rows, list_versions(rows, series, version), [*series, *version], salt=salt)

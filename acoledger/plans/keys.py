@@ -1,4 +1,6 @@
-"""Key columns shared by several tables."""
+"""Key columns shared by several tables, and how the rows of a hot key are spread."""
+
+from acoledger.operators.joins import Salt
 
 ACO_YEAR = ("aco_id", "performance_year")
 QUARTER = (*ACO_YEAR, "period")
@@ -13,3 +15,6 @@ DELIVERY = ("file_date", "submission_id", "file_path")
 ACO_PERSON = ("person_id", "aco_id")
 MEMBER = (*ACO_PERSON, "data_source")
 MEMBER_MONTH = (*MEMBER, "year_month")
+
+BY_SHEET_ROW = Salt("row_num")
+BY_PERSON = Salt("person_id", 32)

@@ -67,7 +67,7 @@ class Ledger(TableSet):
         return Ledger(RawTables(spark, data_dir), cap)
 
     def replacing(self, **given: DataFrame) -> "Ledger":
-        """A fresh ledger with the same settings, in which the given tables are taken as they are."""
+        """A fresh ledger with the same settings that takes the given tables as they are."""
         return Ledger(self.raw, self.cap, self.lookups, given)
 
     def publish(self, name: str, output_dir: str | None = None) -> DataFrame:
@@ -336,7 +336,8 @@ class Ledger(TableSet):
         current, scores, baselines = self.store(
             "current_projections", "member_scores", "baseline_risk_scores"
         )
-        return ratios.attach_risk_ratios(savings.flag_current_projection(current), scores, baselines)
+        quarters = savings.flag_current_projection(current)
+        return ratios.attach_risk_ratios(quarters, scores, baselines)
 
     @table
     def risk_adjusted_quarters(self):
@@ -377,15 +378,15 @@ class Ledger(TableSet):
 
     @table
     def settled_rate_cards(self):
-        return settled.settled_rate_cards(self.settled_figures, self.current_projections)
+        return settled.settled_rate_cards(self.settled_figures)
 
     @table
     def member_settlement(self):
-        runs, cards = self.store("settled_runs", "settled_rate_cards")
-        return settled.member_settlement(self.member_months, runs, cards)
+        parts = self.store("settled_runs", "settled_rate_cards", "current_projections")
+        return settled.member_settlement(self.member_months, *parts)
 
     @table
     def member_month_benchmark(self):
-        self.plan_storing("member_runs", "current_projections", "settled_runs", "settled_rate_cards")
+        self.plan_storing("member_runs", "settled_runs", "settled_rate_cards")
         parts = self.prepare("member_runs", "rate_cards", "settled_runs", "settled_rate_cards")
         return settled.member_month_benchmark(self.member_months, *parts)

@@ -14,7 +14,7 @@ from acoledger.operators.frames import aggregate, derive, project
 from acoledger.operators.joins import attach
 from acoledger.operators.month_runs import RUN, claim_months, pack, unpack
 from acoledger.operators.ranking import ascending, descending, over
-from acoledger.plans.keys import ACO_PERSON
+from acoledger.plans.keys import ACO_PERSON, BY_PERSON
 from acoledger.plans.members.identity import CROSSWALK_SOURCE, DIRECT, attach_person
 from acoledger.sources.schemas import COHORT_SCORE_COLUMNS, MONTHLY_SCORE_COLUMNS
 
@@ -137,7 +137,7 @@ def governing_runs(candidates: DataFrame, lists: DataFrame) -> DataFrame:
     tie-breaks only make the choice independent of row order.
     """
     judged = derive(
-        attach(candidates, pin_lists(lists), LIST_FILE),
+        attach(candidates, pin_lists(lists), LIST_FILE, salt=BY_PERSON),
         is_assigned=f"is_pinned AND {_is_own_year('base_month')}",
         is_direct=f"route = {DIRECT}",
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from acoledger.functions.text import translated
 from acoledger.operators.frames import aggregate, project, stack
-from acoledger.operators.joins import attach
+from acoledger.operators.joins import Salt, attach
 from acoledger.operators.ranking import descending, first_per_group
 
 # The ways from an id to a person, in order of trust.
@@ -21,8 +21,8 @@ NEWEST_LINK_FIRST = descending(
     "performance_year", "report_month", "file_date", "file_path", "current_mbi"
 )
 
-# A person has tens of rows rather than thousands, so the directory is copied only a few times.
-_DIRECTORY_SALTS = 4
+# An id usually has only a few rows, so the directory is copied only a few times.
+_DIRECTORY_SALT = Salt(ways=4)
 
 
 def known_persons(member_months: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def person_directory(persons: DataFrame, links: DataFrame) -> DataFrame:
 
 def attach_person(rows: DataFrame, directory: DataFrame, how: str = "left") -> DataFrame:
     """Add ``person_id`` and ``route`` to rows that have a ``bene_mbi_id``."""
-    return attach(rows, directory, ["bene_mbi_id"], how, _DIRECTORY_SALTS)
+    return attach(rows, directory, ["bene_mbi_id"], how, _DIRECTORY_SALT)
 
 
 def resolve_person(

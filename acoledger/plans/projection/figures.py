@@ -50,6 +50,7 @@ def _figure_cells(staged: DataFrame, labels: Labels) -> DataFrame:
     """The cells that can hold a figure. Of the benchmark, these are its sheets' final lines."""
     is_historical = f"{sheets.IS_HISTORICAL} AND section_code = 'L' AND column_label = 'Benchmark'"
     is_trend = f"{sheets.IS_ACPT} AND section_code = 'F'"
+    is_national = f"startswith(heading, '{sheets.NATIONAL_COLUMN_PREFIX}')"
     read = (is_historical, is_trend, sheets.IS_ANNUAL, sheets.IS_QUARTERLY, sheets.IS_REGIONAL)
     cells = project(
         staged.where(" OR ".join(f"({selection})" for selection in read)),
@@ -62,10 +63,7 @@ def _figure_cells(staged: DataFrame, labels: Labels) -> DataFrame:
         is_annual=sheets.IS_ANNUAL,
         heading=sheets.HEADING,
         enrollment_type=sheets.listed_cohort(labels),
-        national_label=(
-            f"if(metric = '{_PER_CAPITA}' AND startswith(heading, '{sheets.NATIONAL_COLUMN_PREFIX}'),"
-            " column_label, NULL)"
-        ),
+        national_label=f"if(metric = '{_PER_CAPITA}' AND {is_national}, column_label, NULL)",
         figure=to_double("value_text"),
     )
     regional = sheets.REGIONAL_METRICS.values()
@@ -111,7 +109,7 @@ def workbook_figures(staged: DataFrame, labels: Labels) -> DataFrame:
         ["file_path", "enrollment_type", "is_annual", "national_label"],
         line=f"struct({', '.join(f'{value} AS {name}' for name, value in of_cohort.items())})",
         national="max(figure)",
-        preference="concat(if(contains(upper(national_label), '12-MONTH'), '0', '1'), national_label)",
+        preference="if(contains(upper(national_label), '12-MONTH'), '0', '1') || national_label",
         heads=_greatest(_HEAD_COUNT, sheets.OWN_COLUMN),
         reported=(
             f"max({translated('heading', QUARTERS)}) "

@@ -7,7 +7,7 @@ from acoledger.functions.cohorts import at_cohort, cohort_columns
 from acoledger.functions.parsing import to_year
 from acoledger.operators.frames import derive, project
 from acoledger.operators.joins import attach
-from acoledger.plans.keys import ACO_YEAR
+from acoledger.plans.keys import ACO_YEAR, BY_PERSON
 
 # Each variance and the rate that it is measured from.
 VARIANCES = {
@@ -78,7 +78,7 @@ def member_rates(paid_months: DataFrame, cards: DataFrame) -> DataFrame:
     A month without a projection, cohort or score keeps its row and lacks only those rates.
     """
     return derive(
-        attach(paid_months, cards, ACO_YEAR),
+        attach(paid_months, cards, ACO_YEAR, salt=BY_PERSON),
         has_benchmark="benchmark_period IS NOT NULL",
         by3_enrollment_type_risk_score=at_cohort("by3_risk_score_{cohort}"),
         enrollment_type_benchmark_pmpm=monthly(at_cohort("cohort_benchmark_{cohort}")),

@@ -11,7 +11,7 @@ from acoledger.operators.joins import attach
 from acoledger.operators.month_runs import RUN, attach_runs, claim_months, overlay, pack
 from acoledger.operators.ranking import ascending, descending
 from acoledger.operators.sizing import spread
-from acoledger.plans.keys import ACO_PERSON, ACO_YEAR
+from acoledger.plans.keys import ACO_PERSON, ACO_YEAR, BY_PERSON
 from acoledger.plans.members.identity import DIRECT, ROUTE_NAMES
 from acoledger.plans.members.months import attach_member_risk
 from acoledger.plans.rates.projected import RATE_COLUMNS, member_rates
@@ -33,8 +33,9 @@ def settled_runs(settled_months: DataFrame, risk_ratios: DataFrame) -> DataFrame
         is_direct=f"mbi_crosswalk_source = '{ROUTE_NAMES[DIRECT]}'",
     )
     cohorts = project(risk_ratios, *COHORT_YEAR, "by3_cms_hcc_risk_score", "final_risk_ratio")
+    candidates = attach(pack(known), cohorts, COHORT_YEAR, salt=BY_PERSON)
     return project(
-        claim_months(attach(pack(known), cohorts, COHORT_YEAR), ACO_PERSON, _SETTLED_ROW_FIRST),
+        claim_months(candidates, ACO_PERSON, _SETTLED_ROW_FIRST),
         *ACO_PERSON,
         *RUN,
         settlement_enrollment_type="enrollment_type",
@@ -44,10 +45,10 @@ def settled_runs(settled_months: DataFrame, risk_ratios: DataFrame) -> DataFrame
     )
 
 
-def settled_rate_cards(settled: DataFrame, current_projections: DataFrame) -> DataFrame:
-    """The settled monthly rates of each ACO and year that has a projection to stand beside."""
+def settled_rate_cards(settled: DataFrame) -> DataFrame:
+    """The settled monthly rates, one row per ACO and year."""
     return project(
-        settled.join(current_projections, list(ACO_YEAR), "left_semi"),
+        settled,
         *ACO_YEAR,
         has_settlement="true",
         settlement_submission_id="submission_id",
@@ -56,10 +57,10 @@ def settled_rate_cards(settled: DataFrame, current_projections: DataFrame) -> Da
     )
 
 
-def _with_settled_view(months: DataFrame, cards: DataFrame, keep: Sequence[str]) -> DataFrame:
+def _settled_view(months: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The cohort rate is read at the settled cohort, which may differ from the in-year one."""
     return project(
-        attach(months, cards, ACO_YEAR),
+        months,
         *keep,
         "has_settlement IS NOT NULL AS is_settled",
         "settlement_submission_id",
@@ -74,10 +75,17 @@ def _with_settled_view(months: DataFrame, cards: DataFrame, keep: Sequence[str])
     )
 
 
-def member_settlement(member_months: DataFrame, runs: DataFrame, cards: DataFrame) -> DataFrame:
-    """Each paid member-month's id, ACO and year with its settled cohort, score and rates."""
+def member_settlement(
+    member_months: DataFrame, runs: DataFrame, cards: DataFrame, current_projections: DataFrame
+) -> DataFrame:
+    """Each paid member-month's id, ACO and year with its settled cohort, score and rates.
+
+    A year counts as settled here only if it has a projection for the rates to stand beside.
+    """
     months = attach_runs(spread(member_months, "person_id"), runs, ACO_PERSON)
-    return _with_settled_view(months, cards, ("member_month_id", *ACO_YEAR))
+    projected = cards.join(current_projections, list(ACO_YEAR), "left_semi")
+    with_rates = attach(months, projected, ACO_YEAR, salt=BY_PERSON)
+    return _settled_view(with_rates, ("member_month_id", *ACO_YEAR))
 
 
 def member_month_benchmark(
@@ -89,7 +97,8 @@ def member_month_benchmark(
 ) -> DataFrame:
     """The projected and the settled view side by side.
 
-    The two sets of runs are combined first, so the paid months take part in one large join.
+    Runs are combined with runs and cards with cards first, so the paid months join only twice.
     """
     months = attach_member_risk(member_months, overlay(member_runs, settled_runs, ACO_PERSON))
-    return _with_settled_view(member_rates(months, rate_cards), settled_cards, RATE_COLUMNS)
+    cards = rate_cards.join(settled_cards, list(ACO_YEAR), "left")
+    return _settled_view(member_rates(months, cards), RATE_COLUMNS)

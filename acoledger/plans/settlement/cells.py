@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from acoledger.functions.text import first_match, normalized, one_of, translated
 from acoledger.operators.frames import derive, project
 from acoledger.operators.ranking import rank_versions
-from acoledger.plans.keys import ACO_YEAR, DELIVERY
+from acoledger.plans.keys import ACO_YEAR, BY_SHEET_ROW, DELIVERY
 from acoledger.plans.settlement.fields import (
     ADDRESS,
     FIELD_COLUMNS,
@@ -50,7 +50,8 @@ def address_cells(staged: DataFrame, labels: Labels) -> DataFrame:
 def rank_copies(cells: DataFrame) -> DataFrame:
     """Rank an ACO-year's copies: released before unknown before embargoed, then the newest."""
     release = "CASE is_embargoed WHEN false THEN 2 WHEN true THEN 0 ELSE 1 END"
-    ranked = rank_versions(derive(cells, release=release), ACO_YEAR, ("release", *DELIVERY))
+    copy = ("release", *DELIVERY)
+    ranked = rank_versions(derive(cells, release=release), ACO_YEAR, copy, BY_SHEET_ROW)
     return derive(ranked, is_preferred_submission="submission_rank = 1").drop("release")
 
 

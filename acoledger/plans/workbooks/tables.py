@@ -7,10 +7,10 @@ filter on ``is_latest_submission``.
 from pyspark.sql import DataFrame
 
 from acoledger.functions.text import one_of
-from acoledger.operators.frames import aggregate, derive, project, stack
+from acoledger.operators.frames import aggregate, derive, project
 from acoledger.operators.joins import attach
 from acoledger.operators.ranking import descending, list_versions, over, rank_versions
-from acoledger.plans.keys import ACO_YEAR, DELIVERY, QUARTER
+from acoledger.plans.keys import ACO_YEAR, BY_SHEET_ROW, DELIVERY, QUARTER
 from acoledger.plans.workbooks.labels import BENCHMARK_YEARS, COHORT_COLUMNS, Labels, cohort_display
 
 # Over a regional sheet's cells: the last quarter for which it reports an expenditure.
@@ -37,27 +37,27 @@ def _laid_out(ranked: DataFrame, labels: Labels, *columns: str) -> DataFrame:
 
 def benchmark_historical(cells: DataFrame, labels: Labels) -> DataFrame:
     """Rank the historical benchmark's cells per ACO and year."""
-    ranked = rank_versions(cells, ACO_YEAR, DELIVERY)
+    ranked = rank_versions(cells, ACO_YEAR, DELIVERY, BY_SHEET_ROW)
     columns = ("group_label", "section_code", *COHORT_COLUMNS, "by_label", *_CELL)
     return _laid_out(ranked, labels, *columns)
 
 
 def benchmark_trend(cells: DataFrame, labels: Labels) -> DataFrame:
     """Rank the trend factors' cells per ACO and year."""
-    ranked = rank_versions(cells, ACO_YEAR, DELIVERY)
+    ranked = rank_versions(cells, ACO_YEAR, DELIVERY, BY_SHEET_ROW)
     return _laid_out(ranked, labels, "section_code", *COHORT_COLUMNS, "by_label", *_CELL)
 
 
 def benchmark_acpt(cells: DataFrame, labels: Labels) -> DataFrame:
     """Rank the prospective trend's cells. A preliminary benchmark has none, and no rank here."""
-    ranked = rank_versions(cells, ACO_YEAR, DELIVERY)
+    ranked = rank_versions(cells, ACO_YEAR, DELIVERY, BY_SHEET_ROW)
     columns = ("section_code", *COHORT_COLUMNS, "column_label", "py_label", "py_number", *_CELL)
     return _laid_out(ranked, labels, *columns)
 
 
 def expenditures_quarterly(cells: DataFrame, labels: Labels) -> DataFrame:
     """Rank the reissues of each quarter's report."""
-    ranked = rank_versions(cells, QUARTER, DELIVERY)
+    ranked = rank_versions(cells, QUARTER, DELIVERY, BY_SHEET_ROW)
     return _laid_out(ranked, labels, "period", "quarter_num", *_EXPENDITURE_CELL)
 
 
@@ -69,7 +69,7 @@ def expenditures_annual(cells: DataFrame, labels: Labels) -> DataFrame:
         list_versions(cells, series, DELIVERY),
         benchmark_year_label=f"if(benchmark_year IS NULL, NULL, concat('BY', 4 - {recency}))",
     )
-    ranked = attach(cells, workbooks, (*series, *DELIVERY))
+    ranked = attach(cells, workbooks, (*series, *DELIVERY), salt=BY_SHEET_ROW)
     return _laid_out(ranked, labels, "benchmark_year", "benchmark_year_label", *_EXPENDITURE_CELL)
 
 
@@ -80,7 +80,7 @@ def expenditures_regional(cells: DataFrame, labels: Labels) -> DataFrame:
         latest_quarter=over("max(reported_quarter)", ["file_path"]),
     )
     return _laid_out(
-        attach(cells, workbooks, (*QUARTER, *DELIVERY)),
+        attach(cells, workbooks, (*QUARTER, *DELIVERY), salt=BY_SHEET_ROW),
         labels,
         "period",
         "metric",

@@ -17,7 +17,7 @@ def replace_table(frame: DataFrame, path: str) -> DataFrame:
 
 
 def register_table(
-    spark: SparkSession, name: str, path: str, schema: StructType, source: str = "parquet", **options
+    spark: SparkSession, name: str, path: str, schema: StructType, source: str, **options: str
 ) -> None:
     """Point the catalog name at files that exist. No data is ever removed to make way."""
     if spark.catalog.tableExists(name):

@@ -14,7 +14,9 @@ _ACO_CALENDAR_YEAR = ("aco_id", "calendar_year")
 _YEAR_OF_RUN = "left(base_month, 4)"
 
 
-def upsert_assignments(landing: Landing, directory: DataFrame, table: MergedTable) -> StreamingQuery:
+def upsert_assignments(
+    landing: Landing, directory: DataFrame, table: MergedTable
+) -> StreamingQuery:
     """Keep the governing list row of every ACO, person and month in ``table``.
 
     A late list from an earlier package takes a whole year over, even for people it does not

@@ -60,9 +60,9 @@ class Workbook(list):
         }
 
     def cell(self, sheet: str, section: str | None, row: str, column: str, value, **more):
-        labels = {"sheet": sheet, "section_label": section, "row_label": row, "column_label": column}
+        place = {"sheet": sheet, "section_label": section, "row_label": row, "column_label": column}
         text = None if value is None else str(value)
-        self.append({**self.delivery, **labels, "row_num": len(self), "value_text": text, **more})
+        self.append({**self.delivery, **place, "row_num": len(self), "value_text": text, **more})
         return self
 
     def cohorts(self, sheet: str, section: str | None, column: str, values: Sequence, **more):
@@ -71,7 +71,9 @@ class Workbook(list):
         return self
 
 
-def benchmark(aco, stamp="D250601", historical=(1000, 2000, 3000, 4000), trend=(1,) * 4, **delivery):
+def benchmark(
+    aco, stamp="D250601", historical=(1000, 2000, 3000, 4000), trend=(1,) * 4, **delivery
+):
     """A benchmark workbook; without ``trend`` it is a preliminary one."""
     day = f"20{stamp[1:3]}-{stamp[3:5]}-{stamp[5:7]}"
     book = Workbook(aco, "benchmark", stamp, **{"period": stamp, "file_date": day, **delivery})

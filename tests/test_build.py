@@ -58,7 +58,8 @@ def test_a_missing_input_fails_before_anything_is_written(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "arguments", [["staging"], ["dev", "--cap", "3"], ["dev", "--cap", "nan"], ["dev", "--input", " "]]
+    "arguments",
+    [["staging"], ["dev", "--cap", "3"], ["dev", "--cap", "nan"], ["dev", "--input", " "]],
 )
 def test_bad_command_lines_are_refused(arguments):
     with pytest.raises(SystemExit) as stop:

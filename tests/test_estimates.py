@@ -44,7 +44,8 @@ def test_percentiles_are_amounts_within_a_thousandth_of_their_rank(ledger, sql):
         """,
         "member_month_risk",
     ).to_pylist()
-    found = by_key(spending.spend_percentiles(ledger.paid_month_risk), "year_nbr", "enrollment_type")
+    estimates = spending.spend_percentiles(ledger.paid_month_risk)
+    found = by_key(estimates, "year_nbr", "enrollment_type")
     assert len(found) == len(groups)
     for group in groups:
         row, amounts = found[group["year_nbr"], group["enrollment_type"]], group["amounts"]

@@ -12,7 +12,8 @@ INITIAL_LIST = "P.A1.ACO.AALR.D259999.csv"
 
 FLAG, COLUMN = "assignment_list_enroll_flag", "assignment_list_score_column"
 CODES = "eligibility_codes"
-DUAL, NOT_DUAL = ("01", "02", "04", "08", "0.5", " 1e0"), ("03", "09", "00", "NA", "0.25", "2", None)
+DUAL = ("01", "02", "04", "08", "0.5", " 1e0")
+NOT_DUAL = ("03", "09", "00", "NA", "0.25", "2", None)
 
 # Each person's month, and its assignment, cohort, cohort source and score.
 EXPECTED = {

@@ -38,7 +38,8 @@ def hot_facts(spark):
 def test_salted_and_broadcast_lookups_agree_and_the_hot_key_is_spread(spark, hot_facts):
     lookup = hot_facts.where("NOT key <=> 5").groupBy("key").count()
     expected = tuples(attach(hot_facts, lookup, ["key"]))
-    with without_broadcasts(spark), settings_applied(spark, {"spark.sql.adaptive.enabled": "false"}):
+    static_plan = {"spark.sql.adaptive.enabled": "false"}
+    with without_broadcasts(spark), settings_applied(spark, static_plan):
         salted = attach(hot_facts, lookup, ["key"])
         assert "Broadcast" not in final_plan(salted)
         assert tuples(salted) == expected
@@ -66,7 +67,8 @@ def test_first_per_group_cuts_groups_before_the_shuffle(hot_facts):
 def test_ranking_versions_equals_a_dense_rank(hot_facts):
     rows = hot_facts.selectExpr("id", "key", "nullif(id % 7, 0) AS version")
     dense_rank = "dense_rank() OVER (PARTITION BY key ORDER BY version DESC NULLS LAST)"
-    assert tuples(rank_versions(rows, ["key"], ["version"])) == tuples(rows.selectExpr("*", dense_rank))
+    expected = tuples(rows.selectExpr("*", dense_rank))
+    assert tuples(rank_versions(rows, ["key"], ["version"])) == expected
 
 
 @pytest.fixture(scope="module")
@@ -98,7 +100,9 @@ def test_the_covering_interval_is_the_one_that_a_search_finds(spark):
     chance = random.Random(2)
 
     def some_day():
-        return None if chance.random() < 0.15 else date(2023, 10, 1) + timedelta(chance.randrange(40) * 23)
+        if chance.random() < 0.15:
+            return None
+        return date(2023, 10, 1) + timedelta(chance.randrange(40) * 23)
 
     spans = [(chance.randrange(30), some_day(), some_day(), tag) for tag in range(200)]
 
@@ -114,7 +118,8 @@ def test_the_covering_interval_is_the_one_that_a_search_finds(spark):
     intervals = constant_table(spark, spans, "key INT, opens DATE, closes DATE, tag INT")
     segments = timeline(intervals, ["key"], ("opens", "closes"), ["tag"], ["tag"])
     runs = month_runs.pack(constant_table(spark, everyone, "key INT, year_month STRING"))
-    found = month_runs.unpack(attach_covering(runs, segments, ["key"]), "key", "year_month", "covering.tag")
+    covered = attach_covering(runs, segments, ["key"])
+    found = month_runs.unpack(covered, "key", "year_month", "covering.tag")
     assert tuples(found) == sorted(((*row, search(*row)) for row in everyone), key=repr)
 
 

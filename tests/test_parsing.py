@@ -21,7 +21,8 @@ CASES = {
         "1e-999999999": 0,
         "0e99": 0,
         "99999999999999": 99999999999999,
-        **dict.fromkeys(("100000000000000", "1e999999999", "1,234", "12%", "1d", "NaN", "Infinity")),
+        **dict.fromkeys(("100000000000000", "1e999999999", "NaN", "Infinity")),
+        **dict.fromkeys(("1,234", "12%", "1d")),
         **dict.fromkeys(("", " ", "-", "–", ".", "1.2.3", "1_000", "٣", " 1", "\x001", None)),
     },
     "grouped_number": {"-1,234": -1234, "1.25E8": 125000000, "Y": None, ",": None},
@@ -33,7 +34,10 @@ CASES = {
         **dict.fromkeys(("2025-02-29", "2025-06", "2025", "2025-1-31", "2025-01-31 junk", "")),
         "0000-01-01": None,
     },
-    "YYYYMMDD": {"20240115": date(2024, 1, 15), **dict.fromkeys(("2024011", "20241315", "00000000"))},
+    "YYYYMMDD": {
+        "20240115": date(2024, 1, 15),
+        **dict.fromkeys(("2024011", "20241315", "00000000")),
+    },
     "MM/DD/YYYY": {"12/30/1947": date(1947, 12, 30), "30/12/1947": None, "1/2/2025": None},
     "YYYY-MM-DD HH:MM:SS": {
         "2025-03-09 02:30:00": date(2025, 3, 9),

@@ -123,7 +123,8 @@ def test_the_blend_is_reproducible_to_the_last_digit(cohorts, cohort, expected):
 @pytest.mark.parametrize("aco", VERDICTS)
 def test_savings_are_judged_against_the_minimum_rate(current, aco):
     row, (*_, rate, minimum, status) = current[aco], VERDICTS[aco]
-    assert (row.mean_projected_updated_benchmark, row.mean_projected_updated_benchmark_pmpm) == (3000, 250)
+    assert row.mean_projected_updated_benchmark == 3000
+    assert row.mean_projected_updated_benchmark_pmpm == 250
     assert (row.projected_savings_percentage, row.estimated_msr) == (rate, minimum)
     assert row.savings_status == status
     assert row.savings_exceeds_msr == (status and status == "above_msr")
@@ -141,7 +142,7 @@ def test_a_blank_twelve_month_column_is_not_replaced_but_an_absent_one_is(cohort
     assert cohorts["decoy", "aged_dual"].national_current_expenditure_per_capita == 100
 
 
-def test_quarters_that_the_newest_delivery_cannot_calculate_are_not_current(cases, cohorts, current):
+def test_only_what_the_newest_delivery_can_calculate_is_current(cases, cohorts, current):
     assert set(current) == set(VERDICTS)
     assert not cohorts["zero_base", "esrd"].is_calculable
     superseded = cases.projected_savings.where("aco_id = 'superseded'")

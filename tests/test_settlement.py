@@ -101,7 +101,8 @@ def test_each_field_is_read_from_its_own_cell_of_the_released_copy(cases, outcom
         for fact in ("risk", "historical_benchmark", "renormalization")
     }
     for number, field in enumerate(FIELDS):
-        row = tables[field.fact][field.enrollment_type] if field.fact in tables else outcomes["whole"]
+        is_wide = field.fact not in tables
+        row = outcomes["whole"] if is_wide else tables[field.fact][field.enrollment_type]
         assert row[field.name] == (str(number) if field.kind == "text" else number)
 
 

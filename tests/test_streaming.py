@@ -37,7 +37,7 @@ def arrive(landing, feed, rows):
 
 
 def stop_after_merging(start, monkeypatch):
-    """Fail a batch once its table is changed but before Spark records it, so that it is replayed."""
+    """Fail a batch after its merge but before Spark records it, so that it is replayed."""
     merge = MergedTable.merge
 
     def merge_and_stop(*arguments, **keywords):
@@ -59,12 +59,14 @@ def test_each_cell_is_staged_once_however_late_it_is_repeated(landing, tmp_path)
     ingest_workbook_cells(landing, staged).awaitTermination()
 
     found = tuples(landing.spark.read.parquet(staged), "file_path", "row_num", "value_numeric")
-    assert found == sorted((c["file_path"], c["row_num"], int(c["value_text"])) for c in first + older)
+    cells = [(c["file_path"], c["row_num"], int(c["value_text"])) for c in first + older]
+    assert found == sorted(cells)
 
 
 def test_a_late_older_workbook_is_counted_but_displaces_nothing(landing, table, monkeypatch):
     newest = benchmark("A1", trend=None)
-    arrive(landing, "workbook_cells", newest[:2] + benchmark("A2", trend=None, performance_year="PY"))
+    yearless = benchmark("A2", trend=None, performance_year="PY")
+    arrive(landing, "workbook_cells", newest[:2] + yearless)
     stop_after_merging(lambda: track_latest_deliveries(landing, table), monkeypatch)
     settled = benchmark("A1", "D260801", trend=None, submission_id="STLMT.D260801")
     arrive(landing, "workbook_cells", newest[2:] + benchmark("A1", "D250101", trend=None) + settled)
