@@ -106,13 +106,11 @@ def year_profile(
         rostered="bool_or(rostered)",
     )
     person_year = ("person_id", "year_nbr")
-    claims = aggregate(
-        member_months, person_year, months="count(DISTINCT year_month)", paid="sum(medical_paid)"
-    )
+    paid_months = project(member_months, *person_year, "year_month", paid="medical_paid")
     profiles = aggregate(
-        stack([claims, attach_person(per_id, directory, "inner")]),
+        stack([pack(paid_months, paid="sum(paid)"), attach_person(per_id, directory, "inner")]),
         person_year,
-        covered_months="max(months)",
+        covered_months=f"sum({MONTH_COUNT})",
         medical_paid=money_total("paid"),
         payment_count="coalesce(sum(payments), 0)",
         non_claims_paid=money_total("payments_total"),

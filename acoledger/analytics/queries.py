@@ -96,10 +96,10 @@ def high_cost_member_model(
 ) -> DataFrame:
     """The chance that each member of ``year`` is high-cost in the year after.
 
-    The model learns how the year before led to ``year``. It is saved at ``model_path``, or
-    in scratch space, for ``PipelineModel.load`` and ``high_cost.score``.
+    The model learns how the year before led to ``year``. It is saved at the unused
+    ``model_path``, or in scratch space, for ``PipelineModel.load`` and ``high_cost.score``.
     """
     years = materialize(high_cost.member_years(Ledger.over(spark, data_dir).paid_month_risk))
     model = high_cost.fit(years.where(f"performance_year = {year - 1}"))
-    model.write().overwrite().save(model_path or scratch_path(spark, "high_cost_model"))
+    model.save(model_path or scratch_path(spark, "high_cost_model"))
     return high_cost.score(model, years.where(f"performance_year = {year}"))

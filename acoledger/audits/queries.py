@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from acoledger.audits import (
+    assignment,
     constraints,
     copies,
     members,
@@ -80,7 +81,7 @@ def audit_projection_consistency(spark: SparkSession, data_dir: str) -> DataFram
 
 def audit_member_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find member-months whose assignment or cohort is at odds with the lists."""
-    return members.member_assignment(Ledger.over(spark, data_dir))
+    return assignment.member_assignment(Ledger.over(spark, data_dir))
 
 
 def audit_settlement_cells(spark: SparkSession, data_dir: str) -> DataFrame:

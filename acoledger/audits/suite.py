@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 
 from acoledger.audits import (
+    assignment,
     constraints,
     copies,
     members,
@@ -35,7 +36,7 @@ STANDARD_CHECKS: dict[str, Check] = {
     "audit_agreements": projections.agreements,
     "audit_delivery_pairing": projections.delivery_pairing,
     "audit_projection_consistency": projections.projection_consistency,
-    "audit_member_assignment": members.member_assignment,
+    "audit_member_assignment": assignment.member_assignment,
     "audit_settlement_cells": settlement.settlement_cells,
     "audit_settlement_identities": settlement.settlement_identities,
     "audit_required_columns": constraints.required_columns,
@@ -73,5 +74,7 @@ def run_checks(
             return name, None, None, ERROR
         return name, errors, warnings, ERROR if errors else WARN if warnings else "pass"
 
+    # The later checks read the largest tables, so they start first.
+    outcomes = map_concurrently(ledger.spark, run, reversed(checks))
     schema = "audit_name STRING, error_rows BIGINT, warn_rows BIGINT, status STRING"
-    return constant_table(ledger.spark, map_concurrently(ledger.spark, run, checks), schema)
+    return constant_table(ledger.spark, reversed(outcomes), schema)

@@ -14,6 +14,7 @@ from acoledger.functions.text import literals
 from acoledger.operators.frames import aggregate, derive, project
 from acoledger.operators.joins import join_null_safe
 from acoledger.operators.ranking import first_per_group, over
+from acoledger.operators.sizing import fits_broadcast, spread
 
 RUN = ("base_month", "months")
 MONTH_COUNT = "bit_count(months)"
@@ -34,12 +35,14 @@ def months_between(first: str, until: str) -> str:
     return f"({stop} - {start})"
 
 
-def pack(rows: DataFrame) -> DataFrame:
-    """Turn rows with a ``year_month`` into runs. Most of this happens before the shuffle."""
-    others = [column for column in rows.columns if column != "year_month"]
-    return aggregate(
-        derive(rows, **_POSITION), (*others, "base_month"), months="bit_or(shiftleft(1, _offset))"
-    )
+def pack(rows: DataFrame, **totals: str) -> DataFrame:
+    """Turn rows with a ``year_month`` into runs. Most of this happens before the shuffle.
+
+    A column named in ``totals`` does not split runs, but is replaced by that aggregate.
+    """
+    others = [column for column in rows.columns if column not in ("year_month", *totals)]
+    months = "bit_or(shiftleft(1, _offset))"
+    return aggregate(derive(rows, **_POSITION), (*others, "base_month"), months=months, **totals)
 
 
 def unpack(runs: DataFrame, *columns: str) -> DataFrame:
@@ -93,8 +96,8 @@ def restrict(runs: DataFrame, mask: str) -> DataFrame:
 
 
 def attach_runs(rows: DataFrame, runs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left join rows that have a ``year_month`` to the one run of their key that holds it."""
-    joined = join_null_safe(
-        derive(rows, **_POSITION), runs, (*keys, "base_month"), also="getbit(months, _offset) = 1"
-    )
-    return joined.drop("_offset", *RUN)
+    """Left join scanned rows with a ``year_month`` to the one run of their key that holds it."""
+    if fits_broadcast(runs):
+        rows = spread(rows, *keys)
+    placed, holds = derive(rows, **_POSITION), "getbit(months, _offset) = 1"
+    return join_null_safe(placed, runs, (*keys, "base_month"), also=holds).drop("_offset", *RUN)

@@ -7,7 +7,7 @@ from acoledger.functions.text import first_match
 from acoledger.operators.frames import aggregate, derive, project, stack
 from acoledger.operators.joins import attach
 from acoledger.operators.ranking import over
-from acoledger.plans.keys import ACO_YEAR, QUARTER
+from acoledger.plans.keys import ACO_YEAR, BY_SHEET_ROW, QUARTER
 from acoledger.plans.ledger import Ledger
 from acoledger.plans.projection.savings import CURRENT_SAVINGS_COLUMNS
 from acoledger.sources.merged_table import MergedTable
@@ -44,7 +44,8 @@ class SavingsTable:
         cells = stack([loaded_cells, new_cells])
         affected = materialize(_affected_workbooks(loaded_cells, new_cells), "affected")
         years = aggregate(affected, ACO_YEAR)
-        needed = attach(cells, aggregate(affected, ["file_path"]), ["file_path"], "left_semi")
+        files = aggregate(affected, ["file_path"])
+        needed = attach(cells, files, ["file_path"], "left_semi", BY_SHEET_ROW)
         recomputed = self._current_savings(needed).join(years, list(ACO_YEAR), "left_semi")
         rows = materialize(recomputed, "savings")
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from acoledger.functions.text import translated
 from acoledger.operators.frames import aggregate, project, stack
-from acoledger.operators.joins import Salt, attach
+from acoledger.operators.joins import Salt, attach, join_null_safe
 from acoledger.operators.ranking import descending, first_per_group
 
 # The ways from an id to a person, in order of trust.
@@ -59,7 +59,7 @@ def person_directory(persons: DataFrame, links: DataFrame) -> DataFrame:
     routes = stack(
         [
             project(persons, "person_id", bene_mbi_id="person_id", route=str(DIRECT)),
-            mapped.join(persons, "person_id", "left_semi"),
+            join_null_safe(mapped, persons, ["person_id"], "left_semi"),
         ]
     )
     return first_per_group(routes, ["bene_mbi_id"], ["route"])

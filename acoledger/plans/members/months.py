@@ -6,7 +6,6 @@ from acoledger.functions.cohorts import cohort_of_flag
 from acoledger.functions.text import first_match
 from acoledger.operators.frames import project
 from acoledger.operators.month_runs import RUN, attach_runs, overlay, pack, unpack
-from acoledger.operators.sizing import spread
 from acoledger.plans.keys import ACO_PERSON, MEMBER, MEMBER_MONTH
 from acoledger.plans.members.eligibility import attach_covering_span
 
@@ -63,4 +62,4 @@ def member_month_risk(member_runs: DataFrame) -> DataFrame:
 
 def attach_member_risk(member_months: DataFrame, member_runs: DataFrame) -> DataFrame:
     """Give each paid member-month the columns of its resolved run."""
-    return attach_runs(spread(member_months, "person_id"), member_runs, MEMBER)
+    return attach_runs(member_months, member_runs, MEMBER)

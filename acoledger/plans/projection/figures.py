@@ -13,6 +13,7 @@ from acoledger.functions.cohorts import COHORTS
 from acoledger.functions.parsing import to_double
 from acoledger.functions.text import literals, one_of, translated
 from acoledger.operators.frames import aggregate, derive, project
+from acoledger.operators.joins import join_null_safe
 from acoledger.plans.projection.pairing import PATH_COLUMNS
 from acoledger.plans.workbooks import labels as sheets
 from acoledger.plans.workbooks.labels import AGREEMENT_YEARS, QUARTERS, Labels
@@ -94,9 +95,9 @@ def _national(in_sheet: str) -> str:
     return f"map({', '.join(entries)})"
 
 
-def workbook_figures(staged: DataFrame, labels: Labels) -> DataFrame:
-    """One row per ``file_path``, with all of its figures in a struct ``workbook`` of fixed size."""
-    of_cohort = {
+def _cohort_lines(cells: DataFrame) -> DataFrame:
+    """Per workbook and cohort, one row with its ``line`` of figures and one per national column."""
+    figures = {
         "historical": _greatest("historical"),
         "trend": _across("trend", AGREEMENT_YEARS),
         "spending": _greatest(_PER_CAPITA, sheets.OWN_COLUMN),
@@ -104,10 +105,11 @@ def workbook_figures(staged: DataFrame, labels: Labels) -> DataFrame:
         "regional_base": _greatest("regional_expenditure", sheets.BASE_YEAR_COLUMN),
         **{metric: _across(metric, QUARTERS) for metric in sheets.REGIONAL_METRICS.values()},
     }
-    lines = aggregate(
-        _figure_cells(staged, labels),
+    line = ", ".join(f"{value} AS {name}" for name, value in figures.items())
+    return aggregate(
+        cells,
         ["file_path", "enrollment_type", "is_annual", "national_label"],
-        line=f"struct({', '.join(f'{value} AS {name}' for name, value in of_cohort.items())})",
+        line=f"if(national_label IS NULL, struct({line}), NULL)",
         national="max(figure)",
         preference="if(contains(upper(national_label), '12-MONTH'), '0', '1') || national_label",
         heads=_greatest(_HEAD_COUNT, sheets.OWN_COLUMN),
@@ -116,12 +118,19 @@ def workbook_figures(staged: DataFrame, labels: Labels) -> DataFrame:
             "FILTER (WHERE metric = 'regional_expenditure' AND figure IS NOT NULL)"
         ),
     )
-    cohorts = "collect_list(if(national_label IS NULL, struct(enrollment_type, line), NULL))"
+
+
+def workbook_figures(staged: DataFrame, labels: Labels) -> DataFrame:
+    """One row per ``file_path``, with all of its figures in a struct ``workbook`` of fixed size."""
+    lines = ", ".join(
+        f"'{cohort}', first(line, true) FILTER (WHERE enrollment_type = '{cohort}')"
+        for cohort in (*COHORTS, "total")
+    )
     return aggregate(
-        lines,
+        _cohort_lines(_figure_cells(staged, labels)).repartition("file_path"),
         ["file_path"],
         workbook=(
-            f"struct(map_from_entries({cohorts}) AS cohorts,"
+            f"struct(map({lines}) AS cohorts,"
             f" {_national('is_annual')} AS annual_national,"
             f" {_national('NOT is_annual')} AS quarterly_national,"
             " max(heads) AS head_count, max(reported) AS latest_quarter)"
@@ -147,7 +156,7 @@ def attach_benchmark_inputs(pairings: DataFrame, figures: DataFrame) -> DataFram
         path.removesuffix("_file_path"): f"first(workbook) FILTER (WHERE role = {role})"
         for role, path in enumerate(PATH_COLUMNS)
     }
-    named = project(pairings, *kept, paths).join(figures, "file_path", "left")
+    named = join_null_safe(project(pairings, *kept, paths), figures, ["file_path"])
     by_cohort = derive(
         aggregate(named, kept, **workbooks), enrollment_type=f"explode(array({literals(COHORTS)}))"
     )

@@ -10,7 +10,6 @@ from acoledger.operators.frames import project
 from acoledger.operators.joins import attach
 from acoledger.operators.month_runs import RUN, attach_runs, claim_months, overlay, pack
 from acoledger.operators.ranking import ascending, descending
-from acoledger.operators.sizing import spread
 from acoledger.plans.keys import ACO_PERSON, ACO_YEAR, BY_PERSON
 from acoledger.plans.members.identity import DIRECT, ROUTE_NAMES
 from acoledger.plans.members.months import attach_member_risk
@@ -82,7 +81,7 @@ def member_settlement(
 
     A year counts as settled here only if it has a projection for the rates to stand beside.
     """
-    months = attach_runs(spread(member_months, "person_id"), runs, ACO_PERSON)
+    months = attach_runs(member_months, runs, ACO_PERSON)
     projected = cards.join(current_projections, list(ACO_YEAR), "left_semi")
     with_rates = attach(months, projected, ACO_YEAR, salt=BY_PERSON)
     return _settled_view(with_rates, ("member_month_id", *ACO_YEAR))

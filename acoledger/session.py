@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -20,12 +20,17 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Cells and lists compress to a few bytes a row, so the default splits hold too many rows.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "1m",
     # A build generates far more classes than the default cache holds, and reuses many.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Without these, compiling a class asks the session for artifacts that it does not have,
     # and building a column records a Python stack trace.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Adaptive execution describes the whole plan again after every stage; keep that short.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 
@@ -67,9 +72,11 @@ def map_concurrently(
 
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(tagged), item) for item in items]
-        for future in wait(futures, return_when=FIRST_EXCEPTION).done:
-            if future.exception():
-                pool.shutdown(wait=False, cancel_futures=True)
-                spark.sparkContext.cancelJobsWithTag(tag)
-                raise future.exception()
-        return [future.result() for future in futures]
+        try:
+            for future in as_completed(futures):
+                future.result()
+        except BaseException:
+            pool.shutdown(wait=False, cancel_futures=True)
+            spark.sparkContext.cancelJobsWithTag(tag)
+            raise
+    return [future.result() for future in futures]

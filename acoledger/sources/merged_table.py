@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from acoledger.functions.text import one_of
 from acoledger.operators.frames import aggregate, derive, stack
@@ -11,6 +11,7 @@ from acoledger.operators.joins import join_null_safe
 from acoledger.sources.folders import Folder, OwnFolder
 
 DEFAULT_BUCKETS = 64
+_BUCKET_PREFIX = "bucket="
 _READY, _APPLIED = "_READY", "_APPLIED"
 
 
@@ -32,26 +33,28 @@ class MergedTable:
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.bucket = f"CAST(pmod(xxhash64({', '.join(spread_by)}), {buckets}) AS INT)"
+        self._bucket = f"CAST(pmod(xxhash64({', '.join(spread_by)}), {buckets}) AS INT)"
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.folder.path).drop("bucket")
 
+    def bucketed(self, rows: DataFrame) -> DataFrame:
+        """Add the ``bucket`` that each row belongs in."""
+        return derive(rows, bucket=self._bucket)
+
     def create_if_absent(self, like: DataFrame) -> None:
         """Make sure that the table can be read, with the columns of ``like``, even if empty."""
-        if not _bucket_names(self.folder):
-            self._write_empty(like, "bucket=0")
+        if not buckets_in(self.folder):
+            self._write_empty(like, 0)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
+        """Make ``rows`` the whole table. A folder that holds anything else is refused."""
+        if not all(name.startswith((_BUCKET_PREFIX, "_", ".")) for name in self.folder.names()):
+            raise FileExistsError(f"{self.folder.path} holds more than a merged table")
         self.finish_stopped_merges(rows)
-        _write_buckets(derive(rows, bucket=self.bucket), self.folder.path, "static")
+        write_buckets(self.bucketed(rows), self.folder.path)
         self.create_if_absent(rows)
 
-    def touched_buckets(self, scope: DataFrame) -> list[int]:
-        """The buckets that rows like those of ``scope`` fall in; at most ``buckets`` of them."""
-        return [row.bucket for row in aggregate(scope, [f"{self.bucket} AS bucket"]).collect()]
-
     def merge(self, rows: DataFrame, scope: DataFrame, **derived_keys: str) -> None:
         """Make ``rows`` the table's only rows for the key values that ``scope`` lists.
 
@@ -59,20 +62,20 @@ class MergedTable:
         does not store is defined in ``derived_keys``. Merging twice equals merging once.
         """
         self.finish_stopped_merges(rows)
-        touched = self.touched_buckets(scope)
+        touched = [row.bucket for row in aggregate(self.bucketed(scope), ["bucket"]).collect()]
         if not touched:
             return
-        contents = derive(rows, bucket=self.bucket)
-        if _bucket_names(self.folder):
+        contents = self.bucketed(rows)
+        if buckets_in(self.folder):
             stored = self.spark.read.schema(contents.schema).parquet(self.folder.path)
             keyed = derive(stored.where(one_of("bucket", touched)), **derived_keys)
             kept = join_null_safe(keyed, scope, scope.columns, "left_anti")
             contents = stack([kept.selectExpr(*contents.columns), contents])
 
         staged = OwnFolder(self.spark, f"{self.folder.path}/_merges/{uuid.uuid4().hex}")
-        _write_buckets(contents, f"{staged.path}/rows", "static")
+        write_buckets(contents, f"{staged.path}/rows")
         for bucket in touched:
-            (staged / f"rows/bucket={bucket}").make()
+            (staged / f"rows/{_BUCKET_PREFIX}{bucket}").make()
         staged.mark(_READY)
         self._copy_in(staged, rows)
         staged.unmark(_READY)
@@ -89,22 +92,28 @@ class MergedTable:
 
     def _copy_in(self, staged: Folder, like: DataFrame) -> None:
         source = staged / "rows"
-        rows = self.spark.read.schema(derive(like, bucket="0").schema).parquet(source.path)
-        _write_buckets(rows, self.folder.path, "dynamic", regroup=False)
-        for name in _bucket_names(source):
-            if not (source / name).names():
-                self._write_empty(like, name)
+        rows = self.spark.read.schema(self.bucketed(like).schema).parquet(source.path)
+        _bucket_writer(rows, "dynamic").parquet(self.folder.path)
+        # A dynamic overwrite skips a bucket that the merge left without rows.
+        for bucket in buckets_in(source):
+            if not (source / f"{_BUCKET_PREFIX}{bucket}").names():
+                self._write_empty(like, bucket)
+
+    def _write_empty(self, like: DataFrame, bucket: int) -> None:
+        replace_table(like.where("false"), f"{self.folder.path}/{_BUCKET_PREFIX}{bucket}")
+
 
-    def _write_empty(self, like: DataFrame, bucket_name: str) -> None:
-        like.limit(0).write.mode("overwrite").parquet(f"{self.folder.path}/{bucket_name}")
+def buckets_in(folder: Folder) -> list[int]:
+    """The buckets that have a partition in ``folder``."""
+    partitions = (name for name in folder.names() if name.startswith(_BUCKET_PREFIX))
+    return [int(name.removeprefix(_BUCKET_PREFIX)) for name in partitions]
 
 
-def _bucket_names(folder: Folder) -> list[str]:
-    return [name for name in folder.names() if name.startswith("bucket=")]
+def write_buckets(bucketed: DataFrame, path: str) -> None:
+    """Write a partition per bucket. Rebalancing splits a large one over tasks."""
+    _bucket_writer(bucketed.hint("rebalance", "bucket"), "static").parquet(path)
 
 
-def _write_buckets(rows: DataFrame, path: str, overwrite: str, regroup: bool = True) -> None:
-    """Write by bucket. Rebalancing splits a large bucket over tasks and merges small ones."""
-    grouped = rows.hint("rebalance", "bucket") if regroup else rows
-    writer = grouped.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
-    writer.partitionBy("bucket").parquet(path)
+def _bucket_writer(rows: DataFrame, overwrite: str) -> DataFrameWriter:
+    writer = rows.write.partitionBy("bucket").mode("overwrite")
+    return writer.option("partitionOverwriteMode", overwrite)

@@ -5,10 +5,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from acoledger.operators.frames import aggregate, derive, project, stack
 from acoledger.operators.joins import attach
+from acoledger.plans.keys import BY_PERSON
 from acoledger.plans.members import assignment
 from acoledger.sources.merged_table import MergedTable
 from acoledger.sources.scratch import materialize
-from acoledger.streaming.landing import BatchLog, Landing
+from acoledger.streaming.landing import Landing, LogEntry
 
 _ACO_CALENDAR_YEAR = ("aco_id", "calendar_year")
 _YEAR_OF_RUN = "left(base_month, 4)"
@@ -25,20 +26,21 @@ def upsert_assignments(
     ``directory`` maps ids to people and is fixed for the life of the table.
     """
     directory = materialize(directory, "directory")
-    list_log = BatchLog(landing, "lists", table)
-    run_log = BatchLog(landing, "candidates", table)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        new_lists = list_log.record(batch_id, assignment.dated_lists(batch))
-        new_runs = run_log.record(batch_id, assignment.candidate_runs(batch, directory))
-        reported = project(new_lists, "aco_id", calendar_year=assignment.REPORT_YEAR_DIGITS)
-        listed = project(new_runs, "aco_id", calendar_year=_YEAR_OF_RUN)
+        lists = LogEntry(landing, "lists", batch_id, table.bucketed(assignment.dated_lists(batch)))
+        if not lists.buckets:
+            return
+        candidates = table.bucketed(assignment.candidate_runs(batch, directory))
+        runs = LogEntry(landing, "candidates", batch_id, candidates)
+
+        reported = project(lists.rows, "aco_id", calendar_year=assignment.REPORT_YEAR_DIGITS)
+        listed = project(runs.rows, "aco_id", calendar_year=_YEAR_OF_RUN)
         touched = aggregate(stack([reported, listed]), _ACO_CALENDAR_YEAR)
-        if buckets := table.touched_buckets(touched):
-            history = derive(run_log.history(buckets), calendar_year=_YEAR_OF_RUN)
-            contenders = attach(history, touched, _ACO_CALENDAR_YEAR, "left_semi")
-            rows = _decide(contenders, list_log.history(buckets).distinct())
-            table.merge(rows, touched, calendar_year="left(year_month, 4)")
+        history = derive(runs.history(lists.buckets), calendar_year=_YEAR_OF_RUN)
+        contenders = attach(history, touched, _ACO_CALENDAR_YEAR, "left_semi", BY_PERSON)
+        rows = _decide(contenders, lists.history(lists.buckets).distinct())
+        table.merge(rows, touched, calendar_year="left(year_month, 4)")
 
     nothing = landing.empty_batch("assignment_months")
     table.create_if_absent(

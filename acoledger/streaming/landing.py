@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from acoledger.functions.text import one_of
-from acoledger.operators.frames import derive
 from acoledger.session import settings_applied
-from acoledger.sources.merged_table import MergedTable
+from acoledger.sources.folders import Folder
+from acoledger.sources.merged_table import buckets_in, write_buckets
 from acoledger.sources.schemas import SCHEMAS, ddl
 from acoledger.sources.tables import constant_table
 
@@ -62,27 +62,23 @@ class Landing:
             return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 
-class BatchLog:
-    """What each batch contributed to a table, reduced, and bucketed like that table.
+class LogEntry:
+    """What one batch contributes to a table: written to the log ``name``, bucketed like the table.
 
     A repeated batch overwrites its own entry, so a restart never counts one twice.
     """
 
-    def __init__(self, landing: Landing, name: str, table: MergedTable):
-        self.spark = landing.spark
-        self.path = f"{landing.checkpoint_dir}/{name}"
-        self.table = table
-        self._schema = None
-
-    def record(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Write a batch's entry and return a scan of it."""
-        bucketed = derive(rows, bucket=self.table.bucket)
-        entry = f"{self.path}/batch={batch_id}"
-        bucketed.write.mode("overwrite").partitionBy("bucket").parquet(entry)
+    def __init__(self, landing: Landing, name: str, batch_id: int, bucketed: DataFrame):
+        self._log = Folder(landing.spark, landing.checkpoint_dir) / name
         self._schema = bucketed.schema
-        return self.spark.read.schema(self._schema).parquet(entry).drop("bucket")
+        entry = self._log / f"batch={batch_id}"
+        write_buckets(bucketed, entry.path)
+        self.rows = self._read(entry).drop("bucket")
+        self.buckets = buckets_in(entry)
 
     def history(self, buckets: list[int]) -> DataFrame:
-        """All entries so far, from the given buckets only. Call it after ``record``."""
-        entries = self.spark.read.schema(self._schema).parquet(self.path)
-        return entries.where(one_of("bucket", buckets)).drop("batch", "bucket")
+        """This entry and all before it, from the given buckets only."""
+        return self._read(self._log).where(one_of("bucket", buckets)).drop("batch", "bucket")
+
+    def _read(self, folder: Folder) -> DataFrame:
+        return folder.spark.read.schema(self._schema).parquet(folder.path)

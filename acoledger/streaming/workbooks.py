@@ -8,7 +8,7 @@ from acoledger.operators.joins import join_null_safe
 from acoledger.plans.staging.feeds import CELL_POSITION, stage_workbook_cells
 from acoledger.plans.workbooks.series import SERIES, latest_deliveries, series_workbooks
 from acoledger.sources.merged_table import MergedTable
-from acoledger.streaming.landing import BatchLog, Landing
+from acoledger.streaming.landing import Landing, LogEntry
 
 
 def ingest_workbook_cells(landing: Landing, table_path: str) -> StreamingQuery:
@@ -24,12 +24,12 @@ def ingest_workbook_cells(landing: Landing, table_path: str) -> StreamingQuery:
 
 def track_latest_deliveries(landing: Landing, register: MergedTable) -> StreamingQuery:
     """Keep one row per sheet series in ``register``: its newest workbook, and how many it has."""
-    log = BatchLog(landing, "workbooks", register)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        touched = aggregate(log.record(batch_id, series_workbooks(batch)), SERIES)
-        if buckets := register.touched_buckets(touched):
-            known = join_null_safe(log.history(buckets), touched, SERIES, "left_semi")
+        new = LogEntry(landing, "workbooks", batch_id, register.bucketed(series_workbooks(batch)))
+        if new.buckets:
+            touched = aggregate(new.rows, SERIES)
+            known = join_null_safe(new.history(new.buckets), touched, SERIES, "left_semi")
             register.merge(latest_deliveries(known), touched)
 
     no_workbooks = series_workbooks(landing.empty_batch("workbook_cells"))

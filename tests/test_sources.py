@@ -7,12 +7,11 @@ from types import SimpleNamespace
 import pytest
 
 from acoledger import Lookups, RawTables, read_lookups
-from acoledger.sources import merged_table
 from acoledger.sources.csv_files import write_csv
 from acoledger.sources.delivery import Relation, load_delivery
 from acoledger.sources.folders import OwnFolder
 from acoledger.sources.lookups import MsrBand, msr_band_faults
-from acoledger.sources.merged_table import MergedTable
+from acoledger.sources.merged_table import MergedTable, buckets_in
 from acoledger.sources.scratch import scratch_path
 from acoledger.sources.tables import constant_table, register_table
 from tests.support.rows import benchmark, raw_table, tuples
@@ -122,6 +121,9 @@ def test_scratch_space_is_shared_storage_or_nothing(spark):
 def test_an_existing_folder_cannot_be_taken_over(spark, tmp_path):
     with pytest.raises(FileExistsError):
         OwnFolder(spark, str(tmp_path))
+    (tmp_path / "notes.txt").touch()
+    with pytest.raises(FileExistsError):
+        MergedTable(spark, str(tmp_path)).replace(spark.sql("SELECT 'A1' AS aco_id"))
 
 
 class TestMergedTable:
@@ -155,8 +157,8 @@ class TestMergedTable:
 
     def test_a_merge_that_stops_after_clearing_its_buckets_is_finished(self, table, monkeypatch):
         def stop_midway(self, staged, like):
-            for name in merged_table._bucket_names(staged / "rows"):
-                self._write_empty(like, name)
+            for bucket in buckets_in(staged / "rows"):
+                self._write_empty(like, bucket)
             raise OSError("stopped")
 
         with monkeypatch.context() as patch, pytest.raises(OSError):
