@@ -6,7 +6,7 @@ from acoledger.functions.arithmetic import money_total, ratio
 from acoledger.functions.parsing import to_month_index
 from acoledger.functions.text import first_match
 from acoledger.operators.frames import aggregate, aggregate_grains, derive, project, stack
-from acoledger.operators.month_runs import MONTH_COUNT, unpack
+from acoledger.operators.month_runs import MONTH_COUNT, pack, unpack
 from acoledger.operators.ranking import over
 from acoledger.plans.keys import MEMBER
 from acoledger.plans.members.identity import attach_person

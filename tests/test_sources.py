@@ -7,6 +7,8 @@ from types import SimpleNamespace
 import pytest
 
 from acoledger import Lookups, RawTables, read_lookups
+from acoledger.plans.staging.queries import stage_payment_files
+from acoledger.plans.staging.views import expose_in_catalog
 from acoledger.sources.csv_files import write_csv
 from acoledger.sources.delivery import Relation, load_delivery
 from acoledger.sources.folders import OwnFolder
@@ -29,6 +31,17 @@ def test_csv_files_keep_text_exactly(spark, tmp_path):
     assert tuples(read_back) == sorted(rows, key=repr)
 
 
+def test_a_csv_feed_is_staged_as_a_view_of_the_session_or_the_catalog(spark, tmp_path):
+    payment = {"progid": "007", "mi": "", "lname": "A\nB"}
+    payments = raw_table(spark, "non_claims_payments", [payment])
+    write_csv(payments, str(tmp_path / "non_claims_payments.csv"))
+    assert tuples(stage_payment_files(spark, str(tmp_path))) == tuples(payments)
+    for _ in range(2):
+        expose_in_catalog(RawTables(spark, str(tmp_path), "csv"), "non_claims_payments", "default")
+    for view in ("stg_non_claims_payments", "default.stg_non_claims_payments"):
+        assert tuples(spark.table(view)) == tuples(payments)
+
+
 def test_a_csv_file_with_other_columns_is_refused(spark, tmp_path):
     (tmp_path / "claims_mbi_xref.csv").write_text("crnt_num,prvs_num\nnew,old\n")
     with pytest.raises(Exception, match="header"):
@@ -47,7 +60,7 @@ def test_catalog_tables_are_cast_and_may_leave_the_aco_out(spark):
     read = RawTables(spark, "single_aco", "catalog", aco_id="A1").read("aco_agreements")
     assert tuples(read) == [("A1", 2025, "Fixed", 0, "2025-01-02", None)]
     with pytest.raises(ValueError, match="not an external table"):
-        register_table(spark, "single_aco.aco_agreements", "elsewhere", terms.schema)
+        register_table(spark, "single_aco.aco_agreements", "elsewhere", terms.schema, "parquet")
 
 
 def test_a_delivery_loads_under_its_contract(spark, tmp_path):
@@ -70,6 +83,9 @@ def test_a_delivery_loads_under_its_contract(spark, tmp_path):
 
     deliver("final", "bnmrk_table_1", "bnmrk_table_6")
     assert tuples(RawTables(spark, raw_dir).read("workbook_cells")) == tuples(cells)
+    spark.sql("CREATE DATABASE loaded")
+    expose_in_catalog(RawTables(spark, raw_dir), "workbook_cells", "loaded")
+    assert tuples(spark.table("loaded.stg_bnmrk_table_6"), "value_numeric") == [(1,)] * 8
 
     report = deliver("preliminary", "bnmrk_table_1")
     assert tuples(report) == [("bnmrk_table_1", False, True, 8), ("bnmrk_table_6", True, False, 0)]
