@@ -24,7 +24,7 @@ def expose_in_session(raw: RawTables, feed: str) -> DataFrame:
 def expose_in_catalog(raw: RawTables, feed: str, database: str) -> None:
     """Create a feed's views in ``database``, where other sessions can read them."""
     relation = raw.register(feed, database)
-    select_list = STAGINGS[feed].select_list(raw.spark.table(relation).columns)
+    select_list = STAGINGS[feed].select_list(raw.spark.sql(f"SELECT * FROM {relation}").columns)
     staged = f"SELECT {', '.join(select_list)} FROM {relation}"
     for view, condition in _view_filters(feed).items():
         body = f"SELECT * FROM ({staged}) WHERE {condition}"

@@ -9,7 +9,7 @@ from acoledger.operators.frames import aggregate, project, stack
 from acoledger.session import map_concurrently
 from acoledger.sources.folders import Folder
 from acoledger.sources.raw import RawTables
-from acoledger.sources.schemas import SCHEMAS, SETTLEMENT_SHEETS, WORKBOOK_SHEETS, ddl
+from acoledger.sources.schemas import OPTIONAL_SHEETS, SHEET_SCHEMAS, SHEETS_OF, ddl
 from acoledger.sources.tables import constant_table
 
 
@@ -22,15 +22,13 @@ class Relation(NamedTuple):
 
     @property
     def schema(self) -> str:
-        return ddl({name: kind for name, kind in SCHEMAS[self.feed].items() if name != "sheet"})
+        return ddl(SHEET_SCHEMAS[self.name])
 
 
-# A preliminary benchmark has no Table 6, and only some years have the COVID-19 tables.
-OPTIONAL_SHEETS = ("bnmrk_table_6", "aexpu_table_1a", "aexpu_table_4a")
-
-SHEET_CONTRACT = (
-    *(Relation(sheet, "workbook_cells", sheet in OPTIONAL_SHEETS) for sheet in WORKBOOK_SHEETS),
-    *(Relation(sheet, "settlement_cells") for sheet in SETTLEMENT_SHEETS),
+SHEET_CONTRACT = tuple(
+    Relation(sheet, feed, sheet in OPTIONAL_SHEETS)
+    for feed, sheets in SHEETS_OF.items()
+    for sheet in sheets
 )
 
 

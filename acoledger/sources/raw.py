@@ -5,9 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from acoledger.functions.text import literal
+from acoledger.operators.frames import derive, project, stack
 from acoledger.sources import csv_files
 from acoledger.sources.folders import Folder
-from acoledger.sources.schemas import SCHEMAS, ddl
+from acoledger.sources.schemas import OPTIONAL_SHEETS, SCHEMAS, SHEET_SCHEMAS, SHEETS_OF, ddl
 from acoledger.sources.tables import register_table
 
 FORMATS = ("parquet", "orc", "csv", "catalog")
@@ -18,8 +19,9 @@ class RawTables:
     """Where the raw tables are.
 
     In a file format, table ``name`` is the file or folder ``<location>/<name>.<format>``.
-    In the ``catalog`` format, ``location`` is a database. A deployment that serves one ACO
-    may leave ``aco_id`` out of its Parquet, ORC or catalog tables and give it here instead.
+    In the ``catalog`` format, ``location`` is a database. Either cell table may instead be
+    there as one table per sheet. A deployment that serves one ACO may leave ``aco_id`` out
+    of its Parquet, ORC or catalog member tables and give it here instead.
     """
 
     spark: SparkSession
@@ -34,27 +36,28 @@ class RawTables:
             raise ValueError("an input location is required")
 
     def has(self, name: str) -> bool:
-        if self.format == "catalog":
-            return self.spark.catalog.tableExists(self._address(name))
-        return Folder(self.spark, self._address(name)).exists()
+        return self._exists(name) or bool(self._separate_sheets(name))
 
     def read(self, name: str) -> DataFrame:
         """Scan a table under its declared schema or, without one, with the columns it has."""
-        schema = SCHEMAS.get(name)
-        if self.format == "catalog":
-            frame = self.spark.table(self._address(name))
-        else:
-            frame = self.spark.read.load(
-                self._address(name), self.format, ddl(schema) if schema else None, **self._options
-            )
-        return self._conform(frame, name) if schema else frame
+        if sheets := self._separate_sheets(name):
+            scans = (derive(self._scan(sheet), sheet=literal(sheet)) for sheet in sheets)
+            return stack(self._conform(scan, name) for scan in scans)
+        return self._conform(self._scan(name), name) if name in SCHEMAS else self._scan(name)
 
     def register(self, name: str, database: str) -> str:
-        """Make a table addressable from catalog views, and return its qualified name."""
+        """Make a table addressable from catalog views, and return what to select from."""
+        if sheets := self._separate_sheets(name):
+            columns = ", ".join(SHEET_SCHEMAS[sheets[0]])
+            parts = (
+                f"SELECT {literal(sheet)} AS sheet, {columns} FROM {self.register(sheet, database)}"
+                for sheet in sheets
+            )
+            return f"({' UNION ALL '.join(parts)})"
         if self.format == "catalog":
             return self._address(name)
         external = f"{database}.raw_{name}"
-        path, schema = self._address(name), self.read(name).schema
+        path, schema = self._address(name), self._scan(name).schema
         register_table(self.spark, external, path, schema, self.format, **self._options)
         return external
 
@@ -67,6 +70,25 @@ class RawTables:
             return f"{self.location}.{name}"
         return f"{self.location}/{name}.{self.format}"
 
+    def _exists(self, name: str) -> bool:
+        if self.format == "catalog":
+            return self.spark.catalog.tableExists(self._address(name))
+        return Folder(self.spark, self._address(name)).exists()
+
+    def _separate_sheets(self, name: str) -> list[str]:
+        """The tables that stand in for an absent cell table, provided no required one lacks."""
+        if name not in SHEETS_OF or self._exists(name):
+            return []
+        present = [sheet for sheet in SHEETS_OF[name] if self._exists(sheet)]
+        return present if set(SHEETS_OF[name]) <= {*present, *OPTIONAL_SHEETS} else []
+
+    def _scan(self, name: str) -> DataFrame:
+        if self.format == "catalog":
+            return self.spark.table(self._address(name))
+        schema = SCHEMAS.get(name) or SHEET_SCHEMAS.get(name)
+        declared = ddl(schema) if schema else None
+        return self.spark.read.load(self._address(name), self.format, declared, **self._options)
+
     def _conform(self, frame: DataFrame, name: str) -> DataFrame:
         schema = SCHEMAS[name]
         if self.format != "catalog" and not self.aco_id and frame.columns == list(schema):
@@ -75,4 +97,4 @@ class RawTables:
         if self.aco_id and "aco_id" in schema:
             stated = values["aco_id"] if "aco_id" in map(str.lower, frame.columns) else "NULL"
             values["aco_id"] = f"coalesce({stated}, {literal(self.aco_id)})"
-        return frame.selectExpr(*(f"{value} AS {column}" for column, value in values.items()))
+        return project(frame, **values)

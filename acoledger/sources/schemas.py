@@ -28,6 +28,11 @@ WORKBOOK_SHEETS = tuple(
 # The sheets of the settlement workbook, with the code that the payer prints on each.
 SETTLEMENT_SHEETS = {f"stlmt_table_{code.lower()}": code for code in ("1", "2", "3", "A1", "A2")}
 
+SHEETS_OF = {"workbook_cells": WORKBOOK_SHEETS, "settlement_cells": tuple(SETTLEMENT_SHEETS)}
+
+# A preliminary benchmark has no Table 6, and only some years have the COVID-19 tables.
+OPTIONAL_SHEETS = ("bnmrk_table_6", "aexpu_table_1a", "aexpu_table_4a")
+
 
 def _text(names: str) -> dict[str, str]:
     return dict.fromkeys(names.split(), "STRING")
@@ -104,6 +109,13 @@ SCHEMAS: dict[str, Schema] = {
     },
 }
 
+# A sheet that comes as a table of its own has the columns of its cell table, except its name.
+SHEET_SCHEMAS: dict[str, Schema] = {
+    sheet: {column: kind for column, kind in SCHEMAS[feed].items() if column != "sheet"}
+    for feed, sheets in SHEETS_OF.items()
+    for sheet in sheets
+}
+
 # Feeds whose columns the payer changes from year to year. They keep the columns they bring.
 QUALITY_FEEDS = (
     "quality_rosters",

@@ -14,6 +14,7 @@ from acoledger.sources.delivery import Relation, load_delivery
 from acoledger.sources.folders import OwnFolder
 from acoledger.sources.lookups import MsrBand, msr_band_faults
 from acoledger.sources.merged_table import MergedTable, buckets_in
+from acoledger.sources.schemas import SETTLEMENT_SHEETS
 from acoledger.sources.scratch import scratch_path
 from acoledger.sources.tables import constant_table, register_table
 from tests.support.rows import benchmark, raw_table, tuples
@@ -63,6 +64,21 @@ def test_catalog_tables_are_cast_and_may_leave_the_aco_out(spark):
         register_table(spark, "single_aco.aco_agreements", "elsewhere", terms.schema, "parquet")
 
 
+def test_a_table_per_sheet_stands_in_for_a_cell_table(spark, tmp_path):
+    rows = [{"sheet": sheet, "value_text": f"{n},000"} for n, sheet in enumerate(SETTLEMENT_SHEETS)]
+    raw = RawTables(spark, str(tmp_path), "orc")
+    for row in rows:
+        assert not raw.has("settlement_cells")
+        sheet = raw_table(spark, "settlement_cells", [row]).drop("sheet")
+        sheet.write.orc(str(tmp_path / f"{row['sheet']}.orc"))
+    stacked = raw_table(spark, "settlement_cells", rows)
+    assert tuples(raw.read("settlement_cells")) == tuples(stacked)
+
+    spark.sql("CREATE DATABASE per_sheet")
+    expose_in_catalog(raw, "settlement_cells", "per_sheet")
+    assert tuples(spark.table("per_sheet.stg_stlmt_table_a1"), "value_numeric") == [(3000,)]
+
+
 def test_a_delivery_loads_under_its_contract(spark, tmp_path):
     contract = [
         Relation("bnmrk_table_1", "workbook_cells"),
