@@ -1,4 +1,4 @@
-"""The command line: ``python -m acoledger {build,test,load} ...``.
+"""The command line: ``python -m acoledger {build,test,load,run} ...``.
 
 The exit status is 0 for success, 1 for a failed run or error findings, and 2 for bad arguments.
 """
@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from acoledger.audits.suite import ALL_CHECKS, run_checks
+from acoledger.jobs import JOBS, describe_jobs
 from acoledger.plans.build import ENVIRONMENTS, build, environment_dir
 from acoledger.plans.ledger import DEFAULT_RISK_SCORE_CAP, Ledger, checked_cap
 from acoledger.plans.published import published_ledger
@@ -61,6 +62,17 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--delivery", required=True, type=_location)
     loading.add_argument("--raw", required=True, type=_location)
     loading.set_defaults(run=_load)
+
+    running = commands.add_parser(
+        "run",
+        help="run one job on a folder of raw tables",
+        epilog=describe_jobs(),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    running.add_argument("job", choices=JOBS, metavar="JOB", help="one of those listed below")
+    running.add_argument("--input", required=True, type=_location)
+    running.add_argument("--output", required=True, type=_location, help="new folder for the rows")
+    running.set_defaults(run=_run)
     return parser
 
 
@@ -92,6 +104,11 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _run(spark: SparkSession, args: argparse.Namespace) -> int:
+    JOBS[args.job](spark, args.input).write.parquet(args.output)
+    return 0
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:

@@ -4,6 +4,8 @@ Little about a member changes from month to month. A run stands for all months o
 calendar year that agree in every other column: ``base_month`` is that year's January as
 ``YYYYMM``, and bit n of ``months`` is the month n later. Text that is no month is its own
 base with only bit 0 set, so packing and unpacking lose nothing but repeats.
+
+For example, equal rows for 202501, 202502 and 202504 are the run ("202501", 0b1011).
 """
 
 from collections.abc import Sequence
@@ -73,13 +75,11 @@ def overlay(runs: DataFrame, layer: DataFrame, keys: Sequence[str]) -> DataFrame
     it lacks.
     """
     year = [*keys, "base_month"]
-    with_gap = derive(
-        layer,
-        _gap=(
-            f"if(months = {over('max(months)', year)}, "
-            f"{_WHOLE_YEAR} - {over('bit_or(months)', year)}, 0)"
-        ),
-    )
+    # One run of each year also emits the months that no run has, as a piece without values.
+    # The pieces then cover the whole year, and the join has no remainder to keep track of.
+    is_chosen = f"months = {over('max(months)', year)}"
+    uncovered = f"{_WHOLE_YEAR} - {over('bit_or(months)', year)}"
+    with_gap = derive(layer, _gap=f"if({is_chosen}, {uncovered}, 0)")
     pieces = project(
         project(with_gap, "*", "posexplode(array(months, _gap)) AS (_is_gap, _piece)"),
         *year,

@@ -113,9 +113,9 @@ def candidate_runs(assignments: DataFrame, directory: DataFrame) -> DataFrame:
         for flag, column in enumerate(COHORT_SCORE_COLUMNS, start=1)
     )
     months = " ".join(f"WHEN '{column[-2:]}' THEN {column}" for column in MONTHLY_SCORE_COLUMNS)
-    own_month_score = f"CASE substr(bene_member_month, 5, 2) {months} END"
+    dated = _identified(assignments).where("bene_member_month IS NOT NULL")
     rows = project(
-        _identified(assignments).where("bene_member_month IS NOT NULL"),
+        derive(dated, month_digits="substr(bene_member_month, 5, 2)"),
         *LIST_FILE,
         "file_date",
         "enroll_flag",
@@ -125,7 +125,7 @@ def candidate_runs(assignments: DataFrame, directory: DataFrame) -> DataFrame:
         bene_mbi_id="current_bene_mbi_id",
         year_month="bene_member_month",
         score_column=f"CASE {filled} END",
-        risk_score=f"coalesce({', '.join(COHORT_SCORE_COLUMNS)}, {own_month_score})",
+        risk_score=f"coalesce({', '.join(COHORT_SCORE_COLUMNS)}, CASE month_digits {months} END)",
     )
     return attach_person(pack(rows), directory, "inner")
 

@@ -1,4 +1,8 @@
-"""Which workbooks and agreement terms each projection reads."""
+"""Which workbooks and agreement terms each projection reads.
+
+The cells are first reduced to one row per workbook. Only those rows are partitioned by ACO
+and year, which then serves every later ranking, grouping and join here.
+"""
 
 from pyspark.sql import DataFrame
 

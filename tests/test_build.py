@@ -51,6 +51,13 @@ def test_errors_fail_the_test_command_but_warnings_do_not(raw_dir, built):
     assert files_under(output) == before
 
 
+def test_one_job_can_be_run_into_a_new_folder(spark, raw_dir, sql, tmp_path):
+    command = ["run", "assignment_packages", "--input", raw_dir, "--output", str(tmp_path / "out")]
+    assert [cli.main(command), cli.main(command)] == [0, 1]
+    written = spark.read.parquet(str(tmp_path / "out"))
+    assert_same_rows(written.toArrow(), sql["assignment_packages"])
+
+
 def test_a_missing_input_fails_before_anything_is_written(spark, tmp_path):
     assert cli.main(["build", "dev", "--input", str(tmp_path), "--output", str(tmp_path)]) == 1
     assert cli.main(["load", "--delivery", str(tmp_path), "--raw", str(tmp_path)]) == 1
