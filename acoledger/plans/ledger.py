@@ -13,7 +13,7 @@ from acoledger.plans.risk import aco_quarter, caps, ratios
 from acoledger.plans.settlement import beside, cells, population, printed
 from acoledger.plans.staging import feeds
 from acoledger.plans.table_set import TableSet, table
-from acoledger.plans.workbooks import labels, tables
+from acoledger.plans.workbooks import labels, rankings, tables
 from acoledger.sources.lookups import Lookups
 from acoledger.sources.raw import RawTables
 from acoledger.sources.scratch import scratch_path
@@ -187,6 +187,10 @@ class Ledger(TableSet):
     def expenditures_regional(self):
         return tables.expenditures_regional(self.regional_cells, self.labels)
 
+    @table
+    def ranked_workbooks(self):
+        return rankings.from_cells(self.workbook_cells)
+
     # Projection
 
     @table
@@ -363,14 +367,13 @@ class Ledger(TableSet):
 
     @table
     def rate_cards(self):
-        # Member scores set the ACO's cap factor, which then returns to every member.
-        self.plan_storing("member_runs")
         return projected.rate_cards(self.risk_adjusted_quarters)
 
     @table
     def member_rates(self):
-        cards = self.rate_cards
-        return projected.member_rates(self.paid_month_risk, cards)
+        # The runs are read twice: they set the ACO's cap factor, which returns to every member.
+        self.plan_storing("member_runs")
+        return projected.member_rates(*self.prepare("paid_month_risk", "rate_cards"))
 
     @table
     def settled_runs(self):

@@ -145,7 +145,7 @@ def attach_head_counts(quarters: DataFrame, quarterly_cells: DataFrame) -> DataF
         ["file_path AS quarterly_file_path"],
         assigned_beneficiaries=f"max({to_double('value_text')})",
     )
-    return quarters.join(counts, "quarterly_file_path", "left")
+    return join_null_safe(quarters, counts, ["quarterly_file_path"])
 
 
 def attach_benchmark_inputs(pairings: DataFrame, figures: DataFrame) -> DataFrame:

@@ -1,7 +1,12 @@
 """Reading a finished build."""
 
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+
 from acoledger.plans.catalog import LAYER_OF, table_path
 from acoledger.plans.ledger import Ledger
+from acoledger.plans.workbooks import rankings
 from acoledger.session import map_concurrently
 from acoledger.sources.lookups import Lookups
 from acoledger.sources.raw import RawTables
@@ -27,14 +32,18 @@ PUBLISHED_AS = {
 }
 
 
-def published_ledger(raw: RawTables, target_dir: str, lookups: Lookups | None = None) -> Ledger:
-    """A ledger that reads the tables under ``target_dir`` instead of computing them.
+def with_steps(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The published tables, and the steps that they answer for.
 
     A check asks for the earliest step that has the columns it needs, which is cheapest
-    before a build. Here that step is answered by the table it was published as.
+    before a build. Afterwards it must see what was published instead.
     """
+    steps = {step: tables[name] for step, name in PUBLISHED_AS.items()}
+    return {**tables, **steps, "ranked_workbooks": rankings.from_tables(tables)}
+
+
+def published_ledger(raw: RawTables, target_dir: str, lookups: Lookups | None = None) -> Ledger:
+    """A ledger for the checks that reads the tables under ``target_dir`` and computes none."""
     paths = [table_path(target_dir, name) for name in LAYER_OF]
     scans = map_concurrently(raw.spark, lambda path: raw.spark.read.parquet(path), paths)
-    tables = dict(zip(LAYER_OF, scans, strict=True))
-    steps = {step: tables[name] for step, name in PUBLISHED_AS.items()}
-    return Ledger(raw, lookups=lookups, given={**tables, **steps})
+    return Ledger(raw, lookups=lookups, given=with_steps(dict(zip(LAYER_OF, scans, strict=True))))

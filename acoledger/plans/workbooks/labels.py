@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from acoledger.functions.text import normalized, translated
+from acoledger.functions.text import normalized, one_of, translated
 from acoledger.operators.frames import derive
 from acoledger.sources.lookups import CohortLabel
 
@@ -25,11 +25,20 @@ QUARTERS = {f"Q{number}": number for number in range(1, 5)}
 IS_IN_SETTLEMENT_BUNDLE = "startswith(submission_id, 'STLMT.')"
 
 IS_HISTORICAL = "sheet = 'bnmrk_table_1'"
+IS_TREND = "sheet = 'bnmrk_table_2'"
 IS_ACPT = "sheet = 'bnmrk_table_6'"
 IS_ANNUAL = f"sheet = 'aexpu_table_1' AND NOT {IS_IN_SETTLEMENT_BUNDLE}"
 IS_QUARTERLY = "sheet = 'qexpu_table_1'"
 IS_REGIONAL = "sheet = 'qexpu_table_2'"
 
+# Table 1 has the ACO's risk scores in section C and their ratios to BY3 in section D, where
+# only the benchmark years' columns are filled. Table 4 has the national means.
+_IS_OWN_RISK = f"{IS_HISTORICAL} AND section_code IN ('C', 'D')"
+_IS_NATIONAL_RISK = "sheet = 'bnmrk_table_4'"
+IS_RISK_SCORE = (
+    f"({_IS_OWN_RISK} AND {one_of('column_label', BENCHMARK_YEARS)}) OR {_IS_NATIONAL_RISK}"
+)
+
 # Labels of the annual and quarterly expenditure sheets: section titles, the rows that
 # stand above the first section, and column headings.
 SECTION_METRICS = {
@@ -115,15 +124,14 @@ def historical_cells(staged: DataFrame, labels: Labels) -> DataFrame:
 
 def trend_cells(staged: DataFrame, labels: Labels) -> DataFrame:
     """Benchmark Table 2: the trend factors."""
-    sheet = staged.where("sheet = 'bnmrk_table_2'")
+    sheet = staged.where(IS_TREND)
     return derive(sheet, enrollment_type=_cohort_or_total(labels), by_label="column_label")
 
 
 def risk_cells(staged: DataFrame, labels: Labels) -> DataFrame:
-    """The ACO's risk scores and their ratios to BY3 (Table 1, C and D), and Table 4's means."""
-    is_own = f"{IS_HISTORICAL} AND section_code IN ('C', 'D')"
+    """Benchmark Table 1's risk sections, marked ``is_own``, and Table 4."""
     return derive(
-        staged.where(f"({is_own}) OR sheet = 'bnmrk_table_4'"),
+        staged.where(f"({_IS_OWN_RISK}) OR {_IS_NATIONAL_RISK}"),
         is_own=IS_HISTORICAL,
         enrollment_type=f"if({IS_HISTORICAL}, {_cohort_or_total(labels)}, {listed_cohort(labels)})",
         by_label="column_label",

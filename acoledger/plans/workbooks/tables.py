@@ -6,12 +6,11 @@ filter on ``is_latest_submission``.
 
 from pyspark.sql import DataFrame
 
-from acoledger.functions.text import one_of
 from acoledger.operators.frames import aggregate, derive, project
 from acoledger.operators.joins import attach
 from acoledger.operators.ranking import descending, list_versions, over, rank_versions
 from acoledger.plans.keys import ACO_YEAR, BY_SHEET_ROW, DELIVERY, QUARTER
-from acoledger.plans.workbooks.labels import BENCHMARK_YEARS, COHORT_COLUMNS, Labels, cohort_display
+from acoledger.plans.workbooks.labels import COHORT_COLUMNS, IS_RISK_SCORE, Labels, cohort_display
 
 # Over a regional sheet's cells: the last quarter for which it reports an expenditure.
 _LATEST_REPORTED_QUARTER = (
@@ -101,7 +100,7 @@ def risk_score_grid(risk_cells: DataFrame) -> DataFrame:
     """
     own, national = "FILTER (WHERE is_own)", "FILTER (WHERE NOT is_own)"
     return aggregate(
-        risk_cells.where(f"NOT is_own OR {one_of('by_label', BENCHMARK_YEARS)}"),
+        risk_cells.where(IS_RISK_SCORE),
         (*ACO_YEAR, *DELIVERY, "enrollment_type", "by_label"),
         directory_name="max(directory_name)",
         file_name="max(file_name)",
