@@ -32,6 +32,18 @@ SHEET_CONTRACT = tuple(
 )
 
 
+def _read_delivered(spark: SparkSession, relation: Relation, path: str) -> DataFrame:
+    """Scan a relation under the contract's schema. Its file date may come as text or as a date."""
+    schema = SHEET_SCHEMAS[relation.name]
+    stored = {name.lower(): sql_type for name, sql_type in spark.read.parquet(path).dtypes}
+    if absent := [column for column in schema if column not in stored]:
+        raise ValueError(f"{path} lacks columns: {', '.join(absent)}")
+    if stored["file_date"] != "date":
+        return spark.read.schema(relation.schema).parquet(path)
+    dated = spark.read.schema(ddl({**schema, "file_date": "DATE"})).parquet(path)
+    return dated.withColumn("file_date", dated["file_date"].cast("string"))
+
+
 def load_delivery(
     spark: SparkSession,
     delivery_dir: str,
@@ -42,9 +54,9 @@ def load_delivery(
     """Replace the raw sheets under ``raw_dir`` with a delivery, and report on each.
 
     ``layout`` names a relation's Parquet file or folder inside ``delivery_dir``. A missing
-    required relation fails the load before anything is written; a missing optional one
-    becomes an empty table. Each sheet is written as a table of its own, in a place that
-    also makes it a partition of its cell table, so a job scans only the sheets it needs.
+    column or required relation fails the load before anything is written; a missing optional
+    relation becomes an empty table. Each sheet is written as a table of its own, in a place
+    that also makes it a partition of its cell table, so a job scans only the sheets it needs.
     """
     paths = {r.name: f"{delivery_dir}/{layout.format(**r._asdict())}" for r in contract}
     delivered = {name for name, path in paths.items() if Folder(spark, path).exists()}
@@ -55,11 +67,13 @@ def load_delivery(
     def read(relation: Relation) -> DataFrame:
         if relation.name not in delivered:
             return constant_table(spark, [], relation.schema)
-        return spark.read.schema(relation.schema).parquet(paths[relation.name])
+        return _read_delivered(spark, relation, paths[relation.name])
+
+    scans = dict(zip(contract, map_concurrently(spark, read, contract), strict=True))
 
     def load(relation: Relation) -> None:
         target = f"{raw_dir}/{relation.feed}.parquet/sheet={relation.name}"
-        read(relation).write.mode("overwrite").parquet(target)
+        scans[relation].write.mode("overwrite").parquet(target)
 
     map_concurrently(spark, load, contract)
 

@@ -75,6 +75,9 @@ class MergedTable:
 
         staged = OwnFolder(self.spark, f"{self.folder.path}/_merges/{uuid.uuid4().hex}")
         write_buckets(contents, f"{staged.path}/rows")
+        if not set(buckets_in(staged / "rows")) <= set(touched):
+            staged.remove()
+            raise ValueError("some of the rows to merge lie outside the scope")
         for bucket in touched:
             (staged / f"rows/{_BUCKET_PREFIX}{bucket}").make()
         staged.mark(_READY)

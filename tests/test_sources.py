@@ -87,17 +87,20 @@ def test_a_delivery_loads_under_its_contract(spark, tmp_path):
     cells = raw_table(spark, "workbook_cells", benchmark("A1") * 2)
     raw_dir = str(tmp_path / "raw")
 
-    def deliver(name, *sheets):
+    def deliver(name, *sheets, sent=cells):
         for sheet in sheets:
-            part = cells.where(cells.sheet == sheet).drop("sheet")
+            part = sent.where(sent.sheet == sheet).drop("sheet")
             part.write.parquet(str(tmp_path / name / f"{sheet}.parquet"))
         return load_delivery(spark, str(tmp_path / name), raw_dir, contract)
 
     with pytest.raises(FileNotFoundError, match="bnmrk_table_1"):
         deliver("incomplete", "bnmrk_table_6")
+    with pytest.raises(ValueError, match="row_label"):
+        deliver("narrow", "bnmrk_table_1", sent=cells.drop("row_label"))
     assert not (tmp_path / "raw").exists()
 
-    deliver("final", "bnmrk_table_1", "bnmrk_table_6")
+    with_dates = cells.withColumn("file_date", cells.file_date.cast("date"))
+    deliver("final", "bnmrk_table_1", "bnmrk_table_6", sent=with_dates)
     assert tuples(RawTables(spark, raw_dir).read("workbook_cells")) == tuples(cells)
     spark.sql("CREATE DATABASE loaded")
     expose_in_catalog(RawTables(spark, raw_dir), "workbook_cells", "loaded")
@@ -182,6 +185,11 @@ class TestMergedTable:
         assert table.read().columns == ["aco_id", "amount"]
         assert table.read().isEmpty()
 
+    def test_rows_that_would_replace_an_untouched_bucket_are_refused(self, table):
+        with pytest.raises(ValueError, match="outside the scope"):
+            self.merge(table, self.START, "a")
+        assert tuples(table.read()) == self.START
+
     def test_other_buckets_are_not_rewritten(self, table):
         before = set(table.read().inputFiles())
         self.merge(table, [("a", 9)], "a")
