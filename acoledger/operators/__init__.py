@@ -1 +1 @@
-"""DataFrame operators that know nothing of the domain and take their keys as arguments."""
+"""General DataFrame operators, which take their key columns as arguments."""

@@ -102,6 +102,7 @@ class Ledger(TableSet):
 
     @table
     def member_months(self):
+        """The raw table, with each month's typed ``performance_year``."""
         return projected.with_performance_year(self.raw.read("member_months"))
 
     @table
@@ -211,6 +212,7 @@ class Ledger(TableSet):
 
     @table
     def cohort_projections(self):
+        """``projected_benchmark_by_type`` before the settlement is put beside it."""
         workbooks = figures.workbook_figures(self.stage_workbook_cells, self.labels)
         inputs = figures.attach_benchmark_inputs(self.pairings, workbooks)
         return savings.blend_update_factors(inputs, self.labels)
@@ -221,11 +223,13 @@ class Ledger(TableSet):
 
     @table
     def savings_projections(self):
+        """``projected_savings`` before the settlement, with each cohort's terms on the row."""
         benchmarks = savings.mean_benchmark(self.cohort_projections)
         return savings.judge_savings(savings.estimate_msr(benchmarks, self.lookups.msr_bands))
 
     @table
     def current_projections(self):
+        """The savings projections that the newest benchmark delivery can calculate."""
         return savings.current_rows(self.savings_projections, savings.SAVINGS_ANNUAL_FIGURES)
 
     @table
@@ -259,11 +263,13 @@ class Ledger(TableSet):
 
     @table
     def governing_runs(self):
+        """The governing list row of each ACO, person and month, packed into month runs."""
         candidates = assignment.candidate_runs(self.assignment_months, self.person_directory)
         return assignment.governing_runs(candidates, assignment.dated_lists(self.assignment_months))
 
     @table
     def member_runs(self):
+        """``member_month_risk`` packed into month runs."""
         spine = months.member_spine(self.member_months)
         return months.resolve_member_runs(spine, self.governing_runs, self.eligibility_spans)
 
@@ -273,6 +279,7 @@ class Ledger(TableSet):
 
     @table
     def paid_month_risk(self):
+        """Every paid member-month with its assignment status, cohort and score."""
         return months.attach_member_risk(self.member_months, self.member_runs)
 
     # Settlement
@@ -287,6 +294,7 @@ class Ledger(TableSet):
 
     @table
     def settled_figures(self):
+        """``settlement_outcome`` without the count of deliveries."""
         return printed.settled_figures(self.settlement_values)
 
     @table
@@ -345,6 +353,7 @@ class Ledger(TableSet):
 
     @table
     def risk_adjusted_quarters(self):
+        """``benchmark_aco_quarter`` before the settlement is put beside it."""
         return caps.apply_caps(self.quarter_risk_ratios, self.cap)
 
     @table
@@ -367,10 +376,12 @@ class Ledger(TableSet):
 
     @table
     def rate_cards(self):
+        """Per ACO and year, the figures from which its members' rates follow."""
         return projected.rate_cards(self.risk_adjusted_quarters)
 
     @table
     def member_rates(self):
+        """``member_month_benchmark`` without the settled view."""
         # The runs are read twice: they set the ACO's cap factor, which returns to every member.
         self.plan_storing("member_runs")
         return projected.member_rates(*self.prepare("paid_month_risk", "rate_cards"))
@@ -385,6 +396,7 @@ class Ledger(TableSet):
 
     @table
     def member_settlement(self):
+        """The settled view of every paid member-month, without the projected one."""
         parts = self.store("settled_runs", "settled_rate_cards", "current_projections")
         return settled.member_settlement(self.member_months, *parts)
 
