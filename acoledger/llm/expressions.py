@@ -1,12 +1,17 @@
 """Column expressions that the corpus operators share."""
 
 import json
+import string
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+# Characters are listed singly, as Java then tests a whole class with one table lookup.
+SPACE = r" \t\n\x0B\f\r"
+PUNCTUATION = "".join("\\" + mark for mark in string.punctuation)
+WORD = f"[^{SPACE}]+"
+BARE_WORD = f"[^{SPACE}{PUNCTUATION}]+"
 
 
 def text_or_empty(column: str = "text") -> Column:
@@ -24,7 +29,10 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def constant(value: object, data_type: str) -> Column:
-    """A large nested literal. It crosses to the JVM as one string, which Catalyst folds."""
+    """A large nested literal. It crosses to the JVM as one string, which Catalyst folds.
+
+    Bind it with ``let``, so that a plan holds and builds one copy however often it is used.
+    """
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
@@ -33,6 +41,11 @@ def indexes(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
 
+def total(values: Column, data_type: str = "long") -> Column:
+    """The sum of an array."""
+    return F.aggregate(values, F.lit(0).cast(data_type), lambda so_far, value: so_far + value)
+
+
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """The inclusive prefix scan of an array under an associative ``combine``.
 

@@ -1,19 +1,50 @@
 """The corpus operators as jobs over a folder of tables, with their production settings."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from acoledger.llm.mixing import Mix, cyclic_weights, measure, solve_mix
+from acoledger.llm.neighbours.search import nearest_neighbours
+from acoledger.llm.quality import fit_log_ratios, rate_quality
 from acoledger.llm.simhash.dedup import near_duplicate_groups
+from acoledger.llm.tokens import bpe
 from acoledger.llm.tokens.counting import count_tokens
 from acoledger.llm.tokens.libraries import vocabulary_path
+from acoledger.llm.toxicity import fit_toxicity, score_toxicity
 from acoledger.operators.frames import derive, project
 
 CONTEXT_TOKENS = 1024
+SOURCE_WEIGHTS = (5, 2, 1)
+IS_HELD_OUT = "crc32(string(doc_id)) % 5 <=> 0"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids of the documents that are labelled as being of good quality."""
+    return read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+
+
+def production_mix(sizes: DataFrame) -> Mix:
+    """One and a half times the corpus's words, with no document taken more than twice."""
+    return solve_mix(sizes, cyclic_weights(sizes, SOURCE_WEIGHTS), budget=1.5, max_copies=2)
+
+
+def encoded_with_digests(documents: DataFrame) -> DataFrame:
+    """Each document's token ids, with digests of the ids and of what they decode to."""
+    ranks = bpe.read_ranks(vocabulary_path("byte_bpe_50k.tiktoken"))
+    ids = F.col("ids")
+    return bpe.encode(documents, ranks).select(
+        "doc_id",
+        F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(bpe.packed(ids, ranks), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode(ids, ranks), 256).alias("decoded_sha256"),
+        ids,
+    )
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows a 1,024-token context."""
     documents = read_table(spark, data_dir, "documents")
@@ -26,3 +57,39 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
     in_hex = "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint"
     return project(groups, "doc_id", in_hex, "component_id", "component_size")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the training mix takes from each document, beside its source's target."""
+    sizes = measure(read_table(spark, data_dir, "documents"))
+    allotted = derive(production_mix(sizes).allot(sizes), taken="copies * size")
+    return allotted.select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "rate", "copies"
+    )
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality measures, and whether it is kept."""
+    documents = read_table(spark, data_dir, "documents")
+    rated = rate_quality(documents, fit_log_ratios(documents, trusted_documents(spark, data_dir)))
+    return rated.select(*(name for name in rated.columns if name != "log_ratio"), "log_ratio")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic. The labels of a fifth are held out to judge that by."""
+    documents = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where(f"NOT ({IS_HELD_OUT})")
+    scores = score_toxicity(documents, fit_toxicity(documents, labels))
+    judged = derive(scores, held_out=IS_HELD_OUT, predicted="int(score >= 0.5)")
+    return judged.select("doc_id", "held_out", "score", "predicted", "log_ratio")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 others of largest inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"), k=20)
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's token count, with digests of its ids and of the bytes they decode to."""
+    return encoded_with_digests(read_table(spark, data_dir, "documents")).drop("ids")
