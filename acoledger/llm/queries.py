@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from acoledger.llm.mixing import Mix, cyclic_weights, measure, solve_mix
 from acoledger.llm.neighbours.search import nearest_neighbours
+from acoledger.llm.pages.extraction import extract_main_text
+from acoledger.llm.pii.candidates import BASE_KINDS
+from acoledger.llm.pii.examples import synthetic_examples
+from acoledger.llm.pii.redaction import find_pii, fit_pii
 from acoledger.llm.quality import fit_log_ratios, rate_quality
+from acoledger.llm.repeats.removal import remove_repeats
 from acoledger.llm.simhash.dedup import near_duplicate_groups
 from acoledger.llm.tokens import bpe
 from acoledger.llm.tokens.counting import count_tokens
@@ -52,6 +57,12 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return derive(counts, over_limit=f"n_tokens > {CONTEXT_TOKENS}")
 
 
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article, without menus, adverts, comments and other furniture."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return derive(extract_main_text(pages), n_chars="bigint(length(text))")
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the group of near copies it belongs to."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
@@ -59,6 +70,26 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(groups, "doc_id", in_hex, "component_id", "component_size")
 
 
+def pii_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data. The counts and the digest are of the base spans."""
+    documents = read_table(spark, data_dir, "documents")
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    def counted(condition: str) -> str:
+        return f"bigint(size(filter(spans, s -> {condition})))"
+
+    return project(
+        find_pii(documents, fit_pii(synthetic_examples(spark))),
+        "doc_id",
+        **{f"n_{kind}": counted(f"s.is_base AND s.kind = '{kind}'") for kind in BASE_KINDS},
+        base_sha256=f"sha2({listed('filter(spans, s -> s.is_base)')}, 256)",
+        spans=listed("spans"),
+        n_added=counted("NOT s.is_base"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from each document, beside its source's target."""
     sizes = measure(read_table(spark, data_dir, "documents"))
@@ -75,6 +106,18 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return rated.select(*(name for name in rated.columns if name != "log_ratio"), "log_ratio")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when 50-byte strings of earlier documents are cut out of it."""
+    return project(
+        remove_repeats(read_table(spark, data_dir, "documents"), window=50),
+        "doc_id",
+        "n_bytes",
+        n_removed="n_bytes - length(kept)",
+        n_spans="bigint(size(spans))",
+        kept_sha256="sha2(kept, 256)",
+    )
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic. The labels of a fifth are held out to judge that by."""
     documents = read_table(spark, data_dir, "documents")
