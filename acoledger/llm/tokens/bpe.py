@@ -1,9 +1,9 @@
 """Byte-level BPE encoding and decoding in Spark's higher-order functions.
 
 A text is split into words by a pattern, and each word's bytes are merged, lowest rank first,
-by a fold over a literal rank map. The corpus's distinct frequent words are folded once and
-become a second literal map; the rare rest are folded where they stand. So no text and no
-token is ever shuffled, only word counts.
+by a fold over a literal rank map. The corpus's distinct words that recur are folded once, and a
+bounded dictionary of them is broadcast; the rare rest are folded where they stand. So no text
+and no token is ever shuffled, only word counts.
 
 Inside the fold, bytes are held as Latin-1 strings, with one character for each byte.
 """
@@ -13,6 +13,9 @@ import zlib
 from collections.abc import Callable, Mapping
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -160,8 +163,8 @@ def _with_ranks(ranks: Ranks, body: Callable[[Lookup], Column]) -> Column:
     return _with_map({token.decode("latin-1"): rank for token, rank in ranks.items()}, "int", body)
 
 
-def _encode_frequent_words(words: DataFrame, ranks: Ranks, limit: int) -> dict[str, list[int]]:
-    """The ids of at most ``limit`` short words, the most frequent of all ``words``."""
+def _encode_frequent_words(words: DataFrame, ranks: Ranks, limit: int) -> pa.Table:
+    """The ``ids`` of at most ``limit`` short words, the most frequent of all ``words``."""
     short = words.where(F.octet_length("word") <= _LONGEST_FREQUENT_WORD)
     counts = materialize(aggregate(short, ["word"], uses="count(*)").where("uses > 1"), "words")
     spectrum = derive(
@@ -171,41 +174,70 @@ def _encode_frequent_words(words: DataFrame, ranks: Ranks, limit: int) -> dict[s
     (too_few,) = spectrum.where(f"n_as_frequent > {limit}").agg(F.max("uses")).first()
     ids = _with_ranks(ranks, lambda rank_of: _word_ids(F.col("word"), rank_of))
     frequent = counts.where((F.col("uses") > (too_few or 0)) & F.is_valid_utf8("word"))
-    return dict(frequent.select("word", ids.alias("ids")).collect())
+    spread = frequent.repartition(words.sparkSession.sparkContext.defaultParallelism, "word")
+    return spread.select("word", ids.alias("ids")).toArrow().combine_chunks()
+
+
+def _look_up(texts: pa.ListArray, dictionary: pa.Table) -> pa.StructArray:
+    """Per text, its ``rare`` words, and the ``ready`` ids before, between and after them."""
+    words = texts.flatten()
+    entries = pc.index_in(words, dictionary["word"])
+    ids = dictionary["ids"].take(entries).combine_chunks()
+    text_starts = np.append(0, np.cumsum(pc.list_value_length(texts)))
+    rare = np.flatnonzero(entries.is_null().to_numpy(zero_copy_only=False))
+    rare_before = np.searchsorted(rare, text_starts)
+    cuts = np.sort(np.append(text_starts, rare + 1))
+    stretches = pa.ListArray.from_arrays(ids.offsets.take(cuts), ids.values)
+    return pa.StructArray.from_arrays(
+        [
+            pa.ListArray.from_arrays(rare_before + np.arange(len(text_starts)), stretches),
+            pa.ListArray.from_arrays(rare_before, words.take(rare)),
+        ],
+        ["ready", "rare"],
+    )
 
 
 def encode(
     documents: DataFrame,
     ranks: Ranks,
     pattern: str = SPLIT_PATTERN,
-    max_frequent_words: int = 100_000,
+    max_frequent_words: int = 1_500_000,
 ) -> DataFrame:
     """``doc_id`` and token ``ids`` for each row, as tiktoken's ``encode_ordinary`` gives them.
 
-    ``max_frequent_words`` bounds the literal map of ready-encoded words and has no effect on
-    the result. A null or empty text has no ids. Rows with a null or repeated id each keep
-    their own row, other columns are ignored, and an empty table stays empty.
+    ``max_frequent_words`` bounds the broadcast dictionary, whose words have at most 32 bytes,
+    and has no effect on the result. A null or empty text has no ids. Rows with a null or
+    repeated id each keep their own row, other columns are ignored, and an empty table stays empty.
     """
     words = matches(text_or_empty(), pattern)
     occurrences = documents.select(F.explode(words).alias("word"))
-    frequent = _encode_frequent_words(occurrences, ranks, max_frequent_words)
+    dictionary = documents.sparkSession.sparkContext.broadcast(
+        _encode_frequent_words(occurrences, ranks, max_frequent_words)
+    )
 
-    def ids(rank_of: Lookup, ready: Lookup) -> Column:
-        return F.flatten(
-            F.transform(words, lambda word: F.coalesce(ready(word), _word_ids(word, rank_of)))
-        )
+    @F.arrow_udf("struct<ready: array<array<int>>, rare: array<string>>")
+    def look_up(texts: pa.Array) -> pa.Array:
+        return _look_up(texts, dictionary.value)
 
-    encoded = _with_ranks(
-        ranks, lambda rank_of: _with_map(frequent, "array<int>", lambda ready: ids(rank_of, ready))
-    )
-    return documents.select("doc_id", encoded.alias("ids"))
+    def in_turn(rank_of: Lookup) -> Column:
+        def with_next_word(ready: Column, rare: Column) -> Column:
+            folded = F.when(rare.isNull(), F.array()).otherwise(_word_ids(rare, rank_of))
+            return F.array(ready, folded)
+
+        return F.zip_with("words.ready", "words.rare", with_next_word)
+
+    ids = F.flatten(F.flatten(_with_ranks(ranks, in_turn)))
+    looked_up = documents.select("doc_id", look_up(words).alias("words"))
+    return looked_up.select("doc_id", ids.alias("ids"))
 
 
 def _concatenated(ids: Column, pieces: list[bytes]) -> Column:
     """The ``pieces`` of the ids, end to end. Spark joins strings bytewise, valid or not."""
     table = constant([base64.b64encode(piece).decode() for piece in pieces], "array<binary>")
-    chosen = let(table.cast("array<string>"), lambda by_id: F.transform(ids, lambda n: by_id[n]))
-    return F.array_join(chosen, "").cast("binary")
+    return let(
+        table.cast("array<string>"),
+        lambda by_id: F.array_join(F.transform(ids, lambda own: by_id[own]), "").cast("binary"),
+    )
 
 
 def decode(ids: Column, ranks: Ranks) -> Column:
