@@ -31,17 +31,18 @@ def matches(text: str, pattern: str) -> str:
 def to_number(text: str) -> str:
     """A decimal literal of magnitude below 1e14, to 24 places.
 
-    Vanishing exponents are answered with zero directly, as scaling ``1e-999999999``
-    exactly would stall the task.
+    Extreme exponents are answered from the double: scaling ``1e-999999999`` exactly would
+    stall the task, and ``1e2147483647`` would raise even inside ``try_cast``.
     """
     exact = f"try_cast({text} AS {NUMBER_TYPE})"
     is_plain = matches(text, rf"\s*+{_MANTISSA}\s*+")
     is_scientific = matches(text, rf"\s*+{_MANTISSA}{_EXPONENT}\s*+")
-    vanishes = f"abs(try_cast({text} AS DOUBLE)) < 1e-26D"
-    return (
-        f"CASE WHEN {is_plain} THEN {exact} "
-        f"WHEN {is_scientific} THEN if({vanishes}, CAST(0 AS {NUMBER_TYPE}), {exact}) END"
+    magnitude = f"abs(try_cast({text} AS DOUBLE))"
+    scaled = (
+        f"CASE WHEN {magnitude} < 1e-26D THEN CAST(0 AS {NUMBER_TYPE}) "
+        f"WHEN {magnitude} < 1e15D THEN {exact} END"
     )
+    return f"CASE WHEN {is_plain} THEN {exact} WHEN {is_scientific} THEN {scaled} END"
 
 
 def to_grouped_number(text: str) -> str:

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from acoledger import Lookups, RawTables, read_lookups
+from acoledger.plans.staging import queries as staging
 from acoledger.plans.staging.queries import stage_payment_files
 from acoledger.plans.staging.views import expose_in_catalog
 from acoledger.sources.csv_files import write_csv
@@ -142,6 +143,21 @@ def test_a_lookup_file_replaces_only_its_own_lookup(spark, tmp_path):
     assert lookups.msr_bands == Lookups().msr_bands
 
 
+@pytest.mark.parametrize(
+    ("job", "feed", "text", "number"),
+    [
+        (staging.stage_workbook_cells, "workbook_cells", "value_text", "value_numeric"),
+        (staging.stage_settlement_cells, "settlement_cells", "value_text", "value_numeric"),
+        (staging.type_payment_columns, "non_claims_payments", "payamt", "amount"),
+    ],
+)
+def test_a_huge_exponent_reads_as_null(spark, tmp_path, job, feed, text, number):
+    values = ("1e2147483647", "12e2147483646", "-1E+99999999999", "1e14", "2.5e1")
+    rows = [{text: value, "sheet": "stlmt_table_1"} for value in values]
+    raw_table(spark, feed, rows).write.parquet(str(tmp_path / f"{feed}.parquet"))
+    assert tuples(job(spark.newSession(), str(tmp_path)), number) == [(25,)] + [(None,)] * 4
+
+
 def test_scratch_space_is_shared_storage_or_nothing(spark):
     path = scratch_path(spark, "trial")
     configured = spark.conf.get("spark.checkpoint.dir", None)
