@@ -9,6 +9,7 @@ from acoledger.operators.joins import attach
 from acoledger.operators.ranking import over
 from acoledger.plans.keys import ACO_YEAR, BY_SHEET_ROW, QUARTER
 from acoledger.plans.ledger import Ledger
+from acoledger.plans.projection.figures import WORKBOOK
 from acoledger.plans.projection.savings import CURRENT_SAVINGS_COLUMNS
 from acoledger.sources.merged_table import MergedTable
 from acoledger.sources.scratch import materialize
@@ -39,13 +40,14 @@ class SavingsTable:
     def refresh(self, loaded_cells: DataFrame, new_cells: DataFrame) -> DataFrame:
         """Merge in the effect of ``new_cells``, and report what happened to every quarter.
 
+        Loaded cells of ACOs without new ones are dropped as they are scanned.
         A quarter is deleted when a newer benchmark supersedes its own but cannot be calculated.
         """
-        cells = stack([loaded_cells, new_cells])
-        affected = materialize(_affected_workbooks(loaded_cells, new_cells), "affected")
-        years = aggregate(affected, ACO_YEAR)
-        files = aggregate(affected, ["file_path"])
-        needed = attach(cells, files, ["file_path"], "left_semi", BY_SHEET_ROW)
+        acos = aggregate(new_cells, ["aco_id"])
+        history = attach(loaded_cells, acos, ["aco_id"], "left_semi", BY_SHEET_ROW)
+        affected = materialize(_affected_workbooks(history, new_cells), "affected")
+        years, files = aggregate(affected, ACO_YEAR), aggregate(affected, WORKBOOK)
+        needed = attach(stack([history, new_cells]), files, WORKBOOK, "left_semi", BY_SHEET_ROW)
         recomputed = self._current_savings(needed).join(years, list(ACO_YEAR), "left_semi")
         rows = materialize(recomputed, "savings")
 
@@ -70,7 +72,7 @@ def _affected_workbooks(loaded_cells: DataFrame, new_cells: DataFrame) -> DataFr
         "aco_id",
         "file_path",
         performance_year=to_year("year_text"),
-        file_changed=over("bool_or(has_new)", ["file_path"]),
+        file_changed=over("bool_or(has_new)", WORKBOOK),
     )
     judged = derive(workbooks, year_changed=over("bool_or(file_changed)", ACO_YEAR))
     return project(judged.where("year_changed"), *ACO_YEAR, "file_path")

@@ -18,6 +18,9 @@ from acoledger.plans.projection.pairing import PATH_COLUMNS
 from acoledger.plans.workbooks import labels as sheets
 from acoledger.plans.workbooks.labels import AGREEMENT_YEARS, QUARTERS, Labels
 
+# Two ACOs may use the same path, and neither may read the other's cells.
+WORKBOOK = ("aco_id", "file_path")
+
 _PER_CAPITA = "total_expenditures_per_capita"
 _HEAD_COUNT = "total_assigned_beneficiaries"
 _AGREEMENT_YEAR = translated("acpt_performance_year_label", AGREEMENT_YEARS)
@@ -55,7 +58,7 @@ def _figure_cells(staged: DataFrame, labels: Labels) -> DataFrame:
     read = (is_historical, is_trend, sheets.IS_ANNUAL, sheets.IS_QUARTERLY, sheets.IS_REGIONAL)
     cells = project(
         staged.where(" OR ".join(f"({selection})" for selection in read)),
-        "file_path",
+        *WORKBOOK,
         metric=(
             f"CASE WHEN {sheets.IS_REGIONAL} THEN {sheets.REGIONAL_METRIC}"
             f" WHEN {sheets.IS_HISTORICAL} THEN 'historical' WHEN {sheets.IS_ACPT} THEN 'trend'"
@@ -108,7 +111,7 @@ def _cohort_lines(cells: DataFrame) -> DataFrame:
     line = ", ".join(f"{value} AS {name}" for name, value in figures.items())
     return aggregate(
         cells,
-        ["file_path", "enrollment_type", "is_annual", "national_label"],
+        [*WORKBOOK, "enrollment_type", "is_annual", "national_label"],
         line=f"if(national_label IS NULL, struct({line}), NULL)",
         national="max(figure)",
         preference="if(contains(upper(national_label), '12-MONTH'), '0', '1') || national_label",
@@ -121,14 +124,14 @@ def _cohort_lines(cells: DataFrame) -> DataFrame:
 
 
 def workbook_figures(staged: DataFrame, labels: Labels) -> DataFrame:
-    """One row per ``file_path``, with all of its figures in a struct ``workbook`` of fixed size."""
+    """One row per ``WORKBOOK``, with all of its figures in a struct ``workbook`` of fixed size."""
     lines = ", ".join(
         f"'{cohort}', first(line, true) FILTER (WHERE enrollment_type = '{cohort}')"
         for cohort in (*COHORTS, "total")
     )
     return aggregate(
-        _cohort_lines(_figure_cells(staged, labels)).repartition("file_path"),
-        ["file_path"],
+        _cohort_lines(_figure_cells(staged, labels)).repartition(*WORKBOOK),
+        WORKBOOK,
         workbook=(
             f"struct(map({lines}) AS cohorts,"
             f" {_national('is_annual')} AS annual_national,"
@@ -138,14 +141,19 @@ def workbook_figures(staged: DataFrame, labels: Labels) -> DataFrame:
     )
 
 
-def attach_head_counts(quarters: DataFrame, quarterly_cells: DataFrame) -> DataFrame:
-    """Add ``assigned_beneficiaries`` alone to rows that name a quarterly report."""
-    counts = aggregate(
-        quarterly_cells.where(f"metric = '{_HEAD_COUNT}' AND column_variant = 'aco_specific'"),
-        ["file_path AS quarterly_file_path"],
-        assigned_beneficiaries=f"max({to_double('value_text')})",
+def attach_quarter_inputs(quarters: DataFrame, quarterly_cells: DataFrame) -> DataFrame:
+    """Add the ``QUARTER_INPUTS`` alone to rows that name a quarterly report."""
+    greatest = f"max({to_double('value_text')})"
+    inputs = aggregate(
+        quarterly_cells.where(
+            f"column_variant = 'aco_specific' AND (metric = '{_HEAD_COUNT}'"
+            f" OR metric = '{_PER_CAPITA}' AND enrollment_type = 'total')"
+        ),
+        ["aco_id", "file_path AS quarterly_file_path"],
+        aco_expenditure_per_capita=f"{greatest} FILTER (WHERE metric = '{_PER_CAPITA}')",
+        assigned_beneficiaries=f"{greatest} FILTER (WHERE metric = '{_HEAD_COUNT}')",
     )
-    return join_null_safe(quarters, counts, ["quarterly_file_path"])
+    return join_null_safe(quarters, inputs, ["aco_id", "quarterly_file_path"])
 
 
 def attach_benchmark_inputs(pairings: DataFrame, figures: DataFrame) -> DataFrame:
@@ -156,7 +164,7 @@ def attach_benchmark_inputs(pairings: DataFrame, figures: DataFrame) -> DataFram
         path.removesuffix("_file_path"): f"first(workbook) FILTER (WHERE role = {role})"
         for role, path in enumerate(PATH_COLUMNS)
     }
-    named = join_null_safe(project(pairings, *kept, paths), figures, ["file_path"])
+    named = join_null_safe(project(pairings, *kept, paths), figures, WORKBOOK)
     by_cohort = derive(
         aggregate(named, kept, **workbooks), enrollment_type=f"explode(array({literals(COHORTS)}))"
     )

@@ -8,9 +8,9 @@ slopes AS (
 ),
 counted AS (
     SELECT *, (SELECT max(value_numeric) FROM expenditures_quarterly
-               WHERE file_path = quarterly_file_path AND column_variant = 'aco_specific'
-                 AND metric = 'total_assigned_beneficiaries') AS heads
-    FROM newest_reports
+               WHERE aco_id = r.aco_id AND file_path = quarterly_file_path
+                 AND column_variant = 'aco_specific' AND metric = 'total_assigned_beneficiaries') AS heads
+    FROM newest_reports r
 )
 SELECT aco_id, performance_year, period, heads::DOUBLE AS assigned_beneficiaries, aco_track,
        coalesce(msr_type, 'Variable') AS msr_type, fixed_msr_rate::DOUBLE AS fixed_msr_rate,

@@ -25,7 +25,7 @@ def minimum_savings_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The savings rate that each quarter's head count, or the ACO's election, requires."""
     ledger = Ledger.over(spark, data_dir)
     dated = ledger.latest_quarters.where("performance_year IS NOT NULL")
-    quarters = figures.attach_head_counts(dated, ledger.quarterly_cells)
+    quarters = figures.attach_quarter_inputs(dated, ledger.quarterly_cells)
     rates = savings.estimate_msr(quarters, ledger.lookups.msr_bands)
     return project(rates, *QUARTER, *savings.MSR_COLUMNS)
 
