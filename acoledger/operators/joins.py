@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acoledger.operators.frames import derive
-from acoledger.operators.sizing import fits_broadcast
+from acoledger.operators.sizing import fits_broadcast, is_scan
 from acoledger.sources.scratch import materialize
 
 
@@ -43,15 +43,15 @@ def attach(
 ) -> DataFrame:
     """Join many facts to a much smaller lookup with one row per key; nulls are equal.
 
-    The lookup grows with the data, so its size is checked. One that is not known to be
-    small is written out, which gives its true size. If it fits it is broadcast and the
-    facts stay where they are. Otherwise each key's facts are spread over several copies of
-    its lookup row. The salt is a hash, so a retried task repeats it exactly.
+    The lookup grows with the data, so it is computed once and measured. If it fits it is
+    broadcast and the facts stay where they are. Otherwise each key's facts are spread over
+    several copies of its lookup row. The salt is a hash, so a retried task repeats it exactly.
     """
-    if not fits_broadcast(lookup):
+    if not is_scan(lookup):
         lookup = materialize(lookup, "lookup")
     if fits_broadcast(lookup):
         return join_null_safe(facts, F.broadcast(lookup), keys, how)
     salted = derive(facts, _salt=f"pmod(hash({salt.columns}), {salt.ways})")
     copies = derive(lookup, _salt=f"explode(sequence(0, {salt.ways - 1}))")
-    return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")
+    # Without the hint, Spark would go by the size of the files and might broadcast after all.
+    return join_null_safe(salted, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -16,7 +16,6 @@ from acoledger.functions.text import literals
 from acoledger.operators.frames import aggregate, derive, project
 from acoledger.operators.joins import join_null_safe
 from acoledger.operators.ranking import first_per_group, over
-from acoledger.operators.sizing import fits_broadcast, spread
 
 RUN = ("base_month", "months")
 MONTH_COUNT = "bit_count(months)"
@@ -97,7 +96,5 @@ def restrict(runs: DataFrame, mask: str) -> DataFrame:
 
 def attach_runs(rows: DataFrame, runs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join scanned rows with a ``year_month`` to the one run of their key that holds it."""
-    if fits_broadcast(runs):
-        rows = spread(rows, *keys)
     placed, holds = derive(rows, **_POSITION), "getbit(months, _offset) = 1"
     return join_null_safe(placed, runs, (*keys, "base_month"), also=holds).drop("_offset", *RUN)

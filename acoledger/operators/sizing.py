@@ -1,33 +1,43 @@
 """Decisions that depend on how large a table is."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-_WORTH_SPREADING_BYTES = 1024 * 1024
-_BYTES_PER_CORE = 2 * 1024 * 1024
-
-
-def _size(plan) -> int:
-    return int(str(plan.stats().sizeInBytes()))
+_ROW_BYTES = 16
+_FIELD_BYTES = 8
+_SCANS = ("LogicalRelation", "LocalRelation")
+_ROW_BY_ROW = ("Project", "Filter", "SubqueryAlias")
 
 
 def estimated_bytes(frame: DataFrame) -> int:
     """Spark's estimate from file sizes. It assumes that filters and groupings remove nothing."""
-    return _size(frame._jdf.queryExecution().analyzed())
+    return int(str(frame._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+
+
+def is_scan(frame: DataFrame) -> bool:
+    """Whether ``frame`` only reads stored rows, so that reading it twice costs little."""
+    plan = frame._jdf.queryExecution().analyzed()
+    while plan.nodeName() in _ROW_BY_ROW:
+        plan = plan.child()
+    return plan.nodeName() in _SCANS
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether ``frame`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+def _variable_bytes(field: StructField) -> str:
+    if isinstance(field.dataType, AtomicType):
+        if not isinstance(field.dataType, StringType | BinaryType):
+            return "0"
+    return f"coalesce(octet_length(string(`{field.name}`)), 0)"
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle a scan over all cores if its files are too small for Spark to split that far.
+def fits_broadcast(scan: DataFrame) -> bool:
+    """Whether the rows, as wide as they are in memory, are within Spark's broadcast threshold.
 
-    These tables compress so well that a few megabytes, which one task would read, hold a
-    million rows. Anything larger is returned as it is.
+    Files can be forty times smaller than their rows, so those that look small are measured.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    files = scan._jdf.queryExecution().analyzed().collectLeaves().head()
-    if _WORTH_SPREADING_BYTES <= _size(files) < cores * _BYTES_PER_CORE:
-        return scan.repartition(cores, *keys)
-    return scan
+    limit = scan.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if estimated_bytes(scan) > limit:
+        return False
+    fixed = _ROW_BYTES + _FIELD_BYTES * len(scan.columns)
+    width = " + ".join([f"{fixed}L", *map(_variable_bytes, scan.schema)])
+    [(in_memory,)] = scan.coalesce(1).selectExpr(f"coalesce(sum({width}), 0) AS n").collect()
+    return in_memory <= limit

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from acoledger.functions.text import translated
 from acoledger.operators.frames import aggregate, project, stack
-from acoledger.operators.joins import Salt, attach, join_null_safe
+from acoledger.operators.joins import join_null_safe
 from acoledger.operators.ranking import descending, first_per_group
 
 # The ways from an id to a person, in order of trust.
@@ -21,9 +21,6 @@ NEWEST_LINK_FIRST = descending(
     "performance_year", "report_month", "file_date", "file_path", "current_mbi"
 )
 
-# An id usually has only a few rows, so the directory is copied only a few times.
-_DIRECTORY_SALT = Salt(ways=4)
-
 
 def known_persons(member_months: DataFrame) -> DataFrame:
     """The distinct ``person_id`` values of all ACOs."""
@@ -66,8 +63,11 @@ def person_directory(persons: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def attach_person(rows: DataFrame, directory: DataFrame, how: str = "left") -> DataFrame:
-    """Add ``person_id`` and ``route`` to rows that have a ``bene_mbi_id``."""
-    return attach(rows, directory, ["bene_mbi_id"], how, _DIRECTORY_SALT)
+    """Add ``person_id`` and ``route`` to rows that have a ``bene_mbi_id``.
+
+    Both sides are large, so neither is copied; adaptive execution splits a hot id.
+    """
+    return join_null_safe(rows, directory, ["bene_mbi_id"], how)
 
 
 def resolve_person(

@@ -47,6 +47,16 @@ def test_salted_and_broadcast_lookups_agree_and_the_hot_key_is_spread(spark, hot
     assert max(size["count"] for size in sizes) < 10_000
 
 
+def test_a_large_lookup_in_small_files_is_not_broadcast(spark, hot_facts):
+    def plan_with(note_length: int) -> str:
+        lookup = spark.range(3000).selectExpr("id AS key", f"repeat('x', {note_length}) AS text")
+        joined = attach(hot_facts, lookup, ["key"])
+        return joined._jdf.queryExecution().executedPlan().toString()
+
+    assert "Broadcast" in plan_with(10)
+    assert "Broadcast" not in plan_with(5000)
+
+
 def test_a_null_safe_join_leaves_a_hot_partition_free_to_be_split(spark, hot_facts):
     small_limits = {
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
