@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor, as_completed
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -36,9 +36,20 @@ RECOMMENDED_SETTINGS = {
 
 
 def start_session(name: str = "acoledger", settings: dict[str, str] | None = None) -> SparkSession:
-    """The running session, or a new one. Master and sizing are left to ``spark-submit``."""
-    chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+    """The running session, or a new one. Master and sizing are left to ``spark-submit``.
+
+    A recommended setting applies only where neither ``settings``, ``--conf`` nor the site's
+    defaults say otherwise, and never to a session that is already running.
+    """
+    settings = settings or {}
+    builder = SparkSession.builder.config(map=settings)
+    if SparkSession.getActiveSession():
+        return builder.getOrCreate()
+    # Submitted settings can be read only once Python is connected to the JVM.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(list(settings.items())))
+    stated = {**dict(SparkConf().getAll()), **settings}
+    unstated = {key: value for key, value in RECOMMENDED_SETTINGS.items() if key not in stated}
+    return builder.appName(name).config(map=unstated).getOrCreate()
 
 
 @contextmanager
