@@ -270,7 +270,7 @@ class Ledger(TableSet):
     @table
     def member_runs(self):
         """``member_month_risk`` packed into month runs."""
-        spine = months.member_spine(self.member_months)
+        spine = months.dated_spine(self.member_months)
         return months.resolve_member_runs(spine, self.governing_runs, self.eligibility_spans)
 
     @table
@@ -384,7 +384,8 @@ class Ledger(TableSet):
         """``member_month_benchmark`` without the settled view."""
         # The runs are read twice: they set the ACO's cap factor, which returns to every member.
         self.plan_storing("member_runs")
-        return projected.member_rates(*self.prepare("paid_month_risk", "rate_cards"))
+        parts = self.prepare("member_runs", "rate_cards")
+        return projected.member_rates(self.member_months, *parts)
 
     @table
     def settled_runs(self):
@@ -397,11 +398,11 @@ class Ledger(TableSet):
     @table
     def member_settlement(self):
         """The settled view of every paid member-month, without the projected one."""
-        parts = self.store("settled_runs", "settled_rate_cards", "current_projections")
+        parts = self.prepare("settled_runs", "settled_rate_cards", "current_projections")
         return settled.member_settlement(self.member_months, *parts)
 
     @table
     def member_month_benchmark(self):
-        self.plan_storing("member_runs", "settled_runs", "settled_rate_cards")
+        self.plan_storing("member_runs")
         parts = self.prepare("member_runs", "rate_cards", "settled_runs", "settled_rate_cards")
         return settled.member_month_benchmark(self.member_months, *parts)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from acoledger.functions.cohorts import cohort_of_flag
 from acoledger.functions.text import first_match
-from acoledger.operators.frames import project
+from acoledger.operators.frames import aggregate, project
 from acoledger.operators.month_runs import RUN, attach_runs, overlay, pack, unpack
 from acoledger.plans.keys import ACO_PERSON, MEMBER, MEMBER_MONTH
 from acoledger.plans.members.eligibility import attach_covering_span
@@ -45,14 +45,29 @@ def member_spine(member_months: DataFrame) -> DataFrame:
     return pack(project(member_months, *MEMBER_MONTH))
 
 
+def dated_spine(member_months: DataFrame) -> DataFrame:
+    """The spine with each run's distinct ``performance_years``.
+
+    There is nearly always one, but nothing makes a row's stated year agree with its month.
+    """
+    years = pack(project(member_months, *MEMBER_MONTH, "performance_year"))
+    return aggregate(
+        years,
+        (*MEMBER, "base_month"),
+        months="bit_or(months)",
+        performance_years="collect_list(struct(performance_year))",
+    )
+
+
 def resolve_member_runs(spine: DataFrame, governing: DataFrame, spans: DataFrame) -> DataFrame:
-    """Resolve every month of the spine; none is dropped, and nothing is defaulted.
+    """Resolve every month of a ``dated_spine``; none is dropped, and nothing is defaulted.
 
     ``is_listed`` says that some list covers the months, whether or not it assigns them.
     """
     covered = attach_covering_span(spine, spans, ["enrollment_type"])
     listed = overlay(covered, governing, ACO_PERSON)
-    return project(listed, *MEMBER, *RUN, **_RESOLVED, is_listed="is_assigned IS NOT NULL")
+    kept = (*MEMBER, *RUN, "performance_years")
+    return project(listed, *kept, **_RESOLVED, is_listed="is_assigned IS NOT NULL")
 
 
 def member_month_risk(member_runs: DataFrame) -> DataFrame:
@@ -62,4 +77,4 @@ def member_month_risk(member_runs: DataFrame) -> DataFrame:
 
 def attach_member_risk(member_months: DataFrame, member_runs: DataFrame) -> DataFrame:
     """Give each paid member-month the columns of its resolved run."""
-    return attach_runs(member_months, member_runs, MEMBER)
+    return attach_runs(member_months, member_runs.drop("performance_years"), MEMBER)

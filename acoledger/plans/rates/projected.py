@@ -7,7 +7,8 @@ from acoledger.functions.cohorts import at_cohort, cohort_columns
 from acoledger.functions.parsing import to_year
 from acoledger.operators.frames import derive, project
 from acoledger.operators.joins import attach
-from acoledger.plans.keys import ACO_YEAR, BY_PERSON
+from acoledger.operators.month_runs import attach_runs
+from acoledger.plans.keys import ACO_YEAR, BY_PERSON, MEMBER
 
 # Each variance and the rate that it is measured from.
 VARIANCES = {
@@ -71,19 +72,24 @@ def rate_cards(risk_adjusted_quarters: DataFrame) -> DataFrame:
     )
 
 
-def member_rates(paid_months: DataFrame, cards: DataFrame) -> DataFrame:
-    """Give paid months that have their cohort and score four rates, and a variance to each.
+def member_rates(member_months: DataFrame, member_runs: DataFrame, cards: DataFrame) -> DataFrame:
+    """Give each paid month its cohort and score, four rates, and a variance to each.
 
+    The rates are worked out on the runs, so the months are shuffled once, and by member.
     The benchmark leaves drugs out, so variances start from medical and not total spending.
     A month without a projection, cohort or score keeps its row and lacks only those rates.
     """
-    return derive(
-        attach(paid_months, cards, ACO_YEAR, salt=BY_PERSON),
-        has_benchmark="benchmark_period IS NOT NULL",
+    yearly = project(member_runs, "* EXCEPT (performance_years)", "inline(performance_years)")
+    rated = derive(
+        attach(yearly, cards, ACO_YEAR, salt=BY_PERSON),
         by3_enrollment_type_risk_score=at_cohort("by3_risk_score_{cohort}"),
         enrollment_type_benchmark_pmpm=monthly(at_cohort("cohort_benchmark_{cohort}")),
         risk_ratio=ratio("risk_score", "by3_enrollment_type_risk_score"),
         risk_adjusted_benchmark_pmpm="enrollment_type_benchmark_pmpm * risk_ratio",
         risk_adjusted_benchmark_pmpm_capped="risk_adjusted_benchmark_pmpm * cap_factor",
+    )
+    return derive(
+        attach_runs(member_months, rated, (*MEMBER, "performance_year")),
+        has_benchmark="benchmark_period IS NOT NULL",
         **{name: f"{as_double('medical_paid')} - {rate}" for name, rate in VARIANCES.items()},
     )

@@ -12,7 +12,6 @@ from acoledger.operators.month_runs import RUN, attach_runs, claim_months, overl
 from acoledger.operators.ranking import ascending, descending
 from acoledger.plans.keys import ACO_PERSON, ACO_YEAR, BY_PERSON
 from acoledger.plans.members.identity import DIRECT, ROUTE_NAMES
-from acoledger.plans.members.months import attach_member_risk
 from acoledger.plans.rates.projected import RATE_COLUMNS, member_rates
 from acoledger.plans.settlement.population import COHORT_YEAR
 
@@ -23,18 +22,22 @@ _SETTLED_ROW_FIRST = [
 ]
 
 
-def settled_runs(settled_months: DataFrame, risk_ratios: DataFrame) -> DataFrame:
-    """Each known person's settled months as runs, with their own and their cohort's ratio."""
+def governing_settled_runs(settled_months: DataFrame) -> DataFrame:
+    """The one settled row of each known person's month, as runs. A direct match comes first."""
     known = project(
         settled_months.where("person_id IS NOT NULL AND performance_year IS NOT NULL"),
         *COHORT_YEAR,
         *("person_id", "year_month", "bene_mbi_id", "enroll_flag", "risk_score"),
         is_direct=f"mbi_crosswalk_source = '{ROUTE_NAMES[DIRECT]}'",
     )
+    return claim_months(pack(known), ACO_PERSON, _SETTLED_ROW_FIRST)
+
+
+def settled_runs(settled_months: DataFrame, risk_ratios: DataFrame) -> DataFrame:
+    """Each known person's settled months as runs, with their own and their cohort's ratio."""
     cohorts = project(risk_ratios, *COHORT_YEAR, "by3_cms_hcc_risk_score", "final_risk_ratio")
-    candidates = attach(pack(known), cohorts, COHORT_YEAR, salt=BY_PERSON)
     return project(
-        claim_months(candidates, ACO_PERSON, _SETTLED_ROW_FIRST),
+        attach(governing_settled_runs(settled_months), cohorts, COHORT_YEAR, salt=BY_PERSON),
         *ACO_PERSON,
         *RUN,
         settlement_enrollment_type="enrollment_type",
@@ -81,10 +84,12 @@ def member_settlement(
 
     A year counts as settled here only if it has a projection for the rates to stand beside.
     """
-    months = attach_runs(member_months, runs, ACO_PERSON)
+    person_year = (*ACO_PERSON, "performance_year")
+    paid_runs = overlay(pack(project(member_months, *person_year, "year_month")), runs, ACO_PERSON)
     projected = cards.join(current_projections, list(ACO_YEAR), "left_semi")
-    with_rates = attach(months, projected, ACO_YEAR, salt=BY_PERSON)
-    return _settled_view(with_rates, ("member_month_id", *ACO_YEAR))
+    rated = attach(paid_runs, projected, ACO_YEAR, salt=BY_PERSON)
+    months = attach_runs(member_months, rated, person_year)
+    return _settled_view(months, ("member_month_id", *ACO_YEAR))
 
 
 def member_month_benchmark(
@@ -96,8 +101,8 @@ def member_month_benchmark(
 ) -> DataFrame:
     """The projected and the settled view side by side.
 
-    Runs are combined with runs and cards with cards first, so the paid months join only twice.
+    Runs are combined with runs and cards with cards first, so the paid months join only once.
     """
-    months = attach_member_risk(member_months, overlay(member_runs, settled_runs, ACO_PERSON))
+    runs = overlay(member_runs, settled_runs, ACO_PERSON)
     cards = rate_cards.join(settled_cards, list(ACO_YEAR), "left")
-    return _settled_view(member_rates(months, cards), RATE_COLUMNS)
+    return _settled_view(member_rates(member_months, runs, cards), RATE_COLUMNS)

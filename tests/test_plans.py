@@ -4,22 +4,27 @@ import pytest
 
 from acoledger import Ledger
 from acoledger.session import settings_applied
+from tests.support.comparison import assert_same_rows
 
 # What cannot be spread over a cluster, or leaves the JVM.
 UNSCALABLE = ("CartesianProduct", "NestedLoopJoin", "SinglePartition", "EvalPython")
 
 
 @pytest.fixture(scope="module")
-def plan_of(spark, raw_dir):
-    """The lines of a table's plan when nothing is small enough to broadcast."""
-    at_scale = {
+def at_scale(spark, raw_dir):
+    """A ledger for which nothing is small enough to broadcast."""
+    settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.maxMetadataStringLength": "2000",
     }
-    with settings_applied(spark, at_scale):
-        ledger = Ledger.over(spark, raw_dir)
-        yield lambda name: ledger[name]._jdf.queryExecution().executedPlan().toString().splitlines()
+    with settings_applied(spark, settings):
+        yield Ledger.over(spark, raw_dir)
+
+
+@pytest.fixture
+def plan_of(at_scale):
+    return lambda name: at_scale[name]._jdf.queryExecution().executedPlan().toString().splitlines()
 
 
 def lines_with(plan, *words):
@@ -45,3 +50,17 @@ def test_member_months_are_unpacked_after_the_last_shuffle(plan_of):
     plan = plan_of("member_month_risk")
     (unpacking,) = lines_with(plan, "Generate", "_suffix")
     assert lines_with(plan[: plan.index(unpacking)], "Exchange") == []
+
+
+@pytest.mark.parametrize("name", ["member_month_benchmark", "member_settlement"])
+def test_paid_months_are_shuffled_once(plan_of, name):
+    plan = plan_of(name)
+    (scan,) = lines_with(plan, "FileScan", "member_month_id")
+    (exchange,) = lines_with(plan[: plan.index(scan)], "Exchange")
+    assert "person_id" in exchange
+
+
+def test_the_largest_fact_has_the_same_rows_without_broadcasts(spark, at_scale, ledger):
+    with settings_applied(spark, {"spark.sql.adaptive.enabled": "true"}):
+        salted = at_scale.member_month_benchmark.select("*").toArrow()
+    assert_same_rows(salted, ledger.member_month_benchmark.toArrow())

@@ -54,6 +54,8 @@ def cases(spark):
     member("binding", "no score", 3)
     member("binding", "no cohort")
     member("binding", "no projection", month="202301")
+    member("binding", "misdated", month="202301")
+    months[-1]["year_nbr"] = "2025"
     ledger = ledger_of(spark, workbook_cells=cells, member_months=months, assignment_months=lists)
     ledger.plan_storing("member_runs")
     return ledger
@@ -121,3 +123,9 @@ def test_members_get_every_rate_that_their_month_supports(cases):
         variances = [rate and 5000 - rate for rate in rates]
         assert [month[variance] for variance in VARIANCES] == pytest.approx(variances, abs=1e-9)
         assert month.has_benchmark is (rates[0] is not None)
+
+
+def test_the_stated_year_and_not_the_month_picks_the_projection(cases):
+    misdated = cases.member_rates.where("person_id = 'misdated'").first()
+    assert (misdated.year_month, misdated.performance_year) == ("202301", 2025)
+    assert misdated.flat_benchmark_pmpm == pytest.approx(45_000 / 12)
