@@ -128,33 +128,37 @@ class Ledger(TableSet):
 
     # Workbooks
 
+    @table
+    def labelled_cells(self):
+        return labels.with_listed_cohort(self.stage_workbook_cells, self.labels)
+
     @table
     def historical_cells(self):
-        return labels.historical_cells(self.stage_workbook_cells, self.labels)
+        return labels.historical_cells(self.labelled_cells)
 
     @table
     def acpt_cells(self):
-        return labels.acpt_cells(self.stage_workbook_cells, self.labels)
+        return labels.acpt_cells(self.labelled_cells)
 
     @table
     def trend_cells(self):
-        return labels.trend_cells(self.stage_workbook_cells, self.labels)
+        return labels.trend_cells(self.labelled_cells)
 
     @table
     def risk_cells(self):
-        return labels.risk_cells(self.stage_workbook_cells, self.labels)
+        return labels.risk_cells(self.labelled_cells)
 
     @table
     def annual_cells(self):
-        return labels.annual_cells(self.stage_workbook_cells, self.labels)
+        return labels.annual_cells(self.labelled_cells)
 
     @table
     def quarterly_cells(self):
-        return labels.quarterly_cells(self.stage_workbook_cells, self.labels)
+        return labels.quarterly_cells(self.labelled_cells)
 
     @table
     def regional_cells(self):
-        return labels.regional_cells(self.stage_workbook_cells, self.labels)
+        return labels.regional_cells(self.labelled_cells)
 
     @table
     def risk_score_grid(self):
@@ -194,6 +198,11 @@ class Ledger(TableSet):
 
     # Projection
 
+    @table
+    def projection_cells(self):
+        """The cells from which projections take their figures."""
+        return self.labelled_cells
+
     @table
     def workbook_register(self):
         return pairing.workbook_register(self.workbook_cells)
@@ -213,7 +222,7 @@ class Ledger(TableSet):
     @table
     def cohort_projections(self):
         """``projected_benchmark_by_type`` before the settlement is put beside it."""
-        workbooks = figures.workbook_figures(self.stage_workbook_cells, self.labels)
+        workbooks = figures.workbook_figures(self.projection_cells)
         inputs = figures.attach_benchmark_inputs(self.pairings, workbooks)
         return savings.blend_update_factors(inputs, self.labels)
 

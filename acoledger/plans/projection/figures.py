@@ -16,7 +16,7 @@ from acoledger.operators.frames import aggregate, derive, project
 from acoledger.operators.joins import join_null_safe
 from acoledger.plans.projection.pairing import PATH_COLUMNS
 from acoledger.plans.workbooks import labels as sheets
-from acoledger.plans.workbooks.labels import AGREEMENT_YEARS, QUARTERS, Labels
+from acoledger.plans.workbooks.labels import AGREEMENT_YEARS, QUARTERS
 
 # Two ACOs may use the same path, and neither may read the other's cells.
 WORKBOOK = ("aco_id", "file_path")
@@ -50,7 +50,7 @@ QUARTER_INPUTS = {
 }
 
 
-def _figure_cells(staged: DataFrame, labels: Labels) -> DataFrame:
+def _figure_cells(staged: DataFrame) -> DataFrame:
     """The cells that can hold a figure. Of the benchmark, these are its sheets' final lines."""
     is_historical = f"{sheets.IS_HISTORICAL} AND section_code = 'L' AND column_label = 'Benchmark'"
     is_trend = f"{sheets.IS_ACPT} AND section_code = 'F'"
@@ -66,7 +66,7 @@ def _figure_cells(staged: DataFrame, labels: Labels) -> DataFrame:
         ),
         is_annual=sheets.IS_ANNUAL,
         heading=sheets.HEADING,
-        enrollment_type=sheets.listed_cohort(labels),
+        enrollment_type=sheets.LISTED_COHORT,
         national_label=f"if(metric = '{_PER_CAPITA}' AND {is_national}, column_label, NULL)",
         figure=to_double("value_text"),
     )
@@ -123,14 +123,14 @@ def _cohort_lines(cells: DataFrame) -> DataFrame:
     )
 
 
-def workbook_figures(staged: DataFrame, labels: Labels) -> DataFrame:
+def workbook_figures(staged: DataFrame) -> DataFrame:
     """One row per ``WORKBOOK``, with all of its figures in a struct ``workbook`` of fixed size."""
     lines = ", ".join(
         f"'{cohort}', first(line, true) FILTER (WHERE enrollment_type = '{cohort}')"
         for cohort in (*COHORTS, "total")
     )
     return aggregate(
-        _cohort_lines(_figure_cells(staged, labels)).repartition(*WORKBOOK),
+        _cohort_lines(_figure_cells(staged)).repartition(*WORKBOOK),
         WORKBOOK,
         workbook=(
             f"struct(map({lines}) AS cohorts,"

@@ -16,7 +16,7 @@ from acoledger.operators.ranking import descending, over
 from acoledger.plans.keys import ACO_YEAR
 from acoledger.plans.projection.figures import COHORT_INPUTS, QUARTER_INPUTS
 from acoledger.plans.projection.pairing import PAIRING_COLUMNS, PROVENANCE_COLUMNS
-from acoledger.plans.workbooks.labels import COHORT_COLUMNS, Labels, cohort_display
+from acoledger.plans.workbooks.labels import COHORT_COLUMNS, Labels, with_cohort_display
 from acoledger.sources.lookups import MsrBand
 
 # A fixed minimum savings rate applies only from this many beneficiaries.
@@ -86,10 +86,9 @@ def blend_update_factors(inputs: DataFrame, labels: Labels) -> DataFrame:
     prospective trend that was fixed when the agreement began.
     """
     return derive(
-        inputs,
+        with_cohort_display(inputs, labels),
         **UPDATE_STEPS,
         is_calculable="projected_updated_benchmark_expenditure IS NOT NULL",
-        **cohort_display(labels),
     )
 
 

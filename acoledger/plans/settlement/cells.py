@@ -14,7 +14,12 @@ from acoledger.plans.settlement.fields import (
     WEIGHTED_AVERAGE,
     field_map,
 )
-from acoledger.plans.workbooks.labels import BENCHMARK_YEARS, Labels, listed_cohort
+from acoledger.plans.workbooks.labels import (
+    BENCHMARK_YEARS,
+    LISTED_COHORT,
+    Labels,
+    with_listed_cohort,
+)
 
 # Column headings of the settlement sheets, and what the payer prints in an empty cell.
 COLUMN_KEYS = {
@@ -39,12 +44,12 @@ def address_cells(staged: DataFrame, labels: Labels) -> DataFrame:
     )
     heading = translated(normalized("column_label"), COLUMN_KEYS)
     return derive(
-        staged,
+        with_listed_cohort(staged, labels),
         section_key=f"if(table_code = 'A2', {block}, section_code)",
-        enrollment_type=f"coalesce({summary_row}, {listed_cohort(labels)})",
+        enrollment_type=f"coalesce({summary_row}, {LISTED_COHORT})",
         column_key=f"coalesce({normalized('column_code')}, {heading})",
         is_placeholder=f"coalesce({one_of('trim(value_text)', PLACEHOLDERS)}, true)",
-    )
+    ).drop("listed_cohort")
 
 
 def rank_copies(cells: DataFrame) -> DataFrame:

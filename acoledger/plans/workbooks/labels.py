@@ -1,8 +1,8 @@
 """Giving workbook cells their meaning.
 
 Cells are recognised by their labels, never by position, since the payer moves rows and
-columns between years. Each function selects one sheet from the staged cells and adds
-columns row by row.
+columns between years. Each function selects one sheet from the cells of
+``with_listed_cohort`` and adds columns row by row.
 """
 
 from collections.abc import Sequence
@@ -10,10 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from acoledger.functions.text import normalized, one_of, translated
-from acoledger.operators.frames import derive
+from acoledger.operators.frames import aggregate, derive, project
+from acoledger.operators.joins import Salt, attach
 from acoledger.sources.lookups import CohortLabel
 
-Labels = Sequence[CohortLabel]
+Labels = Sequence[CohortLabel] | DataFrame
 
 COHORT_COLUMNS = ("enrollment_type", "enrollment_type_label", "enrollment_type_sort")
 UNMAPPED = "unmapped"
@@ -71,6 +72,11 @@ PERIOD_TYPES = {BASE_YEAR_COLUMN: "benchmark_year_3", **dict.fromkeys(QUARTERS,
 
 _FALLBACK_LABELS = (CohortLabel("", "total", "Total", 9), CohortLabel("", UNMAPPED, "Unmapped", 99))
 _SECTION, _ROW, HEADING = map(normalized, ("section_label", "row_label", "column_label"))
+_BY_ACO = Salt("aco_id", 64)
+
+LISTED_COHORT = f"coalesce(listed_cohort, '{UNMAPPED}')"
+# A section that is a single line repeats its title as the row label, and is ACO-wide.
+_COHORT_OR_TOTAL = f"coalesce(listed_cohort, if(row_label = section_label, 'total', '{UNMAPPED}'))"
 
 REGIONAL_METRIC = translated(_SECTION, REGIONAL_METRICS, UNMAPPED)
 EXPENDITURE_METRIC = (
@@ -84,87 +90,95 @@ def quarter_of_period(period: str = "period") -> str:
     return translated(f"substr({period}, 5)", QUARTERS)
 
 
-def listed_cohort(labels: Labels, otherwise: str = f"'{UNMAPPED}'") -> str:
-    """The cohort that the row label spells, else the expression ``otherwise``."""
-    spellings = {label.row_label_upper: label.enrollment_type for label in labels}
-    return f"coalesce({translated(_ROW, spellings)}, {otherwise})"
+def with_listed_cohort(cells: DataFrame, labels: Labels) -> DataFrame:
+    """Add ``listed_cohort``: the cohort that the row label spells, if any."""
+    if not isinstance(labels, DataFrame):
+        cohorts = {label.row_label_upper: label.enrollment_type for label in labels}
+        return derive(cells, listed_cohort=translated(_ROW, cohorts))
+    spellings = project(labels, "row_label_upper", listed_cohort="enrollment_type")
+    spelled = derive(cells, row_label_upper=_ROW)
+    return attach(spelled, spellings, ["row_label_upper"], salt=_BY_ACO).drop("row_label_upper")
 
 
-def cohort_display(labels: Labels) -> dict[str, str]:
-    """The display label and sort position that go with ``enrollment_type``."""
-    known = {label.enrollment_type: label for label in (*_FALLBACK_LABELS, *labels)}
-    return {
+def with_cohort_display(rows: DataFrame, labels: Labels) -> DataFrame:
+    """Add the display label and sort position that go with ``enrollment_type``."""
+    listed = () if isinstance(labels, DataFrame) else labels
+    known = {label.enrollment_type: label for label in (*_FALLBACK_LABELS, *listed)}
+    display = {
         column: translated("enrollment_type", {k: getattr(v, column) for k, v in known.items()})
         for column in ("enrollment_type_label", "enrollment_type_sort")
     }
+    if listed:
+        return derive(rows, **display)
+    supplied = aggregate(labels, ["enrollment_type"], shown=f"min(struct({', '.join(display)}))")
+    return project(
+        attach(rows, supplied, ["enrollment_type"], salt=_BY_ACO),
+        *rows.columns,
+        **{column: f"coalesce(shown.{column}, {fallback})" for column, fallback in display.items()},
+    )
 
 
-def _cohort_or_total(labels: Labels) -> str:
-    """A section that is a single line repeats its title as the row label, and is ACO-wide."""
-    return listed_cohort(labels, f"if(row_label = section_label, 'total', '{UNMAPPED}')")
-
-
-def _expenditure_columns(labels: Labels) -> dict[str, str]:
+def _expenditure_columns() -> dict[str, str]:
     is_national = f"startswith({HEADING}, '{NATIONAL_COLUMN_PREFIX}')"
     other_variant = translated(HEADING, COLUMN_VARIANTS, UNMAPPED)
     return {
         "metric": EXPENDITURE_METRIC,
         "column_variant": f"if({is_national}, '{NATIONAL_VARIANT}', {other_variant})",
         "enrollment_type": (
-            f"CASE WHEN contains({_SECTION}, 'ENROLLMENT TYPE') THEN {listed_cohort(labels)} END"
+            f"CASE WHEN contains({_SECTION}, 'ENROLLMENT TYPE') THEN {LISTED_COHORT} END"
         ),
     }
 
 
-def historical_cells(staged: DataFrame, labels: Labels) -> DataFrame:
+def historical_cells(staged: DataFrame) -> DataFrame:
     """Benchmark Table 1: the derivation of the historical benchmark."""
     sheet = staged.where(IS_HISTORICAL)
-    return derive(sheet, enrollment_type=_cohort_or_total(labels), by_label="column_label")
+    return derive(sheet, enrollment_type=_COHORT_OR_TOTAL, by_label="column_label")
 
 
-def trend_cells(staged: DataFrame, labels: Labels) -> DataFrame:
+def trend_cells(staged: DataFrame) -> DataFrame:
     """Benchmark Table 2: the trend factors."""
     sheet = staged.where(IS_TREND)
-    return derive(sheet, enrollment_type=_cohort_or_total(labels), by_label="column_label")
+    return derive(sheet, enrollment_type=_COHORT_OR_TOTAL, by_label="column_label")
 
 
-def risk_cells(staged: DataFrame, labels: Labels) -> DataFrame:
+def risk_cells(staged: DataFrame) -> DataFrame:
     """Benchmark Table 1's risk sections, marked ``is_own``, and Table 4."""
     return derive(
         staged.where(f"({_IS_OWN_RISK}) OR {_IS_NATIONAL_RISK}"),
         is_own=IS_HISTORICAL,
-        enrollment_type=f"if({IS_HISTORICAL}, {_cohort_or_total(labels)}, {listed_cohort(labels)})",
+        enrollment_type=f"if({IS_HISTORICAL}, {_COHORT_OR_TOTAL}, {LISTED_COHORT})",
         by_label="column_label",
     )
 
 
-def acpt_cells(staged: DataFrame, labels: Labels) -> DataFrame:
+def acpt_cells(staged: DataFrame) -> DataFrame:
     """Benchmark Table 6: the prospective trend (ACPT) for each year of the agreement."""
     return derive(
         staged.where(IS_ACPT),
-        enrollment_type=_cohort_or_total(labels),
+        enrollment_type=_COHORT_OR_TOTAL,
         py_label=translated(HEADING, {label: label for label in AGREEMENT_YEARS}),
         py_number=translated(HEADING, AGREEMENT_YEARS),
     )
 
 
-def annual_cells(staged: DataFrame, labels: Labels) -> DataFrame:
+def annual_cells(staged: DataFrame) -> DataFrame:
     """Annual Table 1: expenditures of the benchmark years."""
     sheet = staged.where(IS_ANNUAL)
-    return derive(sheet, **_expenditure_columns(labels))
+    return derive(sheet, **_expenditure_columns())
 
 
-def quarterly_cells(staged: DataFrame, labels: Labels) -> DataFrame:
+def quarterly_cells(staged: DataFrame) -> DataFrame:
     """Quarterly Table 1: expenditures of the performance year so far."""
     sheet = staged.where(IS_QUARTERLY)
-    return derive(sheet, quarter_num=quarter_of_period(), **_expenditure_columns(labels))
+    return derive(sheet, quarter_num=quarter_of_period(), **_expenditure_columns())
 
 
-def regional_cells(staged: DataFrame, labels: Labels) -> DataFrame:
+def regional_cells(staged: DataFrame) -> DataFrame:
     """Quarterly Table 2: regional expenditures and the weights of the blend."""
     return derive(
         staged.where(IS_REGIONAL),
-        enrollment_type=_cohort_or_total(labels),
+        enrollment_type=_COHORT_OR_TOTAL,
         metric=REGIONAL_METRIC,
         period_type=translated(HEADING, PERIOD_TYPES, UNMAPPED),
         quarter_num=translated(HEADING, QUARTERS),

@@ -10,7 +10,12 @@ from acoledger.operators.frames import aggregate, derive, project
 from acoledger.operators.joins import attach
 from acoledger.operators.ranking import descending, list_versions, over, rank_versions
 from acoledger.plans.keys import ACO_YEAR, BY_SHEET_ROW, DELIVERY, QUARTER
-from acoledger.plans.workbooks.labels import COHORT_COLUMNS, IS_RISK_SCORE, Labels, cohort_display
+from acoledger.plans.workbooks.labels import (
+    COHORT_COLUMNS,
+    IS_RISK_SCORE,
+    Labels,
+    with_cohort_display,
+)
 
 # Over a regional sheet's cells: the last quarter for which it reports an expenditure.
 _LATEST_REPORTED_QUARTER = (
@@ -24,7 +29,7 @@ _EXPENDITURE_CELL = ("metric", *COHORT_COLUMNS, "column_label", "column_variant"
 
 def _laid_out(ranked: DataFrame, labels: Labels, *columns: str) -> DataFrame:
     return project(
-        derive(ranked, **cohort_display(labels)),
+        with_cohort_display(ranked, labels),
         *ACO_YEAR,
         "submission_id",
         "file_date",

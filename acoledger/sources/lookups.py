@@ -1,6 +1,7 @@
 """The two hand-kept lookups: spellings of cohorts, and the minimum savings rate schedule.
 
-Both are short configuration lists. They are compiled into expressions rather than joined.
+The built-in lists are compiled into expressions. A supplied label file may be of any length, and
+is joined as a table. A rate schedule is a formula, with one branch for each of its bands.
 """
 
 from collections.abc import Sequence
@@ -14,7 +15,7 @@ from acoledger.sources.csv_files import READ_OPTIONS
 from acoledger.sources.folders import Folder
 from acoledger.sources.tables import constant_table
 
-MAX_LOOKUP_ROWS = 500
+MAX_MSR_BANDS = 500
 
 
 class CohortLabel(NamedTuple):
@@ -104,26 +105,38 @@ def msr_band_faults(bands: Sequence[MsrBand]) -> list[str]:
     return faults
 
 
+def label_faults(labels: Sequence[CohortLabel] | DataFrame) -> list[str]:
+    """Why ``labels`` do not give each spelling exactly one complete cohort."""
+    if isinstance(labels, DataFrame):
+        counts = ("count(*)", "count(DISTINCT row_label_upper)")
+        complete = f"count({', '.join(CohortLabel._fields)})"
+        n_rows, n_spellings, n_complete = labels.selectExpr(*counts, complete).first()
+    else:
+        n_rows, n_spellings = len(labels), len({label.row_label_upper for label in labels})
+        n_complete = sum(None not in label for label in labels)
+    faults = []
+    if not n_rows or n_spellings != n_rows:
+        faults.append("cohort labels must be listed, each of them once")
+    if n_complete != n_rows:
+        faults.append("a cohort label is incomplete")
+    return faults
+
+
 @dataclass(frozen=True)
 class Lookups:
-    """A validated pair of lookups."""
+    """A validated pair of lookups. The labels are a list, or a table with the same columns."""
 
-    cohort_labels: tuple[CohortLabel, ...] = COHORT_LABELS
+    cohort_labels: tuple[CohortLabel, ...] | DataFrame = COHORT_LABELS
     msr_bands: tuple[MsrBand, ...] = bands_of_schedule(MSR_SCHEDULE)
 
     def __post_init__(self):
-        faults = msr_band_faults(self.msr_bands)
-        spellings = [label.row_label_upper for label in self.cohort_labels]
-        if not spellings or len(set(spellings)) != len(spellings):
-            faults.append("cohort labels must be listed, each of them once")
-        if any(None in label for label in self.cohort_labels):
-            faults.append("a cohort label is incomplete")
-        if faults:
+        if faults := msr_band_faults(self.msr_bands) + label_faults(self.cohort_labels):
             raise ValueError("invalid lookups: " + "; ".join(faults))
 
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         """The lookup ``cohort_labels`` or ``msr_bands`` as a DataFrame."""
-        return constant_table(spark, getattr(self, name), _schema(name))
+        rows = getattr(self, name)
+        return rows if isinstance(rows, DataFrame) else constant_table(spark, rows, _schema(name))
 
 
 def _schema(name: str) -> str:
@@ -135,15 +148,17 @@ def read_lookups(spark: SparkSession, folder: str | None = None) -> Lookups:
     """The built-in lookups, replaced by ``cohort_labels.csv`` or ``msr_bands.csv`` in a folder."""
     if folder is None:
         return Lookups()
-    replacements = {}
-    for name, (row_type, _) in _ROW_TYPES.items():
-        source = Folder(spark, folder) / f"{name}.csv"
-        if source.exists():
-            table = spark.read.options(**READ_OPTIONS).csv(source.path, _schema(name))
-            rows = table.take(MAX_LOOKUP_ROWS + 1)
-            if len(rows) > MAX_LOOKUP_ROWS:
-                raise ValueError(f"{source.path} has more than {MAX_LOOKUP_ROWS} rows")
-            replacements[name] = tuple(row_type(*row) for row in rows)
-    if not replacements:
+    files = {name: Folder(spark, folder) / f"{name}.csv" for name in _ROW_TYPES}
+    supplied = {
+        name: spark.read.options(**READ_OPTIONS).csv(file.path, _schema(name))
+        for name, file in files.items()
+        if file.exists()
+    }
+    if not supplied:
         raise ValueError(f"{folder} holds no lookup file")
-    return Lookups(**replacements)
+    if "msr_bands" in supplied:
+        bands = supplied["msr_bands"].take(MAX_MSR_BANDS + 1)
+        if len(bands) > MAX_MSR_BANDS:
+            raise ValueError(f"a rate schedule may have at most {MAX_MSR_BANDS} bands")
+        supplied["msr_bands"] = tuple(MsrBand(*band) for band in bands)
+    return Lookups(**supplied)

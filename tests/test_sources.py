@@ -6,10 +6,11 @@ from types import SimpleNamespace
 
 import pytest
 
-from acoledger import Lookups, RawTables, read_lookups
+from acoledger import Ledger, Lookups, RawTables, read_lookups
 from acoledger.plans.staging import queries as staging
 from acoledger.plans.staging.queries import stage_payment_files
 from acoledger.plans.staging.views import expose_in_catalog
+from acoledger.plans.workbooks.labels import COHORT_COLUMNS
 from acoledger.sources.csv_files import write_csv
 from acoledger.sources.delivery import Relation, load_delivery
 from acoledger.sources.folders import OwnFolder
@@ -18,7 +19,7 @@ from acoledger.sources.merged_table import MergedTable, buckets_in
 from acoledger.sources.schemas import SETTLEMENT_SHEETS
 from acoledger.sources.scratch import scratch_path
 from acoledger.sources.tables import constant_table, register_table
-from tests.support.rows import benchmark, raw_table, tuples
+from tests.support.rows import benchmark, ledger_of, raw_table, tuples
 
 
 def test_csv_files_keep_text_exactly(spark, tmp_path):
@@ -131,17 +132,27 @@ def test_a_broken_rate_schedule_is_refused(middle, fault):
         Lookups(msr_bands=(first, middle, last))
 
 
-def test_a_lookup_file_replaces_only_its_own_lookup(spark, tmp_path):
+def test_a_label_file_of_any_length_replaces_only_its_own_lookup(spark, tmp_path):
     with pytest.raises(ValueError, match="no lookup file"):
         read_lookups(spark, str(tmp_path))
-    (tmp_path / "cohort_labels.csv").write_text(
-        "row_label_upper,enrollment_type,enrollment_type_label,enrollment_type_sort\n"
-        "KIDNEY FAILURE,esrd,ESRD,1\n"
-    )
+    header = "row_label_upper,enrollment_type,enrollment_type_label,enrollment_type_sort\n"
+    spellings = "".join(f"KIDNEY {n},esrd,Kidney failure,7\n" for n in range(501))
+    (tmp_path / "cohort_labels.csv").write_text(header + spellings)
     lookups = read_lookups(spark, str(tmp_path))
-    assert lookups.cohort_labels == (("KIDNEY FAILURE", "esrd", "ESRD", 1),)
     assert lookups.msr_bands == Lookups().msr_bands
 
+    book = benchmark("A1", historical=[1], trend=None)
+    book.cell("bnmrk_table_1", "Benchmark", " Kidney 500", "Benchmark", 2)
+    ledger = Ledger(ledger_of(spark, workbook_cells=book).raw, lookups=lookups)
+    assert tuples(ledger.benchmark_historical, "value_text", *COHORT_COLUMNS) == [
+        ("1", "unmapped", "Unmapped", 99),
+        ("2", "esrd", "Kidney failure", 7),
+    ]
+
+    (tmp_path / "cohort_labels.csv").write_text(header + spellings * 2)
+    with pytest.raises(ValueError, match="each of them once"):
+        read_lookups(spark, str(tmp_path))
+
 
 @pytest.mark.parametrize(
     ("job", "feed", "text", "number"),
