@@ -3,7 +3,7 @@
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from acoledger.functions.arithmetic import as_double, ratio
 from acoledger.functions.cohorts import COHORTS
@@ -72,6 +72,11 @@ def fit(years: DataFrame) -> PipelineModel:
     return PipelineModel([assembler, regression.fit(assembler.transform(stack([observed, prior])))])
 
 
+def default_path(spark: SparkSession, year: int) -> str:
+    """Where the model for ``year`` is kept: in the warehouse, which outlasts the application."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir')}/models/high_cost_members_{year}"
+
+
 def score(model: PipelineModel, years: DataFrame) -> DataFrame:
     """Each member-year's ``probability`` of being high-cost next year, beside what happened."""
     assembler, regression = model.stages

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from acoledger.analytics import high_cost, identifiers, membership, outlook, revisions, spending
 from acoledger.plans.ledger import Ledger
 from acoledger.plans.workbooks.series import series_workbooks
-from acoledger.sources.scratch import materialize, scratch_path
+from acoledger.sources.folders import Folder, replacement
+from acoledger.sources.scratch import materialize
 
 
 def member_variance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,10 +97,11 @@ def high_cost_member_model(
 ) -> DataFrame:
     """The chance that each member of ``year`` is high-cost in the year after.
 
-    The model learns how the year before led to ``year``. It is saved at the unused
-    ``model_path``, or in scratch space, for ``PipelineModel.load`` and ``high_cost.score``.
+    The model learns how the year before led to ``year``. It replaces the one at ``model_path``,
+    by default ``high_cost.default_path``, for ``PipelineModel.load`` and ``high_cost.score``.
     """
     years = materialize(high_cost.member_years(Ledger.over(spark, data_dir).paid_month_risk))
     model = high_cost.fit(years.where(f"performance_year = {year - 1}"))
-    model.save(model_path or scratch_path(spark, "high_cost_model"))
+    with replacement(Folder(spark, model_path or high_cost.default_path(spark, year))) as incoming:
+        model.save(incoming.path)
     return high_cost.score(model, years.where(f"performance_year = {year}"))

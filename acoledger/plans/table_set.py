@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from acoledger.session import map_concurrently
-from acoledger.sources.scratch import scratch_path
+from acoledger.sources.scratch import materialize
 from acoledger.sources.tables import replace_table
 
 
@@ -22,7 +22,8 @@ class TableSet:
         self.spark = spark
         self._tables = dict(given or {})
         self._final = set(self._tables)
-        self._destinations: dict[str, str] = {}
+        # Where a table is to be written; None stands for scratch space.
+        self._destinations: dict[str, str | None] = {}
         self._locks: dict[str, threading.Lock] = {}
         self._failure: Exception | None = None
 
@@ -52,7 +53,7 @@ class TableSet:
     def plan_storing(self, *names: str) -> None:
         """Have tables written to scratch space when next used, unless they are written anyway."""
         for name in names:
-            self._destinations.setdefault(name, scratch_path(self.spark, name))
+            self._destinations.setdefault(name, None)
 
     def prepare(self, *names: str) -> list[DataFrame]:
         """Get several tables, running the writes that they wait for side by side."""
@@ -63,6 +64,9 @@ class TableSet:
         self.plan_storing(*names)
         return self.prepare(*names)
 
+    def _replace(self, name: str, rows: DataFrame, path: str) -> DataFrame:
+        return replace_table(rows, path)
+
     def _resolve(self, name: str, define: Callable[[], DataFrame]) -> DataFrame:
         with self._locks.setdefault(name, threading.Lock()):
             if name not in self._tables:
@@ -70,7 +74,9 @@ class TableSet:
             if name in self._destinations and name not in self._final:
                 if self._failure:
                     raise self._failure
-                self._tables[name] = replace_table(self._tables[name], self._destinations[name])
+                rows, path = self._tables[name], self._destinations[name]
+                written = self._replace(name, rows, path) if path else materialize(rows, name)
+                self._tables[name] = written
                 self._final.add(name)
             return self._tables[name]
 

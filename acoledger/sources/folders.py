@@ -1,7 +1,14 @@
 """Paths on any file system that the Spark session can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
+
 from pyspark.sql import SparkSession
 
+REPLACED = "_replaced"
+
 
 class Folder:
     """A path with the few file system operations that DataFrame writers do not offer."""
@@ -20,6 +27,14 @@ class Folder:
         """The absolute form of the path, with its scheme."""
         return self._file_system.makeQualified(self._hadoop_path).toString()
 
+    @property
+    def name(self) -> str:
+        return self._hadoop_path.getName()
+
+    @property
+    def parent(self) -> "Folder":
+        return Folder(self.spark, self.uri.rpartition("/")[0])
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
@@ -33,9 +48,35 @@ class Folder:
     def make(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 
-    def mark(self, name: str) -> None:
-        """Leave an empty marker file inside."""
-        self._file_system.create((self / name)._hadoop_path).close()
+    def mark(self, name: str, text: str = "") -> None:
+        """Leave a small file inside."""
+        stream = self._file_system.create((self / name)._hadoop_path)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
+    def read_mark(self, name: str) -> str | None:
+        """The text of a small file inside; None if there is none."""
+        if not (self / name).exists():
+            return None
+        stream = self._file_system.open((self / name)._hadoop_path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def move_to(self, target: "Folder") -> None:
+        """Rename this folder to ``target``, which must not exist."""
+        target.parent.make()
+        if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"cannot move {self.path} to {target.path}")
+
+    def retire(self) -> None:
+        """Move this folder, if it exists, into ``_replaced`` beside it. It is never deleted."""
+        if self.exists():
+            stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+            self.move_to(self.parent / REPLACED / f"{self.name}-{stamp}")
 
 
 class OwnFolder(Folder):
@@ -56,3 +97,18 @@ class OwnFolder(Folder):
     def unmark(self, name: str) -> None:
         """Remove a marker file."""
         self._file_system.delete((self / name)._hadoop_path, False)
+
+
+@contextmanager
+def replacement(target: Folder) -> Iterator[Folder]:
+    """An unused path whose contents take the place of ``target`` if the block succeeds.
+
+    Until then readers see the earlier contents, and after a failure they still do.
+    """
+    incoming = OwnFolder(target.spark, (target.parent / f"_incoming-{uuid.uuid4().hex}").path)
+    try:
+        yield incoming / target.name
+        target.retire()
+        (incoming / target.name).move_to(target)
+    finally:
+        incoming.remove()

@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from acoledger.sources.folders import OwnFolder
-from acoledger.sources.tables import replace_table
+from acoledger.sources.tables import create_table
 
 _workspaces: dict[str, str] = {}
 _lock = threading.Lock()
@@ -41,4 +41,4 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 def materialize(frame: DataFrame, purpose: str = "step") -> DataFrame:
     """Compute ``frame`` once into scratch space and return a scan of it."""
-    return replace_table(frame, scratch_path(frame.sparkSession, purpose))
+    return create_table(frame, scratch_path(frame.sparkSession, purpose))

@@ -7,12 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from acoledger.sources.folders import Folder
+from acoledger.sources.folders import Folder, replacement
 
+DESCRIPTION_FILE = "_DESCRIPTION"
 
-def replace_table(frame: DataFrame, path: str) -> DataFrame:
-    """Write ``frame`` in place of the table at ``path`` and return a scan of what was written."""
-    frame.write.mode("overwrite").parquet(path)
+
+def create_table(frame: DataFrame, path: str) -> DataFrame:
+    """Write ``frame`` to the unused ``path`` and return a scan of what was written."""
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def replace_table(frame: DataFrame, path: str, description: str | None = None) -> DataFrame:
+    """Write ``frame`` beside the table at ``path``, switch to it, and return a scan of it."""
+    with replacement(Folder(frame.sparkSession, path)) as incoming:
+        frame.write.parquet(incoming.path)
+        if description:
+            incoming.mark(DESCRIPTION_FILE, description)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

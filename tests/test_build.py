@@ -1,5 +1,6 @@
 """The full refresh and the command line."""
 
+import os
 import shutil
 
 import pytest
@@ -9,6 +10,7 @@ from acoledger.plans.build import full_refresh_build
 from acoledger.plans.catalog import LAYER_OF, table_path
 from acoledger.plans.table_set import TableSet, table
 from acoledger.sources.schemas import SCHEMAS
+from acoledger.sources.tables import replace_table
 from tests.support.comparison import assert_same_rows
 from tests.support.rows import raw_table
 
@@ -105,3 +107,14 @@ def test_a_failure_stops_the_writes_and_a_rerun_completes_them(spark, tmp_path):
     assert not (tmp_path / "second").exists()
     Chain.first_value = "id"
     assert Chain(spark).write(paths)["second"].collect() == [(3,)]
+
+
+def test_a_failed_rebuild_leaves_the_earlier_table_and_a_good_one_keeps_it_aside(spark, tmp_path):
+    path = str(tmp_path / "table")
+    replace_table(spark.range(2), path)
+    with pytest.raises(Exception, match="disk full"):
+        replace_table(spark.range(9).where("id < 8 OR raise_error('disk full') IS NULL"), path)
+    assert (spark.read.parquet(path).count(), os.listdir(tmp_path)) == (2, ["table"])
+    assert replace_table(spark.range(5), path).count() == 5
+    (earlier,) = (tmp_path / "_replaced").iterdir()
+    assert spark.read.parquet(str(earlier)).count() == 2

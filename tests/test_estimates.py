@@ -60,8 +60,8 @@ def test_the_saved_model_ranks_a_held_out_year_that_it_never_saw(
     spark, raw_dir, ledger, sql, tmp_path, monkeypatch
 ):
     monkeypatch.setattr(Ledger, "over", staticmethod(lambda *_: ledger))
-    key, model_path = ["aco_id", "person_id"], str(tmp_path / "model")
-    scored = queries.high_cost_member_model(spark, raw_dir, model_path).toPandas()
+    key, model_path = ["aco_id", "person_id"], high_cost.default_path(spark, 2025)
+    scored = queries.high_cost_member_model(spark, raw_dir).toPandas()
     truth = sql.run(
         """
         SELECT aco_id, person_id,
