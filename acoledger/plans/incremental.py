@@ -30,7 +30,7 @@ class SavingsTable:
     """
 
     def __init__(self, table: MergedTable, ledger: Ledger):
-        self.table = table
+        self.table = table.by_year("performance_year")
         self.ledger = ledger
 
     def publish(self, raw_cells: DataFrame) -> None:
@@ -51,7 +51,7 @@ class SavingsTable:
         recomputed = self._current_savings(needed).join(years, list(ACO_YEAR), "left_semi")
         rows = materialize(recomputed, "savings")
 
-        self.table.finish_stopped_merges(rows)
+        self.table.open(rows)
         before = materialize(project(self.table.read(), *QUARTER, *_SUBMISSIONS), "before")
         self.table.merge(rows, years)
         return _merge_report(before, self.table.read())

@@ -1,5 +1,6 @@
 """Paths on any file system that the Spark session can reach."""
 
+import copy
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,7 +17,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._file_system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
@@ -94,9 +95,19 @@ class OwnFolder(Folder):
     def remove_at_exit(self) -> None:
         self._file_system.deleteOnExit(self._hadoop_path)
 
-    def unmark(self, name: str) -> None:
-        """Remove a marker file."""
-        self._file_system.delete((self / name)._hadoop_path, False)
+    def own(self, name: str) -> "OwnFolder":
+        """A path inside, which only this process can have made."""
+        return self._also_own(self / name)
+
+    def moved_to(self, target: Folder) -> "OwnFolder":
+        """Rename this folder to ``target``, where it is still this process's own."""
+        self.move_to(target)
+        return self._also_own(target)
+
+    def _also_own(self, folder: Folder) -> "OwnFolder":
+        owned = copy.copy(self)
+        vars(owned).update(vars(folder))
+        return owned
 
 
 @contextmanager

@@ -2,122 +2,142 @@
 
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from acoledger.functions.text import one_of
+from acoledger.functions.parsing import to_year
 from acoledger.operators.frames import aggregate, derive, stack
 from acoledger.operators.joins import join_null_safe
 from acoledger.sources.folders import Folder, OwnFolder
-from acoledger.sources.tables import replace_table
+from acoledger.sources.tables import constant_table
 
 DEFAULT_BUCKETS = 64
-_BUCKET_PREFIX = "bucket="
-_READY, _APPLIED = "_READY", "_APPLIED"
+_PREFIX = "part="
+_NO_ROWS = "none"
+_LAYOUT, _READY, _APPLIED = "_LAYOUT", "_READY", "_APPLIED"
 
 
+@dataclass(frozen=True)
 class MergedTable:
-    """A table partitioned by a hash ``bucket`` of ``spread_by``, readable as plain Parquet.
+    """A table in parts by ``year`` and a hash bucket of ``spread_by``, readable as plain Parquet.
 
-    A merge rewrites only the buckets that it touches. It writes their new contents aside
-    first and then copies them in, so a run that stops midway loses nothing: the next merge
-    finishes the copy. There must be one writer at a time, and ``buckets`` must not change
-    once the table exists. Choose it so that a typical change touches a small share of them.
+    ``year`` is a SQL expression over the rows. A merge writes the parts that it touches once,
+    aside, and then renames them into place. A run that stops midway loses nothing, as the next
+    merge finishes the renaming. The layout is stored with the table, and a writer with another
+    one is refused. There must be one writer at a time.
+
+    A superseded part is removed if this object wrote it, and else moved to ``_replaced``.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        spread_by: Sequence[str] = ("aco_id",),
-        buckets: int = DEFAULT_BUCKETS,
-    ):
-        self.spark = spark
-        self.folder = Folder(spark, path)
-        self._bucket = f"CAST(pmod(xxhash64({', '.join(spread_by)}), {buckets}) AS INT)"
+    spark: SparkSession
+    path: str
+    spread_by: Sequence[str] = ("aco_id",)
+    buckets: int = DEFAULT_BUCKETS
+    year: str = "NULL"
+    _written: dict[str, OwnFolder] = field(default_factory=dict, init=False, repr=False)
 
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.folder.path).drop("bucket")
+    def by_year(self, year: str) -> "MergedTable":
+        """The same table, for a job whose rows have their year in the expression ``year``."""
+        return replace(self, year=year)
 
-    def bucketed(self, rows: DataFrame) -> DataFrame:
-        """Add the ``bucket`` that each row belongs in."""
-        return derive(rows, bucket=self._bucket)
+    @property
+    def folder(self) -> Folder:
+        return Folder(self.spark, self.path)
 
-    def create_if_absent(self, like: DataFrame) -> None:
-        """Make sure that the table can be read, with the columns of ``like``, even if empty."""
-        if not buckets_in(self.folder):
-            self._write_empty(like, 0)
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.path).drop("part")
+
+    def parts_of(self, rows: DataFrame) -> list[str]:
+        """The parts that ``rows`` belong in. There are at most ``buckets`` for each year."""
+        return [row.part for row in aggregate(self._placed(rows), ["part"]).collect()]
+
+    def read_parts(self, parts: Sequence[str], like: DataFrame) -> DataFrame:
+        """The stored rows of ``parts``, with the columns of ``like``. No other part is listed."""
+        paths = [self._part(part).path for part in set(parts) & set(_parts_in(self.folder))]
+        if not paths:
+            return constant_table(self.spark, [], like.schema.toNullable().toDDL())
+        return self.spark.read.schema(like.schema).parquet(*paths)
+
+    def open(self, like: DataFrame) -> None:
+        """Check the layout, finish a stopped merge, and make even an empty table readable."""
+        if not all(name.startswith((_PREFIX, "_", ".")) for name in self.folder.names()):
+            raise FileExistsError(f"{self.path} holds more than a merged table")
+        layout = f"{self.buckets} buckets of {', '.join(self.spread_by)} per year {self.year}"
+        stored = self.folder.read_mark(_LAYOUT)
+        if not stored:
+            like.where("false").write.mode("append").parquet(self._part(_NO_ROWS).path)
+            self.folder.mark(_LAYOUT, layout)
+        elif stored != layout:
+            raise ValueError(f"{self.path} has {stored}, not {layout}")
+        merges = self.folder / "_merges"
+        for staged in (merges / name for name in merges.names()):
+            if _READY in staged.names() and _APPLIED not in staged.names():
+                for part in _parts_in(staged / "rows"):
+                    self._part(part).retire()
+                    (staged / f"rows/{_PREFIX}{part}").move_to(self._part(part))
+                staged.mark(_APPLIED)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. A folder that holds anything else is refused."""
-        if not all(name.startswith((_BUCKET_PREFIX, "_", ".")) for name in self.folder.names()):
-            raise FileExistsError(f"{self.folder.path} holds more than a merged table")
-        self.finish_stopped_merges(rows)
-        write_buckets(self.bucketed(rows), self.folder.path)
-        self.create_if_absent(rows)
-
-    def merge(self, rows: DataFrame, scope: DataFrame, **derived_keys: str) -> None:
+        """Make ``rows`` the whole table."""
+        self.open(rows)
+        self._rewrite(rows, _parts_in(self.folder), may_add_parts=True)
+
+    def merge(self, rows: DataFrame, scope: DataFrame) -> None:
         """Make ``rows`` the table's only rows for the key values that ``scope`` lists.
 
-        The columns of ``scope`` are the key, and include ``spread_by``. One that the table
-        does not store is defined in ``derived_keys``. Merging twice equals merging once.
+        The columns of ``scope`` are the key, and include those that ``spread_by`` and ``year``
+        read. Merging twice equals merging once.
         """
-        self.finish_stopped_merges(rows)
-        touched = [row.bucket for row in aggregate(self.bucketed(scope), ["bucket"]).collect()]
-        if not touched:
+        self.open(rows)
+        parts = self.parts_of(scope)
+        kept = join_null_safe(self.read_parts(parts, rows), scope, scope.columns, "left_anti")
+        self._rewrite(stack([kept, rows]), parts)
+
+    def replace_parts(self, rows: DataFrame, parts: Sequence[str]) -> None:
+        """Make ``rows`` the only rows of ``parts``, without reading what these held."""
+        self.open(rows)
+        self._rewrite(rows, parts)
+
+    def add_distinct(self, rows: DataFrame) -> list[str]:
+        """Insert those of ``rows`` that the table lacks, and return the parts they belong in."""
+        self.open(rows)
+        parts = self.parts_of(rows)
+        self._rewrite(stack([self.read_parts(parts, rows), rows]).distinct(), parts)
+        return parts
+
+    def _part(self, part: str) -> Folder:
+        return self.folder / f"{_PREFIX}{part}"
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        year = to_year(f"CAST({self.year} AS STRING)")
+        bucket = f"pmod(xxhash64({', '.join(self.spread_by)}), {self.buckets})"
+        return derive(rows, part=f"concat('y', coalesce({year}, 0), '_b', {bucket})")
+
+    def _rewrite(self, rows: DataFrame, parts: Sequence[str], may_add_parts: bool = False) -> None:
+        if not (parts or may_add_parts):
             return
-        contents = self.bucketed(rows)
-        if buckets_in(self.folder):
-            stored = self.spark.read.schema(contents.schema).parquet(self.folder.path)
-            keyed = derive(stored.where(one_of("bucket", touched)), **derived_keys)
-            kept = join_null_safe(keyed, scope, scope.columns, "left_anti")
-            contents = stack([kept.selectExpr(*contents.columns), contents])
-
-        staged = OwnFolder(self.spark, f"{self.folder.path}/_merges/{uuid.uuid4().hex}")
-        write_buckets(contents, f"{staged.path}/rows")
-        if not set(buckets_in(staged / "rows")) <= set(touched):
+        staged = OwnFolder(self.spark, f"{self.path}/_merges/{uuid.uuid4().hex}")
+        contents = staged.own("rows")
+        # Rebalancing splits a large part over several tasks.
+        self._placed(rows).hint("rebalance", "part").write.parquet(contents.path, partitionBy="part")
+        if not (may_add_parts or set(_parts_in(contents)) <= set(parts)):
             staged.remove()
             raise ValueError("some of the rows to merge lie outside the scope")
-        for bucket in touched:
-            (staged / f"rows/{_BUCKET_PREFIX}{bucket}").make()
+        for part in parts:
+            (contents / f"{_PREFIX}{part}").make()
         staged.mark(_READY)
-        self._copy_in(staged, rows)
-        staged.unmark(_READY)
+        for part in _parts_in(contents):
+            self._switch(part, contents.own(f"{_PREFIX}{part}"))
         staged.remove()
 
-    def finish_stopped_merges(self, like: DataFrame) -> None:
-        """Complete the copy of any merge that stopped; ``like`` has the columns of the table."""
-        merges = self.folder / "_merges"
-        for staged in (merges / name for name in merges.names()):
-            markers = staged.names()
-            if _READY in markers and _APPLIED not in markers:
-                self._copy_in(staged, like)
-                staged.mark(_APPLIED)
-
-    def _copy_in(self, staged: Folder, like: DataFrame) -> None:
-        source = staged / "rows"
-        rows = self.spark.read.schema(self.bucketed(like).schema).parquet(source.path)
-        _bucket_writer(rows, "dynamic").parquet(self.folder.path)
-        # A dynamic overwrite skips a bucket that the merge left without rows.
-        for bucket in buckets_in(source):
-            if not (source / f"{_BUCKET_PREFIX}{bucket}").names():
-                self._write_empty(like, bucket)
-
-    def _write_empty(self, like: DataFrame, bucket: int) -> None:
-        replace_table(like.where("false"), f"{self.folder.path}/{_BUCKET_PREFIX}{bucket}")
-
-
-def buckets_in(folder: Folder) -> list[int]:
-    """The buckets that have a partition in ``folder``."""
-    partitions = (name for name in folder.names() if name.startswith(_BUCKET_PREFIX))
-    return [int(name.removeprefix(_BUCKET_PREFIX)) for name in partitions]
-
-
-def write_buckets(bucketed: DataFrame, path: str) -> None:
-    """Write a partition per bucket. Rebalancing splits a large one over tasks."""
-    _bucket_writer(bucketed.hint("rebalance", "bucket"), "static").parquet(path)
+    def _switch(self, part: str, contents: OwnFolder) -> None:
+        if earlier := self._written.pop(part, None):
+            earlier.remove()
+        self._part(part).retire()
+        self._written[part] = contents.moved_to(self._part(part))
 
 
-def _bucket_writer(rows: DataFrame, overwrite: str) -> DataFrameWriter:
-    writer = rows.write.partitionBy("bucket").mode("overwrite")
-    return writer.option("partitionOverwriteMode", overwrite)
+def _parts_in(folder: Folder) -> list[str]:
+    parts = (name.removeprefix(_PREFIX) for name in folder.names() if name.startswith(_PREFIX))
+    return [part for part in parts if part != _NO_ROWS]

@@ -3,16 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from acoledger.operators.frames import aggregate, derive, project, stack
-from acoledger.operators.joins import attach
-from acoledger.plans.keys import BY_PERSON
 from acoledger.plans.members import assignment
 from acoledger.sources.merged_table import MergedTable
 from acoledger.sources.scratch import materialize
-from acoledger.streaming.landing import Landing, LogEntry
-
-_ACO_CALENDAR_YEAR = ("aco_id", "calendar_year")
-_YEAR_OF_RUN = "left(base_month, 4)"
+from acoledger.streaming.landing import Landing
 
 
 def upsert_assignments(
@@ -22,28 +16,28 @@ def upsert_assignments(
 
     A late list from an earlier package takes a whole year over, even for people it does not
     name, and a row that had lost may then govern. So the candidates are logged, packed
-    into month runs, and the ACO-years that a batch listed or reported are decided again.
+    into month runs, and the parts of the years that a batch lists or reports are decided again.
     ``directory`` maps ids to people and is fixed for the life of the table.
     """
     directory = materialize(directory, "directory")
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        lists = LogEntry(landing, "lists", batch_id, table.bucketed(assignment.dated_lists(batch)))
-        if not lists.buckets:
-            return
-        candidates = table.bucketed(assignment.candidate_runs(batch, directory))
-        runs = LogEntry(landing, "candidates", batch_id, candidates)
-
-        reported = project(lists.rows, "aco_id", calendar_year=assignment.REPORT_YEAR_DIGITS)
-        listed = project(runs.rows, "aco_id", calendar_year=_YEAR_OF_RUN)
-        touched = aggregate(stack([reported, listed]), _ACO_CALENDAR_YEAR)
-        history = derive(runs.history(lists.buckets), calendar_year=_YEAR_OF_RUN)
-        contenders = attach(history, touched, _ACO_CALENDAR_YEAR, "left_semi", BY_PERSON)
-        rows = _decide(contenders, lists.history(lists.buckets).distinct())
-        table.merge(rows, touched, calendar_year="left(year_month, 4)")
+    table = table.by_year("left(year_month, 4)")
+    list_log = landing.log("lists", table)
+    candidate_log = landing.log("candidates", table).by_year("left(base_month, 4)")
+
+    def upsert(batch: DataFrame, _batch_id: int) -> None:
+        lists = assignment.dated_lists(batch).persist()
+        candidates = assignment.candidate_runs(batch, directory).persist()
+        try:
+            all_lists = list_log.read_parts(list_log.add_distinct(lists), lists)
+            reported = table.by_year(assignment.REPORT_YEAR_DIGITS).parts_of(lists)
+            parts = sorted({*candidate_log.add_distinct(candidates), *reported})
+        finally:
+            lists.unpersist()
+            candidates.unpersist()
+        table.replace_parts(_decide(candidate_log.read_parts(parts, candidates), all_lists), parts)
 
     nothing = landing.empty_batch("assignment_months")
-    table.create_if_absent(
+    table.open(
         _decide(assignment.candidate_runs(nothing, directory), assignment.dated_lists(nothing))
     )
     return landing.start(landing.read("assignment_months").writeStream.foreachBatch(upsert))

@@ -1,14 +1,12 @@
 """What the streaming jobs share: their source, their trigger and a log of past batches."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from acoledger.functions.text import one_of
 from acoledger.session import settings_applied
-from acoledger.sources.folders import Folder
-from acoledger.sources.merged_table import buckets_in, write_buckets
+from acoledger.sources.merged_table import MergedTable
 from acoledger.sources.schemas import SCHEMAS, ddl
 from acoledger.sources.tables import constant_table
 
@@ -51,6 +49,13 @@ class Landing:
         """A batch without rows, from which a job learns the columns of its table."""
         return constant_table(self.spark, [], ddl(SCHEMAS[feed]))
 
+    def log(self, name: str, like: MergedTable) -> MergedTable:
+        """A table beside the checkpoint for what past batches brought, bucketed as ``like``.
+
+        Batches add only rows that it lacks, so it stays compact and a replay changes nothing.
+        """
+        return replace(like, path=f"{self.checkpoint_dir}/{name}", year="NULL")
+
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         settings = dict(_STATE_SETTINGS)
@@ -60,25 +65,3 @@ class Landing:
         with settings_applied(self.spark, settings):
             progress = f"{self.checkpoint_dir}/progress"
             return writer.option("checkpointLocation", progress).trigger(**trigger).start()
-
-
-class LogEntry:
-    """What one batch contributes to a table: written to the log ``name``, bucketed like the table.
-
-    A repeated batch overwrites its own entry, so a restart never counts one twice.
-    """
-
-    def __init__(self, landing: Landing, name: str, batch_id: int, bucketed: DataFrame):
-        self._log = Folder(landing.spark, landing.checkpoint_dir) / name
-        self._schema = bucketed.schema
-        entry = self._log / f"batch={batch_id}"
-        write_buckets(bucketed, entry.path)
-        self.rows = self._read(entry).drop("bucket")
-        self.buckets = buckets_in(entry)
-
-    def history(self, buckets: list[int]) -> DataFrame:
-        """This entry and all before it, from the given buckets only."""
-        return self._read(self._log).where(one_of("bucket", buckets)).drop("batch", "bucket")
-
-    def _read(self, folder: Folder) -> DataFrame:
-        return folder.spark.read.schema(self._schema).parquet(folder.path)

@@ -44,6 +44,7 @@ def track_spending(
     The state is one running total per ACO and month, so a month never closes. Each batch
     upserts the totals that it changed. The rates are those in force when the job starts.
     """
+    table = table.by_year("left(year_month, 4)")
     latest = first_per_group(current_projections, ACO_YEAR, LATEST_QUARTER_FIRST)
     rate = {"flat_benchmark_pmpm": "mean_projected_updated_benchmark_pmpm"}
     rates = materialize(project(latest, *ACO_YEAR, **rate), "rates")
@@ -56,6 +57,6 @@ def track_spending(
             changed.unpersist()
 
     no_totals = _monthly_totals(landing.empty_batch("member_months"))
-    table.create_if_absent(_against_rates(no_totals, rates))
+    table.open(_against_rates(no_totals, rates))
     writer = _monthly_totals(landing.read("member_months")).writeStream.outputMode("update")
     return landing.start(writer.foreachBatch(upsert))

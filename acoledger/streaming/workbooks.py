@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from acoledger.operators.frames import aggregate
-from acoledger.operators.joins import join_null_safe
 from acoledger.plans.staging.feeds import CELL_POSITION, stage_workbook_cells
-from acoledger.plans.workbooks.series import SERIES, latest_deliveries, series_workbooks
+from acoledger.plans.workbooks.series import latest_deliveries, series_workbooks
 from acoledger.sources.merged_table import MergedTable
-from acoledger.streaming.landing import Landing, LogEntry
+from acoledger.streaming.landing import Landing
 
 
 def ingest_workbook_cells(landing: Landing, table_path: str) -> StreamingQuery:
@@ -24,14 +22,13 @@ def ingest_workbook_cells(landing: Landing, table_path: str) -> StreamingQuery:
 
 def track_latest_deliveries(landing: Landing, register: MergedTable) -> StreamingQuery:
     """Keep one row per sheet series in ``register``: its newest workbook, and how many it has."""
+    register = register.by_year("performance_year")
+    seen = landing.log("workbooks", register).by_year("performance_year")
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        new = LogEntry(landing, "workbooks", batch_id, register.bucketed(series_workbooks(batch)))
-        if new.buckets:
-            touched = aggregate(new.rows, SERIES)
-            known = join_null_safe(new.history(new.buckets), touched, SERIES, "left_semi")
-            register.merge(latest_deliveries(known), touched)
+    def upsert(batch: DataFrame, _batch_id: int) -> None:
+        new = series_workbooks(batch)
+        parts = seen.add_distinct(new)
+        register.replace_parts(latest_deliveries(seen.read_parts(parts, new)), parts)
 
-    no_workbooks = series_workbooks(landing.empty_batch("workbook_cells"))
-    register.create_if_absent(latest_deliveries(no_workbooks))
+    register.open(latest_deliveries(series_workbooks(landing.empty_batch("workbook_cells"))))
     return landing.start(landing.read("workbook_cells").writeStream.foreachBatch(upsert))

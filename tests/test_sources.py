@@ -15,7 +15,7 @@ from acoledger.sources.csv_files import write_csv
 from acoledger.sources.delivery import Relation, load_delivery
 from acoledger.sources.folders import OwnFolder
 from acoledger.sources.lookups import MsrBand, msr_band_faults
-from acoledger.sources.merged_table import MergedTable, buckets_in
+from acoledger.sources.merged_table import MergedTable
 from acoledger.sources.schemas import SETTLEMENT_SHEETS
 from acoledger.sources.scratch import scratch_path
 from acoledger.sources.tables import constant_table, register_table
@@ -223,16 +223,38 @@ class TestMergedTable:
         assert len(before - set(table.read().inputFiles())) == 1 < len(before)
 
     def test_a_merge_that_stops_after_clearing_its_buckets_is_finished(self, table, monkeypatch):
-        def stop_midway(self, staged, like):
-            for bucket in buckets_in(staged / "rows"):
-                self._write_empty(like, bucket)
+        def stop_midway(self, part, contents):
+            self._part(part).retire()
             raise OSError("stopped")
 
         with monkeypatch.context() as patch, pytest.raises(OSError):
-            patch.setattr(MergedTable, "_copy_in", stop_midway)
+            patch.setattr(MergedTable, "_switch", stop_midway)
             self.merge(table, [("a", 9)], "a", "b")
         self.merge(table, [("c", 8)], "c")
         assert tuples(table.read()) == [("a", 9), ("c", 8), (None, 5)]
         self.merge(table, [("a", 10)], "a")
         self.merge(table, [], "d")
         assert tuples(table.read()) == [("a", 10), ("c", 8), (None, 5)]
+
+    @pytest.mark.parametrize("layout", [{}, {"buckets": 3, "year": "amount"}])
+    def test_a_writer_with_another_layout_is_refused(self, table, layout):
+        with pytest.raises(ValueError, match="has 3 buckets of aco_id"):
+            self.merge(MergedTable(table.spark, table.path, **layout), [("a", 9)], "a")
+        assert tuples(table.read()) == self.START
+
+    def test_a_log_stays_compact_and_other_years_untouched(self, spark, tmp_path):
+        log = MergedTable(spark, str(tmp_path), buckets=1, year="year")
+
+        def add(*rows):
+            log.add_distinct(constant_table(spark, rows, "aco_id STRING, year INT, amount INT"))
+
+        add(("a", 2024, 0), ("a", 2025, 0))
+        closed_year = list(tmp_path.glob("part=y2024*/*.parquet"))
+        for batch in range(20):
+            add(("a", 2025, batch // 2))
+        assert list(tmp_path.glob("part=y2024*/*.parquet")) == closed_year
+        assert (log.read().count(), len(list(tmp_path.rglob("*.parquet")))) == (11, 3)
+
+    def test_parts_of_an_earlier_run_are_set_aside_and_not_deleted(self, table):
+        self.merge(MergedTable(table.spark, table.path, buckets=3), [("a", 9)], "a")
+        assert len((table.folder / "_replaced").names()) == 1

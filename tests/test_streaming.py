@@ -3,6 +3,7 @@
 import os
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -36,16 +37,16 @@ def arrive(landing, feed, rows):
     return path
 
 
-def stop_after_merging(start, monkeypatch):
+def stop_after_merging(start, monkeypatch, method="merge"):
     """Fail a batch after its merge but before Spark records it, so that it is replayed."""
-    merge = MergedTable.merge
+    merge = getattr(MergedTable, method)
 
     def merge_and_stop(*arguments, **keywords):
         merge(*arguments, **keywords)
         raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(MergedTable, "merge", merge_and_stop)
+        patch.setattr(MergedTable, method, merge_and_stop)
         start().awaitTermination()
 
 
@@ -67,7 +68,8 @@ def test_a_late_older_workbook_is_counted_but_displaces_nothing(landing, table,
     newest = benchmark("A1", trend=None)
     yearless = benchmark("A2", trend=None, performance_year="PY")
     arrive(landing, "workbook_cells", newest[:2] + yearless)
-    stop_after_merging(lambda: track_latest_deliveries(landing, table), monkeypatch)
+    start = partial(track_latest_deliveries, landing, table)
+    stop_after_merging(start, monkeypatch, "replace_parts")
     settled = benchmark("A1", "D260801", trend=None, submission_id="STLMT.D260801")
     arrive(landing, "workbook_cells", newest[2:] + benchmark("A1", "D250101", trend=None) + settled)
     track_latest_deliveries(landing, table).awaitTermination()
