@@ -4,8 +4,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from acoledger.functions.text import literal
+from acoledger.operators.frames import derive, project, stack
 from acoledger.plans.catalog import LAYER_OF, table_path
 from acoledger.plans.ledger import Ledger
+from acoledger.plans.projection import pairing
 from acoledger.plans.workbooks import rankings
 from acoledger.session import map_concurrently
 from acoledger.sources.lookups import Lookups
@@ -31,6 +34,29 @@ PUBLISHED_AS = {
     "member_settlement": "member_month_benchmark",
 }
 
+# The workbook tables that a projection reads, and the sheet that each holds.
+_PAIRED_SHEETS = {
+    "benchmark_historical": "bnmrk_table_1",
+    "expenditures_annual": "aexpu_table_1",
+    "expenditures_quarterly": "qexpu_table_1",
+}
+_FIGURE_SHEETS = {
+    **_PAIRED_SHEETS,
+    "benchmark_acpt": "bnmrk_table_6",
+    "expenditures_regional": "qexpu_table_2",
+}
+
+
+def _as_cells(tables: Mapping[str, DataFrame] | Ledger, sheets: Mapping[str, str]) -> DataFrame:
+    """Published workbook tables, stacked again like the labelled cells that they came from."""
+    cells = stack(derive(tables[name], sheet=literal(sheet)) for name, sheet in sheets.items())
+    return project(
+        cells,
+        "* EXCEPT (column_label, by_label, enrollment_type, metric)",
+        "coalesce(column_label, by_label) AS column_label",
+        listed_cohort="enrollment_type",
+    )
+
 
 def with_steps(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The published tables, and the steps that they answer for.
@@ -39,7 +65,12 @@ def with_steps(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     before a build. Afterwards it must see what was published instead.
     """
     steps = {step: tables[name] for step, name in PUBLISHED_AS.items()}
-    return {**tables, **steps, "ranked_workbooks": rankings.from_tables(tables)}
+    return {
+        **tables,
+        **steps,
+        "ranked_workbooks": rankings.from_tables(tables),
+        "workbook_register": pairing.workbook_register(_as_cells(tables, _PAIRED_SHEETS)),
+    }
 
 
 def published_ledger(raw: RawTables, target_dir: str, lookups: Lookups | None = None) -> Ledger:

@@ -34,10 +34,11 @@ IS_REGIONAL = "sheet = 'qexpu_table_2'"
 
 # Table 1 has the ACO's risk scores in section C and their ratios to BY3 in section D, where
 # only the benchmark years' columns are filled. Table 4 has the national means.
-_IS_OWN_RISK = f"{IS_HISTORICAL} AND section_code IN ('C', 'D')"
-_IS_NATIONAL_RISK = "sheet = 'bnmrk_table_4'"
+IS_RISK_SECTION = "section_code IN ('C', 'D')"
+_IS_OWN_RISK = f"{IS_HISTORICAL} AND {IS_RISK_SECTION}"
+IS_NATIONAL_RISK = "sheet = 'bnmrk_table_4'"
 IS_RISK_SCORE = (
-    f"({_IS_OWN_RISK} AND {one_of('column_label', BENCHMARK_YEARS)}) OR {_IS_NATIONAL_RISK}"
+    f"({_IS_OWN_RISK} AND {one_of('column_label', BENCHMARK_YEARS)}) OR {IS_NATIONAL_RISK}"
 )
 
 # Labels of the annual and quarterly expenditure sheets: section titles, the rows that
@@ -145,7 +146,7 @@ def trend_cells(staged: DataFrame) -> DataFrame:
 def risk_cells(staged: DataFrame) -> DataFrame:
     """Benchmark Table 1's risk sections, marked ``is_own``, and Table 4."""
     return derive(
-        staged.where(f"({_IS_OWN_RISK}) OR {_IS_NATIONAL_RISK}"),
+        staged.where(f"({_IS_OWN_RISK}) OR {IS_NATIONAL_RISK}"),
         is_own=IS_HISTORICAL,
         enrollment_type=f"if({IS_HISTORICAL}, {_COHORT_OR_TOTAL}, {LISTED_COHORT})",
         by_label="column_label",

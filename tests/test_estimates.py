@@ -57,7 +57,7 @@ def test_percentiles_are_amounts_within_a_thousandth_of_their_rank(ledger, sql):
 
 
 def test_the_saved_model_ranks_a_held_out_year_that_it_never_saw(
-    spark, raw_dir, ledger, sql, tmp_path, monkeypatch
+    spark, raw_dir, ledger, sql, monkeypatch
 ):
     monkeypatch.setattr(Ledger, "over", staticmethod(lambda *_: ledger))
     key, model_path = ["aco_id", "person_id"], high_cost.default_path(spark, 2025)
