@@ -3,104 +3,104 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from acoledger.analytics import high_cost, identifiers, membership, outlook, revisions, spending
-from acoledger.plans.ledger import Ledger
+from acoledger.plans.ledger import Ledger, Source
 from acoledger.plans.workbooks.series import series_workbooks
 from acoledger.sources.folders import Folder, replacement
 from acoledger.sources.scratch import materialize
 
 
-def member_variance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_variance_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Spending against all four benchmark rates by year, ACO and cohort, with subtotals."""
-    return spending.variance_rollup(Ledger.over(spark, data_dir).member_rates)
+    return spending.variance_rollup(Ledger.over(spark, source).member_rates)
 
 
-def top_variance_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_variance_members(spark: SparkSession, source: Source) -> DataFrame:
     """The ten members of each ACO and year who are furthest above their benchmark."""
-    return spending.top_variance_members(Ledger.over(spark, data_dir).member_rates)
+    return spending.top_variance_members(Ledger.over(spark, source).member_rates)
 
 
-def approx_spend_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_spend_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """The median and upper tail of assigned members' monthly spending."""
-    return spending.spend_percentiles(Ledger.over(spark, data_dir).paid_month_risk)
+    return spending.spend_percentiles(Ledger.over(spark, source).paid_month_risk)
 
 
-def spend_risk_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_risk_calibration(spark: SparkSession, source: Source) -> DataFrame:
     """How well risk scores explain spending, per year and cohort."""
-    return spending.risk_calibration(Ledger.over(spark, data_dir).paid_month_risk)
+    return spending.risk_calibration(Ledger.over(spark, source).paid_month_risk)
 
 
-def cohort_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_source_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """How much of each ACO's membership rests on a fallback, a crosswalk or an off-year list."""
-    return membership.source_coverage(Ledger.over(spark, data_dir).member_runs)
+    return membership.source_coverage(Ledger.over(spark, source).member_runs)
 
 
-def assignment_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def assignment_spells(spark: SparkSession, source: Source) -> DataFrame:
     """Each person's unbroken spells of assignment, which show turnover and cohort changes."""
-    return membership.assignment_spells(Ledger.over(spark, data_dir).member_runs)
+    return membership.assignment_spells(Ledger.over(spark, source).member_runs)
 
 
-def member_year_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_year_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Each person's yearly claims beside their other payments, exclusions and quality rosters."""
-    ledger = Ledger.over(spark, data_dir)
+    ledger = Ledger.over(spark, source)
     feeds = ("non_claims_payments", "beneficiary_exclusions", "quality_rosters")
     return membership.year_profile(
         ledger.member_months, *map(ledger.raw.read, feeds), ledger.person_directory
     )
 
 
-def approx_listed_beneficiaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_listed_beneficiaries(spark: SparkSession, source: Source) -> DataFrame:
     """About how many different beneficiaries the overlapping assignment lists name."""
-    return membership.listed_beneficiaries(Ledger.over(spark, data_dir).assignment_months)
+    return membership.listed_beneficiaries(Ledger.over(spark, source).assignment_months)
 
 
-def mbi_chain_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def mbi_chain_resolution(spark: SparkSession, source: Source) -> DataFrame:
     """The final id of every reissued beneficiary id, however many steps away, or its cycle."""
-    ledger = Ledger.over(spark, data_dir)
+    ledger = Ledger.over(spark, source)
     return identifiers.resolve_chains(ledger.crosswalk_links, ledger.known_persons)
 
 
-def mbi_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def mbi_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Groups of linked ids, which expose one beneficiary carried as several people."""
-    ledger = Ledger.over(spark, data_dir)
+    ledger = Ledger.over(spark, source)
     return identifiers.identity_groups(ledger.crosswalk_links, ledger.known_persons)
 
 
-def benchmark_delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def benchmark_delivery_drift(spark: SparkSession, source: Source) -> DataFrame:
     """How each reissued benchmark moved a quarter's benchmark, savings rate and verdict."""
-    return revisions.delivery_drift(Ledger.over(spark, data_dir).savings_projections)
+    return revisions.delivery_drift(Ledger.over(spark, source).savings_projections)
 
 
-def redelivery_cell_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def redelivery_cell_changes(spark: SparkSession, source: Source) -> DataFrame:
     """The cells in which each sheet's newest issue differs from the one before."""
-    ledger = Ledger.over(spark, data_dir)
+    ledger = Ledger.over(spark, source)
     workbooks = series_workbooks(ledger.workbook_cells)
     return revisions.cell_changes(ledger.stage_workbook_cells, workbooks)
 
 
-def risk_cap_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_cap_sensitivity(spark: SparkSession, source: Source) -> DataFrame:
     """Each ACO's risk-adjusted benchmark and savings rate under caps from 0 to 5 percent."""
-    return outlook.cap_sensitivity(Ledger.over(spark, data_dir).quarter_risk_ratios)
+    return outlook.cap_sensitivity(Ledger.over(spark, source).quarter_risk_ratios)
 
 
-def projection_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def projection_accuracy(spark: SparkSession, source: Source) -> DataFrame:
     """How far each quarter's projections were from the settlements, across ACOs."""
-    return outlook.projection_accuracy(Ledger.over(spark, data_dir).projected_savings_current)
+    return outlook.projection_accuracy(Ledger.over(spark, source).projected_savings_current)
 
 
-def settled_savings_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def settled_savings_forecast(spark: SparkSession, source: Source) -> DataFrame:
     """The final savings rate to expect in open years, learned from the settled ones."""
-    return outlook.savings_forecast(Ledger.over(spark, data_dir).projected_savings_current)
+    return outlook.savings_forecast(Ledger.over(spark, source).projected_savings_current)
 
 
 def high_cost_member_model(
-    spark: SparkSession, data_dir: str, model_path: str | None = None, year: int = 2025
+    spark: SparkSession, source: Source, model_path: str | None = None, year: int = 2025
 ) -> DataFrame:
     """The chance that each member of ``year`` is high-cost in the year after.
 
     The model learns how the year before led to ``year``. It replaces the one at ``model_path``,
     by default ``high_cost.default_path``, for ``PipelineModel.load`` and ``high_cost.score``.
     """
-    years = materialize(high_cost.member_years(Ledger.over(spark, data_dir).paid_month_risk))
+    years = materialize(high_cost.member_years(Ledger.over(spark, source).paid_month_risk))
     model = high_cost.fit(years.where(f"performance_year = {year - 1}"))
     with replacement(Folder(spark, model_path or high_cost.default_path(spark, year))) as incoming:
         model.save(incoming.path)

@@ -13,137 +13,133 @@ from acoledger.audits import (
     workbooks,
 )
 from acoledger.audits.suite import run_checks
-from acoledger.plans.build import publish_all
-from acoledger.plans.ledger import Ledger
+from acoledger.plans.build import scratch_build
+from acoledger.plans.ledger import Ledger, Source
 from acoledger.plans.published import published_ledger
-from acoledger.sources.raw import RawTables
-from acoledger.sources.scratch import scratch_path
 
 
-def audit_run(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
+def audit_run(spark: SparkSession, source: Source, published_dir: str | None = None) -> DataFrame:
     """Run the standard checks on the tables in ``published_dir``, else on a scratch build."""
-    raw = RawTables(spark, data_dir)
-    if published_dir is None:
-        published_dir = scratch_path(spark, "build")
-        publish_all(Ledger(raw), published_dir)
-    return run_checks(published_ledger(raw, published_dir))
+    ledger = Ledger.over(spark, source)
+    published_dir = published_dir or scratch_build(ledger)
+    return run_checks(published_ledger(ledger.raw, published_dir, ledger.lookups))
 
 
-def audit_staged_sheet_markers(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_staged_sheet_markers(spark: SparkSession, source: Source) -> DataFrame:
     """Detect a sheet that was loaded under another sheet's name."""
-    return sheets.staged_sheet_markers(Ledger.over(spark, data_dir))
+    return sheets.staged_sheet_markers(Ledger.over(spark, source))
 
 
-def audit_typed_sheet_markers(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_typed_sheet_markers(spark: SparkSession, source: Source) -> DataFrame:
     """Confirm per ACO that each workbook table was built from the right sheet."""
-    return sheets.typed_sheet_markers(Ledger.over(spark, data_dir))
+    return sheets.typed_sheet_markers(Ledger.over(spark, source))
 
 
-def audit_unmapped_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_unmapped_labels(spark: SparkSession, source: Source) -> DataFrame:
     """List the row labels that no cohort spelling matches."""
-    return sheets.unmapped_labels(Ledger.over(spark, data_dir))
+    return sheets.unmapped_labels(Ledger.over(spark, source))
 
 
-def audit_delivery_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_delivery_ranking(spark: SparkSession, source: Source) -> DataFrame:
     """Find groups of workbooks whose newest cannot be told reliably."""
-    return workbooks.delivery_ranking(Ledger.over(spark, data_dir))
+    return workbooks.delivery_ranking(Ledger.over(spark, source))
 
 
-def audit_benchmark_year_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_benchmark_year_labels(spark: SparkSession, source: Source) -> DataFrame:
     """Find benchmark-year labels that more than one latest annual workbook carries."""
-    return workbooks.benchmark_year_labels(Ledger.over(spark, data_dir))
+    return workbooks.benchmark_year_labels(Ledger.over(spark, source))
 
 
-def audit_regional_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_regional_quarters(spark: SparkSession, source: Source) -> DataFrame:
     """Find regional sheets whose latest quarter is incomplete or differs between sections."""
-    return workbooks.regional_quarters(Ledger.over(spark, data_dir))
+    return workbooks.regional_quarters(Ledger.over(spark, source))
 
 
-def audit_risk_score_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_risk_score_grid(spark: SparkSession, source: Source) -> DataFrame:
     """Find gaps and contradictions in the benchmark's risk scores."""
-    return workbooks.risk_score_grid(Ledger.over(spark, data_dir))
+    return workbooks.risk_score_grid(Ledger.over(spark, source))
 
 
-def audit_agreements(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_agreements(spark: SparkSession, source: Source) -> DataFrame:
     """Find missing and incomplete agreement terms."""
-    return projections.agreements(Ledger.over(spark, data_dir))
+    return projections.agreements(Ledger.over(spark, source))
 
 
-def audit_delivery_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_delivery_pairing(spark: SparkSession, source: Source) -> DataFrame:
     """Find reports and benchmarks that no projection reads."""
-    return projections.delivery_pairing(Ledger.over(spark, data_dir))
+    return projections.delivery_pairing(Ledger.over(spark, source))
 
 
-def audit_projection_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_projection_consistency(spark: SparkSession, source: Source) -> DataFrame:
     """Find projections that contradict themselves."""
-    return projections.projection_consistency(Ledger.over(spark, data_dir))
+    return projections.projection_consistency(Ledger.over(spark, source))
 
 
-def audit_member_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_member_assignment(spark: SparkSession, source: Source) -> DataFrame:
     """Find member-months whose assignment or cohort is at odds with the lists."""
-    return assignment.member_assignment(Ledger.over(spark, data_dir))
+    return assignment.member_assignment(Ledger.over(spark, source))
 
 
-def audit_settlement_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_settlement_cells(spark: SparkSession, source: Source) -> DataFrame:
     """Find where a settlement workbook departs from the field map."""
-    return settlement.settlement_cells(Ledger.over(spark, data_dir))
+    return settlement.settlement_cells(Ledger.over(spark, source))
 
 
-def audit_settlement_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_settlement_identities(spark: SparkSession, source: Source) -> DataFrame:
     """Find settlements whose sheets contradict each other."""
-    return settlement.settlement_identities(Ledger.over(spark, data_dir))
+    return settlement.settlement_identities(Ledger.over(spark, source))
 
 
-def audit_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_required_columns(spark: SparkSession, source: Source) -> DataFrame:
     """Count the nulls in required columns."""
-    return constraints.required_columns(Ledger.over(spark, data_dir))
+    return constraints.required_columns(Ledger.over(spark, source))
 
 
-def audit_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
     """List the key values that occur more than once."""
-    return constraints.repeated_keys(Ledger.over(spark, data_dir))
+    return constraints.repeated_keys(Ledger.over(spark, source))
 
 
-def audit_value_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_value_rules(spark: SparkSession, source: Source) -> DataFrame:
     """List unexpected codes, and cells that were or were not read as numbers against their look."""
-    return constraints.value_rules(Ledger.over(spark, data_dir))
+    return constraints.value_rules(Ledger.over(spark, source))
 
 
-def audit_declared_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_declared_constraints(spark: SparkSession, source: Source) -> DataFrame:
     """Count the rows that break each constraint declared on a staged or published table."""
-    return constraints.declared_constraints(Ledger.over(spark, data_dir))
+    return constraints.declared_constraints(Ledger.over(spark, source))
 
 
-def reconcile_member_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_member_fact(spark: SparkSession, source: Source) -> DataFrame:
     """Tie the member fact to its input, row for row, and to the ACO fact's choice of projection."""
-    return members.member_fact(Ledger.over(spark, data_dir))
+    return members.member_fact(Ledger.over(spark, source))
 
 
-def reconcile_member_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_member_rates(spark: SparkSession, source: Source) -> DataFrame:
     """Tie the sums of member rates to the cohort rates and the ACO's cap."""
-    return members.member_rates(Ledger.over(spark, data_dir))
+    return members.member_rates(Ledger.over(spark, source))
 
 
-def reconcile_person_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_person_years(spark: SparkSession, source: Source) -> DataFrame:
     """Tie assigned member-months to the person years that the payer printed."""
-    return members.person_years(Ledger.over(spark, data_dir))
+    return members.person_years(Ledger.over(spark, source))
 
 
-def reconcile_member_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_member_settlement(spark: SparkSession, source: Source) -> DataFrame:
     """Tie the settled scores and ratios on member-months to the ACO's."""
-    return members.member_settlement(Ledger.over(spark, data_dir))
+    return members.member_settlement(Ledger.over(spark, source))
 
 
-def reconcile_settlement_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_settlement_risk(spark: SparkSession, source: Source) -> DataFrame:
     """Compare the recomputed risk table with the printed one, figure by figure."""
-    return settlement.settlement_risk(Ledger.over(spark, data_dir))
+    return settlement.settlement_risk(Ledger.over(spark, source))
 
 
-def reconcile_settlement_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_settlement_copies(spark: SparkSession, source: Source) -> DataFrame:
     """Confirm that each fact carries the settlement's figures, and none in an open year."""
-    return copies.settlement_copies(Ledger.over(spark, data_dir))
+    return copies.settlement_copies(Ledger.over(spark, source))
 
 
-def reconcile_settlement_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_settlement_columns(spark: SparkSession, source: Source) -> DataFrame:
     """Count, per fact and column, the settlement figures that were not carried faithfully."""
-    return copies.settlement_copy_columns(Ledger.over(spark, data_dir))
+    return copies.settlement_copy_columns(Ledger.over(spark, source))

@@ -4,6 +4,7 @@ The exit status is 0 for success, 1 for a failed run or error findings, and 2 fo
 """
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
 
@@ -13,7 +14,7 @@ from acoledger.audits.suite import ALL_CHECKS, run_checks
 from acoledger.jobs import JOBS, describe_jobs
 from acoledger.plans.build import ENVIRONMENTS, build, environment_dir
 from acoledger.plans.ledger import DEFAULT_RISK_SCORE_CAP, Ledger, checked_cap
-from acoledger.plans.published import published_ledger
+from acoledger.plans.published import layered_over, published_ledger
 from acoledger.session import start_session
 from acoledger.sources.delivery import load_delivery
 from acoledger.sources.lookups import read_lookups
@@ -38,22 +39,26 @@ def _location(text: str) -> str:
 
 
 def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("environment", choices=ENVIRONMENTS)
-    shared.add_argument("--input", required=True, type=_location, help="folder or database")
-    shared.add_argument("--input-format", choices=FORMATS, default="parquet")
-    shared.add_argument("--output", required=True, type=_location, help="root of the built tables")
-    shared.add_argument("--lookups", type=_location, help="folder of replacement lookup CSV files")
-    shared.add_argument("--aco-id", help="the ACO of input rows that name none")
+    inputs = argparse.ArgumentParser(add_help=False)
+    inputs.add_argument("--input", required=True, type=_location, help="folder or database")
+    inputs.add_argument("--input-format", choices=FORMATS, default="parquet")
+    inputs.add_argument("--lookups", type=_location, help="folder of replacement lookup CSV files")
+    inputs.add_argument("--aco-id", help="the ACO of input rows that name none")
+
+    capped = argparse.ArgumentParser(add_help=False, parents=[inputs])
+    capped.add_argument("--cap", type=_cap, default=DEFAULT_RISK_SCORE_CAP, help="risk score cap")
+
+    built = argparse.ArgumentParser(add_help=False)
+    built.add_argument("environment", choices=ENVIRONMENTS)
+    built.add_argument("--output", required=True, type=_location, help="root of the built tables")
 
     parser = argparse.ArgumentParser(prog="acoledger", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    building = commands.add_parser("build", parents=[shared], help="rebuild all published tables")
-    building.add_argument("--cap", type=_cap, default=DEFAULT_RISK_SCORE_CAP, help="risk score cap")
+    building = commands.add_parser("build", parents=[built, capped], help="rebuild the tables")
     building.set_defaults(run=_build)
 
-    testing = commands.add_parser("test", parents=[shared], help="audit the published tables")
+    testing = commands.add_parser("test", parents=[built, inputs], help="audit the built tables")
     testing.add_argument("--only", nargs="+", choices=ALL_CHECKS, metavar="CHECK")
     testing.add_argument("--findings", type=_location, help="folder for the offending rows")
     testing.set_defaults(run=_test)
@@ -65,12 +70,14 @@ def _parser() -> argparse.ArgumentParser:
 
     running = commands.add_parser(
         "run",
-        help="run one job on a folder of raw tables",
+        parents=[capped],
+        help="run one job",
         epilog=describe_jobs(),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     running.add_argument("job", choices=JOBS, metavar="JOB", help="one of those listed below")
-    running.add_argument("--input", required=True, type=_location)
+    running.add_argument("--published", type=_location, help="a build's folder to read tables from")
+    running.add_argument("--model", type=_location, help="where a job that fits a model saves it")
     running.add_argument("--output", required=True, type=_location, help="new folder for the rows")
     running.set_defaults(run=_run)
     return parser
@@ -80,13 +87,16 @@ def _raw(spark: SparkSession, args: argparse.Namespace) -> RawTables:
     return RawTables(spark, args.input, args.input_format, args.aco_id)
 
 
+def _ledger(spark: SparkSession, args: argparse.Namespace) -> Ledger:
+    return Ledger(_raw(spark, args), args.cap, read_lookups(spark, args.lookups))
+
+
 def _show(report: DataFrame) -> None:
     report.orderBy(*report.columns).show(_REPORT_LINES, truncate=False)
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> int:
-    ledger = Ledger(_raw(spark, args), args.cap, read_lookups(spark, args.lookups))
-    _show(build(ledger, args.environment, args.output))
+    _show(build(_ledger(spark, args), args.environment, args.output))
     return 0
 
 
@@ -105,7 +115,12 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> int:
-    JOBS[args.job](spark, args.input).write.parquet(args.output)
+    ledger = _ledger(spark, args)
+    source = layered_over(ledger, args.published) if args.published else ledger
+    job = JOBS[args.job]
+    offered = {"published_dir": args.published, "model_path": args.model}
+    options = {name: offered[name] for name in inspect.signature(job).parameters if name in offered}
+    job(spark, source, **options).write.parquet(args.output)
     return 0
 
 

@@ -62,9 +62,11 @@ class Ledger(TableSet):
         self.labels = self.lookups.cohort_labels
 
     @staticmethod
-    def over(spark: SparkSession, data_dir: str, cap: float = DEFAULT_RISK_SCORE_CAP) -> "Ledger":
-        """The ledger of a folder of raw Parquet tables."""
-        return Ledger(RawTables(spark, data_dir), cap)
+    def over(spark: SparkSession, source: "Source", cap: float | None = None) -> "Ledger":
+        """The ledger of a job's ``source``, under ``cap`` if one is given."""
+        if not isinstance(source, Ledger):
+            source = Ledger(RawTables(spark, source))
+        return source if cap in (None, source.cap) else Ledger(source.raw, cap, source.lookups)
 
     def replacing(self, **given: DataFrame) -> "Ledger":
         """A fresh ledger with the same settings that takes the given tables as they are."""
@@ -282,6 +284,11 @@ class Ledger(TableSet):
         spine = months.dated_spine(self.member_months)
         return months.resolve_member_runs(spine, self.governing_runs, self.eligibility_spans)
 
+    @table
+    def listed_runs(self):
+        """``member_runs`` for readers of ``is_listed``, which no published table has."""
+        return self.member_runs
+
     @table
     def member_month_risk(self):
         return months.member_month_risk(self.member_runs)
@@ -415,3 +422,7 @@ class Ledger(TableSet):
         self.plan_storing("member_runs")
         parts = self.prepare("member_runs", "rate_cards", "settled_runs", "settled_rate_cards")
         return settled.member_month_benchmark(self.member_months, *parts)
+
+
+# What a job reads: a folder of raw Parquet tables, or a ledger with settings of its own.
+Source = str | Ledger

@@ -2,36 +2,36 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from acoledger.plans.ledger import Ledger
+from acoledger.plans.ledger import Ledger, Source
 from acoledger.plans.members import assignment, eligibility, identity
 
 
-def resolve_person(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_person(spark: SparkSession, source: Source) -> DataFrame:
     """The person behind each listed beneficiary id, and which crosswalk led there."""
-    ledger = Ledger.over(spark, data_dir)
+    ledger = Ledger.over(spark, source)
     return identity.resolve_person(
         ledger.assignment_months, ledger.settlement_population, ledger.person_directory
     )
 
 
-def assignment_packages(spark: SparkSession, data_dir: str) -> DataFrame:
+def assignment_packages(spark: SparkSession, source: Source) -> DataFrame:
     """Each assignment list's package and report year, and whether it may assign that year."""
-    return assignment.assignment_packages(Ledger.over(spark, data_dir).assignment_months)
+    return assignment.assignment_packages(Ledger.over(spark, source).assignment_months)
 
 
-def best_assignment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_assignment_rows(spark: SparkSession, source: Source) -> DataFrame:
     """The one list row that governs each ACO, person and month, with its risk score."""
-    return assignment.best_assignment_rows(Ledger.over(spark, data_dir).governing_runs)
+    return assignment.best_assignment_rows(Ledger.over(spark, source).governing_runs)
 
 
-def eligibility_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+def eligibility_cohorts(spark: SparkSession, source: Source) -> DataFrame:
     """The eligibility span that governs each covered month, and the cohort its codes imply."""
-    ledger = Ledger.over(spark, data_dir)
+    ledger = Ledger.over(spark, source)
     return eligibility.eligibility_cohorts(ledger.member_months, ledger.eligibility_spans)
 
 
 def member_month_risk(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Publish every member-month's assignment, cohort and score, with the source of each."""
-    return Ledger.over(spark, data_dir).publish("member_month_risk", output_dir)
+    return Ledger.over(spark, source).publish("member_month_risk", output_dir)

@@ -4,26 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from acoledger.operators.frames import project
 from acoledger.plans.keys import PAIRING, QUARTER
-from acoledger.plans.ledger import Ledger
+from acoledger.plans.ledger import Ledger, Source
 from acoledger.plans.projection import figures, savings, serving
 from acoledger.plans.projection.pairing import PAIRING_COLUMNS, PATH_COLUMNS, PROVENANCE_COLUMNS
 
 
-def benchmark_pairings(spark: SparkSession, data_dir: str) -> DataFrame:
+def benchmark_pairings(spark: SparkSession, source: Source) -> DataFrame:
     """Each quarter's newest report against every benchmark delivery, with the files they name."""
-    pairings = Ledger.over(spark, data_dir).pairings
+    pairings = Ledger.over(spark, source).pairings
     return project(pairings, *PAIRING_COLUMNS, *PROVENANCE_COLUMNS, *PATH_COLUMNS)
 
 
-def benchmark_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+def benchmark_inputs(spark: SparkSession, source: Source) -> DataFrame:
     """The ten printed figures behind each cohort's projection, all from that pairing's files."""
-    cohorts = Ledger.over(spark, data_dir).cohort_projections
+    cohorts = Ledger.over(spark, source).cohort_projections
     return project(cohorts, *PAIRING, "enrollment_type", *figures.COHORT_INPUTS)
 
 
-def minimum_savings_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def minimum_savings_rate(spark: SparkSession, source: Source) -> DataFrame:
     """The savings rate that each quarter's head count, or the ACO's election, requires."""
-    ledger = Ledger.over(spark, data_dir)
+    ledger = Ledger.over(spark, source)
     dated = ledger.latest_quarters.where("performance_year IS NOT NULL")
     quarters = figures.attach_quarter_inputs(dated, ledger.quarterly_cells)
     rates = savings.estimate_msr(quarters, ledger.lookups.msr_bands)
@@ -31,34 +31,34 @@ def minimum_savings_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def projected_benchmark_by_type(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Each cohort's updated benchmark per quarter and benchmark delivery, beside the settled."""
-    return Ledger.over(spark, data_dir).publish("projected_benchmark_by_type", output_dir)
+    return Ledger.over(spark, source).publish("projected_benchmark_by_type", output_dir)
 
 
 def projected_benchmark_by_type_current(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """One benchmark per quarter and cohort, from the newest delivery, also per month."""
-    return Ledger.over(spark, data_dir).publish("projected_benchmark_by_type_current", output_dir)
+    return Ledger.over(spark, source).publish("projected_benchmark_by_type_current", output_dir)
 
 
 def projected_savings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """The savings rate and verdict per quarter and benchmark delivery, beside the settled."""
-    return Ledger.over(spark, data_dir).publish("projected_savings", output_dir)
+    return Ledger.over(spark, source).publish("projected_savings", output_dir)
 
 
 def projected_savings_current(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Whether each ACO is on course to earn shared savings, with one answer per quarter."""
-    return Ledger.over(spark, data_dir).publish("projected_savings_current", output_dir)
+    return Ledger.over(spark, source).publish("projected_savings_current", output_dir)
 
 
-def serving_projection_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def serving_projection_by_year(spark: SparkSession, source: Source) -> DataFrame:
     """The projection that would serve all members of a year in a single-ACO deployment."""
-    ledger = Ledger.over(spark, data_dir)
+    ledger = Ledger.over(spark, source)
     return serving.serving_projection_by_year(ledger.current_projections, ledger.member_months)

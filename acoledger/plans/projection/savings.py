@@ -46,6 +46,13 @@ UPDATE_STEPS = {
     "enrollment_proportion": ratio("person_years", "total_person_years"),
 }
 
+# Aggregates over a pairing's cohort rows: each cohort's benchmark, share of the mean and weight.
+COHORT_TERMS = per_cohort(
+    cohort_benchmark=cohort_value("projected_updated_benchmark_expenditure"),
+    cohort_share=cohort_value("enrollment_proportion * projected_updated_benchmark_expenditure"),
+    cohort_weight=cohort_value("person_years * historical_benchmark_expenditure"),
+)
+
 _TERMS = ("msr_type", "fixed_msr_rate", "aco_track")
 MSR_COLUMNS = ("assigned_beneficiaries", *_TERMS, "msr_basis_applied", "estimated_msr")
 BY_TYPE_COLUMNS = (
@@ -106,14 +113,8 @@ def mean_benchmark(cohort_rows: DataFrame) -> DataFrame:
         "benchmark_recency",
         "total_person_years",
     )
-    benchmark = "projected_updated_benchmark_expenditure"
-    by_cohort = per_cohort(
-        cohort_benchmark=cohort_value(benchmark),
-        cohort_share=cohort_value(f"enrollment_proportion * {benchmark}"),
-        cohort_weight=cohort_value("person_years * historical_benchmark_expenditure"),
-    )
     return derive(
-        aggregate(cohort_rows, shared, **by_cohort),
+        aggregate(cohort_rows, shared, **COHORT_TERMS),
         mean_projected_updated_benchmark=sum_over_cohorts("cohort_share_{cohort}"),
         is_calculable="mean_projected_updated_benchmark IS NOT NULL",
     )

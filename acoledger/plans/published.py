@@ -1,15 +1,22 @@
 """Reading a finished build."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from acoledger.functions.text import literal
-from acoledger.operators.frames import derive, project, stack
+from acoledger.operators.frames import aggregate, derive, project, stack
+from acoledger.operators.month_runs import pack
 from acoledger.plans.catalog import LAYER_OF, table_path
+from acoledger.plans.keys import MEMBER, PAIRING, QUARTER
 from acoledger.plans.ledger import Ledger
-from acoledger.plans.projection import pairing
-from acoledger.plans.workbooks import rankings
+from acoledger.plans.members import months
+from acoledger.plans.projection import figures, pairing, savings
+from acoledger.plans.rates import projected
+from acoledger.plans.risk import ratios
+from acoledger.plans.settlement import population, printed
+from acoledger.plans.table_set import table
+from acoledger.plans.workbooks import labels, rankings
 from acoledger.session import map_concurrently
 from acoledger.sources.lookups import Lookups
 from acoledger.sources.raw import RawTables
@@ -73,8 +80,100 @@ def with_steps(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
+class LayeredLedger(Ledger):
+    """A ledger in which every step reads the published tables before it, never their sources.
+
+    A full build skips from raw rows to the final figures, which saves scans. This one serves a
+    partial rebuild or a report, which must agree with what was published.
+    """
+
+    @table
+    def risk_cells(self):
+        national = labels.risk_cells(self.labelled_cells).where("NOT is_own")
+        own = self.benchmark_historical.where(labels.IS_RISK_SECTION)
+        sheet = literal(_PAIRED_SHEETS["benchmark_historical"])
+        return stack([national, derive(own, sheet=sheet, is_own="true", column_label="by_label")])
+
+    @table
+    def projection_cells(self):
+        return _as_cells(self, _FIGURE_SHEETS)
+
+    @table
+    def workbook_register(self):
+        return pairing.workbook_register(_as_cells(self, _PAIRED_SHEETS))
+
+    @table
+    def savings_projections(self):
+        cohorts = self.projected_benchmark_by_type
+        quarters = figures.attach_quarter_inputs(self.pairings, self.expenditures_quarterly)
+        added = (column for column in quarters.columns if column not in cohorts.columns)
+        means = savings.mean_benchmark(cohorts.join(quarters.select(*PAIRING, *added), list(PAIRING)))
+        return savings.judge_savings(savings.estimate_msr(means, self.lookups.msr_bands))
+
+    @table
+    def cohort_terms(self):
+        cohorts = self.projected_benchmark_by_type_current
+        return aggregate(cohorts, (*QUARTER, "total_person_years"), **savings.COHORT_TERMS)
+
+    @table
+    def current_projections(self):
+        current = project(self.projected_savings_current, *savings.CURRENT_SAVINGS_COLUMNS)
+        return current.join(self.cohort_terms, list(QUARTER), "left")
+
+    @table
+    def member_runs(self):
+        years = months.dated_spine(self.member_months).drop("months")
+        return pack(self.member_month_risk).join(years, [*MEMBER, "base_month"], "left")
+
+    @table
+    def listed_runs(self):
+        """No table records lists that do not assign, so these come from the raw layer."""
+        return self.replacing().member_runs
+
+    @table
+    def settled_figures(self):
+        return self.settlement_outcome
+
+    @table
+    def settlement_outcome(self):
+        values = self.settlement_values
+        return printed.settlement_outcome(printed.settled_figures(values), values)
+
+    @table
+    def settlement_population_stats(self):
+        sheets = (self.settlement_risk, self.settlement_historical_benchmark)
+        return population.population_stats(self.settlement_member_month_risk, *sheets)
+
+    @table
+    def baseline_risk_scores(self):
+        years = ratios.by3_calendar_years(self.stage_workbook_cells)
+        return ratios.baseline_risk_scores(self.benchmark_risk_scores, years)
+
+    @table
+    def rate_cards(self):
+        quarters = self.benchmark_aco_quarter.join(self.cohort_terms, list(QUARTER), "left")
+        return projected.rate_cards(quarters)
+
+    @table
+    def member_rates(self):
+        return self.member_month_benchmark
+
+
+def read_published(
+    spark: SparkSession, target_dir: str, names: Iterable[str] = LAYER_OF
+) -> dict[str, DataFrame]:
+    """Scans of the named tables under ``target_dir``."""
+    paths = {name: table_path(target_dir, name) for name in names}
+    scans = map_concurrently(spark, lambda path: spark.read.parquet(path), paths.values())
+    return dict(zip(paths, scans, strict=True))
+
+
 def published_ledger(raw: RawTables, target_dir: str, lookups: Lookups | None = None) -> Ledger:
     """A ledger for the checks that reads the tables under ``target_dir`` and computes none."""
-    paths = [table_path(target_dir, name) for name in LAYER_OF]
-    scans = map_concurrently(raw.spark, lambda path: raw.spark.read.parquet(path), paths)
-    return Ledger(raw, lookups=lookups, given=with_steps(dict(zip(LAYER_OF, scans, strict=True))))
+    return Ledger(raw, lookups=lookups, given=with_steps(read_published(raw.spark, target_dir)))
+
+
+def layered_over(ledger: Ledger, target_dir: str, names: Iterable[str] = LAYER_OF) -> Ledger:
+    """A ledger with the same settings that takes the named tables as they were published."""
+    published = read_published(ledger.spark, target_dir, names)
+    return LayeredLedger(ledger.raw, ledger.cap, ledger.lookups, published)

@@ -3,21 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from acoledger.plans.keys import ACO_YEAR
-from acoledger.plans.ledger import DEFAULT_RISK_SCORE_CAP, Ledger
+from acoledger.plans.ledger import Ledger, Source
 
 
 def member_month_benchmark(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    cap: float = DEFAULT_RISK_SCORE_CAP,
+    spark: SparkSession, source: Source, output_dir: str | None = None, cap: float | None = None
 ) -> DataFrame:
     """Publish each month's spending against four benchmark rates, with the settled view."""
-    return Ledger.over(spark, data_dir, cap).publish("member_month_benchmark", output_dir)
+    return Ledger.over(spark, source, cap).publish("member_month_benchmark", output_dir)
 
 
 def member_month_settlement(
-    spark: SparkSession, data_dir: str, cap: float = DEFAULT_RISK_SCORE_CAP
+    spark: SparkSession, source: Source, cap: float | None = None
 ) -> DataFrame:
     """The settled view alone: cohort, score, risk ratios and monthly rates."""
-    return Ledger.over(spark, data_dir, cap).member_settlement.drop(*ACO_YEAR)
+    return Ledger.over(spark, source, cap).member_settlement.drop(*ACO_YEAR)

@@ -4,58 +4,53 @@ from pyspark.sql import DataFrame, SparkSession
 
 from acoledger.operators.frames import project
 from acoledger.plans.keys import QUARTER
-from acoledger.plans.ledger import DEFAULT_RISK_SCORE_CAP, Ledger
+from acoledger.plans.ledger import Ledger, Source
 from acoledger.plans.risk import caps, ratios
 from acoledger.plans.settlement.beside import SETTLED_RISK_COLUMNS
 
 
-def baseline_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_risk_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Each benchmark delivery's base-year scores, national means and BY3 calendar year."""
-    return Ledger.over(spark, data_dir).baseline_risk_scores
+    return Ledger.over(spark, source).baseline_risk_scores
 
 
-def cohort_risk_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_risk_ratios(spark: SparkSession, source: Source) -> DataFrame:
     """Members' mean score per cohort over the base-year score, with the cohort's weight."""
-    return ratios.cohort_risk_ratios(Ledger.over(spark, data_dir).quarter_risk_ratios)
+    return ratios.cohort_risk_ratios(Ledger.over(spark, source).quarter_risk_ratios)
 
 
 def risk_cap_single_factor(
-    spark: SparkSession, data_dir: str, cap: float = DEFAULT_RISK_SCORE_CAP
+    spark: SparkSession, source: Source, cap: float | None = None
 ) -> DataFrame:
     """The risk-adjusted benchmark when one factor brings aggregate risk growth under the cap."""
-    quarters = Ledger.over(spark, data_dir, cap).risk_adjusted_quarters
+    quarters = Ledger.over(spark, source, cap).risk_adjusted_quarters
     return project(quarters, *QUARTER, *caps.SINGLE_FACTOR_COLUMNS)
 
 
-def risk_cap_by_type(
-    spark: SparkSession, data_dir: str, cap: float = DEFAULT_RISK_SCORE_CAP
-) -> DataFrame:
+def risk_cap_by_type(spark: SparkSession, source: Source, cap: float | None = None) -> DataFrame:
     """The risk-adjusted benchmark by the payer's per-cohort clipping, and how it differs."""
-    quarters = Ledger.over(spark, data_dir, cap).risk_adjusted_quarters
+    quarters = Ledger.over(spark, source, cap).risk_adjusted_quarters
     return project(quarters, *QUARTER, *caps.BY_TYPE_COLUMNS)
 
 
 def risk_growth_scenario(
-    spark: SparkSession, data_dir: str, cap: float = DEFAULT_RISK_SCORE_CAP
+    spark: SparkSession, source: Source, cap: float | None = None
 ) -> DataFrame:
     """Where the cap would lie if projected national risk growth were added to it."""
-    quarters = Ledger.over(spark, data_dir, cap).risk_adjusted_quarters
+    quarters = Ledger.over(spark, source, cap).risk_adjusted_quarters
     return project(quarters, *QUARTER, *caps.SCENARIO_COLUMNS)
 
 
 def risk_beside_settlement(
-    spark: SparkSession, data_dir: str, cap: float = DEFAULT_RISK_SCORE_CAP
+    spark: SparkSession, source: Source, cap: float | None = None
 ) -> DataFrame:
     """The settled risk ratios, recomputed and printed, against each quarter's projection."""
-    quarters = Ledger.over(spark, data_dir, cap).quarters_beside_settlement
+    quarters = Ledger.over(spark, source, cap).quarters_beside_settlement
     return project(quarters, *QUARTER, *SETTLED_RISK_COLUMNS)
 
 
 def benchmark_aco_quarter(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    cap: float = DEFAULT_RISK_SCORE_CAP,
+    spark: SparkSession, source: Source, output_dir: str | None = None, cap: float | None = None
 ) -> DataFrame:
     """Publish savings, risk adjustment and the settled view in one row per ACO and quarter."""
-    return Ledger.over(spark, data_dir, cap).publish("benchmark_aco_quarter", output_dir)
+    return Ledger.over(spark, source, cap).publish("benchmark_aco_quarter", output_dir)

@@ -3,72 +3,71 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from acoledger.plans.keys import ACO_YEAR
-from acoledger.plans.ledger import DEFAULT_RISK_SCORE_CAP, Ledger
+from acoledger.plans.ledger import Ledger, Source
 from acoledger.plans.settlement import cells, printed
 from acoledger.plans.settlement.fields import FIELD_COLUMNS
 
 
 def settlement_values(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Every settlement cell with its address and rank. The written table adds its field."""
-    table = Ledger.over(spark, data_dir).publish("settlement_values", output_dir)
+    table = Ledger.over(spark, source).publish("settlement_values", output_dir)
     return table.drop(*FIELD_COLUMNS)
 
 
-def settlement_field_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def settlement_field_cells(spark: SparkSession, source: Source) -> DataFrame:
     """The cells of every settlement copy that hold a named field, with that field."""
-    return cells.field_cells(Ledger.over(spark, data_dir).settlement_values)
+    return cells.field_cells(Ledger.over(spark, source).settlement_values)
 
 
 def settlement_outcome(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """The settled benchmark, savings, losses and payment: 91 figures per ACO and year."""
-    return Ledger.over(spark, data_dir).publish("settlement_outcome", output_dir)
+    return Ledger.over(spark, source).publish("settlement_outcome", output_dir)
 
 
-def settlement_savings_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+def settlement_savings_losses(spark: SparkSession, source: Source) -> DataFrame:
     """The savings and losses sheet alone, as one row per ACO and year."""
-    return printed.pivot_sheets(Ledger.over(spark, data_dir).settlement_values, ["3"], ACO_YEAR)
+    return printed.pivot_sheets(Ledger.over(spark, source).settlement_values, ["3"], ACO_YEAR)
 
 
-def settlement_risk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def settlement_risk(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
     """The printed risk table per cohort, with its weighted-average row."""
-    return Ledger.over(spark, data_dir).publish("settlement_risk", output_dir)
+    return Ledger.over(spark, source).publish("settlement_risk", output_dir)
 
 
 def settlement_historical_benchmark(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """The historical benchmark per cohort, as the settlement restates it."""
-    return Ledger.over(spark, data_dir).publish("settlement_historical_benchmark", output_dir)
+    return Ledger.over(spark, source).publish("settlement_historical_benchmark", output_dir)
 
 
 def settlement_renormalization(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """The national mean scores by which the settlement renormalizes, per cohort and year."""
-    return Ledger.over(spark, data_dir).publish("settlement_renormalization", output_dir)
+    return Ledger.over(spark, source).publish("settlement_renormalization", output_dir)
 
 
 def settlement_member_month_risk(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """The settled population as eligible person-months, with cohort and scores."""
-    return Ledger.over(spark, data_dir).publish("settlement_member_month_risk", output_dir)
+    return Ledger.over(spark, source).publish("settlement_member_month_risk", output_dir)
 
 
-def settlement_population_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def settlement_population_stats(spark: SparkSession, source: Source) -> DataFrame:
     """The settled population's months and mean scores per cohort, against the printed base."""
-    return Ledger.over(spark, data_dir).settlement_population_stats
+    return Ledger.over(spark, source).settlement_population_stats
 
 
 def settlement_risk_ratio(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    cap: float = DEFAULT_RISK_SCORE_CAP,
+    spark: SparkSession, source: Source, output_dir: str | None = None, cap: float | None = None
 ) -> DataFrame:
     """The risk table recomputed from members: weights, aggregate ratios, cap and final ratios."""
-    return Ledger.over(spark, data_dir, cap).publish("settlement_risk_ratio", output_dir)
+    return Ledger.over(spark, source, cap).publish("settlement_risk_ratio", output_dir)

@@ -2,41 +2,43 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from acoledger.plans.ledger import Ledger, Source
 from acoledger.plans.staging.feeds import type_payments
 from acoledger.plans.staging.views import expose_in_session
 from acoledger.sources.raw import RawTables
 
 
-def stage_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_workbook_cells(spark: SparkSession, source: Source) -> DataFrame:
     """The cells of the twenty benchmark and expenditure sheets, each number beside its text."""
-    return expose_in_session(RawTables(spark, data_dir), "workbook_cells")
+    return expose_in_session(Ledger.over(spark, source).raw, "workbook_cells")
 
 
-def stage_settlement_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_settlement_cells(spark: SparkSession, source: Source) -> DataFrame:
     """The cells of the five settlement sheets, whose figures may hold thousands separators."""
-    return expose_in_session(RawTables(spark, data_dir), "settlement_cells")
+    return expose_in_session(Ledger.over(spark, source).raw, "settlement_cells")
 
 
-def stage_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_exclusions(spark: SparkSession, source: Source) -> DataFrame:
     """The monthly lists of excluded beneficiaries, with a typed file date."""
-    return expose_in_session(RawTables(spark, data_dir), "beneficiary_exclusions")
+    return expose_in_session(Ledger.over(spark, source).raw, "beneficiary_exclusions")
 
 
-def stage_mbi_xref(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_mbi_xref(spark: SparkSession, source: Source) -> DataFrame:
     """The exclusion feed's crosswalk of reissued beneficiary ids, with typed dates."""
-    return expose_in_session(RawTables(spark, data_dir), "exclusion_mbi_xref")
+    return expose_in_session(Ledger.over(spark, source).raw, "exclusion_mbi_xref")
 
 
-def stage_quality_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_quality_rosters(spark: SparkSession, source: Source) -> DataFrame:
     """Quality-measure rosters with whatever columns they bring, and the file date typed."""
-    return expose_in_session(RawTables(spark, data_dir), "quality_rosters")
+    return expose_in_session(Ledger.over(spark, source).raw, "quality_rosters")
 
 
-def stage_payment_files(spark: SparkSession, csv_dir: str) -> DataFrame:
-    """Non-claims payments delivered as ``<csv_dir>/non_claims_payments.csv``, unchanged."""
+def stage_payment_files(spark: SparkSession, source: Source) -> DataFrame:
+    """Non-claims payments delivered as ``non_claims_payments.csv``, unchanged."""
+    csv_dir = Ledger.over(spark, source).raw.location
     return expose_in_session(RawTables(spark, csv_dir, "csv"), "non_claims_payments")
 
 
-def type_payment_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def type_payment_columns(spark: SparkSession, source: Source) -> DataFrame:
     """Non-claims payments with amounts and dates typed; unreadable values become null."""
-    return type_payments(RawTables(spark, data_dir).read("non_claims_payments"))
+    return type_payments(Ledger.over(spark, source).raw.read("non_claims_payments"))

@@ -2,49 +2,51 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from acoledger.plans.ledger import Ledger
+from acoledger.plans.ledger import Ledger, Source
 
 
 def benchmark_historical(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Every cell of the historical benchmark's derivation, with its cohort and delivery rank."""
-    return Ledger.over(spark, data_dir).publish("benchmark_historical", output_dir)
+    return Ledger.over(spark, source).publish("benchmark_historical", output_dir)
 
 
-def benchmark_acpt(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def benchmark_acpt(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """The prospective trend by cohort and year of the agreement, for every delivery."""
-    return Ledger.over(spark, data_dir).publish("benchmark_acpt", output_dir)
+    return Ledger.over(spark, source).publish("benchmark_acpt", output_dir)
 
 
-def benchmark_trend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def benchmark_trend(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
     """The trend factors behind the benchmark, kept as an audit trail."""
-    return Ledger.over(spark, data_dir).publish("benchmark_trend", output_dir)
+    return Ledger.over(spark, source).publish("benchmark_trend", output_dir)
 
 
 def benchmark_risk_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """The ACO's risk scores beside the national means, per workbook, cohort and benchmark year."""
-    return Ledger.over(spark, data_dir).publish("benchmark_risk_scores", output_dir)
+    return Ledger.over(spark, source).publish("benchmark_risk_scores", output_dir)
 
 
 def expenditures_annual(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Expenditure cells of the benchmark years, labelled BY1 to BY3 within each delivery."""
-    return Ledger.over(spark, data_dir).publish("expenditures_annual", output_dir)
+    return Ledger.over(spark, source).publish("expenditures_annual", output_dir)
 
 
 def expenditures_quarterly(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Expenditure cells of the quarterly reports, by metric, comparison column and cohort."""
-    return Ledger.over(spark, data_dir).publish("expenditures_quarterly", output_dir)
+    return Ledger.over(spark, source).publish("expenditures_quarterly", output_dir)
 
 
 def expenditures_regional(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Regional expenditures and blend weights, with each workbook's latest quarter flagged."""
-    return Ledger.over(spark, data_dir).publish("expenditures_regional", output_dir)
+    return Ledger.over(spark, source).publish("expenditures_regional", output_dir)
