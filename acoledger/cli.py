@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from acoledger.audits.suite import ALL_CHECKS, run_checks
 from acoledger.jobs import JOBS, describe_jobs
 from acoledger.plans.build import ENVIRONMENTS, build, environment_dir
+from acoledger.plans.catalog import LAYER_OF
 from acoledger.plans.ledger import DEFAULT_RISK_SCORE_CAP, Ledger, checked_cap
 from acoledger.plans.published import layered_over, published_ledger
+from acoledger.plans.rebuild import rebuild
 from acoledger.session import start_session
 from acoledger.sources.delivery import load_delivery
 from acoledger.sources.lookups import read_lookups
@@ -56,6 +58,10 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     building = commands.add_parser("build", parents=[built, capped], help="rebuild the tables")
+    building.add_argument(
+        "--select", nargs="+", choices=LAYER_OF, metavar="TABLE", help="only these, and dependents"
+    )
+    building.add_argument("--no-dependents", action="store_true", help="leave the dependents out")
     building.set_defaults(run=_build)
 
     testing = commands.add_parser("test", parents=[built, inputs], help="audit the built tables")
@@ -96,7 +102,12 @@ def _show(report: DataFrame) -> None:
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> int:
-    _show(build(_ledger(spark, args), args.environment, args.output))
+    ledger = _ledger(spark, args)
+    if args.select:
+        target_dir = environment_dir(args.output, args.environment)
+        _show(rebuild(ledger, target_dir, args.select, dependents=not args.no_dependents))
+    else:
+        _show(build(ledger, args.environment, args.output))
     return 0
 
 

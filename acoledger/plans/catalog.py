@@ -1,4 +1,6 @@
-"""The published tables and where they are written."""
+"""The published tables, what each builds on, and where they are written."""
+
+from collections.abc import Iterable
 
 STAGING_LAYER = "_stg_input_layer"
 
@@ -30,6 +32,47 @@ LAYERS = {
 }
 LAYER_OF = {name: layer for layer, names in LAYERS.items() for name in names}
 
+# The published tables that each one is computed from.
+BUILT_ON = {
+    "benchmark_risk_scores": {"benchmark_historical"},
+    "settlement_outcome": {"settlement_values"},
+    "settlement_risk": {"settlement_values"},
+    "settlement_historical_benchmark": {"settlement_values"},
+    "settlement_renormalization": {"settlement_values"},
+    "settlement_risk_ratio": {
+        "settlement_member_month_risk",
+        "settlement_risk",
+        "settlement_historical_benchmark",
+    },
+    "projected_benchmark_by_type": {
+        "benchmark_historical",
+        "benchmark_acpt",
+        "expenditures_annual",
+        "expenditures_quarterly",
+        "expenditures_regional",
+        "settlement_outcome",
+    },
+    "projected_benchmark_by_type_current": {"projected_benchmark_by_type"},
+    "projected_savings": {"projected_benchmark_by_type"},
+    "projected_savings_current": {"projected_savings"},
+    "benchmark_aco_quarter": {
+        "projected_savings_current",
+        "projected_benchmark_by_type_current",
+        "member_month_risk",
+        "benchmark_risk_scores",
+        "settlement_risk_ratio",
+    },
+    "member_month_benchmark": {"benchmark_aco_quarter"},
+}
+
+
+def with_dependents(names: Iterable[str]) -> set[str]:
+    """The named tables and all that are built on them, directly or not."""
+    chosen = set(names)
+    while added := {name for name, inputs in BUILT_ON.items() if inputs & chosen} - chosen:
+        chosen |= added
+    return chosen
+
 
 def table_path(output_dir: str, name: str) -> str:
     """The folder of a published table."""

@@ -76,8 +76,13 @@ class Folder:
     def retire(self) -> None:
         """Move this folder, if it exists, into ``_replaced`` beside it. It is never deleted."""
         if self.exists():
-            stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-            self.move_to(self.parent / REPLACED / f"{self.name}-{stamp}")
+            self.move_to(self.parent / REPLACED / f"{self.name}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+
+    def predecessor(self) -> "Folder | None":
+        """The folder that was last retired from this path, if it is still kept."""
+        replaced = self.parent / REPLACED
+        versions = [name for name in replaced.names() if name.startswith(f"{self.name}-")]
+        return replaced / versions[-1] if versions else None
 
 
 class OwnFolder(Folder):
