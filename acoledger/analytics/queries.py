@@ -1,8 +1,17 @@
-"""Each report and model as a job on a folder of raw tables."""
+"""Each report and model as a job."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from acoledger.analytics import high_cost, identifiers, membership, outlook, revisions, spending
+from acoledger.analytics import (
+    documentation,
+    high_cost,
+    identifiers,
+    membership,
+    outlook,
+    revisions,
+    spending,
+)
+from acoledger.plans.build import scratch_build
 from acoledger.plans.ledger import Ledger, Source
 from acoledger.plans.workbooks.series import series_workbooks
 from acoledger.sources.folders import Folder, replacement
@@ -105,3 +114,11 @@ def high_cost_member_model(
     with replacement(Folder(spark, model_path or high_cost.default_path(spark, year))) as incoming:
         model.save(incoming.path)
     return high_cost.score(model, years.where(f"performance_year = {year}"))
+
+
+def published_catalog(
+    spark: SparkSession, source: Source, published_dir: str | None = None
+) -> DataFrame:
+    """Every column of the build in ``published_dir``, else of a scratch build, with its meaning."""
+    published_dir = published_dir or scratch_build(Ledger.over(spark, source))
+    return documentation.column_catalog(spark, published_dir)

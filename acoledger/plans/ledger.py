@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from acoledger.operators.frames import project
 from acoledger.plans.catalog import table_path
+from acoledger.plans.descriptions import described, table_description
 from acoledger.plans.members import assignment, identity, months
 from acoledger.plans.projection import figures, pairing, savings
 from acoledger.plans.rates import projected, settled
@@ -17,6 +18,7 @@ from acoledger.plans.workbooks import labels, rankings, tables
 from acoledger.sources.lookups import Lookups
 from acoledger.sources.raw import RawTables
 from acoledger.sources.scratch import scratch_path
+from acoledger.sources.tables import replace_table
 
 # The regulation lets risk scores raise the benchmark by at most three percentage points.
 DEFAULT_RISK_SCORE_CAP = 0.03
@@ -80,6 +82,9 @@ class Ledger(TableSet):
         path = table_path(output_dir or scratch_path(self.spark, "tables"), name)
         return self.write({name: path})[name]
 
+    def _replace(self, name: str, rows: DataFrame, path: str) -> DataFrame:
+        return replace_table(described(rows), path, table_description(name))
+
     # Inputs
 
     @table

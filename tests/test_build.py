@@ -6,13 +6,14 @@ import shutil
 import pytest
 
 from acoledger import Ledger, cli
+from acoledger.analytics.documentation import column_catalog
 from acoledger.plans.build import full_refresh_build
 from acoledger.plans.catalog import LAYER_OF, table_path
 from acoledger.plans.table_set import TableSet, table
 from acoledger.sources.schemas import SCHEMAS
 from acoledger.sources.tables import replace_table
 from tests.support.comparison import assert_same_rows
-from tests.support.rows import raw_table
+from tests.support.rows import by_key, raw_table
 
 
 def files_under(folder):
@@ -28,6 +29,20 @@ def test_a_build_is_open_to_sql(spark, built, sql):
     assert_same_rows(current.toArrow(), sql["projected_savings_current"])
 
 
+def test_a_later_session_finds_every_table_and_column_described(spark, built, sql):
+    later = spark.newSession()
+    catalog = by_key(column_catalog(later, str(built[2] / "prod")), "table_name", "column_name")
+    assert set(catalog) == {(name, c) for name in LAYER_OF for c in built[0][name].columns}
+    assert all(" " in r.column_description and "One " in r.table_description for r in catalog.values())
+    numbers = sql["benchmark_trend"]["value_numeric"]
+    entry = catalog["benchmark_trend", "value_numeric"]
+    assert entry[3:6] == ("decimal(38,24)", len(numbers), numbers.null_count)
+    assert catalog["settlement_outcome", "updated_benchmark_disabled"].column_description == (
+        "The final benchmark per person; for disabled members"
+    )
+    assert later.catalog.getTable("_int_input_layer.benchmark_trend").description == entry[6]
+
+
 def test_a_rebuild_from_empty_inputs_leaves_no_earlier_row(spark, built, tmp_path):
     ledger, _, earlier = built
     shutil.copytree(earlier / "prod", tmp_path / "out" / "dev")
