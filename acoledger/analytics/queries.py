@@ -8,14 +8,21 @@ from acoledger.analytics import (
     identifiers,
     membership,
     outlook,
+    peers,
     revisions,
+    settled,
     spending,
 )
 from acoledger.plans.build import scratch_build
+from acoledger.plans.catalog import table_path
 from acoledger.plans.ledger import Ledger, Source
+from acoledger.plans.published import read_published
+from acoledger.plans.rates.settled import governing_settled_runs
 from acoledger.plans.workbooks.series import series_workbooks
 from acoledger.sources.folders import Folder, replacement
-from acoledger.sources.scratch import materialize
+from acoledger.sources.scratch import materialize, scratch_path
+
+SCORECARD_CAP = 0.05
 
 
 def member_variance_rollup(spark: SparkSession, source: Source) -> DataFrame:
@@ -122,3 +129,41 @@ def published_catalog(
     """Every column of the build in ``published_dir``, else of a scratch build, with its meaning."""
     published_dir = published_dir or scratch_build(Ledger.over(spark, source))
     return documentation.column_catalog(spark, published_dir)
+
+
+def published_quarter_scorecard(
+    spark: SparkSession, source: Source, published_dir: str | None = None
+) -> DataFrame:
+    """Each quarter's claims spending to date, beside the payer's spending and the projection.
+
+    It reads only the two facts in ``published_dir``. Without one they are first published to
+    scratch space: under a ledger's own cap, or for a folder under ``SCORECARD_CAP``.
+    """
+    facts = ("benchmark_aco_quarter", "member_month_benchmark")
+    if published_dir is None:
+        published_dir = scratch_path(spark, "facts")
+        ledger = Ledger.over(spark, source, None if isinstance(source, Ledger) else SCORECARD_CAP)
+        ledger.plan_storing(*ledger.SHARED_STEPS)
+        ledger.write({name: table_path(published_dir, name) for name in facts})
+    return spending.quarter_scorecard(*read_published(spark, published_dir, facts).values())
+
+
+def settlement_savings_bridge(spark: SparkSession, source: Source) -> DataFrame:
+    """What took each quarter's projected savings rate to the settled one, cause by cause."""
+    ledger = Ledger.over(spark, source)
+    ledger.plan_storing("cohort_projections")
+    steps = ("current_projections", "current_cohort_projections", "settled_figures")
+    return settled.savings_bridge(*ledger.prepare(*steps))
+
+
+def settled_population_shift(spark: SparkSession, source: Source) -> DataFrame:
+    """Who was added, dropped or moved to another cohort between the lists and the settlement."""
+    ledger = Ledger.over(spark, source)
+    ledger.plan_storing("person_directory")
+    listed, months = ledger.store("governing_runs", "settlement_member_month_risk")
+    return settled.population_shift(listed, governing_settled_runs(months), months)
+
+
+def expenditure_peer_comparison(spark: SparkSession, source: Source) -> DataFrame:
+    """Each ACO's spending and utilization lines against all ACOs and the nation, with its rank."""
+    return peers.peer_comparison(Ledger.over(spark, source).expenditures_quarterly)

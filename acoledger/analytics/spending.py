@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from acoledger.functions.arithmetic import as_double, ratio
-from acoledger.operators.frames import aggregate, aggregate_grains, project
+from acoledger.functions.arithmetic import as_double, ratio, savings_rate
+from acoledger.functions.parsing import to_month_index
+from acoledger.operators.frames import aggregate, aggregate_grains, derive, project
 from acoledger.operators.ranking import top_per_group
 from acoledger.plans.keys import ACO_YEAR
 from acoledger.plans.rates.projected import VARIANCES
@@ -96,3 +97,46 @@ def risk_calibration(paid_months: DataFrame) -> DataFrame:
         intercept=f"if({scores_vary}, regr_intercept(paid, risk_score), NULL)",
         r_squared=f"if({scores_vary} AND {spending_varies}, regr_r2(paid, risk_score), NULL)",
     )
+
+
+def quarter_scorecard(aco_quarters: DataFrame, member_months: DataFrame) -> DataFrame:
+    """Each quarter's claims spending to date beside the payer's figures, from the two facts.
+
+    Months are reduced to people and quarters before they are repeated for the later quarters.
+    """
+    dated = derive(
+        member_months.where("is_assigned"),
+        month=f"{to_month_index('year_month')} - performance_year * 12",
+        rate="if(medical_paid IS NULL, NULL, risk_adjusted_benchmark_pmpm_capped)",
+    )
+    sums = {
+        "months": "count(*)",
+        "amounts": "count(medical_paid)",
+        "paid": "sum(medical_paid)",
+        "rates": "sum(rate)",
+        "rated_paid": "sum(if(rate IS NULL, NULL, medical_paid))",
+    }
+    people = aggregate(
+        dated.where("month >= 1 AND month <= 12"),
+        ("person_id", *ACO_YEAR, "int(ceil(month / 3)) AS own_quarter"),
+        **sums,
+    )
+    to_date = aggregate(
+        derive(people, quarter_num="explode(sequence(own_quarter, 4))"),
+        (*ACO_YEAR, "quarter_num"),
+        people="count(DISTINCT person_id)",
+        **{name: f"sum({name})" for name in sums},
+    )
+    return project(
+        aco_quarters.join(to_date, [*ACO_YEAR, "quarter_num"], "left"),
+        *(*ACO_YEAR, "period", "quarter_num", "is_current_projection", "risk_score_cap"),
+        *("risk_adjusted_benchmark_pmpm", "aco_expenditure_per_capita_pmpm"),
+        *("projected_savings_percentage", "savings_status", "settlement_savings_percentage"),
+        member_month_count="coalesce(months, 0)",
+        person_count="coalesce(people, 0)",
+        medical_paid="paid",
+        claims_pmpm=ratio("paid", "amounts"),
+        claims_to_reported_ratio=ratio("claims_pmpm", "aco_expenditure_per_capita_pmpm"),
+        member_benchmark_total="rates",
+        claims_savings_percentage=savings_rate("rates", "rated_paid"),
+    )

@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from acoledger.operators.frames import aggregate, derive
-from acoledger.operators.joins import Salt, attach
+from acoledger.operators.frames import aggregate, derive, project
+from acoledger.operators.joins import Salt, attach, join_null_safe
 
 
 def descending(*columns: str) -> list[str]:
@@ -58,3 +58,29 @@ def rank_versions(
     large series are never gathered in one task.
     """
     return attach(rows, list_versions(rows, series, version), [*series, *version], salt=salt)
+
+
+def rank_among(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Add ``n_ranked``, the group's non-null values, and ``rank``: one more than those below.
+
+    Distinct values are sorted only within narrow bands, and the bands' totals place them in
+    the group, so no task sorts a whole group. ``rows`` is read more than once.
+    """
+    counts = aggregate(rows, [*keys, value], n=f"count({value})")
+    banded = derive(counts, band=f"floor(asinh({value}) * 256)")
+    bands = project(
+        aggregate(banded, [*keys, "band"], n="sum(n)"),
+        *keys,
+        "band",
+        in_lower_bands=f"{over('sum(n)', keys, ['band'])} - n",
+        n_ranked=over("sum(n)", keys),
+    )
+    placed = derive(banded, lower_in_band=f"{over('sum(n)', [*keys, 'band'], [value])} - n")
+    ranks = project(
+        join_null_safe(placed, bands, [*keys, "band"]),
+        *keys,
+        value,
+        "n_ranked",
+        rank="if(n > 0, int(in_lower_bands + lower_in_band + 1), NULL)",
+    )
+    return join_null_safe(rows, ranks, [*keys, value])
