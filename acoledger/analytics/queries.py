@@ -47,7 +47,7 @@ def spend_risk_calibration(spark: SparkSession, source: Source) -> DataFrame:
 
 def cohort_source_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """How much of each ACO's membership rests on a fallback, a crosswalk or an off-year list."""
-    return membership.source_coverage(Ledger.over(spark, source).member_runs)
+    return membership.source_coverage(Ledger.over(spark, source).listed_runs)
 
 
 def assignment_spells(spark: SparkSession, source: Source) -> DataFrame:
