@@ -12,11 +12,12 @@ ROW_LABELS = ("ESRD", "Disabled", "Aged/dual", "Aged/non-dual")
 PER_CAPITA = "Total Expenditures by Assigned Beneficiary Medicare Enrollment Type"
 PERSON_YEARS = "Person Years by Assigned Beneficiary Medicare Enrollment Type"
 NATIONAL = "National Assignable FFS"
+ROSTER_COLUMNS = dict.fromkeys(("bene_mbi_id", "period", "file_date"), "STRING")
 
 
 def raw_table(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
     """A raw table from dictionaries; a column that one leaves out is null."""
-    schema = SCHEMAS[name]
+    schema = {**SCHEMAS, "quality_rosters": ROSTER_COLUMNS}[name]
     return constant_table(spark, ([row.get(c) for c in schema] for row in rows), ddl(schema))
 
 
