@@ -6,9 +6,9 @@ used still gets a sensible probability there. A text's evidence is the differenc
 log-likelihoods per word.
 
 A few words in a hundred make a text toxic, and chance differences among all its other words
-would drown them. So only words whose use differs between the classes, and the commonest ones
-as context, are tokens of their own. Another word counts as its stem if that differs between
-the classes, which catches unseen inflections, and else as one token for all the rest.
+would drown them. So only the stems and words that mark the toxic class, and the commonest words
+as context, are tokens of their own, and one token stands for all the rest. Stems also catch
+inflections that were never seen.
 """
 
 from dataclasses import dataclass
@@ -30,6 +30,7 @@ _STEM_MARK = "-"
 _OTHER_WORD = 0
 # The G statistic that chance reaches once in ten thousand terms.
 _MIN_EVIDENCE = 15.1
+_MIN_RATE_RATIO = 10
 _CONTEXT_WORDS = 100
 _MIN_CONTEXT_DOCUMENTS = 200
 _TEXTS_AT_ONCE = 256
@@ -45,14 +46,18 @@ class ToxicityModel:
 
 
 def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Interpolated P(word | context) per class, from bigram ``counts[class, context, word]``."""
+    """Interpolated P(word | context) per class, from bigram ``counts[class, context, word]``.
+
+    Bigrams back off to the class's continuation counts, those to its word counts, and those
+    to the shared continuation counts. So the more text a class has, the less it borrows.
+    """
 
     def discounted(seen: np.ndarray, lower_order: np.ndarray) -> np.ndarray:
         kept = np.maximum(seen - DISCOUNT, 0) / np.maximum(seen.sum(-1, keepdims=True), 1)
         return kept + (1 - kept.sum(-1, keepdims=True)) * lower_order
 
     shared = discounted(counts.any(0).sum(0), np.full(counts.shape[-1], 1 / counts.shape[-1]))
-    continuation = discounted((counts > 0).sum(1), shared)
+    continuation = discounted((counts > 0).sum(1), discounted(counts.sum(1), shared))
     return discounted(counts, continuation[:, None, :])
 
 
@@ -63,14 +68,13 @@ def fit_toxicity(
 
     At most ``max_examples`` ids of each class, picked by hash, are used, and ``max_terms``
     bounds the telling terms and so the model's size. Copies of a text count once, null labels
-    are ignored, and a text labelled both ways is toxic. Unless both classes have an example
-    there is nothing to compare, and the model scores every text zero.
+    are ignored, and a text labelled both ways is toxic. If a class has no words, or no term
+    tells the two apart, the model scores every text zero.
     """
     examples = _examples(documents, labels, max_examples)
-    sizes = dict(examples.groupBy("toxic").count().collect())
-    if len(sizes) < 2:
+    terms = _choose_terms(examples, max_terms)
+    if not terms:
         return ToxicityModel([], np.zeros((1, 1)), Calibration(0.0, -np.inf))
-    terms = _choose_terms(examples, sizes[1] / (sizes[0] + sizes[1]), max_terms)
     ordinary, toxic = kneser_ney(_count_bigrams(examples, terms))
     log_ratios = np.log(toxic / ordinary).astype(np.float32)
     scored = examples.select(_mean_log_ratio(examples, terms, log_ratios), "toxic").fillna(0.0)
@@ -103,39 +107,56 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
     )
     texts = documents.select("doc_id", text_or_empty().alias("text"))
     labelled = texts.join(F.broadcast(chosen), "doc_id")
-    return materialize(aggregate(labelled, ["text"], toxic="max(toxic)"), "toxicity-examples")
+    distinct = aggregate(labelled, ["text"], toxic="max(toxic)", example="xxhash64(text)")
+    return materialize(distinct, "toxicity-examples")
 
 
-def _choose_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> list[str]:
-    """The words and stems that tell the classes apart, by a G-test, and the commonest words."""
+def _term_usage(examples: DataFrame) -> DataFrame:
+    """Per word and stem, the distinct words of toxic and of ordinary texts that count as it."""
 
     def with_stems(words: Column) -> Column:
         stems = F.transform(
             words, lambda word: F.concat(F.substring(word, 1, _STEM_CHARS), F.lit(_STEM_MARK))
         )
-        return F.concat(words, F.array_distinct(stems))
+        return F.concat(words, stems)
 
     terms = F.explode(let(F.array_distinct(_words()), with_stems))
     usage = aggregate(
-        examples.select("toxic", terms.alias("term")),
+        examples.select("toxic", "example", terms.alias("term")),
         ["term"],
-        n="count(*)",
         n_toxic="sum(toxic)",
+        n_ordinary="sum(1 - toxic)",
+        recurs="min(example) < max(example)",
     )
-    usage = materialize(usage.where("n > 1"), "term-usage")
+    return materialize(usage.where("recurs"), "term-usage")
+
+
+def _choose_terms(examples: DataFrame, max_terms: int) -> list[str]:
+    """The terms that mark the toxic class, by their rate and a G-test, and the commonest words."""
+    usage = _term_usage(examples)
+    toxic, ordinary = F.col("n_toxic"), F.col("n_ordinary")
+    all_toxic, all_ordinary = usage.agg(F.sum(toxic), F.sum(ordinary)).first()
+    if not (all_toxic and all_ordinary):
+        return []
 
-    def surprise(observed: Column, share: float) -> Column:
-        return F.coalesce(2 * observed * F.ln(observed / (F.col("n") * share)), F.lit(0.0))
+    def surprise(observed: Column, in_class: int) -> Column:
+        expected = (toxic + ordinary) * (in_class / (all_toxic + all_ordinary))
+        return F.coalesce(2 * observed * F.ln(observed / expected), F.lit(0.0))
 
-    n_toxic, n_ordinary = F.col("n_toxic"), F.col("n") - F.col("n_toxic")
-    evidence = surprise(n_toxic, toxic_share) + surprise(n_ordinary, 1 - toxic_share)
-    telling = usage.where(evidence >= _MIN_EVIDENCE).orderBy(evidence.desc(), "term")
+    evidence = surprise(toxic, all_toxic) + surprise(ordinary, all_ordinary)
+    is_marked = toxic / all_toxic >= _MIN_RATE_RATIO * (ordinary + 1) / all_ordinary
+    marked = usage.where(is_marked & (evidence >= _MIN_EVIDENCE)).select("term", evidence.alias("g"))
+    telling = dict(marked.orderBy(F.desc("g"), "term").take(max_terms))
     common = usage.where(
-        ~F.col("term").endswith(_STEM_MARK)
-        & (F.least(n_toxic, n_ordinary) >= _MIN_CONTEXT_DOCUMENTS)
-    ).orderBy(F.desc("n"), "term")
-    chosen = stack([telling.limit(max_terms), common.limit(_CONTEXT_WORDS)])
-    return sorted({row.term for row in chosen.collect()})
+        ~F.col("term").endswith(_STEM_MARK) & (F.least(toxic, ordinary) >= _MIN_CONTEXT_DOCUMENTS)
+    )
+    context = common.orderBy(ordinary.desc(), "term").take(_CONTEXT_WORDS) if telling else []
+
+    def says_more_than_its_stem(term: str) -> bool:
+        return telling[term] > telling.get(term[:_STEM_CHARS] + _STEM_MARK, 0)
+
+    own = (term for term in telling if term.endswith(_STEM_MARK) or says_more_than_its_stem(term))
+    return sorted({*own, *(row.term for row in context)})
 
 
 def _bigrams(texts: pa.ListArray, terms: list[str]) -> tuple[np.ndarray, np.ndarray]:

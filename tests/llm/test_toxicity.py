@@ -34,15 +34,17 @@ def test_kneser_ney_worked_by_hand():
     counts = np.array([[[3, 0], [0, 0]], [[2, 1], [1, 0]]])
     probabilities = kneser_ney(counts)
     # Word 1 follows one of the three shared bigram types: 0.25 / 3 + 0.5 / 2 = 1 / 3.
-    # The first class never saw it, so it gets 0.75 of that, and 0.25 of this after word 0.
-    assert probabilities[0, 1, 1] == pytest.approx(0.25)
-    assert probabilities[0, 0, 1] == pytest.approx(0.0625)
-    assert probabilities[1, 0, 1] == pytest.approx(0.25 / 3 + 0.5 * (0.25 / 3 + 0.5 / 3))
+    # The first class never saw it. Its word counts leave 1/4 of their mass, its continuation
+    # counts 3/4 and its bigrams after word 0 again 1/4.
+    assert probabilities[0, 1, 1] == pytest.approx(1 / 16)
+    assert probabilities[0, 0, 1] == pytest.approx(1 / 64)
+    assert probabilities[1, 0, 1] == pytest.approx(1 / 12 + (1 / 12 + 3 / 32) / 2)
     assert probabilities.sum(-1) == pytest.approx(np.ones((2, 2)))
 
 
 def test_unseen_texts_and_inflections(spark, model):
     rows = [(0, prose(900, 200)), (0, prose(901, 8)), (1, rude(902)), (1, rude(903, "xyz"))]
+    rows.append((1, "grzka " * 50))
     for row in score_toxicity(corpus(spark, rows), model).collect():
         assert (row.score >= 0.5) == row.doc_id
 
@@ -69,7 +71,7 @@ def test_one_class_alone_scores_zero(spark):
 
 
 def test_held_out_labels_agree(spark, data_root):
-    folder = str(data_root / "sf0.01")
+    folder = str(data_root / "sf0.1")
     held_out = toxicity_scores(spark, folder).where("held_out")
     outcomes = bag(held_out.join(read_table(spark, folder, "labels"), "doc_id"), "toxic", "predicted")
     assert outcomes[1, 0] <= 0.2 * outcomes[1, 1]
