@@ -10,28 +10,28 @@ Inside the fold, bytes are held as Latin-1 strings, with one character for each
 
 import base64
 import zlib
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acoledger.llm.expressions import constant, indexes, let, matches, text_or_empty
 from acoledger.operators.frames import aggregate, derive
-from acoledger.sources.scratch import materialize
+from acoledger.sources.scratch import materialize, scratch_path
 
-# The split pattern of the 50k rank files. The flag makes \s cover all Unicode white space.
-SPLIT_PATTERN = (
-    r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-)
+# The split pattern of the 50k rank files, trying letters first as they match most often. The
+# flag makes \s cover all Unicode white space.
+SPLIT_PATTERN = r"(?U) ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 Ranks = Mapping[bytes, int]
 Lookup = Callable[[Column], Column]
 
-_KEYS_PER_BUCKET = 4
+_KEYS_PER_BUCKET = 2
 _LONGEST_FREQUENT_WORD = 32
 _LONG_WORD = 512
 _NO_RANK = 2**31 - 1
@@ -76,7 +76,7 @@ def _merge_one_by_one(word: Column, rank_of: Lookup) -> Column:
         return part.bitwiseAND(_NO_RANK).cast("int")
 
     def between(start: Column, end: Column) -> Column:
-        return F.substring(word, start + 1, end - start)
+        return F.substring(word, start, end - start)
 
     def part(start: Column, pair_end: Column) -> Column:
         rank = F.coalesce(rank_of(between(start, pair_end)), F.lit(_NO_RANK))
@@ -84,7 +84,7 @@ def _merge_one_by_one(word: Column, rank_of: Lookup) -> Column:
 
     def merge(parts: Column, at: Column) -> Column:
         def start(step: int) -> Column:
-            return start_of(F.get(parts, at + step))
+            return start_of(F.get(parts, at + step if step else at))
 
         merged, rest = part(start(0), start(3)), F.slice(parts, at + 3, _LONG_WORD)
         before = part(start(-1), start(2))
@@ -93,10 +93,9 @@ def _merge_one_by_one(word: Column, rank_of: Lookup) -> Column:
         )
 
     def step(parts: Column, _: Column) -> Column:
-        return let(
-            F.array_position(parts, F.array_min(parts)).cast("int") - 1,
-            lambda at: F.when(parts[at] < _NO_RANK << 32, merge(parts, at)).otherwise(parts),
-        )
+        best = F.array_min(parts)
+        merged = let(F.array_position(parts, best).cast("int") - 1, lambda at: merge(parts, at))
+        return F.when(best < _NO_RANK << 32, merged).otherwise(parts)
 
     def tokens(parts: Column) -> Column:
         return F.transform(
@@ -106,7 +105,7 @@ def _merge_one_by_one(word: Column, rank_of: Lookup) -> Column:
 
     def fold(n: Column) -> Column:
         single_bytes = F.transform(
-            F.sequence(F.lit(0), n), lambda at: part(at, F.when(at + 2 <= n, at + 2))
+            F.sequence(F.lit(1), n + 1), lambda at: part(at, F.when(at < n, at + 2))
         )
         return F.aggregate(indexes(n - 1), single_bytes, step, tokens)
 
@@ -163,8 +162,8 @@ def _with_ranks(ranks: Ranks, body: Callable[[Lookup], Column]) -> Column:
     return _with_map({token.decode("latin-1"): rank for token, rank in ranks.items()}, "int", body)
 
 
-def _encode_frequent_words(words: DataFrame, ranks: Ranks, limit: int) -> pa.Table:
-    """The ``ids`` of at most ``limit`` short words, the most frequent of all ``words``."""
+def _encode_frequent_words(words: DataFrame, ranks: Ranks, limit: int) -> list[bytes]:
+    """Parquet files with the ``ids`` of at most ``limit`` short words, the most frequent of all."""
     short = words.where(F.octet_length("word") <= _LONGEST_FREQUENT_WORD)
     counts = materialize(aggregate(short, ["word"], uses="count(*)").where("uses > 1"), "words")
     spectrum = derive(
@@ -174,8 +173,12 @@ def _encode_frequent_words(words: DataFrame, ranks: Ranks, limit: int) -> pa.Tab
     (too_few,) = spectrum.where(f"n_as_frequent > {limit}").agg(F.max("uses")).first()
     ids = _with_ranks(ranks, lambda rank_of: _word_ids(F.col("word"), rank_of))
     frequent = counts.where((F.col("uses") > (too_few or 0)) & F.is_valid_utf8("word"))
-    spread = frequent.repartition(words.sparkSession.sparkContext.defaultParallelism, "word")
-    return spread.select("word", ids.alias("ids")).toArrow().combine_chunks()
+    spark = words.sparkSession
+    spread = frequent.repartition(spark.sparkContext.defaultParallelism)
+    encoded = spread.sortWithinPartitions("word").select("word", ids.alias("ids"))
+    path = scratch_path(spark, "dictionary")
+    encoded.write.parquet(path, compression="zstd")
+    return [file.content for file in spark.read.format("binaryFile").load(path).collect()]
 
 
 def _look_up(texts: pa.ListArray, dictionary: pa.Table) -> pa.StructArray:
@@ -211,13 +214,15 @@ def encode(
     """
     words = matches(text_or_empty(), pattern)
     occurrences = documents.select(F.explode(words).alias("word"))
-    dictionary = documents.sparkSession.sparkContext.broadcast(
+    files = documents.sparkSession.sparkContext.broadcast(
         _encode_frequent_words(occurrences, ranks, max_frequent_words)
     )
 
     @F.arrow_udf("struct<ready: array<array<int>>, rare: array<string>>")
-    def look_up(texts: pa.Array) -> pa.Array:
-        return _look_up(texts, dictionary.value)
+    def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        dictionary = pa.concat_tables(pq.read_table(pa.BufferReader(own)) for own in files.value)
+        for texts in batches:
+            yield _look_up(texts, dictionary)
 
     def in_turn(rank_of: Lookup) -> Column:
         def with_next_word(ready: Column, rare: Column) -> Column:

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from acoledger.llm.tokens import bpe
 from acoledger.llm.tokens.libraries import vocabulary_path
-from tests.llm.support import ODD_ROWS, assert_native, corpus, with_clashing_columns
+from tests.llm.support import ODD_ROWS, corpus, with_clashing_columns
 from tests.llm.test_token_counts import awkward_rows
 
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 
 def long_words():
     rng = random.Random(3)
@@ -23,8 +25,7 @@ def long_words():
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def test_ids_are_tiktokens_and_decode_to_the_text(spark, name):
     ranks = bpe.read_ranks(vocabulary_path(name))
-    pattern = bpe.SPLIT_PATTERN.removeprefix("(?U)")
-    library = tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
     rows = ODD_ROWS + awkward_rows(500, 30) + long_words()
     documents = with_clashing_columns(corpus(spark, rows)).repartition(4)
     encoded = bpe.encode(documents, ranks, max_frequent_words=50)
@@ -44,7 +45,7 @@ def test_ids_are_tiktokens_and_decode_to_the_text(spark, name):
 def test_lower_ranks_merge_first_and_ties_go_left(spark):
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"bc": 256, b"ab": 257, b"aa": 258}
     encoded = bpe.encode(corpus(spark, [(1, "abc"), (2, "aaa"), (3, "abab")]).repartition(1), ranks)
-    assert_native(encoded)
+    assert "hashpartitioning" not in encoded._jdf.queryExecution().executedPlan().toString()
     assert dict(encoded.collect()) == {1: [97, 256], 2: [258, 97], 3: [257, 257]}
     assert bpe.encode(corpus(spark, []), ranks).collect() == []
 
