@@ -88,4 +88,5 @@ def extract_main_text(pages: DataFrame, model: Sequence[Tree] | None = None) ->
     def main_text(htmls: pa.Array) -> pa.Array:
         return pa.array(main_texts((html.as_py() for html in htmls), trees), pa.string())
 
-    return pages.withColumn("text", main_text(F.make_valid_utf8(text_or_empty("html")))).drop("html")
+    html = F.make_valid_utf8(text_or_empty("html"))
+    return pages.withColumn("text", main_text(html)).drop("html")

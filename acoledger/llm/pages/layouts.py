@@ -73,7 +73,8 @@ class _Site:
     def header(self) -> str:
         name = self.link(3) if self.chance(0.6) else self.words(1, 4)
         logo = f"<h1>{name}</h1>" if self.chance(0.35) else f"<div>{name}</div>"
-        return self.part("header", logo + self.some(0.4, self.menu, lambda: self.loose(self.blurb())))
+        extras = self.some(0.4, self.menu, lambda: self.loose(self.blurb()))
+        return self.part("header", logo + extras)
 
     def footer(self) -> str:
         return self.part("footer", self.loose(self.blurb()) + self.some(0.4, lambda: self.links(3)))

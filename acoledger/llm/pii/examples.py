@@ -26,11 +26,28 @@ _HARMLESS_CUES = (
     *("order ", "Invoice no. ", "ISBN ", "version ", "build ", "serial: ", "ticket #", "id="),
     *("tracking number ", "ref. ", "total: ", "timestamp ", "SKU "),
 )
-_CLEAR_PHONES = ("(^##) ^##-####", "^##-^##-####", "^##.^##.####", "0^ ## ## ## ##", "(0^#) #### ####")
-_LOOSE_PHONES = ("^#########", "0^########", "^## ### ####", "0^## #######", "^##-####", "^## ### ###")
+_CLEAR_PHONES = (
+    "(^##) ^##-####",
+    "^##-^##-####",
+    "^##.^##.####",
+    "0^ ## ## ## ##",
+    "(0^#) #### ####",
+)
+_LOOSE_PHONES = (
+    "^#########",
+    "0^########",
+    "^## ### ####",
+    "0^## #######",
+    "^##-####",
+    "^## ### ###",
+)
 _CARDS = ("4###############", "#### #### #### ####", "####-####-####-####", "3### ###### #####")
-_RANDOM_STRINGS = ("%" * 18, "%" * 32, "%" * 40, "%" * 64, "*" * 20, "*" * 32, "~~~~##", "!~~~~~~#*#")
-_LONG_WORDS = ("~" * 16, "~" * 22, "!" + "~" * 17, "!" * 16, "!" * 20, "~~~~~_~~~~~~_~~~~", "~~~~~~~~-~~~~~~~~")
+_ADDRESSES = (":".join(["%%%%"] * 8), "2001:%%%::%%%%", "fe80::%%%:%%%%:%%")
+_DIGESTS = ("%" * 18, "%" * 32, "%" * 40, "%" * 64)
+_RANDOM_STRINGS = (*_DIGESTS, "*" * 20, "*" * 32, "~~~~##", "!~~~~~~#*#")
+_COMPOUNDS = ("~~~~~_~~~~~~_~~~~", "~~~~~~~~-~~~~~~~~")
+_LONG_WORDS = ("~" * 16, "~" * 22, "!" + "~" * 17, "!" * 16, "!" * 20, *_COMPOUNDS)
+_LONG_NUMBERS = ("#" * 12, "#" * 24, "+" + "#" * 18)
 
 # Kind (None for harmless look-alikes), what may stand before the value, and its masks.
 _FAMILIES = (
@@ -54,13 +71,13 @@ _FAMILIES = (
             "~~~~ AT ~~~~ DOT ~~~ DOT uk",
         ),
     ),
-    ("ip", (*_BARE, "host ", "IP "), (":".join(["%%%%"] * 8), "2001:%%%::%%%%", "fe80::%%%:%%%%:%%")),
+    ("ip", (*_BARE, "host ", "IP "), _ADDRESSES),
     ("secret", _SECRET_CUES, _RANDOM_STRINGS),
     ("secret", ("Bearer ", "the key is ", "token "), ("*" * 24, "%" * 40, "*" * 48)),
     ("secret", _BARE * 12 + _SECRET_CUES, ("AKIA" + "&" * 16, "ghp_" + "*" * 36, "sk-" + "*" * 32)),
     (None, _HARMLESS_CUES, (*_CLEAR_PHONES[1:3], "^##-##-####", "978-#-###-#####-#")),
     (None, _BARE * 13 + _HARMLESS_CUES, (*_LOOSE_PHONES, "^########", "+^# ###", "+^#.#")),
-    (None, _BARE * 13 + _HARMLESS_CUES, (*_CARDS, "#" * 12, "#" * 24, "+" + "#" * 18, "+^# ### ###")),
+    (None, _BARE * 13 + _HARMLESS_CUES, (*_CARDS, *_LONG_NUMBERS, "+^# ### ###")),
     (None, (*_BARE, "version ", "IP ", "host "), ("^##.9##.#.##", "#.#.####.#", "1##.^#.7##.###")),
     (None, (*_BARE, *_BARE, "commit ", "sha256: ", "checksum ", "id=", "name: "), _RANDOM_STRINGS),
     (None, (*_BARE * 4, "Note: ", "the key ", "token ", "secret "), _LONG_WORDS),

@@ -78,21 +78,19 @@ def _with_spans(texts: DataFrame, model: PiiModel) -> DataFrame:
     slope, intercept = model.calibration
     margin = f"{slope!r}D * {log_odds_sql(model.trees, 'c.features')} + {intercept!r}D"
     least = ", ".join(f"{model.thresholds[kind]!r}D" for kind in KINDS)
+    is_likely = f"1 / (1 + exp(-({margin}))) >= array({least})[c.kind]"
     selected = derive(
         with_candidates(texts),
         spans=f"""sort_array(transform(
-            filter(candidates, c -> c.is_base OR 1 / (1 + exp(-({margin}))) >= array({least})[c.kind]),
+            filter(candidates, c -> c.is_base OR {is_likely}),
             c -> struct(c.start AS start, c.start - c.end AS shortness, NOT c.is_base AS is_added,
                         c.kind AS kind, c.end AS end)))""",
     )
 
     def with_reach(spans: Column) -> Column:
         return let(
-            running(spans["end"], F.greatest),
-            lambda ends: F.transform(
-                spans,
-                lambda span, at: span.withField("reached", F.coalesce(F.get(ends, at - 1), F.lit(0))),
-            ),
+            F.array_prepend(running(spans["end"], F.greatest), 0),
+            lambda ends: F.transform(spans, lambda span, at: span.withField("reached", ends[at])),
         )
 
     return selected.withColumn("spans", let(F.col("spans"), with_reach))
@@ -137,12 +135,12 @@ def redact_pii(documents: DataFrame, model: PiiModel) -> DataFrame:
             piece = F.substring(wide, 4 * start + 1, 4 * (end - start))
             return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), piece), "UTF-32")
 
-        marks = F.lit([f"[{kind.upper()}]" for kind in KINDS])
-        pieces = F.transform(
-            outer, lambda span: F.concat(between(span["reached"], span["start"]), marks[span["kind"]])
-        )
+        def up_to_mark(span: Column) -> Column:
+            marks = F.lit([f"[{kind.upper()}]" for kind in KINDS])
+            return F.concat(between(span["reached"], span["start"]), marks[span["kind"]])
+
         ending = between(F.array_max(outer["end"]), F.length(text))
-        return F.concat(F.array_join(pieces, ""), ending)
+        return F.concat(F.array_join(F.transform(outer, up_to_mark), ""), ending)
 
     def edited(new_text: Column) -> Column:
         document = F.col("document").withField("text", new_text)

@@ -93,9 +93,8 @@ def _repeated(fragments: DataFrame, window: int) -> DataFrame:
         aggregate(fragments, ["route", "bytes"], owner="min(doc_id)"), digest=_DIGEST
     )
     is_crowded = F.col("route") == routing.CROWDED
-    verdicts = stack(
-        [_merged(distinct.where(~is_crowded), window), _compared(distinct.where(is_crowded), window)]
-    )
+    routed, crowded = distinct.where(~is_crowded), distinct.where(is_crowded)
+    verdicts = stack([_merged(routed, window), _compared(crowded, window)])
     places = project(fragments, "slab", "doc_id", "address", n="length(bytes)", digest=_DIGEST)
     ranges = derive(
         join_null_safe(places, verdicts, ["digest"]),

@@ -198,13 +198,14 @@ def routed_fragments(texts: DataFrame, routes: DataFrame, window: int, n_buckets
         rows, starts = rows[firsts], offsets[firsts]
         ends = starts + np.add.reduceat(counts, firsts) + window - 1
         spans = zip(rows.tolist(), starts.tolist(), ends.tolist())
+        pieces = [texts[row][start:end] for row, start, end in spans]
         return pa.table(
             {
                 "slab": slab["slab"].take(rows),
                 "doc_id": slab["doc_id"].take(rows),
                 "address": slab["address"].to_numpy()[rows] + starts,
                 "route": ways[firsts],
-                "bytes": pa.array([texts[row][start:end] for row, start, end in spans], pa.binary()),
+                "bytes": pa.array(pieces, pa.binary()),
             }
         )
 

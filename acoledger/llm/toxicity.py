@@ -145,8 +145,9 @@ def _choose_terms(examples: DataFrame, max_terms: int) -> list[str]:
 
     evidence = surprise(toxic, all_toxic) + surprise(ordinary, all_ordinary)
     is_marked = toxic / all_toxic >= _MIN_RATE_RATIO * (ordinary + 1) / all_ordinary
-    marked = usage.where(is_marked & (evidence >= _MIN_EVIDENCE)).select("term", evidence.alias("g"))
-    telling = dict(marked.orderBy(F.desc("g"), "term").take(max_terms))
+    marked = usage.where(is_marked).select("term", evidence.alias("evidence"))
+    proven = marked.where(F.col("evidence") >= _MIN_EVIDENCE)
+    telling = dict(proven.orderBy(F.desc("evidence"), "term").take(max_terms))
     common = usage.where(
         ~F.col("term").endswith(_STEM_MARK) & (F.least(toxic, ordinary) >= _MIN_CONTEXT_DOCUMENTS)
     )
@@ -189,7 +190,8 @@ def _count_bigrams(examples: DataFrame, terms: list[str]) -> np.ndarray:
         (seen,) = counts.nonzero()
         yield pa.record_batch({"cell": seen, "n": counts[seen]})
 
-    partial = examples.select("toxic", _words().alias("words")).mapInArrow(count, "cell long, n long")
+    worded = examples.select("toxic", _words().alias("words"))
+    partial = worded.mapInArrow(count, "cell long, n long")
     summed = aggregate(partial, ["cell"], n="sum(n)").toArrow()
     counts = np.zeros(2 * width * width, np.int64)
     counts[summed["cell"].to_numpy()] = summed["n"].to_numpy()

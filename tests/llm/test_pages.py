@@ -40,7 +40,8 @@ ARTICLE = "\n".join(["Title & more", A, "Part two", B, C])
         ("a<br>b<br> <br>c<hr>d", ["a b", "c", "d"]),
         ('<p title="a>b">1 < 2 &lt;p&gt; &amp;amp;</p></div>', ["1 < 2 <p> &amp;"]),
         ("a<!-- <p>no</p> -->b<STYLE>p{}</Style >c<script>never closed", ["abc"]),
-        ('<p>a<span hidden><span>x</span>y</span>b<div style="display: none"><p>z</div>c', ["ab", "c"]),
+        ("<p>a<span hidden><span>x</span>y</span>b", ["ab"]),
+        ('<div style="display: none"><p>z</div>c', ["c"]),
         ('<p class="not hidden here">a</p>', ["a"]),
     ],
 )
@@ -89,6 +90,7 @@ def test_odd_rows(spark):
         (4, "<article><p>" + "<p>".join(long), "\n".join(long)),
         (5, "<div>" * 20_000 + f"<article><h1>Deep</h1><p>{A}", f"Deep\n{A}"),
     ]
-    pages = with_clashing_columns(constant_table(spark, rows, "page_id long, html string, text string"))
+    schema = "page_id long, html string, text string"
+    pages = with_clashing_columns(constant_table(spark, rows, schema))
     assert bag(extract_main_text(pages), "page_id", "text") == Counter((k, t) for k, _, t in rows)
     assert extract_main_text(pages.limit(0)).collect() == []

@@ -72,7 +72,8 @@ def test_empty_table(spark):
 
 
 def test_held_out_labels_agree(spark, data_root):
-    documents, labels = (read_table(spark, data_root / "sf0.01", t) for t in ("documents", "labels"))
+    folder = str(data_root / "sf0.01")
+    documents, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
     ratios = fit_log_ratios(documents, labels.where("quality = 1 AND doc_id % 2 = 0"))
     held_out = rate_quality(documents, ratios).join(labels.where("doc_id % 2 = 1"), "doc_id")
     outcomes = bag(held_out.where("NOT base_failed"), "quality", "kept")

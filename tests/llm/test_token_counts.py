@@ -34,7 +34,7 @@ def expected(rows, name):
 
 def awkward_rows(count: int, length: int):
     rng = random.Random(length)
-    return [(key, "".join(rng.choices(FRAGMENTS, k=rng.randint(1, length)))) for key in range(count)]
+    return [(n, "".join(rng.choices(FRAGMENTS, k=rng.randint(1, length)))) for n in range(count)]
 
 
 @pytest.mark.parametrize("name", [BYTE_BPE, "word_bpe_49k.json", "piece_bpe_32k.model"])

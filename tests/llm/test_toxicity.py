@@ -73,6 +73,7 @@ def test_one_class_alone_scores_zero(spark):
 def test_held_out_labels_agree(spark, data_root):
     folder = str(data_root / "sf0.1")
     held_out = toxicity_scores(spark, folder).where("held_out")
-    outcomes = bag(held_out.join(read_table(spark, folder, "labels"), "doc_id"), "toxic", "predicted")
+    labelled = held_out.join(read_table(spark, folder, "labels"), "doc_id")
+    outcomes = bag(labelled, "toxic", "predicted")
     assert outcomes[1, 0] <= 0.2 * outcomes[1, 1]
     assert outcomes[0, 1] <= 0.03 * outcomes[0, 0]
