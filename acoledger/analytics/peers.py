@@ -29,7 +29,7 @@ def peer_comparison(quarterly: DataFrame) -> DataFrame:
         line_item=f"if(metric = '{_BY_COHORT}', enrollment_type, {normalized('row_label')})",
     )
     columns = aggregate(
-        cells, (*_LINE, "column_variant", "column_label"), figure=f"max({as_double('value_numeric')})"
+        cells, (*_LINE, "column_variant", "column_label"), figure=as_double("max(value_numeric)")
     )
     preference = "struct(NOT contains(upper(column_label), '12-MONTH'), column_label)"
     lines = aggregate(

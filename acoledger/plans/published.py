@@ -107,7 +107,8 @@ class LayeredLedger(Ledger):
         cohorts = self.projected_benchmark_by_type
         quarters = figures.attach_quarter_inputs(self.pairings, self.expenditures_quarterly)
         added = (column for column in quarters.columns if column not in cohorts.columns)
-        means = savings.mean_benchmark(cohorts.join(quarters.select(*PAIRING, *added), list(PAIRING)))
+        with_terms = cohorts.join(quarters.select(*PAIRING, *added), list(PAIRING))
+        means = savings.mean_benchmark(with_terms)
         return savings.judge_savings(savings.estimate_msr(means, self.lookups.msr_bands))
 
     @table

@@ -76,7 +76,8 @@ class Folder:
     def retire(self) -> None:
         """Move this folder, if it exists, into ``_replaced`` beside it. It is never deleted."""
         if self.exists():
-            self.move_to(self.parent / REPLACED / f"{self.name}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+            stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+            self.move_to(self.parent / REPLACED / f"{self.name}-{stamp}")
 
     def predecessor(self) -> "Folder | None":
         """The folder that was last retired from this path, if it is still kept."""

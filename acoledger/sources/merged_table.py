@@ -120,7 +120,8 @@ class MergedTable:
         staged = OwnFolder(self.spark, f"{self.path}/_merges/{uuid.uuid4().hex}")
         contents = staged.own("rows")
         # Rebalancing splits a large part over several tasks.
-        self._placed(rows).hint("rebalance", "part").write.parquet(contents.path, partitionBy="part")
+        placed = self._placed(rows).hint("rebalance", "part")
+        placed.write.parquet(contents.path, partitionBy="part")
         if not (may_add_parts or set(_parts_in(contents)) <= set(parts)):
             staged.remove()
             raise ValueError("some of the rows to merge lie outside the scope")

@@ -33,7 +33,8 @@ def test_a_later_session_finds_every_table_and_column_described(spark, built, sq
     later = spark.newSession()
     catalog = by_key(column_catalog(later, str(built[2] / "prod")), "table_name", "column_name")
     assert set(catalog) == {(name, c) for name in LAYER_OF for c in built[0][name].columns}
-    assert all(" " in r.column_description and "One " in r.table_description for r in catalog.values())
+    for row in catalog.values():
+        assert " " in row.column_description and row.table_description.startswith("One ")
     numbers = sql["benchmark_trend"]["value_numeric"]
     entry = catalog["benchmark_trend", "value_numeric"]
     assert entry[3:6] == ("decimal(38,24)", len(numbers), numbers.null_count)

@@ -56,7 +56,8 @@ def test_a_wider_cap_lets_more_of_the_risk_growth_through(spark):
 
 def test_the_scorecard_sums_assigned_months_to_date(spark):
     def of_the_year(rows, schema, **more):
-        return derive(constant_table(spark, rows, schema), aco_id="'A'", performance_year="2025", **more)
+        table = constant_table(spark, rows, schema)
+        return derive(table, aco_id="'A'", performance_year="2025", **more)
 
     months = of_the_year(
         [

@@ -25,7 +25,8 @@ def workbook_cells():
     final.cohorts("bnmrk_table_1", "Score", "BY3", (1,) * 4, section_code="C")
     preliminary = benchmark("A", "D250301", (4000, *LEVEL[1:])) + annual("A", "D250301")
     even = {"person_years": (25,) * 4}
-    first, second = quarterly("A", spending=12600, **even), quarterly("A", "D2508", 2, 10800, **even)
+    first = quarterly("A", spending=12600, **even)
+    second = quarterly("A", "D250815", quarter=2, spending=10800, **even)
     return preliminary + final + annual("A") + first + second + quarterly("B", spending=9000)
 
 
@@ -43,7 +44,7 @@ def settlement_cells():
     book.cell("stlmt_table_2", None, "Benchmark", "PY", 15000, section_code="I", row_kind="CODE")
     lines = {"E": 12000, "F": "15,000", "HH": 90, "KK": "–", "MM": 80, "Y": "high", "ZZ": 1}
     for letter, value in lines.items():
-        book.cell("stlmt_table_3", None, "A line", "PY", value, section_code=letter, row_kind="CODE")
+        book.cell("stlmt_table_3", None, "Line", "PY", value, section_code=letter, row_kind="CODE")
     return book
 
 
@@ -90,7 +91,7 @@ def year(spark):
 
 
 def test_the_field_map_has_the_payers_letters():
-    letters = {(f.table_code, f.name): f.column_key if f.table_code == "A1" else f.section_key for f in FIELDS}
+    letters = {(f.table_code, f.name): f.section_key or f.column_key for f in FIELDS}
     expected = {
         ("1", "person_years_by1"): "A2",
         ("1", "historical_benchmark"): "L",
@@ -128,7 +129,8 @@ def test_settled_risk_stands_beside_each_quarter(year):
 
 def test_the_audits_find_the_planted_faults_and_no_others(year):
     unread = audits.settlement_cells(year).where("failure != 'missing_field'")
-    assert tuples(unread, "section_key", "failure") == [("Y", "not_numeric"), ("ZZ", "unmapped_value")]
+    lines = tuples(unread, "section_key", "failure")
+    assert lines == [("Y", "not_numeric"), ("ZZ", "unmapped_value")]
     assert audits.settlement_cells(year).where("failure = 'missing_field'").count() == 276 - 56
     sides = ("identity_name", "enrollment_type", "left_value", "right_value", "severity")
     assert tuples(audits.settlement_identities(year), *sides) == [
