@@ -136,3 +136,20 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the bytes they decode to."""
     return encoded_with_digests(read_table(spark, data_dir, "documents")).drop("ids")
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        token_counts,
+        page_main_text,
+        simhash_groups,
+        pii_spans,
+        source_mix,
+        quality_rules,
+        repeated_passages,
+        toxicity_scores,
+        embedding_neighbours,
+        bpe_round_trip,
+    )
+}
