@@ -42,7 +42,7 @@ def _location(text: str) -> str:
 
 def _parser() -> argparse.ArgumentParser:
     inputs = argparse.ArgumentParser(add_help=False)
-    inputs.add_argument("--input", required=True, type=_location, help="folder or database")
+    inputs.add_argument("--input", type=_location, help="folder or database of the raw tables")
     inputs.add_argument("--input-format", choices=FORMATS, default="parquet")
     inputs.add_argument("--lookups", type=_location, help="folder of replacement lookup CSV files")
     inputs.add_argument("--aco-id", help="the ACO of input rows that name none")
@@ -72,7 +72,7 @@ def _parser() -> argparse.ArgumentParser:
     loading = commands.add_parser("load", help="load delivered sheet files into the raw layer")
     loading.add_argument("--delivery", required=True, type=_location)
     loading.add_argument("--raw", required=True, type=_location)
-    loading.set_defaults(run=_load)
+    loading.set_defaults(run=_load, input=None)
 
     running = commands.add_parser(
         "run",
@@ -136,7 +136,12 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    # Most reports over a build read no raw table; one that does finds none there and says so.
+    args.input = args.input or vars(args).get("published")
+    if args.run is not _load and not args.input:
+        parser.error("--input is required")
     try:
         return args.run(start_session(), args)
     except Exception:

@@ -1,4 +1,4 @@
-"""Every job of the form ``job(spark, data_dir)``, by name."""
+"""Every job of the form ``job(spark, source)``, by name."""
 
 import inspect
 from collections.abc import Callable
