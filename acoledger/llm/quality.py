@@ -18,7 +18,6 @@ from acoledger.llm.expressions import (
     PUNCTUATION,
     WORD,
     constant,
-    indexes,
     let,
     matches,
     text_or_empty,
@@ -32,6 +31,9 @@ SYMBOLS = "[#*$%&|<>]"
 # A document goes if its n-grams are, on average, under two thirds as likely in trusted text.
 MIN_LOG_RATIO = math.log(2 / 3)
 
+# In words joined by single spaces, this captures a window and moves on by one word.
+_NEXT_WINDOW = rf"\G(?=({' '.join(['[^ ]++'] * WINDOW_WORDS)}))[^ ]++ "
+
 
 def _ngram_hashes(text: Column) -> Column:
     """Hashes of all unigrams and bigrams. A run of punctuation is a token, and case counts."""
@@ -98,9 +100,6 @@ def _duplicate_lines(text: Column) -> Column:
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a window that occurs twice or more."""
 
-    def window_at(start: Column) -> Column:
-        return F.concat_ws(" ", *(words[start + skip] for skip in range(WINDOW_WORDS)))
-
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(own: Column, at: Column) -> Column:
             before, after = (F.get(ordered, at + step)["window"] for step in (-1, 1))
@@ -122,7 +121,7 @@ def _repeated_words(words: Column) -> Column:
         starts = let(F.sort_array(placed), repeated_starts)
         return F.when(all_differ, 0).otherwise(let(starts, covered))
 
-    return let(F.transform(indexes(F.size(words) - (WINDOW_WORDS - 1)), window_at), count)
+    return let(F.regexp_extract_all(F.array_join(words, " "), F.lit(_NEXT_WINDOW), 1), count)
 
 
 def assess(text: Column, log_ratios: Sequence[float], min_log_ratio: float) -> Column:
@@ -131,7 +130,7 @@ def assess(text: Column, log_ratios: Sequence[float], min_log_ratio: float) -> C
         matches(text, WORD),
         lambda words: F.struct(
             F.size(words).cast("long").alias("n_words"),
-            total(F.transform(words, lambda word: F.length(word))).alias("word_chars"),
+            F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
             F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
             _duplicate_lines(text).cast("long").alias("n_dup_lines"),
             _repeated_words(words).alias("n_repeat_words"),
