@@ -1,0 +1,29 @@
+"""Keeping the application's JVM within a small container."""
+
+import logging
+from contextlib import suppress
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import SparkSession
+
+log = logging.getLogger(__name__)
+
+
+def release_unused_memory(spark: SparkSession) -> None:
+    """Have the JVM that plans the queries hand back the memory that it no longer uses.
+
+    Planning a query with literals of several megabytes touches the whole heap. By then earlier
+    queries have typically left 150 MB of freed native memory with the C library, and the two
+    together can pass a container's limit. A JVM without the trim command only collects garbage.
+    """
+    jvm = spark._jvm
+    jvm.System.gc()
+    # The bean server's class is not exported, so its method is reached through the interface.
+    interface = jvm.Class.forName("javax.management.MBeanServer")
+    (invoke,) = (method for method in interface.getMethods() if method.getName() == "invoke")
+    arguments = spark.sparkContext._gateway.new_array(jvm.Object, invoke.getParameterCount())
+    arguments[0] = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    arguments[1] = "systemTrimNativeHeap"
+    with suppress(Py4JJavaError):
+        beans = jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer()
+        log.info(invoke.invoke(beans, arguments))

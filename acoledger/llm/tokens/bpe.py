@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acoledger.llm.expressions import constant, indexes, let, matches, text_or_empty
+from acoledger.llm.memory import release_unused_memory
 from acoledger.operators.frames import aggregate, derive
 from acoledger.sources.scratch import materialize, scratch_path
 
@@ -177,6 +178,7 @@ def _encode_frequent_words(words: DataFrame, ranks: Ranks, limit: int) -> list[b
     spread = frequent.repartition(spark.sparkContext.defaultParallelism)
     encoded = spread.sortWithinPartitions("word").select("word", ids.alias("ids"))
     path = scratch_path(spark, "dictionary")
+    release_unused_memory(spark)
     encoded.write.parquet(path, compression="zstd")
     return [file.content for file in spark.read.format("binaryFile").load(path).collect()]
 
@@ -233,6 +235,7 @@ def encode(
 
     ids = F.flatten(F.flatten(_with_ranks(ranks, in_turn)))
     looked_up = documents.select("doc_id", look_up(words).alias("words"))
+    release_unused_memory(documents.sparkSession)
     return looked_up.select("doc_id", ids.alias("ids"))
 
 

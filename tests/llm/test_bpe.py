@@ -6,6 +6,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+from acoledger.llm.memory import release_unused_memory
 from acoledger.llm.tokens import bpe
 from acoledger.llm.tokens.libraries import vocabulary_path
 from tests.llm.support import ODD_ROWS, corpus, with_clashing_columns
@@ -55,3 +56,9 @@ def test_a_vocabulary_must_cover_every_byte(tmp_path):
     path.write_text("YQ== 0\n")
     with pytest.raises(ValueError, match="not a byte-level vocabulary"):
         bpe.read_ranks(str(path))
+
+
+def test_unused_native_memory_is_handed_back(spark, caplog):
+    with caplog.at_level("INFO", "acoledger.llm.memory"):
+        release_unused_memory(spark)
+    assert "Trim native heap" in caplog.text
