@@ -15,6 +15,8 @@ _MARKUP = re.compile(
 _HIDDEN = re.compile(
     r"""display\s*:\s*none|^(?:[^"']|"[^"]*+"|'[^']*+')*?\shidden(?![\w-])""", re.IGNORECASE
 )
+# Python refuses to read thousands of digits, and eight are already beyond every code point.
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*+")
 # Elements of the HTML standard, by how they shape the text.
 _INLINE = frozenset(
     """a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark nobr picture q rp rt
@@ -99,7 +101,7 @@ class _PageReader:
 
     def text(self, raw: str) -> None:
         if not self.hidden_depth:
-            self.pieces.append(piece := unescape(raw))
+            self.pieces.append(piece := unescape(_LONG_REFERENCE.sub(r"&#\1", raw)))
             self.link_chars += len(piece.strip()) if self.link_depth else 0
             self.follows_break &= piece.isspace()
 

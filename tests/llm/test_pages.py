@@ -37,6 +37,7 @@ ARTICLE = "\n".join(["Title & more", A, "Part two", B, C])
     ("html", "blocks"),
     [
         ("<p> a \n\t b&nbsp;c <b>d</b>e<p>f", ["a b c de", "f"]),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"], id="huge references"),
         ("a<br>b<br> <br>c<hr>d", ["a b", "c", "d"]),
         ('<p title="a>b">1 < 2 &lt;p&gt; &amp;amp;</p></div>', ["1 < 2 <p> &amp;"]),
         ("a<!-- <p>no</p> -->b<STYLE>p{}</Style >c<script>never closed", ["abc"]),
