@@ -344,8 +344,7 @@ class Ledger(TableSet):
     def settlement_population_stats(self):
         return population.population_stats(
             population.population_months(self.settlement_population),
-            self.settlement_risk,
-            self.settlement_historical_benchmark,
+            printed.base_figures(self.settlement_values),
         )
 
     @table

@@ -143,7 +143,8 @@ class LayeredLedger(Ledger):
     @table
     def settlement_population_stats(self):
         sheets = (self.settlement_risk, self.settlement_historical_benchmark)
-        return population.population_stats(self.settlement_member_month_risk, *sheets)
+        bases = printed.stacked_base_figures(*sheets)
+        return population.population_stats(self.settlement_member_month_risk, bases)
 
     @table
     def baseline_risk_scores(self):

@@ -69,8 +69,8 @@ def settlement_member_month_risk(population: DataFrame, directory: DataFrame) ->
     )
 
 
-def population_stats(months: DataFrame, risk: DataFrame, historical: DataFrame) -> DataFrame:
-    """Months and mean scores per cohort, against the printed ``risk`` and ``historical`` tables.
+def population_stats(months: DataFrame, bases: DataFrame) -> DataFrame:
+    """Months and mean scores per cohort, against the ``bases`` of ``printed.base_figures``.
 
     Only ACO-years with a population appear, but with every cohort that either side names.
     Unscored months count towards person years and not towards the means.
@@ -83,16 +83,16 @@ def population_stats(months: DataFrame, risk: DataFrame, historical: DataFrame)
         hcc="avg(risk_score)",
         demographic="avg(demographic_risk_score)",
     )
-    base_scores = project(
-        risk.where(f"enrollment_type != '{WEIGHTED_AVERAGE}'"),
+    printed = project(
+        bases.where(f"enrollment_type != '{WEIGHTED_AVERAGE}'"),
         *COHORT_YEAR,
-        eligible="0L",
-        scored="0L",
+        eligible="if(is_on_risk_sheet, 0L, NULL)",
+        scored="if(is_on_risk_sheet, 0L, NULL)",
         base_hcc=as_double("by3_cms_hcc_risk_score"),
         base_demographic=as_double("by3_demographic_risk_score"),
+        benchmark=as_double("historical_benchmark"),
     )
-    benchmarks = project(historical, *COHORT_YEAR, benchmark=as_double("historical_benchmark"))
-    parts = stack([measured, base_scores, benchmarks]).where("performance_year IS NOT NULL")
+    parts = stack([measured, printed]).where("performance_year IS NOT NULL")
     cohorts = aggregate(
         parts.repartition(*ACO_YEAR),
         COHORT_YEAR,

@@ -8,12 +8,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from acoledger.functions.text import one_of
-from acoledger.operators.frames import aggregate, project
+from acoledger.operators.frames import aggregate, project, stack
 from acoledger.operators.joins import join_null_safe
 from acoledger.plans.keys import ACO_YEAR
 from acoledger.plans.settlement.fields import FIELDS
 
 _COPY = ("submission_id", "is_embargoed", "file_path")
+_COHORT_YEAR = (*ACO_YEAR, "enrollment_type")
+_BASE_SCORES = ("by3_cms_hcc_risk_score", "by3_demographic_risk_score")
+
+
+def _preferred_cells(values: DataFrame, table_codes: Sequence[str]) -> DataFrame:
+    read = f"{one_of('table_code', table_codes)} AND field_name IS NOT NULL"
+    return values.where(f"is_preferred_submission AND {read}")
 
 
 def pivot_sheets(values: DataFrame, table_codes: Sequence[str], keys: Sequence[str]) -> DataFrame:
@@ -27,8 +34,7 @@ def pivot_sheets(values: DataFrame, table_codes: Sequence[str], keys: Sequence[s
         for field in FIELDS
         if field.table_code in table_codes
     }
-    read = f"{one_of('table_code', table_codes)} AND field_name IS NOT NULL"
-    return aggregate(values.where(f"is_preferred_submission AND {read}"), keys, **columns)
+    return aggregate(_preferred_cells(values, table_codes), keys, **columns)
 
 
 def settled_figures(values: DataFrame) -> DataFrame:
@@ -46,4 +52,32 @@ def settlement_outcome(settled: DataFrame, cells: DataFrame) -> DataFrame:
 
 def cohort_table(values: DataFrame, table_code: str) -> DataFrame:
     """A sheet whose rows are cohorts (1, A1 or A2), one row per ACO, year and cohort."""
-    return pivot_sheets(values, [table_code], (*ACO_YEAR, "enrollment_type", *_COPY))
+    return pivot_sheets(values, [table_code], (*_COHORT_YEAR, *_COPY))
+
+
+def base_figures(values: DataFrame) -> DataFrame:
+    """Each cohort's base-year scores (Table A1) and historical benchmark (Table 1), in one pass.
+
+    ``is_on_risk_sheet`` tells the cohorts that Table A1 names from those of Table 1 alone.
+    """
+
+    def figure(table_code: str, name: str) -> str:
+        cell = f"table_code = '{table_code}' AND field_name = '{name.upper()}'"
+        return f"max(value_numeric) FILTER (WHERE {cell})"
+
+    return aggregate(
+        _preferred_cells(values, ("A1", "1")),
+        _COHORT_YEAR,
+        is_on_risk_sheet="bool_or(table_code = 'A1')",
+        **{name: figure("A1", name) for name in _BASE_SCORES},
+        historical_benchmark=figure("1", "historical_benchmark"),
+    )
+
+
+def stacked_base_figures(risk: DataFrame, historical: DataFrame) -> DataFrame:
+    """The same figures from the two wide tables, with a row from each."""
+    scores = project(risk, *_COHORT_YEAR, *_BASE_SCORES, is_on_risk_sheet="true")
+    benchmarks = project(
+        historical, *_COHORT_YEAR, "historical_benchmark", is_on_risk_sheet="false"
+    )
+    return stack([scores, benchmarks])

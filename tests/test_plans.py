@@ -46,6 +46,14 @@ def test_the_projection_scans_the_cells_twice_and_only_for_what_it_needs(plan_of
         assert "directory_name" not in scan
 
 
+def test_the_recomputed_risk_table_reads_both_of_its_sheets_in_one_scan(plan_of):
+    assert len(lines_with(plan_of("settlement_risk_ratio"), "FileScan", "settlement_cells")) == 1
+
+
+def test_the_scores_of_the_lists_are_scanned_once(plan_of):
+    assert len(lines_with(plan_of("member_month_risk"), "FileScan", "esrd_score")) == 1
+
+
 def test_member_months_are_unpacked_after_the_last_shuffle(plan_of):
     plan = plan_of("member_month_risk")
     (unpacking,) = lines_with(plan, "Generate", "_suffix")
