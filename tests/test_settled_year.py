@@ -140,6 +140,23 @@ def test_the_audits_find_the_planted_faults_and_no_others(year):
     ]
 
 
+def test_recomputed_risk_differs_from_the_printed_only_where_planted(year):
+    compared = audits.settlement_risk(year)
+    # Four printed figures for each cohort, and one weighted average.
+    assert compared.count() == 4 * 4 + 1
+    columns = ("enrollment_type", "field_name", "computed", "printed", "severity")
+    assert tuples(compared.where("severity IS NOT NULL"), *columns) == [
+        ("esrd", "final_risk_ratio", 1.25, 1.5, "warn"),
+        ("weighted_average", "uncapped_risk_ratio", 1.25, 1.3, "warn"),
+    ]
+    assert tuples(compared.where("enrollment_type = 'disabled'"), *columns[1:]) == [
+        ("final_risk_ratio", 1.25, 1.25, None),
+        ("py_cms_hcc_risk_score", 1.25, 1.25, None),
+        ("risk_score_weight", 0.25, 0.25, None),
+        ("uncapped_risk_ratio", 1.25, 1.25, None),
+    ]
+
+
 def test_the_bridge_leads_from_ten_to_twenty_percent(spark, year):
     bridge = reports.settlement_savings_bridge(spark, year).where("period = '2025Q2'")
     assert tuples(bridge, "step_number", "step_name", "benchmark_per_capita", "effect") == [
