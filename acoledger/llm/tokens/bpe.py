@@ -36,6 +36,7 @@ _KEYS_PER_BUCKET = 2
 _LONGEST_FREQUENT_WORD = 32
 _LONG_WORD = 512
 _NO_RANK = 2**31 - 1
+_TEXTS_PER_ANSWER = 500
 # Outside Latin-1, so no byte is mistaken for one.
 _OPEN, _CLOSE = "⟨", "⟩"
 
@@ -183,25 +184,38 @@ def _encode_frequent_words(words: DataFrame, ranks: Ranks, limit: int) -> list[b
     return [file.content for file in spark.read.format("binaryFile").load(path).collect()]
 
 
-def _look_up(texts: pa.ListArray, dictionary: pa.Table) -> pa.StructArray:
+def _around_rare_words(
+    words: pa.DictionaryArray, ids: pa.ListArray, text_starts: np.ndarray
+) -> pa.StructArray:
     """Per text, its ``rare`` words, and the ``ready`` ids before, between and after them."""
-    words = texts.flatten()
-    entries = pc.index_in(words, dictionary["word"])
-    ids = dictionary["ids"].take(entries).combine_chunks()
-    text_starts = np.append(0, np.cumsum(pc.list_value_length(texts)))
-    rare = np.flatnonzero(entries.is_null().to_numpy(zero_copy_only=False))
+    rare = np.flatnonzero(ids.is_null().to_numpy(zero_copy_only=False))
     rare_before = np.searchsorted(rare, text_starts)
     cuts = np.sort(np.append(text_starts, rare + 1))
     stretches = pa.ListArray.from_arrays(ids.offsets.take(cuts), ids.values)
     return pa.StructArray.from_arrays(
         [
             pa.ListArray.from_arrays(rare_before + np.arange(len(text_starts)), stretches),
-            pa.ListArray.from_arrays(rare_before, words.take(rare)),
+            pa.ListArray.from_arrays(rare_before, words.take(rare).dictionary_decode()),
         ],
         ["ready", "rare"],
     )
 
 
+def _look_up(texts: pa.ListArray, dictionary: pa.Table) -> Iterator[pa.StructArray]:
+    """Look up a batch of split texts, and answer a few texts at a time.
+
+    Only the batch's distinct words go into a hash table; the far larger dictionary probes it.
+    """
+    words = texts.flatten().dictionary_encode()
+    used = dictionary.filter(pc.is_in(dictionary["word"], words.dictionary))
+    word_ids = used["ids"].combine_chunks().take(pc.index_in(words.dictionary, used["word"]))
+    text_starts = np.append(0, np.cumsum(pc.list_value_length(texts)))
+    for first in range(0, len(texts), _TEXTS_PER_ANSWER):
+        starts = text_starts[first : first + _TEXTS_PER_ANSWER + 1]
+        own = words[starts[0] : starts[-1]]
+        yield _around_rare_words(own, word_ids.take(own.indices), starts - starts[0])
+
+
 def encode(
     documents: DataFrame,
     ranks: Ranks,
@@ -222,9 +236,11 @@ def encode(
 
     @F.arrow_udf("struct<ready: array<array<int>>, rare: array<string>>")
     def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        dictionary = pa.concat_tables(pq.read_table(pa.BufferReader(own)) for own in files.value)
+        parts = (pq.ParquetFile(pa.BufferReader(own)) for own in files.value)
+        dictionary = pa.concat_tables(part.read(use_threads=False) for part in parts)
         for texts in batches:
-            yield _look_up(texts, dictionary)
+            yield from _look_up(texts, dictionary)
+            pa.default_memory_pool().release_unused()
 
     def in_turn(rank_of: Lookup) -> Column:
         def with_next_word(ready: Column, rare: Column) -> Column:

@@ -51,6 +51,13 @@ def test_lower_ranks_merge_first_and_ties_go_left(spark):
     assert bpe.encode(corpus(spark, []), ranks).collect() == []
 
 
+def test_a_batch_of_many_texts_keeps_each_texts_own_ids(spark):
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    rows = [(key, f"ab {key} ab" * (key % 3) if key % 7 else None) for key in range(1700)]
+    encoded = bpe.encode(corpus(spark, rows).repartition(1), ranks)
+    assert dict(encoded.collect()) == {key: list((text or "").encode()) for key, text in rows}
+
+
 def test_a_vocabulary_must_cover_every_byte(tmp_path):
     path = tmp_path / "partial.tiktoken"
     path.write_text("YQ== 0\n")
