@@ -1,6 +1,6 @@
 """Groups of near-duplicate documents, and keeping one document of each."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acoledger.llm.simhash.fingerprints import fingerprint
@@ -8,6 +8,7 @@ from acoledger.llm.simhash.gray_index import hamming_links
 from acoledger.operators.frames import aggregate, project
 from acoledger.operators.graph import connected_components
 from acoledger.operators.joins import Salt, attach, join_null_safe
+from acoledger.operators.ranking import first_per_group
 from acoledger.sources.scratch import materialize
 
 
@@ -24,7 +25,10 @@ def near_duplicate_groups(
     keeps its own row. One with a null id links too, and its group's id is null only if no
     member has an id. Other columns are ignored; an empty table gives an empty result.
     """
-    grouped = _grouped(documents, shingle_words, max_distance)
+    prints = _fingerprints(documents, shingle_words)
+    labelled = _components(prints, max_distance)
+    members = join_null_safe(prints, labelled.select("fingerprint", "component"), ["fingerprint"])
+    grouped = attach(members, _groups(labelled), ["component"], salt=Salt("doc_id, text_hash"))
     return project(
         grouped, "doc_id", "fingerprint", "keeper.doc_id AS component_id", "component_size"
     )
@@ -36,30 +40,28 @@ def drop_near_duplicates(
     """Exactly one row, with all its columns, of each group of ``near_duplicate_groups``.
 
     It is the one with the smallest id. Null ids come last, and rows that share an id are
-    ordered by their content, so reruns agree.
+    ordered by their content, so reruns agree. The texts are shuffled once, and however often
+    a row is repeated, each input partition sends one copy of it.
     """
-    grouped = _grouped(documents, shingle_words, max_distance)
-    keepers = aggregate(grouped, ["keeper.doc_id", "keeper.text_hash"])
-    rows = documents.select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("document")
-    )
-    keys = ["doc_id", "text_hash"]
-    repeats = Window.partitionBy(*keys).orderBy(F.xxhash64(F.col("document").cast("string")))
-    kept = join_null_safe(rows, keepers, keys, "left_semi")
-    kept = kept.withColumn("repeat", F.row_number().over(repeats))
-    return kept.where("repeat = 1").select("document.*")
+    groups = _groups(_components(_fingerprints(documents, shingle_words), max_distance))
+    # A key that is never null lets a plain join reuse the window's shuffle and its order.
+    keepers = project(groups, key="concat_ws(':', keeper.doc_id, keeper.text_hash)")
+    rows = project(documents, key="concat_ws(':', doc_id, xxhash64(text))", document="struct(*)")
+    distinct = first_per_group(rows, ["key"], ["xxhash64(string(document))"])
+    return distinct.join(keepers.hint("merge"), "key").select("document.*")
 
 
-def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each row's fingerprint, with its group's size and first member, ``keeper``."""
-    prints = materialize(
-        documents.select(
-            "doc_id",
-            F.xxhash64("text").alias("text_hash"),
-            fingerprint(F.col("text"), shingle_words).alias("fingerprint"),
-        ),
-        "fingerprints",
+def _fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
+    prints = documents.select(
+        "doc_id",
+        F.xxhash64("text").alias("text_hash"),
+        fingerprint(F.col("text"), shingle_words).alias("fingerprint"),
     )
+    return materialize(prints, "fingerprints")
+
+
+def _components(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Each distinct fingerprint with its ``component``, its ``copies`` and the first of them."""
     distinct = aggregate(
         prints,
         ["fingerprint"],
@@ -68,13 +70,15 @@ def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> Dat
     )
     distinct = materialize(distinct, "distinct-fingerprints")
     linked = connected_components(hamming_links(distinct.select("fingerprint"), max_distance))
-    labelled = project(
+    return project(
         distinct.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left"),
         "fingerprint",
         "keeper",
         "copies",
         component="coalesce(component, fingerprint)",
     )
-    groups = aggregate(labelled, ["component"], keeper="min(keeper)", component_size="sum(copies)")
-    members = join_null_safe(prints, labelled.select("fingerprint", "component"), ["fingerprint"])
-    return attach(members, groups, ["component"], salt=Salt("doc_id, text_hash"))
+
+
+def _groups(labelled: DataFrame) -> DataFrame:
+    """Each component's size and first member, ``keeper``."""
+    return aggregate(labelled, ["component"], keeper="min(keeper)", component_size="sum(copies)")

@@ -10,8 +10,10 @@ from acoledger.llm.simhash.dedup import drop_near_duplicates, near_duplicate_gro
 from acoledger.llm.simhash.fingerprints import fingerprint_of
 from acoledger.llm.simhash.gray_index import gray_rank, hamming_links
 from acoledger.llm.simhash.segments import close_pairs
+from acoledger.sources.scratch import materialize
 from acoledger.sources.tables import constant_table
 from tests.llm.support import ODD_ROWS, bag, corpus, prose, with_clashing_columns, words_of
+from tests.support.session import without_broadcasts
 
 MASK = 2**64 - 1
 
@@ -108,5 +110,16 @@ def test_one_row_of_each_group_stays(spark):
     assert bag(kept, "doc_id") == Counter((key,) for key in [1, 4, 5, None, 6, 6, -8, 2**62, 19])
 
 
+def test_texts_are_shuffled_once_and_repeats_fold_before_that(spark):
+    documents = materialize(corpus(spark, [(None, prose(3, 40))] * 50 + near_copies()))
+    with without_broadcasts(spark):
+        kept = drop_near_duplicates(documents)
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert bag(kept, "doc_id") == Counter([(None,), (19,)])
+    above_the_texts = plan[: plan.index("FileScan")]
+    assert above_the_texts.count("Exchange") == 1
+    assert "WindowGroupLimit" in above_the_texts.partition("Exchange")[2]
+
+
 def test_empty_table(spark):
     assert drop_near_duplicates(corpus(spark, [])).collect() == []
