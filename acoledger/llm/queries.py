@@ -1,8 +1,12 @@
 """The corpus operators as jobs over a folder of tables, with their production settings."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from acoledger.llm.filter_audit import audit_filters, standard_filters
+from acoledger.llm.infilling import fill_in_middle, restore
 from acoledger.llm.mixing import Mix, cyclic_weights, measure, solve_mix
 from acoledger.llm.neighbours.search import nearest_neighbours
 from acoledger.llm.pages.extraction import extract_main_text
@@ -11,6 +15,9 @@ from acoledger.llm.pii.examples import synthetic_examples
 from acoledger.llm.pii.redaction import find_pii, fit_pii
 from acoledger.llm.quality import fit_log_ratios, rate_quality
 from acoledger.llm.repeats.removal import remove_repeats
+from acoledger.llm.secret_scan import spans as secret_spans
+from acoledger.llm.secret_scan.markov import fit_secret_model
+from acoledger.llm.secret_scan.samples import labelled_samples
 from acoledger.llm.simhash.dedup import near_duplicate_groups
 from acoledger.llm.tokens import bpe
 from acoledger.llm.tokens.counting import count_tokens
@@ -50,6 +57,26 @@ def encoded_with_digests(documents: DataFrame) -> DataFrame:
     )
 
 
+def _span_report(found: DataFrame, base_kinds: Sequence[str], is_base: str) -> DataFrame:
+    """Per row of ``spans``: counts and a digest of the base spans ``s``, and all spans as text."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    def counted(condition: str) -> str:
+        return f"bigint(size(filter(spans, s -> {condition})))"
+
+    base_spans = f"filter(spans, s -> {is_base})"
+    return project(
+        found,
+        "doc_id",
+        **{f"n_{kind}": counted(f"{is_base} AND s.kind = '{kind}'") for kind in base_kinds},
+        base_sha256=f"sha2({listed(base_spans)}, 256)",
+        spans=listed("spans"),
+        n_added=counted(f"NOT {is_base}"),
+    )
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows a 1,024-token context."""
     documents = read_table(spark, data_dir, "documents")
@@ -73,21 +100,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def pii_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's spans of personal data. The counts and the digest are of the base spans."""
     documents = read_table(spark, data_dir, "documents")
-
-    def listed(spans: str) -> str:
-        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
-
-    def counted(condition: str) -> str:
-        return f"bigint(size(filter(spans, s -> {condition})))"
-
-    return project(
-        find_pii(documents, fit_pii(synthetic_examples(spark))),
-        "doc_id",
-        **{f"n_{kind}": counted(f"s.is_base AND s.kind = '{kind}'") for kind in BASE_KINDS},
-        base_sha256=f"sha2({listed('filter(spans, s -> s.is_base)')}, 256)",
-        spans=listed("spans"),
-        n_added=counted("NOT s.is_base"),
-    )
+    found = find_pii(documents, fit_pii(synthetic_examples(spark)))
+    return _span_report(found, BASE_KINDS, is_base="s.is_base")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,6 +152,30 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded_with_digests(read_table(spark, data_dir, "documents")).drop("ids")
 
 
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's passwords, keys and random strings. The counts are of the base spans."""
+    documents = read_table(spark, data_dir, "documents")
+    scanner = secret_spans.Scanner(fit_secret_model(labelled_samples(documents)))
+    found = secret_spans.find_secrets(documents, scanner)
+    return _span_report(found, secret_spans.BASE_KINDS, is_base="s.kind != 'random'")
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged for infilling, with digests of that and of its inverse."""
+    infilled = fill_in_middle(read_table(spark, data_dir, "documents"))
+    output = F.col("output")
+    digests = {"output_sha256": output, "restored_sha256": restore(output, F.col("form"))}
+    hashed = infilled.withColumns({name: F.sha2(text, 256) for name, text in digests.items()})
+    return hashed.drop("output")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what five filters remove at each step of each of their 120 orders."""
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    losses = {"good_lost": F.col("quality") == 1, "toxic_lost": F.col("toxic") == 1}
+    return audit_filters(documents, standard_filters(), "lang", labels, losses)
+
+
 JOBS = {
     job.__name__: job
     for job in (
@@ -151,5 +189,8 @@ JOBS = {
         toxicity_scores,
         embedding_neighbours,
         bpe_round_trip,
+        secret_scan,
+        infilled_documents,
+        filter_interactions,
     )
 }

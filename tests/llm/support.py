@@ -17,7 +17,8 @@ _COMMON = "the of and to in a is that it for".split()
 # Names that the operators use for their own working and output columns.
 CLASHING = (
     "digest n_tokens n_bytes fingerprint component text_hash document repeat size target copies "
-    "rate kept words score spans ids row shard toxic quality bucket _salt rank"
+    "rate kept words score spans ids row shard toxic quality bucket _salt rank "
+    "n form cuts output part cell counts marks seed value slab address bytes"
 ).split()
 
 
@@ -59,8 +60,8 @@ def corpus(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     return constant_table(spark, full, DOCUMENTS)
 
 
-def with_clashing_columns(frame: DataFrame) -> DataFrame:
-    return frame.withColumns({name: F.lit("clash") for name in CLASHING})
+def with_clashing_columns(frame: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    return frame.withColumns({name: F.lit("clash") for name in CLASHING if name not in keep})
 
 
 def bag(frame: DataFrame, *columns: str) -> Counter:

@@ -59,6 +59,20 @@ EXPECTED = {
         "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string",
         (1, 2, digest(struct.pack("<2I", 15496, 995)), digest(b"Hello world")),
     ),
+    "secret_scan": (
+        "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string",
+        (2, 0, 0, 1, digest(b"hex:1:51"), "hex:1:51"),
+    ),
+    "infilled_documents": (
+        "doc_id long, n long, form string, prefix_chars long, middle_chars long,"
+        " output_sha256 string, restored_sha256 string",
+        (0, 0, "plain", None, None, digest(b""), digest(b"")),
+    ),
+    "filter_interactions": (
+        "part string, filter_order string, step int, kept long, removed long, redundant long,"
+        " unique_fails long, good_lost long, toxic_lost long, shapley long",
+        ("", "BACDE", 2, 0, 5, 0, 5, 1, 0, 600),
+    ),
 }
 
 
