@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acoledger.operators.frames import derive
-from acoledger.operators.sizing import fits_broadcast, is_scan
-from acoledger.sources.scratch import materialize
+from acoledger.operators.sizing import stored_and_measured
 
 
 class Salt(NamedTuple):
@@ -47,9 +46,8 @@ def attach(
     broadcast and the facts stay where they are. Otherwise each key's facts are spread over
     several copies of its lookup row. The salt is a hash, so a retried task repeats it exactly.
     """
-    if not is_scan(lookup):
-        lookup = materialize(lookup, "lookup")
-    if fits_broadcast(lookup):
+    lookup, fits_broadcast = stored_and_measured(lookup)
+    if fits_broadcast:
         return join_null_safe(facts, F.broadcast(lookup), keys, how)
     salted = derive(facts, _salt=f"pmod(hash({salt.columns}), {salt.ways})")
     copies = derive(lookup, _salt=f"explode(sequence(0, {salt.ways - 1}))")

@@ -1,8 +1,11 @@
 """Decisions that depend on how large a table is."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
+from acoledger.sources.scratch import materialize
+
 _ROW_BYTES = 16
 _FIELD_BYTES = 8
 _SCANS = ("LogicalRelation", "LocalRelation")
@@ -29,15 +32,24 @@ def _variable_bytes(field: StructField) -> str:
     return f"coalesce(octet_length(string(`{field.name}`)), 0)"
 
 
-def fits_broadcast(scan: DataFrame) -> bool:
-    """Whether the rows, as wide as they are in memory, are within Spark's broadcast threshold.
+def _bytes_in_memory(frame: DataFrame) -> Column:
+    fixed = _ROW_BYTES + _FIELD_BYTES * len(frame.columns)
+    width = " + ".join([f"{fixed}L", *map(_variable_bytes, frame.schema)])
+    return F.expr(f"coalesce(sum({width}), 0) AS in_memory")
+
+
+def stored_and_measured(frame: DataFrame) -> tuple[DataFrame, bool]:
+    """A scan of the rows, and whether they are within Spark's broadcast threshold.
 
-    Files can be forty times smaller than their rows, so those that look small are measured.
+    Files can be forty times smaller than their rows, so what counts is the rows' width in memory.
+    A plan is measured while it is written, and a retried task can only make it look larger.
     """
-    limit = scan.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if estimated_bytes(scan) > limit:
-        return False
-    fixed = _ROW_BYTES + _FIELD_BYTES * len(scan.columns)
-    width = " + ".join([f"{fixed}L", *map(_variable_bytes, scan.schema)])
-    [(in_memory,)] = scan.coalesce(1).selectExpr(f"coalesce(sum({width}), 0) AS n").collect()
-    return in_memory <= limit
+    limit = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if not is_scan(frame):
+        size = Observation()
+        scan = materialize(frame.observe(size, _bytes_in_memory(frame)), "lookup")
+        return scan, size.get["in_memory"] <= limit
+    if estimated_bytes(frame) > limit:
+        return frame, False
+    [(in_memory,)] = frame.coalesce(1).select(_bytes_in_memory(frame)).collect()
+    return frame, in_memory <= limit
