@@ -1,23 +1,23 @@
 """A catalog of a finished build, read from the tables themselves."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from acoledger.functions.text import literal
 from acoledger.operators.frames import aggregate, project, stack
-from acoledger.plans.catalog import LAYER_OF, table_path
-from acoledger.plans.published import read_published
+from acoledger.plans.catalog import LAYER_OF
 from acoledger.sources.folders import Folder
 from acoledger.sources.tables import DESCRIPTION_FILE, constant_table
+from acoledger.sources.versions import Version
 
 _NAMES = ("layer", "table_name", "column_name", "data_type")
 _TEXTS = ("table_description", "column_description")
 
 
-def column_catalog(spark: SparkSession, published_dir: str) -> DataFrame:
+def column_catalog(build: Version) -> DataFrame:
     """Each published column with its type, stored description and nulls, from one scan a table."""
-    columns, counts = [], []
-    for name, table in read_published(spark, published_dir).items():
-        about = Folder(spark, table_path(published_dir, name)).read_mark(DESCRIPTION_FILE)
+    spark, columns, counts = build.root.spark, [], []
+    for name, table in build.read_all(LAYER_OF).items():
+        about = Folder(spark, build.path(name)).read_mark(DESCRIPTION_FILE)
         columns += [
             (LAYER_OF[name], name, *typed, about, field.metadata.get("comment"), position)
             for position, (field, typed) in enumerate(zip(table.schema, table.dtypes))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from acoledger.analytics import (
+    clinics,
     documentation,
     high_cost,
     identifiers,
@@ -13,14 +14,12 @@ from acoledger.analytics import (
     settled,
     spending,
 )
-from acoledger.plans.build import scratch_build
-from acoledger.plans.catalog import table_path
+from acoledger.plans.build import published_or_scratch
 from acoledger.plans.ledger import Ledger, Source
-from acoledger.plans.published import read_published
 from acoledger.plans.rates.settled import governing_settled_runs
 from acoledger.plans.workbooks.series import series_workbooks
 from acoledger.sources.folders import Folder, replacement
-from acoledger.sources.scratch import materialize, scratch_path
+from acoledger.sources.scratch import materialize
 
 SCORECARD_CAP = 0.05
 
@@ -35,6 +34,15 @@ def top_variance_members(spark: SparkSession, source: Source) -> DataFrame:
     return spending.top_variance_members(Ledger.over(spark, source).member_rates)
 
 
+def clinic_scorecard(spark: SparkSession, source: Source) -> DataFrame:
+    """Each ACO's clinics, ranked by their members' spending against the risk-adjusted benchmark."""
+    ledger = Ledger.over(spark, source)
+    ledger.plan_storing("person_directory")
+    rates, directory = ledger.prepare("member_rates", "person_directory")
+    attribution = clinics.clinic_attribution(ledger.raw.read("quality_rosters"), directory)
+    return clinics.clinic_scorecard(rates, attribution)
+
+
 def approx_spend_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """The median and upper tail of assigned members' monthly spending."""
     return spending.spend_percentiles(Ledger.over(spark, source).paid_month_risk)
@@ -127,8 +135,8 @@ def published_catalog(
     spark: SparkSession, source: Source, published_dir: str | None = None
 ) -> DataFrame:
     """Every column of the build in ``published_dir``, else of a scratch build, with its meaning."""
-    published_dir = published_dir or scratch_build(Ledger.over(spark, source))
-    return documentation.column_catalog(spark, published_dir)
+    build = published_or_scratch(Ledger.over(spark, source), published_dir)
+    return documentation.column_catalog(build)
 
 
 def published_quarter_scorecard(
@@ -140,12 +148,9 @@ def published_quarter_scorecard(
     scratch space: under a ledger's own cap, or for a folder under ``SCORECARD_CAP``.
     """
     facts = ("benchmark_aco_quarter", "member_month_benchmark")
-    if published_dir is None:
-        published_dir = scratch_path(spark, "facts")
-        ledger = Ledger.over(spark, source, None if isinstance(source, Ledger) else SCORECARD_CAP)
-        ledger.plan_storing(*ledger.SHARED_STEPS)
-        ledger.write({name: table_path(published_dir, name) for name in facts})
-    return spending.quarter_scorecard(*read_published(spark, published_dir, facts).values())
+    ledger = Ledger.over(spark, source, None if isinstance(source, Ledger) else SCORECARD_CAP)
+    build = published_or_scratch(ledger, published_dir, facts)
+    return spending.quarter_scorecard(*build.read_all(facts).values())
 
 
 def settlement_savings_bridge(spark: SparkSession, source: Source) -> DataFrame:

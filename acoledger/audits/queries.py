@@ -6,6 +6,7 @@ from acoledger.audits import (
     assignment,
     constraints,
     copies,
+    gate,
     members,
     projections,
     settlement,
@@ -13,16 +14,28 @@ from acoledger.audits import (
     workbooks,
 )
 from acoledger.audits.suite import run_checks
-from acoledger.plans.build import scratch_build
+from acoledger.plans.build import published_or_scratch
 from acoledger.plans.ledger import Ledger, Source
 from acoledger.plans.published import published_ledger
+from acoledger.sources.scratch import scratch_path
 
 
 def audit_run(spark: SparkSession, source: Source, published_dir: str | None = None) -> DataFrame:
     """Run the standard checks on the tables in ``published_dir``, else on a scratch build."""
     ledger = Ledger.over(spark, source)
-    published_dir = published_dir or scratch_build(ledger)
-    return run_checks(published_ledger(ledger.raw, published_dir, ledger.lookups))
+    return run_checks(published_ledger(ledger, published_or_scratch(ledger, published_dir)))
+
+
+def audit_gated_release(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
+    """Release the savings and member facts of sound ACO-years, and quarantine the others.
+
+    Without ``output_dir`` the release goes to scratch space, for the life of the application.
+    """
+    if output_dir is None:
+        output_dir = scratch_path(spark, "release")
+    return gate.release_report(gate.release(Ledger.over(spark, source), output_dir))
 
 
 def audit_staged_sheet_markers(spark: SparkSession, source: Source) -> DataFrame:

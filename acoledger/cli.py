@@ -1,4 +1,4 @@
-"""The command line: ``python -m acoledger {build,test,load,run} ...``.
+"""The command line: ``python -m acoledger COMMAND ...``.
 
 The exit status is 0 for success, 1 for a failed run or error findings, and 2 for bad arguments.
 """
@@ -10,17 +10,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from acoledger.audits import gate
 from acoledger.audits.suite import ALL_CHECKS, run_checks
 from acoledger.jobs import JOBS, describe_jobs
 from acoledger.plans.build import ENVIRONMENTS, build, environment_dir
-from acoledger.plans.catalog import LAYER_OF
-from acoledger.plans.ledger import DEFAULT_RISK_SCORE_CAP, Ledger, checked_cap
+from acoledger.plans.exposure import expose
+from acoledger.plans.ledger import Ledger, checked_cap
 from acoledger.plans.published import layered_over, published_ledger
-from acoledger.plans.rebuild import rebuild
+from acoledger.plans.rebuild import SELECTORS, rebuild, rebuild_report
+from acoledger.plans.settings import Changes, stored_ledger
+from acoledger.plans.status import build_status
 from acoledger.session import start_session
 from acoledger.sources.delivery import load_delivery
-from acoledger.sources.lookups import read_lookups
 from acoledger.sources.raw import FORMATS, RawTables
+from acoledger.sources.versions import Version, VersionedFolder
 
 log = logging.getLogger(__name__)
 
@@ -41,14 +44,15 @@ def _location(text: str) -> str:
 
 
 def _parser() -> argparse.ArgumentParser:
-    inputs = argparse.ArgumentParser(add_help=False)
-    inputs.add_argument("--input", type=_location, help="folder or database of the raw tables")
-    inputs.add_argument("--input-format", choices=FORMATS, default="parquet")
-    inputs.add_argument("--lookups", type=_location, help="folder of replacement lookup CSV files")
-    inputs.add_argument("--aco-id", help="the ACO of input rows that name none")
-
-    capped = argparse.ArgumentParser(add_help=False, parents=[inputs])
-    capped.add_argument("--cap", type=_cap, default=DEFAULT_RISK_SCORE_CAP, help="risk score cap")
+    settings = argparse.ArgumentParser(add_help=False)
+    stated = settings.add_argument_group(
+        "settings", "A command that starts from a published build keeps those that are not given."
+    )
+    stated.add_argument("--input", type=_location, help="folder or database of the raw tables")
+    stated.add_argument("--input-format", choices=FORMATS, help="parquet unless stated")
+    stated.add_argument("--lookups", type=_location, help="folder of replacement lookup CSV files")
+    stated.add_argument("--aco-id", help="the ACO of input rows that name none")
+    stated.add_argument("--cap", type=_cap, help="risk score cap, 0.03 unless stated")
 
     built = argparse.ArgumentParser(add_help=False)
     built.add_argument("environment", choices=ENVIRONMENTS)
@@ -57,26 +61,44 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="acoledger", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    building = commands.add_parser("build", parents=[built, capped], help="rebuild the tables")
+    building = commands.add_parser("build", parents=[built, settings], help="publish a new version")
     building.add_argument(
-        "--select", nargs="+", choices=LAYER_OF, metavar="TABLE", help="only these, and dependents"
+        "--select",
+        nargs="+",
+        choices=SELECTORS,
+        metavar="NAME",
+        help="only these layers, groups or tables, and their dependents: %(choices)s",
     )
     building.add_argument("--no-dependents", action="store_true", help="leave the dependents out")
     building.set_defaults(run=_build)
 
-    testing = commands.add_parser("test", parents=[built, inputs], help="audit the built tables")
+    testing = commands.add_parser("test", parents=[built, settings], help="audit the built tables")
     testing.add_argument("--only", nargs="+", choices=ALL_CHECKS, metavar="CHECK")
     testing.add_argument("--findings", type=_location, help="folder for the offending rows")
     testing.set_defaults(run=_test)
 
+    showing = commands.add_parser("status", parents=[built], help="list the runs and the tables")
+    showing.add_argument("--version", type=int, help="an earlier version, not the latest")
+    showing.set_defaults(run=_status)
+
+    restoring = commands.add_parser("restore", parents=[built], help="return to an earlier version")
+    restoring.add_argument("--version", required=True, type=int)
+    restoring.set_defaults(run=_restore)
+
+    releasing = commands.add_parser(
+        "release", parents=[settings], help="release audited facts and quarantine the rest"
+    )
+    releasing.add_argument("--output", required=True, type=_location, help="folder of the releases")
+    releasing.set_defaults(run=_release)
+
     loading = commands.add_parser("load", help="load delivered sheet files into the raw layer")
     loading.add_argument("--delivery", required=True, type=_location)
     loading.add_argument("--raw", required=True, type=_location)
-    loading.set_defaults(run=_load, input=None)
+    loading.set_defaults(run=_load)
 
     running = commands.add_parser(
         "run",
-        parents=[capped],
+        parents=[settings],
         help="run one job",
         epilog=describe_jobs(),
         formatter_class=argparse.RawDescriptionHelpFormatter,
@@ -89,12 +111,18 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _raw(spark: SparkSession, args: argparse.Namespace) -> RawTables:
-    return RawTables(spark, args.input, args.input_format, args.aco_id)
+def _changes(args: argparse.Namespace) -> Changes:
+    return Changes(args.cap, args.lookups, args.input, args.input_format, args.aco_id)
+
 
+def _ledger(spark: SparkSession, args: argparse.Namespace, base: Version | None = None) -> Ledger:
+    """The stated settings over those of ``base``, or without one over the defaults."""
+    unchanged = stored_ledger(base) if base else Ledger(RawTables(spark, args.input))
+    return _changes(args).applied_to(unchanged)
 
-def _ledger(spark: SparkSession, args: argparse.Namespace) -> Ledger:
-    return Ledger(_raw(spark, args), args.cap, read_lookups(spark, args.lookups))
+
+def _builds(spark: SparkSession, args: argparse.Namespace) -> VersionedFolder:
+    return VersionedFolder(spark, environment_dir(args.output, args.environment))
 
 
 def _show(report: DataFrame) -> None:
@@ -102,18 +130,39 @@ def _show(report: DataFrame) -> None:
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> int:
-    ledger = _ledger(spark, args)
     if args.select:
         target_dir = environment_dir(args.output, args.environment)
-        _show(rebuild(ledger, target_dir, args.select, dependents=not args.no_dependents))
+        rebuilt = rebuild(spark, target_dir, args.select, _changes(args), not args.no_dependents)
+        expose(rebuilt, stored_ledger(rebuilt).raw, args.environment)
+        _show(rebuild_report(rebuilt))
     else:
-        _show(build(ledger, args.environment, args.output))
+        _show(build(_ledger(spark, args), args.environment, args.output))
+    return 0
+
+
+def _status(spark: SparkSession, args: argparse.Namespace) -> int:
+    builds = _builds(spark, args)
+    builds.history().orderBy("run", ascending=False).show(_REPORT_LINES, truncate=False)
+    _show(build_status(builds.open(args.version)))
+    return 0
+
+
+def _restore(spark: SparkSession, args: argparse.Namespace) -> int:
+    restored = _builds(spark, args).restore(args.version)
+    expose(restored, stored_ledger(restored).raw, args.environment)
+    _show(build_status(restored))
+    return 0
+
+
+def _release(spark: SparkSession, args: argparse.Namespace) -> int:
+    report = gate.release_report(gate.release(_ledger(spark, args), args.output))
+    _show(report.where("error_rows > 0"))
     return 0
 
 
 def _test(spark: SparkSession, args: argparse.Namespace) -> int:
-    target_dir = environment_dir(args.output, args.environment)
-    ledger = published_ledger(_raw(spark, args), target_dir, read_lookups(spark, args.lookups))
+    latest = _builds(spark, args).open()
+    ledger = published_ledger(_ledger(spark, args, latest), latest)
     checks = {name: ALL_CHECKS[name] for name in args.only or ALL_CHECKS}
     report = run_checks(ledger, checks, args.findings)
     _show(report)
@@ -126,8 +175,9 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> int:
-    ledger = _ledger(spark, args)
-    source = layered_over(ledger, args.published) if args.published else ledger
+    base = VersionedFolder(spark, args.published).open() if args.published else None
+    ledger = _ledger(spark, args, base)
+    source = layered_over(ledger, base) if base else ledger
     job = JOBS[args.job]
     offered = {"published_dir": args.published, "model_path": args.model}
     options = {name: offered[name] for name in inspect.signature(job).parameters if name in offered}
@@ -138,9 +188,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> int:
 def main(argv: Sequence[str] | None = None) -> int:
     parser = _parser()
     args = parser.parse_args(argv)
-    # Most reports over a build read no raw table; one that does finds none there and says so.
-    args.input = args.input or vars(args).get("published")
-    if args.run is not _load and not args.input:
+    has_base = args.run is _test or any(vars(args).get(name) for name in ("select", "published"))
+    if "input" in args and not (args.input or has_base):
         parser.error("--input is required")
     try:
         return args.run(start_session(), args)

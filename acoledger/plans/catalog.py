@@ -65,6 +65,27 @@ BUILT_ON = {
     "member_month_benchmark": {"benchmark_aco_quarter"},
 }
 
+_WORKBOOK_TABLES = tuple(
+    name for name in LAYERS["_int_input_layer"] if name.startswith(("benchmark_", "expenditures_"))
+)
+# What a rebuild can select besides single tables. Staging has only views, which every run renews.
+GROUPS = {
+    STAGING_LAYER: (),
+    **LAYERS,
+    "workbooks": _WORKBOOK_TABLES,
+    "projections": tuple(name for name in LAYER_OF if name.startswith("projected_")),
+    "members": tuple(name for name in LAYER_OF if name.startswith("member_")),
+    "settlements": tuple(name for name in LAYER_OF if name.startswith("settlement_")),
+}
+
+# The tables in which each setting first takes effect.
+FIRST_READERS = {
+    "cap": ("settlement_risk_ratio", "benchmark_aco_quarter"),
+    "msr_bands": ("projected_savings",),
+    "cohort_labels": (*_WORKBOOK_TABLES, "settlement_values"),
+    "aco_id": tuple(LAYER_OF),
+}
+
 
 def with_dependents(names: Iterable[str]) -> set[str]:
     """The named tables and all that are built on them, directly or not."""
@@ -74,6 +95,6 @@ def with_dependents(names: Iterable[str]) -> set[str]:
     return chosen
 
 
-def table_path(output_dir: str, name: str) -> str:
-    """The folder of a published table."""
-    return f"{output_dir}/{LAYER_OF[name]}/{name}"
+def table_place(name: str) -> str:
+    """Where a published table lies within the folder that it is written to."""
+    return f"{LAYER_OF[name]}/{name}"

@@ -18,3 +18,4 @@ MEMBER_MONTH = (*MEMBER, "year_month")
 
 BY_SHEET_ROW = Salt("row_num")
 BY_PERSON = Salt("person_id", 32)
+BY_MBI = Salt("bene_mbi_id", 32)

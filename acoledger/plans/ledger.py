@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from acoledger.operators.frames import project
-from acoledger.plans.catalog import table_path
+from acoledger.plans.catalog import table_place
 from acoledger.plans.descriptions import described, table_description
 from acoledger.plans.members import assignment, identity, months
 from acoledger.plans.projection import figures, pairing, savings
@@ -75,12 +75,12 @@ class Ledger(TableSet):
         return Ledger(self.raw, self.cap, self.lookups, given)
 
     def publish(self, name: str, output_dir: str | None = None) -> DataFrame:
-        """Replace a published table under ``output_dir`` and return what was written.
+        """Replace one table under ``output_dir``, outside any build, and return what was written.
 
         Without ``output_dir`` it goes to scratch space, for the life of the application.
         """
-        path = table_path(output_dir or scratch_path(self.spark, "tables"), name)
-        return self.write({name: path})[name]
+        folder = output_dir or scratch_path(self.spark, "tables")
+        return self.write({name: f"{folder}/{table_place(name)}"})[name]
 
     def _replace(self, name: str, rows: DataFrame, path: str) -> DataFrame:
         return replace_table(described(rows), path, table_description(name))
@@ -277,11 +277,18 @@ class Ledger(TableSet):
     def person_directory(self):
         return identity.person_directory(self.known_persons, self.crosswalk_links)
 
+    @table
+    def list_runs(self):
+        """``assignment_months`` packed into month runs."""
+        return assignment.list_runs(self.assignment_months)
+
     @table
     def governing_runs(self):
         """The governing list row of each ACO, person and month, packed into month runs."""
-        candidates = assignment.candidate_runs(self.assignment_months, self.person_directory)
-        return assignment.governing_runs(candidates, assignment.dated_lists(self.assignment_months))
+        # The largest table is scanned once; the lists are dated from its far fewer runs.
+        runs, directory = self.store("list_runs", "person_directory")
+        candidates = assignment.candidate_runs(runs, directory)
+        return assignment.governing_runs(candidates, assignment.dated_lists(runs))
 
     @table
     def member_runs(self):

@@ -76,9 +76,9 @@ def _dated(lists: DataFrame) -> DataFrame:
     return derive(lists, package_year=package_year(name), report_year=report_year(name))
 
 
-def dated_lists(assignments: DataFrame) -> DataFrame:
-    """One row per ACO and list, with its ``package_year`` and ``report_year``."""
-    return _dated(aggregate(_identified(assignments), LIST_FILE))
+def dated_lists(runs: DataFrame) -> DataFrame:
+    """One row per ACO and list in ``list_runs``, with its ``package_year`` and ``report_year``."""
+    return _dated(aggregate(runs, LIST_FILE))
 
 
 def pin_lists(lists: DataFrame) -> DataFrame:
@@ -102,8 +102,8 @@ def assignment_packages(assignments: DataFrame) -> DataFrame:
     )
 
 
-def candidate_runs(assignments: DataFrame, directory: DataFrame) -> DataFrame:
-    """List rows of known people as month runs, the sixteen score columns reduced to one.
+def list_runs(assignments: DataFrame) -> DataFrame:
+    """List rows that name a beneficiary as month runs, the sixteen score columns reduced to one.
 
     Newer lists have a column per cohort, and ``score_column`` is the flag of the first that
     is filled. Older lists have a column per month.
@@ -113,9 +113,8 @@ def candidate_runs(assignments: DataFrame, directory: DataFrame) -> DataFrame:
         for flag, column in enumerate(COHORT_SCORE_COLUMNS, start=1)
     )
     months = " ".join(f"WHEN '{column[-2:]}' THEN {column}" for column in MONTHLY_SCORE_COLUMNS)
-    dated = _identified(assignments).where("bene_member_month IS NOT NULL")
     rows = project(
-        derive(dated, month_digits="substr(bene_member_month, 5, 2)"),
+        derive(_identified(assignments), month_digits="substr(bene_member_month, 5, 2)"),
         *LIST_FILE,
         "file_date",
         "enroll_flag",
@@ -127,7 +126,12 @@ def candidate_runs(assignments: DataFrame, directory: DataFrame) -> DataFrame:
         score_column=f"CASE {filled} END",
         risk_score=f"coalesce({', '.join(COHORT_SCORE_COLUMNS)}, CASE month_digits {months} END)",
     )
-    return attach_person(pack(rows), directory, "inner")
+    return pack(rows)
+
+
+def candidate_runs(runs: DataFrame, directory: DataFrame) -> DataFrame:
+    """The ``list_runs`` that state a month and belong to a known person."""
+    return attach_person(runs.where("base_month IS NOT NULL"), directory, "inner")
 
 
 def governing_runs(candidates: DataFrame, lists: DataFrame) -> DataFrame:

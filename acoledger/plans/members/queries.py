@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from acoledger.plans.ledger import Ledger, Source
-from acoledger.plans.members import assignment, eligibility, identity
+from acoledger.plans.members import assignment, eligibility, enrollment, identity
 
 
 def resolve_person(spark: SparkSession, source: Source) -> DataFrame:
@@ -24,6 +24,13 @@ def best_assignment_rows(spark: SparkSession, source: Source) -> DataFrame:
     return assignment.best_assignment_rows(Ledger.over(spark, source).governing_runs)
 
 
+def governing_list_gap(spark: SparkSession, source: Source) -> DataFrame:
+    """The list that governs each ACO-month, and who is enrolled but not assigned or the reverse."""
+    ledger = Ledger.over(spark, source)
+    assigned = ledger.governing_runs.where("is_assigned")
+    return enrollment.governing_list_gap(ledger.list_runs, ledger.person_directory, assigned)
+
+
 def eligibility_cohorts(spark: SparkSession, source: Source) -> DataFrame:
     """The eligibility span that governs each covered month, and the cohort its codes imply."""
     ledger = Ledger.over(spark, source)

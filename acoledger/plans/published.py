@@ -2,12 +2,12 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from acoledger.functions.text import literal
 from acoledger.operators.frames import aggregate, derive, project, stack
 from acoledger.operators.month_runs import pack
-from acoledger.plans.catalog import LAYER_OF, table_path
+from acoledger.plans.catalog import LAYER_OF
 from acoledger.plans.keys import MEMBER, PAIRING, QUARTER
 from acoledger.plans.ledger import Ledger
 from acoledger.plans.members import months
@@ -17,9 +17,7 @@ from acoledger.plans.risk import ratios
 from acoledger.plans.settlement import population, printed
 from acoledger.plans.table_set import table
 from acoledger.plans.workbooks import labels, rankings
-from acoledger.session import map_concurrently
-from acoledger.sources.lookups import Lookups
-from acoledger.sources.raw import RawTables
+from acoledger.sources.versions import Version
 
 # Steps whose rows a published table holds one for one, and that table.
 PUBLISHED_AS = {
@@ -87,6 +85,8 @@ class LayeredLedger(Ledger):
     partial rebuild or a report, which must agree with what was published.
     """
 
+    SHARED_STEPS = ("member_runs", "person_directory")
+
     @table
     def risk_cells(self):
         national = labels.risk_cells(self.labelled_cells).where("NOT is_own")
@@ -161,21 +161,12 @@ class LayeredLedger(Ledger):
         return self.member_month_benchmark
 
 
-def read_published(
-    spark: SparkSession, target_dir: str, names: Iterable[str] = LAYER_OF
-) -> dict[str, DataFrame]:
-    """Scans of the named tables under ``target_dir``."""
-    paths = {name: table_path(target_dir, name) for name in names}
-    scans = map_concurrently(spark, lambda path: spark.read.parquet(path), paths.values())
-    return dict(zip(paths, scans, strict=True))
-
-
-def published_ledger(raw: RawTables, target_dir: str, lookups: Lookups | None = None) -> Ledger:
-    """A ledger for the checks that reads the tables under ``target_dir`` and computes none."""
-    return Ledger(raw, lookups=lookups, given=with_steps(read_published(raw.spark, target_dir)))
+def published_ledger(ledger: Ledger, build: Version) -> Ledger:
+    """A ledger for the checks that reads the tables of ``build`` and computes none."""
+    return ledger.replacing(**with_steps(build.read_all(LAYER_OF)))
 
 
-def layered_over(ledger: Ledger, target_dir: str, names: Iterable[str] = LAYER_OF) -> Ledger:
-    """A ledger with the same settings that takes the named tables as they were published."""
-    published = read_published(ledger.spark, target_dir, names)
+def layered_over(ledger: Ledger, build: Version, names: Iterable[str] = LAYER_OF) -> Ledger:
+    """A ledger with the same settings that takes the named tables from ``build``, if it has them."""
+    published = build.read_all(name for name in names if name in build.tables)
     return LayeredLedger(ledger.raw, ledger.cap, ledger.lookups, published)

@@ -73,17 +73,13 @@ class Folder:
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
-    def retire(self) -> None:
-        """Move this folder, if it exists, into ``_replaced`` beside it. It is never deleted."""
-        if self.exists():
-            stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
-            self.move_to(self.parent / REPLACED / f"{self.name}-{stamp}")
-
-    def predecessor(self) -> "Folder | None":
-        """The folder that was last retired from this path, if it is still kept."""
-        replaced = self.parent / REPLACED
-        versions = [name for name in replaced.names() if name.startswith(f"{self.name}-")]
-        return replaced / versions[-1] if versions else None
+    def retire(self) -> "Folder | None":
+        """Move this folder, if it exists, into ``_replaced`` beside it, and say where it now is."""
+        if not self.exists():
+            return None
+        retired = self.parent / REPLACED / f"{self.name}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+        self.move_to(retired)
+        return retired
 
 
 class OwnFolder(Folder):
@@ -120,12 +116,19 @@ class OwnFolder(Folder):
 def replacement(target: Folder) -> Iterator[Folder]:
     """An unused path whose contents take the place of ``target`` if the block succeeds.
 
-    Until then readers see the earlier contents, and after a failure they still do.
+    Until then readers see the earlier contents, and a failure puts them back. The switch takes
+    two renames, so a process killed between them leaves the path empty until it is run again.
+    Tables that must never be missing belong in a ``VersionedFolder``.
     """
     incoming = OwnFolder(target.spark, (target.parent / f"_incoming-{uuid.uuid4().hex}").path)
     try:
         yield incoming / target.name
-        target.retire()
-        (incoming / target.name).move_to(target)
+        earlier = target.retire()
+        try:
+            (incoming / target.name).move_to(target)
+        except BaseException:
+            if earlier and not target.exists():
+                earlier.move_to(target)
+            raise
     finally:
         incoming.remove()

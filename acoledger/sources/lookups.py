@@ -4,8 +4,8 @@ The built-in lists are compiled into expressions. A supplied label file may be o
 is joined as a table. A rate schedule is a formula, with one branch for each of its bands.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -85,6 +85,10 @@ def bands_of_schedule(schedule: Sequence[tuple[int, float]]) -> tuple[MsrBand, .
     )
 
 
+def _lowest_first(bands: Iterable[MsrBand]) -> tuple[MsrBand, ...]:
+    return tuple(sorted(bands, key=lambda band: (band[0] is not None, band[0] or 0)))
+
+
 def msr_band_faults(bands: Sequence[MsrBand]) -> list[str]:
     """Why ``bands`` do not give exactly one, continuous rate for every head count."""
     faults = []
@@ -96,8 +100,7 @@ def msr_band_faults(bands: Sequence[MsrBand]) -> list[str]:
             faults.append(f"missing rate in the band from {low}")
         if None not in (low, high) and low > high:
             faults.append(f"inverted bounds in the band from {low}")
-    in_order = sorted(bands, key=lambda band: (band[0] is not None, band[0] or 0))
-    for (_, high, _, closing_rate), (low, _, opening_rate, _) in pairwise(in_order):
+    for (_, high, _, closing_rate), (low, _, opening_rate, _) in pairwise(_lowest_first(bands)):
         if high is None or low != high + 1:
             faults.append(f"gap or overlap before the band from {low}")
         elif opening_rate != closing_rate:
@@ -144,10 +147,12 @@ def _schema(name: str) -> str:
     return ", ".join(" ".join(pair) for pair in zip(row_type._fields, types, strict=True))
 
 
-def read_lookups(spark: SparkSession, folder: str | None = None) -> Lookups:
-    """The built-in lookups, replaced by ``cohort_labels.csv`` or ``msr_bands.csv`` in a folder."""
+def read_lookups(
+    spark: SparkSession, folder: str | None = None, otherwise: Lookups = Lookups()
+) -> Lookups:
+    """``cohort_labels.csv`` and ``msr_bands.csv`` in a folder; ``otherwise`` for one it lacks."""
     if folder is None:
-        return Lookups()
+        return otherwise
     files = {name: Folder(spark, folder) / f"{name}.csv" for name in _ROW_TYPES}
     supplied = {
         name: spark.read.options(**READ_OPTIONS).csv(file.path, _schema(name))
@@ -160,5 +165,5 @@ def read_lookups(spark: SparkSession, folder: str | None = None) -> Lookups:
         bands = supplied["msr_bands"].take(MAX_MSR_BANDS + 1)
         if len(bands) > MAX_MSR_BANDS:
             raise ValueError(f"a rate schedule may have at most {MAX_MSR_BANDS} bands")
-        supplied["msr_bands"] = tuple(MsrBand(*band) for band in bands)
-    return Lookups(**supplied)
+        supplied["msr_bands"] = _lowest_first(MsrBand(*band) for band in bands)
+    return replace(otherwise, **supplied)

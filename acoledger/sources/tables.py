@@ -18,6 +18,21 @@ def create_table(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def create_split_tables(
+    frame: DataFrame, path: str, column: str, values: Sequence[str]
+) -> list[tuple[str, str]]:
+    """Write one table per plain value of ``column``, in one pass, and name each one's subfolder.
+
+    The tables lack that column. A value without rows still gets its table, with the others.
+    """
+    frame.write.partitionBy(column).parquet(path)
+    parts = [(value, f"{column}={value}") for value in values]
+    for _, folder in parts:
+        if not (Folder(frame.sparkSession, path) / folder).exists():
+            frame.drop(column).limit(0).write.parquet(f"{path}/{folder}")
+    return parts
+
+
 def replace_table(frame: DataFrame, path: str, description: str | None = None) -> DataFrame:
     """Write ``frame`` beside the table at ``path``, switch to it, and return a scan of it."""
     with replacement(Folder(frame.sparkSession, path)) as incoming:
@@ -27,14 +42,19 @@ def replace_table(frame: DataFrame, path: str, description: str | None = None) -
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def register_table(
-    spark: SparkSession, name: str, path: str, schema: StructType, source: str, **options: str
-) -> None:
-    """Point the catalog name at files that exist. No data is ever removed to make way."""
+def forget_table(spark: SparkSession, name: str) -> None:
+    """Free a catalog name. A table that owns its files is refused, so no data is ever removed."""
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table")
         spark.sql(f"DROP TABLE {name}")
+
+
+def register_table(
+    spark: SparkSession, name: str, path: str, schema: StructType, source: str, **options: str
+) -> None:
+    """Point the catalog name at files that exist."""
+    forget_table(spark, name)
     spark.catalog.createTable(name, Folder(spark, path).uri, source, schema, **options)
 
 

@@ -25,8 +25,9 @@ def upsert_assignments(
     candidate_log = landing.log("candidates", table).by_year("left(base_month, 4)")
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        lists = assignment.dated_lists(batch).persist()
-        candidates = assignment.candidate_runs(batch, directory).persist()
+        runs = assignment.list_runs(batch)
+        lists = assignment.dated_lists(runs).persist()
+        candidates = assignment.candidate_runs(runs, directory).persist()
         try:
             all_lists = list_log.read_parts(list_log.add_distinct(lists), lists)
             reported = table.by_year(assignment.REPORT_YEAR_DIGITS).parts_of(lists)
@@ -36,7 +37,7 @@ def upsert_assignments(
             candidates.unpersist()
         table.replace_parts(_decide(candidate_log.read_parts(parts, candidates), all_lists), parts)
 
-    nothing = landing.empty_batch("assignment_months")
+    nothing = assignment.list_runs(landing.empty_batch("assignment_months"))
     table.open(
         _decide(assignment.candidate_runs(nothing, directory), assignment.dated_lists(nothing))
     )

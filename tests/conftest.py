@@ -5,6 +5,7 @@ import pytest
 
 from acoledger import Ledger
 from acoledger.plans.build import build
+from acoledger.sources.versions import Version, VersionedFolder
 from tests.support.comparison import SqlResults
 from tests.support.roughen import roughen
 from tests.support.session import local_session
@@ -44,3 +45,8 @@ def built(spark, raw_dir, tmp_path_factory):
 @pytest.fixture(scope="session")
 def ledger(built) -> Ledger:
     return built[0]
+
+
+@pytest.fixture(scope="session")
+def published(spark, built) -> Version:
+    return VersionedFolder(spark, str(built[2] / "prod")).open()

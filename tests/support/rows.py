@@ -1,6 +1,7 @@
 """Small hand-made inputs. Every ACO, person and figure in the tests is made up."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -21,6 +22,14 @@ def raw_table(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFr
     return constant_table(spark, ([row.get(c) for c in schema] for row in rows), ddl(schema))
 
 
+def raw_folder(spark: SparkSession, folder: Path, **tables: Iterable[Mapping]) -> str:
+    """Write the given raw rows, and all other raw tables empty, as a raw layer."""
+    for name in SCHEMAS:
+        rows = raw_table(spark, name, tables.get(name, ()))
+        rows.coalesce(1).write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
 def ledger_of(spark: SparkSession, **tables: Iterable[Mapping]) -> Ledger:
     """A ledger over the given raw rows, in which all other raw tables are empty."""
 

@@ -8,12 +8,12 @@ import pytest
 from acoledger import Ledger, cli
 from acoledger.analytics.documentation import column_catalog
 from acoledger.plans.build import full_refresh_build
-from acoledger.plans.catalog import LAYER_OF, table_path
+from acoledger.plans.catalog import LAYER_OF
 from acoledger.plans.table_set import TableSet, table
-from acoledger.sources.schemas import SCHEMAS
 from acoledger.sources.tables import replace_table
+from acoledger.sources.versions import VersionedFolder
 from tests.support.comparison import assert_same_rows
-from tests.support.rows import by_key, raw_table
+from tests.support.rows import by_key, raw_folder
 
 
 def files_under(folder):
@@ -31,7 +31,8 @@ def test_a_build_is_open_to_sql(spark, built, sql):
 
 def test_a_later_session_finds_every_table_and_column_described(spark, built, sql):
     later = spark.newSession()
-    catalog = by_key(column_catalog(later, str(built[2] / "prod")), "table_name", "column_name")
+    reopened = VersionedFolder(later, str(built[2] / "prod")).open()
+    catalog = by_key(column_catalog(reopened), "table_name", "column_name")
     assert set(catalog) == {(name, c) for name in LAYER_OF for c in built[0][name].columns}
     for row in catalog.values():
         assert " " in row.column_description and row.table_description.startswith("One ")
@@ -42,20 +43,21 @@ def test_a_later_session_finds_every_table_and_column_described(spark, built, sq
         "The final benchmark per person; for disabled members"
     )
     assert later.catalog.getTable("_int_input_layer.benchmark_trend").description == entry[6]
+    in_catalog = later.table("_int_input_layer.benchmark_trend").schema["value_numeric"]
+    assert in_catalog.metadata["comment"] == entry[7]
 
 
 def test_a_rebuild_from_empty_inputs_leaves_no_earlier_row(spark, built, tmp_path):
     ledger, _, earlier = built
     shutil.copytree(earlier / "prod", tmp_path / "out" / "dev")
-    for name in SCHEMAS:
-        raw_table(spark, name, []).write.parquet(str(tmp_path / "raw" / f"{name}.parquet"))
+    raw_folder(spark, tmp_path / "raw")
     participants = spark.sql("SELECT '007' AS tin")
     participants.write.parquet(str(tmp_path / "raw" / "participants_list.parquet"))
 
     locations = ["--input", str(tmp_path / "raw"), "--output", str(tmp_path / "out")]
     assert cli.main(["build", "dev", *locations, "--cap", "0.05"]) == 0
-    for name in LAYER_OF:
-        rebuilt = spark.read.parquet(table_path(str(tmp_path / "out" / "dev"), name))
+    latest = VersionedFolder(spark, str(tmp_path / "out" / "dev")).open()
+    for name, rebuilt in latest.read_all(LAYER_OF).items():
         assert (rebuilt.dtypes, rebuilt.count()) == (ledger[name].dtypes, 0)
     assert spark.table("dev_stg_input_layer.stg_participants_list").collect() == [("007",)]
 
@@ -84,7 +86,13 @@ def test_a_missing_input_fails_before_anything_is_written(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "arguments",
-    [["staging"], ["dev", "--cap", "3"], ["dev", "--cap", "nan"], ["dev", "--input", " "]],
+    [
+        ["staging"],
+        ["dev", "--cap", "3"],
+        ["dev", "--cap", "nan"],
+        ["dev", "--input", " "],
+        ["dev", "--select", "gold_layer"],
+    ],
 )
 def test_bad_command_lines_are_refused(arguments):
     with pytest.raises(SystemExit) as stop:

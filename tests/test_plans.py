@@ -50,8 +50,10 @@ def test_the_recomputed_risk_table_reads_both_of_its_sheets_in_one_scan(plan_of)
     assert len(lines_with(plan_of("settlement_risk_ratio"), "FileScan", "settlement_cells")) == 1
 
 
-def test_the_scores_of_the_lists_are_scanned_once(plan_of):
-    assert len(lines_with(plan_of("member_month_risk"), "FileScan", "esrd_score")) == 1
+def test_the_lists_are_scanned_once(at_scale, plan_of):
+    packing = at_scale.replacing().list_runs._jdf.queryExecution().executedPlan().toString()
+    assert len(lines_with(packing.splitlines(), "FileScan", "assignment_months")) == 1
+    assert lines_with(plan_of("member_month_risk"), "FileScan", "assignment_months") == []
 
 
 def test_member_months_are_unpacked_after_the_last_shuffle(plan_of):
