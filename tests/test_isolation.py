@@ -1,6 +1,7 @@
 """One ACO's files never change another ACO's rows. All figures are made up."""
 
 from acoledger.plans.incremental import SavingsTable
+from acoledger.plans.projection.queries import minimum_savings_rate
 from acoledger.sources.merged_table import MergedTable
 from tests.support.rows import annual, benchmark, ledger_of, plain_aco, quarterly, raw_table, tuples
 
@@ -16,6 +17,26 @@ def test_two_acos_that_share_paths_keep_their_own_figures(spark):
     assert tuples(ledger.current_projections, *columns) == [("A", 3000, 1000), ("B", 9000, 7)]
 
 
+def test_a_savings_rate_follows_the_acos_own_head_count(spark):
+    def under_the_same_path(aco, first_row, head_count):
+        cells = quarterly("A", head_count=head_count)
+        return [{**cell, "aco_id": aco, "row_num": cell["row_num"] + first_row} for cell in cells]
+
+    cells = [
+        *quarterly("A", head_count=2999),
+        *quarterly("A", stamp="D250101", head_count=500),
+        *under_the_same_path("B", 1000, head_count=60_000),
+        *under_the_same_path("C", 2000, head_count="N/A"),
+    ]
+    rates = minimum_savings_rate(spark, ledger_of(spark, workbook_cells=cells))
+    columns = ("aco_id", "assigned_beneficiaries", "msr_basis_applied", "estimated_msr")
+    assert tuples(rates, *columns) == [
+        ("A", 2999, "variable", 0.05),
+        ("B", 60_000, "variable", 0.02),
+        ("C", None, None, None),
+    ]
+
+
 def test_a_refresh_keeps_them_apart_too(spark, tmp_path):
     loaded = raw_table(spark, "workbook_cells", plain_aco("A"))
     new = raw_table(spark, "workbook_cells", neighbour_under_the_same_paths())

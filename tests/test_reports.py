@@ -1,14 +1,14 @@
-"""Reports that fit a line or sum to date, on made-up rows whose answers are worked by hand."""
+"""Reports that fit, rank or sum to date, on made-up rows whose answers are worked by hand."""
 
 from decimal import Decimal
 
 from pytest import approx
 
-from acoledger.analytics import outlook, spending
+from acoledger.analytics import outlook, peers, spending
 from acoledger.functions.cohorts import per_cohort
 from acoledger.operators.frames import derive
 from acoledger.sources.tables import constant_table
-from tests.support.rows import tuples
+from tests.support.rows import NATIONAL, PER_CAPITA, Workbook, ledger_of, tuples
 
 
 def test_calibration_recovers_a_straight_line(spark):
@@ -85,3 +85,21 @@ def test_the_scorecard_sums_assigned_months_to_date(spark):
         (3, 2, 300, 150, 1.5, 100, 0.2),
         (0, 0, None, None, None, None, None),
     ]
+
+
+def test_peers_tie_and_the_12_month_column_wins_even_if_blank(spark):
+    columns = ("ACO-Specific", "All MSSP ACOs", NATIONAL, f"{NATIONAL} 12-Month")
+    printed = {"A": (100, 200, 50, 400), "B": (100, 0, 50, "-"), "C": (300, 200, 50), "D": ("N/A",)}
+    cells = []
+    for aco, figures in printed.items():
+        book = Workbook(aco, "quarterly", "D250515", period="2025Q1")
+        for column, figure in zip(columns, figures):
+            book.cell("qexpu_table_1", PER_CAPITA, "ESRD", column, figure)
+        cells += book
+    compared = peers.peer_comparison(ledger_of(spark, workbook_cells=cells).expenditures_quarterly)
+    assert tuples(compared, "aco_id", *compared.columns[5:]) == [
+        ("A", 100, 200, 400, 0.5, 0.25, 3, 1),
+        ("B", 100, 0, None, None, None, 3, 1),
+        ("C", 300, 200, 50, 1.5, 6, 3, 3),
+        ("D", None, None, None, None, None, 3, None),
+    ]

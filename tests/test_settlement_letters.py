@@ -5,7 +5,7 @@ import pytest
 from acoledger.plans.settlement import printed
 from tests.support.rows import Workbook, by_key, ledger_of, tuples
 
-# The letters that the payer prints on Tables 1, 3 and A1, and the figures that they stand for.
+# The letters that the payer prints on its tables, and the figures that they stand for.
 HISTORY_SECTIONS = {
     "A2": "person_years",
     "B": "per_capita_expenditures",
@@ -16,6 +16,17 @@ HISTORY_SECTIONS = {
     "G": "historical_benchmark_before_adjustment",
     "H": "assigned_beneficiary_proportion",
 }
+UPDATE_SECTIONS = {
+    ("A", "Benchmark Period"): "historical_benchmark",
+    ("B", "Benchmark Period"): "by3_cms_hcc_risk_score",
+    ("B", "Performance Year"): "py_cms_hcc_risk_score",
+    ("C", "Performance Year"): "capped_risk_ratio",
+    ("D", "Performance Year"): "risk_adjusted_historical_benchmark",
+    ("E", "Performance Year"): "national_regional_update_factor",
+    ("F", "Performance Year"): "three_way_update_factor",
+    ("G", "Performance Year"): "updated_benchmark",
+    ("H", "Performance Year"): "updated_benchmark_beneficiary_proportion",
+}
 SAVINGS_LINES = {
     "A": "assigned_beneficiaries",
     "B": "person_years",
@@ -74,6 +85,7 @@ RISK_COLUMNS = {
     "H": "aggregate_cap",
     "I": "final_risk_ratio",
 }
+COHORTS = ("esrd", "disabled", "aged_dual", "aged_non_dual")
 
 
 def numbered(letters):
@@ -91,6 +103,19 @@ def lettered(spark):
     for letter, value in {"G": 71, "K": 72, "L": 73}.items():
         book.cell("stlmt_table_1", None, "ESRD", "Benchmark", value, section_code=letter)
     book.cell("stlmt_table_1", None, "Disabled", "Benchmark", 74, section_code="L")
+    for number, (letter, column) in enumerate(UPDATE_SECTIONS):
+        values = [10 * number + cohort for cohort in (1001, 1002, 1003, 1004)]
+        book.cohorts("stlmt_table_2", None, column, values, section_code=letter)
+    # Cells that look like fields but lie in the wrong column.
+    book.cohorts("stlmt_table_2", None, "Performance Year", (9999,) * 4, section_code="A")
+    book.cohorts("stlmt_table_2", None, "Benchmark Period", (9999,) * 4, section_code="G")
+    for letter, kind, column, value in (("A", "TOTAL", "Benchmark Period", 61), ("I", "CODE", "PY", 62)):
+        book.cell("stlmt_table_2", None, "Total", column, value, section_code=letter, row_kind=kind)
+    for block, hundreds in {"CMS-HCC": 100, "Demographic": 200, "Frailty": 900}.items():
+        title = f"National Assignable FFS Mean {block} Risk Scores"
+        for tens, column in {10: "BY1", 20: "BY2", 30: "BY3", 40: "PY"}.items():
+            values = [hundreds + tens + cohort for cohort in (1, 2, 3, 4)]
+            book.cohorts("stlmt_table_a2", None, column, values, block_label=title)
     for number, letter in enumerate(SAVINGS_LINES):
         book.cell("stlmt_table_3", None, "Line", "PY", number, section_code=letter, row_kind="CODE")
     book.cohorts("stlmt_table_3", None, "PY", (81, 82, 83, 84), section_code="C")
@@ -110,12 +135,32 @@ def test_the_letters_of_the_historical_benchmark(lettered):
     assert final == (71, 72, 73)
 
 
+def test_the_letters_of_the_updated_benchmark(lettered):
+    (row,) = lettered.settlement_outcome.collect()
+    for name, number in numbered(UPDATE_SECTIONS).items():
+        assert [row[f"{name}_{own}"] - 10 * number for own in COHORTS] == [1001, 1002, 1003, 1004]
+    assert (row.historical_benchmark, row.updated_benchmark) == (61, 62)
+
+
+def test_both_blocks_of_national_means(lettered):
+    columns = [
+        f"{model}_national_mean_{year}"
+        for model in ("cms_hcc", "demographic")
+        for year in ("by1", "by2", "by3", "py")
+    ]
+    assert tuples(lettered.settlement_renormalization, "enrollment_type", *columns) == [
+        ("aged_dual", 113, 123, 133, 143, 213, 223, 233, 243),
+        ("aged_non_dual", 114, 124, 134, 144, 214, 224, 234, 244),
+        ("disabled", 112, 122, 132, 142, 212, 222, 232, 242),
+        ("esrd", 111, 121, 131, 141, 211, 221, 231, 241),
+    ]
+
+
 def test_the_letters_of_savings_and_losses(lettered):
     (row,) = lettered.settled_figures.collect()
     assert {name: int(row[name]) for name in SAVINGS_LINES.values()} == numbered(SAVINGS_LINES)
-    cohorts = ("esrd", "disabled", "aged_dual", "aged_non_dual")
-    assert [row[f"per_capita_expenditure_{own}"] for own in cohorts] == [81, 82, 83, 84]
-    assert [row[f"assigned_beneficiary_proportion_{own}"] for own in cohorts] == [91, 92, 93, 94]
+    assert [row[f"per_capita_expenditure_{own}"] for own in COHORTS] == [81, 82, 83, 84]
+    assert [row[f"assigned_beneficiary_proportion_{own}"] for own in COHORTS] == [91, 92, 93, 94]
 
 
 def test_the_letters_of_the_risk_table(lettered):
