@@ -11,6 +11,7 @@ Inside the fold, bytes are held as Latin-1 strings, with one character for each
 import base64
 import zlib
 from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -20,25 +21,21 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acoledger.llm.expressions import constant, indexes, let, matches, text_or_empty
+from acoledger.llm.expressions import constant, indexes, let, matches, running, text_or_empty
 from acoledger.llm.memory import release_unused_memory
+from acoledger.llm.tokens.splitting import SPLIT_PATTERN
 from acoledger.operators.frames import aggregate, derive
 from acoledger.sources.scratch import materialize, scratch_path
 
-# The split pattern of the 50k rank files, trying letters first as they match most often. The
-# flag makes \s cover all Unicode white space.
-SPLIT_PATTERN = r"(?U) ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
 Ranks = Mapping[bytes, int]
 Lookup = Callable[[Column], Column]
 
 _KEYS_PER_BUCKET = 2
 _LONGEST_FREQUENT_WORD = 32
-_LONG_WORD = 512
+_TO_THE_END = 2**30
 _NO_RANK = 2**31 - 1
 _TEXTS_PER_ANSWER = 500
-# Outside Latin-1, so no byte is mistaken for one.
-_OPEN, _CLOSE = "⟨", "⟩"
+_PROGRESS = "struct<kept: array<array<string>>, start: int, width: int, opening: string>"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -66,7 +63,7 @@ def _with_map(
     )
 
 
-def _merge_one_by_one(word: Column, rank_of: Lookup) -> Column:
+def _merge(word: Column, rank_of: Lookup) -> Column:
     """The tokens of a word, merging the leftmost pair of lowest rank at each step.
 
     Each part is one long: the rank of joining it to the next part, then its start. So the
@@ -88,7 +85,7 @@ def _merge_one_by_one(word: Column, rank_of: Lookup) -> Column:
         def start(step: int) -> Column:
             return start_of(F.get(parts, at + step if step else at))
 
-        merged, rest = part(start(0), start(3)), F.slice(parts, at + 3, _LONG_WORD)
+        merged, rest = part(start(0), start(3)), F.slice(parts, at + 3, _TO_THE_END)
         before = part(start(-1), start(2))
         return F.when(at == 0, F.concat(F.array(merged), rest)).otherwise(
             F.concat(F.slice(parts, 1, at - 1), F.array(before, merged), rest)
@@ -101,7 +98,7 @@ def _merge_one_by_one(word: Column, rank_of: Lookup) -> Column:
 
     def tokens(parts: Column) -> Column:
         return F.transform(
-            F.slice(parts, 2, _LONG_WORD),
+            F.slice(parts, 2, _TO_THE_END),
             lambda after, at: between(start_of(parts[at]), start_of(after)),
         )
 
@@ -114,50 +111,56 @@ def _merge_one_by_one(word: Column, rank_of: Lookup) -> Column:
     return let(F.length(word), fold)
 
 
-def _merge_rank_by_rank(word: Column, rank_of: Lookup) -> Column:
-    """The tokens of a long word, merging every occurrence of the best pair at each step.
+def _merge_in_pieces(word: Column, rank_of: Lookup, first_width: int) -> Column:
+    """What ``_merge`` makes of the bytes of a word, in linear time where it would take quadratic.
 
-    Training never ranks a pair before the tokens that it joins, so the result is the same,
-    and a run of a million equal bytes takes a handful of steps.
+    Tokens are a word's encoding exactly if every two neighbours, merged alone, stay those two. So
+    the word is merged a piece at a time. The tokens in the first three quarters of a piece are
+    kept, and the next piece starts after them. If it opens with the token that stood there before,
+    all neighbours are proven. If not, the word starts over with pieces four times as wide.
     """
+    n = F.length(word)
 
-    def bracketed(parts: Column) -> Column:
-        return F.concat(F.lit(_OPEN), F.array_join(parts, _CLOSE + _OPEN), F.lit(_CLOSE))
+    def state(kept: Column, start: Column, width: Column, opening: Column) -> Column:
+        return F.struct(kept, start, width, opening).cast(_PROGRESS)
 
-    def state(parts: Column, is_done: bool) -> Column:
-        return F.struct(parts.cast("array<string>").alias("parts"), F.lit(is_done).alias("is_done"))
+    def beginning(width: Column) -> Column:
+        return state(F.array(), F.lit(1), width, F.lit(None))
 
-    def merge(parts: Column, ranks: Column) -> Column:
-        pair = F.slice(parts, F.array_position(ranks, F.array_min(ranks)).cast("int"), 2)
-        joined = bracketed(F.array(F.array_join(pair, "")))
-        merged = F.replace(bracketed(parts), bracketed(pair), joined)
-        return F.when(F.array_min(ranks).isNull(), state(parts, True)).otherwise(
-            state(matches(merged, f"[^{_OPEN}{_CLOSE}]+"), False)
-        )
+    def advance(before: Column, tokens: Column) -> Column:
+        start, width = before["start"], before["width"]
+
+        def keeping(kept: Column) -> Column:
+            after, opening = start + F.length(F.array_join(kept, "")), F.get(tokens, F.size(kept))
+            return state(F.concat(before["kept"], F.array(kept)), after, width, opening)
+
+        def early(ends: Column) -> Column:
+            return F.filter(tokens, lambda _, at: ends[at] <= width * 0.75)
+
+        ends = running(F.transform(tokens, lambda token: F.length(token)), lambda a, b: a + b)
+        kept = F.when(start + width > n, tokens).otherwise(let(ends, early))
+        is_unproven = tokens[0] != before["opening"]
+        return F.when(is_unproven, beginning(4 * width)).otherwise(let(kept, keeping))
 
     def step(before: Column, _: Column) -> Column:
-        parts = before["parts"]
-        ranks = F.transform(parts, lambda own, at: rank_of(F.concat(own, F.get(parts, at + 1))))
-        return F.when(before["is_done"], before).otherwise(let(ranks, lambda r: merge(parts, r)))
+        piece = _latin1(F.substring(word, before["start"], before["width"]))
+        tokens = let(piece, lambda own: _merge(own, rank_of))
+        return F.when(before["start"] > n, before).otherwise(let(tokens, partial(advance, before)))
 
-    def stretch(before: Column, power: Column) -> Column:
-        steps = F.aggregate(indexes(F.pow(2, power).cast("int")), before, step)
-        return F.when(before["is_done"], before).otherwise(steps)
+    # A piece is four times as wide as any token, so each step moves on by half a piece or more.
+    steps = F.sequence(F.lit(0), 4 * F.floor((n - 1) / first_width).cast("int"))
+    return F.flatten(F.aggregate(steps, beginning(F.lit(first_width)), step)["kept"])
 
-    # A fold cannot stop early, so it runs in stretches that double and skips the later ones.
-    return F.aggregate(indexes(F.lit(31)), state(matches(word, "(?s)."), False), stretch)["parts"]
 
+def _latin1(raw: Column) -> Column:
+    return F.decode(raw, "ISO-8859-1")
 
-def _word_ids(word: Column, rank_of: Lookup) -> Column:
-    def tokens(raw: Column) -> Column:
-        return (
-            F.when(rank_of(raw).isNotNull(), F.array(raw))
-            .when(F.length(raw) <= _LONG_WORD, _merge_one_by_one(raw, rank_of))
-            .otherwise(_merge_rank_by_rank(raw, rank_of))
-        )
 
-    merged = let(F.decode(word.cast("binary"), "ISO-8859-1"), tokens)
-    return F.transform(merged, lambda token: rank_of(token))
+def _word_ids(word: Column, rank_of: Lookup, ranks: Ranks) -> Column:
+    raw = word.cast("binary")
+    tokens = _merge_in_pieces(raw, rank_of, first_width=4 * max(map(len, ranks)))
+    whole, merged = rank_of(_latin1(raw)), F.transform(tokens, lambda token: rank_of(token))
+    return let(whole, lambda own: F.when(own.isNull(), merged).otherwise(F.array(own)))
 
 
 def _with_ranks(ranks: Ranks, body: Callable[[Lookup], Column]) -> Column:
@@ -173,7 +176,7 @@ def _encode_frequent_words(words: DataFrame, ranks: Ranks, limit: int) -> list[b
         n_as_frequent="sum(n_words) OVER (ORDER BY uses DESC)",
     )
     (too_few,) = spectrum.where(f"n_as_frequent > {limit}").agg(F.max("uses")).first()
-    ids = _with_ranks(ranks, lambda rank_of: _word_ids(F.col("word"), rank_of))
+    ids = _with_ranks(ranks, lambda rank_of: _word_ids(F.col("word"), rank_of, ranks))
     frequent = counts.where((F.col("uses") > (too_few or 0)) & F.is_valid_utf8("word"))
     spark = words.sparkSession
     spread = frequent.repartition(spark.sparkContext.defaultParallelism)
@@ -225,8 +228,9 @@ def encode(
     """``doc_id`` and token ``ids`` for each row, as tiktoken's ``encode_ordinary`` gives them.
 
     ``max_frequent_words`` bounds the broadcast dictionary, whose words have at most 32 bytes,
-    and has no effect on the result. A null or empty text has no ids. Rows with a null or
-    repeated id each keep their own row, other columns are ignored, and an empty table stays empty.
+    and has no effect on the result. A null or empty text has no ids, and texts and words of any
+    length are encoded whole. Rows with a null or repeated id each keep their own row, other
+    columns are ignored, and an empty table stays empty.
     """
     words = matches(text_or_empty(), pattern)
     occurrences = documents.select(F.explode(words).alias("word"))
@@ -244,7 +248,7 @@ def encode(
 
     def in_turn(rank_of: Lookup) -> Column:
         def with_next_word(ready: Column, rare: Column) -> Column:
-            folded = F.when(rare.isNull(), F.array()).otherwise(_word_ids(rare, rank_of))
+            folded = F.when(rare.isNull(), F.array()).otherwise(_word_ids(rare, rank_of, ranks))
             return F.array(ready, folded)
 
         return F.zip_with("words.ready", "words.rare", with_next_word)

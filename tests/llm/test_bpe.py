@@ -1,13 +1,15 @@
 import random
+import string
 import struct
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
 from acoledger.llm.memory import release_unused_memory
-from acoledger.llm.tokens import bpe
+from acoledger.llm.tokens import bpe, splitting
 from acoledger.llm.tokens.libraries import vocabulary_path
 from tests.llm.support import ODD_ROWS, corpus, with_clashing_columns
 from tests.llm.test_token_counts import awkward_rows
@@ -20,7 +22,8 @@ def long_words():
     alphabets = ["a", " ", "ab", "=-", "ACGT", "0123456789", "etaoinshr", "漢字語", "\n "]
     lengths = [2, 3, 7, 511, 512, 513, 1500]
     words = ["".join(rng.choices(letters, k=n)) for letters in alphabets for n in lengths]
-    return list(enumerate([*words, "z" * 100_001]))
+    varied = "".join(rng.choices(string.ascii_lowercase, k=40_000))
+    return list(enumerate([*words, "z" * 100_001, varied, "\u9fff's x \U0001e4f0's"]))
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
@@ -43,6 +46,42 @@ def test_ids_are_tiktokens_and_decode_to_the_text(spark, name):
     assert found == Counter(expected(*row) for row in rows)
 
 
+def test_long_words_follow_the_same_rule_under_ranks_that_no_training_would_give(spark):
+    rng = random.Random(4)
+    jumbled = {"".join(rng.choices("bc", k=rng.randint(2, 4))): None for _ in range(40)}
+    # Ranks that fall towards the end of the alphabet, so that a word's last letter decides its first.
+    falling = map("".join, reversed(list(pairwise(string.ascii_uppercase))))
+    tokens = [bytes([byte]) for byte in range(256)]
+    tokens += [token.encode() for token in ("aaa", "aa", *jumbled, *falling)]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    words = [
+        *("a" * length for length in (16, 17, 510, 513)),
+        *("".join(rng.choices("abcbc", k=length)) for length in range(1, 300)),
+        *(string.ascii_uppercase[:length] * times for length in range(15, 27) for times in (1, 9)),
+    ]
+    library = tiktoken.Encoding("odd", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoded = bpe.encode(corpus(spark, enumerate(words)), ranks)
+    assert dict(encoded.collect()) == dict(enumerate(map(library.encode_ordinary, words)))
+
+
+@pytest.mark.parametrize(
+    ("ours", "theirs"),
+    [
+        (splitting.LETTER, r"\p{L}"),
+        (splitting.NUMBER, r"\p{N}"),
+        (rf"(?U)[^\s{splitting.LETTER}{splitting.NUMBER}]", r"[^\s\p{L}\p{N}]"),
+    ],
+    ids=["letters", "numbers", "symbols"],
+)
+def test_every_code_point_is_classed_as_tiktoken_does(spark, ours, theirs):
+    text = "".join(chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000)
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    library = tiktoken.Encoding("class", pat_str=theirs, mergeable_ranks=ranks, special_tokens={})
+    members = F.array_join(F.regexp_extract_all("text", F.lit(ours), 0), "")
+    (found,) = corpus(spark, [(1, text)]).select(members).first()
+    assert set(found) == set(library.decode(library.encode_ordinary(text)))
+
+
 def test_lower_ranks_merge_first_and_ties_go_left(spark):
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"bc": 256, b"ab": 257, b"aa": 258}
     encoded = bpe.encode(corpus(spark, [(1, "abc"), (2, "aaa"), (3, "abab")]).repartition(1), ranks)
