@@ -37,24 +37,28 @@ def count_tokens(
     ``overlap`` characters. A text with a seam that cannot be proven is encoded again with a
     wider overlap, so only a single enormous word ever makes a large chunk.
 
-    A null text counts as empty. Rows with a null or repeated id each keep their own row,
-    other columns are ignored, and an empty table gives an empty result.
+    A null text counts as empty, and invalid UTF-8 is replaced. Rows with a null or repeated id
+    each keep their own row, other columns are ignored, and an empty table gives an empty result.
     """
     if not 0 < overlap <= chunk_chars:
         raise ValueError("overlap must be between 1 and chunk_chars")
     reader = tokenizer_class(tokenizer_path)
-    content = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_bytes())
+    file = {"content": Path(tokenizer_path).read_bytes()}
+    shared = documents.sparkSession.sparkContext.broadcast(file)
 
     def load() -> Tokenizer:
-        return reader(content.value)
+        """A worker keeps a broadcast between its tasks, and so the words that it has counted."""
+        if "tokenizer" not in shared.value:
+            shared.value["tokenizer"] = reader(shared.value["content"])
+        return shared.value["tokenizer"]
 
     @F.arrow_udf("long")
     def count_whole(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = load()
         for texts in batches:
-            yield pa.array([tokenizer.count(text.as_py()) for text in texts], pa.int64())
+            yield pa.array(tokenizer.count(texts), pa.int64())
 
-    texts = documents.select("doc_id", text_or_empty().alias("text"))
+    texts = documents.select("doc_id", F.make_valid_utf8(text_or_empty()).alias("text"))
     texts = texts.withColumn("n_bytes", F.octet_length("text").cast("long"))
     is_huge = F.length("text") > chunk_chars
     ordinary = texts.where(~is_huge).withColumn("n_tokens", count_whole("text"))
@@ -113,7 +117,7 @@ def _seam_sides(
     """
 
     def sides(tokenizer: Tokenizer, row: dict) -> pa.RecordBatch:
-        n_tokens, word_starts = tokenizer.encode(row["chunk"])
+        n_tokens, word_starts = tokenizer.encode(row["chunk"], range(overlap, stride))
         # The cut may split a special string, and the word before that looks ahead into it.
         reach = len(row["chunk"]) - tokenizer.longest_special
         stable = [(at, before) for at, before in word_starts.items() if at < reach][:-2]

@@ -2,11 +2,18 @@
 
 import os
 import re
+from bisect import bisect_left
+from collections.abc import Callable
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
-_MAX_REMEMBERED_WORDS = 500_000
-_SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
+import numpy as np
+import pyarrow as pa
+
+from acoledger.llm.tokens.word_table import STOPS, WordTable
+
+_TEXTS_AT_ONCE = 256
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -15,7 +22,7 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 
 
 class Encoded(NamedTuple):
-    """A text's token count, and for each word's character offset the tokens before it.
+    """A text's token count, and per offset of a word near its ends, the tokens before that.
 
     A word is a stretch that the tokenizer encodes without looking at its neighbours.
     """
@@ -24,6 +31,13 @@ class Encoded(NamedTuple):
     word_starts: dict[int, int]
 
 
+def _near_the_ends(n_tokens: int, start_of: Callable[[int], int], interior: range) -> chain[int]:
+    """The tokens, but for the first, that start at a character outside ``interior``."""
+    tokens = range(1, n_tokens)
+    head, tail = (bisect_left(tokens, at, key=start_of) for at in (interior.start, interior.stop))
+    return chain(tokens[:head], tokens[tail:])
+
+
 class JsonTokenizer:
     """A ``tokenizers`` model, without added special tokens, truncation or padding."""
 
@@ -39,38 +53,34 @@ class JsonTokenizer:
         special = self._model.get_added_tokens_decoder().values()
         self.longest_special = max((len(token.content) for token in special), default=0)
         splitter = self._model.pre_tokenizer
-        self._splits_at_spaces = (
+        can_cut_words = (
             self._model.normalizer is None
             and isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
-            and not any(token.lstrip or token.rstrip or " " in token.content for token in special)
+            and not any(
+                own.lstrip or own.rstrip or own.single_word or re.search(rf"[\s{STOPS}]", own.content)
+                for own in special
+            )
         )
-        self._word_counts: dict[str, int] = {}
+        self._words = WordTable(self._lengths) if can_cut_words else None
 
     def _lengths(self, texts: list[str]) -> list[int]:
-        return list(map(len, self._model.encode_batch_fast(texts, add_special_tokens=False)))
-
-    def count(self, text: str) -> int:
-        """The text's tokens. Where a space always starts a word, each word is encoded once."""
-        if not self._splits_at_spaces:
-            return self._lengths([text])[0]
-        known = self._word_counts
-        if len(known) > _MAX_REMEMBERED_WORDS:
-            known.clear()
-        opening, *words = _SPACE_BEFORE_WORD.split(text)
-        new = list(set(words).difference(known))
-        n_opening, *counts = self._lengths([opening, *(" " + word for word in new)])
-        known.update(zip(new, counts))
-        return n_opening + sum(map(known.__getitem__, words))
-
-    def encode(self, text: str) -> Encoded:
+        batches = (texts[at : at + _TEXTS_AT_ONCE] for at in range(0, len(texts), _TEXTS_AT_ONCE))
+        encoded = (self._model.encode_batch_fast(own, add_special_tokens=False) for own in batches)
+        return list(map(len, chain.from_iterable(encoded)))
+
+    def count(self, texts: pa.StringArray) -> np.ndarray | list[int]:
+        return self._words.count(texts) if self._words else self._lengths(texts.to_pylist())
+
+    def encode(self, text: str, interior: range) -> Encoded:
         encoding = self._model.encode(text, add_special_tokens=False)
-        words, offsets = encoding.word_ids, encoding.offsets
-        firsts = (at for at in range(1, len(words)) if words[at] != words[at - 1])
+        word, span = encoding.token_to_word, encoding.token_to_chars
+        outer = _near_the_ends(len(encoding), lambda at: span(at)[0], interior)
+        firsts = (at for at in outer if word(at) != word(at - 1))
         # Normalisation can turn one character into two words, with no offset between them.
-        starts = {offsets[at][0]: at for at in firsts if offsets[at - 1][1] <= offsets[at][0]}
-        return Encoded(len(words), starts)
+        starts = {span(at)[0]: at for at in firsts if span(at - 1)[1] <= span(at)[0]}
+        return Encoded(len(encoding), starts)
 
 
 class PieceTokenizer:
@@ -85,15 +95,15 @@ class PieceTokenizer:
         pieces = self._model.id_to_piece(list(range(len(self._model))))
         self.longest_special = max(map(len, pieces))
 
-    def count(self, text: str) -> int:
-        return len(self._model.encode(text))
+    def count(self, texts: pa.StringArray) -> list[int]:
+        return [len(self._model.encode(text.as_py())) for text in texts]
 
-    def encode(self, text: str) -> Encoded:
+    def encode(self, text: str, interior: range) -> Encoded:
         encoding = self._model.encode(text, out_type="offset_mapping")
         pieces, offsets = encoding["pieces"], encoding["offsets"]
         starts = {
             offsets[at][0]: at
-            for at in range(1, len(pieces))
+            for at in _near_the_ends(len(pieces), lambda at: offsets[at][0], interior)
             if pieces[at][0] == self._WORD_MARK and pieces[at - 1][-1] != self._WORD_MARK
         }
         return Encoded(len(pieces), starts)

@@ -1,10 +1,12 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from acoledger.llm.tokens import word_table
 from acoledger.llm.tokens.counting import count_tokens
 from acoledger.llm.tokens.libraries import vocabulary_path
 from tests.llm.support import ODD_ROWS, bag, corpus, prose, with_clashing_columns
@@ -51,6 +53,23 @@ def test_remembered_words_count_as_the_whole_text_does(spark):
     )
 
 
+def test_words_are_cut_only_where_the_pre_tokenizer_cuts_and_may_be_forgotten(monkeypatch):
+    monkeypatch.setattr(word_table, "_BYTES_AT_ONCE", 500)
+    monkeypatch.setattr(word_table, "_GENERATION_BYTES", 9000)
+    split = Tokenizer.from_file(vocabulary_path(BYTE_BPE)).pre_tokenizer.pre_tokenize_str
+    rng, asked = random.Random(0), Counter()
+    pieces = [*FRAGMENTS, *"\u3000\u2003\u2028\u1680\r.,!?", "ß", "à"]
+    texts = ["".join(rng.choices(pieces, k=n % 40)) for n in range(3000)]
+
+    def squared_lengths(words):
+        asked.update(words)
+        return [sum(len(piece) ** 2 for piece, _ in split(word)) for word in words]
+
+    counts = word_table.WordTable(squared_lengths).count(pa.array(texts).slice(7))
+    assert asked[" the"] < 10 < sum(n > 1 for n in asked.values())
+    assert list(counts) == squared_lengths(texts[7:])
+
+
 def test_overlaps_widen_until_a_long_word_is_bridged(spark):
     rows = [
         (1, prose(1, 50) + " " + "ab" * 150 + " " + prose(2, 300)),
