@@ -12,22 +12,29 @@ _MARKUP = re.compile(
     r"|<!--.*?(?:-->|\Z)|<[!?/][^>]*+(?:>|\Z)",
     re.DOTALL,
 )
-_HIDDEN = re.compile(
-    r"""display\s*:\s*none|^(?:[^"']|"[^"]*+"|'[^']*+')*?\shidden(?![\w-])""", re.IGNORECASE
-)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_NO_DISPLAY = re.compile(r"(?<![\w-])display\s*:\s*none")
 # Python refuses to read thousands of digits, and eight are already beyond every code point.
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*+")
 # Elements of the HTML standard, by how they shape the text.
 _INLINE = frozenset(
-    """a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark nobr picture q rp rt
-    ruby s samp small span strike strong sub sup time tt u var""".split()
+    """a abbr acronym b bdi bdo big blink cite code data del dfn em font i ins kbd map mark meter
+    nobr output picture progress q rb rp rt rtc ruby s samp slot small span strike strong sub sup
+    time tt u var
+    math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mprescripts
+    mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none
+    semantics""".split()
 )
 _IGNORED = frozenset(
     "area base body col embed head html img input link meta param source track wbr".split()
 )
+_RAW_TEXT = "iframe noembed noframes noscript script style textarea title".split()
+_EMBEDDED = "annotation annotation-xml audio canvas mphantom object select svg template video".split()
+# The tags that end an unread element, or that open another of its kind inside it.
 _UNREAD = {
-    tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE)
-    for tag in "audio iframe noscript script select style svg template textarea title video".split()
+    tag: re.compile(rf"<({slash}){tag}(?=[\s/>])[^>]*+>?", re.IGNORECASE)
+    for tags, slash in ((_RAW_TEXT, "/"), (_EMBEDDED, "/?"))
+    for tag in tags
 }
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 # The open elements that a start tag ends, besides a paragraph.
@@ -40,6 +47,27 @@ _ENDS = {
 }
 
 
+def attribute_values(attributes: str) -> dict[str, str]:
+    """A start tag's attributes by their lower-case names."""
+    return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+
+
+def _is_hidden(attributes: str) -> bool:
+    if "none" not in (attributes := attributes.lower()) and "hidden" not in attributes:
+        return False
+    values = attribute_values(attributes)
+    return "hidden" in values or bool(_NO_DISPLAY.search(values.get("style", "")))
+
+
+def _end_of_unread(html: str, tag: str, at: int) -> int:
+    depth = 1
+    for found in _UNREAD[tag].finditer(html, at):
+        depth += -1 if found[1] else not found[0].endswith("/>")
+        if not depth:
+            return found.end()
+    return len(html)
+
+
 @dataclass
 class Forest:
     """The nodes of several pages in document order. A node's subtree stops before its ``end``."""
@@ -94,7 +122,7 @@ class _PageReader:
             elif tag not in _UNREAD:
                 self.start_tag(tag, attributes)
             elif not attributes.endswith("/"):
-                at = _UNREAD[tag].search(html, at).end()
+                at = _end_of_unread(html, tag, at)
         self.text(html[at:])
         while self.open_nodes:
             self.close()
@@ -123,7 +151,7 @@ class _PageReader:
             self.link_depth = len(self.open_nodes)
         if self.hidden_depth:
             self.hidden_nesting += tag == self.hidden_tag
-        elif ("none" in attributes or "hidden" in attributes) and _HIDDEN.search(attributes):
+        elif _is_hidden(attributes):
             self.hidden_depth, self.hidden_tag, self.hidden_nesting = len(self.open_nodes), tag, 1
 
     def end_tag(self, tag: str) -> None:

@@ -21,7 +21,7 @@ from acoledger.llm.pages.features import node_features
 from acoledger.llm.pages.layouts import synthetic_page
 
 _NODES_AT_ONCE = 30_000
-_DEFAULT_PAGES = 800
+_DEFAULT_PAGES = 1200
 
 
 def fit_extractor(examples: Iterable[tuple[str, str]], max_pages: int = 5_000) -> list[Tree]:
@@ -80,7 +80,8 @@ def extract_main_text(pages: DataFrame, model: Sequence[Tree] | None = None) ->
     ``<br>`` is white space, and two in a row end a block. Hidden elements are left out.
 
     Null or empty html, or a page without an article, gives an empty text. Broken markup never
-    fails. Every row stays, with its other columns, of which only ``text`` is overwritten.
+    fails, and a page of any length or depth is read whole. Every row stays, with its other
+    columns, of which only ``text`` is overwritten.
     """
     trees = default_extractor() if model is None else model
 

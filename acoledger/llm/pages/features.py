@@ -5,10 +5,11 @@ then prefix sums, computed for many pages at once.
 """
 
 import re
+from typing import NamedTuple
 
 import numpy as np
 
-from acoledger.llm.pages.dom import TEXT, Forest
+from acoledger.llm.pages.dom import TEXT, Forest, attribute_values
 
 _TAG_GROUPS = {
     "text": TEXT,
@@ -37,17 +38,38 @@ NAMES = {
 }
 _GROUP_OF_TAG = {tag: n for n, tags in enumerate(_TAG_GROUPS.values()) for tag in tags.split()}
 _BIT_OF_NAME = {name: 1 << n for n, names in enumerate(NAMES.values()) for name in names.split()}
-_NAMING = re.compile(
-    r"""(?<![\w-])(?:class|id|role|itemprop|aria-label)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.I
+# Words by which a name states a property of its element, as in "has-sidebar" or "tag-social".
+_QUALIFIERS = frozenset(
+    "has with without no is category tag topic format status layout open closed enabled free".split()
 )
+_NAMING = ("class", "id", "role", "itemprop", "aria-label")
 _NAME_TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _GENERATED_NAME = re.compile(r"(?<![a-zA-Z0-9])[a-zA-Z]*+[0-9]++[a-zA-Z][a-zA-Z0-9]*+")
+# Prose counts this many times less for each sign of furniture above it, and more for each of up
+# to two claims to be content.
+_SIGN_WEIGHT, _CLAIM_WEIGHT = 20.0, 10.0
 
 
-def _name_bits(attributes: str) -> int:
-    """The groups of ``NAMES`` among an element's class, id and role. Hashes name nothing."""
-    names = _GENERATED_NAME.sub(" ", " ".join(_NAMING.findall(attributes)))
-    return sum({_BIT_OF_NAME.get(token.lower(), 0) for token in _NAME_TOKEN.findall(names)})
+class _Naming(NamedTuple):
+    """Groups of ``NAMES`` as bits: those that an element is called, and those merely mentioned."""
+
+    called: int = 0
+    mentioned: int = 0
+    has_article_name: bool = False
+
+
+def _naming(attributes: str) -> _Naming:
+    """Read an element's class, id and role, each name on its own. Hashes name nothing."""
+    values, called, mentioned, has_article_name = attribute_values(attributes), 0, 0, False
+    for name in _GENERATED_NAME.sub("", " ".join(values.get(key, "") for key in _NAMING)).split():
+        tokens = {token.lower() for token in _NAME_TOKEN.findall(name)}
+        bits = sum({_BIT_OF_NAME.get(token, 0) for token in tokens})
+        if tokens & _QUALIFIERS:
+            mentioned |= bits
+        else:
+            called |= bits
+            has_article_name |= bits == _BIT_OF_NAME["article"]
+    return _Naming(called, mentioned, has_article_name)
 
 
 def node_features(forest: Forest) -> np.ndarray:
@@ -79,7 +101,8 @@ def node_features(forest: Forest) -> np.ndarray:
 
     groups = np.array([_GROUP_OF_TAG.get(tag, -1) for tag in forest.tags])
     tag = {name: groups == number for number, name in enumerate(_TAG_GROUPS)}
-    bits = np.array([_name_bits(own) if own else 0 for own in forest.attributes])
+    namings = {own: _naming(own) for own in set(forest.attributes)}
+    bits, mentioned, has_article_name = np.array([namings[own] for own in forest.attributes]).T
     named = {name: bits >> number & 1 == 1 for number, name in enumerate(NAMES)}
 
     own_chars = np.array(list(map(len, forest.texts)))
@@ -93,11 +116,22 @@ def node_features(forest: Forest) -> np.ndarray:
         [tag["chrome"], tag["form"], *(named[n] for n in NAMES if n not in ("article", "header"))],
         axis=0,
     )
+    claims_content = tag["main"] | (has_article_name == 1)
     is_content = (tag["main"] | named["article"]) & ~is_furniture
-    # An element that holds the title wraps the article, whatever it is called.
-    in_furniture = on_path(is_furniture & (titles == 0)) > 0
     is_prose = tag["paragraph"] | tag["text"] & ~tag["paragraph"][parents] | (blocks == 1)
-    prose = in_children((chars - linked) * (is_prose & ~in_furniture & (blocks[parents] > 1)))
+    own_prose = (chars - linked) * (is_prose & (blocks[parents] > 1))
+
+    # A name alone proves nothing: it may also be on a wrapper of the article. So signs of
+    # furniture only discount the prose below them, and the ancestors of the best are excused.
+    is_sure_sign = tag["chrome"] | tag["form"] | named["comments"]
+    signs = np.where(is_sure_sign, 2, is_furniture)
+    doubt = on_path(signs * (titles == 0))
+    favour = _CLAIM_WEIGHT ** np.minimum(on_path(claims_content), 2) * _SIGN_WEIGHT**-doubt
+    weight = in_children(own_prose * favour)
+    is_best = (weight > 0) & (weight == np.maximum.reduceat(weight, roots)[page])
+    is_excused = (in_subtree(is_best) > 0) | (titles > 0)
+    in_furniture = on_path(is_furniture & ~is_excused) > 0
+    prose = in_children(own_prose * ~in_furniture)
     prominence = share(prose, np.maximum.reduceat(prose, roots)[page])
     densest = prominence == 1
 
@@ -111,12 +145,17 @@ def node_features(forest: Forest) -> np.ndarray:
         share(chars, chars[root]),
         prominence,
         titles,
+        in_subtree(tag["title"] | tag["heading"]),
         in_subtree(densest),
     ]
     columns = [
         *tag.values(),
         *(tag[name][parents] for name in ("title", "heading", "paragraph", "list", "table")),
-        *(is_furniture, in_furniture, is_content),
+        *(is_furniture, in_furniture, is_content, claims_content, signs, doubt),
+        *map(on_path, (signs * is_excused, signs * ~is_excused, (mentioned > 1) & ~is_excused)),
+        *(on_path(claims_content), in_subtree(claims_content)),
+        *map(on_path, (is_sure_sign, tag["title"])),
+        np.maximum.reduceat(is_best * favour, roots)[page],
         *map(on_path, (is_header, is_content, tag["main"], tag["chrome"], named["comments"])),
         on_path(densest),
         on_path(np.ones(len(nodes))),

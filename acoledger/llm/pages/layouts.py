@@ -1,7 +1,8 @@
 """Labelled pages for the default model: random words in randomly composed site layouts.
 
 A site marks its parts with semantic tags, with telling class names or not at all, so the model
-has to learn from structure as well as from names.
+has to learn from structure as well as from names. Some names mislead, as real ones do: an article
+may be called after its author or paywall, and a wrapper after the sidebar that it also holds.
 """
 
 import random
@@ -17,6 +18,8 @@ _SEMANTIC_TAGS = {
     "sidebar": "aside",
     "comments": "section",
 }
+_ARTICLE_NAMES = (" {}", " {}-ann", " category-{}", " tag-{} hentry", " has-{}", " {}-free")
+_WRAPPER_NAMES = ("layout has-{}", "with-{}", "content-{}-wrap", "{}-right", "page {}-open", "row {}")
 
 
 class _Site:
@@ -40,6 +43,13 @@ class _Site:
         chosen = [make for make in makers if self.chance(probability)]
         return "".join(make() for make in self.rng.sample(chosen, len(chosen)))
 
+    def misleading(self, probability: float, *patterns: str) -> str:
+        """Now and then, more class names, made of a word for some furniture."""
+        if self.style == "opaque" or not self.chance(probability):
+            return ""
+        role = self.rng.choice(("menu", "sidebar", "sidebar", "notice", "advert", "form", "byline"))
+        return self.rng.choice(patterns).format(self.rng.choice(NAMES[role].split()))
+
     def part(self, role: str, inner: str) -> str:
         """``inner`` in an element that is marked in the site's style."""
         tag, name = "div", self.rng.choice(NAMES[role].split())
@@ -49,6 +59,10 @@ class _Site:
         elif self.style == "semantic" and role in _SEMANTIC_TAGS:
             tag = _SEMANTIC_TAGS[role]
             name = name if role == "comments" or self.chance(0.3) else ""
+        if role == "article":
+            name += self.misleading(0.3, *_ARTICLE_NAMES)
+        elif name and self.style != "opaque" and self.chance(0.1):
+            name += self.rng.choice((" text", " content", " box", " is-open"))
         inner = f"<div>{inner}</div>" if self.chance(0.2) else inner
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
@@ -80,9 +94,13 @@ class _Site:
         return self.part("footer", self.loose(self.blurb()) + self.some(0.4, lambda: self.links(3)))
 
     def sidebar(self) -> str:
-        body = self.links(9) if self.chance(0.6) else self.several(1, 3, self.teaser)
+        teaser = self.card if self.style != "opaque" and self.chance(0.4) else self.teaser
+        body = self.links(9) if self.chance(0.6) else self.several(1, 3, teaser)
         return self.part("sidebar", self.some(0.6, self.caption) + body)
 
+    def card(self) -> str:
+        return f'<article class="post"><h2>{self.link(8)}</h2>{self.some(0.7, self.teaser)}</article>'
+
     def teaser(self) -> str:
         return f"<p>{self.blurb()} {self.some(0.4, self.link)}</p>"
 
@@ -148,13 +166,18 @@ class _Site:
         return opening + self.several(0, most, lambda: self.passage(paragraph))
 
     def article(self) -> str:
-        title = self.main("h1" if self.chance(0.85) else "h2", 1, 14) if self.chance(0.9) else ""
+        title = self.main(self.rng.choice(("h1", "h1", "h1", "h2", "h2", "h3")), 1, 14)
+        if self.chance(0.2):
+            title = f'{title[:4]}<a href="/">{title[4:-5]}</a>{title[-5:]}'
+        if self.chance(0.1):
+            title, self.main_blocks = "", []
         title += self.some(0.25, self.byline)
         if title and self.chance(0.2):
             title = self.part("header", title)
         body = self.body(self.rng.choice(("p",) * 8 + ("div", "")), self.rng.choice((1, 6, 12, 30)))
         if self.chance(0.3):
-            body = f'<div class="{"" if self.style == "opaque" else "entry-content"}">{body}</div>'
+            name = "" if self.style == "opaque" else "entry-content"
+            body = f'<div class="{name}{self.misleading(0.4, *_ARTICLE_NAMES)}">{body}</div>'
         body += self.some(0.12, self.byline, self.footer, self.comments, self.menu)
         if title.startswith("<h1") and self.chance(0.1):
             return title + self.part("article", body)
@@ -170,12 +193,13 @@ class _Site:
         middle = "".join(columns)
         if self.chance(0.08):
             middle = f"<table><tr><td>{'</td><td>'.join(columns)}</td></tr></table>"
-        elif "<h1" in article and self.chance(0.15):
-            middle = f'<div class="with-sidebar">{middle}</div>'
+        elif article and (name := self.misleading(0.35, *_WRAPPER_NAMES)):
+            middle = f'<div class="{name}">{middle}</div>'
         top = self.some(0.55, self.header, self.menu, self.notice, self.advert)
         whole = top + middle + self.some(0.15, self.notice) + self.some(0.85, self.footer)
-        wrappers = self.rng.choice((0, 0, 0, 1, 2, 5))
-        return "<div>" * wrappers + whole + "</div>" * wrappers
+        for _ in range(self.rng.choice((0, 0, 0, 1, 2, 5))):
+            whole = f'<div class="{self.misleading(0.3, *_WRAPPER_NAMES)}">{whole}</div>'
+        return whole
 
 
 def synthetic_page(seed: int) -> tuple[str, str]:

@@ -30,6 +30,31 @@ LAYOUTS = {
     "table": f"""<table><tr><td><ul>{MENU}</ul><td><h1>Title &amp; more</h1><p>{A}<h2>Part two</h2>
         <p>{B}<p>{C}<tr><td><a href="/">Imprint</a></table>""",
 }
+BODY = f"<p>{A}</p><h2>Part two</h2><p>{B}</p><p>{C}</p>"
+TITLES = {
+    "h1": "<h1>Title &amp; more</h1>",
+    "h2": "<h2>Title &amp; more</h2>",
+    "linked h1": '<h1><a href="/post">Title &amp; more</a></h1>',
+}
+# Articles under names that also stand for furniture. TITLE is replaced by each of the above.
+MISNAMED = {
+    "wrapper": f"""<div class="layout has-sidebar"><article>TITLE{BODY}</article>
+        <aside><p>{REMARK}</p></aside></div>""",
+    "author": f'<article class="post author-ann">TITLE{BODY}</article>',
+    "category": f'<article class="post category-social">TITLE{BODY}</article>',
+    "category on a div": f'<div class="post category-social">TITLE{BODY}</div>',
+    "paywall": f'<article>TITLE<div class="article-body paywall">{BODY}</div></article>',
+    "blog theme": f"""<div class="content-sidebar-wrap"><main class="content"><article
+        class="post-12 type-post comments-open tag-ads"><header class="entry-header">TITLE</header>
+        <div class="entry-content">{BODY}</div></article><ol class="comment-list"><li><article
+        class="comment-body"><p>{REMARK * 5}<p>{REMARK}</article></ol></main></div>""",
+    "widget": f"""<div class="widget Blog"><div class="post hentry">TITLE<div class="post-body">
+        {BODY}</div></div></div><div class="widget Text"><h2>About</h2><p>{REMARK}</div>""",
+    "nested wrappers": f"""<div id="page" class="nav-fixed modal-closed"><section
+        class="grid sidebar-left"><div class="story share-enabled">TITLE{BODY}</div><div
+        class="related"><article class="post"><h2><a href="/b">Next</a></h2><p>{REMARK}</article>
+        </div></section></div>""",
+}
 ARTICLE = "\n".join(["Title & more", A, "Part two", B, C])
 
 
@@ -44,6 +69,11 @@ ARTICLE = "\n".join(["Title & more", A, "Part two", B, C])
         ("<p>a<span hidden><span>x</span>y</span>b", ["ab"]),
         ('<div style="display: none"><p>z</div>c', ["c"]),
         ('<p class="not hidden here">a</p>', ["a"]),
+        ('<p title="use display:none">a<p aria-hidden=false>b<p STYLE="DISPLAY:NONE">c', ["a", "b"]),
+        ("<p>The <acronym title=x>UN</acronym> met</p>", ["The UN met"]),
+        ("<p>So <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>tex</annotation></math>.", ["So x=1."]),
+        ("<p>a <svg><svg/><svg><g/></svg><text>leak</text></svg>b", ["a b"]),
+        ("<script>write('<script>')</script>a", ["a"]),
     ],
 )
 def test_text_blocks(html, blocks):
@@ -71,6 +101,14 @@ def test_hand_written_layouts(layout):
     assert main_texts([LAYOUTS[layout]], default_extractor()) == [ARTICLE]
 
 
+@pytest.mark.parametrize("title", TITLES)
+@pytest.mark.parametrize("layout", MISNAMED)
+def test_a_misleading_name_does_not_lose_the_article(layout, title):
+    alone = MISNAMED[layout].replace("TITLE", TITLES[title])
+    framed = f"<nav><ul>{MENU}</ul></nav>{alone}<footer><p>{REMARK}</p></footer>"
+    assert main_texts([alone, framed], default_extractor()) == [ARTICLE, ARTICLE]
+
+
 def test_held_out_layouts():
     pages, wanted = zip(*map(synthetic_page, range(10_000, 10_400)))
     right = found = total = 0
