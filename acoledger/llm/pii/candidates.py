@@ -77,8 +77,9 @@ GENERATORS = (
     Generator(
         "bank_account", "[0-9]", r"\b[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?\b"
     ),
-    Generator("secret", r"[A-Z0-9](?<=\w\w)", r"(?<![\w-])[\w-]{16,200}+(?![\w-])"),
-    Generator("secret", "[=:]", r"""(?<=[=:]|[=:][ "']|[=:] ["'])[^\s"',;]{6,200}+"""),
+    Generator("secret", r"[A-Z0-9](?<=\w\w)", r"(?<![\w-])[\w-]{16,}+"),
+    Generator("secret", "[=:]", r"""(?<=[=:]|[=:][ "']|[=:] ["'])[^\s"',;]{6,}+"""),
+    Generator("secret", "(?i)bearer ", r"(?i)(?<=bearer )[\w.~+/-]{15,}[\w~+/-]=*+"),
 )
 
 # Words that announce a value of each kind, in the order of KINDS.

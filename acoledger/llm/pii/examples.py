@@ -4,9 +4,8 @@ import random
 import string
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from acoledger.llm.expressions import constant
+from acoledger.sources.tables import constant_table
 
 # What each placeholder of a mask stands for.
 _ALPHABETS = {
@@ -17,6 +16,8 @@ _ALPHABETS = {
     "&": string.ascii_uppercase + "234567",
     "%": "0123456789abcdef",
     "*": string.ascii_letters + string.digits,
+    "$": string.ascii_letters + string.digits + "+/",
+    "?": string.ascii_letters + string.digits + "-_",
 }
 _BARE = ("",)
 _PHONE_CUES = ("phone: ", "Tel. ", "call me on ", "mobile ", "fax number is ", "Teléfono ")
@@ -45,6 +46,7 @@ _CARDS = ("4###############", "#### #### #### ####", "####-####-####-####", "3##
 _ADDRESSES = (":".join(["%%%%"] * 8), "2001:%%%::%%%%", "fe80::%%%:%%%%:%%")
 _DIGESTS = ("%" * 18, "%" * 32, "%" * 40, "%" * 64)
 _RANDOM_STRINGS = (*_DIGESTS, "*" * 20, "*" * 32, "~~~~##", "!~~~~~~#*#")
+_LONG_TOKENS = ("*" * 300, "%" * 128, "$" * 43 + "=", "$" * 400, ".".join(["?" * 60] * 3))
 _COMPOUNDS = ("~~~~~_~~~~~~_~~~~", "~~~~~~~~-~~~~~~~~")
 _LONG_WORDS = ("~" * 16, "~" * 22, "!" + "~" * 17, "!" * 16, "!" * 20, *_COMPOUNDS)
 _LONG_NUMBERS = ("#" * 12, "#" * 24, "+" + "#" * 18)
@@ -74,6 +76,7 @@ _FAMILIES = (
     ("ip", (*_BARE, "host ", "IP "), _ADDRESSES),
     ("secret", _SECRET_CUES, _RANDOM_STRINGS),
     ("secret", ("Bearer ", "the key is ", "token "), ("*" * 24, "%" * 40, "*" * 48)),
+    ("secret", ("Bearer ", "Authorization: Bearer ", *_SECRET_CUES), _LONG_TOKENS),
     ("secret", _BARE * 12 + _SECRET_CUES, ("AKIA" + "&" * 16, "ghp_" + "*" * 36, "sk-" + "*" * 32)),
     (None, _HARMLESS_CUES, (*_CLEAR_PHONES[1:3], "^##-##-####", "978-#-###-#####-#")),
     (None, _BARE * 13 + _HARMLESS_CUES, (*_LOOSE_PHONES, "^########", "+^# ###", "+^#.#")),
@@ -114,6 +117,6 @@ def _sentence(rng: random.Random) -> dict:
 def synthetic_examples(spark: SparkSession, count: int = 5_000) -> DataFrame:
     """``text`` and its true ``spans``: personal data in many formats, and harmless look-alikes."""
     rng = random.Random(0)
-    schema = "array<struct<text: string, spans: array<struct<kind: string, start: int, end: int>>>>"
-    sentences = constant([_sentence(rng) for _ in range(count)], schema)
-    return spark.range(1, numPartitions=1).select(F.inline(sentences))
+    schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
+    sentences = constant_table(spark, (_sentence(rng).values() for _ in range(count)), schema)
+    return sentences.repartition(spark.sparkContext.defaultParallelism)

@@ -102,8 +102,9 @@ def find_pii(documents: DataFrame, model: PiiModel) -> DataFrame:
     Offsets count code points and the end is exclusive. Spans are ordered by start, then as in
     ``KINDS``. They may overlap, but one that the model adds never lies within another.
 
-    A null or empty text has no spans. Rows with a null or repeated id each keep their own
-    row, other columns are ignored, and an empty table stays empty.
+    A null or empty text has no spans. A text of any length is scanned whole, and a secret of any
+    length is one span. Rows with a null or repeated id each keep their own row, other columns
+    are ignored, and an empty table stays empty.
     """
     found = _with_spans(documents.select("doc_id", text_or_empty().alias("text")), model)
     ordered = """sort_array(transform(filter(spans, s -> NOT s.is_added OR s.end > s.reached),

@@ -2,6 +2,7 @@
 
 import random
 import re
+import string
 from collections import Counter
 
 import numpy as np
@@ -103,5 +104,19 @@ def test_redaction_by_format_and_context(spark, model):
     ]
 
 
+def test_secrets_of_any_length_are_redacted_whole(spark, model):
+    rng, plain = random.Random(1), string.ascii_letters + string.digits
+    frames = ("Authorization: Bearer {} ok", "sent as Bearer {}.", "with token={} and more")
+    tokens = [
+        "".join(rng.choices(plain + marks, k=length - 1)) + "x"
+        for length in (200, 201, 260, 2000, 100_000)
+        for marks in ("", "+/", "-_.")
+    ]
+    rows = [(at, frame.format(token)) for at, frame in enumerate(frames) for token in tokens]
+    redacted = redact_pii(corpus(spark, rows).repartition(4), model)
+    expected = {(at, frame.format("[SECRET]")) for at, frame in enumerate(frames)}
+    assert set(bag(redacted, "doc_id", "text")) == expected
+
+
 def test_empty_table(spark, model):
     assert redact_pii(corpus(spark, []), model).collect() == []
