@@ -6,20 +6,29 @@ distance (Neyshabur and Srebro, 2015), which Gaussian projections preserve.
 """
 
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 
 from acoledger.llm.calibration import sigmoid
 
-SLOT_WIDTH = 3.0
+SLOT_WIDTHS = (1.5, 3.0, 6.0)
 _STEPS = np.array([-1, 0, 1])
 # The logistic curve of this slope is within 0.01 of the normal distribution function.
 _NORMAL_SLOPE = 1.702
 
 
+class Pairs(NamedTuple):
+    """Pairs of a query and one of ``vectors``, by their rows."""
+
+    query_rows: np.ndarray
+    vector_rows: np.ndarray
+    vectors: np.ndarray
+
+
 @dataclass(frozen=True)
 class HashTables:
-    """``tables`` tables whose buckets are cells of ``hashes`` slotted random projections.
+    """``tables`` tables whose buckets are slots of ``width`` on ``hashes`` random projections.
 
     ``similarity`` is the expected cosine of a query and its neighbours after lifting. With no
     hashes there is a single bucket, and a search is exact.
@@ -30,18 +39,23 @@ class HashTables:
     tables: int = 1
     hashes: int = 0
     probes: int = 1
+    width: float = 3.0
     similarity: float = 0.5
     seed: int = 0
 
-    def _functions(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Directions, offsets, and the multipliers that fold slots into one bucket number."""
-        shape = (self.hashes, self.tables)
+    def _functions(self) -> list[np.ndarray]:
+        """Per hash and table: a direction, an offset, and a multiplier that folds slots into one.
+
+        They are drawn table by table, so that fewer tables are the first ones of more.
+        """
+        shape = (self.tables, self.hashes)
         directions, offsets, multipliers = np.random.default_rng(self.seed).spawn(3)
-        return (
-            directions.standard_normal((*shape, self.dimensions + 1)) / SLOT_WIDTH,
+        drawn = (
+            directions.standard_normal((*shape, self.dimensions + 1)) / self.width,
             offsets.random(shape),
             multipliers.integers(2**62, size=shape),
         )
+        return [each.swapaxes(0, 1) for each in drawn]
 
     def lift_stored(self, vectors: np.ndarray) -> np.ndarray:
         scaled = vectors / self.max_norm
@@ -65,7 +79,7 @@ class HashTables:
         """
         directions, offsets, multipliers = self._functions()
         expected = self.similarity * np.inner(self.lift_queries(queries), directions) + offsets
-        spread = np.sqrt(max(1 - self.similarity**2, 1e-4)) / SLOT_WIDTH
+        spread = np.sqrt(max(1 - self.similarity**2, 1e-4)) / self.width
         shape = (len(queries), self.tables, -1)
         costs = np.zeros((len(queries), self.tables, 1))
         buckets = np.zeros(costs.shape, np.int64) + np.arange(self.tables)[:, None]
@@ -81,21 +95,37 @@ class HashTables:
             costs, buckets = (np.take_along_axis(each, best, -1) for each in (costs, buckets))
         return buckets
 
-    def recall(self, queries: np.ndarray, neighbours: np.ndarray) -> float:
-        """The share of the pairs, row by row, in which the query's probes meet the neighbour."""
-        distinct, own = np.unique(queries, axis=0, return_inverse=True)
-        visited = self.probe_sequences(distinct)[own]
-        return float((visited == self.buckets(neighbours)[..., None]).any((1, 2)).mean())
+    def meeting_rates(self, queries: np.ndarray, *pairs: Pairs) -> list[np.ndarray]:
+        """For each of ``pairs``, the share met by ``[tables - 1, probes - 1]`` up to this many."""
+        visited = self.probe_sequences(queries)
+
+        def rates(own: Pairs) -> np.ndarray:
+            hits = visited[own.query_rows] == self.buckets(own.vectors)[own.vector_rows, :, None]
+            needed = np.where(hits.any(-1), hits.argmax(-1), self.probes)
+            fewest = np.minimum.accumulate(needed, axis=1)
+            return (fewest[..., None] <= np.arange(hits.shape[-1])).mean(0)
+
+        return list(map(rates, pairs))
 
     def tuned(
-        self, queries: np.ndarray, neighbours: np.ndarray, target_recall: float, max_hashes: int
+        self, queries: np.ndarray, true: Pairs, chance: Pairs, recall: float, max_hashes: int
     ) -> "HashTables":
-        """The finest tables that still reach ``target_recall`` on these true pairs."""
-        cosines = (self.lift_queries(queries) * self.lift_stored(neighbours)).sum(1)
-        best = replace(self, tables=1, hashes=0)
-        for hashes in range(1, max_hashes + 1):
-            finer = replace(self, hashes=hashes, similarity=float(cosines.mean()))
-            if finer.recall(queries, neighbours) < target_recall:
-                break
-            best = finer
+        """The index that meets the fewest ``chance`` pairs and at least ``recall`` of the true ones.
+
+        It has at most this one's tables and probes, and is exact if nothing else will do.
+        """
+        ends = self.lift_queries(queries)[true.query_rows], self.lift_stored(true.vectors)
+        similarity = float((ends[0] * ends[1][true.vector_rows]).sum(1).mean())
+        best, least_share = replace(self, tables=1, hashes=0), 1.0
+        for width in SLOT_WIDTHS:
+            for hashes in range(1, int(max_hashes * width / self.width) + 1):
+                index = replace(self, hashes=hashes, width=width, similarity=similarity)
+                recalls, shares = index.meeting_rates(queries, true, chance)
+                if recalls.max() < recall:
+                    break
+                shares[recalls < recall] = np.inf
+                if shares.min() <= least_share:
+                    tables, probes = np.add(np.unravel_index(shares.argmin(), shares.shape), 1)
+                    best = replace(index, tables=int(tables), probes=int(probes))
+                    least_share = shares.min()
         return best

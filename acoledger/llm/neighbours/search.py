@@ -1,8 +1,9 @@
 """Nearest neighbours by inner product, through multiprobe hash tables.
 
 Vectors and probes meet by bucket. A crowded bucket is cut into blocks of vectors and blocks of
-queries, so no task holds more than a block of each and no candidate is dropped. Candidates are
-scored exactly where they meet, and the tables' best are merged per query.
+queries, so no task holds more than a block of each and no candidate is dropped. A pair belongs to
+the first table in which it meets, which merges the tables' candidates without moving them: each
+is scored exactly, and once.
 """
 
 from collections.abc import Callable
@@ -14,12 +15,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acoledger.llm.neighbours.hashing import HashTables
+from acoledger.llm.neighbours.hashing import HashTables, Pairs
+from acoledger.llm.sampling import hash_sample
 from acoledger.operators.frames import aggregate, derive, project, stack
 from acoledger.operators.joins import Salt, attach
+from acoledger.operators.ranking import top_per_group
 from acoledger.sources.scratch import materialize
 
 _ROWS_AT_ONCE = 256
+_CHANCE_PAIRS = 20_000
+_ENTRY = {"id": "vec_id", "vector": "embedding", "key": "bucket", "earlier_keys": "earlier"}
 _MATCHES = "query_id long, vec_id long, score double"
 
 
@@ -45,6 +50,7 @@ def nearest_neighbours(
     probes: int = 8,
     target_recall: float = 0.95,
     tuning_queries: int = 200,
+    tuning_vectors: int = 1000,
     block_rows: int = 4096,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and exact ``score`` of each query's ``k`` best found.
@@ -53,9 +59,10 @@ def nearest_neighbours(
     never finds its own id, ties go to the smaller id, and shorter vectors count as padded with
     zeros. Other columns are ignored, and an empty table gives an empty result.
 
-    Every vector is indexed. The number of hashes is fitted to reach ``target_recall`` against
-    the exact neighbours of at most ``tuning_queries`` queries, picked by hash. A query whose
-    probes meet fewer than ``k`` vectors is searched exactly.
+    Every vector is indexed. The slot width and the numbers of hashes, ``tables`` and ``probes``
+    (at most those given) are fitted to score the fewest pairs at ``target_recall``. That uses the
+    exact neighbours of at most ``tuning_queries`` queries, and ``tuning_vectors`` vectors, picked
+    by hash. A query whose probes meet fewer than ``k`` vectors is searched exactly.
     """
     vectors = materialize(usable_vectors(embeddings), "vectors")
     asked = materialize(usable_vectors(queries), "queries")
@@ -68,20 +75,18 @@ def nearest_neighbours(
     exact = HashTables(max(dimensions or 1, query_dimensions or 1), max_norm or 1.0)
 
     def search(among: DataFrame, index: HashTables) -> DataFrame:
-        return _search(vectors, among, index, k, block_rows)
+        matches = best_per_block(vectors, among, index, k, block_rows)
+        ranked = top_per_group(matches, ["query_id"], ["score DESC", "vec_id"], k, "rank")
+        return ranked.select("query_id", "rank", "vec_id", "score")
 
-    sample = materialize(asked.orderBy(F.xxhash64("vec_id")).limit(tuning_queries), "sample")
-    truth = search(sample, exact).join(
-        F.broadcast(project(sample, query_id="vec_id", query="embedding")), "query_id"
-    )
-    pairs = vectors.join(F.broadcast(truth), "vec_id").toArrow()
-    pairs = pairs.sort_by([("query_id", "ascending"), ("rank", "ascending")])
+    sample = materialize(hash_sample(asked, tuning_queries, "vec_id"), "sample")
+    truth = vectors.join(F.broadcast(search(sample, exact)), "vec_id").toArrow()
     index = exact
-    if pairs.num_rows:
-        sides = (_matrix(pairs[side], exact.dimensions) for side in ("query", "embedding"))
-        index = replace(exact, tables=tables, probes=probes).tuned(
-            *sides, target_recall, max_hashes=n_vectors.bit_length()
-        )
+    if truth.num_rows:
+        others = hash_sample(vectors, tuning_vectors, "vec_id").toArrow()
+        pairs = _tuning_pairs(sample.toArrow(), truth, others, exact.dimensions)
+        widest = replace(exact, tables=tables, probes=probes)
+        index = widest.tuned(*pairs, target_recall, max_hashes=n_vectors.bit_length())
 
     found = materialize(search(asked, index), "neighbours")
     served = found.where(F.col("rank") == k).select("query_id")
@@ -98,22 +103,36 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     return matrix
 
 
+def _tuning_pairs(
+    queries: pa.Table, truth: pa.Table, others: pa.Table, dimensions: int
+) -> tuple[np.ndarray, Pairs, Pairs]:
+    """The queries, paired with their true neighbours and at random with other vectors."""
+    queries, others = queries.sort_by("vec_id"), others.sort_by("vec_id")
+    truth = truth.sort_by([("query_id", "ascending"), ("rank", "ascending")])
+    asked, near, far = (_matrix(own["embedding"], dimensions) for own in (queries, truth, others))
+    askers = np.searchsorted(queries["vec_id"].to_numpy(), truth["query_id"].to_numpy())
+    drawn = np.random.default_rng(0).integers([len(asked), len(far)], size=(_CHANCE_PAIRS, 2))
+    return asked, Pairs(askers, np.arange(len(near)), near), Pairs(*drawn.T, far)
+
+
 def _hashed(buckets_of: Callable[[np.ndarray], np.ndarray], dimensions: int) -> Column:
-    @F.arrow_udf("array<long>")
+    """Per table, the buckets of each row's ``embedding``."""
+
+    @F.arrow_udf("array<array<long>>")
     def buckets(vectors: pa.Array) -> pa.Array:
         lists = []
         for start in range(0, len(vectors), _ROWS_AT_ONCE):
             block = _matrix(vectors.slice(start, _ROWS_AT_ONCE), dimensions)
-            lists.extend(buckets_of(block).reshape(len(block), -1))
-        return pa.array(lists, pa.list_(pa.int64()))
+            lists.extend(np.atleast_3d(buckets_of(block)).tolist())
+        return pa.array(lists, pa.list_(pa.list_(pa.int64())))
 
     return buckets("embedding")
 
 
-def _search(
+def best_per_block(
     vectors: DataFrame, queries: DataFrame, index: HashTables, k: int, block_rows: int
 ) -> DataFrame:
-    """Each query's ``k`` best among the vectors in the buckets that it probes."""
+    """Each query's ``k`` best new candidates in each block of each bucket that it probes."""
     both_sides = stack(
         rows.withColumns({"is_query": F.lit(is_query), "buckets": _hashed(keys, index.dimensions)})
         for rows, is_query, keys in (
@@ -121,7 +140,8 @@ def _search(
             (queries, True, index.probe_sequences),
         )
     )
-    entries = derive(materialize(both_sides, "hashed"), bucket="explode(buckets)").drop("buckets")
+    tables = project(materialize(both_sides, "hashed"), "*", "posexplode(buckets) AS (table, own)")
+    entries = derive(tables, earlier="flatten(slice(buckets, 1, table))", bucket="explode(own)")
     grids = aggregate(
         entries,
         ["bucket"],
@@ -137,37 +157,39 @@ def _search(
             f"{other}_block": f"explode(sequence(0, {other}_blocks - 1))",
         }
         side = entries.where(F.col("is_query") == is_query)
-        placed = project(side, id="vec_id", vector="embedding", key="bucket", **blocks)
+        placed = project(side, **_ENTRY, **blocks)
         return placed.groupBy("key", "vector_block", "query_block")
 
     def rerank(asked: pa.Table, stored: pa.Table) -> pa.Table:
         return _best_matches(asked, stored, index.dimensions, k)
 
     met = cells(True, "query", "vector").cogroup(cells(False, "vector", "query"))
-    # The same match from several tables ties, so it takes one rank and is then dropped.
-    ranked = derive(
-        met.applyInArrow(rerank, _MATCHES),
-        rank="dense_rank() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)",
-    )
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score").distinct()
+    return met.applyInArrow(rerank, _MATCHES)
+
+
+def _met_before(asked: pa.Table, stored: pa.Table) -> np.ndarray:
+    """Per query and vector, whether the query probes the vector's bucket in an earlier table."""
+    probed, held = (pc.list_flatten(side["earlier_keys"]).to_numpy() for side in (asked, stored))
+    buckets, codes = np.unique(np.append(probed, held), return_inverse=True)
+    visits = np.zeros((len(buckets), len(asked)), bool)
+    visits[codes[: len(probed)].reshape(len(asked), -1).T, np.arange(len(asked))] = True
+    return visits[codes[len(probed) :].reshape(len(stored), -1)].any(1).T
 
 
 def _best_matches(asked: pa.Table, stored: pa.Table, dimensions: int, k: int) -> pa.Table:
-    """Each query's ``k`` best of one block of vectors."""
+    """Each query's ``k`` best among the vectors of one block that it has not met before."""
     stored = stored.sort_by("id")
-    query_ids, vector_ids = asked["id"].to_numpy(), stored["id"].to_numpy()
-    queries, vectors = (_matrix(side["vector"], dimensions) for side in (asked, stored))
-    found = [(query_ids[:0], vector_ids[:0], np.zeros(0))]
-    k = min(k, len(vectors))
-    for start in range(0, len(queries) if k else 0, _ROWS_AT_ONCE):
-        block = slice(start, start + _ROWS_AT_ONCE)
-        # Unlike a BLAS product, this sums a pair in the same order wherever it stands.
-        scores = np.einsum("qd,vd->qv", queries[block], vectors)
-        is_own = query_ids[block, None] == vector_ids
-        scores[is_own] = -np.inf
-        last = np.partition(scores, -k)[:, -k, None]
-        better, tied = scores > last, scores == last
-        kept = better | tied & (tied.cumsum(1) <= k - better.sum(1, keepdims=True))
-        rows, columns = np.nonzero(kept & ~is_own)
-        found.append((query_ids[block][rows], vector_ids[columns], scores[rows, columns]))
+    vector_ids, vectors = stored["id"].to_numpy(), _matrix(stored["vector"], dimensions)
+    found = [(vector_ids[:0], vector_ids[:0], np.zeros(0))]
+    for start in range(0, len(asked) if len(stored) else 0, _ROWS_AT_ONCE):
+        block = asked.slice(start, _ROWS_AT_ONCE)
+        query_ids = block["id"].to_numpy()
+        are_new = ~_met_before(block, stored) & (query_ids[:, None] != vector_ids)
+        for query_id, query, is_new in zip(query_ids, _matrix(block["vector"], dimensions), are_new):
+            # Unlike a BLAS product, this sums a pair in the same order wherever it stands.
+            scores = np.einsum("vd,d->v", vectors[is_new], query)
+            last = np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
+            (contenders,) = (scores >= last).nonzero()
+            best = contenders[np.argsort(-scores[contenders], kind="stable")[:k]]
+            found.append((query_id.repeat(len(best)), vector_ids[is_new][best], scores[best]))
     return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])

@@ -1,8 +1,8 @@
 import numpy as np
 import pytest
 
-from acoledger.llm.neighbours.hashing import HashTables
-from acoledger.llm.neighbours.search import nearest_neighbours
+from acoledger.llm.neighbours.hashing import HashTables, Pairs
+from acoledger.llm.neighbours.search import best_per_block, nearest_neighbours
 from acoledger.sources.tables import constant_table
 from tests.llm.support import with_clashing_columns
 
@@ -21,6 +21,29 @@ def test_earlier_probes_meet_more_neighbours():
     assert all(len(set(sequence)) == 16 for sequence in visited[0])
 
 
+def test_each_candidate_of_any_table_is_scored_exactly_once(spark):
+    vectors = np.random.default_rng(2).standard_normal((400, 8)).astype(np.float32)
+    index = HashTables(8, 6.0, tables=5, hashes=4, probes=3)
+    meetings = index.probe_sequences(vectors[:40])[:, None] == index.buckets(vectors)[..., None]
+    assert 0 < meetings.any((2, 3)).mean() < 1 < meetings.sum((2, 3)).mean()
+    table = constant_table(spark, enumerate(vectors.tolist()), EMBEDDINGS)
+    scored = best_per_block(table, table.where("vec_id < 40"), index, k=400, block_rows=16)
+    candidates = [(q, v) for q, v in np.argwhere(meetings.any((2, 3))).tolist() if q != v]
+    assert sorted((row.query_id, row.vec_id) for row in scored.collect()) == candidates
+
+
+def test_tuning_prunes_most_pairs_of_clustered_vectors():
+    rng = np.random.default_rng(3)
+    centres = rng.standard_normal((1000, 32))
+    queries, vectors = centres + 0.3 * rng.standard_normal((2, *centres.shape))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    tuning, held_out = (Pairs(rows, rows, vectors) for rows in np.arange(1000).reshape(2, -1))
+    chance = Pairs(*rng.integers(1000, size=(2, 5000)), vectors)
+    index = HashTables(32, 1.0, tables=12, probes=8).tuned(queries, tuning, chance, 0.95, 12)
+    recall, share = (rates[-1, -1] for rates in index.meeting_rates(queries, held_out, chance))
+    assert recall >= 0.9 and share <= 0.1
+
+
 def test_recall_against_brute_force_with_uneven_norms_and_a_hot_vector(spark):
     rng = np.random.default_rng(1)
     vectors = (rng.standard_normal((3000, 24)) * rng.uniform(0.3, 2, (3000, 1))).astype(np.float32)
