@@ -1,213 +1,140 @@
-"""Toxicity scores from two class-conditional Kneser-Ney bigram models.
-
-One model is counted on toxic documents and one on ordinary ones. Both back off, in the end,
-to continuation counts that they share, so an expression that one class has seldom or never
-used still gets a sensible probability there. A text's evidence is the difference of its two
-log-likelihoods per word.
+"""Toxicity scores from the likelihoods of a text under two Kneser-Ney models (``kneser_ney``).
 
 A few words in a hundred make a text toxic, and chance differences among all its other words
-would drown them. So only the stems and words that mark the toxic class, and the commonest words
-as context, are tokens of their own, and one token stands for all the rest. Stems also catch
-inflections that were never seen.
+would drown them. So a toxic text is taken to draw only a small share of its words from the toxic
+model, and the rest from the ordinary one. A text's evidence is the difference between that
+log-likelihood and the ordinary one, per word.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acoledger.llm.calibration import Calibration, calibrate
-from acoledger.llm.expressions import BARE_WORD, let, matches, text_or_empty
-from acoledger.operators.frames import aggregate, stack
+from acoledger.llm.expressions import PUNCTUATION, SPACE, matches, text_or_empty
+from acoledger.llm.kneser_ney import LogRatios, contexts, log_ratio_table, ngrams
+from acoledger.llm.sampling import hash_sample
+from acoledger.llm.slabs import in_slabs
+from acoledger.operators.frames import aggregate, derive, stack
+from acoledger.operators.joins import Salt, attach
 from acoledger.sources.scratch import materialize
 
-DISCOUNT = 0.75
-_STEM_CHARS = 4
-_STEM_MARK = "-"
-_OTHER_WORD = 0
-# The G statistic that chance reaches once in ten thousand terms.
-_MIN_EVIDENCE = 15.1
-_MIN_RATE_RATIO = 10
-_CONTEXT_WORDS = 100
-_MIN_CONTEXT_DOCUMENTS = 200
-_TEXTS_AT_ONCE = 256
+TOXIC_SHARE = 0.01
+# About 100 MB.
+MAX_BROADCAST_ROWS = 8_000_000
+_CALIBRATION_FOLDS = 5
+# Two made-up examples join the calibration, so that it is defined however few are held back.
+_ANCHORS = [(0.0, 0), (10 * TOXIC_SHARE, 1)]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``log_ratios[v, w]`` compares the classes on token w after v. Token i is ``terms[i - 1]``."""
+    """A stored ``log_ratio_table``, and how a text's evidence becomes a probability."""
 
-    terms: list[str]
-    log_ratios: np.ndarray
+    log_ratios: DataFrame
     calibration: Calibration
 
 
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Interpolated P(word | context) per class, from bigram ``counts[class, context, word]``.
-
-    Bigrams back off to the class's continuation counts, those to its word counts, and those
-    to the shared continuation counts. So the more text a class has, the less it borrows.
-    """
-
-    def discounted(seen: np.ndarray, lower_order: np.ndarray) -> np.ndarray:
-        kept = np.maximum(seen - DISCOUNT, 0) / np.maximum(seen.sum(-1, keepdims=True), 1)
-        return kept + (1 - kept.sum(-1, keepdims=True)) * lower_order
-
-    shared = discounted(counts.any(0).sum(0), np.full(counts.shape[-1], 1 / counts.shape[-1]))
-    continuation = discounted((counts > 0).sum(1), discounted(counts.sum(1), shared))
-    return discounted(counts, continuation[:, None, :])
-
-
 def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, max_examples: int = 100_000, max_terms: int = 1_500
+    documents: DataFrame, labels: DataFrame, max_examples: int = 100_000
 ) -> ToxicityModel:
     """Learn from the ``documents`` that ``labels`` (``doc_id``, ``toxic`` as 0 or 1) covers.
 
-    At most ``max_examples`` ids of each class, picked by hash, are used, and ``max_terms``
-    bounds the telling terms and so the model's size. Copies of a text count once, null labels
-    are ignored, and a text labelled both ways is toxic. If a class has no words, or no term
-    tells the two apart, the model scores every text zero.
+    At most ``max_examples`` ids of each class, picked by hash, are used. All n-grams of four
+    fifths of their texts are counted, and the other fifth calibrates the scores. Copies of a
+    text count once, null labels are ignored, and a text labelled both ways is toxic. If a class
+    has no counted text, the model scores every text zero.
     """
     examples = _examples(documents, labels, max_examples)
-    terms = _choose_terms(examples, max_terms)
-    if not terms:
-        return ToxicityModel([], np.zeros((1, 1)), Calibration(0.0, -np.inf))
-    ordinary, toxic = kneser_ney(_count_bigrams(examples, terms))
-    log_ratios = np.log(toxic / ordinary).astype(np.float32)
-    scored = examples.select(_mean_log_ratio(examples, terms, log_ratios), "toxic").fillna(0.0)
-    return ToxicityModel(terms, log_ratios, calibrate(*np.array(sorted(scored.collect())).T))
+    counted, held_back = examples.where("NOT is_held_back"), examples.where("is_held_back")
+    table = log_ratio_table(counted.select("toxic", _words().alias("words")))
+    if counted.select("toxic").distinct().count() < 2:
+        return ToxicityModel(table, Calibration(0.0, -np.inf))
+    judged = mean_log_ratios(held_back.withColumnRenamed("toxic", "doc_id"), table).dropna()
+    pairs = sorted([*_ANCHORS, *map(tuple, judged.select("log_ratio", "doc_id").collect())])
+    ratios, truths = np.array(pairs).T
+    return ToxicityModel(table, calibrate(np.arcsinh(ratios / TOXIC_SHARE), truths))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each row's ``doc_id``, ``log_ratio`` per word, and ``score``: how likely it is toxic.
 
-    Only the whole ``text`` enters a score. A null or wordless text has no ratio and scores
-    zero. Rows with a null or repeated id each keep their own row, other columns are ignored,
-    and an empty table stays empty.
+    Only the ``text`` enters a score, and all of it, whatever its length. A null or wordless text
+    has no ratio and scores zero. Rows with a null or repeated id each keep their own row, other
+    columns are ignored, and an empty table stays empty.
     """
-    log_ratio = _mean_log_ratio(documents, model.terms, model.log_ratios)
-    log_odds = model.calibration.slope * F.col("log_ratio") + model.calibration.intercept
-    return documents.select("doc_id", log_ratio.alias("log_ratio")).withColumn(
-        "score", F.coalesce(1 / (1 + F.exp(-log_odds)), F.lit(0.0))
-    )
+    slope, intercept = model.calibration
+    log_odds = slope * F.asinh(F.col("log_ratio") / TOXIC_SHARE) + intercept
+    score = F.coalesce(1 / (1 + F.exp(-log_odds)), F.lit(0.0))
+    return mean_log_ratios(documents, model.log_ratios).withColumn("score", score)
 
 
-def _words() -> Column:
-    return matches(F.lower(text_or_empty()), BARE_WORD)
+def mean_log_ratios(
+    documents: DataFrame, table: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Each row's ``doc_id`` and ``log_ratio`` per word, under a ``log_ratio_table``.
 
+    A table of up to ``max_broadcast_rows`` goes to the texts. From a larger one, each slab of
+    texts fetches the rows that it needs by a join, with the same result.
+    """
+    worded = documents.select("doc_id", _words().alias("words"))
+    if table.count() > max_broadcast_rows:
+        return _by_join(worded, table)
+    shared = documents.sparkSession.sparkContext.broadcast(LogRatios.of(table.toArrow()))
 
-def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    verdicts = aggregate(labels, ["doc_id"], toxic="max(int(toxic))")
-    chosen = stack(
-        verdicts.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(max_examples)
-        for label in (0, 1)
-    )
-    texts = documents.select("doc_id", text_or_empty().alias("text"))
-    labelled = texts.join(F.broadcast(chosen), "doc_id")
-    distinct = aggregate(labelled, ["text"], toxic="max(toxic)", example="xxhash64(text)")
-    return materialize(distinct, "toxicity-examples")
-
-
-def _term_usage(examples: DataFrame) -> DataFrame:
-    """Per word and stem, the distinct words of toxic and of ordinary texts that count as it."""
-
-    def with_stems(words: Column) -> Column:
-        stems = F.transform(
-            words, lambda word: F.concat(F.substring(word, 1, _STEM_CHARS), F.lit(_STEM_MARK))
-        )
-        return F.concat(words, stems)
-
-    terms = F.explode(let(F.array_distinct(_words()), with_stems))
-    usage = aggregate(
-        examples.select("toxic", "example", terms.alias("term")),
-        ["term"],
-        n_toxic="sum(toxic)",
-        n_ordinary="sum(1 - toxic)",
-        recurs="min(example) < max(example)",
-    )
-    return materialize(usage.where("recurs"), "term-usage")
-
-
-def _choose_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """The terms that mark the toxic class, by their rate and a G-test, and the commonest words."""
-    usage = _term_usage(examples)
-    toxic, ordinary = F.col("n_toxic"), F.col("n_ordinary")
-    all_toxic, all_ordinary = usage.agg(F.sum(toxic), F.sum(ordinary)).first()
-    if not (all_toxic and all_ordinary):
-        return []
-
-    def surprise(observed: Column, in_class: int) -> Column:
-        expected = (toxic + ordinary) * (in_class / (all_toxic + all_ordinary))
-        return F.coalesce(2 * observed * F.ln(observed / expected), F.lit(0.0))
-
-    evidence = surprise(toxic, all_toxic) + surprise(ordinary, all_ordinary)
-    is_marked = toxic / all_toxic >= _MIN_RATE_RATIO * (ordinary + 1) / all_ordinary
-    marked = usage.where(is_marked).select("term", evidence.alias("evidence"))
-    proven = marked.where(F.col("evidence") >= _MIN_EVIDENCE)
-    telling = dict(proven.orderBy(F.desc("evidence"), "term").take(max_terms))
-    common = usage.where(
-        ~F.col("term").endswith(_STEM_MARK) & (F.least(toxic, ordinary) >= _MIN_CONTEXT_DOCUMENTS)
-    )
-    context = common.orderBy(ordinary.desc(), "term").take(_CONTEXT_WORDS) if telling else []
+    @F.arrow_udf("double")
+    def mean_log_ratio(texts: pa.Array) -> pa.Array:
+        return _means(texts, shared.value)
 
-    def says_more_than_its_stem(term: str) -> bool:
-        return telling[term] > telling.get(term[:_STEM_CHARS] + _STEM_MARK, 0)
+    return worded.select("doc_id", mean_log_ratio("words").alias("log_ratio"))
 
-    own = (term for term in telling if term.endswith(_STEM_MARK) or says_more_than_its_stem(term))
-    return sorted({*own, *(row.term for row in context)})
 
+def _words() -> Column:
+    return matches(F.lower(text_or_empty()), rf"[^\x00{SPACE}{PUNCTUATION}]+")
 
-def _bigrams(texts: pa.ListArray, terms: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """For each word of the texts, its text's position and its cell in the bigram table."""
-    words, known = texts.flatten(), pa.array(terms, pa.string())
-    stems = pc.binary_join_element_wise(
-        pc.utf8_slice_codeunits(words, 0, _STEM_CHARS), _STEM_MARK, ""
-    )
-    found = pc.coalesce(pc.index_in(words, known), pc.index_in(stems, known))
-    tokens = found.fill_null(-1).to_numpy().astype(np.int64) + 1
-    owners = pc.list_parent_indices(texts).to_numpy()
-    contexts = np.where(np.diff(owners, prepend=-1) == 0, np.roll(tokens, 1), _OTHER_WORD)
-    return owners, contexts * (len(terms) + 1) + tokens
 
+def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    verdicts = materialize(aggregate(labels, ["doc_id"], toxic="max(int(toxic))"), "verdicts")
+    chosen = stack(
+        hash_sample(verdicts.where(f"toxic = {label}"), max_examples, "doc_id") for label in (0, 1)
+    )
+    texts = documents.select("doc_id", text_or_empty().alias("text"))
+    distinct = aggregate(texts.join(F.broadcast(chosen), "doc_id"), ["text"], toxic="max(toxic)")
+    is_held_back = f"pmod(xxhash64(text), {_CALIBRATION_FOLDS}) = 0"
+    return materialize(derive(distinct, is_held_back=is_held_back), "toxicity-examples")
 
-def _blocks(texts: pa.ListArray) -> list[pa.ListArray]:
-    return [texts.slice(start, _TEXTS_AT_ONCE) for start in range(0, len(texts), _TEXTS_AT_ONCE)]
 
+def _means(texts: pa.ListArray, ratios: LogRatios) -> pa.Array:
+    words = texts.flatten().dictionary_encode()
+    toxic = np.log(TOXIC_SHARE) + ratios.of_words(words.dictionary)
+    per_word = np.logaddexp(np.log1p(-TOXIC_SHARE), toxic)[words.indices.to_numpy()]
+    sums = np.bincount(pc.list_parent_indices(texts), per_word, len(texts))
+    lengths = pc.list_value_length(texts).to_numpy()
+    return pa.array(sums / np.maximum(lengths, 1), mask=lengths == 0)
 
-def _count_bigrams(examples: DataFrame, terms: list[str]) -> np.ndarray:
-    """``counts[class, context, word]``. Each task sums its own texts before the shuffle."""
-    width = len(terms) + 1
 
-    def count(batches):
-        counts = np.zeros(2 * width * width, np.int64)
-        for batch in batches:
-            for classes, texts in zip(_blocks(batch["toxic"]), _blocks(batch["words"])):
-                owners, cells = _bigrams(texts, terms)
-                np.add.at(counts, classes.to_numpy()[owners] * width * width + cells, 1)
-        (seen,) = counts.nonzero()
-        yield pa.record_batch({"cell": seen, "n": counts[seen]})
+def _by_join(worded: DataFrame, table: DataFrame) -> DataFrame:
+    slabs = in_slabs(worded.selectExpr("doc_id", "binary(array_join(words, ' ')) AS bytes"))
 
-    worded = examples.select("toxic", _words().alias("words"))
-    partial = worded.mapInArrow(count, "cell long, n long")
-    summed = aggregate(partial, ["cell"], n="sum(n)").toArrow()
-    counts = np.zeros(2 * width * width, np.int64)
-    counts[summed["cell"].to_numpy()] = summed["n"].to_numpy()
-    return counts.reshape(2, width, width)
+    def split(slab: pa.Table) -> pa.ListArray:
+        return pa.array([text.split() for text in slab["bytes"].to_pylist()], pa.list_(pa.binary()))
 
+    def needed(slab: pa.Table) -> pa.Table:
+        grams, _ = ngrams(split(slab).flatten().unique())
+        keys = pd.unique(np.append(grams, contexts(grams)))
+        return pa.table({"slab": pa.repeat(slab["slab"][0], len(keys)), "key": keys})
 
-def _mean_log_ratio(frame: DataFrame, terms: list[str], log_ratios: np.ndarray) -> Column:
-    table = frame.sparkSession.sparkContext.broadcast(log_ratios.ravel())
+    def judged(slab: pa.Table, rows: pa.Table) -> pa.Table:
+        ratios = _means(split(slab), LogRatios.of(rows))
+        return slab.select(["doc_id"]).append_column("log_ratio", ratios)
 
-    @F.arrow_udf("double")
-    def mean_log_ratio(texts: pa.Array) -> pa.Array:
-        sums = [np.zeros(0)]
-        for block in _blocks(texts):
-            owners, cells = _bigrams(block, terms)
-            sums.append(np.bincount(owners, table.value[cells], len(block)))
-        lengths = pc.list_value_length(texts).to_numpy()
-        return pa.array(np.concatenate(sums) / np.maximum(lengths, 1), mask=lengths == 0)
-
-    return mean_log_ratio(_words())
+    keys = slabs.groupBy("slab").applyInArrow(needed, "slab long, key long")
+    fetched = attach(keys, table, ["key"], "inner", Salt("slab"))
+    schema = derive(slabs.select("doc_id"), log_ratio="double(NULL)").schema
+    return slabs.groupBy("slab").cogroup(fetched.groupBy("slab")).applyInArrow(judged, schema)

@@ -1,11 +1,14 @@
+import math
 import random
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
+from acoledger.llm.kneser_ney import log_ratio_table
 from acoledger.llm.queries import read_table, toxicity_scores
-from acoledger.llm.toxicity import fit_toxicity, kneser_ney, score_toxicity
+from acoledger.llm.toxicity import fit_toxicity, mean_log_ratios, score_toxicity
 from acoledger.sources.tables import constant_table
 from tests.llm.support import ODD_ROWS, bag, corpus, prose, with_clashing_columns
 
@@ -30,16 +33,61 @@ def model(spark):
     )
 
 
-def test_kneser_ney_worked_by_hand():
-    counts = np.array([[[3, 0], [0, 0]], [[2, 1], [1, 0]]])
-    probabilities = kneser_ney(counts)
-    # Word 1 follows one of the three shared bigram types: 0.25 / 3 + 0.5 / 2 = 1 / 3.
-    # The first class never saw it. Its word counts leave 1/4 of their mass, its continuation
-    # counts 3/4 and its bigrams after word 0 again 1/4.
-    assert probabilities[0, 1, 1] == pytest.approx(1 / 16)
-    assert probabilities[0, 0, 1] == pytest.approx(1 / 64)
-    assert probabilities[1, 0, 1] == pytest.approx(1 / 12 + (1 / 12 + 3 / 32) / 2)
-    assert probabilities.sum(-1) == pytest.approx(np.ones((2, 2)))
+def bare_words(text: str | None) -> list[str]:
+    return re.findall(r"[^\0\t-\r -/:-@\[-`{-~]+", (text or "").lower())
+
+
+def longest_ngrams(word: str) -> list[bytes]:
+    marked = b"\xfe" + word.encode() + b"\xff"
+    return [marked[:end][-8:] for end in range(2, len(marked) + 1)]
+
+
+class PlainModels:
+    """Interpolated Kneser-Ney straight from its definition."""
+
+    def __init__(self, examples):
+        self.own, self.shared = [defaultdict(Counter), defaultdict(Counter)], defaultdict(Counter)
+        seen = set()
+        for label, words in examples:
+            for gram in (gram for word in words for gram in longest_ngrams(word)):
+                self.own[label][gram[:-1]][gram[-1]] += 1
+                seen |= {gram[start:] for start in range(len(gram) - 1)}
+        for gram in seen:
+            self.shared[gram[1:-1]][gram[-1]] += 1
+
+    def probability(self, gram: bytes, counts, discount=3.0) -> float:
+        if not gram:
+            return 1 / 256
+        followers, backoff = counts[gram[:-1]], self.probability(gram[1:], self.shared, 0.75)
+        kept = max(followers[gram[-1]] - discount, 0)
+        freed = sum(min(n, discount) for n in followers.values())
+        return (kept + freed * backoff) / followers.total() if followers else backoff
+
+    def mean_log_ratio(self, text: str | None) -> float | None:
+        def evidence(word: str) -> float:
+            ordinary, toxic = (
+                math.prod(self.probability(gram, counts) for gram in longest_ngrams(word))
+                for counts in self.own
+            )
+            return math.log(0.99 * ordinary + 0.01 * toxic) - math.log(ordinary)
+
+        words = Counter(bare_words(text))
+        return sum(n * evidence(word) for word, n in words.items()) / words.total() if words else None
+
+
+def test_ratios_of_whole_texts_equal_a_plain_scorer_by_broadcast_and_by_join(spark):
+    examples = [(key % 2, bare_words(rude(key) if key % 2 else prose(key, 200))) for key in range(30)]
+    plain = PlainModels(examples)
+    for context in (b"\xfe", b"\xfegrz", b"badefig", b"unheard"):
+        chances = (plain.probability(context + bytes([byte]), plain.own[1]) for byte in range(256))
+        assert sum(chances) == pytest.approx(1)
+
+    table = log_ratio_table(constant_table(spark, examples, "toxic int, words array<string>"))
+    texts = [rude(1), rude(90, "xyz"), prose(91, 300), *(text for _, text in ODD_ROWS)]
+    expected = pytest.approx(dict(enumerate(map(plain.mean_log_ratio, texts))), abs=1e-7)
+    documents = corpus(spark, enumerate(texts))
+    assert dict(mean_log_ratios(documents, table).collect()) == expected
+    assert dict(mean_log_ratios(documents, table, max_broadcast_rows=0).collect()) == expected
 
 
 def test_unseen_texts_and_inflections(spark, model):
@@ -74,6 +122,10 @@ def test_held_out_labels_agree(spark, data_root):
     folder = str(data_root / "sf0.1")
     held_out = toxicity_scores(spark, folder).where("held_out")
     labelled = held_out.join(read_table(spark, folder, "labels"), "doc_id")
-    outcomes = bag(labelled, "toxic", "predicted")
+    rows = labelled.dropna(subset="toxic").collect()
+    ordinary, toxic = (np.array([row.score for row in rows if row.toxic == own]) for own in (0, 1))
+    assert (toxic[:, None] > ordinary).mean() >= 0.95
+    outcomes = Counter((row.toxic, row.predicted) for row in rows)
+    print("AUC", (toxic[:, None] > ordinary).mean(), outcomes)
     assert outcomes[1, 0] <= 0.2 * outcomes[1, 1]
     assert outcomes[0, 1] <= 0.03 * outcomes[0, 0]
