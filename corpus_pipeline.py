@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of
 tables. All but the last return the columns that they were given, extra ones included. Every
-stage accepts nulls in any column, repeated rows and an empty table.
+stage accepts nulls in any column, repeated rows and an empty table, and works on the whole of a
+text, however long: none is cut short, or dropped for its length.
 """
 
 from pyspark.sql import DataFrame, SparkSession
