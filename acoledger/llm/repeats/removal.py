@@ -1,37 +1,44 @@
 """Exact substring deduplication (Lee et al., 2022) without a corpus-wide suffix array.
 
-1. Anchors show which stretches of text could repeat, and route them (``routing``).
-2. Equal fragments fold into one, owned by the smallest id among them.
-3. The fragments of a few routes are cut into shards, whose Burrows-Wheeler transforms are
-   merged. Intervals with a common prefix of a whole window are the repeats (``bwt``).
+1. Anchors show which stretches of text could repeat, and send them to a home (``routing``).
+2. The distinct fragments of a few homes are cut into shards, whose Burrows-Wheeler transforms
+   are merged. Intervals with a common prefix of a whole window are the repeats (``bwt``).
+3. A home with too many visitors is split into parts, each merged with the home's own text. That
+   text has the smallest id of all, so every window that it holds is settled at once. What is left
+   of the visitors starts again at 1, anchored now by whole windows, which their homes do hold.
 4. The repeated ranges return to their documents and are cut out.
 
-Each task holds one slab of text, one bucket of anchors or one merge, all of bounded size.
+Each task holds one slab of text, one bucket of anchors or one merge.
 """
 
 from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
+from itertools import count, groupby
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from acoledger.llm.expressions import text_or_empty
-from acoledger.llm.repeats import routing
 from acoledger.llm.repeats.bwt import repeated_ranges
+from acoledger.llm.repeats.routing import Anchoring, routed_fragments, shared_homes
+from acoledger.llm.slabs import in_slabs
 from acoledger.operators.frames import aggregate, derive, project, stack
-from acoledger.operators.joins import join_null_safe
+from acoledger.operators.joins import Salt, attach
 from acoledger.session import settings_applied
 from acoledger.sources.scratch import materialize
 
 _MERGE_BYTES = 1 << 16
-_RANGES = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-_RANGES_SQL = "array<struct<start: long, end: long>>"
-_DIGEST = "unhex(sha2(bytes, 256))"
+_RANGES = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+_CUT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
+# A range of addresses to remove, or with ``bytes`` a stretch that is not settled yet.
+_OUTCOME = pa.struct(
+    {**dict.fromkeys(("origin", "doc_id", "address", "end"), pa.int64()), "bytes": pa.binary()}
+)
 # The steps move the corpus several times, so each frees its shuffle files once it is written.
 _SPARING_DISK = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -39,129 +46,130 @@ _SPARING_DISK = {
 }
 
 
-def remove_repeats(documents: DataFrame, window: int = 50, max_load: int = 4 << 20) -> DataFrame:
+class _Fragment(NamedTuple):
+    home: int
+    part: int
+    is_final: bool
+    origin: int
+    doc_id: int
+    address: int
+    bytes: bytes
+
+
+def remove_repeats(documents: DataFrame, window: int = 50, max_load: int = 1 << 18) -> DataFrame:
     """Cut out every byte of a ``window``-byte string that a smaller ``doc_id`` also holds.
 
     Each row gives ``doc_id``, ``n_bytes``, the maximal removed ``spans`` (byte offsets, end
     exclusive) and the ``kept`` bytes, which a cut inside a character leaves invalid as UTF-8.
-    Strings are judged on the input and never cross documents.
-
-    ``max_load`` is the most text that one anchor may bring to a merge. The windows of a more
-    crowded anchor are compared one by one, with the same result.
+    Strings are judged on the input and never cross documents. A home is split into parts of
+    about ``max_load`` bytes of visitors, which has no effect on the result.
 
-    A null text is empty. Rows that share an id take nothing from each other, and a row
-    without an id neither loses bytes nor takes them from others. Other columns are ignored,
-    and an empty table stays empty.
+    A null text is empty, and a text of any length is judged whole. Rows that share an id take
+    nothing from each other, and a row without an id neither loses bytes nor takes them from
+    others. Other columns are ignored, and an empty table stays empty.
     """
     if window < 8:
         raise ValueError("window must be at least 8 bytes")
+    content = text_or_empty().cast("binary").alias("bytes")
+    rows = documents.select(F.col("doc_id").cast("long"), content)
     with settings_applied(documents.sparkSession, _SPARING_DISK):
-        texts = materialize(_addressed(documents), "texts")
-        n_buckets = routing.bucket_count(texts.agg(F.sum("n_bytes")).first()[0] or 0)
-        named = texts.where("doc_id IS NOT NULL")
-        routes = materialize(routing.shared_routes(named, window, n_buckets, max_load), "routes")
-        fragments = routing.routed_fragments(named, routes, window, n_buckets)
-        ranges = materialize(_repeated(materialize(fragments, "fragments"), window), "repeats")
-    together = texts.groupBy("slab").cogroup(ranges.groupBy("slab"))
-    return together.applyInArrow(
-        _cut_out, f"doc_id long, n_bytes long, spans {_RANGES_SQL}, kept binary"
-    )
-
-
-def _addressed(documents: DataFrame) -> DataFrame:
-    """The texts with the address of their first byte. A free address follows each text."""
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        free = TaskContext.get().partitionId() << 40
-        for batch in batches:
-            taken = batch["n_bytes"].to_numpy() + 1
-            yield batch.append_column("address", pa.array(free + np.cumsum(taken) - taken))
-            free += int(taken.sum())
-
-    texts = documents.select(
-        F.col("doc_id").cast("long"),
-        text_or_empty().cast("binary").alias("bytes"),
-        F.octet_length(text_or_empty()).cast("long").alias("n_bytes"),
-    )
-    numbered = texts.mapInArrow(number, "doc_id long, bytes binary, n_bytes long, address long")
-    return derive(numbered, slab=f"shiftright(address, {routing.SLAB_BITS})")
-
-
-def _repeated(fragments: DataFrame, window: int) -> DataFrame:
-    """The address ranges to remove: all of a later copy, and the repeats within a first one."""
-    distinct = derive(
-        aggregate(fragments, ["route", "bytes"], owner="min(doc_id)"), digest=_DIGEST
-    )
-    is_crowded = F.col("route") == routing.CROWDED
-    routed, crowded = distinct.where(~is_crowded), distinct.where(is_crowded)
-    verdicts = stack([_merged(routed, window), _compared(crowded, window)])
-    places = project(fragments, "slab", "doc_id", "address", n="length(bytes)", digest=_DIGEST)
-    ranges = derive(
-        join_null_safe(places, verdicts, ["digest"]),
-        own="explode(if(doc_id > owner, array(struct(0L AS start, bigint(n) AS end)), ranges))",
-    )
-    return project(ranges, "slab", start="address + own.start", end="address + own.end")
-
-
-def _merged(distinct: DataFrame, window: int) -> DataFrame:
-    """Each fragment's repeated ``ranges``, from merging the transforms of whole routes."""
-
-    def verdicts(rows: list[tuple], ranges: list) -> pa.RecordBatch:
-        return pa.record_batch(
-            {
-                "digest": pa.array([digest for _, digest, _, _ in rows], pa.binary()),
-                "owner": pa.array([owner for _, _, owner, _ in rows], pa.int64()),
-                "ranges": pa.array(ranges, _RANGES),
-            }
-        )
-
-    def merged(rows: list[tuple]) -> pa.RecordBatch:
-        _, _, owners, texts = zip(*rows)
-        return verdicts(rows, repeated_ranges(texts, owners, window))
-
-    def merge_routes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        texts = in_slabs(derive(rows, n_bytes="bigint(length(bytes))"))
+        unsettled = derive(texts.where("doc_id IS NOT NULL"), origin="slab", address="position")
+        ranges = [project(unsettled.limit(0), "origin", "address", end="address")]
+        for attempt in count():
+            # At first grams are whole 8-byte words, about two thirds as long as a window.
+            gram = window if attempt else 8 * max(window // 12, 1)
+            fragments = shared_fragments(unsettled, Anchoring(window, gram, seed=attempt))
+            if fragments is None:
+                break
+            outcomes = materialize(_merged(_in_parts(fragments, max_load), window), "repeats")
+            ranges.append(outcomes.where("bytes IS NULL").select("origin", "address", "end"))
+            left_over = outcomes.where("bytes IS NOT NULL")
+            unsettled = in_slabs(derive(left_over, n_bytes="end - address").drop("end"))
+    together = texts.groupBy("slab").cogroup(stack(ranges).groupBy("origin"))
+    return together.applyInArrow(_cut_out, _CUT)
+
+
+def shared_fragments(texts: DataFrame, anchoring: Anchoring) -> DataFrame | None:
+    """The stored fragments that could hold a repeat; None if there are none."""
+    (n_windows,) = texts.selectExpr(f"sum(greatest(n_bytes - {anchoring.window - 1}, 0))").first()
+    if not n_windows:
+        return None
+    anchoring = anchoring.sized_for(n_windows)
+    homes = materialize(shared_homes(texts, anchoring), "homes")
+    if homes.isEmpty():
+        return None
+    fragments = derive(routed_fragments(texts, homes, anchoring), load="length(bytes)")
+    return materialize(fragments, "fragments")
+
+
+def _in_parts(fragments: DataFrame, max_load: int) -> DataFrame:
+    """Deal each home's visitors into parts, and give every part the host's fragments."""
+    visitors = fragments.where("NOT is_host")
+    crowded = aggregate(visitors, ["home"], n_parts=f"ceil(sum(load) / {max_load})")
+    placed = attach(fragments, crowded.where("n_parts > 1"), ["home"], salt=Salt("address", 64))
+    parts = """CASE WHEN n_parts IS NULL THEN array(0L)
+                    WHEN is_host THEN sequence(0L, n_parts - 1)
+                    ELSE array(pmod(xxhash64(address), n_parts)) END"""
+    return derive(placed, is_final="is_host OR n_parts IS NULL", part=f"explode({parts})")
+
+
+def _merged(fragments: DataFrame, window: int) -> DataFrame:
+    """The outcomes of merging each part, several small ones at a time."""
+
+    def merge_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in map(_Fragment, *batch.to_pydict().values()))
         waiting, waiting_bytes = [], 0
-        for _, members in groupby(rows, itemgetter(0)):
-            route = list(members)
-            if len({owner for _, _, owner, _ in route}) == 1:
-                yield verdicts(route, [[]] * len(route))
-                continue
-            waiting += route
-            waiting_bytes += sum(len(text) for *_, text in route)
+        for _, members in groupby(rows, attrgetter("home", "part")):
+            waiting.append(list(members))
+            waiting_bytes += sum(len(fragment.bytes) for fragment in waiting[-1])
             if waiting_bytes >= _MERGE_BYTES:
-                yield merged(waiting)
+                yield _outcomes(waiting, window)
                 waiting, waiting_bytes = [], 0
-        if waiting:
-            yield merged(waiting)
+        yield _outcomes(waiting, window)
 
-    by_route = distinct.repartition("route").sortWithinPartitions("route")
-    return by_route.select("route", "digest", "owner", "bytes").mapInArrow(
-        merge_routes, f"digest binary, owner long, ranges {_RANGES_SQL}"
+    by_part = fragments.select(*_Fragment._fields).repartition("home", "part")
+    return by_part.sortWithinPartitions("home", "part").mapInArrow(
+        merge_parts, from_arrow_schema(pa.schema(_OUTCOME))
     )
 
 
-def _compared(distinct: DataFrame, window: int) -> DataFrame:
-    """The same for crowded fragments, whose windows spread over the cluster by their bytes."""
-    starts = derive(distinct, start=f"explode(sequence(0L, length(bytes) - {window}))")
-    windows = project(
-        starts, "digest", "owner", "start", content=f"substring(bytes, int(start) + 1, {window})"
-    )
-    least = aggregate(windows, ["content"], least="min(owner)")
-    own_range = f"struct(start, start + {window} AS end)"
-    return aggregate(
-        join_null_safe(windows, least, ["content"]),
-        ["digest", "owner"],
-        ranges=f"collect_list(if(owner > least, {own_range}, NULL))",
-    )
+def _outcomes(parts: list[list[_Fragment]], window: int) -> pa.RecordBatch:
+    """Equal fragments enter the merge as one, under their least id; the later ones go whole."""
+    owners, contested = {}, set()
+    for part in parts:
+        for fragment in part:
+            owners[fragment.bytes] = min(fragment.doc_id, owners.get(fragment.bytes, 2**63))
+        distinct = {fragment.bytes for fragment in part}
+        if len(distinct) > 1:
+            contested |= distinct
+    texts = sorted(contested)
+    found = repeated_ranges(texts, [owners[text] for text in texts], window) if texts else []
+    repeats = dict(zip(texts, found))
+
+    def outcomes(fragment: _Fragment) -> Iterator[tuple]:
+        *_, origin, doc_id, address, text = fragment
+        ranges = [(0, len(text))] if doc_id > owners[text] else repeats.get(text, [])
+        for start, end in ranges:
+            yield origin, None, address + start, address + end, None
+        if not fragment.is_final:
+            # The other windows overlap a repeated range by up to one byte less than a window.
+            starts = [0, *(end - window + 1 for _, end in ranges)]
+            ends = [*(start + window - 1 for start, _ in ranges), len(text)]
+            for start, end in zip(starts, ends):
+                if end - start >= window:
+                    yield origin, doc_id, address + start, address + end, text[start:end]
+
+    rows = [outcome for part in parts for fragment in part for outcome in outcomes(fragment)]
+    return pa.RecordBatch.from_struct_array(pa.array(rows, _OUTCOME))
 
 
 def _cut_out(texts: pa.Table, ranges: pa.Table) -> pa.Table:
     """Unite one slab's overlapping or touching ranges, and take them out of its texts."""
-    starts, ends = np.sort(ranges["start"].to_numpy()), np.sort(ranges["end"].to_numpy())
+    starts, ends = np.sort(ranges["address"].to_numpy()), np.sort(ranges["end"].to_numpy())
     follows_gap = starts > np.append(-1, ends)[:-1]
     starts, ends = starts[follows_gap], ends[np.roll(follows_gap, -1)]
-    addresses = texts["address"].to_numpy()
+    addresses = texts["position"].to_numpy()
     limits = np.searchsorted(starts, [addresses, pc.add(addresses, texts["n_bytes"]).to_numpy()])
     spans, kept = [], []
     for text, address, first, last in zip(texts["bytes"].to_pylist(), addresses, *limits):

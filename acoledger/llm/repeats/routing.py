@@ -1,12 +1,12 @@
 """Deciding which stretches of text must meet in a merge.
 
 A window's anchor is the least hash of the grams inside it, so equal windows have equal anchors
-and neighbouring windows mostly share one. Windows whose anchor no other document has cannot be
-repeats, and go nowhere. All others take the route of their anchor, which is named after the
-first place in the corpus that has it. The anchors of a copied passage thus share a route, and
-the passage travels in one piece. Hash collisions only ever send more text to a merge.
+and neighbouring windows mostly share one. Windows whose anchor no other id has cannot be repeats,
+and go nowhere. All others go to their anchor's home: the piece of text, of at most 16 kB, in which
+the smallest id has it. The anchors of a copied passage thus share a home, and the passage travels
+there as one fragment, however many copies it has. Hash collisions only send more text to a merge.
 
-Every byte has an address. A document belongs to the slab in which its first address lies.
+Texts come as ``doc_id``, ``bytes``, the ``address`` of their first byte and their ``slab``.
 """
 
 from collections.abc import Iterator
@@ -17,22 +17,31 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-SLAB_BITS = 22
-# The route of anchors with more text than one merge should hold.
-CROWDED = -1
-
-_PLACE_BITS = 6
-_WIDEST_STRETCH_BITS = 8
-_ROUTE_LOAD_BITS = 14
-_LOAD_BYTES = 128
-_PIECE = 1 << 15
-_CORPUS_BYTES_PER_BUCKET = 1 << 23
+_PIECE = 1 << 14
+_ANCHORS_PER_BUCKET = 1 << 19
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _HALF = np.uint64(32)
 
-_CENSUS = "bucket long, slab long, anchors array<int>, places array<short>, tallies array<int>"
-_ROUTES = "slab long, bucket long, anchors array<int>, routes array<long>"
-_FRAGMENTS = "slab long, doc_id long, address long, route long, bytes binary"
+_CENSUS = (
+    "bucket long, slab long, anchors array<int>, owners array<long>, homes array<long>,"
+    " shared array<boolean>"
+)
+_HOMES = "slab long, bucket long, anchors array<int>, homes array<long>"
+_FRAGMENTS = "origin long, doc_id long, address long, home long, is_host boolean, bytes binary"
+
+
+class Anchoring(NamedTuple):
+    """Windows are anchored by their grams of ``gram`` bytes, and counted in ``n_buckets``."""
+
+    window: int
+    gram: int
+    n_buckets: int = 1
+    seed: int = 0
+
+    def sized_for(self, n_windows: int) -> "Anchoring":
+        """With enough buckets that each gets about half a million anchors."""
+        n_anchors = 2 * n_windows // (self.window - self.gram + 2)
+        return self._replace(n_buckets=n_anchors // _ANCHORS_PER_BUCKET + 1)
 
 
 class Runs(NamedTuple):
@@ -57,13 +66,13 @@ def _lists(firsts: np.ndarray, values: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(firsts, len(values)).astype(np.int32), values)
 
 
-def _window_anchors(data: bytes, window: int) -> np.ndarray:
-    """Each window's least gram hash. Grams are whole 8-byte words, about two thirds as long."""
-    gram = 8 * max(window // 12, 1)
-    words = np.ndarray(len(data) - 7, "<u8", data, strides=1) * _ODD
+def _window_anchors(data: bytes, anchoring: Anchoring) -> np.ndarray:
+    """Each window's least gram hash. A gram is hashed as the 8-byte words that cover it."""
+    window, gram, _, seed = anchoring
+    words = (np.ndarray(len(data) - 7, "<u8", data, strides=1) + np.uint64(seed)) * _ODD
     words ^= words >> _HALF
     least = np.zeros(len(data) - gram + 1, np.uint64)
-    for skip in range(0, gram, 8):
+    for skip in (*range(0, gram - 8, 8), gram - 8):
         least += words[skip : skip + len(least)]
         least *= _ODD
     covered = 1
@@ -72,16 +81,16 @@ def _window_anchors(data: bytes, window: int) -> np.ndarray:
     return least
 
 
-def anchor_runs(texts: list[bytes], window: int, n_buckets: int) -> Runs:
+def anchor_runs(texts: list[bytes], anchoring: Anchoring) -> Runs:
     """The runs of all windows of the texts. A key is a bucket, then 32 more bits of the anchor."""
-    data = b"".join(texts)
+    data, window = b"".join(texts), anchoring.window
     ends = np.cumsum([len(text) for text in texts], dtype=np.int64)
     begins = np.append(0, ends[:-1])
     edges = np.union1d(ends, ends - window + 1)
     n_windows = max(len(data) - window + 1, 0)
     starts, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for base in range(0, n_windows, _PIECE):
-        own = _window_anchors(data[base : base + _PIECE + window - 1], window)
+        own = _window_anchors(data[base : base + _PIECE + window - 1], anchoring)
         changes = np.append(True, own[1:] != own[:-1])
         changes[edges[slice(*np.searchsorted(edges, [base, base + len(own)]))] - base] = True
         firsts = np.flatnonzero(changes)
@@ -90,43 +99,48 @@ def anchor_runs(texts: list[bytes], window: int, n_buckets: int) -> Runs:
     starts, anchors = np.concatenate(starts), np.concatenate(anchors)
     counts, rows = np.diff(starts, append=n_windows), np.searchsorted(ends, starts, "right")
     mixed = (anchors ^ anchors >> _HALF) * _ODD
-    keys = (mixed >> _HALF) % np.uint64(n_buckets) << _HALF | mixed.astype(np.uint32)
+    keys = (mixed >> _HALF) % np.uint64(anchoring.n_buckets) << _HALF | mixed.astype(np.uint32)
     is_inside = starts + window <= ends[rows]
     columns = (keys.view(np.int64), rows, starts - begins[rows], counts)
     return Runs(*(column[is_inside] for column in columns))
 
 
-def bucket_count(corpus_bytes: int) -> int:
-    """Enough buckets that each gets about a million anchors."""
-    return corpus_bytes // _CORPUS_BYTES_PER_BUCKET + 1
+def _pieces(texts: pa.Table | pa.RecordBatch, runs: Runs) -> np.ndarray:
+    """The address of the piece in which each run starts."""
+    return texts["address"].to_numpy()[runs.rows] + (runs.offsets & -_PIECE)
 
 
-def shared_routes(texts: DataFrame, window: int, n_buckets: int, max_load: int) -> DataFrame:
-    """Per ``slab`` and ``bucket``, its ``anchors`` that several documents have, with ``routes``.
+def _elect(owners: np.ndarray, homes: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Per group of rows: the least owner, its first home, and whether there are other owners."""
+    least = np.minimum.reduceat(owners, firsts)
+    is_other = owners != np.repeat(least, np.diff(firsts, append=len(owners)))
+    home = np.minimum.reduceat(np.where(is_other, np.iinfo(np.int64).max, homes), firsts)
+    return least, home, np.logical_or.reduceat(is_other, firsts)
+
+
+def shared_homes(texts: DataFrame, anchoring: Anchoring) -> DataFrame:
+    """Per ``slab`` and ``bucket``, its ``anchors`` that several ids have, with their ``homes``.
 
     A slab reports each anchor once, so one that a third of all documents have weighs no more
-    in its bucket than there are slabs. A tally is twice the anchor's load, in units of 128
-    bytes, plus one if several texts of the slab have it.
+    in its bucket than there are slabs.
     """
 
     def census(slab: pa.RecordBatch) -> pa.RecordBatch:
-        runs = anchor_runs(slab["bytes"].to_pylist(), window, n_buckets)
+        runs = anchor_runs(slab["bytes"].to_pylist(), anchoring)
         order = np.argsort(runs.keys)
-        keys, rows = runs.keys[order], runs.rows[order]
-        firsts = _firsts(keys)
-        loads = np.add.reduceat((runs.counts[order] + window) // _LOAD_BYTES + 1, firsts)
-        in_several = np.minimum.reduceat(rows, firsts) < np.maximum.reduceat(rows, firsts)
-        addresses = slab["address"].to_numpy()[rows] + runs.offsets[order]
-        places = np.minimum.reduceat(addresses, firsts) >> _PLACE_BITS
-        buckets = keys[firsts] >> 32
-        cuts = _firsts(buckets)
+        firsts = _firsts(runs.keys[order])
+        keys = runs.keys[order[firsts]]
+        ids, pieces = slab["doc_id"].to_numpy()[runs.rows[order]], _pieces(slab, runs)[order]
+        owners, homes, shared = _elect(ids, pieces, firsts)
+        cuts = _firsts(keys >> 32)
         return pa.record_batch(
             {
-                "bucket": buckets[cuts],
+                "bucket": keys[cuts] >> 32,
                 "slab": np.full(len(cuts), slab["slab"][0].as_py()),
-                "anchors": _lists(cuts, keys[firsts].astype(np.int32)),
-                "places": _lists(cuts, places.astype(np.int16)),
-                "tallies": _lists(cuts, (2 * loads + in_several).astype(np.int32)),
+                "anchors": _lists(cuts, keys.astype(np.int32)),
+                "owners": _lists(cuts, owners),
+                "homes": _lists(cuts, homes),
+                "shared": _lists(cuts, shared),
             }
         )
 
@@ -136,77 +150,61 @@ def shared_routes(texts: DataFrame, window: int, n_buckets: int, max_load: int)
             for first, length in zip(firsts, np.diff(firsts, append=batch.num_rows)):
                 yield census(batch.slice(first, length))
 
-    def route(bucket: pa.Table) -> pa.Table:
+    def answer(bucket: pa.Table) -> pa.Table:
         bucket = bucket.sort_by("slab").combine_chunks()
-        anchors, places, tallies = (
-            pc.list_flatten(bucket[name]).to_numpy() for name in ("anchors", "places", "tallies")
+        anchors, owners, homes, shared_in_slab = (
+            pc.list_flatten(bucket[name]).to_numpy() for name in bucket.column_names[2:]
         )
         slabs = bucket["slab"].to_numpy()[pc.list_parent_indices(bucket["anchors"]).to_numpy()]
-        places = slabs << (SLAB_BITS - _PLACE_BITS) | places.view(np.uint16)
         order = np.argsort(anchors)
         firsts = _firsts(anchors[order])
-        reports = np.diff(firsts, append=len(order))
-        routes = _routes(
-            np.minimum.reduceat(places[order], firsts),
-            np.add.reduceat(tallies[order] >> 1, firsts, dtype=np.int64),
-            max_load,
-        )
+        _, homes, shared = _elect(owners[order], homes[order], firsts)
         group = np.empty_like(order)
-        group[order] = np.repeat(np.arange(len(firsts)), reports)
-        is_shared = (reports[group] > 1) | (tallies & 1 == 1)
+        group[order] = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(order)))
+        is_shared = shared[group] | shared_in_slab
         cuts = _firsts(slabs[is_shared])
         return pa.table(
             {
                 "slab": slabs[is_shared][cuts],
                 "bucket": np.full(len(cuts), bucket["bucket"][0].as_py()),
                 "anchors": _lists(cuts, anchors[is_shared]),
-                "routes": _lists(cuts, routes[group[is_shared]]),
+                "homes": _lists(cuts, homes[group[is_shared]]),
             }
         )
 
-    return texts.mapInArrow(census_of_slabs, _CENSUS).groupBy("bucket").applyInArrow(route, _ROUTES)
-
-
-def _routes(first_places: np.ndarray, loads: np.ndarray, max_load: int) -> np.ndarray:
-    """The stretch around each first place: the more load, the shorter, so merges stay small."""
-    load_bits = np.ceil(np.log2(loads)).astype(np.int64)
-    stretch_bits = np.clip(_ROUTE_LOAD_BITS - load_bits, 0, _WIDEST_STRETCH_BITS)
-    routes = (first_places >> stretch_bits) * (_WIDEST_STRETCH_BITS + 1) + stretch_bits
-    return np.where(loads * _LOAD_BYTES > max_load, CROWDED, routes)
+    return texts.mapInArrow(census_of_slabs, _CENSUS).groupBy("bucket").applyInArrow(answer, _HOMES)
 
 
-def routed_fragments(texts: DataFrame, routes: DataFrame, window: int, n_buckets: int) -> DataFrame:
-    """The ``bytes`` of consecutive windows on one ``route``, with their ``address``.
+def routed_fragments(texts: DataFrame, homes: DataFrame, anchoring: Anchoring) -> DataFrame:
+    """The ``bytes`` of consecutive windows with one ``home``, and their ``address``.
 
-    Crowded windows are cut at every change of anchor, so that the inside of a very common
-    passage gives equal fragments whatever surrounds it.
+    A fragment ``is_host`` if it lies in its home itself. ``origin`` is passed on from its text.
     """
 
     def cut(slab: pa.Table, shared: pa.Table) -> pa.Table:
         texts, shared = slab["bytes"].to_pylist(), shared.combine_chunks()
-        runs = anchor_runs(texts, window, n_buckets)
+        runs = anchor_runs(texts, anchoring)
         buckets = shared["bucket"].take(pc.list_parent_indices(shared["anchors"])).to_numpy()
         keys = buckets << 32 | pc.list_flatten(shared["anchors"]).to_numpy().view(np.uint32)
         entries = pc.index_in(runs.keys, pa.array(keys)).fill_null(-1).to_numpy()
-        _, rows, offsets, counts = (column[entries >= 0] for column in runs)
-        entries = entries[entries >= 0]
-        ways = pc.list_flatten(shared["routes"]).to_numpy()[entries]
-
-        windows_skipped = offsets - (np.cumsum(counts) - counts)
-        crowded_anchors = np.where(ways == CROWDED, entries, -1)
-        firsts = _firsts(rows, ways, windows_skipped, offsets // _PIECE, crowded_anchors)
-        rows, starts = rows[firsts], offsets[firsts]
-        ends = starts + np.add.reduceat(counts, firsts) + window - 1
+        runs = Runs(*(column[entries >= 0] for column in runs))
+        ways = pc.list_flatten(shared["homes"]).to_numpy()[entries[entries >= 0]]
+
+        pieces = _pieces(slab, runs)
+        windows_skipped = runs.offsets - (np.cumsum(runs.counts) - runs.counts)
+        firsts = _firsts(pieces, ways, windows_skipped)
+        rows, starts = runs.rows[firsts], runs.offsets[firsts]
+        ends = starts + np.add.reduceat(runs.counts, firsts) + anchoring.window - 1
         spans = zip(rows.tolist(), starts.tolist(), ends.tolist())
-        pieces = [texts[row][start:end] for row, start, end in spans]
         return pa.table(
             {
-                "slab": slab["slab"].take(rows),
+                "origin": slab["origin"].take(rows),
                 "doc_id": slab["doc_id"].take(rows),
                 "address": slab["address"].to_numpy()[rows] + starts,
-                "route": ways[firsts],
-                "bytes": pa.array(pieces, pa.binary()),
+                "home": ways[firsts],
+                "is_host": ways[firsts] == pieces[firsts],
+                "bytes": pa.array([texts[row][start:end] for row, start, end in spans], pa.binary()),
             }
         )
 
-    return texts.groupBy("slab").cogroup(routes.groupBy("slab")).applyInArrow(cut, _FRAGMENTS)
+    return texts.groupBy("slab").cogroup(homes.groupBy("slab")).applyInArrow(cut, _FRAGMENTS)

@@ -1,14 +1,15 @@
 import os
 import random
 import re
+import string
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from acoledger.llm.repeats import bwt
+from acoledger.llm.repeats import bwt, removal
 from acoledger.llm.repeats.removal import remove_repeats
-from acoledger.llm.repeats.routing import anchor_runs
+from acoledger.llm.repeats.routing import Anchoring, anchor_runs
 from tests.llm.support import ODD_ROWS, corpus, prose, with_clashing_columns
 
 
@@ -69,10 +70,11 @@ def test_a_merge_finds_exactly_the_repeated_windows(seed):
         assert covered == {at for at, is_cut in enumerate(mask) if is_cut}
 
 
-def test_every_window_has_one_anchor_that_only_its_bytes_decide():
+@pytest.mark.parametrize("gram", [32, 50])
+def test_every_window_has_one_anchor_that_only_its_bytes_decide(gram):
     texts = [b"", prose(1, 9000).encode(), b"x" * 49, b"x" * 50, b"x" * 99, prose(1, 9000).encode()]
     anchors = {}
-    runs = anchor_runs(texts, 50, 7)
+    runs = anchor_runs(texts, Anchoring(50, gram, 7))
     for key, row, offset, count in zip(*runs):
         for at in range(offset, offset + count):
             assert anchors.setdefault(texts[row][at : at + 50], key) == key
@@ -91,7 +93,7 @@ def patchwork() -> list[tuple]:
     return [(rng.randrange(100, 250), "".join(patch() for _ in range(4))) for _ in range(200)]
 
 
-@pytest.mark.parametrize("max_load", [4 << 20, 2000], ids=["merged", "partly crowded"])
+@pytest.mark.parametrize("max_load", [4 << 20, 2000, 200], ids=["whole", "split", "all split"])
 def test_removal_equals_brute_force(spark, max_load):
     long_copy = (2**62 + 1, ODD_ROWS[-1][1][1000:].replace("bafi ", "bifa "))
     rows = ODD_ROWS + patchwork() + [long_copy, (9, "q" * 49), (10, "q" * 50), (11, "q" * 70_000)]
@@ -99,6 +101,39 @@ def test_removal_equals_brute_force(spark, max_load):
     assert_exact(remove_repeats(documents, 50, max_load), rows, 50)
 
 
+def test_a_crowd_under_one_id_is_settled_too(spark):
+    rows = [*[(5, "q" * 40_000 + prose(1, 30))] * 4, *[(3, prose(1, 30))] * 50, (4, "q" * 50)]
+    rows += [(6, "a" + "z" * 45 + "b" * 9), *[(6, "z" * 900)] * 9, *[(7, "z" * 900)] * 9]
+    assert_exact(remove_repeats(corpus(spark, rows), 50, max_load=1000), rows, 50)
+
+
+@pytest.mark.parametrize("changed_words", [0, 2], ids=["exact copies", "near copies"])
+def test_fragments_per_copy_do_not_grow_with_the_group(spark, monkeypatch, changed_words):
+    in_parts, rng = removal._in_parts, random.Random(0)
+
+    def copy():
+        words = prose(8, 100).split()
+        for at in rng.sample(range(100), changed_words):
+            # Unrelated edits: ones that coincide are repeats of their own, with their own homes.
+            words[at] = "".join(rng.choices(string.ascii_letters + string.punctuation, k=6))
+        return " ".join(words)
+
+    def fragments_per_copy(n_copies):
+        rows, merges = [(key, copy()) for key in range(n_copies)], []
+
+        def recorded(*arguments):
+            merges.extend(in_parts(*arguments).groupBy("home", "part").count().collect())
+            return in_parts(*arguments)
+
+        monkeypatch.setattr(removal, "_in_parts", recorded)
+        assert_exact(remove_repeats(corpus(spark, rows), max_load=50_000), rows, 50)
+        assert max(merge["count"] for merge in merges) < 1200
+        return sum(merge["count"] for merge in merges) / n_copies
+
+    few, many = fragments_per_copy(500), fragments_per_copy(5000)
+    assert many <= 1.3 * few and many <= 1.1 + 6 * changed_words
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "a" * 30), (2, "a" * 30), (3, "a" * 60)]])
 def test_nothing_to_remove(spark, rows):
     assert_exact(remove_repeats(corpus(spark, rows).coalesce(1)), rows, 50)
