@@ -32,6 +32,7 @@ _GOVERNING_LIST_FIRST = [
     *ascending(f"array_position(array({literals(LIST_KINDS)}), list_kind)"),
     *descending("file_name"),
 ]
+_SIDES = ("enrolled", "unresolved", "assigned")
 # Per count, the months in which it includes a person or an id without one.
 _COUNTED_MONTHS = {
     "enrolled_persons": "enrolled",
@@ -54,14 +55,16 @@ def governing_lists(list_runs: DataFrame) -> DataFrame:
     return first_per_group(offered, _ACO_MONTH, _GOVERNING_LIST_FIRST)
 
 
-def governing_list_gap(list_runs: DataFrame, directory: DataFrame, assigned: DataFrame) -> DataFrame:
+def governing_list_gap(
+    list_runs: DataFrame, directory: DataFrame, assigned: DataFrame
+) -> DataFrame:
     """Each ACO-month's governing list, and the people whom it enrolls against those ``assigned``.
 
     Both sides meet as one row of month masks per person and year, and become months only in the
     map side of the last count.
     """
     lists = materialize(governing_lists(list_runs), "governing-lists")
-    governed = pack(project(lists, *LIST_FILE, "year_month")).withColumnRenamed("months", "governed")
+    governed = project(pack(lists.select(*LIST_FILE, "year_month")), *_LIST_YEAR, governed="months")
     listed = project(list_runs, *_LIST_YEAR, "bene_mbi_id", "months")
     enrolled = restrict(attach(listed, governed, _LIST_YEAR, "inner", BY_MBI), "governed")
     person_year = (*ACO_PERSON, "base_month")
@@ -77,16 +80,16 @@ def governing_list_gap(list_runs: DataFrame, directory: DataFrame, assigned: Dat
             project(assigned.where(_HAS_REAL_MONTHS), *person_year, assigned="months"),
         ]
     )
-    masks = {side: f"coalesce(bit_or({side}), 0)" for side in ("enrolled", "unresolved", "assigned")}
-    people = derive(aggregate(sides, (*person_year, "unknown_id"), **masks), months=" | ".join(masks))
+    masks = {side: f"coalesce(bit_or({side}), 0)" for side in _SIDES}
+    people = aggregate(sides, (*person_year, "unknown_id"), **masks)
     month = "int(right(year_month, 2)) - 1"
     counts = aggregate(
-        unpack(people, *_ACO_MONTH, *masks),
+        unpack(derive(people, months=" | ".join(_SIDES)), *_ACO_MONTH, *_SIDES),
         _ACO_MONTH,
         **{name: f"sum(getbit({mask}, {month}))" for name, mask in _COUNTED_MONTHS.items()},
     )
     return project(
         lists.join(counts, list(_ACO_MONTH)),
-        *(*_ACO_MONTH, "file_count", "file_name AS governing_file_name", "list_kind", "is_off_year"),
-        *_COUNTED_MONTHS,
+        *(*_ACO_MONTH, "file_count", "file_name AS governing_file_name", "list_kind"),
+        *("is_off_year", *_COUNTED_MONTHS),
     )

@@ -167,6 +167,6 @@ def published_ledger(ledger: Ledger, build: Version) -> Ledger:
 
 
 def layered_over(ledger: Ledger, build: Version, names: Iterable[str] = LAYER_OF) -> Ledger:
-    """A ledger with the same settings that takes the named tables from ``build``, if it has them."""
+    """A ledger with the same settings that reads those of the named tables that ``build`` has."""
     published = build.read_all(name for name in names if name in build.tables)
     return LayeredLedger(ledger.raw, ledger.cap, ledger.lookups, published)

@@ -31,9 +31,9 @@ def test_one_list_governs_a_month_and_differs_from_assignment(spark):
     ledger = ledger_of(
         spark,
         assignment_months=[
-            {"aco_id": "A", "bene_member_month": month, "file_name": name, "current_bene_mbi_id": id_}
-            for (month, name), ids in lists.items()
-            for id_ in ids
+            dict(aco_id="A", bene_member_month=month, file_name=name, current_bene_mbi_id=mbi)
+            for (month, name), mbis in lists.items()
+            for mbi in mbis
         ],
         member_months=[{"person_id": person} for person in ("ann", "bob", "cat", "dan")],
         claims_mbi_xref=[{"prvs_num": "ann's old id", "crnt_num": "ann"}],
@@ -67,9 +67,8 @@ def test_the_latest_roster_names_the_clinic_and_clinics_rank_by_their_ratio(spar
         " dm_filter STRING",
     )
     people = ("ann", "bob", "cat", "dan", "eve", "fay")
-    directory = constant_table(
-        spark, [*zip(people, people), ("ann's old id", "ann")], "bene_mbi_id STRING, person_id STRING"
-    )
+    ids = [*zip(people, people), ("ann's old id", "ann")]
+    directory = constant_table(spark, ids, "bene_mbi_id STRING, person_id STRING")
     months = [
         *[("ann", 100, 200.0), ("ann", 900, None), ("bob", 200, 100.0), ("bob", None, 100.0)],
         *[("cat", 50, 50.0), ("dan", 300, 100.0), ("eve", 1, 100.0), ("fay", 5, 0.0)],

@@ -32,7 +32,7 @@ def capped(spark):
     """Rates of 100 a month. The cohorts' mean scores are 2, 1, 1 and 1, so R is 1.25."""
     book = benchmark("A", historical=(1200,) * 4)
     book.cohorts("bnmrk_table_1", "Score", "BY3", (1,) * 4, section_code="C")
-    people = {"p": (1, 1.5), "q": (1, 2.5), "r": (2, 1.0), "s": (3, 1.0), "t": (4, 1.0), "u": (4, None)}
+    people = dict(p=(1, 1.5), q=(1, 2.5), r=(2, 1.0), s=(3, 1.0), t=(4, 1.0), u=(4, None))
     ledger = ledger_of(
         spark,
         workbook_cells=book + annual("A") + quarterly("A", person_years=(25,) * 4),
@@ -54,8 +54,11 @@ def capped(spark):
     ids=["sound", "cap not applied", "one cent", "missing"],
 )
 def test_capped_rates_must_add_up_to_the_acos_figure(capped, capped_rate, observed, severity):
-    rates = capped.member_rates.withColumn("risk_adjusted_benchmark_pmpm_capped", F.expr(capped_rate))
-    ledger = capped.replacing(member_rates=rates, risk_adjusted_quarters=capped.risk_adjusted_quarters)
+    tampered = {"risk_adjusted_benchmark_pmpm_capped": F.expr(capped_rate)}
+    ledger = capped.replacing(
+        member_rates=capped.member_rates.withColumns(tampered),
+        risk_adjusted_quarters=capped.risk_adjusted_quarters,
+    )
     # Seven points of risk at 100, times the factor 1.03 / 1.25.
     assert tuples(members.member_rates(ledger).drop("aco_id", "performance_year")) == [
         ("capped", "total", 5, approx(observed), approx(576.8), severity),
@@ -81,10 +84,11 @@ def test_assigned_months_without_a_cohort_or_against_their_flag(spark):
         listed("other list", 2, file_name="P.QALR.2025Q2.D250701.csv"),
     ]
     span = {"data_source": "claims", "enrollment_start_date": date(2020, 1, 1)}
+    people = {"unlisted", *(row["current_bene_mbi_id"] for row in lists)}
     ledger = ledger_of(
         spark,
         assignment_months=lists,
-        member_months=paid_months("A", {"unlisted", *(row["current_bene_mbi_id"] for row in lists)}),
+        member_months=paid_months("A", people),
         eligibility_spans=[{**span, "person_id": "typed by span", "medicare_status_code": "10"}],
     )
     assert tuples(assignment.member_assignment(ledger)) == [
@@ -96,10 +100,11 @@ def test_assigned_months_without_a_cohort_or_against_their_flag(spark):
 
 def test_several_acos_warn_and_the_latest_quarter_of_the_lowest_serves(spark):
     lowest_in_q2 = benchmark("B", historical=(2400,) * 4) + annual("B") + quarterly("B", quarter=2)
+    others = plain_aco("A") + quarterly("B") + plain_aco("C", quarter=2)
     alone = [{**cell, "performance_year": "2024"} for cell in plain_aco("D")]
     ledger = ledger_of(
         spark,
-        workbook_cells=plain_aco("A") + lowest_in_q2 + quarterly("B") + plain_aco("C", quarter=2) + alone,
+        workbook_cells=lowest_in_q2 + others + alone,
         member_months=paid_months("A", "pq") + paid_months("Z", "r"),
     )
     assert tuples(serving_projection_by_year(spark, ledger)) == [

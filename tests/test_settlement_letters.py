@@ -109,8 +109,9 @@ def lettered(spark):
     # Cells that look like fields but lie in the wrong column.
     book.cohorts("stlmt_table_2", None, "Performance Year", (9999,) * 4, section_code="A")
     book.cohorts("stlmt_table_2", None, "Benchmark Period", (9999,) * 4, section_code="G")
-    for letter, kind, column, value in (("A", "TOTAL", "Benchmark Period", 61), ("I", "CODE", "PY", 62)):
-        book.cell("stlmt_table_2", None, "Total", column, value, section_code=letter, row_kind=kind)
+    total = {"section_code": "A", "row_kind": "TOTAL"}
+    book.cell("stlmt_table_2", None, "Total", "Benchmark Period", 61, **total)
+    book.cell("stlmt_table_2", None, "Line", "PY", 62, section_code="I", row_kind="CODE")
     for block, hundreds in {"CMS-HCC": 100, "Demographic": 200, "Frailty": 900}.items():
         title = f"National Assignable FFS Mean {block} Risk Scores"
         for tens, column in {10: "BY1", 20: "BY2", 30: "BY3", 40: "PY"}.items():

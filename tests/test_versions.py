@@ -12,6 +12,7 @@ from acoledger.sources.versions import SupersededError, VersionedFolder
 from tests.support.rows import tuples
 
 TABLES = ("first", "second")
+CHANGES = [(Folder, "make"), (Folder, "mark"), (Folder, "move_to"), (OwnFolder, "remove")]
 
 
 class Killed(BaseException):
@@ -42,7 +43,7 @@ def break_the_file_system(patch, step, is_lasting):
         if (now := next(steps)) == step or is_lasting and now > step:
             raise Killed if is_lasting else RuntimeError("lost connection")
 
-    for owner, name in [(Folder, "make"), (Folder, "mark"), (Folder, "move_to"), (OwnFolder, "remove")]:
+    for owner, name in CHANGES:
 
         def fragile(*arguments, change=getattr(owner, name)):
             may_fail()
