@@ -65,8 +65,8 @@ class Mix:
     """A solved mix. ``sources`` has ``source_size``, ``target``, ``tilt`` and ``cutoff``.
 
     A null source is a source of its own. A null or wordless text has size zero and is not
-    taken. Rows equal in id, text and source are taken equally often. Other columns play no
-    part, and an empty table gives an empty mix.
+    taken, and a very long one is taken whole or not at all. Rows equal in id, text and source are
+    taken equally often. Other columns play no part, and an empty table gives an empty mix.
     """
 
     sources: DataFrame

@@ -110,7 +110,7 @@ class HashTables:
     def tuned(
         self, queries: np.ndarray, true: Pairs, chance: Pairs, recall: float, max_hashes: int
     ) -> "HashTables":
-        """The index that meets the fewest ``chance`` pairs and at least ``recall`` of the true ones.
+        """The index that meets ``recall`` of the true pairs and the fewest ``chance`` ones.
 
         It has at most this one's tables and probes, and is exact if nothing else will do.
         """

@@ -183,9 +183,9 @@ def _best_matches(asked: pa.Table, stored: pa.Table, dimensions: int, k: int) ->
     found = [(vector_ids[:0], vector_ids[:0], np.zeros(0))]
     for start in range(0, len(asked) if len(stored) else 0, _ROWS_AT_ONCE):
         block = asked.slice(start, _ROWS_AT_ONCE)
-        query_ids = block["id"].to_numpy()
+        query_ids, queries = block["id"].to_numpy(), _matrix(block["vector"], dimensions)
         are_new = ~_met_before(block, stored) & (query_ids[:, None] != vector_ids)
-        for query_id, query, is_new in zip(query_ids, _matrix(block["vector"], dimensions), are_new):
+        for query_id, query, is_new in zip(query_ids, queries, are_new):
             # Unlike a BLAS product, this sums a pair in the same order wherever it stands.
             scores = np.einsum("vd,d->v", vectors[is_new], query)
             last = np.partition(scores, -k)[-k] if len(scores) > k else -np.inf

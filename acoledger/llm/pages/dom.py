@@ -29,7 +29,7 @@ _IGNORED = frozenset(
     "area base body col embed head html img input link meta param source track wbr".split()
 )
 _RAW_TEXT = "iframe noembed noframes noscript script style textarea title".split()
-_EMBEDDED = "annotation annotation-xml audio canvas mphantom object select svg template video".split()
+_EMBEDDED = "annotation annotation-xml audio canvas object select svg template video".split()
 # The tags that end an unread element, or that open another of its kind inside it.
 _UNREAD = {
     tag: re.compile(rf"<({slash}){tag}(?=[\s/>])[^>]*+>?", re.IGNORECASE)

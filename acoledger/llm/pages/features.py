@@ -40,7 +40,8 @@ _GROUP_OF_TAG = {tag: n for n, tags in enumerate(_TAG_GROUPS.values()) for tag i
 _BIT_OF_NAME = {name: 1 << n for n, names in enumerate(NAMES.values()) for name in names.split()}
 # Words by which a name states a property of its element, as in "has-sidebar" or "tag-social".
 _QUALIFIERS = frozenset(
-    "has with without no is category tag topic format status layout open closed enabled free".split()
+    """has with without no is open closed enabled free
+    category tag topic format status layout""".split()
 )
 _NAMING = ("class", "id", "role", "itemprop", "aria-label")
 _NAME_TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")

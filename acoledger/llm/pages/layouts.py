@@ -19,7 +19,14 @@ _SEMANTIC_TAGS = {
     "comments": "section",
 }
 _ARTICLE_NAMES = (" {}", " {}-ann", " category-{}", " tag-{} hentry", " has-{}", " {}-free")
-_WRAPPER_NAMES = ("layout has-{}", "with-{}", "content-{}-wrap", "{}-right", "page {}-open", "row {}")
+_WRAPPER_NAMES = (
+    "layout has-{}",
+    "with-{}",
+    "content-{}-wrap",
+    "{}-right",
+    "page {}-open",
+    "row {}",
+)
 
 
 class _Site:
@@ -99,7 +106,8 @@ class _Site:
         return self.part("sidebar", self.some(0.6, self.caption) + body)
 
     def card(self) -> str:
-        return f'<article class="post"><h2>{self.link(8)}</h2>{self.some(0.7, self.teaser)}</article>'
+        title = f"<h2>{self.link(8)}</h2>"
+        return f'<article class="post">{title}{self.some(0.7, self.teaser)}</article>'
 
     def teaser(self) -> str:
         return f"<p>{self.blurb()} {self.some(0.4, self.link)}</p>"

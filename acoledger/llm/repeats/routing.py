@@ -196,6 +196,7 @@ def routed_fragments(texts: DataFrame, homes: DataFrame, anchoring: Anchoring) -
         rows, starts = runs.rows[firsts], runs.offsets[firsts]
         ends = starts + np.add.reduceat(runs.counts, firsts) + anchoring.window - 1
         spans = zip(rows.tolist(), starts.tolist(), ends.tolist())
+        fragments = [texts[row][start:end] for row, start, end in spans]
         return pa.table(
             {
                 "origin": slab["origin"].take(rows),
@@ -203,7 +204,7 @@ def routed_fragments(texts: DataFrame, homes: DataFrame, anchoring: Anchoring) -
                 "address": slab["address"].to_numpy()[rows] + starts,
                 "home": ways[firsts],
                 "is_host": ways[firsts] == pieces[firsts],
-                "bytes": pa.array([texts[row][start:end] for row, start, end in spans], pa.binary()),
+                "bytes": pa.array(fragments, pa.binary()),
             }
         )
 

@@ -16,7 +16,7 @@ _SLAB_BITS = 22
 
 
 def in_slabs(rows: DataFrame) -> DataFrame:
-    """A stored copy of ``rows``, with the ``position`` of their non-null ``bytes`` and its ``slab``.
+    """``rows``, stored, with the ``position`` of their non-null ``bytes`` and its ``slab``.
 
     Every byte has a position of its own, and a free one follows each row. A row belongs to the
     4 MB slab in which it starts. Positions follow the row order, so they are fixed by being stored.

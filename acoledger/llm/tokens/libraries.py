@@ -58,10 +58,8 @@ class JsonTokenizer:
             and isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
-            and not any(
-                own.lstrip or own.rstrip or own.single_word or re.search(rf"[\s{STOPS}]", own.content)
-                for own in special
-            )
+            and not any(own.lstrip or own.rstrip or own.single_word for own in special)
+            and not any(re.search(rf"[\s{STOPS}]", own.content) for own in special)
         )
         self._words = WordTable(self._lengths) if can_cut_words else None
 

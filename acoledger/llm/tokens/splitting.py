@@ -1,4 +1,4 @@
-"""The pattern that splits a text into words for the 50k byte-level vocabularies, in Java's syntax."""
+"""The pattern that splits a text into words for the 50k byte-level vocabularies, for Java."""
 
 import re
 

@@ -59,7 +59,8 @@ def varied_rows():
         words = (spelling.format(at % n_distinct) + " " for at in range(n_words))
         return "".join(words).replace("0", rng.choice("000#|"), 1)
 
-    rows = [(rng.randrange(10, 300), text(), rng.choice(["en", "de", "", None])) for _ in range(250)]
+    languages = ["en", "de", "", None]
+    rows = [(rng.randrange(10, 300), text(), rng.choice(languages)) for _ in range(250)]
     return rows + rows[:5] + [(*row, "odd") for row in ODD_ROWS]
 
 

@@ -31,7 +31,7 @@ def plainly(doc_id, text, unit=WORD_UNIT, percent=50, seed=42, marks=Sentinels()
 
 def awkward_rows():
     rng = random.Random(0)
-    pieces = ["a", "word", " ", "  ", "\n", "\r\n", "\x0b", "\xa0", "\x85", "😀", "é", "<", "P>", "M"]
+    pieces = ["word", "  ", "\r\n", "P>", *"a \n\x0b\xa0\x85😀é<M"]
     return ODD_ROWS + [(n - 50, "".join(rng.choices(pieces, k=n % 30))) for n in range(600)]
 
 

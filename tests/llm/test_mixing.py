@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import cycle
 
 import pytest
 
@@ -74,6 +75,43 @@ def test_rates_are_tilted_to_the_targets_and_rounded_near_them(spark, documents)
         assert row.rate / (2 - row.rate) == pytest.approx(math.exp(row.tilt * row.size))
 
 
+def plain_targets(sizes: dict) -> dict:
+    """Share by weight, stop the sources that are over their limit, and share the rest again."""
+    in_order = sorted(sizes, key=lambda source: (source is None, source))
+    open_weights, targets = dict(zip(in_order, cycle((5, 2, 1)))), {}
+    while True:
+        left = 1.5 * sum(map(sum, sizes.values())) - sum(targets.values())
+        shares = {own: left * w / sum(open_weights.values()) for own, w in open_weights.items()}
+        full = {own: 2 * sum(sizes[own]) for own in shares if shares[own] > 2 * sum(sizes[own])}
+        if not full:
+            return targets | shares
+        targets |= full
+        open_weights = {own: w for own, w in open_weights.items() if own not in full}
+
+
+def plain_rates(sizes: list[int], target: float) -> list[float]:
+    """The tilted rates that meet the target, by bisection."""
+    low, high = -50.0, 50.0
+    for _ in range(60):
+        tilt = (low + high) / 2
+        rates = [1 + math.tanh(tilt * size / 2) for size in sizes]
+        is_short = sum(rate * size for rate, size in zip(rates, sizes)) < target
+        low, high = (tilt, high) if is_short else (low, tilt)
+    return rates
+
+
+def test_targets_and_rates_equal_a_plain_solution(spark):
+    rng = random.Random(6)
+    rows = sized_rows({source: rng.randrange(300, 6000) for source in [*"abcdefgh", None]})
+    sizes = measure(corpus(spark, rows))
+    sources = by_source(production_mix(sizes).allot(sizes))
+    words = {source: [row.size for row in own] for source, own in sources.items()}
+    for source, target in plain_targets(words).items():
+        assert sources[source][0].target == pytest.approx(target)
+        rates = [row.rate for row in sources[source]]
+        assert rates == pytest.approx(plain_rates(words[source], target), abs=1e-3)
+
+
 def test_weights_follow_code_points_across_partitions(spark):
     names = [f"s{n}" for n in range(500)] + ["Z", "￿", "😀"]
     sizes = constant_table(spark, [(name,) for name in [None, *names]], "source string")

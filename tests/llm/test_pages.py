@@ -69,9 +69,10 @@ ARTICLE = "\n".join(["Title & more", A, "Part two", B, C])
         ("<p>a<span hidden><span>x</span>y</span>b", ["ab"]),
         ('<div style="display: none"><p>z</div>c', ["c"]),
         ('<p class="not hidden here">a</p>', ["a"]),
-        ('<p title="use display:none">a<p aria-hidden=false>b<p STYLE="DISPLAY:NONE">c', ["a", "b"]),
+        ('<p title="use display:none">a<p aria-hidden=false>b', ["a", "b"]),
+        ('<p>a<p STYLE="DISPLAY:NONE">b', ["a"]),
         ("<p>The <acronym title=x>UN</acronym> met</p>", ["The UN met"]),
-        ("<p>So <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>tex</annotation></math>.", ["So x=1."]),
+        ("<p>So <math><mn>2</mn><mi>x</mi><annotation>tex</annotation></math>.", ["So 2x."]),
         ("<p>a <svg><svg/><svg><g/></svg><text>leak</text></svg>b", ["a b"]),
         ("<script>write('<script>')</script>a", ["a"]),
     ],

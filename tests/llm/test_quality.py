@@ -1,5 +1,10 @@
+import math
 import random
+import re
 from collections import Counter
+from itertools import pairwise
+
+import pytest
 
 from acoledger.llm.quality import drop_low_quality, fit_log_ratios, rate_quality
 from acoledger.llm.queries import read_table
@@ -41,6 +46,30 @@ def test_base_measures_follow_their_definition(spark):
     assert bag(rated, "doc_id", *BASE) == Counter((k, *plain_measures(t)) for k, t in rows)
 
 
+def test_log_ratios_equal_those_of_the_unhashed_ngrams(spark):
+    rng = random.Random(2)
+    vocabularies = (["the ", "The ", "cat", ". ", " é\n"], ["the ", "$$ ", "BUY ", "!"])
+    texts = [" ".join(rng.choices(vocabularies[n % 2], k=n)) for n in range(60)] + [None]
+
+    def ngrams(text):
+        """The first token has none before it, and stands for its own bigram."""
+        tokens = re.findall(r"\w+|[.$!]+", text or "")
+        return [*tokens, *tokens[:1], *pairwise(tokens)]
+
+    everywhere = Counter(gram for text in texts for gram in ngrams(text))
+    trusted = Counter(gram for text in texts[::4] for gram in ngrams(text))
+    share = trusted.total() / everywhere.total()
+
+    def mean_ratio(text):
+        ratios = [math.log((trusted[g] + 5) / (everywhere[g] * share + 5)) for g in ngrams(text)]
+        return sum(ratios) / max(len(ratios), 1)
+
+    documents = corpus(spark, enumerate(texts))
+    rated = rate_quality(documents, fit_log_ratios(documents, documents.where("doc_id % 4 = 0")))
+    expected = dict(enumerate(map(mean_ratio, texts)))
+    assert dict(rated.select("doc_id", "log_ratio").collect()) == pytest.approx(expected, abs=1e-4)
+
+
 def test_exactly_a_fifth_repeated_passes(spark):
     def text(n_words):
         return "a b c d e - a b c d e " + " ".join(map(str, range(n_words - 11)))

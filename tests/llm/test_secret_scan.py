@@ -81,8 +81,8 @@ def test_evidence_is_that_of_the_best_stretch_whatever_the_batch(scanner):
     values = ["", "a", "read_the_file", key(1, 20), f"user/profile/{key(2, 24)}/edit", key(3, 9)]
 
     def best_stretch(value):
-        steps = scanner.model.steps(value)
-        return max(steps[a:b].sum() for a in range(len(value) + 1) for b in range(a, len(value) + 1))
+        steps, cuts = scanner.model.steps(value), range(len(value) + 1)
+        return max(steps[start:end].sum() for start in cuts for end in cuts)
 
     assert list(scanner.model.evidence(values)) == list(map(best_stretch, values))
 

@@ -72,11 +72,12 @@ class PlainModels:
             return math.log(0.99 * ordinary + 0.01 * toxic) - math.log(ordinary)
 
         words = Counter(bare_words(text))
-        return sum(n * evidence(word) for word, n in words.items()) / words.total() if words else None
+        total = sum(n * evidence(word) for word, n in words.items())
+        return total / words.total() if words else None
 
 
 def test_ratios_of_whole_texts_equal_a_plain_scorer_by_broadcast_and_by_join(spark):
-    examples = [(key % 2, bare_words(rude(key) if key % 2 else prose(key, 200))) for key in range(30)]
+    examples = [(n % 2, bare_words(rude(n) if n % 2 else prose(n, 200))) for n in range(30)]
     plain = PlainModels(examples)
     for context in (b"\xfe", b"\xfegrz", b"badefig", b"unheard"):
         chances = (plain.probability(context + bytes([byte]), plain.own[1]) for byte in range(256))
@@ -126,6 +127,5 @@ def test_held_out_labels_agree(spark, data_root):
     ordinary, toxic = (np.array([row.score for row in rows if row.toxic == own]) for own in (0, 1))
     assert (toxic[:, None] > ordinary).mean() >= 0.95
     outcomes = Counter((row.toxic, row.predicted) for row in rows)
-    print("AUC", (toxic[:, None] > ordinary).mean(), outcomes)
     assert outcomes[1, 0] <= 0.2 * outcomes[1, 1]
     assert outcomes[0, 1] <= 0.03 * outcomes[0, 0]
