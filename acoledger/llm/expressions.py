@@ -4,7 +4,7 @@ import json
 import string
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters are listed singly, as Java then tests a whole class with one table lookup.
@@ -29,13 +29,27 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def constant(value: object, data_type: str) -> Column:
-    """A large nested literal. It crosses to the JVM as one string, which Catalyst folds.
+    """A nested literal. It crosses to the JVM as one string, which Catalyst folds.
 
     Bind it with ``let``, so that a plan holds and builds one copy however often it is used.
     """
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
+def rewrite_with_literal(
+    rows: DataFrame, column: str, literal: DataFrame, body: Callable[[Column, Column], Column]
+) -> DataFrame:
+    """Replace ``column`` by ``body`` of it and of the one value in the table ``literal``.
+
+    Spark keeps several printed copies of every plan, which a literal of megabytes would fill. As a
+    subquery it is not printed, and reaches the tasks as one block of bytes. A higher-order function
+    cannot be given a subquery, but the optimizer puts it there, as each column is used only once.
+    """
+    beside = rows.withColumn("_literal", literal.scalar())
+    rewritten = F.zip_with(F.array(column), F.array("_literal"), body)[0].alias(column)
+    return beside.select([rewritten if name == column else f"`{name}`" for name in rows.columns])
+
+
 def indexes(count: Column) -> Column:
     """The integers from 0 up to ``count``, which is left out."""
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())

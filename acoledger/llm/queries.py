@@ -47,13 +47,13 @@ def production_mix(sizes: DataFrame) -> Mix:
 def encoded_with_digests(documents: DataFrame) -> DataFrame:
     """Each document's token ids, with digests of the ids and of what they decode to."""
     ranks = bpe.read_ranks(vocabulary_path("byte_bpe_50k.tiktoken"))
-    ids = F.col("ids")
-    return bpe.encode(documents, ranks).select(
+    return project(
+        bpe.decode(bpe.encode(documents, ranks), ranks),
         "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(bpe.packed(ids, ranks), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(ids, ranks), 256).alias("decoded_sha256"),
-        ids,
+        n_tokens="bigint(size(ids))",
+        ids_sha256="sha2(packed, 256)",
+        decoded_sha256="sha2(decoded, 256)",
+        ids="ids",
     )
 
 

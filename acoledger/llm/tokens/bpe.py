@@ -21,11 +21,18 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acoledger.llm.expressions import constant, indexes, let, matches, running, text_or_empty
-from acoledger.llm.memory import release_unused_memory
+from acoledger.llm.expressions import (
+    indexes,
+    let,
+    matches,
+    rewrite_with_literal,
+    running,
+    text_or_empty,
+)
 from acoledger.llm.tokens.splitting import SPLIT_PATTERN
 from acoledger.operators.frames import aggregate, derive
 from acoledger.sources.scratch import materialize, scratch_path
+from acoledger.sources.tables import constant_table
 
 Ranks = Mapping[bytes, int]
 Lookup = Callable[[Column], Column]
@@ -47,22 +54,6 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return ranks
 
 
-def _with_map(
-    entries: Mapping[str, object], value_type: str, body: Callable[[Lookup], Column]
-) -> Column:
-    """Give ``body`` a lookup into one literal map; a missing key gives null.
-
-    Spark searches a map from end to end, so the literal is an array of small maps by hash.
-    """
-    buckets = [{} for _ in range(len(entries) // _KEYS_PER_BUCKET + 1)]
-    for key, value in entries.items():
-        buckets[zlib.crc32(key.encode()) % len(buckets)][key] = value
-    return let(
-        constant(buckets, f"array<map<string, {value_type}>>"),
-        lambda table: body(lambda key: table[F.crc32(key.cast("binary")) % len(buckets)][key]),
-    )
-
-
 def _merge(word: Column, rank_of: Lookup) -> Column:
     """The tokens of a word, merging the leftmost pair of lowest rank at each step.
 
@@ -163,8 +154,26 @@ def _word_ids(word: Column, rank_of: Lookup, ranks: Ranks) -> Column:
     return let(whole, lambda own: F.when(own.isNull(), merged).otherwise(F.array(own)))
 
 
-def _with_ranks(ranks: Ranks, body: Callable[[Lookup], Column]) -> Column:
-    return _with_map({token.decode("latin-1"): rank for token, rank in ranks.items()}, "int", body)
+def _with_encoder(
+    rows: DataFrame, column: str, ranks: Ranks, body: Callable[[Column, Lookup], Column]
+) -> DataFrame:
+    """Replace ``column`` by ``body`` of it and of a function from a word to its ids.
+
+    Spark searches a map from end to end, so the literal rank map is an array of small maps by hash.
+    """
+    buckets = [[] for _ in range(len(ranks) // _KEYS_PER_BUCKET + 1)]
+    for token, rank in ranks.items():
+        key = token.decode("latin-1")
+        buckets[zlib.crc32(key.encode()) % len(buckets)].append((key, rank))
+
+    def encoded(own: Column, rank_map: Column) -> Column:
+        def rank_of(key: Column) -> Column:
+            return rank_map[F.crc32(key.cast("binary")) % len(buckets)][key]
+
+        return body(own, lambda word: _word_ids(word, rank_of, ranks))
+
+    literal = constant_table(rows.sparkSession, [(buckets,)], "ranks array<map<string, int>>")
+    return rewrite_with_literal(rows, column, literal, encoded)
 
 
 def _encode_frequent_words(words: DataFrame, ranks: Ranks, limit: int) -> list[bytes]:
@@ -176,13 +185,12 @@ def _encode_frequent_words(words: DataFrame, ranks: Ranks, limit: int) -> list[b
         n_as_frequent="sum(n_words) OVER (ORDER BY uses DESC)",
     )
     (too_few,) = spectrum.where(f"n_as_frequent > {limit}").agg(F.max("uses")).first()
-    ids = _with_ranks(ranks, lambda rank_of: _word_ids(F.col("word"), rank_of, ranks))
     frequent = counts.where((F.col("uses") > (too_few or 0)) & F.is_valid_utf8("word"))
     spark = words.sparkSession
     spread = frequent.repartition(spark.sparkContext.defaultParallelism)
-    encoded = spread.sortWithinPartitions("word").select("word", ids.alias("ids"))
+    ordered = spread.sortWithinPartitions("word").selectExpr("word", "word AS ids")
+    encoded = _with_encoder(ordered, "ids", ranks, lambda word, ids_of: ids_of(word))
     path = scratch_path(spark, "dictionary")
-    release_unused_memory(spark)
     encoded.write.parquet(path, compression="zstd")
     return [file.content for file in spark.read.format("binaryFile").load(path).collect()]
 
@@ -246,34 +254,39 @@ def encode(
             yield from _look_up(texts, dictionary)
             pa.default_memory_pool().release_unused()
 
-    def in_turn(rank_of: Lookup) -> Column:
+    def in_turn(found: Column, ids_of: Lookup) -> Column:
         def with_next_word(ready: Column, rare: Column) -> Column:
-            folded = F.when(rare.isNull(), F.array()).otherwise(_word_ids(rare, rank_of, ranks))
-            return F.array(ready, folded)
-
-        return F.zip_with("words.ready", "words.rare", with_next_word)
+            return F.array(ready, F.when(rare.isNull(), F.array()).otherwise(ids_of(rare)))
 
-    ids = F.flatten(F.flatten(_with_ranks(ranks, in_turn)))
-    looked_up = documents.select("doc_id", look_up(words).alias("words"))
-    release_unused_memory(documents.sparkSession)
-    return looked_up.select("doc_id", ids.alias("ids"))
+        return F.flatten(F.flatten(F.zip_with(found["ready"], found["rare"], with_next_word)))
 
+    looked_up = documents.select("doc_id", look_up(words).alias("ids"))
+    return _with_encoder(looked_up, "ids", ranks, in_turn)
 
-def _concatenated(ids: Column, pieces: list[bytes]) -> Column:
-    """The ``pieces`` of the ids, end to end. Spark joins strings bytewise, valid or not."""
-    table = constant([base64.b64encode(piece).decode() for piece in pieces], "array<binary>")
-    return let(
-        table.cast("array<string>"),
-        lambda by_id: F.array_join(F.transform(ids, lambda own: by_id[own]), "").cast("binary"),
-    )
 
+def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
+    """``doc_id`` and ``ids`` of each row, with two concatenations of a piece for each id.
 
-def decode(ids: Column, ranks: Ranks) -> Column:
-    """The bytes that an array of ids stands for."""
+    ``decoded`` has the bytes that the ids stand for, and ``packed`` the ids as little-endian
+    unsigned 32-bit integers, the layout of training shards. Null ids give nulls.
+    """
     tokens = {rank: token for token, rank in ranks.items()}
-    return _concatenated(ids, [tokens.get(rank, b"") for rank in range(max(tokens) + 1)])
-
-
-def packed(ids: Column, ranks: Ranks) -> Column:
-    """The ids as little-endian unsigned 32-bit integers, the layout of training shards."""
-    return _concatenated(ids, [own.to_bytes(4, "little") for own in range(max(ranks.values()) + 1)])
+    all_ids = range(max(tokens) + 1)
+    pieces = {
+        "decoded": [tokens.get(own, b"") for own in all_ids],
+        "packed": [own.to_bytes(4, "little") for own in all_ids],
+    }
+
+    def concatenated(ids: Column, tables: Column) -> Column:
+        def joined(by_id: Column) -> Column:
+            return F.array_join(F.transform(ids, lambda own: by_id[own]), "").cast("binary")
+
+        columns = (let(tables[at], joined).alias(name) for at, name in enumerate(pieces))
+        return F.struct(ids.alias("ids"), *columns)
+
+    spark = encoded.sparkSession
+    literal = constant_table(spark, [([*pieces.values()],)], "pieces array<array<binary>>")
+    # Spark joins only strings, and does so bytewise, whether or not they are valid UTF-8.
+    literal = literal.select(F.col("pieces").cast("array<array<string>>"))
+    rows = rewrite_with_literal(encoded.select("doc_id", "ids"), "ids", literal, concatenated)
+    return rows.select("doc_id", "ids.*")

@@ -8,7 +8,6 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from acoledger.llm.memory import release_unused_memory
 from acoledger.llm.tokens import bpe, splitting
 from acoledger.llm.tokens.libraries import vocabulary_path
 from tests.llm.support import ODD_ROWS, corpus, with_clashing_columns
@@ -33,10 +32,9 @@ def test_ids_are_tiktokens_and_decode_to_the_text(spark, name):
     rows = ODD_ROWS + awkward_rows(500, 30) + long_words()
     documents = with_clashing_columns(corpus(spark, rows)).repartition(4)
     encoded = bpe.encode(documents, ranks, max_frequent_words=50)
-    ids = F.col("ids")
-    result = encoded.select(
-        "doc_id", bpe.packed(ids, ranks).alias("packed"), bpe.decode(ids, ranks).alias("decoded")
-    )
+    result = bpe.decode(encoded, ranks).select("doc_id", "packed", "decoded")
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert len(plan) < 50_000 and "_literal" not in plan and plan.count("ArrowEvalPython") == 1
 
     def expected(key, text):
         own = library.encode_ordinary(text or "")
@@ -49,7 +47,7 @@ def test_ids_are_tiktokens_and_decode_to_the_text(spark, name):
 def test_long_words_follow_the_same_rule_under_ranks_that_no_training_would_give(spark):
     rng = random.Random(4)
     jumbled = {"".join(rng.choices("bc", k=rng.randint(2, 4))): None for _ in range(40)}
-    # Ranks that fall towards the end of the alphabet, so that a word's last letter decides its first.
+    # Ranks that fall along the alphabet, so that a word's last letter decides its first token.
     falling = map("".join, reversed(list(pairwise(string.ascii_uppercase))))
     tokens = [bytes([byte]) for byte in range(256)]
     tokens += [token.encode() for token in ("aaa", "aa", *jumbled, *falling)]
@@ -102,9 +100,3 @@ def test_a_vocabulary_must_cover_every_byte(tmp_path):
     path.write_text("YQ== 0\n")
     with pytest.raises(ValueError, match="not a byte-level vocabulary"):
         bpe.read_ranks(str(path))
-
-
-def test_unused_native_memory_is_handed_back(spark, caplog):
-    with caplog.at_level("INFO", "acoledger.llm.memory"):
-        release_unused_memory(spark)
-    assert "Trim native heap" in caplog.text

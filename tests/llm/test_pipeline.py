@@ -20,7 +20,7 @@ PLANTED = [
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("corpus")
-    odd = [(*row, None) for row in ODD_ROWS[:-1]]
+    odd = [(*row, None) for row in ODD_ROWS]
     documents = with_clashing_columns(corpus(spark, CLEAN + PLANTED + odd))
     documents.coalesce(2).write.parquet(str(path / "documents.parquet"))
     labels = spark.range(100, 120).selectExpr("id AS doc_id", "1 AS quality")
@@ -37,6 +37,7 @@ def test_every_stage_takes_effect(spark, folder):
     # Source a has the greatest weight, so all of it is taken twice.
     assert all(copies(key, text) == 2 for key, text, source in CLEAN if source == "a")
     assert copies(203, prose(203, 120) + " [EMAIL]") == 2
+    assert copies(*ODD_ROWS[-1]) >= 1
     assert not {key for key, _ in rows} & {1, 2, 3, 4, 7, -8, 200, 201, 202}
 
 
