@@ -32,6 +32,9 @@ LAYERS = {
 }
 LAYER_OF = {name: layer for layer, names in LAYERS.items() for name in names}
 
+# The largest fact is mostly read a year at a time.
+PARTITIONED_BY = {"member_month_benchmark": "performance_year"}
+
 # The published tables that each one is computed from.
 BUILT_ON = {
     "benchmark_risk_scores": {"benchmark_historical"},

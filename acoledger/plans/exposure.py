@@ -10,17 +10,18 @@ import zlib
 from pyspark.sql import SparkSession
 
 from acoledger.functions.text import literal
-from acoledger.plans.catalog import LAYER_OF, LAYERS, STAGING_LAYER
+from acoledger.plans.catalog import LAYER_OF, LAYERS, PARTITIONED_BY, STAGING_LAYER
 from acoledger.plans.descriptions import table_description
 from acoledger.plans.staging.feeds import STAGINGS
 from acoledger.plans.staging.views import expose_in_catalog
 from acoledger.session import map_concurrently
 from acoledger.sources.folders import Folder
 from acoledger.sources.raw import RawTables
-from acoledger.sources.tables import forget_table
+from acoledger.sources.tables import forget_table, partitions
 from acoledger.sources.versions import Version
 
 VERSIONS_LAYER = "_versions"
+_CATALOG = "catalog"
 
 
 def database_name(environment: str, layer: str) -> str:
@@ -37,34 +38,47 @@ def _define_view(spark: SparkSession, name: str, about: str, query: str) -> None
         spark.sql(f"CREATE VIEW {name} COMMENT {literal(about)} AS {query}")
 
 
+def _label(build: Version) -> str:
+    return literal(f"{build.number}-{build.token}")
+
+
+def _add_version(build: Version, name: str, database: str) -> str:
+    """Add the files of one table to the catalog, and return a query of all its versions."""
+    spark, schema = build.root.spark, build.read(name).schema
+    files, keys = Folder(spark, build.path(name)), ["_version"]
+    places = {f"_version = {_label(build)}": files}
+    if column := PARTITIONED_BY.get(name):
+        keys.append(column)
+        places = {
+            f"_version = {_label(build)}, {column} = {literal(value)}": folder
+            for value, folder in partitions(files).items()
+        }
+    layout = f"({schema.toDDL()}, _version STRING) USING parquet PARTITIONED BY ({', '.join(keys)})"
+    # Other columns make another table, so that earlier versions stay readable.
+    stored = f"{database}.{name}_{zlib.crc32(layout.encode()):08x}"
+    location = literal((build.root / f"{_CATALOG}/{VERSIONS_LAYER}/{name}").uri)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {stored} {layout} LOCATION {location}")
+    added = [f"PARTITION ({place}) LOCATION {literal(own.uri)}" for place, own in places.items()]
+    if added:
+        spark.sql(f"ALTER TABLE {stored} ADD IF NOT EXISTS {' '.join(added)}")
+    return f"SELECT {', '.join(schema.names)} FROM {stored}"
+
+
 def expose(build: Version, raw: RawTables, environment: str) -> None:
     """Name the tables of ``build`` in the catalog, and a view per staged sheet and feed of ``raw``.
 
     After a stop on the way, SQL readers still find the version that was exposed before.
     """
-    spark, tables = raw.spark, build.read_all(LAYER_OF)
-    layers = (VERSIONS_LAYER, STAGING_LAYER, *LAYERS)
+    spark, layers = raw.spark, (VERSIONS_LAYER, STAGING_LAYER, *LAYERS)
     databases = {layer: database_name(environment, layer) for layer in layers}
-    anchor = (build.root / "catalog").uri
     for layer, database in databases.items():
-        location = literal(f"{anchor}/{layer}")
+        location = literal((build.root / f"{_CATALOG}/{layer}").uri)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
-    version = literal(f"{build.number}-{build.token}")
     pointer = f"{databases[VERSIONS_LAYER]}.current_version"
 
-    def add_partition(name: str) -> str:
-        columns = tables[name].schema.toDDL()
-        # Other columns make another table, so that earlier versions stay readable.
-        stored = f"{databases[VERSIONS_LAYER]}.{name}_{zlib.crc32(columns.encode()):08x}"
-        location = literal(f"{anchor}/{VERSIONS_LAYER}/{name}")
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {stored} ({columns}, _version STRING) USING parquet"
-            f" PARTITIONED BY (_version) LOCATION {location}"
-        )
-        files = literal(Folder(spark, build.path(name)).uri)
-        partition = f"PARTITION (_version = {version})"
-        spark.sql(f"ALTER TABLE {stored} ADD IF NOT EXISTS {partition} LOCATION {files}")
-        return f"SELECT * EXCEPT (_version) FROM {stored} WHERE _version = (TABLE {pointer})"
+    def current_rows(name: str) -> str:
+        all_versions = _add_version(build, name, databases[VERSIONS_LAYER])
+        return f"{all_versions} WHERE _version = (TABLE {pointer})"
 
     def name_in_layer(name: str) -> None:
         if name in queries:
@@ -73,6 +87,7 @@ def expose(build: Version, raw: RawTables, environment: str) -> None:
         elif raw.has(name):
             expose_in_catalog(raw, name, databases[STAGING_LAYER])
 
-    queries = dict(zip(tables, map_concurrently(spark, add_partition, tables), strict=True))
-    _define_view(spark, pointer, "The version that the layers show", f"SELECT {version} AS version")
-    map_concurrently(spark, name_in_layer, [*STAGINGS, *tables])
+    queries = dict(zip(LAYER_OF, map_concurrently(spark, current_rows, LAYER_OF), strict=True))
+    switch = f"SELECT {_label(build)} AS version"
+    _define_view(spark, pointer, "The version that the layers show", switch)
+    map_concurrently(spark, name_in_layer, [*STAGINGS, *LAYER_OF])

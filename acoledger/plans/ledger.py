@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from acoledger.operators.frames import project
-from acoledger.plans.catalog import table_place
+from acoledger.plans.catalog import PARTITIONED_BY, table_place
 from acoledger.plans.descriptions import described, table_description
 from acoledger.plans.members import assignment, identity, months
 from acoledger.plans.projection import figures, pairing, savings
@@ -83,7 +83,8 @@ class Ledger(TableSet):
         return self.write({name: f"{folder}/{table_place(name)}"})[name]
 
     def _replace(self, name: str, rows: DataFrame, path: str) -> DataFrame:
-        return replace_table(described(rows), path, table_description(name))
+        about = table_description(name)
+        return replace_table(described(rows), path, about, PARTITIONED_BY.get(name))
 
     # Inputs
 

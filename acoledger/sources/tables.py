@@ -1,5 +1,6 @@
 """Writing tables, naming them in the catalog, and making constant ones."""
 
+import json
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -10,6 +11,8 @@ from pyspark.sql.types import StructType
 from acoledger.sources.folders import Folder, replacement
 
 DESCRIPTION_FILE = "_DESCRIPTION"
+_SCHEMA_FILE = "_SCHEMA"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def create_table(frame: DataFrame, path: str) -> DataFrame:
@@ -33,13 +36,37 @@ def create_split_tables(
     return parts
 
 
-def replace_table(frame: DataFrame, path: str, description: str | None = None) -> DataFrame:
+def replace_table(
+    frame: DataFrame, path: str, description: str | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Write ``frame`` beside the table at ``path``, switch to it, and return a scan of it."""
     with replacement(Folder(frame.sparkSession, path)) as incoming:
-        frame.write.parquet(incoming.path)
+        frame.write.parquet(incoming.path, partitionBy=partition_by)
+        if partition_by and not partitions(incoming):
+            frame.limit(0).write.parquet(incoming.path, mode="append")
+        incoming.mark(_SCHEMA_FILE, frame.schema.json())
         if description:
             incoming.mark(DESCRIPTION_FILE, description)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return read_table(frame.sparkSession, path)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """A scan of a written table. A partition column keeps its type, place and comment."""
+    stored = Folder(spark, path).read_mark(_SCHEMA_FILE)
+    if stored is None:
+        return spark.read.parquet(path)
+    schema = StructType.fromJson(json.loads(stored))
+    scan = spark.read.schema(schema).parquet(path)
+    if scan.columns == schema.names:
+        return scan
+    last = scan.columns[-1]
+    return scan.withMetadata(last, schema[last].metadata).select(schema.names)
+
+
+def partitions(table: Folder) -> dict[str | None, Folder]:
+    """The folders of a table that is partitioned by one column of plain values, by value."""
+    values = {name.partition("=")[2]: table / name for name in table.names() if "=" in name}
+    return {None if value == _NULL_PARTITION else value: own for value, own in values.items()}
 
 
 def forget_table(spark: SparkSession, name: str) -> None:

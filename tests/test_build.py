@@ -4,10 +4,11 @@ import os
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from acoledger import Ledger, cli
 from acoledger.analytics.documentation import column_catalog
-from acoledger.plans.build import full_refresh_build
+from acoledger.plans.build import build, full_refresh_build
 from acoledger.plans.catalog import LAYER_OF
 from acoledger.plans.table_set import TableSet, table
 from acoledger.sources.tables import replace_table
@@ -29,6 +30,24 @@ def test_a_build_is_open_to_sql(spark, built, sql):
     assert_same_rows(current.toArrow(), sql["projected_savings_current"])
 
 
+def test_a_year_of_the_member_fact_is_read_from_its_own_files(spark, published, sql):
+    name = "member_month_benchmark"
+    for fact in (published.read(name), spark.table(f"semantic_layer.{name}")):
+        assert_same_rows(fact.toArrow(), sql[name])
+        assert fact.columns.index("performance_year") == 7
+        scan = fact.where("performance_year = 2025")._jdf.queryExecution().sparkPlan()
+        assert scan.collectLeaves().head().selectedPartitions().partitionCount() == 1
+
+
+def test_months_without_a_year_are_published_too(spark, ledger, tmp_path):
+    tables = {name: ledger[name].limit(2) for name in LAYER_OF}
+    fact = tables["member_month_benchmark"].withColumn("performance_year", F.expr("int(NULL)"))
+    build(ledger.replacing(**{**tables, "member_month_benchmark": fact}), "dev", str(tmp_path))
+    published = spark.table("dev_semantic_layer.member_month_benchmark")
+    assert published.dtypes == fact.dtypes
+    assert published.select("performance_year").collect() == [(None,), (None,)]
+
+
 def test_a_later_session_finds_every_table_and_column_described(spark, built, sql):
     later = spark.newSession()
     reopened = VersionedFolder(later, str(built[2] / "prod")).open()
