@@ -39,6 +39,9 @@ _PROGRAM_WORDS = """access account add address api app application args array as
     service session set settings size socket source sql src ssl start state status stream string
     struct sync system table test text thread time tmp to token type unknown update url user utils
     value version view width window with worker write www xml""".split()
+# What rules, table borders and placeholders repeat.
+_FILLERS = ("-", "_", "/", "+", "-+", "+-------", "x", "X", "xxxx-", "XXXX-", "0")
+_JOINTS = (*[""] * 6, *["_"] * 4, "-", "-", "/", "/", "__", "--")
 _PHRASE_CHARS = 80
 _PLAIN_WORD = r"(?<=\s)\p{L}\p{Ll}*+(?=[\s.,;:!?])"
 
@@ -65,7 +68,7 @@ def _spelled(seed: Column, words: Column) -> Column:
         *(F.date_format(day, layout) for layout in ("yyyy", "yyyyMMdd", "yyyy MM dd")),
     )
     numbered = F.concat_ws(" ", cased, F.when(_draw(seed, "numbered", 6) == 0, number))
-    return F.replace(numbered, F.lit(" "), _pick(seed, "joint", "", "", "", "_", "_", "-", "/"))
+    return F.replace(numbered, F.lit(" "), _pick(seed, "joint", *_JOINTS))
 
 
 def _corpus_phrases(documents: DataFrame, count: int) -> DataFrame:
@@ -105,15 +108,13 @@ def random_keys(spark: SparkSession, count: int) -> DataFrame:
 def labelled_samples(documents: DataFrame, count: int = 20_000) -> DataFrame:
     """``value`` and ``is_secret``: at most ``count`` each of keys, corpus names and program names.
 
-    Only words of plain letters are taken from ``documents``, so its own secrets are not learned
-    as ordinary. An empty table leaves the program names.
+    A few rules and placeholders count as ordinary too. Only words of plain letters are taken from
+    ``documents``, so its own secrets are not learned. An empty table leaves the program names.
     """
     spark, seed = documents.sparkSession, F.col("seed")
     phrases = stack([_corpus_phrases(documents, count), _program_phrases(spark, count)])
     name = _spelled(seed, F.slice("words", 1, 2 + _draw(seed, "words", 4)))
-    return stack(
-        [
-            phrases.select(name.alias("value"), F.lit(False).alias("is_secret")),
-            random_keys(spark, count).withColumn("is_secret", F.lit(True)),
-        ]
-    )
+    filler = F.repeat(_pick(F.col("id"), "filler", *_FILLERS), 16)
+    ordinary = phrases.select(name.alias("value")).union(spark.range(count // 100).select(filler))
+    samples = {False: ordinary, True: random_keys(spark, count)}
+    return stack(own.withColumn("is_secret", F.lit(label)) for label, own in samples.items())

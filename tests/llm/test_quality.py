@@ -52,9 +52,8 @@ def test_log_ratios_equal_those_of_the_unhashed_ngrams(spark):
     texts = [" ".join(rng.choices(vocabularies[n % 2], k=n)) for n in range(60)] + [None]
 
     def ngrams(text):
-        """The first token has none before it, and stands for its own bigram."""
         tokens = re.findall(r"\w+|[.$!]+", text or "")
-        return [*tokens, *tokens[:1], *pairwise(tokens)]
+        return [*tokens, *pairwise(["start", *tokens])]
 
     everywhere = Counter(gram for text in texts for gram in ngrams(text))
     trusted = Counter(gram for text in texts[::4] for gram in ngrams(text))

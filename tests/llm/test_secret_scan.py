@@ -122,6 +122,7 @@ def test_redaction(spark, scanner):
     clean = [
         "getCustomerAccountBalanceById(MAXIMUM_RETRY_ATTEMPTS, snapshot_2024_03_15)",
         "Donaudampfschifffahrtsgesellschaft INTERNATIONALIZATION password=short",
+        " ".join(filler * 30 for filler in ("-", "_", "/", "+----", "x", "=")),
         "https://example.org/guides/getting-started/installing-on-windows",
         *(text for _, text in ODD_ROWS),
     ]
