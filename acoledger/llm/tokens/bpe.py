@@ -1,17 +1,13 @@
 """Byte-level BPE encoding and decoding in Spark's higher-order functions.
 
-A text is split into words by a pattern, and each word's bytes are merged, lowest rank first,
-by a fold over a literal rank map. The corpus's distinct words that recur are folded once, and a
-bounded dictionary of them is broadcast; the rare rest are folded where they stand. So no text
-and no token is ever shuffled, only word counts.
-
-Inside the fold, bytes are held as Latin-1 strings, with one character for each byte.
+A text is split into words by a pattern, and each word's bytes are merged by a fold over a literal
+rank map (``merging``). The corpus's distinct words that recur are folded once, and a bounded
+dictionary of them is broadcast; the rare rest are folded where they stand. So no text and no token
+is ever shuffled, only word counts.
 """
 
 import base64
-import zlib
-from collections.abc import Callable, Iterator, Mapping
-from functools import partial
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -21,28 +17,15 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acoledger.llm.expressions import (
-    indexes,
-    let,
-    matches,
-    rewrite_with_literal,
-    running,
-    text_or_empty,
-)
+from acoledger.llm.expressions import let, matches, rewrite_with_literal, text_or_empty
+from acoledger.llm.tokens.merging import Ranks, rank_map, word_ids
 from acoledger.llm.tokens.splitting import SPLIT_PATTERN
 from acoledger.operators.frames import aggregate, derive
 from acoledger.sources.scratch import materialize, scratch_path
 from acoledger.sources.tables import constant_table
 
-Ranks = Mapping[bytes, int]
-Lookup = Callable[[Column], Column]
-
-_KEYS_PER_BUCKET = 2
 _LONGEST_FREQUENT_WORD = 32
-_TO_THE_END = 2**30
-_NO_RANK = 2**31 - 1
 _TEXTS_PER_ANSWER = 500
-_PROGRESS = "struct<kept: array<array<string>>, start: int, width: int, opening: string>"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -54,129 +37,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return ranks
 
 
-def _merge(word: Column, rank_of: Lookup) -> Column:
-    """The tokens of a word, merging the leftmost pair of lowest rank at each step.
-
-    Each part is one long: the rank of joining it to the next part, then its start. So the
-    least element is the next merge, and a merge changes only two elements. A last element
-    marks the word's end.
-    """
-
-    def start_of(part: Column) -> Column:
-        return part.bitwiseAND(_NO_RANK).cast("int")
-
-    def between(start: Column, end: Column) -> Column:
-        return F.substring(word, start, end - start)
-
-    def part(start: Column, pair_end: Column) -> Column:
-        rank = F.coalesce(rank_of(between(start, pair_end)), F.lit(_NO_RANK))
-        return F.shiftleft(rank.cast("long"), 32) + start
-
-    def merge(parts: Column, at: Column) -> Column:
-        def start(step: int) -> Column:
-            return start_of(F.get(parts, at + step if step else at))
-
-        merged, rest = part(start(0), start(3)), F.slice(parts, at + 3, _TO_THE_END)
-        before = part(start(-1), start(2))
-        return F.when(at == 0, F.concat(F.array(merged), rest)).otherwise(
-            F.concat(F.slice(parts, 1, at - 1), F.array(before, merged), rest)
-        )
-
-    def step(parts: Column, _: Column) -> Column:
-        best = F.array_min(parts)
-        merged = let(F.array_position(parts, best).cast("int") - 1, lambda at: merge(parts, at))
-        return F.when(best < _NO_RANK << 32, merged).otherwise(parts)
-
-    def tokens(parts: Column) -> Column:
-        return F.transform(
-            F.slice(parts, 2, _TO_THE_END),
-            lambda after, at: between(start_of(parts[at]), start_of(after)),
-        )
-
-    def fold(n: Column) -> Column:
-        single_bytes = F.transform(
-            F.sequence(F.lit(1), n + 1), lambda at: part(at, F.when(at < n, at + 2))
-        )
-        return F.aggregate(indexes(n - 1), single_bytes, step, tokens)
-
-    return let(F.length(word), fold)
-
-
-def _merge_in_pieces(word: Column, rank_of: Lookup, first_width: int) -> Column:
-    """What ``_merge`` makes of the bytes of a word, in linear time where it would take quadratic.
-
-    Tokens are a word's encoding exactly if every two neighbours, merged alone, stay those two. So
-    the word is merged a piece at a time. The tokens in the first three quarters of a piece are
-    kept, and the next piece starts after them. If it opens with the token that stood there before,
-    all neighbours are proven. If not, the word starts over with pieces four times as wide.
-    """
-    n = F.length(word)
-
-    def state(kept: Column, start: Column, width: Column, opening: Column) -> Column:
-        return F.struct(kept, start, width, opening).cast(_PROGRESS)
-
-    def beginning(width: Column) -> Column:
-        return state(F.array(), F.lit(1), width, F.lit(None))
-
-    def advance(before: Column, tokens: Column) -> Column:
-        start, width = before["start"], before["width"]
-
-        def keeping(kept: Column) -> Column:
-            after, opening = start + F.length(F.array_join(kept, "")), F.get(tokens, F.size(kept))
-            return state(F.concat(before["kept"], F.array(kept)), after, width, opening)
-
-        def early(ends: Column) -> Column:
-            return F.filter(tokens, lambda _, at: ends[at] <= width * 0.75)
-
-        ends = running(F.transform(tokens, lambda token: F.length(token)), lambda a, b: a + b)
-        kept = F.when(start + width > n, tokens).otherwise(let(ends, early))
-        is_unproven = tokens[0] != before["opening"]
-        return F.when(is_unproven, beginning(4 * width)).otherwise(let(kept, keeping))
-
-    def step(before: Column, _: Column) -> Column:
-        piece = _latin1(F.substring(word, before["start"], before["width"]))
-        tokens = let(piece, lambda own: _merge(own, rank_of))
-        return F.when(before["start"] > n, before).otherwise(let(tokens, partial(advance, before)))
-
-    # A piece is four times as wide as any token, so each step moves on by half a piece or more.
-    steps = F.sequence(F.lit(0), 4 * F.floor((n - 1) / first_width).cast("int"))
-    return F.flatten(F.aggregate(steps, beginning(F.lit(first_width)), step)["kept"])
-
-
-def _latin1(raw: Column) -> Column:
-    return F.decode(raw, "ISO-8859-1")
-
-
-def _word_ids(word: Column, rank_of: Lookup, ranks: Ranks) -> Column:
-    raw = word.cast("binary")
-    tokens = _merge_in_pieces(raw, rank_of, first_width=4 * max(map(len, ranks)))
-    whole, merged = rank_of(_latin1(raw)), F.transform(tokens, lambda token: rank_of(token))
-    return let(whole, lambda own: F.when(own.isNull(), merged).otherwise(F.array(own)))
-
-
-def _with_encoder(
-    rows: DataFrame, column: str, ranks: Ranks, body: Callable[[Column, Lookup], Column]
-) -> DataFrame:
-    """Replace ``column`` by ``body`` of it and of a function from a word to its ids.
-
-    Spark searches a map from end to end, so the literal rank map is an array of small maps by hash.
-    """
-    buckets = [[] for _ in range(len(ranks) // _KEYS_PER_BUCKET + 1)]
-    for token, rank in ranks.items():
-        key = token.decode("latin-1")
-        buckets[zlib.crc32(key.encode()) % len(buckets)].append((key, rank))
-
-    def encoded(own: Column, rank_map: Column) -> Column:
-        def rank_of(key: Column) -> Column:
-            return rank_map[F.crc32(key.cast("binary")) % len(buckets)][key]
-
-        return body(own, lambda word: _word_ids(word, rank_of, ranks))
-
-    literal = constant_table(rows.sparkSession, [(buckets,)], "ranks array<map<string, int>>")
-    return rewrite_with_literal(rows, column, literal, encoded)
-
-
-def _encode_frequent_words(words: DataFrame, ranks: Ranks, limit: int) -> list[bytes]:
+def _encode_frequent_words(words: DataFrame, vocabulary: DataFrame, limit: int) -> list[bytes]:
     """Parquet files with the ``ids`` of at most ``limit`` short words, the most frequent of all."""
     short = words.where(F.octet_length("word") <= _LONGEST_FREQUENT_WORD)
     counts = materialize(aggregate(short, ["word"], uses="count(*)").where("uses > 1"), "words")
@@ -189,7 +50,7 @@ def _encode_frequent_words(words: DataFrame, ranks: Ranks, limit: int) -> list[b
     spark = words.sparkSession
     spread = frequent.repartition(spark.sparkContext.defaultParallelism)
     ordered = spread.sortWithinPartitions("word").selectExpr("word", "word AS ids")
-    encoded = _with_encoder(ordered, "ids", ranks, lambda word, ids_of: ids_of(word))
+    encoded = rewrite_with_literal(ordered, "ids", vocabulary, word_ids)
     path = scratch_path(spark, "dictionary")
     encoded.write.parquet(path, compression="zstd")
     return [file.content for file in spark.read.format("binaryFile").load(path).collect()]
@@ -240,10 +101,10 @@ def encode(
     length are encoded whole. Rows with a null or repeated id each keep their own row, other
     columns are ignored, and an empty table stays empty.
     """
-    words = matches(text_or_empty(), pattern)
+    words, vocabulary = matches(text_or_empty(), pattern), rank_map(documents.sparkSession, ranks)
     occurrences = documents.select(F.explode(words).alias("word"))
     files = documents.sparkSession.sparkContext.broadcast(
-        _encode_frequent_words(occurrences, ranks, max_frequent_words)
+        _encode_frequent_words(occurrences, vocabulary, max_frequent_words)
     )
 
     @F.arrow_udf("struct<ready: array<array<int>>, rare: array<string>>")
@@ -254,14 +115,15 @@ def encode(
             yield from _look_up(texts, dictionary)
             pa.default_memory_pool().release_unused()
 
-    def in_turn(found: Column, ids_of: Lookup) -> Column:
+    def in_turn(found: Column, literal: Column) -> Column:
         def with_next_word(ready: Column, rare: Column) -> Column:
-            return F.array(ready, F.when(rare.isNull(), F.array()).otherwise(ids_of(rare)))
+            folded = F.when(rare.isNull(), F.array()).otherwise(word_ids(rare, literal))
+            return F.array(ready, folded)
 
         return F.flatten(F.flatten(F.zip_with(found["ready"], found["rare"], with_next_word)))
 
     looked_up = documents.select("doc_id", look_up(words).alias("ids"))
-    return _with_encoder(looked_up, "ids", ranks, in_turn)
+    return rewrite_with_literal(looked_up, "ids", vocabulary, in_turn)
 
 
 def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:

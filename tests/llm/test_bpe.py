@@ -50,9 +50,10 @@ def test_long_words_follow_the_same_rule_under_ranks_that_no_training_would_give
     # Ranks that fall along the alphabet, so that a word's last letter decides its first token.
     falling = map("".join, reversed(list(pairwise(string.ascii_uppercase))))
     tokens = [bytes([byte]) for byte in range(256)]
-    tokens += [token.encode() for token in ("aaa", "aa", *jumbled, *falling)]
+    tokens += [token.encode() for token in ("aaa", "aa", "xyz", *jumbled, *falling)]
     ranks = {token: rank for rank, token in enumerate(tokens)}
     words = [
+        *("xyz", "xyzxyz"),
         *("a" * length for length in (16, 17, 510, 513)),
         *("".join(rng.choices("abcbc", k=length)) for length in range(1, 300)),
         *(string.ascii_uppercase[:length] * times for length in range(15, 27) for times in (1, 9)),
