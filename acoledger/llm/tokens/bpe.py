@@ -1,9 +1,9 @@
 """Byte-level BPE encoding and decoding in Spark's higher-order functions.
 
-A text is split into words by a pattern, and each word's bytes are merged by a fold over a literal
-rank map (``merging``). The corpus's distinct words that recur are folded once, and a bounded
-dictionary of them is broadcast; the rare rest are folded where they stand. So no text and no token
-is ever shuffled, only word counts.
+A text is cut into words (``cutting``). Each word is split by the vocabulary's pattern, and the
+bytes of each match are merged by a fold over a literal rank map (``merging``). The distinct
+words that recur are folded once, and a bounded dictionary of them is broadcast; the rare rest are
+folded where they stand. So no text and no token is ever shuffled, only word counts.
 """
 
 import base64
@@ -17,15 +17,17 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acoledger.llm.expressions import let, matches, rewrite_with_literal, text_or_empty
+from acoledger.llm.expressions import matches, rewrite_with_literal, text_or_empty
+from acoledger.llm.tokens.cutting import Words, cut_words
 from acoledger.llm.tokens.merging import Ranks, rank_map, word_ids
 from acoledger.llm.tokens.splitting import SPLIT_PATTERN
-from acoledger.operators.frames import aggregate, derive
+from acoledger.operators.frames import aggregate, derive, project
 from acoledger.sources.scratch import materialize, scratch_path
 from acoledger.sources.tables import constant_table
 
 _LONGEST_FREQUENT_WORD = 32
 _TEXTS_PER_ANSWER = 500
+_LOOKED_UP = "struct<ready: array<array<int>>, ready_packed: array<binary>, rare: array<string>>"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -37,20 +39,40 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return ranks
 
 
-def _encode_frequent_words(words: DataFrame, vocabulary: DataFrame, limit: int) -> list[bytes]:
+def _folded(word: Column, vocabulary: Column) -> Column:
+    each_match = F.transform(matches(word, SPLIT_PATTERN), lambda own: word_ids(own, vocabulary))
+    return F.flatten(each_match)
+
+
+def _word_uses(texts: DataFrame) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words, _ in cut_words(batch["text"]):
+                uses = np.bincount(words.indices)
+                yield pa.record_batch({"word": words.dictionary.cast(pa.string()), "uses": uses})
+
+    short = texts.mapInArrow(count, "word string, uses long").where(
+        F.octet_length("word") <= _LONGEST_FREQUENT_WORD
+    )
+    return aggregate(short, ["word"], uses="sum(uses)")
+
+
+def _encode_frequent_words(texts: DataFrame, vocabulary: DataFrame, limit: int) -> list[bytes]:
     """Parquet files with the ``ids`` of at most ``limit`` short words, the most frequent of all."""
-    short = words.where(F.octet_length("word") <= _LONGEST_FREQUENT_WORD)
-    counts = materialize(aggregate(short, ["word"], uses="count(*)").where("uses > 1"), "words")
+    # A hash breaks the ties, since the words used twice may alone be more than the limit.
+    priority = "uses * 64 + pmod(hash(word), 64)"
+    recurring = project(_word_uses(texts).where("uses > 1"), "word", priority=priority)
+    counts = materialize(recurring, "words")
     spectrum = derive(
-        aggregate(counts, ["uses"], n_words="count(*)"),
-        n_as_frequent="sum(n_words) OVER (ORDER BY uses DESC)",
+        aggregate(counts, ["priority"], n_words="count(*)"),
+        n_as_frequent="sum(n_words) OVER (ORDER BY priority DESC)",
     )
-    (too_few,) = spectrum.where(f"n_as_frequent > {limit}").agg(F.max("uses")).first()
-    frequent = counts.where((F.col("uses") > (too_few or 0)) & F.is_valid_utf8("word"))
-    spark = words.sparkSession
+    (too_low,) = spectrum.where(f"n_as_frequent > {limit}").agg(F.max("priority")).first()
+    frequent = counts.where(F.col("priority") > (too_low or 0))
+    spark = texts.sparkSession
     spread = frequent.repartition(spark.sparkContext.defaultParallelism)
     ordered = spread.sortWithinPartitions("word").selectExpr("word", "word AS ids")
-    encoded = rewrite_with_literal(ordered, "ids", vocabulary, word_ids)
+    encoded = rewrite_with_literal(ordered, "ids", vocabulary, _folded)
     path = scratch_path(spark, "dictionary")
     encoded.write.parquet(path, compression="zstd")
     return [file.content for file in spark.read.format("binaryFile").load(path).collect()]
@@ -62,93 +84,85 @@ def _around_rare_words(
     """Per text, its ``rare`` words, and the ``ready`` ids before, between and after them."""
     rare = np.flatnonzero(ids.is_null().to_numpy(zero_copy_only=False))
     rare_before = np.searchsorted(rare, text_starts)
-    cuts = np.sort(np.append(text_starts, rare + 1))
-    stretches = pa.ListArray.from_arrays(ids.offsets.take(cuts), ids.values)
-    return pa.StructArray.from_arrays(
-        [
-            pa.ListArray.from_arrays(rare_before + np.arange(len(text_starts)), stretches),
-            pa.ListArray.from_arrays(rare_before, words.take(rare).dictionary_decode()),
-        ],
-        ["ready", "rare"],
-    )
+    cuts = ids.offsets.to_numpy()[np.sort(np.append(text_starts, rare + 1))]
+    layout = [None, pa.py_buffer(4 * cuts), pa.py_buffer(ids.values.to_numpy().astype("<u4"))]
+    stretches = {
+        "ready": pa.ListArray.from_arrays(cuts, ids.values),
+        "ready_packed": pa.Array.from_buffers(pa.binary(), len(cuts) - 1, layout),
+    }
+    firsts = rare_before + np.arange(len(text_starts))
+    fields = {name: pa.ListArray.from_arrays(firsts, own) for name, own in stretches.items()}
+    fields["rare"] = pa.ListArray.from_arrays(rare_before, words.take(rare).cast(pa.string()))
+    return pa.StructArray.from_arrays(fields.values(), fields)
 
 
-def _look_up(texts: pa.ListArray, dictionary: pa.Table) -> Iterator[pa.StructArray]:
-    """Look up a batch of split texts, and answer a few texts at a time.
+def _look_up(block: Words, dictionary: pa.Table) -> Iterator[pa.StructArray]:
+    """Look up the words of some texts, and answer a few texts at a time.
 
-    Only the batch's distinct words go into a hash table; the far larger dictionary probes it.
+    Only their distinct words go into a hash table; the far larger dictionary probes it.
     """
-    words = texts.flatten().dictionary_encode()
-    used = dictionary.filter(pc.is_in(dictionary["word"], words.dictionary))
-    word_ids = used["ids"].combine_chunks().take(pc.index_in(words.dictionary, used["word"]))
-    text_starts = np.append(0, np.cumsum(pc.list_value_length(texts)))
-    for first in range(0, len(texts), _TEXTS_PER_ANSWER):
+    words, text_starts = block
+    distinct = words.dictionary.cast(pa.string())
+    used = dictionary.filter(pc.is_in(dictionary["word"], distinct))
+    known_ids = used["ids"].combine_chunks().take(pc.index_in(distinct, used["word"]))
+    for first in range(0, len(text_starts) - 1, _TEXTS_PER_ANSWER):
         starts = text_starts[first : first + _TEXTS_PER_ANSWER + 1]
         own = words[starts[0] : starts[-1]]
-        yield _around_rare_words(own, word_ids.take(own.indices), starts - starts[0])
+        yield _around_rare_words(own, known_ids.take(own.indices), starts - starts[0])
 
 
-def encode(
-    documents: DataFrame,
-    ranks: Ranks,
-    pattern: str = SPLIT_PATTERN,
-    max_frequent_words: int = 1_500_000,
-) -> DataFrame:
+def encode(documents: DataFrame, ranks: Ranks, max_frequent_words: int = 1_500_000) -> DataFrame:
     """``doc_id`` and token ``ids`` for each row, as tiktoken's ``encode_ordinary`` gives them.
 
-    ``max_frequent_words`` bounds the broadcast dictionary, whose words have at most 32 bytes,
-    and has no effect on the result. A null or empty text has no ids, and texts and words of any
-    length are encoded whole. Rows with a null or repeated id each keep their own row, other
-    columns are ignored, and an empty table stays empty.
+    ``packed`` has the ids as little-endian unsigned 32-bit integers, the layout of training shards.
+    ``max_frequent_words`` bounds the broadcast dictionary, whose words have at most 32 bytes, and
+    has no effect on the result.
+
+    A null or empty text has no ids, invalid UTF-8 is replaced, and texts and words of any length
+    are encoded whole. Rows with a null or repeated id each keep their own row, other columns are
+    ignored, and an empty table stays empty.
     """
-    words, vocabulary = matches(text_or_empty(), pattern), rank_map(documents.sparkSession, ranks)
-    occurrences = documents.select(F.explode(words).alias("word"))
-    files = documents.sparkSession.sparkContext.broadcast(
-        _encode_frequent_words(occurrences, vocabulary, max_frequent_words)
-    )
+    spark = documents.sparkSession
+    texts = documents.select("doc_id", F.make_valid_utf8(text_or_empty()).alias("text"))
+    vocabulary = rank_map(spark, ranks)
+    frequent = _encode_frequent_words(texts.select("text"), vocabulary, max_frequent_words)
+    files = spark.sparkContext.broadcast(frequent)
 
-    @F.arrow_udf("struct<ready: array<array<int>>, rare: array<string>>")
+    @F.arrow_udf(_LOOKED_UP)
     def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         parts = (pq.ParquetFile(pa.BufferReader(own)) for own in files.value)
         dictionary = pa.concat_tables(part.read(use_threads=False) for part in parts)
-        for texts in batches:
-            yield from _look_up(texts, dictionary)
+        for batch in batches:
+            for block in cut_words(batch):
+                yield from _look_up(block, dictionary)
             pa.default_memory_pool().release_unused()
 
-    def in_turn(found: Column, literal: Column) -> Column:
-        def with_next_word(ready: Column, rare: Column) -> Column:
-            folded = F.when(rare.isNull(), F.array()).otherwise(word_ids(rare, literal))
-            return F.array(ready, folded)
-
-        return F.flatten(F.flatten(F.zip_with(found["ready"], found["rare"], with_next_word)))
-
-    looked_up = documents.select("doc_id", look_up(words).alias("ids"))
-    return rewrite_with_literal(looked_up, "ids", vocabulary, in_turn)
+    def each_folded(rare: Column, literal: Column) -> Column:
+        return F.transform(rare, lambda word: _folded(word, literal))
+
+    found = texts.select("doc_id", look_up("text").alias("found")).select("doc_id", "found.*")
+    swapped = " | ".join(f"((id >> {bits}) & 255L) << {24 - bits}" for bits in (0, 8, 16, 24))
+    rare_packed = f"unhex(concat_ws('', transform(own, id -> lpad(hex({swapped}), 8, '0'))))"
+    return project(
+        rewrite_with_literal(found, "rare", vocabulary, each_folded),
+        "doc_id",
+        ids="""flatten(flatten(
+            zip_with(ready, rare, (run, own) -> array(run, coalesce(own, array())))))""",
+        packed=f"""binary(array_join(
+            zip_with(ready_packed, rare, (run, own) -> string(concat(run, {rare_packed}))), ''))""",
+    )
 
 
 def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
-    """``doc_id`` and ``ids`` of each row, with two concatenations of a piece for each id.
-
-    ``decoded`` has the bytes that the ids stand for, and ``packed`` the ids as little-endian
-    unsigned 32-bit integers, the layout of training shards. Null ids give nulls.
-    """
+    """``encoded`` with the bytes that its ``ids`` stand for, as ``decoded``; null for null ids."""
     tokens = {rank: token for token, rank in ranks.items()}
-    all_ids = range(max(tokens) + 1)
-    pieces = {
-        "decoded": [tokens.get(own, b"") for own in all_ids],
-        "packed": [own.to_bytes(4, "little") for own in all_ids],
-    }
-
-    def concatenated(ids: Column, tables: Column) -> Column:
-        def joined(by_id: Column) -> Column:
-            return F.array_join(F.transform(ids, lambda own: by_id[own]), "").cast("binary")
+    pieces = [tokens.get(rank, b"") for rank in range(max(tokens) + 1)]
+    literal = constant_table(encoded.sparkSession, [(pieces,)], "pieces array<binary>")
+    # Spark joins only strings, and does so bytewise, whether or not they are valid UTF-8.
+    literal = literal.select(F.col("pieces").cast("array<string>"))
 
-        columns = (let(tables[at], joined).alias(name) for at, name in enumerate(pieces))
-        return F.struct(ids.alias("ids"), *columns)
+    def concatenated(ids: Column, by_id: Column) -> Column:
+        return F.array_join(F.transform(ids, lambda own: by_id[own]), "").cast("binary")
 
-    spark = encoded.sparkSession
-    literal = constant_table(spark, [([*pieces.values()],)], "pieces array<array<binary>>")
-    # Spark joins only strings, and does so bytewise, whether or not they are valid UTF-8.
-    literal = literal.select(F.col("pieces").cast("array<array<string>>"))
-    rows = rewrite_with_literal(encoded.select("doc_id", "ids"), "ids", literal, concatenated)
-    return rows.select("doc_id", "ids.*")
+    rows = encoded.withColumn("decoded", F.col("ids"))
+    return rewrite_with_literal(rows, "decoded", literal, concatenated)

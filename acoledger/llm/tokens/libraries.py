@@ -11,7 +11,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from acoledger.llm.tokens.word_table import STOPS, WordTable
+from acoledger.llm.tokens.cutting import STOPS
+from acoledger.llm.tokens.word_table import WordTable
 
 _TEXTS_AT_ONCE = 256
 

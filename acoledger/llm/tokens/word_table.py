@@ -1,9 +1,4 @@
-"""Counting byte-level BPE tokens with each distinct word encoded once.
-
-The byte-level pre-tokenizer never joins a character to white space that follows it, nor a letter
-to the punctuation after it. Text that is cut at such places has the same tokens, and the same few
-pieces recur. So a batch is cut and deduplicated on its raw bytes, and only new pieces are encoded.
-"""
+"""Counting byte-level BPE tokens with each distinct word encoded once."""
 
 from collections.abc import Callable
 from itertools import compress, repeat
@@ -11,26 +6,10 @@ from itertools import compress, repeat
 import numpy as np
 import pyarrow as pa
 
-STOPS = ".,;:!?"
-_BYTES_AT_ONCE = 1 << 23
+from acoledger.llm.tokens.cutting import cut_words
+
 _GENERATION_BYTES = 1 << 26
 _ENTRY_BYTES = 80
-_OTHER, _LETTER, _STOP, _BLANK = range(4)
-
-
-def _byte_kinds() -> np.ndarray:
-    kinds = np.array([_LETTER if bytes([byte]).isalpha() else _OTHER for byte in range(256)])
-    kinds[list(STOPS.encode())], kinds[list(b" \n")] = _STOP, _BLANK
-    return kinds.astype(np.uint8)
-
-
-def _space_endings() -> np.ndarray:
-    """For each two bytes, whether a white space character could end with them."""
-    endings = np.zeros((256, 256), bool)
-    for char in filter(str.isspace, map(chr, range(0x3001))):
-        *before, last = char.encode()
-        endings[before[-1] if before else slice(None), last] = True
-    return endings
 
 
 class WordTable:
@@ -42,34 +21,18 @@ class WordTable:
 
     def __init__(self, count_words: Callable[[list[str]], list[int]]):
         self._count_words = count_words
-        self._kinds, self._space_endings = _byte_kinds(), _space_endings()
         self._newer: dict[bytes, int] = {}
         self._older: dict[bytes, int] = {}
         self._newer_bytes = 0
 
     def count(self, texts: pa.StringArray) -> np.ndarray:
         """The tokens of each non-null text."""
-        texts = texts.cast(pa.large_binary())
-        _, offsets, data = texts.buffers()
-        edges = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
-        firsts = np.flatnonzero(np.diff(edges[:-1] // _BYTES_AT_ONCE, prepend=-1))
-        blocks = (edges[first : last + 1] for first, last in zip(firsts, [*firsts[1:], len(texts)]))
-        return np.concatenate([edges[:0], *(self._count_block(data, own) for own in blocks)])
-
-    def _count_block(self, data: pa.Buffer, edges: np.ndarray) -> np.ndarray:
-        block = np.frombuffer(data, np.uint8)[edges[0] : edges[-1]]
-        kinds = self._kinds.take(block)
-        at = np.flatnonzero(kinds[2:] >= _STOP) + 2
-        follows_space = self._space_endings[block[at - 2], block[at - 1]]
-        is_cut = np.zeros(len(block) + 1, bool)
-        is_cut[at] = np.where(kinds[at] == _BLANK, ~follows_space, kinds[at - 1] == _LETTER)
-        is_cut[edges - edges[0]] = True
-        cuts = np.flatnonzero(is_cut) + edges[0]
-        buffers = [None, pa.py_buffer(cuts), data]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        counts = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        before = np.append(0, np.cumsum(counts.take(words.indices.to_numpy())))
-        return np.diff(before[np.searchsorted(cuts, edges)])
+        totals = [np.zeros(0, np.int64)]
+        for words, text_starts in cut_words(texts):
+            counts = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+            before = np.append(0, np.cumsum(counts[words.indices.to_numpy()]))
+            totals.append(np.diff(before[text_starts]))
+        return np.concatenate(totals)
 
     def _look_up(self, words: list[bytes]) -> np.ndarray:
         if self._newer_bytes > _GENERATION_BYTES:

@@ -16,6 +16,10 @@ from tests.llm.test_token_counts import awkward_rows
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+def ids_by_key(encoded) -> dict:
+    return {row.doc_id: row.ids for row in encoded.collect()}
+
+
 def long_words():
     rng = random.Random(3)
     alphabets = ["a", " ", "ab", "=-", "ACGT", "0123456789", "etaoinshr", "漢字語", "\n "]
@@ -34,7 +38,7 @@ def test_ids_are_tiktokens_and_decode_to_the_text(spark, name):
     encoded = bpe.encode(documents, ranks, max_frequent_words=50)
     result = bpe.decode(encoded, ranks).select("doc_id", "packed", "decoded")
     plan = result._jdf.queryExecution().executedPlan().toString()
-    assert len(plan) < 50_000 and "_literal" not in plan and plan.count("ArrowEvalPython") == 1
+    assert len(plan) < 50_000 and "_literal" not in plan and plan.count("look_up(") == 1
 
     def expected(key, text):
         own = library.encode_ordinary(text or "")
@@ -60,7 +64,7 @@ def test_long_words_follow_the_same_rule_under_ranks_that_no_training_would_give
     ]
     library = tiktoken.Encoding("odd", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
     encoded = bpe.encode(corpus(spark, enumerate(words)), ranks)
-    assert dict(encoded.collect()) == dict(enumerate(map(library.encode_ordinary, words)))
+    assert ids_by_key(encoded) == dict(enumerate(map(library.encode_ordinary, words)))
 
 
 @pytest.mark.parametrize(
@@ -85,7 +89,7 @@ def test_lower_ranks_merge_first_and_ties_go_left(spark):
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"bc": 256, b"ab": 257, b"aa": 258}
     encoded = bpe.encode(corpus(spark, [(1, "abc"), (2, "aaa"), (3, "abab")]).repartition(1), ranks)
     assert "hashpartitioning" not in encoded._jdf.queryExecution().executedPlan().toString()
-    assert dict(encoded.collect()) == {1: [97, 256], 2: [258, 97], 3: [257, 257]}
+    assert ids_by_key(encoded) == {1: [97, 256], 2: [258, 97], 3: [257, 257]}
     assert bpe.encode(corpus(spark, []), ranks).collect() == []
 
 
@@ -93,7 +97,7 @@ def test_a_batch_of_many_texts_keeps_each_texts_own_ids(spark):
     ranks = {bytes([byte]): byte for byte in range(256)}
     rows = [(key, f"ab {key} ab" * (key % 3) if key % 7 else None) for key in range(1700)]
     encoded = bpe.encode(corpus(spark, rows).repartition(1), ranks)
-    assert dict(encoded.collect()) == {key: list((text or "").encode()) for key, text in rows}
+    assert ids_by_key(encoded) == {key: list((text or "").encode()) for key, text in rows}
 
 
 def test_a_vocabulary_must_cover_every_byte(tmp_path):

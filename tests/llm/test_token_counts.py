@@ -6,7 +6,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from acoledger.llm.tokens import word_table
+from acoledger.llm.tokens import cutting, word_table
 from acoledger.llm.tokens.counting import count_tokens
 from acoledger.llm.tokens.libraries import vocabulary_path
 from tests.llm.support import ODD_ROWS, bag, corpus, prose, with_clashing_columns
@@ -54,7 +54,7 @@ def test_remembered_words_count_as_the_whole_text_does(spark):
 
 
 def test_words_are_cut_only_where_the_pre_tokenizer_cuts_and_may_be_forgotten(monkeypatch):
-    monkeypatch.setattr(word_table, "_BYTES_AT_ONCE", 500)
+    monkeypatch.setattr(cutting, "_BYTES_AT_ONCE", 500)
     monkeypatch.setattr(word_table, "_GENERATION_BYTES", 9000)
     split = Tokenizer.from_file(vocabulary_path(BYTE_BPE)).pre_tokenizer.pre_tokenize_str
     rng, asked = random.Random(0), Counter()
