@@ -8,6 +8,7 @@ or never used gets the shared probability there, and a known stem carries over t
 An n-gram is one 64-bit integer, with its bytes in order and zeros before them.
 """
 
+import string
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -17,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from acoledger.llm.text_blocks import Words, between, text_blocks
 from acoledger.operators.frames import aggregate, derive, project, stack
 from acoledger.operators.ranking import over
 from acoledger.sources.scratch import materialize
@@ -29,19 +31,41 @@ CLASSES = ("ordinary", "toxic")
 
 # No UTF-8 text holds these bytes.
 _WORD_START, _WORD_END = b"\xfe", b"\xff"
+_BYTES_AT_ONCE = 1 << 22
+_IN_WORD = ~np.isin(range(256), list(f"\0{string.whitespace}{string.punctuation}".encode()))
 _LAST_BYTES = np.array([(1 << 8 * length) - 1 for length in range(ORDER + 1)], np.uint64)
 
 
-def ngrams(words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-    """The longest n-gram that ends at each byte and at the end of the words, and whose it is."""
+def bare_words(texts: pa.Array) -> Iterator[Words]:
+    """What lies between ASCII white space and punctuation, a block of texts at a time."""
+    ending_in_a_space = pc.binary_join_element_wise(texts.cast(pa.binary()), b" ", b"")
+    for block, edges in text_blocks(ending_in_a_space, _BYTES_AT_ONCE):
+        in_word = _IN_WORD[block]
+        starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T
+        cuts = np.append(0, np.cumsum(ends - starts))
+        yield Words(between(block[in_word], cuts), np.searchsorted(starts, edges))
+
+
+class Ngrams(NamedTuple):
+    """The ``distinct`` n-grams of some words, and for each occurrence which it is and whose."""
+
+    distinct: np.ndarray
+    places: np.ndarray
+    owners: np.ndarray
+
+
+def ngrams(words: pa.Array) -> Ngrams:
+    """The longest n-gram that ends at each byte of the words, and at each one's end."""
     marked = pc.binary_join_element_wise(_WORD_START, words.cast(pa.binary()), _WORD_END, b"")
     lengths = pc.binary_length(marked).to_numpy()
-    owners = np.repeat(np.arange(len(words)), lengths)
-    depths = np.arange(1, len(owners) + 1) - (np.cumsum(lengths) - lengths)[owners]
+    owners = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
+    starts = np.cumsum(lengths, dtype=np.int32) - lengths
+    depths = np.arange(1, len(owners) + 1, dtype=np.int32) - starts[owners]
     padded = b"".join([bytes(ORDER - 1), *marked.to_numpy(zero_copy_only=False)])
-    windows = np.ndarray(len(owners), ">u8", padded, strides=1)
-    grams = (windows & _LAST_BYTES[np.minimum(depths, ORDER)]).view(np.int64)
-    return grams[depths > 1], owners[depths > 1]
+    grams = _LAST_BYTES[np.minimum(depths, ORDER)]
+    grams &= np.ndarray(len(owners), ">u8", padded, strides=1)
+    places, distinct = pd.factorize(grams[depths > 1].view(np.int64), size_hint=len(words))
+    return Ngrams(distinct, places, owners[depths > 1])
 
 
 def contexts(grams: np.ndarray) -> np.ndarray:
@@ -61,10 +85,9 @@ class LogRatios(NamedTuple):
         is_context = table["is_context"].to_numpy()
         return LogRatios(ratios[~is_context], ratios[is_context])
 
-    def of_words(self, words: pa.StringArray) -> np.ndarray:
+    def of_words(self, words: pa.Array) -> np.ndarray:
         """Per word, the log of its probability in the toxic model over that in the ordinary one."""
-        grams, owners = ngrams(words)
-        places, distinct = pd.factorize(grams)
+        distinct, places, owners = ngrams(words)
         ratios = self.of_grams.reindex(distinct).to_numpy(copy=True)
         is_rare = np.isnan(ratios)
         ratios[is_rare] = self.of_contexts.reindex(contexts(distinct[is_rare]), fill_value=0)
@@ -72,17 +95,16 @@ class LogRatios(NamedTuple):
 
 
 def _class_counts(examples: DataFrame) -> DataFrame:
-    """Each longest n-gram's uses per class. A batch sums its own before the shuffle."""
+    """Each longest n-gram's uses per class. A block spells each of its words once."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = batch["words"].flatten().dictionary_encode()
-            labels = batch["toxic"].take(pc.list_parent_indices(batch["words"])).to_numpy()
-            grams, owners = ngrams(words.dictionary)
-            places, distinct = pd.factorize(grams)
-            uses = (np.bincount(words.indices, labels == label) for label in (0, 1))
-            counts = (np.bincount(places, own[owners]).astype(np.int64) for own in uses)
-            yield pa.record_batch([distinct, *counts], ["gram", *CLASSES])
+            for label in range(len(CLASSES)):
+                for words, _ in bare_words(batch["text"].filter(pc.equal(batch["toxic"], label))):
+                    distinct, places, owners = ngrams(words.dictionary)
+                    counts = np.zeros((len(CLASSES), len(distinct)), np.int64)
+                    counts[label] = np.bincount(places, np.bincount(words.indices)[owners])
+                    yield pa.record_batch([distinct, *counts], ["gram", *CLASSES])
 
     partial = examples.mapInArrow(count, "gram long, ordinary long, toxic long")
     summed = aggregate(partial, ["gram"], **{name: f"sum({name})" for name in CLASSES})
@@ -102,7 +124,7 @@ def _continuation_counts(longest: DataFrame) -> DataFrame:
 
 
 def log_ratio_table(examples: DataFrame) -> DataFrame:
-    """The two models of the ``words`` of ``examples``, labelled ``toxic`` 0 or 1, as their ratio.
+    """The two models of the ``text`` of ``examples``, labelled ``toxic`` 0 or 1, as their ratio.
 
     Every n-gram is counted. For one that is rare in both classes the shared probability cancels,
     and leaves the ratio of the masses that its context frees. So a row gives the ``log_ratio`` of

@@ -6,19 +6,17 @@ model, and the rest from the ordinary one. A text's evidence is the difference b
 log-likelihood and the ordinary one, per word.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acoledger.llm.calibration import Calibration, calibrate
-from acoledger.llm.expressions import PUNCTUATION, SPACE, matches, text_or_empty
-from acoledger.llm.kneser_ney import LogRatios, contexts, log_ratio_table, ngrams
+from acoledger.llm.expressions import text_or_empty
+from acoledger.llm.kneser_ney import LogRatios, bare_words, contexts, log_ratio_table, ngrams
 from acoledger.llm.sampling import hash_sample
 from acoledger.llm.slabs import in_slabs
 from acoledger.operators.frames import aggregate, derive, stack
@@ -53,12 +51,13 @@ def fit_toxicity(
     """
     examples = _examples(documents, labels, max_examples)
     counted, held_back = examples.where("NOT is_held_back"), examples.where("is_held_back")
-    table = log_ratio_table(counted.select("toxic", _words().alias("words")))
+    table = log_ratio_table(counted.select("toxic", _lowered()))
     if counted.select("toxic").distinct().count() < 2:
         return ToxicityModel(table, Calibration(0.0, -np.inf))
-    judged = mean_log_ratios(held_back.withColumnRenamed("toxic", "doc_id"), table).dropna()
-    pairs = sorted([*_ANCHORS, *map(tuple, judged.select("log_ratio", "doc_id").collect())])
-    ratios, truths = np.array(pairs).T
+    # A filter on the ratio would have Spark compute it twice, in two Python workers per task.
+    judged = mean_log_ratios(held_back, table, key="toxic").collect()
+    pairs = [(ratio, truth) for truth, ratio in judged if ratio is not None]
+    ratios, truths = np.array(sorted(_ANCHORS + pairs)).T
     return ToxicityModel(table, calibrate(np.arcsinh(ratios / TOXIC_SHARE), truths))
 
 
@@ -76,27 +75,31 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def mean_log_ratios(
-    documents: DataFrame, table: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+    documents: DataFrame,
+    table: DataFrame,
+    key: str = "doc_id",
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Each row's ``doc_id`` and ``log_ratio`` per word, under a ``log_ratio_table``.
+    """Each row's ``key`` and ``log_ratio`` per word, under a ``log_ratio_table``.
 
     A table of up to ``max_broadcast_rows`` goes to the texts. From a larger one, each slab of
     texts fetches the rows that it needs by a join, with the same result.
     """
-    worded = documents.select("doc_id", _words().alias("words"))
+    lowered = documents.select(key, _lowered())
     if table.count() > max_broadcast_rows:
-        return _by_join(worded, table)
-    shared = documents.sparkSession.sparkContext.broadcast(LogRatios.of(table.toArrow()))
+        return _by_join(lowered, table, key)
+    shared = documents.sparkSession.sparkContext.broadcast(tuple(LogRatios.of(table.toArrow())))
 
     @F.arrow_udf("double")
     def mean_log_ratio(texts: pa.Array) -> pa.Array:
-        return _means(texts, shared.value)
+        pa.default_memory_pool().release_unused()
+        return _means(texts, LogRatios(*shared.value))
 
-    return worded.select("doc_id", mean_log_ratio("words").alias("log_ratio"))
+    return lowered.select(key, mean_log_ratio("text").alias("log_ratio"))
 
 
-def _words() -> Column:
-    return matches(F.lower(text_or_empty()), rf"[^\x00{SPACE}{PUNCTUATION}]+")
+def _lowered() -> Column:
+    return F.lower(text_or_empty()).alias("text")
 
 
 def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -110,31 +113,29 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
     return materialize(derive(distinct, is_held_back=is_held_back), "toxicity-examples")
 
 
-def _means(texts: pa.ListArray, ratios: LogRatios) -> pa.Array:
-    words = texts.flatten().dictionary_encode()
-    toxic = np.log(TOXIC_SHARE) + ratios.of_words(words.dictionary)
-    per_word = np.logaddexp(np.log1p(-TOXIC_SHARE), toxic)[words.indices.to_numpy()]
-    sums = np.bincount(pc.list_parent_indices(texts), per_word, len(texts))
-    lengths = pc.list_value_length(texts).to_numpy()
-    return pa.array(sums / np.maximum(lengths, 1), mask=lengths == 0)
+def _means(texts: pa.Array, ratios: LogRatios) -> pa.Array:
+    means = []
+    for words, text_starts in bare_words(texts):
+        toxic = np.log(TOXIC_SHARE) + ratios.of_words(words.dictionary)
+        evidence = np.logaddexp(np.log1p(-TOXIC_SHARE), toxic)[words.indices.to_numpy()]
+        means += [own.mean() if len(own) else None for own in np.split(evidence, text_starts[1:-1])]
+    return pa.array(means, pa.float64())
 
 
-def _by_join(worded: DataFrame, table: DataFrame) -> DataFrame:
-    slabs = in_slabs(worded.selectExpr("doc_id", "binary(array_join(words, ' ')) AS bytes"))
-
-    def split(slab: pa.Table) -> pa.ListArray:
-        return pa.array([text.split() for text in slab["bytes"].to_pylist()], pa.list_(pa.binary()))
+def _by_join(lowered: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    slabs = in_slabs(lowered.selectExpr(key, "binary(text) AS bytes"))
 
     def needed(slab: pa.Table) -> pa.Table:
-        grams, _ = ngrams(split(slab).flatten().unique())
+        blocks = bare_words(slab["bytes"].combine_chunks())
+        grams = np.concatenate([ngrams(words.dictionary).distinct for words, _ in blocks])
         keys = pd.unique(np.append(grams, contexts(grams)))
         return pa.table({"slab": pa.repeat(slab["slab"][0], len(keys)), "key": keys})
 
     def judged(slab: pa.Table, rows: pa.Table) -> pa.Table:
-        ratios = _means(split(slab), LogRatios.of(rows))
-        return slab.select(["doc_id"]).append_column("log_ratio", ratios)
+        ratios = _means(slab["bytes"].combine_chunks(), LogRatios.of(rows))
+        return slab.select([key]).append_column("log_ratio", ratios)
 
     keys = slabs.groupBy("slab").applyInArrow(needed, "slab long, key long")
     fetched = attach(keys, table, ["key"], "inner", Salt("slab"))
-    schema = derive(slabs.select("doc_id"), log_ratio="double(NULL)").schema
+    schema = derive(slabs.select(key), log_ratio="double(NULL)").schema
     return slabs.groupBy("slab").cogroup(fetched.groupBy("slab")).applyInArrow(judged, schema)

@@ -48,8 +48,8 @@ class PlainModels:
     def __init__(self, examples):
         self.own, self.shared = [defaultdict(Counter), defaultdict(Counter)], defaultdict(Counter)
         seen = set()
-        for label, words in examples:
-            for gram in (gram for word in words for gram in longest_ngrams(word)):
+        for label, text in examples:
+            for gram in (gram for word in bare_words(text) for gram in longest_ngrams(word)):
                 self.own[label][gram[:-1]][gram[-1]] += 1
                 seen |= {gram[start:] for start in range(len(gram) - 1)}
         for gram in seen:
@@ -77,13 +77,14 @@ class PlainModels:
 
 
 def test_ratios_of_whole_texts_equal_a_plain_scorer_by_broadcast_and_by_join(spark):
-    examples = [(n % 2, bare_words(rude(n) if n % 2 else prose(n, 200))) for n in range(30)]
+    examples = [(n % 2, rude(n).lower() if n % 2 else prose(n, 200)) for n in range(30)]
+    examples += [(0, ""), (1, " . ")]
     plain = PlainModels(examples)
     for context in (b"\xfe", b"\xfegrz", b"badefig", b"unheard"):
         chances = (plain.probability(context + bytes([byte]), plain.own[1]) for byte in range(256))
         assert sum(chances) == pytest.approx(1)
 
-    table = log_ratio_table(constant_table(spark, examples, "toxic int, words array<string>"))
+    table = log_ratio_table(constant_table(spark, examples, "toxic int, text string"))
     texts = [rude(1), rude(90, "xyz"), prose(91, 300), *(text for _, text in ODD_ROWS)]
     expected = pytest.approx(dict(enumerate(map(plain.mean_log_ratio, texts))), abs=1e-7)
     documents = corpus(spark, enumerate(texts))
