@@ -8,6 +8,7 @@ folded where they stand. So no text and no token is ever shuffled, only word cou
 
 import base64
 from collections.abc import Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -18,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acoledger.llm.expressions import matches, rewrite_with_literal, text_or_empty
-from acoledger.llm.tokens.cutting import Words, cut_words
-from acoledger.llm.tokens.merging import Ranks, rank_map, word_ids
+from acoledger.llm.tokens.cutting import Words, cut_words, unspanned_pairs
+from acoledger.llm.tokens.merging import RankMap, Ranks, rank_map
 from acoledger.llm.tokens.splitting import SPLIT_PATTERN
 from acoledger.operators.frames import aggregate, derive, project
 from acoledger.sources.scratch import materialize, scratch_path
@@ -39,15 +40,15 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return ranks
 
 
-def _folded(word: Column, vocabulary: Column) -> Column:
-    each_match = F.transform(matches(word, SPLIT_PATTERN), lambda own: word_ids(own, vocabulary))
-    return F.flatten(each_match)
+def _folded(vocabulary: RankMap, word: Column, value: Column) -> Column:
+    split = matches(word, SPLIT_PATTERN)
+    return F.flatten(F.transform(split, lambda own: vocabulary.word_ids(own, value)))
 
 
-def _word_uses(texts: DataFrame) -> DataFrame:
+def _word_uses(texts: DataFrame, unspanned: np.ndarray | None) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words, _ in cut_words(batch["text"]):
+            for words, _ in cut_words(batch["text"], unspanned):
                 uses = np.bincount(words.indices)
                 yield pa.record_batch({"word": words.dictionary.cast(pa.string()), "uses": uses})
 
@@ -57,11 +58,11 @@ def _word_uses(texts: DataFrame) -> DataFrame:
     return aggregate(short, ["word"], uses="sum(uses)")
 
 
-def _encode_frequent_words(texts: DataFrame, vocabulary: DataFrame, limit: int) -> list[bytes]:
+def _encode_frequent_words(uses: DataFrame, vocabulary: RankMap, limit: int) -> list[bytes]:
     """Parquet files with the ``ids`` of at most ``limit`` short words, the most frequent of all."""
     # A hash breaks the ties, since the words used twice may alone be more than the limit.
     priority = "uses * 64 + pmod(hash(word), 64)"
-    recurring = project(_word_uses(texts).where("uses > 1"), "word", priority=priority)
+    recurring = project(uses.where("uses > 1"), "word", priority=priority)
     counts = materialize(recurring, "words")
     spectrum = derive(
         aggregate(counts, ["priority"], n_words="count(*)"),
@@ -69,10 +70,10 @@ def _encode_frequent_words(texts: DataFrame, vocabulary: DataFrame, limit: int)
     )
     (too_low,) = spectrum.where(f"n_as_frequent > {limit}").agg(F.max("priority")).first()
     frequent = counts.where(F.col("priority") > (too_low or 0))
-    spark = texts.sparkSession
+    spark = uses.sparkSession
     spread = frequent.repartition(spark.sparkContext.defaultParallelism)
     ordered = spread.sortWithinPartitions("word").selectExpr("word", "word AS ids")
-    encoded = rewrite_with_literal(ordered, "ids", vocabulary, _folded)
+    encoded = rewrite_with_literal(ordered, "ids", vocabulary.literal, partial(_folded, vocabulary))
     path = scratch_path(spark, "dictionary")
     encoded.write.parquet(path, compression="zstd")
     return [file.content for file in spark.read.format("binaryFile").load(path).collect()]
@@ -125,7 +126,9 @@ def encode(documents: DataFrame, ranks: Ranks, max_frequent_words: int = 1_500_0
     spark = documents.sparkSession
     texts = documents.select("doc_id", F.make_valid_utf8(text_or_empty()).alias("text"))
     vocabulary = rank_map(spark, ranks)
-    frequent = _encode_frequent_words(texts.select("text"), vocabulary, max_frequent_words)
+    unspanned = unspanned_pairs(ranks) if vocabulary.is_all_merges else None
+    uses = _word_uses(texts.select("text"), unspanned)
+    frequent = _encode_frequent_words(uses, vocabulary, max_frequent_words)
     files = spark.sparkContext.broadcast(frequent)
 
     @F.arrow_udf(_LOOKED_UP)
@@ -133,18 +136,18 @@ def encode(documents: DataFrame, ranks: Ranks, max_frequent_words: int = 1_500_0
         parts = (pq.ParquetFile(pa.BufferReader(own)) for own in files.value)
         dictionary = pa.concat_tables(part.read(use_threads=False) for part in parts)
         for batch in batches:
-            for block in cut_words(batch):
+            for block in cut_words(batch, unspanned):
                 yield from _look_up(block, dictionary)
             pa.default_memory_pool().release_unused()
 
-    def each_folded(rare: Column, literal: Column) -> Column:
-        return F.transform(rare, lambda word: _folded(word, literal))
+    def each_folded(rare: Column, value: Column) -> Column:
+        return F.transform(rare, lambda word: _folded(vocabulary, word, value))
 
     found = texts.select("doc_id", look_up("text").alias("found")).select("doc_id", "found.*")
     swapped = " | ".join(f"((id >> {bits}) & 255L) << {24 - bits}" for bits in (0, 8, 16, 24))
     rare_packed = f"unhex(concat_ws('', transform(own, id -> lpad(hex({swapped}), 8, '0'))))"
     return project(
-        rewrite_with_literal(found, "rare", vocabulary, each_folded),
+        rewrite_with_literal(found, "rare", vocabulary.literal, each_folded),
         "doc_id",
         ids="""flatten(flatten(
             zip_with(ready, rare, (run, own) -> array(run, coalesce(own, array())))))""",

@@ -5,14 +5,15 @@ punctuation after it. Text that is cut at such places has the same tokens, and t
 recur. So only the distinct ones need to meet the split pattern and the merges.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
 from acoledger.llm.text_blocks import Words, between, text_blocks
 
-STOPS = ".,;:!?"
+STOPS = '!"#$%&()*,.:;?'
 _BYTES_AT_ONCE = 12 << 20
 _STOP, _BLANK = 1, 2
 
@@ -37,12 +38,30 @@ def _kinds_that_cut() -> np.ndarray:
 _KINDS, _CUT_FROM = _byte_kinds(), _kinds_that_cut()
 
 
-def cut_words(texts: pa.StringArray) -> Iterator[Words]:
-    """The words of non-null texts, a block of texts at a time."""
+def unspanned_pairs(tokens: Iterable[bytes]) -> np.ndarray:
+    """For each two bytes, whether no token has them in turn and no contraction can start there."""
+    unspanned = np.ones((256, 256), bool)
+    for pair in {pair for token in tokens for pair in pairwise(token)}:
+        unspanned[pair] = False
+    unspanned[:, ord("'")] = False
+    return unspanned
+
+
+def cut_words(texts: pa.StringArray, unspanned: np.ndarray | None = None) -> Iterator[Words]:
+    """The words of non-null texts, a block of texts at a time.
+
+    With ``unspanned_pairs``, words are also cut beside non-ASCII characters wherever no merge can
+    cross. That turns long compounds, and scripts without spaces, into short words that recur.
+    """
     for block, edges in text_blocks(texts, _BYTES_AT_ONCE):
         at = np.flatnonzero(block[2:] <= ord(max(STOPS)))
         is_cut = np.zeros(len(block) + 1, bool)
         is_cut[2:][at] = _KINDS[block[2:][at]] & _CUT_FROM[block[at], block[1:][at]]
+        if unspanned is not None:
+            wide = np.flatnonzero(block[2:-1] >= 0x80) + 2
+            at = np.append(wide[block[wide] >= 0xC0], wide[block[wide + 1] < 0x80] + 1)
+            may_end = _CUT_FROM[block[at - 2], block[at - 1]] > 0
+            is_cut[at] |= may_end & unspanned[block[at - 1], block[at]]
         is_cut[edges] = True
         cuts = np.flatnonzero(is_cut)
         yield Words(between(block, cuts), np.searchsorted(cuts, edges))

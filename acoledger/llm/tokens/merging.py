@@ -4,29 +4,55 @@ The result is tiktoken's: a word that is a token is that token, and any other is
 joining the leftmost pair of lowest rank. A token's rank is its id.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, product
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acoledger.llm.expressions import indexes, let, running, total
+from acoledger.llm.expressions import let, running, total
 from acoledger.sources.tables import constant_table
 
 Ranks = Mapping[bytes, int]
 
 _NO_RANK = 2**31 - 1
 _STRIDE = 7919
-# Inside the fold, bytes are Latin-1 characters. The next character marks both ends of a word.
-_EDGE = chr(256)
+_TO_THE_END = 2**30
+# A byte is read as a Latin-1 character. The next character marks both ends of a word.
+_EDGE = 256
 _RANK_MAP = (
-    "merges array<map<long, long>>, unmergeable map<string, int>, byte_ids array<long>,"
-    " lengths array<int>, longest int"
+    "merges array<map<long, long>>, first_parts array<long>, unmergeable map<binary, int>,"
+    " lengths array<int>"
 )
 _PROGRESS = "struct<kept: array<array<int>>, start: int, width: int, opening: int>"
 
 
+class RankMap(NamedTuple):
+    """A vocabulary as the one value of the table ``literal``, and the sizes that go with it.
+
+    ``is_all_merges`` unless some token arises only as a whole word.
+    """
+
+    literal: DataFrame
+    n_buckets: int
+    longest_token: int
+    is_all_merges: bool
+
+    def word_ids(self, word: Column, value: Column) -> Column:
+        """The token ids of a non-empty word of any length, given the literal's ``value``."""
+        raw = word.cast("binary")
+
+        def merge(piece: Column) -> Column:
+            tables = (F.array(value[name]) for name in ("merges", "first_parts"))
+            return F.zip_with(*tables, lambda a, b: _merge(piece, a, b, self.n_buckets))[0]
+
+        merged = _merge_in_pieces(raw, merge, value["lengths"], 4 * self.longest_token)
+        whole = value["unmergeable"][raw]
+        return F.when(whole.isNull(), merged).otherwise(F.array(whole))
+
+
 def _two_parts(token: bytes, ranks: Ranks) -> list[bytes]:
     """The parts that merging makes of a token, short of the last merge; more if it gets stuck."""
     parts = [token[at : at + 1] for at in range(len(token))]
@@ -39,40 +65,36 @@ def _two_parts(token: bytes, ranks: Ranks) -> list[bytes]:
     return parts
 
 
-def rank_map(spark: SparkSession, ranks: Ranks) -> DataFrame:
-    """The literal that ``word_ids`` reads, as a table of one value.
+def rank_map(spark: SparkSession, ranks: Ranks) -> RankMap:
+    """The tables that the fold reads.
 
     Wherever a token forms, it forms from the same two parts, so a merge is known by their ids.
     Spark searches a map from end to end, so the merges are an array of small maps by a hash of
     the pair. The hash and the left id together give the right one, so the left is key enough.
     """
     edge = max(ranks.values()) + 1
-    merges, lengths, unmergeable = [[] for _ in range(edge + 1)], [0] * edge, []
+    rank_of_pair, lengths, unmergeable = {}, [0] * edge, []
     for token, rank in ranks.items():
         lengths[rank] = len(token)
-        parts = [ranks[part] for part in _two_parts(token, ranks)]
+        parts = tuple(ranks[part] for part in _two_parts(token, ranks))
         if len(parts) == 2:
-            left, right = parts
-            merges[(left * _STRIDE + right) % len(merges)].append((left, rank << 32))
+            rank_of_pair[parts] = rank
         elif len(parts) > 2:
-            unmergeable.append((token.decode("latin-1"), rank))
-    byte_ids = [*(ranks[bytes([byte])] for byte in range(256)), edge]
-    row = (merges, unmergeable, byte_ids, lengths, max(lengths))
-    return constant_table(spark, [row], _RANK_MAP).select(F.struct("*"))
-
-
-def word_ids(word: Column, vocabulary: Column) -> Column:
-    """The token ids of a non-empty word of any length, given the value of a ``rank_map``."""
-    raw = word.cast("binary")
-    whole = vocabulary["unmergeable"][_latin1(raw)]
-    return F.when(whole.isNull(), _merge_in_pieces(raw, vocabulary)).otherwise(F.array(whole))
+            unmergeable.append((token, rank))
 
+    def part(left: int, right: int) -> int:
+        return rank_of_pair.get((left, right), _NO_RANK) << 32 | left
 
-def _latin1(raw: Column) -> Column:
-    return F.decode(raw, "ISO-8859-1")
+    merges = [[] for _ in range(1 << edge.bit_length())]
+    for left, right in rank_of_pair:
+        merges[(left * _STRIDE ^ right) % len(merges)].append((left, part(left, right)))
+    byte_ids = [*(ranks[bytes([byte])] for byte in range(_EDGE)), edge]
+    first_parts = [part(*pair) for pair in product(byte_ids, repeat=2)]
+    literal = constant_table(spark, [(merges, first_parts, unmergeable, lengths)], _RANK_MAP)
+    return RankMap(literal.select(F.struct("*")), len(merges), max(lengths), not unmergeable)
 
 
-def _merge(raw: Column, merges: Column, byte_ids: Column) -> Column:
+def _merge(raw: Column, merges: Column, first_parts: Column, n_buckets: int) -> Column:
     """The ids that the bytes merge into, in time that grows with the square of their number.
 
     Each part is one long: the rank of joining it to the next part, then its own id. So the first
@@ -80,8 +102,8 @@ def _merge(raw: Column, merges: Column, byte_ids: Column) -> Column:
     """
 
     def part(own: Column, following: Column) -> Column:
-        rank = merges[((own * _STRIDE + following) % F.size(merges)).cast("int")][own]
-        return F.coalesce(rank, F.lit(_NO_RANK << 32)) + own
+        bucket = (own * _STRIDE).bitwiseXOR(following).bitwiseAND(n_buckets - 1)
+        return F.coalesce(merges[bucket][own], own.bitwiseOR(_NO_RANK << 32))
 
     def id_of(own: Column) -> Column:
         return own.bitwiseAND(_NO_RANK)
@@ -89,7 +111,7 @@ def _merge(raw: Column, merges: Column, byte_ids: Column) -> Column:
     def merge(parts: Column, at: Column) -> Column:
         joined = F.shiftright(parts[at], 32)
         lefts, rights = F.array(id_of(parts[at - 1]), joined), F.array(joined, id_of(parts[at + 2]))
-        before, after = F.slice(parts, 1, at - 1), F.slice(parts, at + 3, F.size(parts))
+        before, after = F.slice(parts, 1, at - 1), F.slice(parts, at + 3, _TO_THE_END)
         return F.flatten(F.array(before, F.zip_with(lefts, rights, part), after))
 
     def step(parts: Column, _: Column) -> Column:
@@ -101,29 +123,32 @@ def _merge(raw: Column, merges: Column, byte_ids: Column) -> Column:
     def finish(parts: Column) -> Column:
         return F.transform(F.slice(parts, 2, F.size(parts) - 2), lambda own: id_of(own).cast("int"))
 
-    def fold(ids: Column) -> Column:
-        single_bytes = F.zip_with(ids, F.slice(ids, 2, F.size(ids)), part)
-        return F.aggregate(indexes(F.size(ids) - 3), single_bytes, step, finish)
+    def fold(codes: Column) -> Column:
+        following = F.array_append(F.slice(codes, 2, _TO_THE_END), _EDGE)
+        single_bytes = F.zip_with(codes, following, lambda a, b: first_parts[a * (_EDGE + 1) + b])
+        return F.aggregate(F.slice(codes, 4, _TO_THE_END), single_bytes, step, finish)
 
-    characters = F.split(F.concat(F.lit(_EDGE), _latin1(raw), F.lit(_EDGE)), "")
-    return let(F.transform(characters, lambda own: byte_ids[F.ascii(own)]), fold)
+    marked = F.concat(F.lit(chr(_EDGE)), F.decode(raw, "ISO-8859-1"), F.lit(chr(_EDGE)))
+    return let(F.transform(F.split(marked, ""), lambda own: F.ascii(own)), fold)
 
 
-def _merge_in_pieces(raw: Column, vocabulary: Column) -> Column:
-    """What ``_merge`` makes of the bytes, in linear time.
+def _merge_in_pieces(
+    raw: Column, merge: Callable[[Column], Column], lengths: Column, first_width: int
+) -> Column:
+    """What ``merge`` makes of the bytes, without ever giving it the whole of a long word.
 
     Tokens are a word's encoding exactly if every two neighbours, merged alone, stay those two. So
     the word is merged a piece at a time. The tokens in the first three quarters of a piece are
     kept, and the next piece starts after them. If it opens with the token that stood there before,
     all neighbours are proven. If not, the word starts over with pieces four times as wide.
     """
-    n, first_width = F.length(raw), 4 * vocabulary["longest"]
+    n = F.length(raw)
 
     def beginning(width: Column) -> Column:
         return F.struct(F.array(), F.lit(1), width, F.lit(None)).cast(_PROGRESS)
 
     def lengths_of(ids: Column) -> Column:
-        return F.transform(ids, lambda own: vocabulary["lengths"][own])
+        return F.transform(ids, lambda own: lengths[own])
 
     def advance(before: Column, ids: Column) -> Column:
         start, width = before["start"], before["width"]
@@ -147,11 +172,9 @@ def _merge_in_pieces(raw: Column, vocabulary: Column) -> Column:
         )
 
     def step(before: Column, _: Column) -> Column:
-        piece = F.substring(raw, before["start"], before["width"])
-        tables = (F.array(vocabulary[name]) for name in ("merges", "byte_ids"))
-        ids = F.zip_with(*tables, lambda merges, byte_ids: _merge(piece, merges, byte_ids))[0]
+        ids = merge(F.substring(raw, before["start"], before["width"]))
         return F.when(before["start"] > n, before).otherwise(let(ids, partial(advance, before)))
 
     # A piece is four times as wide as any token, so each step moves on by half a piece or more.
-    steps = F.sequence(F.lit(0), 4 * F.floor((n - 1) / first_width).cast("int"))
-    return F.flatten(F.aggregate(steps, beginning(first_width), step)["kept"])
+    steps = F.array_repeat(F.lit(0), 4 * ((n - 1) / first_width).cast("int") + 1)
+    return F.flatten(F.aggregate(steps, beginning(F.lit(first_width)), step)["kept"])

@@ -20,6 +20,12 @@ def ids_by_key(encoded) -> dict:
     return {row.doc_id: row.ids for row in encoded.collect()}
 
 
+def mixed_scripts():
+    rng = random.Random(5)
+    pieces = [*"aest é'ßñ’”—€…٣²漢字я😀$%*.\n\xa0\u3000\u0301", "'re", " caf", "ción"]
+    return [(n, "".join(rng.choices(pieces, k=n % 25))) for n in range(2000)]
+
+
 def long_words():
     rng = random.Random(3)
     alphabets = ["a", " ", "ab", "=-", "ACGT", "0123456789", "etaoinshr", "漢字語", "\n "]
@@ -33,7 +39,7 @@ def long_words():
 def test_ids_are_tiktokens_and_decode_to_the_text(spark, name):
     ranks = bpe.read_ranks(vocabulary_path(name))
     library = tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-    rows = ODD_ROWS + awkward_rows(500, 30) + long_words()
+    rows = ODD_ROWS + awkward_rows(500, 30) + mixed_scripts() + long_words()
     documents = with_clashing_columns(corpus(spark, rows)).repartition(4)
     encoded = bpe.encode(documents, ranks, max_frequent_words=50)
     result = bpe.decode(encoded, ranks).select("doc_id", "packed", "decoded")
