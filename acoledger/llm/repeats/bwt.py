@@ -11,8 +11,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-_SEPARATOR = 256
-
 
 class Transform(NamedTuple):
     """For each row of a cyclic text's sorted suffixes, its start and the symbol before it."""
@@ -57,7 +55,8 @@ def merge(shards: Sequence[Transform], depth: int) -> tuple[np.ndarray, np.ndarr
         interleave = step_back.take(interleave).take(by_symbol)
         came_from = blocks.take(by_symbol)
         starts_block = starts_symbol | (came_from[1:] != came_from[:-1])
-        np.cumsum(starts_block, dtype=np.int32, out=blocks[1:])
+        blocks[1:] = starts_block
+        np.cumsum(blocks, out=blocks)
         common[1:] += ~starts_block
     return interleave, common
 
@@ -68,19 +67,20 @@ def repeated_ranges(
     """Per fragment, the byte ranges of its windows that a smaller owner's fragment holds too."""
     lengths = np.array([len(fragment) + 1 for fragment in fragments])
     begins = np.cumsum(lengths) - lengths
-    symbols = np.frombuffer(b"\0".join([*fragments, b""]), np.uint8).astype(np.uint16)
-    symbols[begins - 1] = _SEPARATOR
+    symbols = np.frombuffer(b"\0".join([*fragments, b""]), np.uint8)
+    is_window = np.arange(len(symbols)) + window < np.repeat(begins + lengths, lengths)
     cuts = begins[np.diff(begins // shard_bytes, prepend=-1) != 0]
     shards = [transform(text, window) for text in np.split(symbols, cuts[1:])]
     interleave, common = merge(shards, window)
 
     positions = np.concatenate([cut + shard.starts for cut, shard in zip(cuts, shards)])[interleave]
-    row_owners = np.repeat(np.asarray(owners, np.int64), lengths)[positions]
+    # A suffix that runs out of its fragment within a window is nobody's.
+    row_owners = np.where(is_window, np.repeat(owners, lengths), np.iinfo(np.int64).max)[positions]
     starts_interval = common < window
     least = np.minimum.reduceat(row_owners, np.flatnonzero(starts_interval))
     is_repeated = np.zeros(len(symbols), bool)
     is_repeated[positions] = row_owners > least[np.cumsum(starts_interval) - 1]
-    is_repeated &= np.arange(len(symbols)) + window < np.repeat(begins + lengths, lengths)
+    is_repeated &= is_window
 
     runs = np.flatnonzero(np.diff(is_repeated, prepend=False)).reshape(-1, 2)
     holders = np.searchsorted(begins, runs[:, 0], "right") - 1

@@ -33,6 +33,7 @@ from acoledger.session import settings_applied
 from acoledger.sources.scratch import materialize
 
 _MERGE_BYTES = 1 << 16
+_COPIES_PER_TASK = 4096
 _RANGES = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _CUT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 # A range of addresses to remove, or with ``bytes`` a stretch that is not settled yet.
@@ -106,12 +107,22 @@ def shared_fragments(texts: DataFrame, anchoring: Anchoring) -> DataFrame | None
 def _in_parts(fragments: DataFrame, max_load: int) -> DataFrame:
     """Deal each home's visitors into parts, and give every part the host's fragments."""
     visitors = fragments.where("NOT is_host")
-    crowded = aggregate(visitors, ["home"], n_parts=f"ceil(sum(load) / {max_load})")
-    placed = attach(fragments, crowded.where("n_parts > 1"), ["home"], salt=Salt("address", 64))
-    parts = """CASE WHEN n_parts IS NULL THEN array(0L)
-                    WHEN is_host THEN sequence(0L, n_parts - 1)
-                    ELSE array(pmod(xxhash64(address), n_parts)) END"""
-    return derive(placed, is_final="is_host OR n_parts IS NULL", part=f"explode({parts})")
+    loads = aggregate(visitors, ["home"], n_parts=f"ceil(sum(load) / {max_load})")
+    placed = derive(
+        attach(fragments, loads.where("n_parts > 1"), ["home"], salt=Salt("address", 64)),
+        is_final="is_host OR n_parts IS NULL",
+    )
+    dealt = derive(placed, part="if(is_final, 0, pmod(xxhash64(address), n_parts))")
+    # One host can be wanted in millions of parts, so many tasks share the copying.
+    blocks = derive(
+        placed.where("is_host AND n_parts > 1"),
+        block=f"explode(sequence(1, n_parts - 1, {_COPIES_PER_TASK}))",
+    )
+    copies = derive(
+        blocks.repartition("home", "block"),
+        part=f"explode(sequence(block, least(block + {_COPIES_PER_TASK}, n_parts) - 1))",
+    )
+    return stack([dealt, copies])
 
 
 def _merged(fragments: DataFrame, window: int) -> DataFrame:
