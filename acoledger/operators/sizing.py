@@ -1,5 +1,7 @@
 """Decisions that depend on how large a table is."""
 
+import time
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
@@ -8,6 +10,7 @@ from acoledger.sources.scratch import materialize
 
 _ROW_BYTES = 16
 _FIELD_BYTES = 8
+_REPORT_SECONDS = 10
 _SCANS = ("LogicalRelation", "LocalRelation")
 _ROW_BY_ROW = ("Project", "Filter", "SubqueryAlias")
 
@@ -38,6 +41,14 @@ def _bytes_in_memory(frame: DataFrame) -> Column:
     return F.expr(f"coalesce(sum({width}), 0) AS in_memory")
 
 
+def _has_arrived(observation: Observation) -> bool:
+    """Wait a little for the figures. They come as an event, which a busy application may drop."""
+    deadline, future = time.monotonic() + _REPORT_SECONDS, observation._jo.future()
+    while not future.isCompleted() and time.monotonic() < deadline:
+        time.sleep(0.005)
+    return future.isCompleted()
+
+
 def stored_and_measured(frame: DataFrame) -> tuple[DataFrame, bool]:
     """A scan of the rows, and whether they are within Spark's broadcast threshold.
 
@@ -47,8 +58,9 @@ def stored_and_measured(frame: DataFrame) -> tuple[DataFrame, bool]:
     limit = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
     if not is_scan(frame):
         size = Observation()
-        scan = materialize(frame.observe(size, _bytes_in_memory(frame)), "lookup")
-        return scan, size.get["in_memory"] <= limit
+        frame = materialize(frame.observe(size, _bytes_in_memory(frame)), "lookup")
+        if _has_arrived(size):
+            return frame, size.get["in_memory"] <= limit
     if estimated_bytes(frame) > limit:
         return frame, False
     [(in_memory,)] = frame.coalesce(1).select(_bytes_in_memory(frame)).collect()

@@ -8,7 +8,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from acoledger.operators import constraints, month_runs
+from acoledger.operators import constraints, month_runs, sizing
 from acoledger.operators.graph import connected_components, follow_chains
 from acoledger.operators.intervals import attach_covering, timeline
 from acoledger.operators.joins import attach, join_null_safe
@@ -47,7 +47,13 @@ def test_salted_and_broadcast_lookups_agree_and_the_hot_key_is_spread(spark, hot
     assert max(size["count"] for size in sizes) < 10_000
 
 
-def test_a_large_lookup_in_small_files_is_not_broadcast(spark, hot_facts):
+@pytest.mark.parametrize("is_dropped", [False, True], ids=["measured in the write", "event lost"])
+def test_a_large_lookup_in_small_files_is_not_broadcast(spark, hot_facts, monkeypatch, is_dropped):
+    if is_dropped:
+        monkeypatch.setattr(sizing, "_has_arrived", lambda _: False)
+    else:
+        monkeypatch.delattr(sizing, "estimated_bytes")
+
     def plan_with(note_length: int) -> str:
         lookup = spark.range(3000).selectExpr("id AS key", f"repeat('x', {note_length}) AS text")
         joined = attach(hot_facts, lookup, ["key"])
