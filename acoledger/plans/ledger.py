@@ -291,11 +291,16 @@ class Ledger(TableSet):
         candidates = assignment.candidate_runs(runs, directory)
         return assignment.governing_runs(candidates, assignment.dated_lists(runs))
 
+    @table
+    def covered_spine(self):
+        return months.covered_spine(self.member_months, self.eligibility_spans)
+
     @table
     def member_runs(self):
         """``member_month_risk`` packed into month runs."""
-        spine = months.dated_spine(self.member_months)
-        return months.resolve_member_runs(spine, self.governing_runs, self.eligibility_spans)
+        # Stored, the claims side runs while the lists are packed and does not wait for them.
+        self.plan_storing("covered_spine")
+        return months.resolve_member_runs(*self.prepare("covered_spine", "governing_runs"))
 
     @table
     def listed_runs(self):
@@ -431,7 +436,7 @@ class Ledger(TableSet):
 
     @table
     def member_month_benchmark(self):
-        self.plan_storing("member_runs")
+        self.plan_storing("member_runs", "person_directory", "settled_runs", "settled_rate_cards")
         parts = self.prepare("member_runs", "rate_cards", "settled_runs", "settled_rate_cards")
         return settled.member_month_benchmark(self.member_months, *parts)
 

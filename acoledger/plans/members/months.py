@@ -59,12 +59,16 @@ def dated_spine(member_months: DataFrame) -> DataFrame:
     )
 
 
-def resolve_member_runs(spine: DataFrame, governing: DataFrame, spans: DataFrame) -> DataFrame:
-    """Resolve every month of a ``dated_spine``; none is dropped, and nothing is defaulted.
+def covered_spine(member_months: DataFrame, spans: DataFrame) -> DataFrame:
+    """The ``dated_spine``, split along the eligibility spans, with each one's cohort."""
+    return attach_covering_span(dated_spine(member_months), spans, ["enrollment_type"])
+
+
+def resolve_member_runs(covered: DataFrame, governing: DataFrame) -> DataFrame:
+    """Resolve every month of a ``covered_spine``; none is dropped, and nothing is defaulted.
 
     ``is_listed`` says that some list covers the months, whether or not it assigns them.
     """
-    covered = attach_covering_span(spine, spans, ["enrollment_type"])
     listed = overlay(covered, governing, ACO_PERSON)
     kept = (*MEMBER, *RUN, "performance_years")
     return project(listed, *kept, **_RESOLVED, is_listed="is_assigned IS NOT NULL")

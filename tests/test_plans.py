@@ -38,6 +38,12 @@ def test_nothing_that_grows_is_broadcast_or_gathered(plan_of, name):
         assert lines_with(plan, operator) == []
 
 
+@pytest.mark.parametrize("name", ["list_runs", "covered_spine", "person_directory", "settled_runs"])
+def test_nor_in_the_steps_that_are_stored(at_scale, name):
+    plan = at_scale.replacing()[name]._jdf.queryExecution().executedPlan().toString()
+    assert not [operator for operator in (*UNSCALABLE, "BroadcastExchange") if operator in plan]
+
+
 def test_the_projection_scans_the_cells_twice_and_only_for_what_it_needs(plan_of):
     scans = lines_with(plan_of("current_projections"), "FileScan", "workbook_cells")
     assert len(scans) == 2
