@@ -23,7 +23,8 @@ def folder(spark, tmp_path_factory):
     odd = [(*row, None) for row in ODD_ROWS]
     documents = with_clashing_columns(corpus(spark, CLEAN + PLANTED + odd))
     documents.coalesce(2).write.parquet(str(path / "documents.parquet"))
-    labels = spark.range(100, 120).selectExpr("id AS doc_id", "1 AS quality")
+    trusted = [*range(100, 120), ODD_ROWS[-1][0]]
+    labels = documents.where(documents.doc_id.isin(trusted)).selectExpr("doc_id", "1 AS quality")
     labels.write.parquet(str(path / "labels.parquet"))
     return str(path)
 
