@@ -18,7 +18,6 @@ from acoledger.plans.workbooks import labels, rankings, tables
 from acoledger.sources.lookups import Lookups
 from acoledger.sources.raw import RawTables
 from acoledger.sources.scratch import scratch_path
-from acoledger.sources.tables import replace_table
 
 # The regulation lets risk scores raise the benchmark by at most three percentage points.
 DEFAULT_RISK_SCORE_CAP = 0.03
@@ -84,7 +83,7 @@ class Ledger(TableSet):
 
     def _replace(self, name: str, rows: DataFrame, path: str) -> DataFrame:
         about = table_description(name)
-        return replace_table(described(rows), path, about, PARTITIONED_BY.get(name))
+        return self._writer(described(rows), path, about, PARTITIONED_BY.get(name))
 
     # Inputs
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from acoledger.session import map_concurrently
 from acoledger.sources.scratch import materialize
-from acoledger.sources.tables import replace_table
+from acoledger.sources.tables import replace_table, write_table
 
 
 class TableSet:
@@ -26,15 +26,18 @@ class TableSet:
         self._destinations: dict[str, str | None] = {}
         self._locks: dict[str, threading.Lock] = {}
         self._failure: Exception | None = None
+        self._writer = replace_table
 
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
 
-    def write(self, paths: Mapping[str, str]) -> dict[str, DataFrame]:
+    def write(self, paths: Mapping[str, str], are_unseen: bool = False) -> dict[str, DataFrame]:
         """Replace the table at each path with the one named, side by side where independent.
 
         After the first failure, running jobs are cancelled and no other table is started.
+        New paths that no reader knows yet ``are_unseen``, and are written without a switch.
         """
+        self._writer = write_table if are_unseen else replace_table
         self._final -= {name for name in paths if self._destinations.get(name) != paths[name]}
         self._destinations.update(paths)
 
@@ -65,7 +68,7 @@ class TableSet:
         return self.prepare(*names)
 
     def _replace(self, name: str, rows: DataFrame, path: str) -> DataFrame:
-        return replace_table(rows, path)
+        return self._writer(rows, path)
 
     def _resolve(self, name: str, define: Callable[[], DataFrame]) -> DataFrame:
         with self._locks.setdefault(name, threading.Lock()):

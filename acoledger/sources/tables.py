@@ -36,17 +36,26 @@ def create_split_tables(
     return parts
 
 
+def write_table(
+    frame: DataFrame, path: str, description: str | None = None, partition_by: str | None = None
+) -> DataFrame:
+    """Write ``frame`` to the unused ``path`` with its schema beside it, and return a scan of it."""
+    folder = Folder(frame.sparkSession, path)
+    frame.write.parquet(path, partitionBy=partition_by)
+    if partition_by and not partitions(folder):
+        frame.limit(0).write.parquet(path, mode="append")
+    folder.mark(_SCHEMA_FILE, frame.schema.json())
+    if description:
+        folder.mark(DESCRIPTION_FILE, description)
+    return read_table(frame.sparkSession, path)
+
+
 def replace_table(
     frame: DataFrame, path: str, description: str | None = None, partition_by: str | None = None
 ) -> DataFrame:
     """Write ``frame`` beside the table at ``path``, switch to it, and return a scan of it."""
     with replacement(Folder(frame.sparkSession, path)) as incoming:
-        frame.write.parquet(incoming.path, partitionBy=partition_by)
-        if partition_by and not partitions(incoming):
-            frame.limit(0).write.parquet(incoming.path, mode="append")
-        incoming.mark(_SCHEMA_FILE, frame.schema.json())
-        if description:
-            incoming.mark(DESCRIPTION_FILE, description)
+        write_table(frame, incoming.path, description, partition_by)
     return read_table(frame.sparkSession, path)
 
 
