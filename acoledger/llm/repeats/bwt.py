@@ -1,13 +1,14 @@
 """Merging Burrows-Wheeler transforms by interleave refinement.
 
 The merge is that of Holt and McMillan (2014), with common prefixes derived as by Egidi and
-Manzini (2017). Each shard's suffixes are sorted alone. Pass h then orders the rows of all
-shards by their first h symbols, using nothing but the transforms, so no suffixes of different
-shards are ever compared. It stops at the window length, since longer repeats consist of windows.
+Manzini (2017). Each shard's suffixes are sorted alone. Each pass then orders the rows of all
+shards by two more of their first symbols, using nothing but the transforms, so no suffixes of
+different shards are ever compared. It stops at the window length, since longer repeats consist of
+windows.
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 import numpy as np
 
@@ -20,24 +21,29 @@ class Transform(NamedTuple):
 
 
 def transform(symbols: np.ndarray, depth: int) -> Transform:
-    """One shard's transform, with suffixes ordered by at least ``depth`` symbols."""
-    ranks, span = symbols.astype(np.uint64), 1
-    while True:
-        bits = max(int(ranks.max()).bit_length(), 1)
-        keys = np.zeros_like(ranks)
-        for part in range(64 // bits):
-            keys = keys << np.uint64(bits) | np.roll(ranks, -part * span)
-        starts, span = np.argsort(keys), span * (64 // bits)
-        if span >= depth:
-            return Transform(starts, symbols[starts - 1])
-        ordered = keys[starts]
-        ranks[starts] = np.cumsum(np.diff(ordered, prepend=ordered[0]) != 0)
-
-
-def merge(shards: Sequence[Transform], depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """One shard's transform, with suffixes ordered by at least ``depth`` symbols.
+
+    Each round doubles the sorted prefix with one stable sort, which for 16-bit ranks is linear.
+    """
+    ranks, span = symbols.astype(np.uint16) << 8 | np.roll(symbols, -1), 2
+    starts = np.argsort(ranks, kind="stable")
+    while span < depth:
+        by_second_half = (starts - span) % len(symbols)
+        order = np.argsort(ranks.take(by_second_half), kind="stable")
+        seconds, starts = ranks.take(starts.take(order)), by_second_half.take(order)
+        differs = (np.diff(ranks.take(starts)) | np.diff(seconds)) != 0
+        ranks, span = np.zeros(len(symbols), np.min_scalar_type(len(symbols))), 2 * span
+        ranks[starts[1:]] = np.cumsum(differs, dtype=ranks.dtype)
+    return Transform(starts, symbols[starts - 1])
+
+
+def merge(
+    shards: Sequence[Transform], depth: int, stride: Literal[1, 2] = 2
+) -> tuple[np.ndarray, np.ndarray]:
     """The shards' rows in merged order, and each one's common prefix with the row before.
 
-    Rows are numbered through all shards in turn. Prefixes are measured up to ``depth``.
+    Rows are numbered through all shards in turn. A pass refines the order by ``stride``
+    symbols, so prefixes are measured in such steps, up to exactly ``depth``.
     """
     preceding = np.concatenate([shard.preceding for shard in shards])
     step_back, first_row = np.empty(len(preceding), np.int64), 0
@@ -45,19 +51,24 @@ def merge(shards: Sequence[Transform], depth: int) -> tuple[np.ndarray, np.ndarr
         by_symbol = np.argsort(shard.preceding, kind="stable")
         step_back[first_row + by_symbol] = first_row + np.arange(len(by_symbol))
         first_row += len(by_symbol)
-    starts_symbol = np.diff(np.sort(preceding, kind="stable")) != 0
+
+    # Per number of steps, the symbols before each row and the row that they lead to.
+    pairs = preceding[step_back].astype(np.uint16) << 8 | preceding
+    leaps = {1: (preceding, step_back), 2: (pairs, step_back[step_back])}
+    starts_key = {n: np.diff(np.sort(keys, kind="stable")) != 0 for n, (keys, _) in leaps.items()}
 
     interleave = np.arange(len(preceding))
     blocks = np.zeros(len(preceding), np.int32)
     common = np.zeros(len(preceding), np.min_scalar_type(depth))
-    for _ in range(depth):
-        by_symbol = np.argsort(preceding.take(interleave), kind="stable")
-        interleave = step_back.take(interleave).take(by_symbol)
-        came_from = blocks.take(by_symbol)
-        starts_block = starts_symbol | (came_from[1:] != came_from[:-1])
-        blocks[1:] = starts_block
+    for done in range(0, depth, stride):
+        steps = min(stride, depth - done)
+        keys, reached = leaps[steps]
+        by_symbols = np.argsort(keys.take(interleave), kind="stable")
+        interleave = reached.take(interleave).take(by_symbols)
+        came_from = blocks.take(by_symbols)
+        blocks[1:] = starts_block = starts_key[steps] | (came_from[1:] != came_from[:-1])
+        common[1:] += ~starts_block * common.dtype.type(steps)
         np.cumsum(blocks, out=blocks)
-        common[1:] += ~starts_block
     return interleave, common
 
 

@@ -10,6 +10,7 @@ import pytest
 from acoledger.llm.repeats import bwt, removal
 from acoledger.llm.repeats.removal import remove_repeats
 from acoledger.llm.repeats.routing import Anchoring, anchor_runs
+from acoledger.operators.frames import aggregate
 from tests.llm.support import ODD_ROWS, corpus, prose, with_clashing_columns
 
 
@@ -46,15 +47,17 @@ def assert_exact(result, rows, window):
     assert found == expected
 
 
-def test_merged_transforms_give_the_sorted_order_and_common_prefixes():
+@pytest.mark.parametrize("stride", [1, 2])
+def test_merged_transforms_give_the_sorted_order_and_common_prefixes(stride):
     rng = random.Random(0)
     texts = [bytes(rng.choices(b"ab", k=n)) for n in (1, 40, 300, 77)]
     shards = [bwt.transform(np.frombuffer(text, np.uint8), 9) for text in texts]
-    interleave, common = bwt.merge(shards, 9)
+    interleave, common = bwt.merge(shards, 9, stride)
     rows = [(text * 10)[at : at + 9] for text, shard in zip(texts, shards) for at in shard.starts]
     merged = [rows[row] for row in interleave]
     assert merged == sorted(rows)
-    assert list(common[1:]) == [len(os.path.commonprefix(p)) for p in zip(merged, merged[1:])]
+    exact = (len(os.path.commonprefix(pair)) for pair in zip(merged, merged[1:]))
+    assert list(common[1:]) == [n if n == 9 else n - n % stride for n in exact]
 
 
 @pytest.mark.parametrize("seed", range(20))
@@ -108,30 +111,32 @@ def test_a_crowd_under_one_id_is_settled_too(spark):
 
 
 @pytest.mark.parametrize("changed_words", [0, 2], ids=["exact copies", "near copies"])
-def test_fragments_per_copy_do_not_grow_with_the_group(spark, monkeypatch, changed_words):
+def test_a_copy_is_not_cut_finer_in_a_larger_group(spark, monkeypatch, changed_words):
     in_parts, rng = removal._in_parts, random.Random(0)
 
     def copy():
         words = prose(8, 100).split()
         for at in rng.sample(range(100), changed_words):
-            # Unrelated edits: ones that coincide are repeats of their own, with their own homes.
             words[at] = "".join(rng.choices(string.ascii_letters + string.punctuation, k=6))
         return " ".join(words)
 
-    def fragments_per_copy(n_copies):
+    def shared_stretches_per_copy(n_copies):
         rows, merges = [(key, copy()) for key in range(n_copies)], []
 
         def recorded(*arguments):
-            merges.extend(in_parts(*arguments).groupBy("home", "part").count().collect())
-            return in_parts(*arguments)
+            dealt = in_parts(*arguments)
+            counts = aggregate(dealt, ["home", "part"], n="count(*)", n_long="count_if(load > 100)")
+            merges.extend(counts.collect())
+            return dealt
 
         monkeypatch.setattr(removal, "_in_parts", recorded)
         assert_exact(remove_repeats(corpus(spark, rows), max_load=50_000), rows, 50)
-        assert max(merge["count"] for merge in merges) < 1200
-        return sum(merge["count"] for merge in merges) / n_copies
+        assert max(merge.n for merge in merges) < 1200
+        # Edits that begin or end alike are short repeats of their own, a few to each edit.
+        assert sum(merge.n for merge in merges) / n_copies <= 1.1 + 6 * changed_words
+        return sum(merge.n_long for merge in merges) / n_copies
 
-    few, many = fragments_per_copy(500), fragments_per_copy(5000)
-    assert many <= 1.3 * few and many <= 1.1 + 6 * changed_words
+    assert shared_stretches_per_copy(5000) <= 1.3 * shared_stretches_per_copy(500)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "a" * 30), (2, "a" * 30), (3, "a" * 60)]])
