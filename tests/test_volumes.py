@@ -9,8 +9,9 @@ import pytest
 from acoledger.plans.rebuild import changed_rows
 from acoledger.sources import tasks
 from acoledger.sources.tables import constant_table, write_table
-from tests.support.plans import shuffled_rows
+from tests.support.plans import exchanges, plan_text, shuffled_rows
 from tests.support.rows import tuples
+from tests.support.session import without_broadcasts
 
 
 def codecs_of(table) -> set[str]:
@@ -50,3 +51,13 @@ def test_tasks_follow_the_size_of_the_files_and_settings_come_back(spark, tmp_pa
         assert int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")) > 99
         raise OSError
     assert spark.conf.getAll == before
+
+
+def test_months_are_shuffled_without_what_can_be_worked_out_afterwards(spark, ledger):
+    steps = ("member_runs", "rate_cards", "settled_runs", "settled_rate_cards")
+    with without_broadcasts(spark):
+        fact = ledger.replacing(**{name: ledger[name] for name in steps}).member_month_benchmark
+        plan = plan_text(fact)
+    shuffled = plan[plan.index(exchanges(plan)[0]) :]
+    assert "_offset" not in shuffled.splitlines()[1].split(" if (")[0]
+    assert " AS risk_ratio#" not in shuffled
