@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acoledger.operators.frames import derive
+from acoledger.operators.frames import derive, project
 from acoledger.operators.sizing import stored_and_measured
 
 
@@ -47,9 +47,42 @@ def attach(
     several copies of its lookup row. The salt is a hash, so a retried task repeats it exactly.
     """
     lookup, fits_broadcast = stored_and_measured(lookup)
+    return _joined(facts, lookup, keys, how, fits_broadcast, salt)
+
+
+def _joined(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    fits_broadcast: bool,
+    salt: Salt,
+) -> DataFrame:
     if fits_broadcast:
         return join_null_safe(facts, F.broadcast(lookup), keys, how)
     salted = derive(facts, _salt=f"pmod(hash({salt.columns}), {salt.ways})")
     copies = derive(lookup, _salt=f"explode(sequence(0, {salt.ways - 1}))")
     # Without the hint, Spark would go by the size of the files and might broadcast after all.
     return join_null_safe(salted, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def attach_exceptions(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], salt: Salt = Salt(), **usual: str
+) -> DataFrame:
+    """Add the columns named in ``usual`` from a lookup that has a row for every key of the facts.
+
+    Each comes with an expression over the keys for the value that it mostly has. Only the lookup
+    rows that differ from these are joined, by a 128-bit digest in place of long keys, so that
+    far larger lookups can still be broadcast. The keys must have the same types on both sides.
+    """
+    # A hash skips nulls, so it must be told where they are.
+    fields = ", ".join(f"{key}, {key} IS NULL" for key in keys)
+    digest = {f"_digest_{seed}": f"xxhash64({seed}, {fields})" for seed in range(2)}
+    is_usual = " AND ".join(f"{name} <=> ({value})" for name, value in usual.items())
+    stated = {f"_stated_{name}": name for name in usual}
+    exceptions = project(lookup.where(f"NOT ({is_usual})"), **digest, **stated)
+    lookup, fits_broadcast = stored_and_measured(exceptions)
+    marked = derive(lookup, _is_stated="true")
+    joined = _joined(derive(facts, **digest), marked, list(digest), "left", fits_broadcast, salt)
+    values = {name: f"if(_is_stated, _stated_{name}, {value})" for name, value in usual.items()}
+    return project(joined, *facts.columns, **values)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from acoledger.operators.frames import aggregate, derive, project
-from acoledger.operators.joins import Salt, attach, join_null_safe
+from acoledger.operators.joins import Salt, attach_exceptions, join_null_safe
 
 
 def descending(*columns: str) -> list[str]:
@@ -57,7 +57,8 @@ def rank_versions(
     This equals a dense rank, but only the distinct versions are sorted: the rows of a
     large series are never gathered in one task.
     """
-    return attach(rows, list_versions(rows, series, version), [*series, *version], salt=salt)
+    versions = list_versions(rows, series, version)
+    return attach_exceptions(rows, versions, [*series, *version], salt, submission_rank="1")
 
 
 def rank_among(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -16,6 +16,7 @@ ACO_PERSON = ("person_id", "aco_id")
 MEMBER = (*ACO_PERSON, "data_source")
 MEMBER_MONTH = (*MEMBER, "year_month")
 
-BY_SHEET_ROW = Salt("row_num")
+# Neighbouring rows repeat each other's labels, and compress far better if they stay together.
+BY_SHEET_ROW = Salt("row_num DIV 256")
 BY_PERSON = Salt("person_id", 32)
 BY_MBI = Salt("bene_mbi_id", 32)

@@ -189,7 +189,7 @@ class Ledger(TableSet):
 
     @table
     def expenditures_annual(self):
-        return tables.expenditures_annual(self.annual_cells, self.labels)
+        return tables.expenditures_annual(self.stage_workbook_cells, self.labels)
 
     @table
     def expenditures_quarterly(self):

@@ -49,9 +49,10 @@ class Staging:
 _DATED = {"file_date": Typed(ISO_DATE)}
 DELIVERY_TYPES = {**_DATED, "performance_year": Typed("year")}
 WORKBOOK_DELIVERY_TYPES = {**DELIVERY_TYPES, "benchmark_year": Typed("year")}
+WORKBOOK_VALUE = {"value_numeric": Typed("number", "value_text")}
 
 stage_workbook_cells = Staging(
-    {**WORKBOOK_DELIVERY_TYPES, "value_numeric": Typed("number", "value_text")},
+    {**WORKBOOK_DELIVERY_TYPES, **WORKBOOK_VALUE},
     sheets=WORKBOOK_SHEETS,
 )
 stage_settlement_cells = Staging(

@@ -6,15 +6,21 @@ filter on ``is_latest_submission``.
 
 from pyspark.sql import DataFrame
 
+from acoledger.operators.casting import type_columns
 from acoledger.operators.frames import aggregate, derive, project
-from acoledger.operators.joins import attach
+from acoledger.operators.joins import attach_exceptions
 from acoledger.operators.ranking import descending, list_versions, over, rank_versions
 from acoledger.plans.keys import ACO_YEAR, BY_SHEET_ROW, DELIVERY, QUARTER
+from acoledger.plans.staging.feeds import WORKBOOK_VALUE
 from acoledger.plans.workbooks.labels import (
     COHORT_COLUMNS,
+    IS_ANNUAL,
     IS_RISK_SCORE,
     Labels,
+    annual_cells,
+    quarter_of_period,
     with_cohort_display,
+    with_listed_cohort,
 )
 
 # Over a regional sheet's cells: the last quarter for which it reports an expenditure.
@@ -22,6 +28,9 @@ _LATEST_REPORTED_QUARTER = (
     "max(quarter_num) FILTER (WHERE metric = 'regional_expenditure' AND value_numeric IS NOT NULL)"
 )
 
+# An agreement's first year follows directly on its three benchmark years.
+_LABEL_IN_FIRST_YEAR = "concat('BY', 4 - (performance_year - benchmark_year))"
+
 _FILE = ("file_path", "directory_name", "file_name")
 _CELL = ("section_label", "row_label", "value_text", "value_numeric", *_FILE, "row_num")
 _EXPENDITURE_CELL = ("metric", *COHORT_COLUMNS, "column_label", "column_variant", *_CELL)
@@ -65,16 +74,23 @@ def expenditures_quarterly(cells: DataFrame, labels: Labels) -> DataFrame:
     return _laid_out(ranked, labels, "period", "quarter_num", *_EXPENDITURE_CELL)
 
 
-def expenditures_annual(cells: DataFrame, labels: Labels) -> DataFrame:
-    """Rank annual workbooks per benchmark year, and label a delivery's years back from BY3."""
+def expenditures_annual(staged: DataFrame, labels: Labels) -> DataFrame:
+    """Rank annual workbooks per benchmark year, and label a delivery's years back from BY3.
+
+    Most workbooks have a rank or label to look up, so a large table's cells are shuffled. They
+    travel as printed, and are parsed and classified afterwards.
+    """
+    cells = staged.where(IS_ANNUAL).drop(*WORKBOOK_VALUE)
     series = (*ACO_YEAR, "benchmark_year")
     recency = over("dense_rank()", (*ACO_YEAR, "submission_id"), descending("benchmark_year"))
     workbooks = derive(
         list_versions(cells, series, DELIVERY),
         benchmark_year_label=f"if(benchmark_year IS NULL, NULL, concat('BY', 4 - {recency}))",
     )
-    ranked = attach(cells, workbooks, (*series, *DELIVERY), salt=BY_SHEET_ROW)
-    return _laid_out(ranked, labels, "benchmark_year", "benchmark_year_label", *_EXPENDITURE_CELL)
+    usual = {"submission_rank": "1", "benchmark_year_label": _LABEL_IN_FIRST_YEAR}
+    ranked = attach_exceptions(cells, workbooks, (*series, *DELIVERY), BY_SHEET_ROW, **usual)
+    typed = annual_cells(with_listed_cohort(type_columns(ranked, WORKBOOK_VALUE), labels))
+    return _laid_out(typed, labels, "benchmark_year", "benchmark_year_label", *_EXPENDITURE_CELL)
 
 
 def expenditures_regional(cells: DataFrame, labels: Labels) -> DataFrame:
@@ -83,8 +99,9 @@ def expenditures_regional(cells: DataFrame, labels: Labels) -> DataFrame:
         list_versions(cells, QUARTER, DELIVERY, reported_quarter=_LATEST_REPORTED_QUARTER),
         latest_quarter=over("max(reported_quarter)", ["file_path"]),
     )
+    usual = {"submission_rank": "1", "latest_quarter": quarter_of_period()}
     return _laid_out(
-        attach(cells, workbooks, (*QUARTER, *DELIVERY), salt=BY_SHEET_ROW),
+        attach_exceptions(cells, workbooks, (*QUARTER, *DELIVERY), BY_SHEET_ROW, **usual),
         labels,
         "period",
         "metric",

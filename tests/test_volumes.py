@@ -6,7 +6,9 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
+from acoledger.operators.ranking import rank_versions
 from acoledger.plans.rebuild import changed_rows
+from acoledger.session import settings_applied
 from acoledger.sources import tasks
 from acoledger.sources.tables import constant_table, write_table
 from tests.support.plans import exchanges, plan_text, shuffled_rows
@@ -61,3 +63,15 @@ def test_months_are_shuffled_without_what_can_be_worked_out_afterwards(spark, le
     shuffled = plan[plan.index(exchanges(plan)[0]) :]
     assert "_offset" not in shuffled.splitlines()[1].split(" if (")[0]
     assert " AS risk_ratio#" not in shuffled
+
+
+def test_versions_with_long_names_are_ranked_without_moving_their_rows(spark):
+    version = "concat(repeat('x', 200), id % 2) AS version"
+    rows = spark.range(4000).selectExpr("id", "nullif(id DIV 20, 0) AS key", version)
+    expected = tuples(rows.selectExpr("*", "2 - id % 2"))
+    with settings_applied(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        ranked = rank_versions(rows, ["key"], ["version"])
+    assert shuffled_rows(ranked) == 0
+    assert tuples(ranked) == expected
+    with without_broadcasts(spark):
+        assert tuples(rank_versions(rows, ["key"], ["version"])) == expected
