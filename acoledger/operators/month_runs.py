@@ -57,11 +57,11 @@ def unpack(runs: DataFrame, *columns: str) -> DataFrame:
 def claim_months(runs: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Leave each month of a key to the first run, by ``order``, that has it.
 
-    Of runs with the same months only the first can claim any. Dropping the rest, map side
-    first, bounds what a key's year brings to one task however many rows the key had.
+    Of runs with the same months only the first can claim any. Dropping the rest as they
+    leave the sort bounds the window however many rows the key had. One shuffle serves both steps.
     """
     year = (*keys, "base_month")
-    contenders = first_per_group(runs, (*year, "months"), order)
+    contenders = first_per_group(runs.repartition(*year), (*year, "months"), order)
     earlier = over("bit_or(months)", year, order, _EARLIER_ROWS)
     claims = project(contenders, "* EXCEPT (months)", months=f"months & ~coalesce({earlier}, 0)")
     return claims.where("months != 0")

@@ -24,6 +24,7 @@ MONTHLY_SCORE = "assignment_list_monthly_score"
 LIST_FILE = ("aco_id", "file_name")
 REPORT_YEAR_DIGITS = "lpad(CAST(report_year AS STRING), 4, '0')"
 
+_BOTH_YEARS = "report_year * 10000 + package_year"
 _GOVERNING_ROW_FIRST = [
     *descending("is_assigned", "file_date", "is_direct", "file_name", "bene_mbi_id"),
     *descending("enroll_flag", "risk_score", "assignment_type", "new_enrollee", "hcc_version"),
@@ -140,9 +141,15 @@ def governing_runs(candidates: DataFrame, lists: DataFrame) -> DataFrame:
     An assigned row comes first, then the newest list, then a direct match. The remaining
     tie-breaks only make the choice independent of row order.
     """
-    judged = derive(
-        attach(candidates, pin_lists(lists), LIST_FILE, salt=BY_PERSON),
-        is_assigned=f"is_pinned AND {_is_own_year('base_month')}",
+    # A row per ACO can be broadcast long after a row per list has grown too large.
+    pinned = aggregate(
+        pin_lists(lists).where("is_pinned"), ["aco_id"], pinned=f"collect_set({_BOTH_YEARS})"
+    )
+    is_pinned = f"array_contains(pinned, {_BOTH_YEARS}) IS TRUE"
+    judged = project(
+        _dated(attach(candidates, pinned, ["aco_id"], salt=BY_PERSON)),
+        "* EXCEPT (pinned)",
+        is_assigned=f"{is_pinned} AND {_is_own_year('base_month')}",
         is_direct=f"route = {DIRECT}",
     )
     claims = claim_months(judged, ACO_PERSON, _GOVERNING_ROW_FIRST)

@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
+from acoledger.operators import month_runs
 from acoledger.operators.ranking import rank_versions
 from acoledger.plans.rebuild import changed_rows
 from acoledger.session import settings_applied
@@ -75,3 +76,9 @@ def test_versions_with_long_names_are_ranked_without_moving_their_rows(spark):
     assert tuples(ranked) == expected
     with without_broadcasts(spark):
         assert tuples(rank_versions(rows, ["key"], ["version"])) == expected
+
+
+def test_months_are_claimed_in_one_shuffle(spark):
+    year = "concat(2024 + id % 2, '01') AS base_month"
+    runs = spark.range(100).selectExpr("id % 9 AS key", year, "int(id) AS months")
+    assert len(exchanges(plan_text(month_runs.claim_months(runs, ["key"], ["months"])))) == 1
