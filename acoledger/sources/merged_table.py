@@ -10,7 +10,7 @@ from acoledger.functions.parsing import to_year
 from acoledger.operators.frames import aggregate, derive, stack
 from acoledger.operators.joins import join_null_safe
 from acoledger.sources.folders import Folder, OwnFolder
-from acoledger.sources.tables import constant_table
+from acoledger.sources.tables import constant_table, write_files
 
 DEFAULT_BUCKETS = 64
 _PREFIX = "part="
@@ -81,7 +81,7 @@ class MergedTable:
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self.open(rows)
-        self._rewrite(rows, _parts_in(self.folder), may_add_parts=True)
+        self._rewrite(self.gathered(rows), _parts_in(self.folder), may_add_parts=True)
 
     def merge(self, rows: DataFrame, scope: DataFrame) -> None:
         """Make ``rows`` the table's only rows for the key values that ``scope`` lists.
@@ -92,18 +92,27 @@ class MergedTable:
         self.open(rows)
         parts = self.parts_of(scope)
         kept = join_null_safe(self.read_parts(parts, rows), scope, scope.columns, "left_anti")
-        self._rewrite(stack([kept, rows]), parts)
+        self._rewrite(self.gathered(stack([kept, rows])), parts)
 
-    def replace_parts(self, rows: DataFrame, parts: Sequence[str]) -> None:
-        """Make ``rows`` the only rows of ``parts``, without reading what these held."""
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """``rows`` brought together by part. A large part is split over several tasks."""
+        return self._placed(rows).hint("rebalance", "part").drop("part")
+
+    def replace_parts(
+        self, rows: DataFrame, parts: Sequence[str], are_gathered: bool = False
+    ) -> None:
+        """Make ``rows`` the only rows of ``parts``, without reading what these held.
+
+        Rows that ``are_gathered`` by part already are written where they lie.
+        """
         self.open(rows)
-        self._rewrite(rows, parts)
+        self._rewrite(rows if are_gathered else self.gathered(rows), parts)
 
     def add_distinct(self, rows: DataFrame) -> list[str]:
         """Insert those of ``rows`` that the table lacks, and return the parts they belong in."""
         self.open(rows)
         parts = self.parts_of(rows)
-        self._rewrite(stack([self.read_parts(parts, rows), rows]).distinct(), parts)
+        self._rewrite(self.gathered(stack([self.read_parts(parts, rows), rows]).distinct()), parts)
         return parts
 
     def _part(self, part: str) -> Folder:
@@ -119,9 +128,7 @@ class MergedTable:
             return
         staged = OwnFolder(self.spark, f"{self.path}/_merges/{uuid.uuid4().hex}")
         contents = staged.own("rows")
-        # Rebalancing splits a large part over several tasks.
-        placed = self._placed(rows).hint("rebalance", "part")
-        placed.write.parquet(contents.path, partitionBy="part")
+        write_files(self._placed(rows), contents.path, "part")
         if not (may_add_parts or set(_parts_in(contents)) <= set(parts)):
             staged.remove()
             raise ValueError("some of the rows to merge lie outside the scope")

@@ -10,7 +10,7 @@ from acoledger.operators.ranking import first_per_group
 from acoledger.plans.keys import ACO_YEAR
 from acoledger.plans.projection.savings import LATEST_QUARTER_FIRST
 from acoledger.sources.merged_table import MergedTable
-from acoledger.sources.scratch import materialize
+from acoledger.sources.scratch import store_compact
 from acoledger.streaming.landing import Landing
 
 _ACO_MONTH = ("aco_id", "year_month")
@@ -47,7 +47,7 @@ def track_spending(
     table = table.by_year("left(year_month, 4)")
     latest = first_per_group(current_projections, ACO_YEAR, LATEST_QUARTER_FIRST)
     rate = {"flat_benchmark_pmpm": "mean_projected_updated_benchmark_pmpm"}
-    rates = materialize(project(latest, *ACO_YEAR, **rate), "rates")
+    rates = store_compact(project(latest, *ACO_YEAR, **rate), "rates")
 
     def upsert(changed: DataFrame, _batch_id: int) -> None:
         changed.persist()

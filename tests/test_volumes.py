@@ -11,9 +11,12 @@ from acoledger.operators.ranking import rank_versions
 from acoledger.plans.rebuild import changed_rows
 from acoledger.session import settings_applied
 from acoledger.sources import tasks
+from acoledger.sources.merged_table import MergedTable
 from acoledger.sources.tables import constant_table, write_table
-from tests.support.plans import exchanges, plan_text, shuffled_rows
-from tests.support.rows import tuples
+from acoledger.streaming.landing import Landing
+from acoledger.streaming.spending import track_spending
+from tests.support.plans import bounded_writes, exchanges, plan_text, shuffled_rows
+from tests.support.rows import raw_table, tuples
 from tests.support.session import without_broadcasts
 
 
@@ -82,3 +85,16 @@ def test_months_are_claimed_in_one_shuffle(spark):
     year = "concat(2024 + id % 2, '01') AS base_month"
     runs = spark.range(100).selectExpr("id % 9 AS key", year, "int(id) AS months")
     assert len(exchanges(plan_text(month_runs.claim_months(runs, ["key"], ["months"])))) == 1
+
+
+def landed(spark, folder: Path, feed: str, rows) -> Landing:
+    raw_table(spark, feed, rows).coalesce(1).write.parquet(str(folder / "landing"))
+    return Landing(spark, str(folder / "landing"), str(folder / "state"), state_partitions=2)
+
+
+def test_the_rates_and_totals_of_spending_are_written_in_bounded_tasks(spark, ledger, tmp_path):
+    landing = landed(spark, tmp_path, "member_months", [{"aco_id": "A1", "year_month": "202501"}])
+    table = MergedTable(spark, str(tmp_path / "totals"), buckets=2)
+    with bounded_writes() as writes:
+        track_spending(landing, ledger.current_projections, table).awaitTermination()
+    assert [Path(write.path).name.split("-")[0] for write in writes] == ["rates", "rows"]
