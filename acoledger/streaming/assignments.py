@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from acoledger.plans.members import assignment
 from acoledger.sources.merged_table import MergedTable
-from acoledger.sources.scratch import materialize
+from acoledger.sources.scratch import store_compact
 from acoledger.streaming.landing import Landing
 
 
@@ -19,13 +19,13 @@ def upsert_assignments(
     into month runs, and the parts of the years that a batch lists or reports are decided again.
     ``directory`` maps ids to people and is fixed for the life of the table.
     """
-    directory = materialize(directory, "directory")
+    directory = store_compact(directory, "directory")
     table = table.by_year("left(year_month, 4)")
     list_log = landing.log("lists", table)
     candidate_log = landing.log("candidates", table).by_year("left(base_month, 4)")
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        runs = assignment.list_runs(batch)
+        runs = assignment.list_runs(batch).persist()
         lists = assignment.dated_lists(runs).persist()
         candidates = assignment.candidate_runs(runs, directory).persist()
         try:
@@ -33,16 +33,17 @@ def upsert_assignments(
             reported = table.by_year(assignment.REPORT_YEAR_DIGITS).parts_of(lists)
             parts = sorted({*candidate_log.add_distinct(candidates), *reported})
         finally:
-            lists.unpersist()
-            candidates.unpersist()
-        table.replace_parts(_decide(candidate_log.read_parts(parts, candidates), all_lists), parts)
+            for cached in (candidates, lists, runs):
+                cached.unpersist()
+        logged = candidate_log.read_parts(parts, candidates)
+        governing = assignment.governing_runs(logged, all_lists)
+        # A run lies in the same part as its months, so it is unpacked after the last shuffle.
+        months = assignment.best_assignment_rows(candidate_log.gathered(governing))
+        table.replace_parts(months, parts, are_gathered=True)
 
     nothing = assignment.list_runs(landing.empty_batch("assignment_months"))
-    table.open(
-        _decide(assignment.candidate_runs(nothing, directory), assignment.dated_lists(nothing))
+    no_runs = assignment.governing_runs(
+        assignment.candidate_runs(nothing, directory), assignment.dated_lists(nothing)
     )
+    table.open(assignment.best_assignment_rows(no_runs))
     return landing.start(landing.read("assignment_months").writeStream.foreachBatch(upsert))
-
-
-def _decide(candidates: DataFrame, lists: DataFrame) -> DataFrame:
-    return assignment.best_assignment_rows(assignment.governing_runs(candidates, lists))

@@ -13,6 +13,7 @@ from acoledger.session import settings_applied
 from acoledger.sources import tasks
 from acoledger.sources.merged_table import MergedTable
 from acoledger.sources.tables import constant_table, write_table
+from acoledger.streaming.assignments import upsert_assignments
 from acoledger.streaming.landing import Landing
 from acoledger.streaming.spending import track_spending
 from tests.support.plans import bounded_writes, exchanges, plan_text, shuffled_rows
@@ -98,3 +99,16 @@ def test_the_rates_and_totals_of_spending_are_written_in_bounded_tasks(spark, le
     with bounded_writes() as writes:
         track_spending(landing, ledger.current_projections, table).awaitTermination()
     assert [Path(write.path).name.split("-")[0] for write in writes] == ["rates", "rows"]
+
+
+def test_upserted_assignments_are_unpacked_after_the_last_shuffle(spark, tmp_path):
+    row = {"aco_id": "A1", "current_bene_mbi_id": "p", "file_name": ".QALR.2025Q1.D25"}
+    landing = landed(spark, tmp_path, "assignment_months", [{**row, "bene_member_month": "202502"}])
+    schema = "person_id STRING, bene_mbi_id STRING, route INT"
+    directory = constant_table(spark, [("p", "p", 0)], schema)
+    table = MergedTable(spark, str(tmp_path / "table"), buckets=2)
+    with bounded_writes() as writes:
+        upsert_assignments(landing, directory, table).awaitTermination()
+    plan = writes[-1].plan
+    assert exchanges(plan[: plan.index("Generate posexplode")]) == []
+    assert tuples(table.read(), "year_month", "is_assigned") == [("202502", True)]
