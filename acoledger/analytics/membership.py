@@ -11,6 +11,7 @@ from acoledger.operators.ranking import over
 from acoledger.plans.keys import MEMBER
 from acoledger.plans.members.identity import attach_person
 from acoledger.plans.staging.feeds import type_payments
+from acoledger.sources.tasks import partitions_for
 
 # 2^15 registers give a standard error of about 0.6 percent.
 SKETCH_BITS = 15
@@ -43,7 +44,8 @@ def assignment_spells(member_runs: DataFrame) -> DataFrame:
     The windows hold one row per month, so the calendar bounds their size.
     """
     in_order = ["month_number"]
-    assigned = member_runs.where("is_assigned").repartition(*MEMBER)
+    # Without a stated number, partitions would be merged by their size before they are unpacked.
+    assigned = member_runs.where("is_assigned").repartition(partitions_for(member_runs), *MEMBER)
     months = derive(
         unpack(assigned, *MEMBER, "year_month", "enrollment_type", "risk_score"),
         month_number=to_month_index("year_month"),

@@ -60,7 +60,7 @@ def cohort_source_coverage(spark: SparkSession, source: Source) -> DataFrame:
 
 def assignment_spells(spark: SparkSession, source: Source) -> DataFrame:
     """Each person's unbroken spells of assignment, which show turnover and cohort changes."""
-    return membership.assignment_spells(Ledger.over(spark, source).member_runs)
+    return membership.assignment_spells(*Ledger.over(spark, source).store("member_runs"))
 
 
 def member_year_profile(spark: SparkSession, source: Source) -> DataFrame:

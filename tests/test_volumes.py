@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
+from acoledger.analytics.membership import assignment_spells
 from acoledger.operators import month_runs
 from acoledger.operators.ranking import rank_versions
 from acoledger.plans.rebuild import changed_rows
@@ -112,3 +113,11 @@ def test_upserted_assignments_are_unpacked_after_the_last_shuffle(spark, tmp_pat
     plan = writes[-1].plan
     assert exchanges(plan[: plan.index("Generate posexplode")]) == []
     assert tuples(table.read(), "year_month", "is_assigned") == [("202502", True)]
+
+
+def test_larger_member_tables_are_cut_into_more_tasks_for_spells(ledger, monkeypatch):
+    usual = assignment_spells(ledger.member_runs)
+    monkeypatch.setattr(tasks, "FILE_BYTES_PER_PARTITION", 4000)
+    spread = assignment_spells(ledger.member_runs)
+    assert spread.rdd.getNumPartitions() > usual.rdd.getNumPartitions()
+    assert tuples(spread) == tuples(usual)
