@@ -12,7 +12,7 @@ from acoledger.plans.ledger import Ledger
 from acoledger.plans.projection.figures import WORKBOOK
 from acoledger.plans.projection.savings import CURRENT_SAVINGS_COLUMNS
 from acoledger.sources.merged_table import MergedTable
-from acoledger.sources.scratch import materialize
+from acoledger.sources.scratch import store_compact
 
 _SUBMISSIONS = ("benchmark_submission_id", "quarterly_submission_id")
 _REPORTED = (
@@ -45,14 +45,14 @@ class SavingsTable:
         """
         acos = aggregate(new_cells, ["aco_id"])
         history = attach(loaded_cells, acos, ["aco_id"], "left_semi", BY_SHEET_ROW)
-        affected = materialize(_affected_workbooks(history, new_cells), "affected")
+        affected = store_compact(_affected_workbooks(history, new_cells), "affected")
         years, files = aggregate(affected, ACO_YEAR), aggregate(affected, WORKBOOK)
         needed = attach(stack([history, new_cells]), files, WORKBOOK, "left_semi", BY_SHEET_ROW)
         recomputed = self._current_savings(needed).join(years, list(ACO_YEAR), "left_semi")
-        rows = materialize(recomputed, "savings")
+        rows = store_compact(recomputed, "savings")
 
         self.table.open(rows)
-        before = materialize(project(self.table.read(), *QUARTER, *_SUBMISSIONS), "before")
+        before = store_compact(project(self.table.read(), *QUARTER, *_SUBMISSIONS), "before")
         self.table.merge(rows, years)
         return _merge_report(before, self.table.read())
 

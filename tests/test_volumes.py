@@ -9,6 +9,7 @@ import pytest
 from acoledger.analytics.membership import assignment_spells
 from acoledger.operators import month_runs
 from acoledger.operators.ranking import rank_versions
+from acoledger.plans.incremental import SavingsTable
 from acoledger.plans.rebuild import changed_rows
 from acoledger.session import settings_applied
 from acoledger.sources import tasks
@@ -18,7 +19,7 @@ from acoledger.streaming.assignments import upsert_assignments
 from acoledger.streaming.landing import Landing
 from acoledger.streaming.spending import track_spending
 from tests.support.plans import bounded_writes, exchanges, plan_text, shuffled_rows
-from tests.support.rows import raw_table, tuples
+from tests.support.rows import ledger_of, plain_aco, quarterly, raw_table, tuples
 from tests.support.session import without_broadcasts
 
 
@@ -121,3 +122,11 @@ def test_larger_member_tables_are_cut_into_more_tasks_for_spells(ledger, monkeyp
     spread = assignment_spells(ledger.member_runs)
     assert spread.rdd.getNumPartitions() > usual.rdd.getNumPartitions()
     assert tuples(spread) == tuples(usual)
+
+
+def test_a_refresh_recomputes_savings_in_bounded_tasks(spark, tmp_path):
+    savings = SavingsTable(MergedTable(spark, str(tmp_path / "table"), buckets=2), ledger_of(spark))
+    workbooks = (plain_aco("A1"), quarterly("A1", "D251101"))
+    with bounded_writes() as writes:
+        savings.refresh(*(raw_table(spark, "workbook_cells", cells) for cells in workbooks))
+    assert {Path(write.path).name.split("-")[0] for write in writes} >= {"affected", "savings"}
