@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from acoledger.plans.staging.feeds import CELL_POSITION, stage_workbook_cells
 from acoledger.plans.workbooks.series import latest_deliveries, series_workbooks
 from acoledger.sources.merged_table import MergedTable
+from acoledger.sources.tables import COMPACT_PARQUET
 from acoledger.streaming.landing import Landing
 
 
@@ -17,7 +18,7 @@ def ingest_workbook_cells(landing: Landing, table_path: str) -> StreamingQuery:
     """
     new_cells = landing.read("workbook_cells").dropDuplicates(["sheet", *CELL_POSITION])
     writer = stage_workbook_cells(new_cells).writeStream.format("parquet")
-    return landing.start(writer.option("path", table_path))
+    return landing.start(writer.options(path=table_path, **COMPACT_PARQUET))
 
 
 def track_latest_deliveries(landing: Landing, register: MergedTable) -> StreamingQuery:

@@ -18,8 +18,9 @@ from acoledger.sources.tables import constant_table, write_table
 from acoledger.streaming.assignments import upsert_assignments
 from acoledger.streaming.landing import Landing
 from acoledger.streaming.spending import track_spending
+from acoledger.streaming.workbooks import ingest_workbook_cells
 from tests.support.plans import bounded_writes, exchanges, plan_text, shuffled_rows
-from tests.support.rows import ledger_of, plain_aco, quarterly, raw_table, tuples
+from tests.support.rows import benchmark, ledger_of, plain_aco, quarterly, raw_table, tuples
 from tests.support.session import without_broadcasts
 
 
@@ -130,3 +131,9 @@ def test_a_refresh_recomputes_savings_in_bounded_tasks(spark, tmp_path):
     with bounded_writes() as writes:
         savings.refresh(*(raw_table(spark, "workbook_cells", cells) for cells in workbooks))
     assert {Path(write.path).name.split("-")[0] for write in writes} >= {"affected", "savings"}
+
+
+def test_ingested_cells_are_stored_compactly(spark, tmp_path):
+    landing, staged = landed(spark, tmp_path, "workbook_cells", benchmark("A1")), tmp_path / "cells"
+    ingest_workbook_cells(landing, str(staged)).awaitTermination()
+    assert codecs_of(spark.read.parquet(str(staged))) == {"ZSTD"}
