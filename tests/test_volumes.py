@@ -137,3 +137,12 @@ def test_ingested_cells_are_stored_compactly(spark, tmp_path):
     landing, staged = landed(spark, tmp_path, "workbook_cells", benchmark("A1")), tmp_path / "cells"
     ingest_workbook_cells(landing, str(staged)).awaitTermination()
     assert codecs_of(spark.read.parquet(str(staged))) == {"ZSTD"}
+
+
+def test_historical_cells_are_not_sorted_to_rank_a_few_reissues(spark):
+    cells = [cell for aco in range(50) for cell in benchmark(f"A{aco}")]
+    ledger = ledger_of(spark, workbook_cells=cells + benchmark("A1", "D250101"))
+    with settings_applied(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        ranked = ledger.benchmark_historical
+    assert "Sort" not in plan_text(ranked)
+    assert tuples(ranked.groupBy("submission_rank").count()) == [(1, 200), (2, 4)]
