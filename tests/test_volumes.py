@@ -1,5 +1,6 @@
 """How much the jobs shuffle, store and hold in one task. All rows here are made up."""
 
+from collections import Counter
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -8,6 +9,7 @@ import pytest
 
 from acoledger.analytics.membership import assignment_spells
 from acoledger.operators import month_runs
+from acoledger.operators.constraints import Unique, duplicate_keys
 from acoledger.operators.ranking import rank_versions
 from acoledger.plans.incremental import SavingsTable
 from acoledger.plans.rebuild import changed_rows
@@ -73,6 +75,26 @@ def test_months_are_shuffled_without_what_can_be_worked_out_afterwards(spark, le
     assert " AS risk_ratio#" not in shuffled
 
 
+@pytest.mark.parametrize(
+    ("sql_type", "values"),
+    [
+        ("BIGINT", [None, 0, 1, 15, 16, -1, -16, -17, 2**63 - 1, -(2**63)]),
+        ("STRING", [None, "", "01", "1", "2025", "202501", "202512", "202513", "é|01", "0101"]),
+        ("INT", [None, 0, 1]),
+    ],
+)
+def test_repeated_keys_are_counted_exactly(spark, sql_type, values):
+    rows = [(value,) for times, value in enumerate(values, 2) for _ in range(times)]
+    found = duplicate_keys(constant_table(spark, rows, f"id {sql_type}"), Unique(("id",)))
+    assert dict(found.collect()) == Counter(value for (value,) in rows)
+
+
+@pytest.mark.parametrize("key", ["id", "concat(id DIV 12, lpad(id % 12 + 1, 2, '0'))"])
+def test_neighbouring_keys_share_a_shuffled_row(spark, key):
+    rows = spark.range(12_000).selectExpr(f"{key} AS key")
+    assert shuffled_rows(duplicate_keys(rows, Unique(("key",)))) < 1200
+
+
 def test_versions_with_long_names_are_ranked_without_moving_their_rows(spark):
     version = "concat(repeat('x', 200), id % 2) AS version"
     rows = spark.range(4000).selectExpr("id", "nullif(id DIV 20, 0) AS key", version)
