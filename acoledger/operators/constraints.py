@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from acoledger.functions.text import Scalar, literal, one_of
 from acoledger.operators.frames import aggregate, stack, unfold
-from acoledger.operators.tallies import repeated
+from acoledger.operators.tallies import repeated, tally
 
 
 class RowRule(NamedTuple):
@@ -86,8 +86,9 @@ def count_violations(
         counts = ", ".join(f"count_if({rule.broken})" for rule in rules)
         reports.append(_report(aggregate(frame, by, failing=f"array({counts})"), by, rules))
     for key in (key for key in constraints if isinstance(key, Unique)):
-        per_key = aggregate(frame, (*by, *key.columns), copies=f"count_if({key.where})")
-        repeated = "array(coalesce(sum(copies) FILTER (WHERE copies > 1), 0))"
+        blocks = tally(frame, key.columns, by, copies=key.where)
+        in_block = "aggregate(copies, 0L, (total, n) -> total + if(n > 1, n, 0))"
+        failing = f"array(coalesce(sum({in_block}), 0))"
         rule = RowRule("unique", ", ".join(key.columns), "", key.severity)
-        reports.append(_report(aggregate(per_key, by, failing=repeated), by, [rule]))
+        reports.append(_report(aggregate(blocks, by, failing=failing), by, [rule]))
     return stack(reports)

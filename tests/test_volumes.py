@@ -9,7 +9,7 @@ import pytest
 
 from acoledger.analytics.membership import assignment_spells
 from acoledger.operators import month_runs
-from acoledger.operators.constraints import Unique, duplicate_keys
+from acoledger.operators.constraints import Unique, count_violations, duplicate_keys
 from acoledger.operators.ranking import rank_versions
 from acoledger.plans.incremental import SavingsTable
 from acoledger.plans.rebuild import changed_rows
@@ -95,6 +95,13 @@ def test_neighbouring_keys_share_a_shuffled_row(spark, key):
     assert shuffled_rows(duplicate_keys(rows, Unique(("key",)))) < 1200
 
 
+def test_a_declared_key_is_checked_without_shuffling_every_row(spark):
+    rows = spark.range(12_000).union(spark.range(3))
+    report = count_violations(rows, [Unique(("id",))])
+    assert tuples(report, "failing_rows") == [(6,)]
+    assert shuffled_rows(report) < 1200
+
+
 def test_versions_with_long_names_are_ranked_without_moving_their_rows(spark):
     version = "concat(repeat('x', 200), id % 2) AS version"
     rows = spark.range(4000).selectExpr("id", "nullif(id DIV 20, 0) AS key", version)
