@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from acoledger.functions.arithmetic import as_double, ratio, savings_rate
 from acoledger.functions.parsing import to_month_index
-from acoledger.operators.frames import aggregate, aggregate_grains, derive, project
+from acoledger.operators.frames import aggregate, aggregate_grains, derive, project, stack
 from acoledger.operators.ranking import top_per_group
 from acoledger.plans.keys import ACO_YEAR
 from acoledger.plans.rates.projected import VARIANCES
@@ -102,7 +102,7 @@ def risk_calibration(paid_months: DataFrame) -> DataFrame:
 def quarter_scorecard(aco_quarters: DataFrame, member_months: DataFrame) -> DataFrame:
     """Each quarter's claims spending to date beside the payer's figures, from the two facts.
 
-    Months are reduced to people and quarters before they are repeated for the later quarters.
+    A person counts from their first quarter on, so no amount is shuffled per person.
     """
     dated = derive(
         member_months.where("is_assigned"),
@@ -116,16 +116,20 @@ def quarter_scorecard(aco_quarters: DataFrame, member_months: DataFrame) -> Data
         "rates": "sum(rate)",
         "rated_paid": "sum(if(rate IS NULL, NULL, medical_paid))",
     }
-    people = aggregate(
-        dated.where("month >= 1 AND month <= 12"),
-        ("person_id", *ACO_YEAR, "int(ceil(month / 3)) AS own_quarter"),
-        **sums,
+    in_year = derive(dated.where("month >= 1 AND month <= 12"), own_quarter="int(ceil(month / 3))")
+    quarter = (*ACO_YEAR, "own_quarter")
+    arrivals = aggregate(
+        in_year.where("person_id IS NOT NULL"),
+        ("person_id", *ACO_YEAR),
+        own_quarter="min(own_quarter)",
+    )
+    quarters = stack(
+        [aggregate(in_year, quarter, **sums), aggregate(arrivals, quarter, people="count(*)")]
     )
     to_date = aggregate(
-        derive(people, quarter_num="explode(sequence(own_quarter, 4))"),
+        derive(quarters, quarter_num="explode(sequence(own_quarter, 4))"),
         (*ACO_YEAR, "quarter_num"),
-        people="count(DISTINCT person_id)",
-        **{name: f"sum({name})" for name in sums},
+        **{name: f"sum({name})" for name in ("people", *sums)},
     )
     return project(
         aco_quarters.join(to_date, [*ACO_YEAR, "quarter_num"], "left"),

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from acoledger.analytics.membership import assignment_spells
+from acoledger.analytics.spending import quarter_scorecard
 from acoledger.operators import month_runs
 from acoledger.operators.constraints import Unique, count_violations, duplicate_keys
 from acoledger.operators.ranking import rank_versions
@@ -146,6 +147,13 @@ def test_upserted_assignments_are_unpacked_after_the_last_shuffle(spark, tmp_pat
     assert tuples(table.read(), "year_month", "is_assigned") == [("202502", True)]
 
 
+def test_the_scorecard_shuffles_a_person_once_a_year(ledger):
+    months = ledger.member_month_benchmark
+    years = months.where("is_assigned").select("person_id", "aco_id", "performance_year").distinct()
+    scorecard = quarter_scorecard(ledger.benchmark_aco_quarter, months)
+    assert shuffled_rows(scorecard) < 2 * years.count()
+
+
 def test_larger_member_tables_are_cut_into_more_tasks_for_spells(ledger, monkeypatch):
     usual = assignment_spells(ledger.member_runs)
     monkeypatch.setattr(tasks, "FILE_BYTES_PER_PARTITION", 4000)
