@@ -7,8 +7,10 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
+from acoledger import Ledger
 from acoledger.analytics.membership import assignment_spells
 from acoledger.analytics.spending import quarter_scorecard
+from acoledger.audits import gate
 from acoledger.operators import month_runs
 from acoledger.operators.constraints import Unique, count_violations, duplicate_keys
 from acoledger.operators.ranking import rank_versions
@@ -23,7 +25,15 @@ from acoledger.streaming.landing import Landing
 from acoledger.streaming.spending import track_spending
 from acoledger.streaming.workbooks import ingest_workbook_cells
 from tests.support.plans import bounded_writes, exchanges, plan_text, shuffled_rows
-from tests.support.rows import benchmark, ledger_of, plain_aco, quarterly, raw_table, tuples
+from tests.support.rows import (
+    benchmark,
+    ledger_of,
+    plain_aco,
+    quarterly,
+    raw_folder,
+    raw_table,
+    tuples,
+)
 from tests.support.session import without_broadcasts
 
 
@@ -154,6 +164,14 @@ def test_the_scorecard_shuffles_a_person_once_a_year(ledger):
     assert shuffled_rows(scorecard) < 2 * years.count()
 
 
+def test_a_release_audits_and_writes_in_bounded_tasks(spark, tmp_path):
+    raw = raw_folder(spark, tmp_path / "raw", workbook_cells=plain_aco("A1"))
+    with bounded_writes() as writes:
+        gate.release(Ledger.over(spark, raw), str(tmp_path / "release"))
+    written = {Path(write.path).name.removeprefix("audit_name=") for write in writes}
+    assert written >= {gate.SAVINGS, gate.MEMBERS, *gate.GATING_AUDITS}
+
+
 def test_larger_member_tables_are_cut_into_more_tasks_for_spells(ledger, monkeypatch):
     usual = assignment_spells(ledger.member_runs)
     monkeypatch.setattr(tasks, "FILE_BYTES_PER_PARTITION", 4000)
