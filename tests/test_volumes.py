@@ -10,11 +10,12 @@ import pytest
 from acoledger import Ledger
 from acoledger.analytics.membership import assignment_spells
 from acoledger.analytics.spending import quarter_scorecard
-from acoledger.audits import gate
+from acoledger.audits import copies, gate
 from acoledger.operators import month_runs
 from acoledger.operators.constraints import Unique, count_violations, duplicate_keys
 from acoledger.operators.ranking import rank_versions
 from acoledger.plans.incremental import SavingsTable
+from acoledger.plans.published import published_ledger
 from acoledger.plans.rebuild import changed_rows
 from acoledger.session import settings_applied
 from acoledger.sources import tasks
@@ -180,6 +181,12 @@ def test_larger_member_tables_are_cut_into_more_tasks_for_spells(ledger, monkeyp
     assert tuples(spread) == tuples(usual)
 
 
+def test_settlement_copies_are_compared_without_shuffling_every_month(spark, ledger, published):
+    with without_broadcasts(spark):
+        report = copies.settlement_copies(published_ledger(ledger, published))
+    assert shuffled_rows(report) < ledger.member_month_benchmark.count() / 4
+
+
 def test_a_refresh_recomputes_savings_in_bounded_tasks(spark, tmp_path):
     savings = SavingsTable(MergedTable(spark, str(tmp_path / "table"), buckets=2), ledger_of(spark))
     workbooks = (plain_aco("A1"), quarterly("A1", "D251101"))
