@@ -10,7 +10,7 @@ import pytest
 from acoledger import Ledger
 from acoledger.analytics.membership import assignment_spells
 from acoledger.analytics.spending import quarter_scorecard
-from acoledger.audits import copies, gate
+from acoledger.audits import copies, gate, members
 from acoledger.operators import month_runs
 from acoledger.operators.constraints import Unique, count_violations, duplicate_keys
 from acoledger.operators.ranking import rank_versions
@@ -195,6 +195,23 @@ def test_a_refresh_recomputes_savings_in_bounded_tasks(spark, tmp_path):
     assert {Path(write.path).name.split("-")[0] for write in writes} >= {"affected", "savings"}
 
 
+def test_ids_are_reconciled_in_blocks(spark, ledger):
+    def with_ids(table, ids: str):
+        others = table.drop("member_month_id", "aco_id").where("false")
+        rows = spark.range(16_000).selectExpr(f"{ids} AS member_month_id", "'A1' AS aco_id")
+        return rows.unionByName(others, allowMissingColumns=True)
+
+    given = ledger.replacing(
+        member_months=with_ids(ledger.member_months, "id"),
+        member_month_benchmark=with_ids(ledger.member_month_benchmark, "if(id < 3, -1, id)"),
+        benchmark_aco_quarter=ledger.benchmark_aco_quarter,
+    )
+    report = members.member_fact(given)
+    counts = ("input_rows", "fact_rows", "missing_ids", "orphan_ids")
+    assert tuples(report, *counts) == [(16_000, 16_000, 3, 1)]
+    assert shuffled_rows(report) < 3200
+
+
 def test_ingested_cells_are_stored_compactly(spark, tmp_path):
     landing, staged = landed(spark, tmp_path, "workbook_cells", benchmark("A1")), tmp_path / "cells"
     ingest_workbook_cells(landing, str(staged)).awaitTermination()
