@@ -212,6 +212,19 @@ def test_ids_are_reconciled_in_blocks(spark, ledger):
     assert shuffled_rows(report) < 3200
 
 
+def test_equal_mismatches_all_count_for_their_column(spark, ledger):
+    fact = ledger.member_month_benchmark
+    stale = fact.selectExpr("* EXCEPT (settlement_submission_id)", "'old' settlement_submission_id")
+    tables = {name: ledger[name] for name in (*copies.EXPECTED, "settled_figures")}
+    with without_broadcasts(spark):
+        report = copies.settlement_copy_columns(
+            ledger.replacing(**tables | {"member_month_benchmark": stale})
+        )
+    found = tuples(report.where("mismatched_rows > 0"), "column_name", "mismatched_rows")
+    assert found == [("settlement_submission_id", fact.count())]
+    assert shuffled_rows(report) < fact.count() / 4
+
+
 def test_ingested_cells_are_stored_compactly(spark, tmp_path):
     landing, staged = landed(spark, tmp_path, "workbook_cells", benchmark("A1")), tmp_path / "cells"
     ingest_workbook_cells(landing, str(staged)).awaitTermination()
