@@ -11,6 +11,7 @@ from acoledger import Ledger
 from acoledger.analytics.membership import assignment_spells
 from acoledger.analytics.spending import quarter_scorecard
 from acoledger.audits import copies, gate, members
+from acoledger.audits.constraints import repeated_keys
 from acoledger.operators import month_runs
 from acoledger.operators.constraints import Unique, count_violations, duplicate_keys
 from acoledger.operators.ranking import rank_versions
@@ -158,6 +159,14 @@ def test_upserted_assignments_are_unpacked_after_the_last_shuffle(spark, tmp_pat
     assert tuples(table.read(), "year_month", "is_assigned") == [("202502", True)]
 
 
+def test_the_member_fact_is_joined_once_for_both_of_its_keys(spark, ledger):
+    steps = ("member_runs", "rate_cards", "settled_runs", "settled_rate_cards", "projected_savings")
+    with bounded_writes() as writes:
+        repeated_keys(ledger.replacing(**{name: ledger[name] for name in steps}))
+    reads = [line for write in writes for line in write.plan.splitlines() if "FileScan" in line]
+    assert len([line for line in reads if "member_month_" in line and "year_nbr" in line]) == 1
+
+
 def test_the_scorecard_shuffles_a_person_once_a_year(ledger):
     months = ledger.member_month_benchmark
     years = months.where("is_assigned").select("person_id", "aco_id", "performance_year").distinct()
