@@ -23,8 +23,14 @@ def write_files(
     frame: DataFrame, path: str, partition_by: str | None = None, mode: str | None = None
 ) -> None:
     """Compute ``frame`` in tasks of bounded size, and write it as compact Parquet files."""
+    # Amounts and rates have too many values for a dictionary to pay.
+    plain = {
+        f"parquet.enable.dictionary#{column}": "false"
+        for column, data_type in frame.dtypes
+        if data_type.startswith(("double", "decimal"))
+    }
     with bounded_tasks(frame):
-        frame.write.save(path, "parquet", mode, partition_by, **COMPACT_PARQUET)
+        frame.write.save(path, "parquet", mode, partition_by, **COMPACT_PARQUET, **plain)
 
 
 def create_table(frame: DataFrame, path: str) -> DataFrame:

@@ -196,6 +196,14 @@ def test_settlement_copies_are_compared_without_shuffling_every_month(spark, led
     assert shuffled_rows(report) < ledger.member_month_benchmark.count() / 4
 
 
+def test_the_member_fact_stores_its_amounts_without_a_dictionary(ledger):
+    path = Path(urlparse(ledger.member_month_benchmark.inputFiles()[0]).path)
+    columns = pq.ParquetFile(path).metadata.row_group(0).to_dict()["columns"]
+    coded = {column["path_in_schema"] for column in columns if column["has_dictionary_page"]}
+    assert "data_source" in coded
+    assert not coded & {"medical_paid", "cap_factor", "variance_to_flat"}
+
+
 def test_a_refresh_recomputes_savings_in_bounded_tasks(spark, tmp_path):
     savings = SavingsTable(MergedTable(spark, str(tmp_path / "table"), buckets=2), ledger_of(spark))
     workbooks = (plain_aco("A1"), quarterly("A1", "D251101"))
