@@ -242,6 +242,20 @@ def test_equal_mismatches_all_count_for_their_column(spark, ledger):
     assert shuffled_rows(report) < fact.count() / 4
 
 
+@pytest.mark.parametrize("compare", [copies.settlement_copy_columns, copies.settlement_copies])
+def test_a_member_fact_built_for_comparison_carries_no_ids_or_amounts(spark, ledger, compare):
+    fact = "member_month_benchmark"
+    steps = (*ledger.SHARED_STEPS, "settled_runs", "settled_rate_cards", *copies.EXPECTED)
+    with bounded_writes() as writes:
+        report = compare(ledger.replacing(**{name: ledger[name] for name in steps if name != fact}))
+    (write,) = writes
+    for unread in ("member_month_sk", "patient_source_key", "total_paid", "medical_paid"):
+        assert unread not in write.plan
+    assert spark.read.parquet(write.path).count() == ledger.member_months.count()
+    whole = compare(ledger.replacing(**{name: ledger[name] for name in steps}))
+    assert tuples(report) == tuples(whole)
+
+
 def test_ingested_cells_are_stored_compactly(spark, tmp_path):
     landing, staged = landed(spark, tmp_path, "workbook_cells", benchmark("A1")), tmp_path / "cells"
     ingest_workbook_cells(landing, str(staged)).awaitTermination()
